@@ -1,0 +1,159 @@
+"""Files with exact names, written, listed and read on the executors.
+
+Spark's writers choose their own file names, and its readers pass over empty and hidden files. The
+one-file-per-task lake needs both, so these functions use Arrow's file systems inside Spark tasks.
+"""
+
+import posixpath
+import uuid
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.fs as pafs
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postlake.functions.text import form_encode
+from postlake.storage import folders
+from postlake.storage.workspace import checkpoint
+
+_WRITTEN = "object_key string, pieces bigint, first_piece string, last_piece string"
+_LISTED = "object_key string, modified_at timestamp, is_folder boolean"
+_BODY_BATCH_BYTES = 32 << 20
+
+
+def escape_name(name: Column | str) -> Column:
+    """Percent-encode any text into a file name that Spark neither hides nor reads as a pattern."""
+    encoded = F.replace(form_encode(name), F.lit("+"), F.lit("%20"))
+    return F.regexp_replace(F.regexp_replace(encoded, r"\A_", "%5F"), r"\A\.", "%2E")
+
+
+def unescape(path: Column | str) -> Column:
+    """Undo percent-encoding. Text with a stray ``%`` stays as it is."""
+    return F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
+
+
+def scanned_key(spark: SparkSession, root: str) -> Column:
+    """The path, relative to ``root``, of the file that a row of a Spark file scan came from."""
+    prefix = folders.qualified_uri(spark, root).partition(":")[2].strip("/")
+    without_scheme = F.regexp_replace("_metadata.file_path", r"\A[^:]+:/+", "")
+    return unescape(F.substr(without_scheme, F.lit(len(prefix) + 2)))
+
+
+def write_objects(pieces: DataFrame, root: str, order: list[str]) -> DataFrame:
+    """Write the ``text`` pieces of each ``object_key``, in ``order``, as one UTF-8 file under ``root``.
+
+    A key whose only piece is null gets an empty file. A file takes the place of an earlier one
+    only when it is complete, so retried tasks and repeated runs leave the same files. Pieces are
+    streamed, never held whole. Returns, per file, its number of ``pieces`` and the first and last.
+    """
+    arranged = pieces.repartition("object_key").sortWithinPartitions("object_key", *order)
+    return checkpoint(arranged.select("object_key", "text").mapInArrow(partial(_write_files, root), _WRITTEN))
+
+
+def list_objects(spark: SparkSession, root: str) -> DataFrame:
+    """``object_key`` and ``modified_at`` of every file under ``root``, listed a folder level at a time."""
+    level = spark.range(0, 1, 1, 1).selectExpr("'' AS object_key", "timestamp(NULL) AS modified_at")
+    files = level.limit(0)
+    while not level.isEmpty():
+        entries = checkpoint(_spread(level).mapInArrow(partial(_list_folders, root), _LISTED))
+        files = files.unionByName(entries.where("NOT is_folder").drop("is_folder"))
+        level = entries.where("is_folder")
+    return files
+
+
+def with_bodies(objects: DataFrame, root: str) -> DataFrame:
+    """Add ``body``, the text of the file at each ``object_key``. Meant for one-task files, not bulk ones."""
+    schema = objects.withColumn("body", F.lit(None).cast("string")).schema
+    return _spread(objects).mapInArrow(partial(_read_files, root), schema)
+
+
+def read_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root``, empty and hidden ones included, in the shape of the ``lake_files`` table."""
+    return with_bodies(list_objects(spark, root), root)
+
+
+def _spread(paths: DataFrame) -> DataFrame:
+    """Paths are tiny next to the work behind them, so their size must not decide the parallelism."""
+    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "object_key")
+
+
+def _open_root(root: str) -> tuple[pafs.FileSystem, str]:
+    scheme, _, rest = root.partition(":")
+    if scheme == "file":
+        return pafs.LocalFileSystem(), "/" + rest.lstrip("/")
+    if not rest.startswith("/"):
+        return pafs.LocalFileSystem(), root
+    return pafs.FileSystem.from_uri(f"s3:{rest}" if scheme in ("s3a", "s3n") else root)
+
+
+def _path_inside(base: str, key: str) -> str:
+    if key.startswith("/") or ".." in key.split("/"):
+        raise ValueError(f"The object key {key!r} leads out of its folder.")
+    return posixpath.join(base, key)
+
+
+def _runs_of_key(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
+    for batch in batches:
+        runs = pc.run_end_encode(batch["object_key"])
+        ends = runs.run_ends.to_pylist()
+        for key, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            yield key, batch["text"][start:end].drop_null()
+
+
+def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, base = _open_root(root)
+    names = {"object_key": pa.string(), "pieces": pa.int64(), "first_piece": pa.string(), "last_piece": pa.string()}
+    written = []
+    for key, runs in groupby(_runs_of_key(batches), itemgetter(0)):
+        summary = _write_file(file_system, _path_inside(base, key), map(itemgetter(1), runs))
+        written.append(dict(zip(names, (key, *summary))))
+        if len(written) == 1000:
+            yield pa.RecordBatch.from_pylist(written, pa.schema(names))
+            written = []
+    yield pa.RecordBatch.from_pylist(written, pa.schema(names))
+
+
+def _write_file(file_system: pafs.FileSystem, path: str, runs: Iterator[pa.Array]) -> tuple:
+    folder = posixpath.dirname(path)
+    file_system.create_dir(folder)
+    draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
+    count, first, last = 0, None, None
+    with file_system.open_output_stream(draft, compression=None) as stream:
+        for pieces in filter(None, (run.to_pylist() for run in runs)):
+            stream.write("".join(pieces).encode())
+            first, last = first if count else pieces[0], pieces[-1]
+            count += len(pieces)
+    file_system.move(draft, path)
+    return count, first, last
+
+
+def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, base = _open_root(root)
+    for batch in batches:
+        for folder in batch["object_key"].to_pylist():
+            entries = file_system.get_file_info(pafs.FileSelector(_path_inside(base, folder), allow_not_found=True))
+            yield pa.record_batch(
+                {
+                    "object_key": pa.array([posixpath.join(folder, e.base_name) for e in entries], pa.string()),
+                    "modified_at": pa.array([e.mtime for e in entries], pa.timestamp("us", "UTC")),
+                    "is_folder": pa.array([not e.is_file for e in entries], pa.bool_()),
+                }
+            )
+
+
+def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, base = _open_root(root)
+    for batch in batches:
+        bodies, size = [], 0
+        for done, key in enumerate(batch["object_key"].to_pylist(), 1):
+            with file_system.open_input_stream(_path_inside(base, key), compression=None) as stream:
+                bodies.append(stream.read().decode(errors="replace"))
+            size += len(bodies[-1])
+            if size >= _BODY_BATCH_BYTES or done == len(batch):
+                yield batch[done - len(bodies) : done].append_column("body", pa.array(bodies, pa.string()))
+                bodies, size = [], 0
