@@ -10,12 +10,13 @@ from postlake.operators.joins import lookup
 ANCHOR_BUCKETS = 1 << 18
 
 
-def find_phrases(rows: DataFrame, text: str, phrases: DataFrame, phrase: str) -> DataFrame:
+def find_phrases(rows: DataFrame, text: str, phrases: DataFrame, phrase: str, around: int = 0) -> DataFrame:
     """One row per occurrence of a ``phrase`` as consecutive whole words of ``text``, ignoring case.
 
-    The result has the columns of both inputs except ``text``. A small index, from the hash of a
-    phrase's first word to the lengths worth trying there, discards most positions where they are
-    read. Only the remaining word sequences are joined to the phrases themselves.
+    The result has the columns of both inputs except ``text``, and in ``around`` that many words from
+    either side of the occurrence. A small index, from the hash of a phrase's first word to the
+    lengths worth trying there, discards most positions where they are read. Only the remaining word
+    sequences are joined to the phrases themselves.
     """
     listed = phrases.withColumn("_words", words(phrase)).where("size(_words) > 0")
     anchors = listed.groupBy(F.expr(f"pmod(hash(_words[0]), {ANCHOR_BUCKETS}) AS _bucket")).agg(
@@ -29,7 +30,17 @@ def find_phrases(rows: DataFrame, text: str, phrases: DataFrame, phrase: str) ->
         .join(F.broadcast(anchors), F.expr(f"pmod(hash(_word), {ANCHOR_BUCKETS}) = _bucket"))
         .selectExpr("*", "explode(sequence(_shortest, _longest)) AS _length")
         .where("_index + _length <= size(_words)")
-        .selectExpr(*kept, "array_join(slice(_words, _index + 1, _length), ' ') AS _sequence")
+        .selectExpr(
+            *kept,
+            "array_join(slice(_words, _index + 1, _length), ' ') AS _sequence",
+            f"{words_around('_words', '_index', '_length', around)} AS around",
+        )
     )
     wanted = listed.selectExpr(*phrases.columns, "array_join(_words, ' ') AS _sequence")
     return lookup(sequences, wanted, ["_sequence"]).drop("_sequence")
+
+
+def words_around(array: str, index: str, length: str, reach: int) -> str:
+    """SQL for up to ``reach`` words on either side of the ``length`` words that start at ``index``, from 0."""
+    before = f"slice({array}, greatest({index} - {reach}, 0) + 1, least({index}, {reach}))"
+    return f"concat({before}, slice({array}, {index} + {length} + 1, {reach}))"

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from postlake.storage.workspace import checkpoint
+from postlake.tables import small_table
 
 CANDIDATES_PER_PASS = 16
+PICK_FIELDS = {"pick_no": "int", "label": "string", "gain": "bigint", "covered": "bigint", "total": "bigint"}
 
 
 def greedy_cover(groups: DataFrame, share: Fraction, candidates: int = CANDIDATES_PER_PASS) -> DataFrame:
@@ -39,8 +41,7 @@ def greedy_cover(groups: DataFrame, share: Fraction, candidates: int = CANDIDATE
                 break
         else:
             uncovered = checkpoint(uncovered.where(~F.arrays_overlap("labels", F.lit(picked))))
-    schema = "pick_no int, label string, gain bigint, covered bigint, total bigint"
-    return groups.sparkSession.createDataFrame(picks, schema)
+    return small_table(groups.sparkSession, picks, PICK_FIELDS)
 
 
 def _combinations(groups: DataFrame, labels: list[str]) -> np.ndarray:

@@ -1,6 +1,9 @@
 """Input tables, read with their declared schemas."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from postlake.schemas import TABLES, Fields, ddl
 from postlake.session import apply_defaults
@@ -16,6 +19,13 @@ def empty_table(spark: SparkSession, fields: Fields) -> DataFrame:
     return to_schema(spark.range(1).limit(0), fields)
 
 
+def small_table(spark: SparkSession, rows: list[tuple], fields: Fields) -> DataFrame:
+    """A few local rows as a table. Going through Arrow spares every later scan a Python worker."""
+    schema = StructType.fromDDL(ddl(fields))
+    records = [dict(zip(fields, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def to_schema(rows: DataFrame, fields: Fields, *leading: str) -> DataFrame:
     """Project to ``leading`` and then ``fields``, in order and typed; absent fields become null."""
     present = set(rows.columns)
