@@ -42,7 +42,8 @@ def top_posts(sightings: DataFrame, keywords: DataFrame, limit: int = DEFAULT_LI
 def search_summary(sightings: DataFrame, keywords: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Per source and keyword: the matching posts, how many a run would collect, and the comments on those."""
     search = ["source", "keyword"]
-    matches = checkpoint(match_keywords(sightings, keywords, "created_at", "num_comments"))
+    searched = sightings.where(F.col("source").isin(*SOURCES))
+    matches = checkpoint(match_keywords(searched, keywords, "created_at", "num_comments"))
     newest = top_per_key(matches, search, [F.desc_nulls_last("created_at"), "post_id"], limit)
     tallies = (
         keywords.select(F.explode(F.lit(list(SOURCES))).alias("source"), "keyword")

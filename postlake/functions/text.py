@@ -11,7 +11,8 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 WHITE_SPACE_CLASS = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
 
 WORD_CHARACTER = r"[\p{L}\p{N}]"
-_HASHTAG = r"#(?<![\p{L}\p{N}_]#)([\p{L}\p{N}_]+)"
+# No look-behind here: Java's would see only half of a letter that takes two UTF-16 units.
+_HASHTAG = r"(?:\A|[^\p{L}\p{N}_])#([\p{L}\p{N}_]+)"
 _MENTION = r"@(?<![A-Za-z0-9_.-]@)([A-Za-z0-9_.-]*[A-Za-z0-9_-])"
 _LINK = r"https?://([a-z0-9.-]*)"
 

@@ -1,6 +1,7 @@
 """The collection run: settings, keywords and captures in; raw lake, ledger and exit code out."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from postlake.operators.groups import last_per_key
 from postlake.operators.joins import lookup
 from postlake.plans.settings import MAX_LIMIT, check_runs, override
 from postlake.plans.tasks import plan_tasks
-from postlake.schemas import COMPLETED, FAILED, TASK_KEY
+from postlake.schemas import COMPLETED, FAILED, SOURCES, TASK_KEY
 from postlake.sources.attempts import attempt_posts, attempt_results, triage
 from postlake.sources.plugins import Fetcher, call_fetcher, fetch_outcomes, fetched_posts
 from postlake.storage.workspace import checkpoint, stage
@@ -38,11 +39,11 @@ class Collection:
         self.ledger = Ledger(spark, f"{output}/ledger")
         self.lake = RawLake(spark, output, prefix)
 
-    def ingest(self, responses: DataFrame) -> None:
-        """Run all steps over the captures of Reddit, Bluesky and X."""
-        started = self.start(self.captured_tasks(responses))
+    def ingest(self, responses: DataFrame, sources: Sequence[str] = SOURCES) -> None:
+        """Run all steps over the captures of Reddit, Bluesky and X, or of some of them."""
+        started = self.start(self.captured_tasks(responses, sources))
         self.ledger.finish_tasks(self.store(started, responses))
-        self.ledger.close_open_jobs(self.runs)
+        self.ledger.close_open_jobs(self.runs, tasks_per_keyword=len(set(sources)))
 
     def ingest_source(self, source: str, fetcher: Fetcher) -> None:
         """Run all steps for a plugged-in source, calling its ``fetcher`` once per task."""
@@ -53,11 +54,11 @@ class Collection:
         self.ledger.finish_tasks(attempt_results(fetch_outcomes(calls), fetched_posts(calls)))
         self.ledger.close_open_jobs(self.runs, tasks_per_keyword=1)
 
-    def captured_tasks(self, responses: DataFrame) -> DataFrame:
+    def captured_tasks(self, responses: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
         """The planned tasks, each with the ``extraction_name`` of its last attempt, or null without one."""
         order = ["collected_at", "extraction_name"]
         last_attempts = last_per_key(responses.where("scroll_round = 0"), TASK_KEY, order)
-        tasks = plan_tasks(self.runs, self.keyword_lines)
+        tasks = plan_tasks(self.runs, self.keyword_lines, sources)
         return tasks.join(last_attempts.select(*TASK_KEY, "extraction_name"), TASK_KEY, "left")
 
     def start(self, tasks: DataFrame) -> DataFrame:
@@ -82,6 +83,13 @@ class Collection:
         """The ledger's rows for the tasks of the accepted runs."""
         return lookup(self.ledger.tasks(), self.runs.select("job_id"), ["job_id"], "left_semi")
 
+    def task_history(self) -> DataFrame:
+        """Per task: its outcome, how often it was started, its lines in the lake, and its job's status."""
+        tasks = self.ledger.task_table.read().select(*TASK_KEY, "status", "inserted_count", "starts")
+        stored = self.lake.read().groupBy(*TASK_KEY).agg(F.count("*").alias("lake_rows"))
+        jobs = self.ledger.jobs().join(self.runs, "job_id", "left_semi").selectExpr("job_id", "status AS job_status")
+        return lookup(tasks.join(stored, TASK_KEY, "left").fillna({"lake_rows": 0}), jobs, ["job_id"])
+
     def jobs(self) -> DataFrame:
         """The ledger's rows for the accepted runs, with ``task_count``, ``failed_tasks`` and ``exit_code``."""
         counts = (
@@ -109,6 +117,7 @@ def run_collection(
     responses: DataFrame,
     output: str,
     prefix: str = DEFAULT_PREFIX,
+    sources: Sequence[str] = SOURCES,
     **overrides: str | int | None,
 ) -> int:
     """Ingest the captures of every requested run into ``output``, or resume doing so; returns the exit code.
@@ -116,5 +125,5 @@ def run_collection(
     ``keywords_path``, ``per_keyword_limit`` and ``max_workers`` given here override the settings.
     """
     collection = Collection(override(settings, **overrides), keyword_lines, output, prefix)
-    collection.ingest(responses)
+    collection.ingest(responses, sources)
     return collection.exit_code()

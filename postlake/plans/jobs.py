@@ -6,7 +6,9 @@ from postlake.plans.collection import Collection
 from postlake.plans.keywords import keyword_lists
 from postlake.plans.settings import accepted_runs, check_runs
 from postlake.plans.tasks import plan_tasks, with_requests
-from postlake.schemas import TASK_KEY, TOTAL_OF_COUNT
+from postlake.schemas import SOURCES, TASK_KEY, TOTAL_OF_COUNT
+from postlake.sources.http import API_SOURCES, Transport, fetch_searches, http_get
+from postlake.sources.plugins import Fetcher
 from postlake.storage.workspace import output_folder
 from postlake.tables import read_table
 
@@ -18,15 +20,20 @@ def keyword_lists_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_settings_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each requested run may open a job, and with which limit."""
-    settings, lines = (read_table(spark, data_dir, name) for name in ("run_settings", "keyword_lines"))
-    return check_runs(settings, lines).drop("max_workers")
+    return check_runs(*_settings_and_lines(spark, data_dir)).drop("max_workers")
 
 
 def search_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One task per accepted run, source and keyword, with the request that it would send."""
-    settings, lines = (read_table(spark, data_dir, name) for name in ("run_settings", "keyword_lines"))
-    tasks = with_requests(plan_tasks(accepted_runs(settings, lines), lines))
-    return tasks.select(*TASK_KEY, "effective_limit", "request_url")
+    return _requests(spark, data_dir, SOURCES).select(*TASK_KEY, "effective_limit", "request_url")
+
+
+def live_search_fetch(
+    spark: SparkSession, data_dir: str, output: str | None = None, transport: Transport = http_get
+) -> DataFrame:
+    """Send the planned Reddit and Bluesky searches, and store answers and errors as a ``responses`` table."""
+    captures_path = f"{output_folder(spark, output)}/responses.parquet"
+    return fetch_searches(_requests(spark, data_dir, API_SOURCES), captures_path, transport)
 
 
 def extraction_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -55,8 +62,35 @@ def extraction_run_lake(spark: SparkSession, data_dir: str, output: str | None =
     return _collect(spark, data_dir, output).lake.read()
 
 
+def extraction_run_resume(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Finish the collections that stopped in ``output``, and report each task's starts and stored rows."""
+    return _collect(spark, data_dir, output).task_history()
+
+
+def plugged_source_run(
+    spark: SparkSession, data_dir: str, source: str, fetcher: Fetcher, output: str | None = None
+) -> DataFrame:
+    """Run every requested collection against a source of your own, and read the written lake back."""
+    collection = open_collection(spark, data_dir, output)
+    collection.ingest_source(source, fetcher)
+    return collection.lake.read()
+
+
+def open_collection(spark: SparkSession, data_dir: str, output: str | None) -> Collection:
+    """The runs requested in a data folder, validated and ready to write to ``output``."""
+    return Collection(*_settings_and_lines(spark, data_dir), output_folder(spark, output))
+
+
 def _collect(spark: SparkSession, data_dir: str, output: str | None) -> Collection:
-    settings, lines = (read_table(spark, data_dir, name) for name in ("run_settings", "keyword_lines"))
-    collection = Collection(settings, lines, output_folder(spark, output))
+    collection = open_collection(spark, data_dir, output)
     collection.ingest(read_table(spark, data_dir, "responses"))
     return collection
+
+
+def _requests(spark: SparkSession, data_dir: str, sources: tuple[str, ...]) -> DataFrame:
+    settings, lines = _settings_and_lines(spark, data_dir)
+    return with_requests(plan_tasks(accepted_runs(settings, lines), lines, sources))
+
+
+def _settings_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "run_settings"), read_table(spark, data_dir, "keyword_lines")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from postlake.functions.text import has_content, strip
 from postlake.operators.joins import lookup
 from postlake.operators.ordered import with_running
-from postlake.schemas import TABLES, ddl
+from postlake.schemas import TABLES
 from postlake.storage import folders
+from postlake.tables import small_table
 
 
 def read_keyword_files(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -18,7 +19,7 @@ def read_keyword_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     Every file that exists gets a blank line 0, which tells a zero-byte file from a missing one.
     """
     present = [path for path in dict.fromkeys(paths) if folders.exists(spark, path)]
-    markers = spark.createDataFrame([(path, 0, "") for path in present], ddl(TABLES["keyword_lines"]))
+    markers = small_table(spark, [(path, 0, "") for path in present], TABLES["keyword_lines"])
     files = (
         spark.read.text(path, wholetext=True)
         .select(F.lit(path).alias("keywords_path"), F.posexplode(F.split("value", r"\r\n?|\n")))
@@ -31,7 +32,7 @@ def read_keyword_files(spark: SparkSession, paths: list[str]) -> DataFrame:
 def load_keyword_lists(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
     """Read files into ``keyword_lists``, and name the ``problem`` of each file that gives no list."""
     lines = read_keyword_files(spark, paths)
-    wanted = spark.createDataFrame([(path,) for path in set(paths)], "keywords_path string")
+    wanted = small_table(spark, [(path,) for path in set(paths)], {"keywords_path": "string"})
     problems = with_list_status(wanted, lines).dropna(subset="list_problem")
     return keyword_lists(lines), problems.selectExpr("keywords_path", "list_problem AS problem")
 

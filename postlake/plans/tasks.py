@@ -23,7 +23,8 @@ SEARCH_URLS = {
 def plan_tasks(runs: DataFrame, keyword_lines: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
     """One task per accepted run, ``source`` and distinct ``keyword`` of its list, with the run's columns."""
     keywords = keyword_entries(keyword_lines).select("keywords_path", "keyword").distinct()
-    return lookup(runs, keywords, ["keywords_path"]).withColumn("source", F.explode(F.lit(list(sources))))
+    source = F.explode(F.lit(sorted(set(sources))).cast("array<string>"))
+    return lookup(runs, keywords, ["keywords_path"]).withColumn("source", source)
 
 
 def with_requests(tasks: DataFrame, reddit_sort: str = "new", bluesky_language: str = "pt") -> DataFrame:

@@ -38,10 +38,13 @@ def unescape(path: Column | str) -> Column:
 
 
 def scanned_key(spark: SparkSession, root: str) -> Column:
-    """The path, relative to ``root``, of the file that a row of a Spark file scan came from."""
+    """The key, relative to ``root``, of the file that a row of a Spark file scan came from.
+
+    It is decoded twice: Spark reports paths as URIs, and the name on disk may come from ``escape_name``.
+    """
     prefix = folders.qualified_uri(spark, root).partition(":")[2].strip("/")
     without_scheme = F.regexp_replace("_metadata.file_path", r"\A[^:]+:/+", "")
-    return unescape(F.substr(without_scheme, F.lit(len(prefix) + 2)))
+    return unescape(unescape(F.substr(without_scheme, F.lit(len(prefix) + 2))))
 
 
 def write_objects(pieces: DataFrame, root: str, order: list[str]) -> DataFrame:
