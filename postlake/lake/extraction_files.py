@@ -12,7 +12,7 @@ from postlake.lake.lines import parse_lines, split_lines
 from postlake.operators.joins import lookup
 from postlake.schemas import COMPLETED, EXTRACTION_KEY, POST, TASK_KEY
 from postlake.storage import folders
-from postlake.storage.objects import escape_name, scanned_key, write_objects
+from postlake.storage.objects import escape_name, scan_whole_files, scanned_key, write_objects
 from postlake.storage.stored_table import StoredTable
 from postlake.storage.workspace import checkpoint, stage
 from postlake.tables import empty_table
@@ -70,8 +70,8 @@ def read_lines(
         nothing = empty_table(spark, {"object_key": "string", "body": "string"})
         return split_lines(layout.extraction_objects(nothing, prefix))
     key = scanned_key(spark, root).alias("object_key")
-    whole_files = spark.read.options(**SCAN_OPTIONS).text(path, wholetext=True)
-    small = whole_files.where(f"_metadata.file_size <= {whole_file_bytes}").select(key, F.expr("value AS body"))
+    whole_files = scan_whole_files(spark.read.options(**SCAN_OPTIONS), path)
+    small = whole_files.where(f"length <= {whole_file_bytes}").select(key, F.expr("string(content) AS body"))
     split_files = spark.read.options(**SCAN_OPTIONS).text(path, lineSep="\n")
     large = split_files.where(f"_metadata.file_size > {whole_file_bytes}").select(
         key, F.expr("_metadata.file_block_start AS split"), F.expr("value AS line")

@@ -11,6 +11,11 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Unlike the INT96 default, this type carries the statistics that let time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A day of post ids does not fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 APPLICATION_DEFAULTS = {
@@ -25,7 +30,9 @@ APPLICATION_DEFAULTS = {
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Give an existing session those of ``SQL_DEFAULTS`` that its owner has not chosen."""
-    for key, value in SQL_DEFAULTS.items():
+    # Spark would list many small files with one task each, which takes longer than reading them.
+    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    for key, value in (SQL_DEFAULTS | listing_tasks).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

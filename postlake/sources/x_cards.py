@@ -36,9 +36,8 @@ def page_cards(responses: DataFrame, *carried: str) -> DataFrame:
     pages = responses.where("source = 'x' AND payload IS NOT NULL").dropDuplicates(CAPTURE_KEY)
     card_type = ", ".join(f"{field}: string" for field in CARD_FIELDS)
     cards = F.arrow_udf(_cards_of_pages, f"array<struct<{card_type}>>")("payload")
-    return pages.select("*", F.posexplode(cards).alias("card_pos", "card")).select(
-        *CARD_KEY, "keyword", "collected_at", "card.*", *carried
-    )
+    readable = pages.select("*", F.posexplode(cards).alias("card_pos", "card")).where("card IS NOT NULL")
+    return readable.select(*CARD_KEY, "keyword", "collected_at", "card.*", *carried)
 
 
 def distinct_cards(cards: DataFrame) -> DataFrame:

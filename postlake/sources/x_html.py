@@ -1,9 +1,13 @@
-"""Reading the cards of one X result page. Pages are HTML, which Spark's XML functions reject."""
+"""Reading the cards of one X result page. Pages are HTML, which Spark's XML functions reject.
+
+This is the costliest step of ingestion. A page repeats the same few tags thousands of times, so
+each distinct tag is taken apart only once, which is several times faster than ``html.parser``.
+"""
 
 import re
 from collections import Counter
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 CARD_FIELDS = ("text_raw", "user_raw", "datetime_raw", "href", "reply_raw", "retweet_raw", "like_raw")
 
@@ -14,104 +18,113 @@ _LABEL_FIELDS = {"reply": "reply_raw", "retweet": "retweet_raw", "like": "like_r
 # The HTML elements that have no end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _LINE_TAGS = frozenset({"br", "div", "p"})
-_BEFORE_ARTICLE = re.compile(r"(?=<article\b)", re.IGNORECASE)
 
+_TOKEN = re.compile(
+    r"""(?P<text>[^<]+ | <(?![a-z/!?]))
+      | <!(?=--) .*? (?:-->|\Z)
+      | <(?P<opaque>script|style|title|textarea)[\s>] .*? (?:</(?P=opaque)\s*>|\Z)
+      | <(?P<tag>/?[a-z] (?:[^>=]++ | =\s*"[^"]*" | =\s*'[^']*' | =)*+)>
+      | <[^>]*>?""",
+    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+
+
+class _Tags(dict):
+    """The text between angle brackets, mapped to the tag's name and its attributes (None for an end tag)."""
+
+    def __missing__(self, tag: str) -> tuple[str, dict[str, str] | None]:
+        (name, *_), *found = _ATTRIBUTE.findall(tag)
+        attributes = {key.lower(): "".join(value) for key, *value in reversed(found)}
+        self[tag] = name.lower(), None if tag.startswith("/") else attributes
+        return self[tag]
 
-class _CardParser(HTMLParser):
-    """Collects cards in document order.
 
-    An open element can play a role for a card: be the card, be one of its buttons, or supply a
-    field's text. Each role is a stack of ``(depth, ...)`` entries that end with their element.
+class _OpenElements:
+    """The elements open at a point of the page, and the roles that they play for cards.
+
+    An element can be a card, be one of a card's buttons, or supply the text of a card's field. Each
+    role is a stack of ``(depth, ...)`` entries that end with their element.
     """
 
     def __init__(self):
-        super().__init__()
-        self.cards = []
-        self._tags, self._open_count = [], Counter()
-        self._open_cards, self._buttons, self._texts = [], [], []
-
-    def handle_starttag(self, tag, attrs):
-        if tag in _LINE_TAGS:
-            self.handle_data("\n")
-        depth = len(self._tags)
-        self._tags.append(tag)
-        self._open_count[tag] += 1
-        if attrs or tag == "time":
-            self._assign_roles(depth, tag, {name: value or "" for name, value in reversed(attrs)})
-        if tag in _VOID_TAGS:
-            self._close_to(depth)
-
-    def _assign_roles(self, depth, tag, attributes):
-        test_id = attributes.get("data-testid")
-        if tag == "span" and test_id is not None:
-            for _, card, field in self._buttons:
-                self._capture_text(depth, card, field)
-        for _, card in self._open_cards:
+        self.names, self.counts = [], Counter()
+        self.cards, self.buttons, self.texts = [], [], []
+
+    def open(self, name: str, attributes: dict[str, str]) -> dict | None:
+        """Enter an element. If it is a card, return the mapping that its fields will be gathered in."""
+        depth, test_id, new_card = len(self.names), attributes.get("data-testid"), None
+        self.names.append(name)
+        self.counts[name] += 1
+        if test_id is not None or name in ("a", "time"):
+            self._serve_cards(depth, name, test_id, attributes)
+            if name == "article" and test_id == "tweet":
+                self.cards.append((depth, new_card := {}))
+        if name in _VOID_TAGS:
+            self.close(name)
+        return new_card
+
+    def _serve_cards(self, depth: int, name: str, test_id: str | None, attributes: dict[str, str]) -> None:
+        supplied = [button[1:] for button in self.buttons] if name == "span" else []
+        for _, card in self.cards:
             if test_id in _TEXT_FIELDS:
-                self._capture_text(depth, card, _TEXT_FIELDS[test_id])
+                supplied.append((card, _TEXT_FIELDS[test_id]))
             elif test_id in _LABEL_FIELDS:
-                self._buttons.append((depth, card, _LABEL_FIELDS[test_id]))
-            if tag == "time":
+                self.buttons.append((depth, card, _LABEL_FIELDS[test_id]))
+            if name == "time":
                 card.setdefault("datetime_raw", attributes.get("datetime"))
-            elif tag == "a" and "/status/" in attributes.get("href", ""):
+            elif name == "a" and "/status/" in attributes.get("href", ""):
                 card.setdefault("href", attributes["href"])
-        if tag == "article" and test_id == "tweet":
-            self.cards.append({})
-            self._open_cards.append((depth, self.cards[-1]))
-
-    def _capture_text(self, depth, card, field):
-        if field not in card:
-            self._texts.append((depth, card.setdefault(field, [])))
-
-    def handle_data(self, data):
-        if self.cdata_elem is None:
-            for _, pieces in self._texts:
-                pieces.append(data)
-
-    def handle_endtag(self, tag):
-        if self._open_count[tag]:
-            depth = len(self._tags) - 1
-            while self._tags[depth] != tag:
-                depth -= 1
-            self._close_to(depth)
-        if tag in _LINE_TAGS:
-            self.handle_data("\n")
-
-    def _close_to(self, depth):
-        while len(self._tags) > depth:
-            self._open_count[self._tags.pop()] -= 1
-        for role in (self._open_cards, self._buttons, self._texts):
-            while role and role[-1][0] >= depth:
+        for card, field in supplied:
+            if field not in card:
+                self.texts.append((depth, card.setdefault(field, [])))
+
+    def close(self, name: str) -> None:
+        """Leave an element and any left open inside it. An end tag without a start is ignored."""
+        closed = None
+        while self.counts[name] and closed != name:
+            closed = self.names.pop()
+            self.counts[closed] -= 1
+        for role in (self.cards, self.buttons, self.texts):
+            while role and role[-1][0] >= len(self.names):
                 role.pop()
 
-    def feed_by_article(self, page: str) -> Iterator[None]:
-        """Parse the page, pausing after each article. Markup that the parser refuses costs only its card."""
-        for section in [*_BEFORE_ARTICLE.split(page), None]:
-            try:
-                self.close() if section is None else self.feed(section)
-            except (AssertionError, ValueError):
-                unreadable = {id(card) for _, card in self._open_cards}
-                self.cards = [card for card in self.cards if id(card) not in unreadable]
-                self._close_to(0)
-                self.reset()
-            yield
-
 
-def _as_text(value: list[str] | str | None) -> str | None:
+def _scan(page: str) -> Iterator[dict]:
+    """Yield each card as it opens. Its fields are complete only when the scan has passed its end."""
+    tags, elements = _Tags(), _OpenElements()
+    for token in _TOKEN.finditer(page):
+        text, _, tag = token.groups()
+        if tag:
+            name, attributes = tags[tag]
+            text = "\n" if name in _LINE_TAGS else None
+            if attributes is None:
+                elements.close(name)
+            elif (card := elements.open(name, attributes)) is not None:
+                yield card
+        if text:
+            for _, pieces in elements.texts:
+                pieces.append(text)
+
+
+def _decoded(value: list[str] | str | None) -> str | None:
     if not isinstance(value, list):
-        return value
-    return "\n".join(filter(None, map(str.strip, "".join(value).split("\n"))))
+        return value and unescape(value)
+    lines = "".join(map(unescape, value)).split("\n")
+    return "\n".join(filter(None, map(str.strip, lines)))
+
+
+def _fields(card: dict) -> tuple | None:
+    try:
+        return tuple(_decoded(card.get(field)) for field in CARD_FIELDS)
+    except ValueError:
+        return None
 
 
-def read_cards(page: str) -> list[tuple]:
-    """The values of ``CARD_FIELDS`` for each card of a page; None where the card lacks the element."""
-    parser = _CardParser()
-    for _ in parser.feed_by_article(page):
-        pass
-    return [tuple(_as_text(card.get(field)) for field in CARD_FIELDS) for card in parser.cards]
+def read_cards(page: str) -> list[tuple | None]:
+    """The ``CARD_FIELDS`` of each card in document order, or None for a card that cannot be decoded."""
+    return [_fields(card) for card in list(_scan(page))]
 
 
 def has_card(page: str) -> bool:
-    """Whether the page shows a card, found without parsing past the first one."""
-    parser = _CardParser()
-    return any(parser.cards for _ in parser.feed_by_article(page))
+    return next(_scan(page), None) is not None

@@ -14,8 +14,9 @@ from operator import itemgetter
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs as pafs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from postlake.functions.text import form_encode
 from postlake.storage import folders
@@ -47,6 +48,15 @@ def scanned_key(spark: SparkSession, root: str) -> Column:
     return unescape(unescape(F.substr(without_scheme, F.lit(len(prefix) + 2))))
 
 
+def scan_whole_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """A Spark scan with one row of ``length`` and ``content`` per non-empty, visible file.
+
+    It opens a file far more cheaply than the text reader's ``wholetext`` mode does.
+    """
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return reader.format("binaryFile").schema(schema).load(path)
+
+
 def write_objects(pieces: DataFrame, root: str, order: list[str]) -> DataFrame:
     """Write the ``text`` pieces of each ``object_key``, in ``order``, as one UTF-8 file under ``root``.
 

@@ -27,9 +27,9 @@ def stream_x_scroll(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def stream_dedup_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pass each post on once from a feed of sightings, remembering it for 24 hours."""
-    batches = batches_by_time(read_table(spark, data_dir, "lake_posts"), "collected_at")
-    emitted = PostDeduplicator(spark, output_folder(spark, output)).replay(batches)
-    return emitted.select("extraction_name", "pos", *POST_KEY, "collected_at")
+    sighting = ["extraction_name", "pos", *POST_KEY, "collected_at"]
+    batches = batches_by_time(read_table(spark, data_dir, "lake_posts").select(*sighting), "collected_at")
+    return PostDeduplicator(spark, output_folder(spark, output)).replay(batches).select(*sighting)
 
 
 def stream_keyword_hourly(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,5 +1,9 @@
 """Following the posts that reach the lake."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,7 +14,8 @@ from postlake.lake.layout import DEFAULT_PREFIX, has_layout
 from postlake.lake.lineage import with_keywords
 from postlake.lake.lines import parse_lines, quarantine_table, split_lines
 from postlake.schemas import POST, POST_KEY, TABLES, Fields, ddl
-from postlake.storage.objects import scanned_key
+from postlake.session import apply_defaults
+from postlake.storage.objects import scan_whole_files, scanned_key
 from postlake.storage.stored_table import StoredTable
 from postlake.streaming.base import Stream
 
@@ -28,13 +33,25 @@ class PostDeduplicator(Stream):
         self.path = f"{root}/first_sightings"
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        firsts = rows.withWatermark("collected_at", self.horizon).dropDuplicatesWithinWatermark(POST_KEY)
+        thinned = rows.mapInArrow(_once_per_chunk, rows.schema)
+        firsts = thinned.withWatermark("collected_at", self.horizon).dropDuplicatesWithinWatermark(POST_KEY)
         return firsts.writeStream.format("parquet").option("path", self.path)
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(ddl(TABLES["lake_posts"])).parquet(self.path)
 
 
+def _once_per_chunk(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop repeats within each Arrow batch.
+
+    Streaming de-duplication has no step before its shuffle, so every sighting of a viral post would
+    otherwise go to one task.
+    """
+    for chunk in chunks:
+        numbered = pa.table(chunk.select(POST_KEY)).append_column("row", pa.array(np.arange(len(chunk))))
+        yield chunk.take(numbered.group_by(POST_KEY).aggregate([("row", "min")])["row_min"].combine_chunks())
+
+
 class KeywordHours(Stream):
     """Counts sightings per collection hour, source and keyword.
 
@@ -75,8 +92,8 @@ class KeywordHours(Stream):
 
 def arriving_files(spark: SparkSession, root: str, **options: str | int) -> DataFrame:
     """The one-task ``.jsonl`` files that land anywhere under ``root``, as ``object_key`` and ``body``."""
-    files = spark.readStream.options(**SCAN_OPTIONS, **options).text(root, wholetext=True)
-    return files.select(scanned_key(spark, root).alias("object_key"), F.expr("value AS body"))
+    files = scan_whole_files(apply_defaults(spark).readStream.options(**SCAN_OPTIONS, **options), root)
+    return files.select(scanned_key(spark, root).alias("object_key"), F.expr("string(content) AS body"))
 
 
 class CurrentPosts(Stream):

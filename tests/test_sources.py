@@ -116,9 +116,16 @@ def test_a_quoted_card_is_a_card_and_fields_come_from_the_first_match():
     ]
 
 
-def test_an_unreadable_card_costs_no_other():
+def test_an_unreadable_card_costs_no_other(spark):
     unreadable = x_card(2, f"&#{'9' * 5000};")
-    assert [card[3] for card in read_cards(x_card(1) + unreadable + x_card(3))] == ["/ana_ex/status/1", "/ana_ex/status/3"]
+    cards = page_cards(answers(spark, "x", x_card(1) + unreadable + x_card(3)))
+    assert tuples(cards, "card_pos", "href") == [(0, "/ana_ex/status/1"), (2, "/ana_ex/status/3")]
+
+
+def test_stray_and_unfinished_markup():
+    assert read_cards(x_card(1, "1 < 2 </b><![if x]><?y?><!--><i title='>'>&lt;3</i>"))[0][0] == "1 < 2 <3"
+    for unfinished in ("<a href=", "<!-- ", "<script>", '<a b="', "<a " * 50_000):
+        assert read_cards(f"<article data-testid=tweet><p data-testid=tweetText>cut{unfinished}")[0][0] == "cut"
 
 
 def cards_by_pattern(page):
