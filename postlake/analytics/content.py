@@ -17,7 +17,8 @@ def subreddit_weeks(sightings: DataFrame) -> DataFrame:
     week = ["subreddit", "week_start"]
     posts = checkpoint(
         latest_posts(sightings.where("source = 'reddit'"))
-        .select("subreddit", utc_week("created_at").alias("week_start"), "author_username", "num_comments", "score", "nsfw")
+        .withColumn("week_start", utc_week("created_at"))
+        .select(*week, "author_username", "num_comments", "score", "nsfw")
         .dropna(subset=week)
     )
     activity = posts.groupBy(*week).agg(

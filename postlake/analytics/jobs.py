@@ -119,7 +119,7 @@ def approx_keyword_reach(spark: SparkSession, data_dir: str, output: str | None
 
 
 def approx_collection_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How old posts are when first collected, to judge how often to run."""
+    """How old posts are when first collected, to decide how often to run."""
     return estimates.collection_lag(_sightings(spark, data_dir))
 
 

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from postlake.catalog import all_jobs
 from postlake.functions.rendering import numbered_block
 from postlake.lake.layout import DEFAULT_PREFIX
+from postlake.lake.publish import publish_tables
 from postlake.plans.collection import run_collection
 from postlake.plans.keywords import read_keyword_files
 from postlake.plans.settings import DEFAULT_SETTINGS, MAX_LIMIT, accepted_runs, read_settings_file, requested_run
 from postlake.plans.tasks import plan_tasks, with_requests
-from postlake.schemas import SOURCES, TABLES
-from postlake.session import build_session
+from postlake.schemas import SOURCES, TABLES, TASK_KEY
+from postlake.session import apply_defaults, build_session
 from postlake.sources.attempts import triage
 from postlake.sources.bluesky import bluesky_posts
 from postlake.sources.captures import read_captures
@@ -66,6 +67,12 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("--limit", type=int, default=10)
     search.add_argument("--sort", default="new", help="Reddit's sort order")
 
+    publish = add("publish", _publish)
+    publish.add_argument("--output", required=True, help="folder of the lake and the ledger")
+    publish.add_argument("--data", required=True, help="new folder for the tables")
+    publish.add_argument("--keywords", nargs="+", default=[DEFAULT_SETTINGS["keywords_path"]], help="keyword files")
+    publish.add_argument("--prefix", default=DEFAULT_PREFIX, help="the lake's folder inside the output")
+
     run = add("run", _run)
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder of the input tables")
@@ -78,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+    return apply_defaults(SparkSession.getActiveSession() or build_session())
 
 
 def _collect(arguments: argparse.Namespace) -> int:
@@ -105,7 +112,7 @@ def _search(arguments: argparse.Namespace) -> int:
     """Send one search and print its posts; nothing is kept."""
     spark = _session()
     task = ("search", arguments.source, arguments.keyword, min(max(arguments.limit, 1), MAX_LIMIT), 1)
-    fields = {"job_id": "string", "source": "string", "keyword": "string", "effective_limit": "int", "max_workers": "int"}
+    fields = dict.fromkeys(TASK_KEY, "string") | {"effective_limit": "int", "max_workers": "int"}
     request = with_requests(small_table(spark, [task], fields), arguments.sort)
     captures = fetch_searches(request, f"{scratch_folder(spark)}/responses", arguments.transport, max_connections=1)
     attempt = triage(captures).first()
@@ -118,6 +125,14 @@ def _search(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _publish(arguments: argparse.Namespace) -> int:
+    """Write what has been collected as the tables that the jobs read."""
+    spark = _session()
+    lines = read_keyword_files(spark, arguments.keywords)
+    publish_tables(spark, arguments.output, arguments.data, lines, arguments.prefix)
+    return 0
+
+
 def _run(arguments: argparse.Namespace) -> int:
     """Run a job over a folder of tables."""
     job = all_jobs().get(arguments.job)

@@ -19,7 +19,8 @@ def export_x_searches(cards: DataFrame, limit: int, output: str) -> DataFrame:
     """
     shown = F.when(F.col("pos") <= PREVIEW_POSTS, text_block())
     rendered = F.struct("pos", json_line().alias("line"), shown.alias("block"))
-    arrays = search_posts(cards, limit).groupBy("extraction_name").agg(F.sort_array(F.collect_list(rendered)).alias("posts"))
+    in_order = F.sort_array(F.collect_list(rendered)).alias("posts")
+    arrays = search_posts(cards, limit).groupBy("extraction_name").agg(in_order)
     exports = stage(
         cards.select("extraction_name")
         .distinct()

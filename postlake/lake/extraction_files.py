@@ -14,40 +14,62 @@ from postlake.schemas import COMPLETED, EXTRACTION_KEY, POST, TASK_KEY
 from postlake.storage import folders
 from postlake.storage.objects import escape_name, scan_whole_files, scanned_key, write_objects
 from postlake.storage.stored_table import StoredTable
-from postlake.storage.workspace import checkpoint, stage
+from postlake.storage.workspace import checkpoint, scratch_folder, stage
 from postlake.tables import empty_table
 
 # Larger files are read in splits, which costs a shuffle to number their lines.
 WHOLE_FILE_BYTES = 16 << 20
 
+LINES_PER_PART = 10_000
 SCAN_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.jsonl"}
 
 
 def write_extraction_files(
-    tasks: DataFrame, posts: DataFrame, root: str, prefix: str = DEFAULT_PREFIX
+    tasks: DataFrame, posts: DataFrame, root: str, prefix: str = DEFAULT_PREFIX, lines_per_part: int = LINES_PER_PART
 ) -> DataFrame:
     """Write the file of each completed task, and return per task what its file holds.
 
     A task without posts gets a zero-byte file under the day it started. Writing again replaces the
     files. One file per task means very many small files; ``RawLake`` is the form for large volumes.
     """
-    days = posts.groupBy(*EXTRACTION_KEY).agg(layout.first_post_day())
+    line = F.struct("extraction_name", "pos", "post_id")
+    extents = posts.groupBy(*EXTRACTION_KEY).agg(
+        layout.first_post_day(), F.min(line).alias("first"), F.max(line).alias("last")
+    )
     completed = tasks.where(f"status = '{COMPLETED}' AND extraction_name IS NOT NULL")
     files = checkpoint(
-        lookup(completed, days, EXTRACTION_KEY, "left")
+        lookup(completed, extents, EXTRACTION_KEY, "left")
         .withColumn("lake_day", F.coalesce("lake_day", utc_day("started_at")))
-        .select(*TASK_KEY, "extraction_name", layout.object_key(prefix).alias("object_key"))
+        .select(*TASK_KEY, "extraction_name", "first", "last", layout.object_key(prefix).alias("object_key"))
+    )
+    written = _write_lines(posts, files.select(*EXTRACTION_KEY, "object_key").distinct(), root, lines_per_part)
+    ends = files.groupBy("object_key").agg(
+        F.expr("min(first).post_id AS first_post_id"), F.expr("max(last).post_id AS last_post_id")
     )
-    targets = files.select(*EXTRACTION_KEY, "object_key").distinct()
-    lines = posts.select(*EXTRACTION_KEY, "pos", F.concat(json_line(), F.lit("\n")).alias("text"))
-    pieces = lookup(lines, targets, EXTRACTION_KEY).unionByName(targets, allowMissingColumns=True)
-    written = write_objects(pieces, root, ["extraction_name", "pos"]).selectExpr(
-        "object_key",
-        "pieces AS line_count",
-        "get_json_object(first_piece, '$.post_id') AS first_post_id",
-        "get_json_object(last_piece, '$.post_id') AS last_post_id",
+    return lookup(files.select(*TASK_KEY, "object_key"), written.join(ends, "object_key"), ["object_key"])
+
+
+def _write_lines(posts: DataFrame, targets: DataFrame, root: str, lines_per_part: int) -> DataFrame:
+    """One task must write a whole file, so it gets only the start of a long one as rows.
+
+    The rest is put in order by other tasks, as parts whose bytes that task merely appends.
+    """
+    text = F.concat(json_line(), F.lit("\n")).alias("text")
+    lines = lookup(posts, targets, EXTRACTION_KEY).select("object_key", "extraction_name", "pos", text)
+    order = ["extraction_name", "pos"]
+    pieces = lines.where(f"pos < {lines_per_part}").unionByName(targets, allowMissingColumns=True)
+    if posts.where(f"pos >= {lines_per_part}").isEmpty():
+        return write_objects(pieces, root, order)
+
+    parts_root = scratch_folder(posts.sparkSession, "parts")
+    rest = (
+        lines.where(f"pos >= {lines_per_part}")
+        .withColumn("start", F.expr(f"pos - pos % {lines_per_part}"))
+        .withColumn("part", F.sha2(F.to_json(F.struct("object_key", "extraction_name", "start")), 256))
     )
-    return lookup(files.drop("extraction_name"), written, ["object_key"])
+    write_objects(rest.selectExpr("part AS object_key", "pos", "text"), parts_root, ["pos"])
+    parts = rest.selectExpr("object_key", "extraction_name", "start AS pos", "part").distinct()
+    return write_objects(pieces.unionByName(parts, allowMissingColumns=True), root, order, parts_root)
 
 
 def restore_extraction_files(objects: DataFrame, root: str, prefix: str = DEFAULT_PREFIX) -> None:

@@ -1,12 +1,14 @@
 """Jobs that write, read and look after the lake, over the tables in a data folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postlake.functions.rendering import json_line, text_block
 from postlake.functions.times import iso_text
 from postlake.lake import audit, compaction, export, extraction_files, lineage, merge
-from postlake.lake.layout import DEFAULT_PREFIX
-from postlake.lake.lines import quarantine_table
+from postlake.lake.layout import DEFAULT_PREFIX, has_layout
+from postlake.lake.lines import QUARANTINE_FIELDS, parse_lines, quarantine_table, split_lines
 from postlake.lake.raw import RawLake
 from postlake.schemas import POST_KEY, TASK_KEY
 from postlake.sources.conform import distinct_rows
@@ -16,6 +18,8 @@ from postlake.storage.stored_table import StoredTable
 from postlake.storage.workspace import output_folder
 from postlake.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 
 def post_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored post in the lake's JSON line format, with its two times as written there."""
@@ -36,7 +40,8 @@ def post_text_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_write_partitioned(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the fetched posts to a bulk lake, and report what each folder then holds."""
     lake = RawLake(spark, output_folder(spark, output))
-    lake.append(distinct_rows(read_table(spark, data_dir, "fetched_posts")))
+    written = lake.append(distinct_rows(read_table(spark, data_dir, "fetched_posts")))
+    logger.info("Stored %d posts.", written)
     return lake.folder_summary()
 
 
@@ -88,6 +93,12 @@ def lake_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_objects(read_table(spark, data_dir, "lake_files"))
 
 
+def lake_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that loading the lake would quarantine, each with the first thing that is wrong with it."""
+    files = read_table(spark, data_dir, "lake_files").where(has_layout())
+    return parse_lines(split_lines(files)).dropna(subset="problem").select(*QUARANTINE_FIELDS)
+
+
 def lake_ledger_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extractions whose stored rows do not agree with the ledger."""
     sightings, tasks = (read_table(spark, data_dir, name) for name in ("lake_posts", "extraction_job_tasks"))

@@ -23,7 +23,9 @@ def insert_new_posts(batch: DataFrame, lake_path: str) -> DataFrame:
     new = first_per_key(identified, POST_KEY, SIGHTING_ORDER)
     if folders.exists(spark, lake_path):
         stored = spark.read.schema(ddl(TABLES["lake_posts"])).parquet(lake_path)
-        new = new.join(_also_in(stored, identified).select(*POST_KEY).distinct(), POST_KEY, "left_anti")
+        # The semi join comes first so that a small batch filters the lake in place, without a shuffle.
+        known = lookup(stored.select(*POST_KEY), identified.select(*POST_KEY).distinct(), POST_KEY, "left_semi")
+        new = new.join(known.distinct(), POST_KEY, "left_anti")
     new = stage(new)
     new.selectExpr(*TABLES["lake_posts"]).write.mode("append").parquet(lake_path)
 
@@ -34,15 +36,6 @@ def insert_new_posts(batch: DataFrame, lake_path: str) -> DataFrame:
     return counts.withColumn("duplicate_count", F.expr("fetched_count - inserted_count"))
 
 
-def _also_in(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows of the batch's posts.
-
-    An outer or anti join from the batch would shuffle the whole table. This semi join lets Spark
-    broadcast the keys of a batch that it finds small and filter the table where it is read.
-    """
-    return lookup(stored, batch.select(*POST_KEY).distinct(), POST_KEY, "left_semi")
-
-
 def current_posts_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, POST, POST_KEY)
 
@@ -59,10 +52,9 @@ def upsert_current_posts(batch: DataFrame, table: StoredTable) -> DataFrame:
     ``inserted``, ``updated`` or ``kept``.
     """
     identified = batch.where(has_content("post_id"))
-    stored = _also_in(table.read(), identified).selectExpr(*POST_KEY, "collected_at AS stored_at")
-    changes = stage(
-        latest_posts(identified).join(stored, POST_KEY, "left").where("stored_at IS NULL OR collected_at > stored_at")
-    )
+    stored = table.matching(identified.select(*POST_KEY).distinct()).selectExpr(*POST_KEY, "collected_at AS stored_at")
+    compared = latest_posts(identified).join(stored, POST_KEY, "left")
+    changes = stage(compared.where("stored_at IS NULL OR collected_at > stored_at"))
     table.upsert(changes)
     outcomes = changes.selectExpr(*POST_KEY, "if(stored_at IS NULL, 'inserted', 'updated') AS outcome")
     return table.read().join(outcomes, POST_KEY, "left").selectExpr(*POST, "coalesce(outcome, 'kept') AS outcome")

@@ -33,7 +33,8 @@ _WORDS_PER_BLOCK, _KEYWORDS_PER_BLOCK = 8192, 1024
 def suggest_keywords(posts: DataFrame, keywords: DataFrame, limit: int = 10) -> DataFrame:
     """Per keyword in use, the ``limit`` untracked words most like it, with their number of occurrences."""
     texts = stage(posts.select(title_and_text().alias("content")))
-    tokens = texts.select(words("content").alias("words")).selectExpr("words", "posexplode_outer(words) AS (index, term)")
+    worded = texts.select(words("content").alias("words"))
+    tokens = worded.selectExpr("words", "posexplode_outer(words) AS (index, term)")
     vocabulary = stage(tokens.dropna(subset="term").groupBy("term").count().where(f"count >= {MIN_OCCURRENCES}"))
     contexts = _contexts(vocabulary)
 
@@ -71,15 +72,13 @@ def _profiles(uses: DataFrame, contexts: DataFrame) -> DataFrame:
 
 def _best_matches(keywords: DataFrame, candidates: DataFrame, limit: int) -> DataFrame:
     """A blocked matrix product: each block keeps its best words per keyword, so the overall best survive."""
-    keyword_blocks = keywords.count() // _KEYWORDS_PER_BLOCK + 1
-    word_blocks = candidates.count() // _WORDS_PER_BLOCK + 1
-    left = keywords.selectExpr(
-        "*", f"pmod(hash(term), {keyword_blocks}) AS block_row", f"explode(sequence(0, {word_blocks - 1})) AS block_column"
-    )
+    rows = keywords.count() // _KEYWORDS_PER_BLOCK + 1
+    columns = candidates.count() // _WORDS_PER_BLOCK + 1
+    left = keywords.selectExpr("*", f"pmod(hash(term), {rows}) AS row", f"explode(sequence(0, {columns - 1})) AS col")
     right = candidates.selectExpr(
-        "*", f"explode(sequence(0, {keyword_blocks - 1})) AS block_row", f"pmod(hash(term), {word_blocks}) AS block_column"
+        "*", f"explode(sequence(0, {rows - 1})) AS row", f"pmod(hash(term), {columns}) AS col"
     )
-    blocks = left.groupBy("block_row", "block_column").cogroup(right.groupBy("block_row", "block_column"))
+    blocks = left.groupBy("row", "col").cogroup(right.groupBy("row", "col"))
     schema = "keyword string, suggestion string, similarity double, occurrences bigint"
     return blocks.applyInPandas(partial(_best_in_block, limit), schema)
 

@@ -1,12 +1,9 @@
 """Discovering the subjects of the conversation by spherical k-means on IDF-weighted words."""
 
-import math
-
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,24 +14,21 @@ MAX_VOCABULARY = 50_000
 WORDS_PER_TOPIC = 10
 QUALITY_FIELDS = {"largest_topic_share": "double", "keyword_concentration": "double"}
 
-# Every post gets this token, which is no word, so that one without known words still has a direction.
-_ANY_POST, _ANY_POST_WEIGHT = "", 1e-6
+# Every post gets this much weight in an extra dimension, so one without known words still has a direction.
+_ANCHOR = 1e-6
 
 
 def train(posts: DataFrame, topics: int = TOPICS, iterations: int = 10, seed: int = 1) -> PipelineModel:
-    """Cluster the posts by their ``words``. The model is empty if there are none."""
-    counts = posts.selectExpr("explode(words) AS word").groupBy("word").count()
-    commonest = counts.orderBy(F.desc("count"), "word").take(MAX_VOCABULARY)
-    if not commonest:
+    """Cluster posts that have ``words``. The model is empty if there are none."""
+    if posts.isEmpty():
         return PipelineModel([])
-    total = posts.count()
-    weights = {word: math.log((total + 1) / count) for word, count in commonest} | {_ANY_POST: _ANY_POST_WEIGHT}
     stages = [
-        CountVectorizerModel.from_vocabulary(list(weights), "tokens", "present", binary=True),
-        ElementwiseProduct(scalingVec=Vectors.dense(list(weights.values())), inputCol="present", outputCol="features"),
+        CountVectorizer(inputCol="words", outputCol="present", vocabSize=MAX_VOCABULARY, binary=True),
+        IDF(inputCol="present", outputCol="weights"),
+        VectorAssembler(inputCols=["weights", "anchor"], outputCol="features"),
         KMeans(k=topics, distanceMeasure="cosine", maxIter=iterations, seed=seed, predictionCol="topic"),
     ]
-    return Pipeline(stages=stages).fit(_with_tokens(posts))
+    return Pipeline(stages=stages).fit(_with_anchor(posts))
 
 
 def assign(posts: DataFrame, model: PipelineModel) -> DataFrame:
@@ -42,7 +36,7 @@ def assign(posts: DataFrame, model: PipelineModel) -> DataFrame:
     if not model.stages:
         return posts.selectExpr("*", "0 AS topic", "'' AS topic_words")
     description = F.get(F.lit(_descriptions(model)), F.col("topic")).alias("topic_words")
-    return model.transform(_with_tokens(posts)).select(*posts.columns, "topic", description)
+    return model.transform(_with_anchor(posts)).select(*posts.columns, "topic", description)
 
 
 def quality(assigned: DataFrame, post_keywords: DataFrame) -> DataFrame:
@@ -64,8 +58,8 @@ def quality(assigned: DataFrame, post_keywords: DataFrame) -> DataFrame:
     )
 
 
-def _with_tokens(posts: DataFrame) -> DataFrame:
-    return posts.withColumn("tokens", F.array_append("words", _ANY_POST))
+def _with_anchor(posts: DataFrame) -> DataFrame:
+    return posts.withColumn("anchor", F.lit(_ANCHOR))
 
 
 def _descriptions(model: PipelineModel) -> list[str]:

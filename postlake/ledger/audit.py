@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from postlake.ledger.events import LACKS_FIELD
 from postlake.ledger.outcomes import task_tallies
 from postlake.operators.joins import lookup
-from postlake.schemas import COMPLETED, RUNNING, TASK_KEY, TOTAL_OF_COUNT
+from postlake.schemas import COMPLETED, RUNNING, TABLES, TASK_KEY, TOTAL_OF_COUNT
+
+NULLABLE_COLUMNS = ("extraction_name", "finished_at", "error_message")
 
 TASK_RULES = {
     "orphan_task": "job_status IS NULL",
@@ -47,6 +49,25 @@ def audit_tables(jobs: DataFrame, tasks: DataFrame) -> DataFrame:
     )
 
 
+def check_constraints(jobs: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Per table and constraint, its unique key or a column that must be filled, the rows that violate it."""
+    return _violations("extraction_jobs", jobs, ["job_id"]).union(_violations("extraction_job_tasks", tasks, TASK_KEY))
+
+
+def _violations(table_name: str, rows: DataFrame, key: list[str]) -> DataFrame:
+    required = [name for name in TABLES[table_name] if name not in NULLABLE_COLUMNS]
+    per_key = rows.groupBy(*key).agg(
+        F.count("*").alias("copies"), *(F.expr(f"count_if({name} IS NULL) AS {name}_not_null") for name in required)
+    )
+    constraints = ["unique_key", *(f"{name}_not_null" for name in required)]
+    return (
+        per_key.withColumns({"table_name": F.lit(table_name), "unique_key": F.expr("copies - 1")})
+        .groupBy("table_name")
+        .agg(F.sum("copies").alias("checked_rows"), *(F.sum(name).alias(name) for name in constraints))
+        .unpivot(["table_name", "checked_rows"], constraints, "constraint_name", "violations")
+    )
+
+
 def audit_events(events: DataFrame, jobs: DataFrame, tasks: DataFrame) -> DataFrame:
     """One row per distinct incoming event and rule that it breaks."""
     checked = events.groupBy("seq", "kind", *TASK_KEY, F.expr(LACKS_FIELD).alias("lacks_field")).count()

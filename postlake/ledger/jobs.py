@@ -63,6 +63,11 @@ def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_tables(read_table(spark, data_dir, _JOBS), read_table(spark, data_dir, _TASKS))
 
 
+def ledger_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many ledger rows repeat a key or leave a required column null."""
+    return audit.check_constraints(read_table(spark, data_dir, _JOBS), read_table(spark, data_dir, _TASKS))
+
+
 def ledger_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incoming ledger writes that are repeated, incomplete, or about unknown jobs or tasks."""
     return audit.audit_events(*(read_table(spark, data_dir, name) for name in ("ledger_events", _JOBS, _TASKS)))

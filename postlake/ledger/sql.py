@@ -98,7 +98,8 @@ UNION ALL SELECT seq, 'missing_field', kind, job_id FROM judged
              OR (kind = 'job_start' AND (total_keywords IS NULL OR per_keyword_limit IS NULL))
 UNION ALL SELECT seq, 'repeated_job', kind, job_id FROM judged WHERE kind = 'job_start' AND job_known
 UNION ALL SELECT seq, 'unknown_job', kind, job_id FROM judged WHERE kind <> 'job_start' AND NOT job_known
-UNION ALL SELECT seq, 'unknown_task', kind, job_id FROM judged WHERE kind = 'task_finish' AND has_task AND NOT task_known
+UNION ALL SELECT seq, 'unknown_task', kind, job_id FROM judged
+          WHERE kind = 'task_finish' AND has_task AND NOT task_known
 """
 
 SOURCE_RELIABILITY_ROLLUP = f"""

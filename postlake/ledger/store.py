@@ -36,11 +36,11 @@ class Ledger:
 
     def unfinished(self, tasks: DataFrame) -> DataFrame:
         """Those of the given tasks that the ledger does not show as completed."""
-        return tasks.join(self.tasks().where(f"status = '{COMPLETED}'"), TASK_KEY, "left_anti")
+        return tasks.join(self.task_table.matching(tasks).where(f"status = '{COMPLETED}'"), TASK_KEY, "left_anti")
 
     def start_jobs(self, jobs: DataFrame) -> None:
         """Record jobs, given with their two settings, as running. A reopened job keeps its start time."""
-        earlier = self.job_table.read().select("job_id", "started_at", "last_seq")
+        earlier = self.job_table.matching(jobs).select("job_id", "started_at", "last_seq")
         opened = jobs.join(earlier, "job_id", "left").withColumns(
             {
                 "status": F.lit(RUNNING),
@@ -55,7 +55,7 @@ class Ledger:
 
         A restart clears the counts, end time and error, and adds one to the task's ``starts``.
         """
-        earlier = self.task_table.read().selectExpr(*TASK_KEY, "last_seq", "coalesce(starts, 1) AS starts")
+        earlier = self.task_table.matching(tasks).selectExpr(*TASK_KEY, "last_seq", "coalesce(starts, 1) AS starts")
         opened = tasks.select(*TASK_KEY, "extraction_name").join(earlier, TASK_KEY, "left")
         fresh = {
             "status": F.lit(RUNNING),

@@ -33,9 +33,10 @@ def page_rank(
     for _ in range(iterations):
         senders = inflows.selectExpr("id AS src", "explode(sequence(0, salts - 1)) AS salt", "inflow")
         passed_on = (base + damping * F.zeroifnull("inflow")) / F.col("out_degree")
-        received = links.join(senders, ["src", "salt"], "left").groupBy("id", "salts")
+        sent = links.join(senders, ["src", "salt"], "left")
+        received = sent.groupBy("id", "salts").agg(F.sum(passed_on).alias("inflow"))
         flow = Observation()
-        inflows = checkpoint(received.agg(F.sum(passed_on).alias("inflow")).observe(flow, F.expr("sum(inflow) AS total")))
+        inflows = checkpoint(received.observe(flow, F.sum("inflow").alias("total")))
         stranded = 1 - (flow.get.get("total") or 0)
         base = (1 - damping + damping * stranded) / size
     links.unpersist()

@@ -14,7 +14,7 @@ from postlake.operators.joins import lookup
 from postlake.plans.settings import MAX_LIMIT, check_runs, override
 from postlake.plans.tasks import plan_tasks
 from postlake.schemas import COMPLETED, FAILED, SOURCES, TASK_KEY
-from postlake.sources.attempts import attempt_posts, attempt_results, triage
+from postlake.sources.attempts import ParsedCaptures, attempt_results
 from postlake.sources.plugins import Fetcher, call_fetcher, fetch_outcomes, fetched_posts
 from postlake.storage.workspace import checkpoint, stage
 
@@ -72,10 +72,11 @@ class Collection:
 
     def store(self, started: DataFrame, responses: DataFrame) -> DataFrame:
         """Write the posts of the started tasks' usable attempts to the lake. Returns each task's result."""
-        wanted = lookup(responses, started.select("extraction_name"), ["extraction_name"], "left_semi")
-        outcomes = triage(wanted).select("extraction_name", "outcome", "error_message")
+        names = started.select("extraction_name").dropna()
+        parsed = ParsedCaptures(lookup(responses, names, ["extraction_name"], "left_semi"))
+        outcomes = parsed.attempts().select("extraction_name", "outcome", "error_message")
         attempts = checkpoint(lookup(started, outcomes, ["extraction_name"], "left"))
-        posts = stage(attempt_posts(responses, attempts, MAX_LIMIT))
+        posts = parsed.posts(attempts, MAX_LIMIT)
         logger.info("Stored %d posts.", self.lake.append_missing(posts))
         return attempt_results(attempts, posts)
 

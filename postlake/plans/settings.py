@@ -47,7 +47,7 @@ def override(settings: DataFrame, **arguments: str | int | None) -> DataFrame:
 
 
 def check_runs(settings: DataFrame, keyword_lines: DataFrame) -> DataFrame:
-    """Judge each requested run. A rejected run gets its first ``problem`` and affects no other.
+    """Validate each requested run. A rejected run gets its first ``problem`` and affects no other.
 
     An accepted run gets its ``effective_limit``, ``total_keywords`` and ``max_workers``.
     """

@@ -1,44 +1,129 @@
 """Attempts: all captures of one try at one task. An attempt is ingested whole or not at all."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.json_values import with_json_object
 from postlake.functions.times import utc_day
 from postlake.operators.joins import lookup
-from postlake.schemas import COMPLETED, FAILED, TASK_KEY
-from postlake.sources.bluesky import bluesky_posts
-from postlake.sources.reddit import reddit_posts
-from postlake.sources.x_cards import page_cards, shows_cards
+from postlake.schemas import COMPLETED, EXTRACTION_KEY, FAILED, TASK_KEY
+from postlake.sources import bluesky, reddit
+from postlake.sources.captures import CAPTURE_KEY
+from postlake.sources.x_cards import cards_on, shows_cards
 from postlake.sources.x_search import search_posts
+from postlake.storage.workspace import stage
+
+_CAPTURE_COLUMNS = [*CAPTURE_KEY, *TASK_KEY, "collected_at", "error_message"]
+
+# What a task is told when its attempt, if it has one, cannot be ingested.
+_TASK_ERROR = """
+    CASE outcome
+        WHEN 'ok' THEN NULL
+        WHEN 'fetch_error' THEN error_message
+        WHEN 'bad_payload' THEN 'The answer is not one JSON object.'
+        WHEN 'no_cards' THEN 'The first result page shows no cards.'
+        ELSE 'No response was captured for this task.'
+    END"""
 
 
 def triage(responses: DataFrame) -> DataFrame:
-    """Rate each attempt ``fetch_error``, ``bad_payload``, ``no_cards`` or ``ok``.
+    """Rate each attempt ``fetch_error``, ``bad_payload``, ``no_cards`` or ``ok``, without ingesting it.
 
     An attempt exists once its scroll round 0 does. Any captured error, even an empty one, fails it.
     An API answer without posts is ``ok``, but an X page without cards never loaded. Payloads are
     judged where they are read, so only the verdicts are shuffled.
     """
-    openings = responses.selectExpr(
-        "*",
-        "if(scroll_round = 0 AND source IN ('reddit', 'bluesky'), payload, NULL) AS json_payload",
-        "if(scroll_round = 0 AND source = 'x', payload, NULL) AS page",
-    )
-    verdict = (
+    first_page = F.expr("if(source = 'x' AND scroll_round = 0, payload, NULL)")
+    return _rate(_with_answer(responses).select(*_CAPTURE_COLUMNS, _verdict(shows_cards(first_page))))
+
+
+class ParsedCaptures:
+    """The captures of all three sources, parsed in a single pass over the payloads.
+
+    The pass leaves a table with a row per listed item or card, and one for a capture without any.
+    Outcomes and posts are both read from that table.
+    """
+
+    def __init__(self, responses: DataFrame):
+        from_reddit = F.expr("source = 'reddit'")
+        items = F.when(from_reddit, reddit.identified_items()).otherwise(bluesky.identified_items())
+        reddit_fields, bluesky_fields = reddit.post_fields(), bluesky.post_fields()
+        fields = [
+            F.when(from_reddit, reddit_fields.get(name)).otherwise(bluesky_fields.get(name)).alias(name)
+            for name in reddit_fields | bluesky_fields
+        ]
+        cards = cards_on(F.expr("if(source = 'x', payload, NULL)"))
+        self._entries = stage(
+            _with_answer(responses.dropDuplicates(CAPTURE_KEY).withColumn("card", cards))
+            .select(*_CAPTURE_COLUMNS, _verdict(F.size("card") > 0), "card", F.coalesce(items, F.array()).alias("item"))
+            .selectExpr(*_CAPTURE_COLUMNS, "verdict", "posexplode_outer(arrays_zip(item, card)) AS (index, entry)")
+            .withColumn("item", F.col("entry.item"))
+            .select(*_CAPTURE_COLUMNS, "verdict", "index", "entry.card.*", *fields)
+        )
+
+    def attempts(self) -> DataFrame:
+        """The attempts, rated as by ``triage``."""
+        return _rate(self._entries.select(*_CAPTURE_COLUMNS, "verdict"))
+
+    def posts(self, attempts: DataFrame, max_limit: int) -> DataFrame:
+        """The posts of those ``attempts`` that are ``ok``, with their task and their ``lake_day``.
+
+        Each attempt has an ``effective_limit`` of at most ``max_limit``. It cuts only X searches;
+        the APIs have applied it themselves.
+        """
+        usable = attempts.where("outcome = 'ok'").select("extraction_name", *TASK_KEY, "effective_limit")
+        entries = lookup(self._entries.dropna(subset="index").drop("job_id", "keyword"), usable, EXTRACTION_KEY)
+
+        cards = entries.where("source = 'x'").withColumnRenamed("index", "card_pos")
+        kept = search_posts(cards, max_limit, carried=["job_id", "effective_limit"]).where("pos <= effective_limit")
+        first_seen = F.first("collected_at").over(Window.partitionBy("extraction_name").orderBy("pos"))
+        scrolled = stage(kept.drop("effective_limit").withColumn("lake_day", utc_day(first_seen)))
+
+        answered = entries.where("source <> 'x'").withColumns(
+            {"pos": F.expr("index + 1"), "lake_day": utc_day("collected_at")}
+        )
+        return answered.selectExpr(*scrolled.columns).union(scrolled)
+
+
+def attempt_results(attempts: DataFrame, posts: DataFrame) -> DataFrame:
+    """Add to each attempt the status, counts and message that close its task.
+
+    A null ``outcome`` stands for a task without an attempt. Posts are not compared across tasks
+    here, so every fetched post counts as inserted.
+    """
+    counted = lookup(attempts, posts.groupBy("extraction_name").count(), ["extraction_name"], "left")
+    result = {
+        "status": F.expr(f"if(outcome = 'ok', '{COMPLETED}', '{FAILED}')"),
+        "fetched_count": F.zeroifnull("count"),
+        "inserted_count": F.zeroifnull("count"),
+        "duplicate_count": F.expr("0L"),
+        "error_message": F.expr(_TASK_ERROR),
+    }
+    return counted.withColumns(result).drop("count")
+
+
+def _with_answer(captures: DataFrame) -> DataFrame:
+    json_payload = F.expr("if(scroll_round = 0 AND source IN ('reddit', 'bluesky'), payload, NULL)")
+    return with_json_object(captures.withColumn("json_payload", json_payload), "json_payload", "answer")
+
+
+def _verdict(has_cards: Column) -> Column:
+    """What the payload of a capture says about its attempt, should it be the one of scroll round 0."""
+    return (
         F.when(F.expr("source IN ('reddit', 'bluesky') AND answer IS NULL"), "bad_payload")
-        .when(F.expr("source = 'x' AND NOT shows_cards"), "no_cards")
+        .when(F.expr("source = 'x'") & ~has_cards, "no_cards")
         .otherwise("ok")
+        .alias("verdict")
     )
-    judged = with_json_object(openings, "json_payload", "answer").withColumn("shows_cards", shows_cards(F.col("page")))
-    captures = judged.select(
-        "extraction_name", "scroll_round", *TASK_KEY, "collected_at", "error_message", verdict.alias("verdict")
-    )
+
+
+def _rate(captures: DataFrame) -> DataFrame:
+    opening = "struct(job_id, source, keyword, collected_at, verdict)"
     attempts = (
         captures.distinct()
         .groupBy("extraction_name")
         .agg(
-            F.expr("max(if(scroll_round = 0, struct(job_id, source, keyword, collected_at, verdict), NULL)) AS opening"),
+            F.expr(f"max({opening}) FILTER (WHERE scroll_round = 0) AS opening"),
             F.expr("min_by(error_message, scroll_round) FILTER (WHERE error_message IS NOT NULL) AS error_message"),
             F.count("*").alias("rounds"),
         )
@@ -50,52 +135,3 @@ def triage(responses: DataFrame) -> DataFrame:
         "error_message",
         "rounds",
     )
-
-
-def attempt_posts(responses: DataFrame, attempts: DataFrame, max_limit: int) -> DataFrame:
-    """The posts of the ``ok`` attempts of all three sources, with their task and their ``lake_day``.
-
-    ``attempts`` has one row per attempt with its task, ``outcome`` and ``effective_limit``, which is
-    at most ``max_limit``. The limit cuts only X searches; the APIs have applied it themselves.
-    """
-    usable = attempts.where("outcome = 'ok'")
-    limits = usable.select("extraction_name", "source", "effective_limit")
-    captures = lookup(responses, limits, ["extraction_name", "source"])
-
-    answered = reddit_posts(captures).unionByName(bluesky_posts(captures))
-    scrolled = search_posts(page_cards(captures, "effective_limit"), max_limit, own_limit="effective_limit")
-    first_seen = F.first("collected_at").over(Window.partitionBy("extraction_name").orderBy("pos"))
-    posts = answered.withColumn("lake_day", utc_day("collected_at")).unionByName(
-        scrolled.withColumn("lake_day", utc_day(first_seen))
-    )
-    return posts.drop("keyword").join(usable.select("extraction_name", "job_id", "keyword"), "extraction_name")
-
-
-def attempt_results(attempts: DataFrame, posts: DataFrame) -> DataFrame:
-    """Add to each attempt the status, counts and message that close its task.
-
-    A null ``outcome`` stands for a task without an attempt. Posts are not compared across tasks
-    here, so every fetched post counts as inserted.
-    """
-    counts = posts.groupBy("extraction_name").count()
-    explanation = """
-        CASE outcome
-            WHEN 'ok' THEN NULL
-            WHEN 'fetch_error' THEN error_message
-            WHEN 'bad_payload' THEN 'The answer is not one JSON object.'
-            WHEN 'no_cards' THEN 'The first result page shows no cards.'
-            ELSE 'No response was captured for this task.'
-        END"""
-    return (
-        lookup(attempts, counts, ["extraction_name"], "left")
-        .withColumns(
-            {
-                "status": F.expr(f"if(outcome = 'ok', '{COMPLETED}', '{FAILED}')"),
-                "fetched_count": F.zeroifnull("count"),
-                "inserted_count": F.zeroifnull("count"),
-                "duplicate_count": F.expr("0L"),
-                "error_message": F.expr(explanation),
-            }
-        )
-        .drop("count")
-    )

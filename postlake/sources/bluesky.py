@@ -8,27 +8,13 @@ from pyspark.sql import functions as F
 from postlake.functions.json_values import json_count, json_elements, json_text
 from postlake.functions.text import first_filled, has_content, non_empty, strip
 from postlake.functions.times import parse_iso_time
-from postlake.schemas import POST, UNKNOWN_AUTHOR
-from postlake.sources.captures import api_answers
-from postlake.tables import to_schema
-
-
-def listed_items(answer: Column | str) -> Column:
-    """The array of items in a parsed search answer."""
-    return json_elements(answer, "$.posts")
-
-
-def web_link(uri: Column | str) -> Column:
-    """The web address of an ``at://account/collection/record`` URI. Other text passes through."""
-    return F.regexp_replace(uri, r"(?s)\Aat://([^/]*)/[^/]*/([^/]*).*", "https://bsky.app/profile/$1/post/$2")
+from postlake.schemas import UNKNOWN_AUTHOR
+from postlake.sources.captures import answered_posts
 
 
 def bluesky_posts(responses: DataFrame) -> DataFrame:
-    """One post per listed item that has a URI, numbered by ``pos`` in the order of its answer.
-
-    A malformed field becomes null and a malformed answer gives no posts; neither affects the rest.
-    """
-    return to_schema(_parsed_items(responses), POST, "extraction_name", "keyword", "pos")
+    """One post per listed item that has a URI, numbered by ``pos`` in the order of its answer."""
+    return answered_posts(responses, "bluesky", identified_items(), post_fields())
 
 
 def posts_in_language(responses: DataFrame, language: str = "pt") -> DataFrame:
@@ -38,34 +24,43 @@ def posts_in_language(responses: DataFrame, language: str = "pt") -> DataFrame:
     """
     pattern = rf"(?i)\A{re.escape(language)}(-|\z)"
     tags = F.try_variant_get("item", "$.record.langs", "array<string>")
-    tagged = _parsed_items(responses).withColumn("lang", F.get(F.filter(tags, lambda tag: tag.rlike(pattern)), 0))
-    return to_schema(tagged.dropna(subset="lang"), POST, "extraction_name", "keyword", "pos", "lang")
+    fields = post_fields() | {"lang": F.get(F.filter(tags, lambda tag: tag.rlike(pattern)), 0)}
+    return answered_posts(responses, "bluesky", identified_items(), fields).dropna(subset="lang")
 
 
-def _parsed_items(responses: DataFrame) -> DataFrame:
-    identified = F.filter(listed_items("answer"), lambda item: has_content(json_text(item, "$.uri")))
-    items = api_answers(responses, "bluesky").select("*", F.posexplode(identified).alias("index", "item"))
+def listed_items() -> Column:
+    """The array of items in a row's parsed ``answer``."""
+    return json_elements("answer", "$.posts")
+
+
+def identified_items() -> Column:
+    return F.filter(listed_items(), lambda item: has_content(json_text(item, "$.uri")))
+
+
+def web_link(uri: Column | str) -> Column:
+    """The web address of an ``at://account/collection/record`` URI. Other text passes through."""
+    return F.regexp_replace(uri, r"(?s)\Aat://([^/]*)/[^/]*/([^/]*).*", "https://bsky.app/profile/$1/post/$2")
+
 
+def post_fields() -> dict[str, Column]:
+    """The post fields that a row's ``item`` supplies. A malformed one becomes null."""
     uri = strip(json_text("item", "$.uri"))
     handle = strip(json_text("item", "$.author.handle"))
     name = strip(json_text("item", "$.author.displayName"))
     replies = json_count("item", "$.replyCount")
     # The text is chosen before it is parsed: an invalid createdAt does not fall back to indexedAt.
     created = F.coalesce(non_empty(json_text("item", "$.record.createdAt")), json_text("item", "$.indexedAt"))
-    return items.withColumn("created", created).withColumns(
-        {
-            "pos": F.expr("index + 1"),
-            "post_id": uri,
-            "author": first_filled(name, handle, default=UNKNOWN_AUTHOR),
-            "author_username": non_empty(handle),
-            "created_at": parse_iso_time("created"),
-            "text": F.coalesce(strip(json_text("item", "$.record.text")), F.lit("")),
-            "url": web_link(uri),
-            "num_comments": replies,
-            "num_likes": json_count("item", "$.likeCount"),
-            "num_reposts": json_count("item", "$.repostCount"),
-            "num_replies": replies,
-            "content_id": non_empty(strip(json_text("item", "$.cid"))),
-            "raw_uri": uri,
-        }
-    )
+    return {
+        "post_id": uri,
+        "author": first_filled(name, handle, default=UNKNOWN_AUTHOR),
+        "author_username": non_empty(handle),
+        "created_at": parse_iso_time(created),
+        "text": F.coalesce(strip(json_text("item", "$.record.text")), F.lit("")),
+        "url": web_link(uri),
+        "num_comments": replies,
+        "num_likes": json_count("item", "$.likeCount"),
+        "num_reposts": json_count("item", "$.repostCount"),
+        "num_replies": replies,
+        "content_id": non_empty(strip(json_text("item", "$.cid"))),
+        "raw_uri": uri,
+    }

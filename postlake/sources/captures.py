@@ -1,17 +1,19 @@
 """Raw captures: one row per API answer, or per scroll round of an X page."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.functions.json_values import with_json_object
-from postlake.schemas import TABLES, ddl
+from postlake.schemas import POST, TABLES, ddl
+from postlake.session import apply_defaults
+from postlake.tables import to_schema
 
 CAPTURE_KEY = ["extraction_name", "scroll_round"]
 
 
 def read_captures(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Read saved captures from Parquet, JSON lines or any other Spark file format."""
-    return spark.read.schema(ddl(TABLES["responses"])).format(file_format).load(path)
+    return apply_defaults(spark).read.schema(ddl(TABLES["responses"])).format(file_format).load(path)
 
 
 def api_answers(responses: DataFrame, *sources: str) -> DataFrame:
@@ -21,3 +23,10 @@ def api_answers(responses: DataFrame, *sources: str) -> DataFrame:
     """
     fetched = responses.where(F.col("source").isin(*sources)).where("scroll_round = 0 AND error_message IS NULL")
     return with_json_object(fetched.dropDuplicates(["extraction_name"]), "payload", "answer").drop("payload")
+
+
+def answered_posts(responses: DataFrame, source: str, items: Column, fields: dict[str, Column]) -> DataFrame:
+    """One post per element of the ``items`` in each answer of a source, with ``fields`` read from that ``item``."""
+    listed = api_answers(responses, source).select("*", F.posexplode(items).alias("index", "item"))
+    further = [name for name in fields if name not in POST]
+    return to_schema(listed.withColumns(fields), POST, "extraction_name", "keyword", "index + 1 AS pos", *further)

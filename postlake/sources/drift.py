@@ -32,7 +32,7 @@ def field_census(responses: DataFrame) -> DataFrame:
 def _fields(responses: DataFrame) -> DataFrame:
     """One row per field of each item, and one more with a null ``field`` that stands for the item itself."""
     from_bluesky = F.expr("source = 'bluesky'")
-    listed = F.when(from_bluesky, bluesky.listed_items("answer")).otherwise(reddit.listed_items("answer"))
+    listed = F.when(from_bluesky, bluesky.listed_items()).otherwise(reddit.listed_items())
     own = json_members("item", "$")
     objects = F.array(
         _named_members("", own),

@@ -6,43 +6,41 @@ from pyspark.sql import functions as F
 from postlake.functions.json_values import json_count, json_elements, json_flag, json_number, json_text, json_value
 from postlake.functions.text import first_filled, has_content, non_empty, strip
 from postlake.functions.times import from_epoch_seconds
-from postlake.schemas import POST, UNKNOWN_AUTHOR
-from postlake.sources.captures import api_answers
-from postlake.tables import to_schema
+from postlake.schemas import UNKNOWN_AUTHOR
+from postlake.sources.captures import answered_posts
 
 SITE = "https://www.reddit.com"
 
 
-def listed_items(answer: Column | str) -> Column:
-    """The array of items in a parsed search answer."""
-    return F.transform(json_elements(answer, "$.data.children"), lambda child: json_value(child, "$.data"))
+def reddit_posts(responses: DataFrame) -> DataFrame:
+    """One post per listed item that has an id, numbered by ``pos`` in the order of its answer."""
+    return answered_posts(responses, "reddit", identified_items(), post_fields())
 
 
-def reddit_posts(responses: DataFrame) -> DataFrame:
-    """One post per listed item that has an id, numbered by ``pos`` in the order of its answer.
+def listed_items() -> Column:
+    """The array of items in a row's parsed ``answer``."""
+    return F.transform(json_elements("answer", "$.data.children"), lambda child: json_value(child, "$.data"))
+
+
+def identified_items() -> Column:
+    return F.filter(listed_items(), lambda item: has_content(json_text(item, "$.id")))
 
-    A malformed field becomes null and a malformed answer gives no posts; neither affects the rest.
-    """
-    identified = F.filter(listed_items("answer"), lambda item: has_content(json_text(item, "$.id")))
-    items = api_answers(responses, "reddit").select("*", F.posexplode(identified).alias("index", "item"))
 
+def post_fields() -> dict[str, Column]:
+    """The post fields that a row's ``item`` supplies. A malformed one becomes null."""
     author = json_text("item", "$.author")
     title = strip(json_text("item", "$.title"))
     thread_link = F.concat(F.lit(SITE), non_empty(strip(json_text("item", "$.permalink"))))
-    posts = items.withColumns(
-        {
-            "pos": F.expr("index + 1"),
-            "post_id": strip(json_text("item", "$.id")),
-            "author": F.coalesce(author, F.lit(UNKNOWN_AUTHOR)),
-            "author_username": non_empty(author),
-            "created_at": from_epoch_seconds(json_number("item", "$.created_utc")),
-            "text": first_filled(strip(json_text("item", "$.selftext")), title, default=""),
-            "title": non_empty(title),
-            "url": first_filled(thread_link, json_text("item", "$.url"), default=""),
-            "score": json_count("item", "$.score", digit_strings=True),
-            "num_comments": json_count("item", "$.num_comments", digit_strings=True),
-            "subreddit": non_empty(json_text("item", "$.subreddit")),
-            "nsfw": json_flag("item", "$.over_18"),
-        }
-    )
-    return to_schema(posts, POST, "extraction_name", "keyword", "pos")
+    return {
+        "post_id": strip(json_text("item", "$.id")),
+        "author": F.coalesce(author, F.lit(UNKNOWN_AUTHOR)),
+        "author_username": non_empty(author),
+        "created_at": from_epoch_seconds(json_number("item", "$.created_utc")),
+        "text": first_filled(strip(json_text("item", "$.selftext")), title, default=""),
+        "title": non_empty(title),
+        "url": first_filled(thread_link, json_text("item", "$.url"), default=""),
+        "score": json_count("item", "$.score", digit_strings=True),
+        "num_comments": json_count("item", "$.num_comments", digit_strings=True),
+        "subreddit": non_empty(json_text("item", "$.subreddit")),
+        "nsfw": json_flag("item", "$.over_18"),
+    }

@@ -29,7 +29,8 @@ def _items(source: str, array: str, item: str) -> str:
 def _label(raw: str) -> str:
     compact = f"replace(replace(lower({strip(raw)}), ' ', ''), ',', '.')"
     rest = strip(f"regexp_replace({compact}, '(mil|k|mi|m)$', '')")
-    factor = f"CASE regexp_extract({compact}, '(mil|k|mi|m)$') WHEN '' THEN 1 WHEN 'mil' THEN 1e3 WHEN 'k' THEN 1e3 ELSE 1e6 END"
+    suffix = f"regexp_extract({compact}, '(mil|k|mi|m)$')"
+    factor = f"CASE {suffix} WHEN '' THEN 1 WHEN 'mil' THEN 1e3 WHEN 'k' THEN 1e3 ELSE 1e6 END"
     return rf"""CASE WHEN {raw} IS NULL THEN 0
         WHEN regexp_full_match({rest}, '[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?')
             THEN TRY_CAST(trunc(TRY_CAST({rest} AS DOUBLE) * {factor}) AS BIGINT)

@@ -19,11 +19,11 @@ FALLBACK_ID_LENGTH = 30
 
 def _cards_of_pages(pages: pa.Array) -> pa.Array:
     card_type = pa.struct({field: pa.string() for field in CARD_FIELDS})
-    return pa.array([read_cards(page.as_py()) for page in pages], pa.list_(card_type))
+    return pa.array([read_cards(page.as_py() or "") for page in pages], pa.list_(card_type))
 
 
 def _pages_with_cards(pages: pa.Array) -> pa.Array:
-    return pa.array([page.is_valid and has_card(page.as_py()) for page in pages], pa.bool_())
+    return pa.array([has_card(page.as_py() or "") for page in pages], pa.bool_())
 
 
 def shows_cards(page: Column) -> Column:
@@ -31,13 +31,17 @@ def shows_cards(page: Column) -> Column:
     return F.arrow_udf(_pages_with_cards, "boolean")(page)
 
 
-def page_cards(responses: DataFrame, *carried: str) -> DataFrame:
-    """One row of raw fields per card of each captured X page, with the ``carried`` columns of the page."""
-    pages = responses.where("source = 'x' AND payload IS NOT NULL").dropDuplicates(CAPTURE_KEY)
+def cards_on(page: Column) -> Column:
+    """The array of an HTML page's cards, with null for one that cannot be read; empty for null."""
     card_type = ", ".join(f"{field}: string" for field in CARD_FIELDS)
-    cards = F.arrow_udf(_cards_of_pages, f"array<struct<{card_type}>>")("payload")
-    readable = pages.select("*", F.posexplode(cards).alias("card_pos", "card")).where("card IS NOT NULL")
-    return readable.select(*CARD_KEY, "keyword", "collected_at", "card.*", *carried)
+    return F.arrow_udf(_cards_of_pages, f"array<struct<{card_type}>>")(page)
+
+
+def page_cards(responses: DataFrame) -> DataFrame:
+    """One row of raw fields per readable card of each captured X page."""
+    pages = responses.where("source = 'x' AND payload IS NOT NULL").dropDuplicates(CAPTURE_KEY)
+    cards = pages.select("*", F.posexplode(cards_on(F.col("payload"))).alias("card_pos", "card"))
+    return cards.where("card IS NOT NULL").select(*CARD_KEY, "keyword", "collected_at", "card.*")
 
 
 def distinct_cards(cards: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ nothing new several times in a row. Both rules keep a prefix of the first sighti
 can be applied first and the stall rule only ever looks at ``limit`` rows per search.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,16 +37,14 @@ def leading_sightings(identified: DataFrame, limit: int, max_idle: int = MAX_IDL
 
 
 def search_posts(
-    cards: DataFrame, limit: int = DEFAULT_LIMIT, own_limit: str | None = None, max_idle: int = MAX_IDLE_SCROLLS
+    cards: DataFrame, limit: int = DEFAULT_LIMIT, max_idle: int = MAX_IDLE_SCROLLS, carried: Sequence[str] = ()
 ) -> DataFrame:
     """The posts that each search collects, numbered by ``pos``, with the values first seen.
 
-    ``own_limit`` names a column of ``cards`` that lowers ``limit`` for single searches.
+    ``carried`` names further columns of the cards to keep.
     """
     kept = leading_sightings(with_identity(cards), limit, max_idle).where("NOT after_stall")
-    if own_limit:
-        kept = kept.where(f"pos <= {own_limit}")
-    return as_posts(kept, "extraction_name", "keyword", "pos")
+    return as_posts(kept, "extraction_name", "keyword", "pos", *carried)
 
 
 def scroll_yield(cards: DataFrame, limit: int = DEFAULT_LIMIT, max_idle: int = MAX_IDLE_SCROLLS) -> DataFrame:

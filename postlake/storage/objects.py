@@ -8,11 +8,10 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +21,10 @@ from postlake.functions.text import form_encode
 from postlake.storage import folders
 from postlake.storage.workspace import checkpoint
 
-_WRITTEN = "object_key string, pieces bigint, first_piece string, last_piece string"
 _LISTED = "object_key string, modified_at timestamp, is_folder boolean"
 _BODY_BATCH_BYTES = 32 << 20
+_BUFFER_BYTES = 1 << 18
+_FILES_PER_BATCH = 1000
 
 
 def escape_name(name: Column | str) -> Column:
@@ -57,15 +57,18 @@ def scan_whole_files(reader: DataFrameReader | DataStreamReader, path: str) -> D
     return reader.format("binaryFile").schema(schema).load(path)
 
 
-def write_objects(pieces: DataFrame, root: str, order: list[str]) -> DataFrame:
+def write_objects(pieces: DataFrame, root: str, order: list[str], parts_root: str | None = None) -> DataFrame:
     """Write the ``text`` pieces of each ``object_key``, in ``order``, as one UTF-8 file under ``root``.
 
-    A key whose only piece is null gets an empty file. A file takes the place of an earlier one
-    only when it is complete, so retried tasks and repeated runs leave the same files. Pieces are
-    streamed, never held whole. Returns, per file, its number of ``pieces`` and the first and last.
+    With a ``parts_root``, a piece may instead name in ``part`` a file there, whose bytes are copied.
+    A key whose only piece is null gets an empty file. A file takes the place of an earlier one only
+    when it is complete, so retried tasks and repeated runs leave the same files. Pieces are
+    streamed, never held whole. Returns the ``line_count`` that each file was written with.
     """
     arranged = pieces.repartition("object_key").sortWithinPartitions("object_key", *order)
-    return checkpoint(arranged.select("object_key", "text").mapInArrow(partial(_write_files, root), _WRITTEN))
+    contents = arranged.selectExpr("object_key", "text", "part" if parts_root else "string(NULL) AS part")
+    write = partial(_write_files, root, parts_root or root)
+    return checkpoint(contents.mapInArrow(write, "object_key string, line_count bigint"))
 
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
@@ -110,39 +113,39 @@ def _path_inside(base: str, key: str) -> str:
     return posixpath.join(base, key)
 
 
-def _runs_of_key(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
+def _chunks(parts_root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """The bytes to write, in order, each with the key of its file."""
+    file_system, base = _open_root(parts_root)
     for batch in batches:
-        runs = pc.run_end_encode(batch["object_key"])
-        ends = runs.run_ends.to_pylist()
-        for key, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-            yield key, batch["text"][start:end].drop_null()
+        for key, text, part in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns)):
+            yield key, (text or "").encode()
+            if part:
+                with file_system.open_input_stream(_path_inside(base, part), compression=None) as stream:
+                    while chunk := stream.read(_BUFFER_BYTES):
+                        yield key, chunk
 
 
-def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_files(root: str, parts_root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, base = _open_root(root)
-    names = {"object_key": pa.string(), "pieces": pa.int64(), "first_piece": pa.string(), "last_piece": pa.string()}
-    written = []
-    for key, runs in groupby(_runs_of_key(batches), itemgetter(0)):
-        summary = _write_file(file_system, _path_inside(base, key), map(itemgetter(1), runs))
-        written.append(dict(zip(names, (key, *summary))))
-        if len(written) == 1000:
-            yield pa.RecordBatch.from_pylist(written, pa.schema(names))
-            written = []
-    yield pa.RecordBatch.from_pylist(written, pa.schema(names))
-
-
-def _write_file(file_system: pafs.FileSystem, path: str, runs: Iterator[pa.Array]) -> tuple:
+    written = (
+        {"object_key": key, "line_count": _write_file(file_system, _path_inside(base, key), map(itemgetter(1), chunks))}
+        for key, chunks in groupby(_chunks(parts_root, batches), itemgetter(0))
+    )
+    while reports := list(islice(written, _FILES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(reports)
+
+
+def _write_file(file_system: pafs.FileSystem, path: str, chunks: Iterator[bytes]) -> int:
     folder = posixpath.dirname(path)
     file_system.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
-    count, first, last = 0, None, None
-    with file_system.open_output_stream(draft, compression=None) as stream:
-        for pieces in filter(None, (run.to_pylist() for run in runs)):
-            stream.write("".join(pieces).encode())
-            first, last = first if count else pieces[0], pieces[-1]
-            count += len(pieces)
+    lines = 0
+    with file_system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
+        for chunk in chunks:
+            stream.write(chunk)
+            lines += chunk.count(b"\n")
     file_system.move(draft, path)
-    return count, first, last
+    return lines
 
 
 def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -59,6 +59,14 @@ class StoredTable:
             changes = last_per_key(dated, self.key, ["_version"]).drop("_version")
         return base.join(changed_keys, self.key, "left_anti").unionByName(changes).selectExpr(*self.fields)
 
+    def matching(self, batch: DataFrame) -> DataFrame:
+        """The stored rows that agree with some row of ``batch`` in the key columns that it has.
+
+        An outer join from the batch would shuffle the whole table. This semi join lets Spark
+        broadcast the keys of a batch that it finds small, and filter the table where it is read.
+        """
+        return self.read().join(batch, [name for name in self.key if name in batch.columns], "left_semi")
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         return self._write(rows, _SNAPSHOT)

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from postlake.lake.raw import RawLake
-from postlake.operators.joins import lookup
 from postlake.schemas import POST, TABLES, TASK_KEY
-from postlake.sources.attempts import attempt_posts, attempt_results, triage
+from postlake.sources.attempts import ParsedCaptures, attempt_results
 from postlake.sources.x_cards import CARD_KEY, as_posts, with_identity
 from postlake.sources.x_search import DEFAULT_LIMIT, leading_sightings
 from postlake.storage.stored_table import StoredTable
-from postlake.storage.workspace import checkpoint, stage
+from postlake.storage.workspace import checkpoint
 from postlake.streaming.base import Stream
 
 
@@ -27,17 +26,19 @@ class CaptureIngest(Stream):
         super().__init__(spark, root)
         self.x_limit = x_limit
         self.lake = RawLake(spark, root)
-        self.attempts = StoredTable(spark, f"{root}/ledger/attempts", TABLES["extraction_job_tasks"], ["extraction_name"])
+        self.attempts = StoredTable(
+            spark, f"{root}/ledger/attempts", TABLES["extraction_job_tasks"], ["extraction_name"]
+        )
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.foreachBatch(self.take_batch)
 
     def take_batch(self, responses: DataFrame, batch_id: int) -> None:
-        rated = checkpoint(triage(responses))
-        recorded = self.attempts.read().join(rated, "extraction_name", "left_semi")
-        unseen = rated.join(recorded, "extraction_name", "left_anti")
+        parsed = ParsedCaptures(responses)
+        recorded = self.attempts.matching(responses.select("extraction_name").distinct())
+        unseen = parsed.attempts().join(recorded, "extraction_name", "left_anti")
         attempts = checkpoint(unseen.withColumn("effective_limit", F.lit(self.x_limit)))
-        posts = stage(attempt_posts(responses, attempts, self.x_limit))
+        posts = parsed.posts(attempts, self.x_limit)
         self.lake.append_missing(posts)
         times = {"started_at": F.col("collected_at"), "finished_at": F.current_timestamp()}
         self.attempts.upsert(attempt_results(attempts, posts).withColumns(times), batch_id)
@@ -72,8 +73,7 @@ class ScrollCollector(Stream):
         return as_posts(with_identity(rows), *CARD_KEY, "keyword").writeStream.foreachBatch(self.take_batch)
 
     def take_batch(self, sightings: DataFrame, batch_id: int) -> None:
-        searches = sightings.select("extraction_name").distinct()
-        remembered = self.posts.read().join(searches, "extraction_name", "left_semi").drop("pos", "after_stall")
+        remembered = self.posts.matching(sightings.select("extraction_name").distinct()).drop("pos", "after_stall")
         self.posts.upsert(leading_sightings(sightings.unionByName(remembered), self.limit), batch_id)
 
     def result(self) -> DataFrame:

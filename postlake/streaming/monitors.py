@@ -46,9 +46,9 @@ class JobProgress(Stream):
     def take_batch(self, finishes: DataFrame, batch_id: int) -> None:
         earlier = lookup(self.finishes.read(), finishes.select("job_id").distinct(), ["job_id"], "left_semi")
         current = self.finishes.upsert(last_per_key(finishes.unionByName(earlier), TASK_KEY, ["seq"]), batch_id)
-        totals = current.groupBy("job_id").agg(*task_tallies())
-        flags = ["completed_tasks + other_tasks AS finished_tasks", "other_tasks AS failed_tasks", "other_tasks > 0 AS had_errors"]
-        self.progress.upsert(totals.selectExpr("*", *flags), batch_id)
+        tallies = current.groupBy("job_id").agg(*task_tallies()).withColumnRenamed("other_tasks", "failed_tasks")
+        derived = ["completed_tasks + failed_tasks AS finished_tasks", "failed_tasks > 0 AS had_errors"]
+        self.progress.upsert(tallies.selectExpr("*", *derived), batch_id)
 
     def result(self) -> DataFrame:
         return self.progress.read()

@@ -53,7 +53,13 @@ DOMAINS = {
     **dict.fromkeys(["pos", "card_pos", "line_no"], range(1, 300)),
     **dict.fromkeys(["reply_raw", "retweet_raw", "like_raw"], ["", "7", "1,2 mil", "1.2.3k", "x"]),
 }
-BY_TYPE = {"string": ["", " v ", "w"], "int": [1, 3, 20], "bigint": COUNTS, "boolean": [True, False], "timestamp": TIMES}
+BY_TYPE = {
+    "string": ["", " v ", "w"],
+    "int": [1, 3, 20],
+    "bigint": COUNTS,
+    "boolean": [True, False],
+    "timestamp": TIMES,
+}
 
 # Per table: the number of rows to draw, the key, whether rows may repeat, and the columns that are never null.
 SHAPES = {
@@ -127,9 +133,16 @@ class _Tangler:
             fields |= {"score": counts, "num_comments": counts, "over_18": [0, "", "no", {}], "created_utc": [1.5, "1"]}
             whole = reddit_answer(*(self.loose(**fields) for _ in items))
         else:
-            fields = {"uri": ["at://a/b/c", " at://a/b ", "at:///x/", ""], "cid": texts, "indexedAt": times, "likeCount": counts}
+            fields = {
+                "uri": ["at://a/b/c", " at://a/b ", "at:///x/", ""],
+                "cid": texts,
+                "indexedAt": times,
+                "likeCount": counts,
+            }
             fields["author"] = [self.loose(handle=texts, displayName=texts) for _ in range(3)]
-            fields["record"] = [self.loose(text=texts, createdAt=times, langs=[["PT-br"], ["en"], "pt"]) for _ in range(3)]
+            fields["record"] = [
+                self.loose(text=texts, createdAt=times, langs=[["PT-br"], ["en"], "pt"]) for _ in range(3)
+            ]
             whole = bluesky_answer(*(self.loose(**fields) for _ in items))
         return self.choose([whole] * 6 + [whole[:-1], "[]"])
 

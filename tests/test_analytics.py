@@ -17,7 +17,10 @@ from tests.helpers import assert_same_rows, at, run_sql, stored_rows, table, tup
 
 def test_returning_to_an_earlier_wording_is_a_new_version(spark):
     wordings = [(None, "a"), (None, "a"), ("", "a"), (None, "a"), (None, "a"), (None, "a")]
-    rows = [{"title": title, "text": text, "collected_at": at(hours=n), "score": n} for n, (title, text) in enumerate(wordings)]
+    rows = [
+        {"title": title, "text": text, "collected_at": at(hours=n), "score": n}
+        for n, (title, text) in enumerate(wordings)
+    ]
     assert tuples(history.revisions(table(spark, "lake_posts", rows)).drop("source", "post_id")) == [
         (1, None, "a", 2, at(), at(hours=2)),
         (2, "", "a", 1, at(hours=2), at(hours=3)),
@@ -27,7 +30,10 @@ def test_returning_to_an_earlier_wording_is_a_new_version(spark):
 
 def test_a_burst_continues_at_exactly_the_gap_and_past_midnight(spark):
     times = [at(minutes=-10), at(), at(), at(minutes=10), at(minutes=20, microseconds=1), at(minutes=21)]
-    rows = [{"post_id": str(n), "author_username": "ana", "created_at": time, "text": "aA"[n % 2]} for n, time in enumerate(times)]
+    rows = [
+        {"post_id": str(n), "author_username": "ana", "created_at": time, "text": "aA"[n % 2]}
+        for n, time in enumerate(times)
+    ]
     bursts = accounts.posting_bursts(table(spark, "lake_posts", rows + rows[-1:]))
     assert tuples(bursts) == [("x", "ana", at(minutes=-10), at(minutes=10), 4, 2)]
 
@@ -66,12 +72,17 @@ def test_reach_is_within_five_percent(spark, any_data_dir):
 def test_reach_summaries_merge_late_and_repeated_rows(spark, folder):
     stored, tasks = estimates.reach_table(spark, folder), table(spark, "extraction_job_tasks", [{}])
     for post_ids in ("ab", "bc"):
-        stored.upsert(estimates.daily_reach(table(spark, "lake_posts", [{"post_id": name} for name in post_ids]), tasks))
+        stored.upsert(
+            estimates.daily_reach(table(spark, "lake_posts", [{"post_id": name} for name in post_ids]), tasks)
+        )
     assert tuples(estimates.reach(stored.read(), F.year("day"))) == [("k", 2026, 3, 0)]
 
 
 def test_lag_quantiles_are_within_one_percent_in_rank(spark, any_data_dir):
-    ordered = sorted(stored_rows(any_data_dir, "lake_posts"), key=lambda row: (row["collected_at"], row["extraction_name"], row["pos"]))
+    ordered = sorted(
+        stored_rows(any_data_dir, "lake_posts"),
+        key=lambda row: (row["collected_at"], row["extraction_name"], row["pos"]),
+    )
     lags = defaultdict(list)
     for first in {(row["source"], row["post_id"]): row for row in reversed(ordered)}.values():
         if first["created_at"]:
@@ -116,7 +127,11 @@ def test_frequent_terms_with_a_vocabulary_far_beyond_the_summary(spark):
 
 def test_the_seen_posts_summary_is_small_and_never_misses(spark, any_data_dir, folder):
     stored = brute_force.latest_posts(stored_rows(any_data_dir, "lake_posts")).keys()
-    fetched = {(row["source"], row["post_id"]) for row in stored_rows(any_data_dir, "fetched_posts") if (row["post_id"] or "").strip()}
+    fetched = {
+        (row["source"], row["post_id"])
+        for row in stored_rows(any_data_dir, "fetched_posts")
+        if (row["post_id"] or "").strip()
+    }
     answers = tuples(jobs.approx_seen_posts(spark, any_data_dir, folder))
     flagged = {row[:2] for row in answers if row[2]}
     assert [row[:2] for row in answers] == sorted(fetched)

@@ -3,10 +3,12 @@
 import pytest
 
 from postlake.cli import main
+from postlake.lake.extraction_files import write_extraction_files
+from postlake.lake.jobs import post_lineage
 from postlake.lake.raw import RawLake
 from postlake.ledger.store import Ledger
 from tests.captures import bluesky_answer, reddit_answer
-from tests.helpers import tuples
+from tests.helpers import table, tuples
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -17,20 +19,30 @@ def transport():
     return lambda url, timeout: "not JSON" if "broken" in url else reddit if "reddit" in url else bluesky
 
 
-def test_collect_fetches_stores_and_records(spark, tmp_path, transport):
+def test_collect_then_publish_for_the_reports(spark, tmp_path, transport):
     (tmp_path / "keywords.txt").write_text("um\ndois")
     (tmp_path / "settings.yml").write_text('{"keywords_path": "overridden.txt", "per_keyword_limit": 500}')
     files = ["--settings", f"{tmp_path}/settings.yml", "--keywords", f"{tmp_path}/keywords.txt"]
-    assert main(["collect", *files, "--fetch", "--sources", "reddit", "bluesky", "--output", str(tmp_path)], transport) == 0
+    assert main(
+        ["collect", *files, "--fetch", "--sources", "reddit", "bluesky", "--output", str(tmp_path)], transport
+    ) == 0
     jobs = Ledger(spark, f"{tmp_path}/ledger").jobs()
     assert tuples(jobs, "status", "total_keywords", "per_keyword_limit", "total_inserted") == [("completed", 2, 100, 6)]
     assert RawLake(spark, str(tmp_path)).read().count() == 6
 
+    write_extraction_files(table(spark, "extraction_job_tasks", [{}]), table(spark, "lake_posts", [{}]), str(tmp_path))
+    assert main(["publish", "--output", str(tmp_path), "--data", f"{tmp_path}/tables"]) == 0
+    origins = post_lineage(spark, f"{tmp_path}/tables").groupBy("keyword").count()
+    assert tuples(origins) == [(None, 1), ("dois", 3), ("um", 3)]
+
 
 def test_search_prints_numbered_blocks(transport, capsys):
     assert main(["search", "reddit", "um"], transport) == 0
     blocks = capsys.readouterr().out.split("\n\n")
-    assert [block.split("\n")[:3] for block in blocks] == [["[1]", "fonte=reddit", "post_id=a"], ["[2]", "fonte=reddit", "post_id=b"]]
+    assert [block.split("\n")[:3] for block in blocks] == [
+        ["[1]", "fonte=reddit", "post_id=a"],
+        ["[2]", "fonte=reddit", "post_id=b"],
+    ]
     assert main(["search", "bluesky", "broken"], transport) == 1
 
 

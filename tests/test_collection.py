@@ -3,8 +3,6 @@
 from collections import Counter, defaultdict
 from pathlib import Path
 
-import pytest
-
 from postlake.plans import jobs
 from postlake.plans.collection import Collection, run_collection
 from postlake.plans.keywords import load_keyword_lists
@@ -59,8 +57,12 @@ def test_typed_limits(spark):
     expected |= dict.fromkeys(["", "0", "-3", "+-3", "1.0", "1e2", "1_0", "٣", "vinte"])
     runs = table(spark, "run_settings", [{"job_id": str(typed), "per_keyword_limit": typed} for typed in expected])
     checked = check_runs(runs, keyword_lines(spark, "k"))
-    assert dict(tuples(checked, "job_id", "effective_limit")) == {str(typed): limit for typed, limit in expected.items()}
-    assert set(tuples(check_runs(override(runs, max_workers=0), keyword_lines(spark)), "problem")) == {("bad_max_workers",)}
+    assert dict(tuples(checked, "job_id", "effective_limit")) == {
+        str(typed): limit for typed, limit in expected.items()
+    }
+    assert set(
+        tuples(check_runs(override(runs, max_workers=0), keyword_lines(spark)), "problem")
+    ) == {("bad_max_workers",)}
 
 
 def test_a_run_with_overridden_settings(spark, folder):
@@ -114,7 +116,15 @@ def test_a_plugged_in_source_fails_task_by_task(spark, folder):
     now = at()
 
     def fetcher(keyword, limit):
-        found = {"post_id": "1", "source": "own", "author": "a", "created_at": None, "collected_at": now, "text": "", "url": ""}
+        found = {
+            "post_id": "1",
+            "source": "own",
+            "author": "a",
+            "created_at": None,
+            "collected_at": now,
+            "text": "",
+            "url": "",
+        }
         yield found | {"score": limit}
         if keyword == "raises":
             raise ConnectionError("service is down")
@@ -142,7 +152,9 @@ def test_each_search_is_sent_once(spark, tmp_path):
     requests = with_requests(plan_tasks(check_runs(one_run(spark), lines), lines, ["reddit", "bluesky"]), "top")
     for _ in range(2):
         captures = fetch_searches(requests, f"{tmp_path}/captures", transport)
-        assert tuples(captures, "source", "payload", "error_message") == [("bluesky", None, "TimeoutError")] * 2 + [("reddit", "{}", None)] * 2
+        assert tuples(
+            captures, "source", "payload", "error_message"
+        ) == [("bluesky", None, "TimeoutError")] * 2 + [("reddit", "{}", None)] * 2
     sent = log.read_text().splitlines()
     assert len(sent) == len(set(sent)) == 4
     assert "20 https://www.reddit.com/search.json?q=a+b&sort=top&limit=100&raw_json=1&restrict_sr=0&type=link&t=all" in sent
@@ -155,7 +167,9 @@ def test_the_default_transport_reads_utf8(tmp_path):
 
 
 def test_lanes_bound_the_calls_of_each_job_and_of_all(spark):
-    tasks = spark.range(900).selectExpr("id % 3 AS job_id", "'x' AS source", "id AS keyword", "array(1, 3, 50)[id % 3] AS max_workers")
+    tasks = spark.range(900).selectExpr(
+        "id % 3 AS job_id", "'x' AS source", "id AS keyword", "array(1, 3, 50)[id % 3] AS max_workers"
+    )
     used = tuples(in_lanes(tasks, 6).selectExpr("job_id", "spark_partition_id()"))
     lanes = Counter(job for job, _ in set(used))
     assert lanes[0] == 1 and lanes[1] <= 3 and len({lane for _, lane in used}) == 6
@@ -188,5 +202,9 @@ def test_the_sample_runs_agree_with_their_separate_steps(spark, any_data_dir, fo
     assert_same_rows(tuples(written_tasks.drop("error_message")), tasks)
     assert written_tasks.where("(status = 'completed') <> (error_message IS NULL)").isEmpty()
     assert_same_rows(tuples(jobs.extraction_run_lake(spark, any_data_dir, folder)), posts)
-    written_jobs = tuples(jobs.extraction_run(spark, any_data_dir, folder), "job_id", "total_inserted", "failed_tasks", "exit_code")
-    assert_same_rows(written_jobs, [(job_id, totals[job_id], failed, int(failed > 0)) for job_id, failed in failures.items()])
+    written_jobs = tuples(
+        jobs.extraction_run(spark, any_data_dir, folder), "job_id", "total_inserted", "failed_tasks", "exit_code"
+    )
+    assert_same_rows(
+        written_jobs, [(job_id, totals[job_id], failed, int(failed > 0)) for job_id, failed in failures.items()]
+    )

@@ -25,9 +25,14 @@ def evaluate(spark, expression, values, kind="string"):
 
 
 def evaluate_json(spark, expression, values):
-    documents = small_table(spark, [(f'{{"key": {value}}}', value) for value in values], {"json": "string", "value": "string"})
+    documents = small_table(
+        spark, [(f'{{"key": {value}}}', value) for value in values], {"json": "string", "value": "string"}
+    )
     parsed = json_values.with_json_object(documents, "json", "document")
-    return {row["value"]: row["result"] for row in dicts(parsed.select("value", expression("document", "$.key").alias("result")))}
+    return {
+        row["value"]: row["result"]
+        for row in dicts(parsed.select("value", expression("document", "$.key").alias("result")))
+    }
 
 
 def utc(*parts):
@@ -42,7 +47,7 @@ def test_strip_and_squeeze_agree_with_python(spark, values):
 
 
 def test_every_white_space_character_is_blank_and_no_other(spark):
-    characters = [chr(code) for code in range(0x3100)] + ["﻿"]
+    characters = [chr(code) for code in range(0x3100)] + ["\ufeff"]
     assert evaluate(spark, text.has_content, characters) == {value: not value.isspace() for value in characters}
 
 
@@ -59,12 +64,21 @@ def test_words(spark):
 
 
 def test_hashtags(spark):
-    expected = {"#Ação #AÇÃO #a_1.": ["ação", "a_1"], "a#b _#c é#d": [], "##x #y#z # w": ["x", "y"], "𝐀#no 🔥#yes": ["yes"]}
+    expected = {
+        "#Ação #AÇÃO #a_1.": ["ação", "a_1"],
+        "a#b _#c é#d": [],
+        "##x #y#z # w": ["x", "y"],
+        "𝐀#no 🔥#yes": ["yes"],
+    }
     assert evaluate(spark, text.hashtags, expected) == expected
 
 
 def test_mentions(spark):
-    expected = {"@Ana. (@b-c.example...) é@d": ["Ana", "b-c.example", "d"], "a@b.example .@c @... @": [], "@@a @b@c": ["a", "b"]}
+    expected = {
+        "@Ana. (@b-c.example...) é@d": ["Ana", "b-c.example", "d"],
+        "a@b.example .@c @... @": [],
+        "@@a @b@c": ["a", "b"],
+    }
     assert evaluate(spark, text.mentions, expected) == expected
 
 
@@ -100,7 +114,9 @@ def test_iso_text_agrees_with_python_and_parses_back(spark, instants):
 
     def written_and_read(value):
         written = times.iso_text(value)
-        return F.struct(written.alias("text"), times.parse_iso_time(written).alias("back"), times.utc_day(value).alias("day"))
+        return F.struct(
+            written.alias("text"), times.parse_iso_time(written).alias("back"), times.utc_day(value).alias("day")
+        )
 
     expected = {value: {"text": value.isoformat(), "back": value, "day": value.date()} for value in instants}
     assert evaluate(spark, written_and_read, instants, "timestamp") == expected
@@ -121,7 +137,9 @@ def test_epoch_seconds_must_be_json_numbers(spark):
 
 def test_counts(spark):
     expected = {"true": 1, "false": 0, "-5": -5, "3.9": 3, "-3.9": -3, "2e3": 2000, str(2**63 - 1): 2**63 - 1}
-    expected |= dict.fromkeys(["null", "[1]", "{}", '"-5"', '"+5"', '"1.5"', '""', '"٣"', "1e30", str(2**63), f'"{2**63}"'])
+    expected |= dict.fromkeys(
+        ["null", "[1]", "{}", '"-5"', '"+5"', '"1.5"', '""', '"٣"', "1e30", str(2**63), f'"{2**63}"']
+    )
     assert evaluate_json(spark, json_values.json_count, [*expected, '"\xa07 "']) == expected | {'"\xa07 "': None}
     with_strings = evaluate_json(spark, lambda *place: json_values.json_count(*place, True), [*expected, '"\xa07 "'])
     assert with_strings == expected | {'"\xa07 "': 7}
@@ -136,7 +154,21 @@ def test_flags(spark):
 
 def test_only_one_whole_object_is_a_document(spark):
     whole = ["{}", ' \n{"a": [1]}\r', '{"a": 1, "a": 2}']
-    broken = [None, "", "[]", "null", '"{}"', '{"a":', "{} x", "{}{}", "{},1", "{}]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
+    broken = [
+        None,
+        "",
+        "[]",
+        "null",
+        '"{}"',
+        '{"a":',
+        "{} x",
+        "{}{}",
+        "{},1",
+        "{}]",
+        "{'a': 1}",
+        '{"a": NaN}',
+        '{"a": 1,}',
+    ]
     rows = small_table(spark, [(value,) for value in whole + broken], {"json": "string"})
     parsed = json_values.with_json_object(rows, "json", "document").where("document IS NOT NULL")
     assert sorted(row.json for row in parsed.select("json").collect()) == sorted(whole)
@@ -152,12 +184,12 @@ def test_engagement_labels(spark):
 
 
 def test_json_line_keeps_every_key_in_order(spark):
-    original = post(text='"é"\n\\ 🔥\x01', created_at=at(microseconds=10), score=-(2**63), nsfw=False)
+    original = post(text='"é"\n\\\u2028🔥\x01', created_at=at(microseconds=10), score=-(2**63), nsfw=False)
     line = table(spark, "lake_posts", [original]).select(rendering.json_line()).first()[0]
     written_times = {"created_at": "2026-01-05T00:00:00.000010+00:00", "collected_at": "2026-01-05T00:00:00+00:00"}
     assert json.loads(line) == original | written_times
     assert list(json.loads(line)) == list(POST)
-    assert "\n" not in line and "é" in line and " 🔥" in line
+    assert "\n" not in line and "é" in line and "\u2028🔥" in line
 
 
 def test_text_block_prints_zero_and_false_and_skips_nulls(spark):

@@ -21,6 +21,7 @@ from postlake.lake.lineage import with_lineage
 from postlake.lake.lines import parse_lines, quarantine_table, split_lines
 from postlake.lake.merge import current_posts_table, insert_new_posts, upsert_current_posts
 from postlake.lake.raw import RawLake
+from postlake.lake.sql import LAKE_FILE_AUDIT
 from postlake.schemas import POST, TABLES
 from postlake.sources.sql import X_SEARCH_POSTS
 from postlake.storage.objects import read_objects
@@ -70,7 +71,11 @@ def test_bulk_appends_keep_or_skip_what_is_stored(spark, folder):
     assert lake.append_missing(table(spark, "fetched_posts", rows[:2])) == 2
     assert lake.append_missing(table(spark, "fetched_posts", rows)) == 1
     assert lake.append(table(spark, "fetched_posts", rows[:1])) == 1
-    assert tuples(lake.folder_summary(), "month", "day", "line_count", "extractions") == [(1, 5, 2, 1), (1, 6, 1, 1), (2, 14, 1, 1)]
+    assert tuples(lake.folder_summary(), "month", "day", "line_count", "extractions") == [
+        (1, 5, 2, 1),
+        (1, 6, 1, 1),
+        (2, 14, 1, 1),
+    ]
     assert tuples(lake.read([date(2026, 1, 6), date(2030, 1, 1)]), "extraction_name") == [("e1",)]
 
 
@@ -86,7 +91,10 @@ def test_extraction_files_have_the_exact_layout(spark, folder):
         report = write_extraction_files(table(spark, "extraction_job_tasks", tasks), posts, folder, "/landing/zone/")
     filled = "landing/zone/source=x/year=2026/month=01/day=05/e.jsonl"
     empty = "landing/zone/source=x/year=2026/month=02/day=04/a_b_.1.jsonl"
-    assert tuples(report.drop("job_id", "source")) == [("none", empty, 0, None, None), ("posts", filled, 3, "p", "last")]
+    assert tuples(report.drop("job_id", "source")) == [
+        ("none", empty, 0, None, None),
+        ("posts", filled, 3, "p", "last"),
+    ]
     files = files_under(folder)
     assert files.keys() == {filled, empty} and files[empty] == b"" and files[filled].endswith(b"}\n")
 
@@ -94,6 +102,15 @@ def test_extraction_files_have_the_exact_layout(spark, folder):
     assert tuples(loaded, *TABLES["lake_posts"]) == tuples(posts.where("extraction_name = 'e'"))
 
 
+def test_a_long_file_is_assembled_from_parts(spark, folder):
+    positions = [*range(1, 30), 95, 200]
+    posts = table(spark, "lake_posts", [{"pos": pos, "post_id": str(pos)} for pos in reversed(positions)])
+    report = write_extraction_files(table(spark, "extraction_job_tasks", [{}]), posts, folder, lines_per_part=10)
+    assert tuples(report, "line_count", "first_post_id", "last_post_id") == [(31, "1", "200")]
+    (body,) = files_under(folder).values()
+    assert [int(json.loads(text)["post_id"]) for text in body.splitlines()] == positions
+
+
 def test_each_kind_of_invalid_line(spark):
     problems = {
         line(): None,
@@ -119,29 +136,46 @@ def test_each_kind_of_invalid_line(spark):
 
 def test_loading_a_folder_quarantines_bad_lines_and_ignores_other_files(spark, folder):
     names = ["plain", "_under", ".dot", "a b+c%41:[é]*"]
-    restore_extraction_files(lake_files(spark, {key(name): f"\n{line()}\ncut" for name in names} | {key("empty"): ""}), folder)
+    restore_extraction_files(
+        lake_files(spark, {key(name): f"\n{line()}\ncut" for name in names} | {key("empty"): ""}), folder
+    )
     for stray in (key("plain") + ".tmp", "raw/source=x/dt=2026-01-05.jsonl"):
         Path(folder, stray).write_text(line())
     Path(folder, key("binary")).write_bytes(b"\xff\xfe")
     quarantine = quarantine_table(spark, f"{folder}/quarantine")
     for _ in range(2):
         loaded = load_extraction_files(spark, folder, quarantine)
-    assert tuples(loaded, "object_key", "extraction_name", "pos", "day") == sorted((key(name), name, 2, 5) for name in names)
-    assert tuples(quarantine.read(), "object_key", "pos") == sorted([(key("binary"), 1), *((key(name), 3) for name in names)])
+    assert tuples(loaded, "object_key", "extraction_name", "pos", "day") == sorted(
+        (key(name), name, 2, 5) for name in names
+    )
+    assert tuples(quarantine.read(), "object_key", "pos") == sorted(
+        [(key("binary"), 1), *((key(name), 3) for name in names)]
+    )
 
 
 def test_large_files_are_numbered_across_splits(spark, folder):
     lines = ["" if number % 7 == 0 else f"é {number}\r" for number in range(1, 3000)]
-    restore_extraction_files(lake_files(spark, {key("a"): "\n".join(lines), key("b"): "\n".join(lines), key("c"): "1"}), folder)
+    restore_extraction_files(
+        lake_files(spark, {key("a"): "\n".join(lines), key("b"): "\n".join(lines), key("c"): "1"}), folder
+    )
     with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}):
         numbered = tuples(read_lines(spark, folder, whole_file_bytes=100), "extraction_name", "pos", "line")
-    assert numbered == [*((name, pos, text) for name in "ab" for pos, text in enumerate(lines, 1) if text), ("c", 1, "1")]
+    assert numbered == [
+        *((name, pos, text) for name in "ab" for pos, text in enumerate(lines, 1) if text),
+        ("c", 1, "1"),
+    ]
 
 
 def test_a_missing_lake_has_no_lines(spark, folder):
     assert read_lines(spark, folder).isEmpty()
 
 
+def test_invalid_lines_of_the_sample_lake_are_those_that_the_audit_counts(spark, any_data_dir):
+    counted = f"SELECT object_key, invalid_lines FROM ({LAKE_FILE_AUDIT}) WHERE layout_ok AND invalid_lines > 0"
+    listed = tuples(jobs.lake_invalid_lines(spark, any_data_dir).groupBy("object_key").count())
+    assert listed and listed == sorted(run_sql(any_data_dir, counted)[1])
+
+
 def test_audit_of_a_real_folder(spark, folder):
     bodies = {
         key("twice"): f"bad\n{line()}\n{line(collected_at='2026-01-06')}\n",
@@ -162,7 +196,10 @@ def test_compaction_carries_every_line_once(spark, folder):
     bodies = {key("a"): "same\r\n\nsame\né", key("b"): "same\n", key("c"): "", key("d", day="06"): " \n", "other": "x"}
     path = f"{folder}/compacted"
     for _ in range(2):
-        assert tuples(compact_lake(lake_files(spark, bodies), path)) == [("x", 2026, 1, 5, 3, 1, 4, 15, 1), ("x", 2026, 1, 6, 1, 0, 0, 0, 0)]
+        assert tuples(compact_lake(lake_files(spark, bodies), path)) == [
+            ("x", 2026, 1, 5, 3, 1, 4, 15, 1),
+            ("x", 2026, 1, 6, 1, 0, 0, 0, 0),
+        ]
     compact_lake(lake_files(spark, bodies | {key("late"): "new"}), path)
     assert tuples(read_compacted(spark, path), "extraction_name", "pos", "line") == [
         ("a", 1, "same\r"),
@@ -188,7 +225,12 @@ def test_compaction_of_the_sample_lake(spark, any_data_dir):
     for row in stored_rows(any_data_dir, "lake_files"):
         if "/day=" in row["object_key"] and row["object_key"].endswith(".jsonl"):
             lines = [text for text in row["body"].split("\n") if text.strip()]
-            expected.update(files_before=1, empty_files=not row["body"], line_count=len(lines), line_bytes=len("".join(lines).encode()))
+            expected.update(
+                files_before=1,
+                empty_files=not row["body"],
+                line_count=len(lines),
+                line_bytes=len("".join(lines).encode()),
+            )
     report = dicts(jobs.lake_compaction(spark, any_data_dir))
     assert {name: sum(row[name] for row in report) for name in expected} == expected
     assert all(bool(row["line_count"]) <= row["files_after"] <= row["files_before"] for row in report)
@@ -196,7 +238,9 @@ def test_compaction_of_the_sample_lake(spark, any_data_dir):
 
 def test_only_new_posts_are_inserted(spark, folder):
     path = f"{folder}/posts"
-    insert_new_posts(table(spark, "fetched_posts", [{"post_id": "old", "extraction_name": "earlier", "text": "stored"}]), path)
+    insert_new_posts(
+        table(spark, "fetched_posts", [{"post_id": "old", "extraction_name": "earlier", "text": "stored"}]), path
+    )
     rows = [{"post_id": "old"}, {"post_id": "new", "text": "second", "collected_at": at(hours=1)}, {"post_id": "new"}]
     rows += [{"post_id": "new", "pos": 3}, {"post_id": " "}, {"post_id": None}]
     batch = table(spark, "fetched_posts", rows)
@@ -209,10 +253,14 @@ def test_only_strictly_newer_rows_update_a_current_post(spark, folder):
     current = current_posts_table(spark, folder)
     current.replace(table(spark, "lake_posts", [{"post_id": name, "score": 1} for name in ("older", "tied", "newer")]))
     hours = {"older": -1, "tied": 0, "newer": 1, "unknown": -1, "\t": 1}
-    batch = table(spark, "fetched_posts", [{"post_id": name, "collected_at": at(hours=shift)} for name, shift in hours.items()])
+    batch = table(
+        spark, "fetched_posts", [{"post_id": name, "collected_at": at(hours=shift)} for name, shift in hours.items()]
+    )
     expected = [("newer", None, "updated"), ("older", 1, "kept"), ("tied", 1, "kept"), ("unknown", None, "inserted")]
     assert tuples(upsert_current_posts(batch, current), "post_id", "score", "outcome") == expected
-    assert tuples(upsert_current_posts(batch, current), "post_id", "score", "outcome") == [(*row[:2], "kept") for row in expected]
+    assert tuples(upsert_current_posts(batch, current), "post_id", "score", "outcome") == [
+        (*row[:2], "kept") for row in expected
+    ]
 
 
 def test_the_last_task_that_names_a_file_is_its_origin(spark):
@@ -223,11 +271,20 @@ def test_the_last_task_that_names_a_file_is_its_origin(spark):
 
 
 def test_reconciliation_findings(spark):
-    stored = table(spark, "lake_posts", [{"extraction_name": name} for name in ("sound", "unrecorded", "unfinished", "short")])
-    recorded = [("sound", "completed", 1), ("unfinished", "running", 0), ("short", "completed", 2), ("missing", "completed", 2)]
+    stored = table(
+        spark, "lake_posts", [{"extraction_name": name} for name in ("sound", "unrecorded", "unfinished", "short")]
+    )
+    recorded = [
+        ("sound", "completed", 1),
+        ("unfinished", "running", 0),
+        ("short", "completed", 2),
+        ("missing", "completed", 2),
+    ]
     recorded += [("failed", "failed", 0), (None, "completed", 5)]
     tasks = [{"extraction_name": name, "status": status, "inserted_count": count} for name, status, count in recorded]
-    assert dict(tuples(reconcile(stored, table(spark, "extraction_job_tasks", tasks)), "extraction_name", "finding")) == {
+    assert dict(
+        tuples(reconcile(stored, table(spark, "extraction_job_tasks", tasks)), "extraction_name", "finding")
+    ) == {
         "unrecorded": "unrecorded_file",
         "unfinished": "unfinished_task",
         "missing": "missing_file",
@@ -236,19 +293,26 @@ def test_reconciliation_findings(spark):
 
 
 def test_json_lines_of_the_sample_lake_parse_back(spark, any_data_dir):
-    expected = {(row["extraction_name"], row["pos"]): as_written(row) for row in stored_rows(any_data_dir, "lake_posts")}
+    expected = {
+        (row["extraction_name"], row["pos"]): as_written(row) for row in stored_rows(any_data_dir, "lake_posts")
+    }
     written = dicts(jobs.post_json_lines(spark, any_data_dir))
     assert {(row["extraction_name"], row["pos"]): json.loads(row["json_line"]) for row in written} == expected
     assert all(json.loads(row["json_line"])["created_at"] == row["created_at_text"] for row in written)
 
 
 def test_exporting_again_replaces_each_search(spark, folder):
-    cards = [{"href": f"/status/{number}"} for number in range(12)] + [{"extraction_name": "_no/posts", "text_raw": None}]
+    cards = [{"href": f"/status/{number}"} for number in range(12)] + [
+        {"extraction_name": "_no/posts", "text_raw": None}
+    ]
     for limit in (11, 6):
         exported = export_x_searches(table(spark, "x_cards", cards), limit, folder)
     assert tuples(exported.drop("document", "preview")) == [("_no/posts", 0, None, None), ("e", 6, "0", "5")]
     assert [preview.count("fonte=x") for (preview,) in tuples(exported, "preview")] == [0, 5]
-    assert {name: len(json.loads(body)) for name, body in files_under(folder).items()} == {"e.json": 6, "%5Fno%2Fposts.json": 0}
+    assert {name: len(json.loads(body)) for name, body in files_under(folder).items()} == {
+        "e.json": 6,
+        "%5Fno%2Fposts.json": 0,
+    }
 
 
 def test_export_of_the_sample_searches(spark, any_data_dir):

@@ -47,9 +47,15 @@ def test_adult_content_is_ranked_well_on_held_out_posts(spark, large_dir, folder
 
 def test_held_out_flags_influence_no_score(spark, tmp_path):
     def scores(flag):
-        rows = [{"post_id": str(n), "text": f"comum {'raro' if n % 4 == 0 else ''}", "nsfw": n % 4 == 0} for n in range(60)]
-        rows += [{"post_id": f"t{text}", "text": text, "nsfw": flag, "collected_at": at(days=20)} for text in ("", "RARO!")]
-        return dict(tuples(run_on(spark, jobs.nsfw_classifier, tmp_path / str(flag), rows), "post_id", "nsfw_probability"))
+        rows = [
+            {"post_id": str(n), "text": f"comum {'raro' if n % 4 == 0 else ''}", "nsfw": n % 4 == 0} for n in range(60)
+        ]
+        rows += [
+            {"post_id": f"t{text}", "text": text, "nsfw": flag, "collected_at": at(days=20)} for text in ("", "RARO!")
+        ]
+        return dict(
+            tuples(run_on(spark, jobs.nsfw_classifier, tmp_path / str(flag), rows), "post_id", "nsfw_probability")
+        )
 
     learned = scores(True)
     assert learned == scores(False)
@@ -57,7 +63,11 @@ def test_held_out_flags_influence_no_score(spark, tmp_path):
 
 
 def test_one_class_gives_a_constant_score(spark, tmp_path):
-    rows = [{"post_id": "a", "nsfw": False}, {"post_id": "b", "nsfw": True, "collected_at": at(days=14.1)}, {"post_id": "c"}]
+    rows = [
+        {"post_id": "a", "nsfw": False},
+        {"post_id": "b", "nsfw": True, "collected_at": at(days=14.1)},
+        {"post_id": "c"},
+    ]
     scored = run_on(spark, jobs.nsfw_classifier, tmp_path, rows)
     assert tuples(scored, "split", "nsfw_probability") == [("test", 0.5), ("train", 0.5), ("unlabelled", 0.5)]
 
@@ -88,20 +98,31 @@ def test_fewer_distinct_posts_than_topics(spark, tmp_path):
 
 def test_the_forecast_beats_assuming_no_growth(spark, large_dir, folder):
     predicted = jobs.engagement_forecast(spark, large_dir, folder)
-    errors = (f"avg(pow(log1p({guess}) - log1p(actual_comments), 2))" for guess in ("predicted_comments", "first_comments"))
+    errors = (
+        f"avg(pow(log1p({guess}) - log1p(actual_comments), 2))" for guess in ("predicted_comments", "first_comments")
+    )
     model_error, baseline_error = predicted.where("split = 'test'").selectExpr(*errors).first()
     assert model_error < baseline_error / 2
     assert all(0 <= guess < math.inf for (guess,) in tuples(predicted, "predicted_comments"))
 
-    fresh = table(spark, "lake_posts", [{"num_comments": 10, "created_at": at(hours=-1)}]).withColumn("hours_ahead", F.lit(48))
+    fresh = table(
+        spark, "lake_posts", [{"num_comments": 10, "created_at": at(hours=-1)}]
+    ).withColumn("hours_ahead", F.lit(48))
     assert forecast.predict(fresh, load_model(spark, f"{folder}/forecast_model")).first().predicted_comments > 10
 
 
 @pytest.mark.parametrize("train_posts", [0, 1, 5])
 def test_later_counts_of_held_out_posts_influence_no_forecast(spark, tmp_path, train_posts):
     def forecasts(later_comments):
-        rows = [{"post_id": str(n), "collected_at": at(hours=hours), "num_comments": n * hours} for n in range(train_posts) for hours in (1, 2)]
-        rows += [{"post_id": "held out", "collected_at": at(days=day), "num_comments": count} for day, count in ((19, 4), (20, later_comments))]
+        rows = [
+            {"post_id": str(n), "collected_at": at(hours=hours), "num_comments": n * hours}
+            for n in range(train_posts)
+            for hours in (1, 2)
+        ]
+        rows += [
+            {"post_id": "held out", "collected_at": at(days=day), "num_comments": count}
+            for day, count in ((19, 4), (20, later_comments))
+        ]
         predicted = run_on(spark, jobs.engagement_forecast, tmp_path / str(later_comments), rows)
         return tuples(predicted, "post_id", "predicted_comments")
 
@@ -121,7 +142,10 @@ def test_a_word_used_like_a_keyword_is_suggested_first(spark, monkeypatch):
     posts = table(spark, "lake_posts", rows)
     keywords = small_table(spark, [("Liga Azul",), ("Bolo",), ("nunca usada",)], {"keyword": "string"})
     suggested = tuples(suggestions.suggest_keywords(posts, keywords, limit=3))
-    assert [(row[0], row[2], row[4]) for row in suggested if row[1] == 1] == [("Bolo", "torta", 60), ("Liga Azul", "campeonato", 60)]
+    assert [(row[0], row[2], row[4]) for row in suggested if row[1] == 1] == [
+        ("Bolo", "torta", 60),
+        ("Liga Azul", "campeonato", 60),
+    ]
 
     monkeypatch.setattr(suggestions, "_WORDS_PER_BLOCK", 3)
     monkeypatch.setattr(suggestions, "_KEYWORDS_PER_BLOCK", 1)

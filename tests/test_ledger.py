@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from postlake.ledger.audit import check_constraints
 from postlake.ledger.outcomes import JOB_FAILURE_MESSAGE
 from postlake.ledger.reliability import outages, reliability_rollup, retry_plan
 from postlake.ledger.store import Ledger
@@ -56,7 +57,11 @@ def apply_one_by_one(events):
             rows[identity] = event | fresh | dict.fromkeys(counts.values(), 0)
         elif action == "finish" and identity in rows:
             rows[identity] |= {stored: event[sent] for sent, stored in counts.items()}
-            rows[identity] |= {"status": event["status"], "error_message": event["error_message"], "finished_at": event["event_at"]}
+            rows[identity] |= {
+                "status": event["status"],
+                "error_message": event["error_message"],
+                "finished_at": event["event_at"],
+            }
     return (
         [[row[name] for name in TABLES["extraction_jobs"]] for row in jobs.values()],
         [[row[name] for name in TABLES["extraction_job_tasks"]] for row in tasks.values()],
@@ -94,12 +99,17 @@ def test_setup_adds_the_missing_column_without_touching_rows(spark, ledger, fold
     assert ledger.tasks().inputFiles() == old_files
     ledger.task_table.upsert(tasks_of(spark, {"keyword": "new", "error_message": ""}))
     ledger.setup()
-    assert tuples(ledger.tasks(), "keyword", "extraction_name", "error_message") == [("new", "e", ""), ("old", None, "two\nlines")]
+    assert tuples(ledger.tasks(), "keyword", "extraction_name", "error_message") == [
+        ("new", "e", ""),
+        ("old", None, "two\nlines"),
+    ]
 
 
 def test_a_restart_resets_a_task_and_an_unknown_finish_adds_none(spark, ledger):
     ledger.start_tasks(tasks_of(spark, {}))
-    ledger.finish_tasks(tasks_of(spark, {"status": "failed", "fetched_count": 7, "error_message": "no"}, {"keyword": "other"}))
+    ledger.finish_tasks(
+        tasks_of(spark, {"status": "failed", "fetched_count": 7, "error_message": "no"}, {"keyword": "other"})
+    )
     state = ["extraction_name", "status", "fetched_count", "error_message", "finished_at IS NULL", "starts"]
     assert tuples(ledger.task_table.read().selectExpr(*state)) == [("e", "failed", 7, "no", False, 1)]
     ledger.start_tasks(tasks_of(spark, {"extraction_name": "again"}))
@@ -108,9 +118,18 @@ def test_a_restart_resets_a_task_and_an_unknown_finish_adds_none(spark, ledger):
 
 def test_closing_open_jobs(spark, ledger):
     names = ("whole", "one failed", "one missing", "no tasks")
-    ledger.job_table.replace(table(spark, "extraction_jobs", [{}, *({"job_id": name, "status": "running"} for name in names)]))
-    tasks = [{"job_id": name, "source": source, "fetched_count": 10} for name in names[:3] for source in ("reddit", "bluesky")]
-    tasks += [{"job_id": "whole", "finished_at": at(hours=1)}, {"job_id": "one failed", "status": "failed", "fetched_count": 7}]
+    ledger.job_table.replace(
+        table(spark, "extraction_jobs", [{}, *({"job_id": name, "status": "running"} for name in names)])
+    )
+    tasks = [
+        {"job_id": name, "source": source, "fetched_count": 10}
+        for name in names[:3]
+        for source in ("reddit", "bluesky")
+    ]
+    tasks += [
+        {"job_id": "whole", "finished_at": at(hours=1)},
+        {"job_id": "one failed", "status": "failed", "fetched_count": 7},
+    ]
     ledger.task_table.replace(tasks_of(spark, *tasks))
     assert ledger.close_open_jobs().count() == 4
     assert tuples(ledger.jobs(), "job_id", "status", "total_fetched", "finished_at", "error_message") == [
@@ -139,9 +158,22 @@ def test_a_purge_that_stops_midway_leaves_no_orphans(spark, ledger, monkeypatch)
     assert tuples(ledger.tasks(), "job_id") == tuples(ledger.jobs(), "job_id") == [("kept",)]
 
 
+def test_repeated_keys_and_missing_values_are_counted(spark):
+    jobs = table(spark, "extraction_jobs", [{"status": None}, {"job_id": "sound"}])
+    checked = check_constraints(jobs, tasks_of(spark, {}, {}, {"extraction_name": None}, {"keyword": None}))
+    assert tuples(checked.where("violations > 0")) == [
+        ("extraction_job_tasks", 4, "keyword_not_null", 1),
+        ("extraction_job_tasks", 4, "unique_key", 2),
+        ("extraction_jobs", 2, "status_not_null", 1),
+    ]
+
+
 def test_running_tasks_neither_extend_nor_break_an_outage(spark):
     statuses = {"f": "failed", "c": "completed", "r": "running"}
-    rows = [{"job_id": f"j{n // 2}", "keyword": str(n), "started_at": at(minutes=n), "status": statuses[code]} for n, code in enumerate("ffcfrffcfff")]
+    rows = [
+        {"job_id": f"j{n // 2}", "keyword": str(n), "started_at": at(minutes=n), "status": statuses[code]}
+        for n, code in enumerate("ffcfrffcfff")
+    ]
     assert tuples(outages(tasks_of(spark, *rows))) == [
         ("x", 1, at(minutes=3), at(minutes=6), 3, 3, at(minutes=7)),
         ("x", 2, at(minutes=8), at(minutes=10), 3, 2, None),
@@ -162,7 +194,9 @@ def test_only_a_strictly_later_success_makes_up_for_a_task(spark):
         {"job_id": "later", "started_at": at(hours=2)},
         {"job_id": "sooner", "started_at": at(hours=1)},
     )
-    assert tuples(retry_plan(table(spark, "extraction_jobs", [{}]), tasks), "source", "reason", "recovered_at", "retry") == [
+    assert tuples(
+        retry_plan(table(spark, "extraction_jobs", [{}]), tasks), "source", "reason", "recovered_at", "retry"
+    ) == [
         ("bluesky", "not_started", None, True),
         ("reddit", "not_started", None, True),
         ("x", "running", at(hours=1), False),

@@ -107,7 +107,7 @@ def test_graphs_without_edges(spark):
 @pytest.mark.parametrize(("candidates", "share"), [(3, Fraction(1)), (16, Fraction(9, 10))])
 def test_greedy_cover_picks_as_if_one_at_a_time(spark, candidates, share):
     generator = random.Random(4)
-    labels = ["Z", "a", "é", "￿", "🔥", "it's", *map(str, range(14))]
+    labels = ["Z", "a", "é", "\uffff", "🔥", "it's", *map(str, range(14))]
     items = [frozenset(generator.sample(labels, generator.randint(1, 3))) for _ in range(90)]
     groups = [(sorted(item), weight) for item, weight in Counter(items).items()]
     picks = greedy_cover(small_table(spark, groups, {"labels": "array<string>", "weight": "bigint"}), share, candidates)
@@ -117,7 +117,9 @@ def test_greedy_cover_picks_as_if_one_at_a_time(spark, candidates, share):
 def test_bloom_filter_never_misses_and_rarely_errs(spark):
     keys = spark.range(40_000).selectExpr("string(id % 3) AS source", "string(id) AS name", "id < 20000 AS stored")
     words = build_filter(keys.where("stored"), ["source", "name"])
-    answers = dict(probe_filter(keys, ["source", "name"], words, "seen").groupBy("stored").agg(F.count_if("seen")).collect())
+    answers = dict(
+        probe_filter(keys, ["source", "name"], words, "seen").groupBy("stored").agg(F.count_if("seen")).collect()
+    )
     assert answers[True] == 20_000
     assert answers[False] < 200
     assert words.count() < 6000

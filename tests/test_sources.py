@@ -40,7 +40,9 @@ def test_reddit_fallbacks_and_numbering(spark):
         {"id": 7, "author": None, "selftext": " s "},
     )
     posts = reddit_posts(answers(spark, "reddit", answer, answer[:-5], '{"data": null}', "[]", None))
-    assert tuples(posts, "pos", "post_id", "author", "author_username", "text", "title", "url", "subreddit", "nsfw") == [
+    assert tuples(
+        posts, "pos", "post_id", "author", "author_username", "text", "title", "url", "subreddit", "nsfw"
+    ) == [
         (1, "a", " Bia ", " Bia ", "T", "T", "https://www.reddit.com/r/a", None, None),
         (2, "a", "", None, "", None, " u ", None, False),
         (3, "7", "desconhecido", None, "s", None, "", None, None),
@@ -50,7 +52,11 @@ def test_reddit_fallbacks_and_numbering(spark):
 def test_bluesky_links_authors_and_times(spark):
     indexed = {"indexedAt": "2026-01-05T01:00Z"}
     answer = bluesky_answer(
-        {"uri": " at://d/c/k/more ", "author": {"handle": " h ", "displayName": " "}, "record": {"createdAt": ""}} | indexed,
+        {
+            "uri": " at://d/c/k/more ",
+            "author": {"handle": " h ", "displayName": " "},
+            "record": {"createdAt": ""},
+        } | indexed,
         {"uri": "at://a/b", "author": None, "record": {"createdAt": "ontem", "text": " t "}} | indexed,
         {"uri": ""},
         {"uri": "https://a.example/b/c", "record": [], "cid": " c "},
@@ -139,7 +145,9 @@ def cards_by_pattern(page):
 
     patterns = ['"tweetText">(.*?)</div>', '"User-Name">((?:<div>.*?</div>)*?)</div>', 'datetime="(.*?)"']
     patterns += ['href="([^"]*/status/[^"]*)"']
-    patterns += [f'"{name}">(?:(?!</button>).)*?data-testid="n">(.*?)</button>' for name in ("reply", "retweet", "like")]
+    patterns += [
+        f'"{name}">(?:(?!</button>).)*?data-testid="n">(.*?)</button>' for name in ("reply", "retweet", "like")
+    ]
     visible = re.sub("<!--.*?-->|<script>.*?</script>", "", page, flags=re.DOTALL)
     cards = re.findall("""<article[^>]*data-testid=["']tweet["'].*?</article>""", visible, re.DOTALL)
     return [[first(pattern, card) for pattern in patterns] for card in cards]
@@ -161,10 +169,12 @@ def test_card_authors_links_and_fallback_ids(spark):
         {"user_raw": "Ana\n", "href": "https://a.example/status/", "text_raw": " oi \xa0 gente "},
         {"user_raw": "\n@bia", "href": "", "text_raw": "🔥" * 40},
         {},
-        {"text_raw": "　"},
+        {"text_raw": "\u3000"},
         {"text_raw": None},
     ]
-    assert tuples(card_posts(table(spark, "x_cards", cards)), "card_pos", "post_id", "author", "author_username", "url") == [
+    assert tuples(
+        card_posts(table(spark, "x_cards", cards)), "card_pos", "post_id", "author", "author_username", "url"
+    ) == [
         (1, "55", "Ana", "ana", "https://x.com/status/x/status/55/photo/1"),
         (2, "desconhecido-oi gente", "Ana", "", "https://a.example/status/"),
         (3, "bia-" + "🔥" * 30, "desconhecido", "bia", ""),
@@ -183,12 +193,20 @@ def test_scrolling_agrees_with_a_step_by_step_walk(spark):
         for search in range(60)
     }
     rows = [
-        {"extraction_name": name, "scroll_round": number, "card_pos": place, "href": f"/status/{post_id}", "like_raw": str(likes)}
+        {
+            "extraction_name": name,
+            "scroll_round": number,
+            "card_pos": place,
+            "href": f"/status/{post_id}",
+            "like_raw": str(likes),
+        }
         for name, sightings in searches.items()
         for number, place, post_id, likes in sightings
     ]
     cards = table(spark, "x_cards", rows + rows[::3])
-    kept = [(name, pos, *seen) for name in searches for pos, seen in enumerate(brute_force.scroll(searches[name], 5), 1)]
+    kept = [
+        (name, pos, *seen) for name in searches for pos, seen in enumerate(brute_force.scroll(searches[name], 5), 1)
+    ]
     posts = tuples(search_posts(cards, limit=5), "extraction_name", "pos", "post_id", "num_likes")
     assert_same_rows(posts, [(name, pos, post_id, likes) for name, pos, _, _, post_id, likes in kept])
 
@@ -262,7 +280,9 @@ def test_captures_can_be_read_from_json_lines(spark, folder):
 
 
 def test_conforming_needs_the_required_columns_and_adds_the_others(spark):
-    minimal = table(spark, "lake_posts", [{}]).select("url", "text", "post_id", "source", "author", "created_at", "collected_at")
+    minimal = table(spark, "lake_posts", [{}]).select(
+        "url", "text", "post_id", "source", "author", "created_at", "collected_at"
+    )
     assert dicts(conform_posts(minimal)) == [post()]
     with pytest.raises(ValueError, match="created_at, url"):
         conform_posts(minimal.drop("url", "created_at"))

@@ -47,7 +47,12 @@ def test_captures_are_ingested_once_despite_a_stop_and_repeats(spark, folder, mo
     error = {"extraction_name": "broken", "scroll_round": 1, "error_message": ""}
     stop_after(monkeypatch, stream.lake, "append_missing", lambda: deliver(stream, "responses", page, broken, error))
     deliver(stream, "responses")
-    answer = {"extraction_name": "r", "source": "reddit", "payload": reddit_answer({"id": "a"}), "collected_at": at(days=1)}
+    answer = {
+        "extraction_name": "r",
+        "source": "reddit",
+        "payload": reddit_answer({"id": "a"}),
+        "collected_at": at(days=1),
+    }
     deliver(stream, "responses", page, broken, answer)
     assert tuples(stream.result().drop("job_id", "source", "keyword")) == [
         ("broken", "failed", 0, 0, None),
@@ -59,11 +64,15 @@ def test_captures_are_ingested_once_despite_a_stop_and_repeats(spark, folder, mo
 def test_ingesting_the_sample_captures(spark, data_dir):
     ingested = jobs.stream_ingest_responses(spark, data_dir)
     rated = source_jobs.response_triage(spark, data_dir)
-    assert tuples(ingested.selectExpr("extraction_name", "status = 'completed'")) == tuples(rated.selectExpr("extraction_name", "outcome = 'ok'"))
+    assert tuples(ingested.selectExpr("extraction_name", "status = 'completed'")) == tuples(
+        rated.selectExpr("extraction_name", "outcome = 'ok'")
+    )
     assert ingested.where("lake_rows <> fetched_count OR (lake_rows = 0) <> (lake_day IS NULL)").isEmpty()
     assert max(tuples(ingested.where("source = 'x'"), "fetched_count")) == (20,)
     answered = source_jobs.reddit_search_posts(spark, data_dir).groupBy("extraction_name").count()
-    assert tuples(ingested.where("source = 'reddit' AND lake_rows > 0"), "extraction_name", "lake_rows") == tuples(answered)
+    assert tuples(
+        ingested.where("source = 'reddit' AND lake_rows > 0"), "extraction_name", "lake_rows"
+    ) == tuples(answered)
 
 
 def test_a_late_card_undoes_a_stall_replaces_values_and_pushes_posts_out(spark, folder):
@@ -85,7 +94,11 @@ def test_a_post_is_suppressed_within_the_horizon_and_forgotten_after_it(spark, f
     stream = PostDeduplicator(spark, folder)
     for post_id, hours in [("a", 0), ("a", 23), ("b", 100), ("a", 101)]:
         deliver(stream, "lake_posts", *[{"post_id": post_id, "collected_at": at(hours=hours)}] * 2)
-    assert tuples(stream.result(), "post_id", "collected_at") == [("a", at()), ("a", at(hours=101)), ("b", at(hours=100))]
+    assert tuples(stream.result(), "post_id", "collected_at") == [
+        ("a", at()),
+        ("a", at(hours=101)),
+        ("b", at(hours=100)),
+    ]
 
 
 def test_deduplicating_the_sample_lake(spark, data_dir):
@@ -96,7 +109,9 @@ def test_deduplicating_the_sample_lake(spark, data_dir):
     for _, _, source, post_id, collected_at in emitted:
         times[source, post_id].append(collected_at)
     assert set(emitted) <= stored and times.keys() == {row[2:4] for row in stored}
-    assert all(later - earlier >= timedelta(hours=24) for seen in times.values() for earlier, later in pairwise(sorted(seen)))
+    assert all(
+        later - earlier >= timedelta(hours=24) for seen in times.values() for earlier, later in pairwise(sorted(seen))
+    )
 
 
 def test_hourly_counts_take_late_rows_and_survive_a_replay(spark, folder, monkeypatch):
@@ -132,7 +147,14 @@ def test_alerts_follow_the_event_clock_and_late_finishes_withdraw_them(spark, fo
     steps = [
         ([first_start, event(3, "task_start", "slow", 0), event(6, "task_finish", "late start", 5)], []),
         ([event(5, "task_start", "late start", 0), event(9, "job_finish", None, 6)], ["late finish", "slow"]),
-        ([event(7, "task_finish", "late finish", 5), event(2, "task_finish", "slow", 1), event(8, "task_finish", "slow", 5.1)], ["slow"]),
+        (
+            [
+                event(7, "task_finish", "late finish", 5),
+                event(2, "task_finish", "slow", 1),
+                event(8, "task_finish", "slow", 5.1),
+            ],
+            ["slow"],
+        ),
         ([first_start], ["slow"]),
     ]
     for events, expected in steps:
@@ -158,7 +180,9 @@ def test_a_late_file_counts_once_and_overwrites_nothing(spark, folder, monkeypat
     land("old.jsonl", 1, score=5)
     stop_after(monkeypatch, stream.posts, "upsert", catch_up)
     catch_up()
-    assert dicts(stream.result()) == [post(text="edited", collected_at=at(hours=2), sightings=2, first_collected_at=at(hours=1))]
+    assert dicts(stream.result()) == [
+        post(text="edited", collected_at=at(hours=2), sightings=2, first_collected_at=at(hours=1))
+    ]
     assert tuples(stream.quarantine.read(), "pos", "line") == [(2, "cut line")] * 2
 
 
