@@ -7,31 +7,38 @@ from pyspark.sql import functions as F
 
 from postlake.functions.text import non_empty
 from postlake.functions.times import utc_day
-from postlake.lake.lineage import post_keywords, with_keywords
-from postlake.lake.merge import latest_posts
+from postlake.lake.lineage import with_keywords
 from postlake.operators.groups import top_per_key
 from postlake.operators.joins import lookup
 from postlake.operators.set_cover import greedy_cover
-from postlake.schemas import POST_KEY
+from postlake.schemas import POST_KEY, SIGHTING_ORDER
 from postlake.storage.workspace import checkpoint
 
 # A keyword set larger than this is paired up in several tasks.
 PAIRING_TILE = 128
 
 
-def _keyword_posts(sightings: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Each post's latest values, once per keyword that it belongs to."""
-    return post_keywords(sightings, tasks).join(latest_posts(sightings), POST_KEY)
+def _keyword_posts(sightings: DataFrame, tasks: DataFrame, *values: str) -> DataFrame:
+    """Each post's latest ``values``, once per keyword that it belongs to.
+
+    One aggregation finds both. A post's set of keywords is no larger than the keyword lists,
+    however often the post was stored.
+    """
+    latest = F.max_by(F.struct(*values), F.struct(*SIGHTING_ORDER)).alias("latest")
+    found_by = F.collect_set("keyword").alias("found_by")
+    posts = with_keywords(sightings, tasks, "left").groupBy(*POST_KEY).agg(latest, found_by)
+    return posts.select("source", "latest.*", F.explode("found_by").alias("keyword"))
 
 
-def _dated_keyword_posts(sightings: DataFrame, tasks: DataFrame) -> DataFrame:
-    return _keyword_posts(sightings, tasks).dropna(subset="created_at").withColumn("day", utc_day("created_at"))
+def _dated_keyword_posts(sightings: DataFrame, tasks: DataFrame, *values: str) -> DataFrame:
+    dated = _keyword_posts(sightings, tasks, "created_at", *values).dropna(subset="created_at")
+    return dated.withColumn("day", utc_day("created_at"))
 
 
 def daily_share(sightings: DataFrame, tasks: DataFrame) -> DataFrame:
     """Per day of posting, source and keyword: posts, comments, likes and the share of all keywords' posts."""
     daily = (
-        _dated_keyword_posts(sightings, tasks)
+        _dated_keyword_posts(sightings, tasks, "num_comments", "num_likes")
         .groupBy("day", "source", "keyword")
         .agg(
             F.count("*").alias("posts"),
@@ -59,7 +66,7 @@ def top_authors(sightings: DataFrame, tasks: DataFrame, limit: int = 10) -> Data
     """The accounts that post most about each keyword, with their interactions and share of its posts."""
     interactions = F.expr("zeroifnull(num_comments) + zeroifnull(num_likes) + zeroifnull(num_reposts)")
     authors = checkpoint(
-        _keyword_posts(sightings, tasks)
+        _keyword_posts(sightings, tasks, "author_username", "num_comments", "num_likes", "num_reposts")
         .groupBy("keyword", "source", non_empty("author_username").alias("author_username"))
         .agg(F.count("*").alias("posts"), F.sum(interactions).alias("interactions"))
     )
@@ -72,11 +79,7 @@ def top_authors(sightings: DataFrame, tasks: DataFrame, limit: int = 10) -> Data
 
 
 def _keyword_sets(sightings: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Each distinct sorted set of keywords (``labels``) with the number of posts that have it (``weight``).
-
-    A set is no larger than the keyword lists, however often its post was stored, and there are far
-    fewer sets than posts.
-    """
+    """Each distinct sorted set of keywords (``labels``) with the number of posts that have it (``weight``)."""
     sets = with_keywords(sightings, tasks).groupBy(*POST_KEY).agg(F.collect_set("keyword").alias("labels"))
     return sets.groupBy(F.sort_array("labels").alias("labels")).agg(F.count("*").alias("weight"))
 

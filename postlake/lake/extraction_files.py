@@ -14,7 +14,7 @@ from postlake.schemas import COMPLETED, EXTRACTION_KEY, POST, TASK_KEY
 from postlake.storage import folders
 from postlake.storage.objects import escape_name, scan_whole_files, scanned_key, write_objects
 from postlake.storage.stored_table import StoredTable
-from postlake.storage.workspace import checkpoint, scratch_folder, stage
+from postlake.storage.workspace import checkpoint, scratch_folder, scratch_scope, stage
 from postlake.tables import empty_table
 
 # Larger files are read in splits, which costs a shuffle to number their lines.
@@ -49,6 +49,7 @@ def write_extraction_files(
     return lookup(files.select(*TASK_KEY, "object_key"), written.join(ends, "object_key"), ["object_key"])
 
 
+@scratch_scope()
 def _write_lines(posts: DataFrame, targets: DataFrame, root: str, lines_per_part: int) -> DataFrame:
     """One task must write a whole file, so it gets only the start of a long one as rows.
 

@@ -24,9 +24,10 @@ def with_lineage(sightings: DataFrame, tasks: DataFrame, jobs: DataFrame) -> Dat
     return lookup(sightings, origins, EXTRACTION_KEY, "left")
 
 
-def with_keywords(sightings: DataFrame, tasks: DataFrame) -> DataFrame:
+def with_keywords(sightings: DataFrame, tasks: DataFrame, how: str = "inner") -> DataFrame:
     """Each stored row once per distinct ``keyword`` among the tasks that name its file."""
-    return lookup(sightings, tasks.select(*EXTRACTION_KEY, "keyword").distinct(), EXTRACTION_KEY)
+    keywords = tasks.dropna(subset="extraction_name").select(*EXTRACTION_KEY, "keyword").distinct()
+    return lookup(sightings, keywords, EXTRACTION_KEY, how)
 
 
 def post_keywords(sightings: DataFrame, tasks: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from postlake.plans.tasks import plan_tasks
 from postlake.schemas import COMPLETED, FAILED, SOURCES, TASK_KEY
 from postlake.sources.attempts import ParsedCaptures, attempt_results
 from postlake.sources.plugins import Fetcher, call_fetcher, fetch_outcomes, fetched_posts
-from postlake.storage.workspace import checkpoint, stage
+from postlake.storage.workspace import checkpoint, scratch_scope, stage
 
 logger = logging.getLogger(__name__)
 
@@ -39,12 +39,14 @@ class Collection:
         self.ledger = Ledger(spark, f"{output}/ledger")
         self.lake = RawLake(spark, output, prefix)
 
+    @scratch_scope()
     def ingest(self, responses: DataFrame, sources: Sequence[str] = SOURCES) -> None:
         """Run all steps over the captures of Reddit, Bluesky and X, or of some of them."""
         started = self.start(self.captured_tasks(responses, sources))
         self.ledger.finish_tasks(self.store(started, responses))
         self.ledger.close_open_jobs(self.runs, tasks_per_keyword=len(set(sources)))
 
+    @scratch_scope()
     def ingest_source(self, source: str, fetcher: Fetcher) -> None:
         """Run all steps for a plugged-in source, calling its ``fetcher`` once per task."""
         tasks = plan_tasks(self.runs, self.keyword_lines, [source])

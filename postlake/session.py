@@ -29,10 +29,13 @@ APPLICATION_DEFAULTS = {
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Give an existing session those of ``SQL_DEFAULTS`` that its owner has not chosen."""
+    """Give an existing session the SQL settings that its owner has not chosen."""
+    cores = spark.sparkContext.defaultParallelism
     # Spark would list many small files with one task each, which takes longer than reading them.
-    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    for key, value in (SQL_DEFAULTS | listing_tasks).items():
+    defaults = SQL_DEFAULTS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = cores
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -3,42 +3,46 @@
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is missing."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme. One without a scheme is on the cluster's default file system."""
+    file_system, location = resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
-    """The path as Spark reports it in ``_metadata.file_path``."""
-    file_system, location = _resolve(spark, path)
+    """Like ``qualified``, but encoded as Spark reports it in ``_metadata.file_path``."""
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toUri().toString()
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it exists."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.createNewFile(location)
 
 
-def create_new(spark: SparkSession, path: str, temporary: bool = False) -> str:
-    """Create a folder, refusing one that exists. A ``temporary`` one goes away when the application ends."""
-    file_system, location = _resolve(spark, path)
+def create_new(spark: SparkSession, path: str) -> None:
+    """Create a folder, refusing one that exists."""
+    file_system, location = resolve(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
-    if temporary:
-        file_system.deleteOnExit(location)
-    return path

@@ -67,7 +67,8 @@ def write_objects(pieces: DataFrame, root: str, order: list[str], parts_root: st
     """
     arranged = pieces.repartition("object_key").sortWithinPartitions("object_key", *order)
     contents = arranged.selectExpr("object_key", "text", "part" if parts_root else "string(NULL) AS part")
-    write = partial(_write_files, root, parts_root or root)
+    roots = (folders.qualified(pieces.sparkSession, path) for path in (root, parts_root or root))
+    write = partial(_write_files, *roots)
     return checkpoint(contents.mapInArrow(write, "object_key string, line_count bigint"))
 
 
@@ -75,8 +76,9 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     """``object_key`` and ``modified_at`` of every file under ``root``, listed a folder level at a time."""
     level = spark.range(0, 1, 1, 1).selectExpr("'' AS object_key", "timestamp(NULL) AS modified_at")
     files = level.limit(0)
+    list_folders = partial(_list_folders, folders.qualified(spark, root))
     while not level.isEmpty():
-        entries = checkpoint(_spread(level).mapInArrow(partial(_list_folders, root), _LISTED))
+        entries = checkpoint(_spread(level).mapInArrow(list_folders, _LISTED))
         files = files.unionByName(entries.where("NOT is_folder").drop("is_folder"))
         level = entries.where("is_folder")
     return files
@@ -85,7 +87,7 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
 def with_bodies(objects: DataFrame, root: str) -> DataFrame:
     """Add ``body``, the text of the file at each ``object_key``. Meant for one-task files, not bulk ones."""
     schema = objects.withColumn("body", F.lit(None).cast("string")).schema
-    return _spread(objects).mapInArrow(partial(_read_files, root), schema)
+    return _spread(objects).mapInArrow(partial(_read_files, folders.qualified(objects.sparkSession, root)), schema)
 
 
 def read_objects(spark: SparkSession, root: str) -> DataFrame:
@@ -102,8 +104,6 @@ def _open_root(root: str) -> tuple[pafs.FileSystem, str]:
     scheme, _, rest = root.partition(":")
     if scheme == "file":
         return pafs.LocalFileSystem(), "/" + rest.lstrip("/")
-    if not rest.startswith("/"):
-        return pafs.LocalFileSystem(), root
     return pafs.FileSystem.from_uri(f"s3:{rest}" if scheme in ("s3a", "s3n") else root)
 
 

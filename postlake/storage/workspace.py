@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,23 @@ from postlake.storage import folders
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+class _OwnFolder:
+    """A folder made here under a new random name, and the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        folders.create_new(spark, self.path)
+        self._file_system, self._location = folders.resolve(spark, self.path)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+
+
+_made_in_scope: ContextVar[list[_OwnFolder]] = ContextVar("made_in_scope")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
@@ -20,17 +40,28 @@ def shared_folder(spark: SparkSession) -> str:
         configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
         if not configured and not context.master.startswith("local"):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-        context.setCheckpointDir(configured or _new_folder(spark, f"file:{tempfile.gettempdir()}", "postlake"))
+        context.setCheckpointDir(configured or _OwnFolder(spark, f"file:{tempfile.gettempdir()}", "postlake").path)
     return context.getCheckpointDir()
 
 
-def _new_folder(spark: SparkSession, parent: str, label: str) -> str:
-    return folders.create_new(spark, f"{parent}/{label}-{uuid.uuid4().hex}", temporary=True)
-
-
 def scratch_folder(spark: SparkSession, label: str = "scratch") -> str:
-    """A new shared folder that lasts as long as the application."""
-    return _new_folder(spark, shared_folder(spark), label)
+    """A new shared folder that lasts until the enclosing ``scratch_scope``, or else the application, ends."""
+    folder = _OwnFolder(spark, shared_folder(spark), label)
+    _made_in_scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the scratch folders made inside the block, as a job that runs for months must."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

@@ -10,7 +10,7 @@ from postlake.sources.attempts import ParsedCaptures, attempt_results
 from postlake.sources.x_cards import CARD_KEY, as_posts, with_identity
 from postlake.sources.x_search import DEFAULT_LIMIT, leading_sightings
 from postlake.storage.stored_table import StoredTable
-from postlake.storage.workspace import checkpoint
+from postlake.storage.workspace import scratch_scope, stage
 from postlake.streaming.base import Stream
 
 
@@ -33,11 +33,12 @@ class CaptureIngest(Stream):
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.foreachBatch(self.take_batch)
 
+    @scratch_scope()
     def take_batch(self, responses: DataFrame, batch_id: int) -> None:
         parsed = ParsedCaptures(responses)
         recorded = self.attempts.matching(responses.select("extraction_name").distinct())
         unseen = parsed.attempts().join(recorded, "extraction_name", "left_anti")
-        attempts = checkpoint(unseen.withColumn("effective_limit", F.lit(self.x_limit)))
+        attempts = stage(unseen.withColumn("effective_limit", F.lit(self.x_limit)))
         posts = parsed.posts(attempts, self.x_limit)
         self.lake.append_missing(posts)
         times = {"started_at": F.col("collected_at"), "finished_at": F.current_timestamp()}

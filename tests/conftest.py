@@ -3,6 +3,17 @@ import os
 import pytest
 
 from postlake.session import build_session
+from tests.tangled_tables import write_tangled_tables
+
+
+def pytest_addoption(parser):
+    parser.addoption("--tables", default="sf0.01,tangled", help="data folders under TEST_DATA_DIR, or 'tangled'")
+    parser.addoption("--tangle-seed", type=int, default=7, help="the seed of the random 'tangled' tables")
+
+
+def pytest_generate_tests(metafunc):
+    if "any_data_dir" in metafunc.fixturenames:
+        metafunc.parametrize("any_data_dir", metafunc.config.getoption("tables").split(","), indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -31,13 +42,14 @@ def data_dir(data_root):
     return f"{data_root}/sf0.01"
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def any_data_dir(request, data_root):
-    """The sample tables, and their copy with more nulls and repeats where there is one."""
-    folder = f"{data_root}/{request.param}"
-    if request.param == "odd" and not os.path.isdir(folder):
-        pytest.skip("There is no odd copy of the tables.")
-    return folder
+@pytest.fixture(scope="session")
+def any_data_dir(request, data_root, tmp_path_factory):
+    """Each of the data folders named by ``--tables``."""
+    if request.param != "tangled":
+        return f"{data_root}/{request.param}"
+    tangled = tmp_path_factory.mktemp("tangled")
+    write_tangled_tables(tangled, request.config.getoption("tangle_seed"))
+    return str(tangled)
 
 
 @pytest.fixture

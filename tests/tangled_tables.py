@@ -113,8 +113,9 @@ class _Tangler:
         if name == "payload":
             return self.payload(row["source"])
         if name == "object_key":
-            folder = f"raw/source={self.choose(['x', 'a b'])}/year=2026/month=01/day={self.choose(['04', '05', '5', '99'])}"
-            return f"{folder}/{self.choose(['a', 'b', '_c', 'd.e', 'é%'])}.jsonl"
+            source, day = self.choose(["x", "a b"]), self.choose(["04", "05", "5", "99"])
+            file_name = self.choose(["a", "b", "_c", "d.e", "é%"])
+            return f"raw/source={source}/year=2026/month=01/day={day}/{file_name}.jsonl"
         if name == "body":
             return "\n".join(self.line() for _ in range(self.random.randrange(8)))
         return self.choose(DOMAINS.get(name, BY_TYPE[kind]))
@@ -152,7 +153,7 @@ class _Tangler:
         return self.choose([line] * 6 + [line + "\r", line[:40], line + "}", " "])
 
 
-def write_tangled_tables(folder, seed=7):
+def write_tangled_tables(folder, seed):
     tangler = _Tangler(seed)
     write_tables(folder, {name: tangler.rows(name) for name in TABLES})
 

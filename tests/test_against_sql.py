@@ -8,7 +8,7 @@ import pytest
 
 from postlake.catalog import all_jobs
 from tests.helpers import assert_matches_sql, sql_settings
-from tests.tangled_tables import write_tables, write_tangled_tables
+from tests.tangled_tables import write_tables
 
 # Plan as if every table were large: no join is broadcast and no shuffle is merged into one task.
 AS_IF_LARGE = {
@@ -25,25 +25,10 @@ def stated_jobs():
             yield pytest.param(job, statement, id=name)
 
 
-with_statements = pytest.mark.parametrize(("job", "statement"), list(stated_jobs()))
-
-
-@pytest.fixture(scope="module")
-def tangled_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("tangled")
-    write_tangled_tables(folder)
-    return str(folder)
-
-
-@with_statements
-def test_job_on_the_sample_tables(spark, any_data_dir, job, statement):
-    assert_matches_sql(job(spark, any_data_dir), any_data_dir, statement)
-
-
-@with_statements
-def test_job_on_tangled_tables_with_large_scale_plans(spark, tangled_dir, job, statement):
-    with sql_settings(spark, AS_IF_LARGE):
-        assert_matches_sql(job(spark, tangled_dir), tangled_dir, statement)
+@pytest.mark.parametrize(("job", "statement"), list(stated_jobs()))
+def test_job_matches_its_statement(spark, any_data_dir, job, statement):
+    with sql_settings(spark, AS_IF_LARGE if "tangled" in any_data_dir else {}):
+        assert_matches_sql(job(spark, any_data_dir), any_data_dir, statement)
 
 
 @pytest.mark.parametrize("name", all_jobs())

@@ -125,15 +125,20 @@ def test_frequent_terms_with_a_vocabulary_far_beyond_the_summary(spark):
     assert (term, total) == ("common", 200_500) and abs(estimate - 500) <= 0.001 * total
 
 
-def test_the_seen_posts_summary_is_small_and_never_misses(spark, any_data_dir, folder):
+def test_the_seen_posts_summary_never_misses(spark, any_data_dir):
     stored = brute_force.latest_posts(stored_rows(any_data_dir, "lake_posts")).keys()
     fetched = {
         (row["source"], row["post_id"])
         for row in stored_rows(any_data_dir, "fetched_posts")
         if (row["post_id"] or "").strip()
     }
-    answers = tuples(jobs.approx_seen_posts(spark, any_data_dir, folder))
+    answers = tuples(jobs.approx_seen_posts(spark, any_data_dir))
     flagged = {row[:2] for row in answers if row[2]}
     assert [row[:2] for row in answers] == sorted(fetched)
     assert fetched & stored <= flagged and len(flagged - stored) <= 0.02 * len(fetched - stored) + 3
+
+
+def test_the_seen_posts_summary_takes_a_few_bytes_per_post(spark, data_dir, folder):
+    stored = brute_force.latest_posts(stored_rows(data_dir, "lake_posts"))
+    jobs.approx_seen_posts(spark, data_dir, folder)
     assert sum(path.stat().st_size for path in Path(folder).rglob("*.parquet")) < 5 * len(stored)

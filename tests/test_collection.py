@@ -157,7 +157,8 @@ def test_each_search_is_sent_once(spark, tmp_path):
         ) == [("bluesky", None, "TimeoutError")] * 2 + [("reddit", "{}", None)] * 2
     sent = log.read_text().splitlines()
     assert len(sent) == len(set(sent)) == 4
-    assert "20 https://www.reddit.com/search.json?q=a+b&sort=top&limit=100&raw_json=1&restrict_sr=0&type=link&t=all" in sent
+    url = "https://www.reddit.com/search.json?q=a+b&sort=top&limit=100&raw_json=1&restrict_sr=0&type=link&t=all"
+    assert f"20 {url}" in sent
     assert fetch_searches(requests, f"{tmp_path}/captures", transport, retry_errors=True).count() == 6
 
 
@@ -191,7 +192,8 @@ def test_the_sample_runs_agree_with_their_separate_steps(spark, any_data_dir, fo
     for job_id, source, keyword, limit, _ in run_sql(any_data_dir, SEARCH_REQUEST_PLAN)[1]:
         name = last_attempts.get((job_id, source, keyword))
         usable = name is not None and rated[name]["outcome"] == "ok"
-        found = answered[name] + [seen[2:] for seen in brute_force.scroll(scrolled[name], limit)] if usable else []
+        kept = [seen[2:] for seen in brute_force.scroll(scrolled[name], limit)] if source == "x" else answered[name]
+        found = kept if usable else []
         day = found and found[0][list(POST).index("collected_at")].timetuple()[:3]
         tasks.append((job_id, source, keyword, name, "completed" if usable else "failed", len(found), len(found), 0))
         posts += [(job_id, keyword, name, pos, *values, *day) for pos, values in enumerate(found, 1)]

@@ -1,6 +1,7 @@
 """Writing, reading and maintaining the lake. The damaged files and lines are made up for the tests."""
 
 import json
+import re
 from collections import Counter
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -223,7 +224,7 @@ def test_compaction_splits_a_heavy_folder(spark, folder):
 def test_compaction_of_the_sample_lake(spark, any_data_dir):
     expected = Counter()
     for row in stored_rows(any_data_dir, "lake_files"):
-        if "/day=" in row["object_key"] and row["object_key"].endswith(".jsonl"):
+        if re.search(r"/day=\d\d/.+\.jsonl$", row["object_key"]):
             lines = [text for text in row["body"].split("\n") if text.strip()]
             expected.update(
                 files_before=1,

@@ -115,7 +115,8 @@ def test_element_text_is_broken_at_line_boundaries():
 
 
 def test_a_quoted_card_is_a_card_and_fields_come_from_the_first_match():
-    outer = f"<article data-testid=tweet><time>now</time><a href=/home>.</a>{x_card(2, 'inner')}<p data-testid=tweetText>late"
+    quoted = x_card(2, "inner")
+    outer = f"<article data-testid=tweet><time>now</time><a href=/home>.</a>{quoted}<p data-testid=tweetText>late"
     assert [card[:4] for card in read_cards(outer)] == [
         ("inner", "Ana Exemplo\n@ana_ex", None, "/ana_ex/status/2"),
         ("inner", "Ana Exemplo\n@ana_ex", "2026-04-01T12:00:00.000Z", "/ana_ex/status/2"),
@@ -266,8 +267,10 @@ def test_triage_of_the_sample_captures(spark, any_data_dir):
             errors = [row["error_message"] for _, row in sorted(captures.items()) if row["error_message"] is not None]
             if opening["source"] == "x":
                 verdict = "ok" if cards_by_pattern(opening["payload"] or "") else "no_cards"
-            else:
+            elif opening["source"] in ("reddit", "bluesky"):
                 verdict = "ok" if is_json_object(opening["payload"]) else "bad_payload"
+            else:
+                verdict = "ok"
             outcome = ("fetch_error", errors[0]) if errors else (verdict, None)
             expected.append((name, opening["job_id"], opening["source"], opening["keyword"], *outcome, len(captures)))
     assert_same_rows(tuples(jobs.response_triage(spark, any_data_dir)), expected)

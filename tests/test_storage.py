@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from postlake.storage import objects, workspace
+from postlake.storage import folders, objects, workspace
 from postlake.storage.stored_table import StoredTable
 from postlake.tables import small_table
 from tests.helpers import sql_settings, tuples
@@ -63,6 +63,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in staged.inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    outside = workspace.scratch_folder(spark)
+    with workspace.scratch_scope():
+        inside = workspace.scratch_folder(spark)
+        assert folders.exists(spark, inside)
+    assert folders.exists(spark, outside) and not folders.exists(spark, inside)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
