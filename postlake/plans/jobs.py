@@ -1,9 +1,12 @@
 """Jobs that plan and run the collections requested in a data folder."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postlake.plans.collection import Collection
-from postlake.plans.keywords import keyword_lists
+from postlake.plans.keywords import keyword_lists, read_keyword_files, unusable_lists
 from postlake.plans.settings import accepted_runs, check_runs
 from postlake.plans.tasks import plan_tasks, with_requests
 from postlake.schemas import SOURCES, TASK_KEY, TOTAL_OF_COUNT
@@ -12,10 +15,19 @@ from postlake.sources.plugins import Fetcher
 from postlake.storage.workspace import output_folder
 from postlake.tables import read_table
 
+logger = logging.getLogger(__name__)
+
+
+def keyword_lists_load(spark: SparkSession, data_dir: str, paths: Sequence[str] = ()) -> DataFrame:
+    """Every keyword file as an ordered list, with repeats marked.
 
-def keyword_lists_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every keyword file as an ordered list, with repeats marked."""
-    return keyword_lists(read_table(spark, data_dir, "keyword_lines"))
+    The files are the UTF-8 text files at ``paths``, or else those held in the ``keyword_lines``
+    table. A missing file or one without keywords is logged as an error and affects no other list.
+    """
+    lines = read_keyword_files(spark, paths) if paths else read_table(spark, data_dir, "keyword_lines")
+    for path, problem in unusable_lists(lines, paths).toLocalIterator():
+        logger.error("The keyword list %s cannot be used: %s.", path, problem)
+    return keyword_lists(lines)
 
 
 def run_settings_check(spark: SparkSession, data_dir: str) -> DataFrame:

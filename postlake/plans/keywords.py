@@ -1,5 +1,6 @@
 """Keyword lists: UTF-8 files with one keyword or phrase per line."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from postlake.storage import folders
 from postlake.tables import small_table
 
 
-def read_keyword_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+def read_keyword_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The files' lines in the shape of the ``keyword_lines`` table. A missing file has none.
 
     Every file that exists gets a blank line 0, which tells a zero-byte file from a missing one.
@@ -29,12 +30,11 @@ def read_keyword_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, files, markers)
 
 
-def load_keyword_lists(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Read files into ``keyword_lists``, and name the ``problem`` of each file that gives no list."""
-    lines = read_keyword_files(spark, paths)
-    wanted = small_table(spark, [(path,) for path in set(paths)], {"keywords_path": "string"})
-    problems = with_list_status(wanted, lines).dropna(subset="list_problem")
-    return keyword_lists(lines), problems.selectExpr("keywords_path", "list_problem AS problem")
+def unusable_lists(lines: DataFrame, expected_paths: Sequence[str] = ()) -> DataFrame:
+    """The ``problem`` of each file that has no keyword, and of each expected file that has no lines at all."""
+    expected = small_table(lines.sparkSession, [(path,) for path in expected_paths], {"keywords_path": "string"})
+    files = with_list_status(lines.select("keywords_path").union(expected).distinct(), lines)
+    return files.selectExpr("keywords_path", "list_problem AS problem").dropna()
 
 
 def keyword_entries(lines: DataFrame) -> DataFrame:

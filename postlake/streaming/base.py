@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from postlake.schemas import Fields, ddl
+from postlake.session import apply_defaults
 from postlake.storage import folders
 
 REPLAY_BATCHES = 3
@@ -17,7 +18,7 @@ class Stream(ABC):
     """A restartable streaming job that keeps its checkpoint and tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        self.spark = apply_defaults(spark)
         self.root = root
         self.inbox = f"{root}/inbox"
 

@@ -58,7 +58,7 @@ class TaskTimeouts(Stream):
     """Keeps an alert for each task start that no later finish meets by its deadline.
 
     The clock is the newest ``event_at`` seen, not the wall clock. Finishes are remembered and the
-    unmet starts are judged anew in every batch, so a finish delivered late withdraws its alert.
+    unmet starts are checked again in every batch, so a finish delivered late withdraws its alert.
     """
 
     ALERT_FIELDS = _event_fields() | {"started_at": "timestamp", "deadline": "timestamp"}
@@ -91,7 +91,7 @@ class TaskTimeouts(Stream):
             TASK_KEY,
             ["seq"],
             after={"finished_at": (F.min, F.col("event_at"))},
-            block=F.expr("seq >> 20"),
+            block=F.expr("seq >> 16"),
         )
         timed = timeline.dropna(subset="started_at").withColumn("deadline", shifted("started_at", self.timeout_micros))
         return timed.where("finished_at IS NULL OR finished_at > deadline")

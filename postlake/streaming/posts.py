@@ -13,7 +13,8 @@ from postlake.lake.extraction_files import SCAN_OPTIONS, restore_extraction_file
 from postlake.lake.layout import DEFAULT_PREFIX, has_layout
 from postlake.lake.lineage import with_keywords
 from postlake.lake.lines import parse_lines, quarantine_table, split_lines
-from postlake.schemas import POST, POST_KEY, TABLES, Fields, ddl
+from postlake.operators.joins import lookup
+from postlake.schemas import EXTRACTION_KEY, POST, POST_KEY, TABLES, Fields, ddl
 from postlake.session import apply_defaults
 from postlake.storage.objects import scan_whole_files, scanned_key
 from postlake.storage.stored_table import StoredTable
@@ -55,10 +56,12 @@ def _once_per_chunk(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 class KeywordHours(Stream):
     """Counts sightings per collection hour, source and keyword.
 
-    There is no watermark, so no row is ever too late. The state is one small row per group, and a
-    batch writes only the groups that it changed.
+    A batch writes only its own counts and the table adds them up, so no row is ever too late and
+    nothing is held in memory. Sightings are counted per file before they meet the tasks, so a huge
+    file is one row in that join.
     """
 
+    KEY = ["hour_start", "source", "keyword"]
     FIELDS = {
         "hour_start": "timestamp",
         "source": "string",
@@ -71,20 +74,29 @@ class KeywordHours(Stream):
     def __init__(self, spark: SparkSession, root: str, tasks: DataFrame):
         super().__init__(spark, root)
         self.tasks = tasks
-        self.hours = StoredTable(spark, f"{root}/keyword_hours", self.FIELDS, ["hour_start", "source", "keyword"])
+        self.hours = StoredTable(spark, f"{root}/keyword_hours", self.FIELDS, self.KEY, merge=self._add_up)
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        hours = (
-            with_keywords(rows, self.tasks)
-            .groupBy(floor_to("collected_at", HOUR).alias("hour_start"), "source", "keyword")
-            .agg(
-                F.count("*").alias("sightings"),
-                F.sum(F.zeroifnull("num_comments")).alias("comments"),
-                F.max("created_at").alias("newest_created_at"),
-            )
+        counts = {
+            "hour_start": floor_to("collected_at", HOUR),
+            "sightings": F.lit(1),
+            "comments": F.zeroifnull("num_comments"),
+            "newest_created_at": F.col("created_at"),
+        }
+        return rows.withColumns(counts).writeStream.foreachBatch(self.take_batch)
+
+    def take_batch(self, counts: DataFrame, batch_id: int) -> None:
+        per_file = self._add_up(counts, ["hour_start", *EXTRACTION_KEY])
+        tasks = lookup(self.tasks, counts.select(*EXTRACTION_KEY).distinct(), EXTRACTION_KEY, "left_semi")
+        self.hours.upsert(self._add_up(with_keywords(per_file, tasks)), batch_id)
+
+    @staticmethod
+    def _add_up(counts: DataFrame, key: list[str] = KEY) -> DataFrame:
+        return counts.groupBy(*key).agg(
+            F.sum("sightings").alias("sightings"),
+            F.sum("comments").alias("comments"),
+            F.max("newest_created_at").alias("newest_created_at"),
         )
-        # The rows are running totals, so writing a replayed batch again is harmless.
-        return hours.writeStream.outputMode("update").foreachBatch(lambda changed, _: self.hours.upsert(changed))
 
     def result(self) -> DataFrame:
         return self.hours.read()

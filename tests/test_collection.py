@@ -5,7 +5,7 @@ from pathlib import Path
 
 from postlake.plans import jobs
 from postlake.plans.collection import Collection, run_collection
-from postlake.plans.keywords import load_keyword_lists
+from postlake.plans.keywords import read_keyword_files, unusable_lists
 from postlake.plans.settings import check_runs, override
 from postlake.plans.sql import SEARCH_REQUEST_PLAN
 from postlake.plans.tasks import plan_tasks, with_requests
@@ -37,11 +37,14 @@ SOUND_CAPTURES = [
 ]
 
 
-def test_keyword_files(spark, tmp_path):
+def test_keyword_files(spark, tmp_path, caplog):
     contents = {"open.txt": "\xa0a \n\nb  c\r\na", "closed.txt": "A\n", "blank.txt": " \n", "zero.txt": ""}
     for name, text in contents.items():
         (tmp_path / name).write_bytes(text.encode())
-    lists, problems = load_keyword_lists(spark, [str(tmp_path / name) for name in [*contents, "gone.txt"]])
+    paths = [str(tmp_path / name) for name in [*contents, "gone.txt"]]
+    lists = jobs.keyword_lists_load(spark, str(tmp_path), paths)
+    problems = unusable_lists(read_keyword_files(spark, paths), paths)
+    assert "gone.txt cannot be used: keywords_missing" in caplog.text
     assert [(Path(path).stem, *rest) for path, *rest in tuples(lists)] == [
         ("closed", 1, "A", False),
         ("open", 1, "a", False),

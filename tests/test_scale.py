@@ -10,8 +10,11 @@ from postlake.lake.raw import RawLake
 from postlake.operators.joins import lookup
 from postlake.operators.ordered import with_running
 from postlake.schemas import TABLES
+from postlake.streaming.base import arriving_rows
+from postlake.streaming.monitors import JobProgress
+from postlake.streaming.posts import PostDeduplicator
 from postlake.tables import to_schema
-from tests.helpers import final_plan, sql_settings
+from tests.helpers import final_plan, sql_settings, table
 
 # Shrink what Spark takes for a large partition, so that a small table is planned like a huge one.
 TINY_PARTITIONS = {
@@ -61,6 +64,28 @@ def test_a_heavy_folder_is_written_by_several_tasks(spark, skewed, folder):
     assert len(lake.read().inputFiles()) >= 8
 
 
+def test_streaming_batches_are_planned_adaptively(spark, folder):
+    adaptive = []
+
+    class Watched(JobProgress):
+        def take_batch(self, finishes, batch_id):
+            adaptive.append("AdaptiveSparkPlan" in final_plan(finishes.groupBy("job_id").count()))
+
+    Watched(spark, folder).replay([table(spark, "ledger_events", [{"kind": "task_finish"}])])
+    assert adaptive == [True]
+
+
+def test_a_viral_post_is_thinned_before_the_stream_shuffles_it(spark, skewed, folder):
+    stream = PostDeduplicator(spark, folder)
+    sightings = skewed.where("key = 'hot'").selectExpr("'x' AS source", "key AS post_id", "now() AS collected_at")
+    sightings.write.parquet(stream.inbox)
+    query = stream.start(arriving_rows(spark, stream.inbox, dict(sightings.dtypes)))
+    query.awaitTermination()
+    first_batch = query.recentProgress[0]
+    assert first_batch.numInputRows == 100_000 and stream.result().count() == 1
+    assert first_batch.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 100
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [
