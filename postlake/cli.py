@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from postlake.catalog import all_jobs
@@ -35,7 +36,7 @@ def main(argv: Sequence[str] | None = None, transport: Transport = http_get) ->
     logger.setLevel(logging.INFO)
     try:
         return arguments.command(arguments)
-    except (OSError, ValueError) as error:
+    except (AnalysisException, OSError, ValueError) as error:
         logger.error("%s", error)
         return 2
 

@@ -21,6 +21,7 @@ _LINE_TAGS = frozenset({"br", "div", "p"})
 
 _TOKEN = re.compile(
     r"""(?P<text>[^<]+ | <(?![a-z/!?]))
+      | <span(?:\ class="[^"]*")?> (?P<wrapped>[^<]*) </span>  # most elements; they only wrap text
       | <!(?=--) .*? (?:-->|\Z)
       | <(?P<opaque>script|style|title|textarea)[\s>] .*? (?:</(?P=opaque)\s*>|\Z)
       | <(?P<tag>/?[a-z] (?:[^>=]++ | =\s*"[^"]*" | =\s*'[^']*' | =)*+)>
@@ -94,7 +95,7 @@ def _scan(page: str) -> Iterator[dict]:
     """Yield each card as it opens. Its fields are complete only when the scan has passed its end."""
     tags, elements = _Tags(), _OpenElements()
     for token in _TOKEN.finditer(page):
-        text, _, tag = token.groups()
+        text, wrapped, _, tag = token.groups()
         if tag:
             name, attributes = tags[tag]
             text = "\n" if name in _LINE_TAGS else None
@@ -102,9 +103,9 @@ def _scan(page: str) -> Iterator[dict]:
                 elements.close(name)
             elif (card := elements.open(name, attributes)) is not None:
                 yield card
-        if text:
+        if text or wrapped:
             for _, pieces in elements.texts:
-                pieces.append(text)
+                pieces.append(text or wrapped)
 
 
 def _decoded(value: list[str] | str | None) -> str | None:

@@ -27,7 +27,8 @@ def spark(tmp_path_factory):
         # A zone far from UTC, with daylight saving, exposes any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    # Each task gets a second attempt, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

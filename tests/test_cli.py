@@ -52,6 +52,7 @@ def test_run_passes_options_and_saves_the_result(spark, data_dir, folder):
 
 
 def test_mistakes_end_with_exit_code_2(data_dir, folder):
+    assert main(["run", "ledger_audit", "--data", f"{folder}/absent"]) == 2
     assert main(["run", "no_such_job", "--data", data_dir]) == 2
     assert main(["run", "ledger_audit", "--data", data_dir, "--limit", "2"]) == 2
     assert main(["collect", "--settings", f"{folder}/absent.yml", "--output", folder]) == 2

@@ -1,5 +1,6 @@
 """Planning and running collections. No request leaves the machine: every service here is made up."""
 
+import os
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from postlake.sources.lanes import in_lanes
 from postlake.sources.x_cards import card_posts
 from tests import brute_force
 from tests.captures import bluesky_answer, reddit_answer, x_page
-from tests.helpers import assert_same_rows, at, dicts, run_sql, stored_rows, table, tuples
+from tests.helpers import assert_same_rows, at, dicts, post, run_sql, stored_rows, table, tuples
 
 
 def keyword_lines(spark, *keywords):
@@ -141,6 +142,22 @@ def test_a_plugged_in_source_fails_task_by_task(spark, folder):
     assert errors == {"raises": "service is down", "incomplete": "A post lacks the required fields: text."}
 
 
+def test_a_worker_that_dies_midway_loses_and_repeats_nothing(spark, tmp_path):
+    found, crash_marker = post(source="own"), tmp_path / "crashed"
+
+    def fetcher(keyword, limit):
+        if keyword == "7" and not crash_marker.exists():
+            crash_marker.touch()
+            os._exit(1)
+        return [found | {"post_id": keyword}]
+
+    keywords = [str(number) for number in range(20)]
+    collection = Collection(one_run(spark), keyword_lines(spark, *keywords), f"{tmp_path}/output")
+    collection.ingest_source("own", fetcher)
+    assert crash_marker.exists() and collection.exit_code() == 0
+    assert [post_id for (post_id,) in tuples(collection.lake.read(), "post_id")] == sorted(keywords)
+
+
 def test_each_search_is_sent_once(spark, tmp_path):
     log = tmp_path / "requests.log"
 
