@@ -12,6 +12,7 @@ from postlake.operators.pagerank import page_rank
 from postlake.storage.workspace import checkpoint
 
 ACCOUNT = ["source", "author_username"]
+_SALTS = 1024
 
 
 def _authored_posts(sightings: DataFrame) -> DataFrame:
@@ -22,21 +23,27 @@ def posting_bursts(sightings: DataFrame, max_gap_micros: int = 10 * MINUTE, min_
     """The series of at least ``min_posts`` posts by one account, each within the gap of the one before.
 
     Posts in one time slot of the gap's length always belong together. So only the first and last
-    time of each slot are put in order, and the work per account is bounded by the calendar, not by
-    how much it posts.
+    time of each slot are put in order, and that work is bounded by the calendar, not by how much an
+    account posts. The posts of a crowded slot then learn their burst in a salted join.
     """
-    slot = [*ACCOUNT, "slot"]
+    slot = [*ACCOUNT, "slot", "salt"]
     posts = checkpoint(
         _authored_posts(sightings)
         .dropna(subset="created_at")
         .withColumns({"slot": floor_to("created_at", max_gap_micros), "digest": F.unhex(F.sha2("text", 256))})
+        .withColumn("salt", F.pmod(F.hash("digest"), F.lit(_SALTS)))
         .select(*slot, "created_at", "digest")
     )
-    spans = posts.groupBy(*slot).agg(F.min("created_at").alias("opens"), F.max("created_at").alias("closes"))
+    spans = posts.groupBy(*ACCOUNT, "slot").agg(
+        F.min("created_at").alias("opens"), F.max("created_at").alias("closes"), F.collect_set("salt").alias("salts")
+    )
     in_time = Window.partitionBy(*ACCOUNT).orderBy("slot")
     continues = micros_between(F.lag("closes").over(in_time), "opens") <= max_gap_micros
-    starts = spans.withColumn("burst_start", F.when(continues, None).otherwise(F.col("opens")))
-    slots = starts.select(*slot, F.max("burst_start").over(in_time).alias("burst_start"))
+    slots = (
+        spans.withColumn("burst_start", F.when(continues, None).otherwise(F.col("opens")))
+        .withColumn("burst_start", F.max("burst_start").over(in_time))
+        .withColumn("salt", F.explode("salts"))
+    )
     return (
         lookup(posts, slots, slot)
         .groupBy(*ACCOUNT, "burst_start")

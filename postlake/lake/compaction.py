@@ -70,7 +70,7 @@ def _measure_originals(files: DataFrame) -> DataFrame:
 def _append(lines: DataFrame, before: DataFrame, path: str, target_file_bytes: int) -> None:
     """Write each folder from as many tasks as its size calls for, but never more than it had files."""
     wanted = f"least(files_before, bytes_before DIV {target_file_bytes} + 1) AS slots"
-    slotted = lookup(lines, before.selectExpr(*FOLDER, wanted), FOLDER).withColumns(date_folders(*DATE_FIELDS))
+    slotted = lookup(lines, before.selectExpr(*FOLDER, wanted), FOLDER, "left").withColumns(date_folders(*DATE_FIELDS))
     # Only a file with very many lines is cut; the others stay in one piece.
     slot = F.expr("pmod(xxhash64(extraction_name, pos >> 16), slots)")
     arranged = slotted.repartition(*FOLDER, slot).sortWithinPartitions(*FOLDER, "extraction_name", "pos")

@@ -55,22 +55,18 @@ def _write_lines(posts: DataFrame, targets: DataFrame, root: str, lines_per_part
 
     The rest is put in order by other tasks, as parts whose bytes that task merely appends.
     """
-    text = F.concat(json_line(), F.lit("\n")).alias("text")
-    lines = lookup(posts, targets, EXTRACTION_KEY).select("object_key", "extraction_name", "pos", text)
-    order = ["extraction_name", "pos"]
-    pieces = lines.where(f"pos < {lines_per_part}").unionByName(targets, allowMissingColumns=True)
-    if posts.where(f"pos >= {lines_per_part}").isEmpty():
-        return write_objects(pieces, root, order)
-
-    parts_root = scratch_folder(posts.sparkSession, "parts")
-    rest = (
-        lines.where(f"pos >= {lines_per_part}")
-        .withColumn("start", F.expr(f"pos - pos % {lines_per_part}"))
-        .withColumn("part", F.sha2(F.to_json(F.struct("object_key", "extraction_name", "start")), 256))
-    )
-    write_objects(rest.selectExpr("part AS object_key", "pos", "text"), parts_root, ["pos"])
-    parts = rest.selectExpr("object_key", "extraction_name", "start AS pos", "part").distinct()
-    return write_objects(pieces.unionByName(parts, allowMissingColumns=True), root, order, parts_root)
+    lines = posts.select(*EXTRACTION_KEY, "pos", F.concat(json_line(), F.lit("\n")).alias("text"))
+    pieces, rest = lines.where(f"pos < {lines_per_part}"), lines.where(f"pos >= {lines_per_part}")
+    parts_root = None if rest.isEmpty() else scratch_folder(posts.sparkSession, "parts")
+    if parts_root:
+        in_parts = rest.withColumn("start", F.expr(f"pos - pos % {lines_per_part}")).withColumn(
+            "part", F.sha2(F.to_json(F.struct(*EXTRACTION_KEY, "start")), 256)
+        )
+        write_objects(in_parts.withColumnRenamed("part", "object_key"), parts_root, ["pos"])
+        parts = in_parts.selectExpr(*EXTRACTION_KEY, "start AS pos", "part").distinct()
+        pieces = pieces.unionByName(parts, allowMissingColumns=True)
+    addressed = lookup(pieces, targets, EXTRACTION_KEY).unionByName(targets, allowMissingColumns=True)
+    return write_objects(addressed, root, ["extraction_name", "pos"], parts_root)
 
 
 def restore_extraction_files(objects: DataFrame, root: str, prefix: str = DEFAULT_PREFIX) -> None:

@@ -6,7 +6,7 @@ passes midnight stays in one folder, and the age of a post plays no part.
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.text import strip
@@ -30,10 +30,14 @@ def first_post_day() -> Column:
 
 
 def with_lake_day(posts: DataFrame) -> DataFrame:
-    """Add ``lake_day`` to posts that do not have it yet."""
+    """Add ``lake_day`` to posts that do not have it yet. A long extraction gets it in blocks of positions."""
     if "lake_day" in posts.columns:
         return posts
-    return lookup(posts, posts.groupBy("extraction_name").agg(first_post_day()), ["extraction_name"])
+    block = ["extraction_name", "_block"]
+    blocked = posts.withColumn("_block", F.expr("pos >> 14"))
+    first_block = F.first("lake_day").over(Window.partitionBy("extraction_name").orderBy("_block"))
+    days = blocked.groupBy(*block).agg(first_post_day()).withColumn("lake_day", first_block)
+    return lookup(blocked, days, block).drop("_block")
 
 
 def date_folders(year: Column | str, month: Column | str, day: Column | str) -> dict[str, Column]:

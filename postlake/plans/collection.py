@@ -14,9 +14,10 @@ from postlake.operators.joins import lookup
 from postlake.plans.settings import MAX_LIMIT, check_runs, override
 from postlake.plans.tasks import plan_tasks
 from postlake.schemas import COMPLETED, FAILED, SOURCES, TASK_KEY
+from postlake.session import apply_defaults
 from postlake.sources.attempts import ParsedCaptures, attempt_results
 from postlake.sources.plugins import Fetcher, call_fetcher, fetch_outcomes, fetched_posts
-from postlake.storage.workspace import checkpoint, scratch_scope, stage
+from postlake.storage.workspace import checkpoint, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -28,14 +29,16 @@ class Collection:
     tasks are recorded as running before their work, and posts are stored before their task is
     closed. After a stop at any point, running the steps again finishes the work: completed tasks
     are skipped, the others restart, and lines that the lake already holds are not written again.
+    The lake is never rewritten, so an attempt that is superseded between the two runs keeps its lines.
     """
 
     def __init__(self, settings: DataFrame, keyword_lines: DataFrame, output: str, prefix: str = DEFAULT_PREFIX):
-        spark = settings.sparkSession
+        spark = apply_defaults(settings.sparkSession)
         checked = checkpoint(check_runs(settings, keyword_lines))
         self.runs = checked.where("accepted")
         self.rejected_runs = checked.where("NOT accepted").select("job_id", "keywords_path", "problem")
         self.keyword_lines = keyword_lines
+        self.output = output
         self.ledger = Ledger(spark, f"{output}/ledger")
         self.lake = RawLake(spark, output, prefix)
 
@@ -51,7 +54,7 @@ class Collection:
         """Run all steps for a plugged-in source, calling its ``fetcher`` once per task."""
         tasks = plan_tasks(self.runs, self.keyword_lines, [source])
         started = self.start(tasks.withColumn("extraction_name", F.md5(F.to_json(F.struct(*TASK_KEY)))))
-        calls = stage(call_fetcher(started, fetcher))
+        calls = call_fetcher(started, fetcher, f"{self.output}/fetcher_calls")
         self.lake.append_missing(fetched_posts(calls))
         self.ledger.finish_tasks(attempt_results(fetch_outcomes(calls), fetched_posts(calls)))
         self.ledger.close_open_jobs(self.runs, tasks_per_keyword=1)

@@ -5,8 +5,10 @@ from pyspark.sql import SparkSession
 SQL_DEFAULTS = {
     # A JSON object that repeats a key is still readable; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Split the partition of a hot join key even where that costs one more shuffle.
+    # Split the partition of a hot join key early, and even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Payloads compress well and are costly to parse, so even a small shuffle should use every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Unlike the INT96 default, this type carries the statistics that let time filters skip files.

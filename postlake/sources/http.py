@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from functools import partial
+from itertools import batched
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
@@ -62,10 +63,9 @@ def fetch_searches(
 def _send_all(
     transport: Transport, timeout: float, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _REQUESTS_PER_BATCH):
-            tasks = batch.slice(start, _REQUESTS_PER_BATCH).to_pylist()
-            yield pa.RecordBatch.from_pylist([_capture(transport, timeout, task) for task in tasks], schema)
+    tasks = (task for batch in batches for task in batch.to_pylist())
+    for some_tasks in batched(tasks, _REQUESTS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist([_capture(transport, timeout, task) for task in some_tasks], schema)
 
 
 def _capture(transport: Transport, timeout: float, task: dict) -> dict:

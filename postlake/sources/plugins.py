@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
+from itertools import batched
 from typing import Any
 
 import pyarrow as pa
@@ -13,22 +14,30 @@ from pyspark.sql.types import ArrayType, StructType
 from postlake.functions.times import utc_day
 from postlake.schemas import POST, REQUIRED_POST_FIELDS, TASK_KEY, ddl
 from postlake.sources.lanes import in_lanes
+from postlake.storage.stored_table import StoredTable
 
 # From a keyword and a limit to posts, each a mapping of post fields. It runs on the executors.
 Fetcher = Callable[[str, int], Iterable[Mapping[str, Any]]]
 
 _CALLS_PER_BATCH = 256
+_CALL_FIELDS = dict.fromkeys([*TASK_KEY, "extraction_name"], "string") | {
+    "posts": f"array<struct<{ddl(POST)}>>",
+    "error_message": "string",
+}
 
 
-def call_fetcher(tasks: DataFrame, fetcher: Fetcher, max_connections: int | None = None) -> DataFrame:
+def call_fetcher(tasks: DataFrame, fetcher: Fetcher, calls_path: str, max_connections: int | None = None) -> DataFrame:
     """Call ``fetcher`` for each task, giving its ``posts`` or, if the call fails, its ``error_message``.
 
-    Store the result before using it twice, or the calls are made twice.
+    Results are kept at ``calls_path``, as captures are for the built-in sources. A restarted task
+    reuses a call that succeeded, since a second one might not return the posts already stored.
     """
-    calls = in_lanes(tasks, max_connections).select(*TASK_KEY, "extraction_name", "effective_limit")
-    posts_type = ArrayType(StructType.fromDDL(ddl(POST)))
-    schema = StructType(calls.schema.fields[:]).add("posts", posts_type).add("error_message", "string")
-    return calls.mapInArrow(partial(_call_all, fetcher, to_arrow_type(posts_type)), schema)
+    calls = StoredTable(tasks.sparkSession, calls_path, _CALL_FIELDS, ["extraction_name"])
+    succeeded = calls.matching(tasks).where("error_message IS NULL")
+    due = in_lanes(tasks.join(succeeded, "extraction_name", "left_anti"), max_connections)
+    schema = StructType.fromDDL(ddl(_CALL_FIELDS))
+    made = due.mapInArrow(partial(_call_all, fetcher, to_arrow_schema(schema)), schema)
+    return calls.upsert(made).unionByName(succeeded)
 
 
 def fetched_posts(calls: DataFrame) -> DataFrame:
@@ -44,24 +53,20 @@ def fetch_outcomes(calls: DataFrame) -> DataFrame:
     return calls.drop("posts").withColumn("outcome", F.expr("if(error_message IS NULL, 'ok', 'fetch_error')"))
 
 
-def _call_all(
-    fetcher: Fetcher, posts_type: pa.DataType, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _CALLS_PER_BATCH):
-            tasks = batch.slice(start, _CALLS_PER_BATCH)
-            posts, errors = zip(*(_call(fetcher, task, posts_type) for task in tasks.to_pylist()))
-            answered = tasks.append_column("posts", pa.concat_arrays(posts))
-            yield answered.append_column("error_message", pa.array(errors, pa.string()))
+def _call_all(fetcher: Fetcher, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tasks = (task for batch in batches for task in batch.to_pylist())
+    for some_tasks in batched(tasks, _CALLS_PER_BATCH):
+        results = pa.Table.from_batches([_call(fetcher, task, schema) for task in some_tasks])
+        yield from results.combine_chunks().to_batches()
 
 
-def _call(fetcher: Fetcher, task: dict, posts_type: pa.DataType) -> tuple[pa.Array, str | None]:
+def _call(fetcher: Fetcher, task: dict, schema: pa.Schema) -> pa.RecordBatch:
     """Any error, including a post that does not fit the record, fails this task and no other."""
     try:
         posts = [_checked(post) for post in fetcher(task["keyword"], task["effective_limit"])]
-        return pa.array([posts], posts_type), None
+        return pa.RecordBatch.from_pylist([task | {"posts": posts}], schema)
     except Exception as error:
-        return pa.array([[]], posts_type), str(error) or type(error).__name__
+        return pa.RecordBatch.from_pylist([task | {"error_message": str(error) or type(error).__name__}], schema)
 
 
 def _checked(post: Mapping[str, Any]) -> dict[str, Any]:

@@ -8,7 +8,7 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, islice
+from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from postlake.functions.text import form_encode
 from postlake.storage import folders
-from postlake.storage.workspace import checkpoint
+from postlake.storage.workspace import checkpoint, stage
 
 _LISTED = "object_key string, modified_at timestamp, is_folder boolean"
 _BODY_BATCH_BYTES = 32 << 20
@@ -78,7 +78,8 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     files = level.limit(0)
     list_folders = partial(_list_folders, folders.qualified(spark, root))
     while not level.isEmpty():
-        entries = checkpoint(_spread(level).mapInArrow(list_folders, _LISTED))
+        # A checkpoint would keep the size estimate of the single root row, and get broadcast.
+        entries = stage(_spread(level).mapInArrow(list_folders, _LISTED))
         files = files.unionByName(entries.where("NOT is_folder").drop("is_folder"))
         level = entries.where("is_folder")
     return files
@@ -131,8 +132,8 @@ def _write_files(root: str, parts_root: str, batches: Iterator[pa.RecordBatch])
         {"object_key": key, "line_count": _write_file(file_system, _path_inside(base, key), map(itemgetter(1), chunks))}
         for key, chunks in groupby(_chunks(parts_root, batches), itemgetter(0))
     )
-    while reports := list(islice(written, _FILES_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(reports)
+    for reports in batched(written, _FILES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(reports))
 
 
 def _write_file(file_system: pafs.FileSystem, path: str, chunks: Iterator[bytes]) -> int:

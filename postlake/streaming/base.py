@@ -13,6 +13,9 @@ from postlake.storage import folders
 
 REPLAY_BATCHES = 3
 
+# By default Spark ignores an arriving file that is dated a week before the newest one.
+NO_FILE_IS_TOO_OLD = {"maxFileAge": "36500d"}
+
 
 class Stream(ABC):
     """A restartable streaming job that keeps its checkpoint and tables under ``root``."""
@@ -44,11 +47,9 @@ class Stream(ABC):
         A second replay would count every row twice, so a folder that has an inbox is refused.
         """
         folders.create_new(self.spark, self.inbox)
-        arrivals = None
         for batch in batches:
             self._deliver(batch)
-            arrivals = arrivals or self._arrivals(dict(batch.dtypes))
-            self.catch_up(arrivals)
+            self.catch_up(self._arrivals(dict(batch.dtypes)))
         return self.result()
 
     def _deliver(self, batch: DataFrame) -> None:
@@ -60,7 +61,7 @@ class Stream(ABC):
 
 def arriving_rows(spark: SparkSession, path: str, fields: Fields, **options: str | int) -> DataFrame:
     """The rows of the Parquet files that land in a folder. ``maxBytesPerTrigger`` bounds a batch."""
-    return spark.readStream.schema(ddl(fields)).options(**options).parquet(path)
+    return spark.readStream.schema(ddl(fields)).options(**NO_FILE_IS_TOO_OLD | options).parquet(path)
 
 
 def batches_by_key(rows: DataFrame, *keys: str, count: int = REPLAY_BATCHES) -> list[DataFrame]:

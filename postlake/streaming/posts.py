@@ -15,10 +15,9 @@ from postlake.lake.lineage import with_keywords
 from postlake.lake.lines import parse_lines, quarantine_table, split_lines
 from postlake.operators.joins import lookup
 from postlake.schemas import EXTRACTION_KEY, POST, POST_KEY, TABLES, Fields, ddl
-from postlake.session import apply_defaults
 from postlake.storage.objects import scan_whole_files, scanned_key
 from postlake.storage.stored_table import StoredTable
-from postlake.streaming.base import Stream
+from postlake.streaming.base import NO_FILE_IS_TOO_OLD, Stream
 
 
 class PostDeduplicator(Stream):
@@ -104,7 +103,7 @@ class KeywordHours(Stream):
 
 def arriving_files(spark: SparkSession, root: str, **options: str | int) -> DataFrame:
     """The one-task ``.jsonl`` files that land anywhere under ``root``, as ``object_key`` and ``body``."""
-    files = scan_whole_files(apply_defaults(spark).readStream.options(**SCAN_OPTIONS, **options), root)
+    files = scan_whole_files(spark.readStream.options(**SCAN_OPTIONS | NO_FILE_IS_TOO_OLD | options), root)
     return files.select(scanned_key(spark, root).alias("object_key"), F.expr("string(content) AS body"))
 
 

@@ -23,9 +23,8 @@ def test_collect_then_publish_for_the_reports(spark, tmp_path, transport):
     (tmp_path / "keywords.txt").write_text("um\ndois")
     (tmp_path / "settings.yml").write_text('{"keywords_path": "overridden.txt", "per_keyword_limit": 500}')
     files = ["--settings", f"{tmp_path}/settings.yml", "--keywords", f"{tmp_path}/keywords.txt"]
-    assert main(
-        ["collect", *files, "--fetch", "--sources", "reddit", "bluesky", "--output", str(tmp_path)], transport
-    ) == 0
+    live = ["--fetch", "--sources", "reddit", "bluesky"]
+    assert main(["collect", *files, *live, "--output", str(tmp_path)], transport) == 0
     jobs = Ledger(spark, f"{tmp_path}/ledger").jobs()
     assert tuples(jobs, "status", "total_keywords", "per_keyword_limit", "total_inserted") == [("completed", 2, 100, 6)]
     assert RawLake(spark, str(tmp_path)).read().count() == 6

@@ -4,6 +4,8 @@ import os
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import pytest
+
 from postlake.plans import jobs
 from postlake.plans.collection import Collection, run_collection
 from postlake.plans.keywords import read_keyword_files, unusable_lists
@@ -64,9 +66,8 @@ def test_typed_limits(spark):
     assert dict(tuples(checked, "job_id", "effective_limit")) == {
         str(typed): limit for typed, limit in expected.items()
     }
-    assert set(
-        tuples(check_runs(override(runs, max_workers=0), keyword_lines(spark)), "problem")
-    ) == {("bad_max_workers",)}
+    without_workers = check_runs(override(runs, max_workers=0), keyword_lines(spark))
+    assert set(tuples(without_workers, "problem")) == {("bad_max_workers",)}
 
 
 def test_a_run_with_overridden_settings(spark, folder):
@@ -142,6 +143,20 @@ def test_a_plugged_in_source_fails_task_by_task(spark, folder):
     assert errors == {"raises": "service is down", "incomplete": "A post lacks the required fields: text."}
 
 
+def test_a_resumed_plugged_in_source_reuses_the_calls_whose_posts_are_stored(spark, folder, monkeypatch):
+    def stop(results):
+        raise InterruptedError
+
+    first, second = [post(source="own", post_id="first")], [post(source="own", post_id="second")] * 2
+    collection = Collection(one_run(spark), keyword_lines(spark, "k"), folder)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(collection.ledger, "finish_tasks", stop)
+        collection.ingest_source("own", lambda keyword, limit: first)
+    collection.ingest_source("own", lambda keyword, limit: second)
+    assert tuples(collection.lake.read(), "post_id") == [("first",)]
+    assert tuples(collection.tasks(), "status", "inserted_count") == [("completed", 1)]
+
+
 def test_a_worker_that_dies_midway_loses_and_repeats_nothing(spark, tmp_path):
     found, crash_marker = post(source="own"), tmp_path / "crashed"
 
@@ -172,9 +187,8 @@ def test_each_search_is_sent_once(spark, tmp_path):
     requests = with_requests(plan_tasks(check_runs(one_run(spark), lines), lines, ["reddit", "bluesky"]), "top")
     for _ in range(2):
         captures = fetch_searches(requests, f"{tmp_path}/captures", transport)
-        assert tuples(
-            captures, "source", "payload", "error_message"
-        ) == [("bluesky", None, "TimeoutError")] * 2 + [("reddit", "{}", None)] * 2
+        stored = tuples(captures, "source", "payload", "error_message")
+        assert stored == [("bluesky", None, "TimeoutError")] * 2 + [("reddit", "{}", None)] * 2
     sent = log.read_text().splitlines()
     assert len(sent) == len(set(sent)) == 4
     url = "https://www.reddit.com/search.json?q=a+b&sort=top&limit=100&raw_json=1&restrict_sr=0&type=link&t=all"

@@ -55,7 +55,8 @@ def as_written(row):
 
 
 def test_bulk_lake_round_trip_keeps_an_extraction_in_its_first_day(spark, folder):
-    posts = table(spark, "fetched_posts", [*ODD_POSTS, post(source="", post_id=None), post(source="a/b=c")])
+    far_down = post(source="a/b=c", pos=100_000, collected_at=at(days=2))
+    posts = table(spark, "fetched_posts", [*ODD_POSTS, post(source="", post_id=None), far_down])
     lake = RawLake(spark, folder, "/")
     assert lake.read().isEmpty()
     assert lake.append(posts) == 4
@@ -283,9 +284,8 @@ def test_reconciliation_findings(spark):
     ]
     recorded += [("failed", "failed", 0), (None, "completed", 5)]
     tasks = [{"extraction_name": name, "status": status, "inserted_count": count} for name, status, count in recorded]
-    assert dict(
-        tuples(reconcile(stored, table(spark, "extraction_job_tasks", tasks)), "extraction_name", "finding")
-    ) == {
+    findings = reconcile(stored, table(spark, "extraction_job_tasks", tasks))
+    assert dict(tuples(findings, "extraction_name", "finding")) == {
         "unrecorded": "unrecorded_file",
         "unfinished": "unfinished_task",
         "missing": "missing_file",
@@ -303,9 +303,8 @@ def test_json_lines_of_the_sample_lake_parse_back(spark, any_data_dir):
 
 
 def test_exporting_again_replaces_each_search(spark, folder):
-    cards = [{"href": f"/status/{number}"} for number in range(12)] + [
-        {"extraction_name": "_no/posts", "text_raw": None}
-    ]
+    cards = [{"href": f"/status/{number}"} for number in range(12)]
+    cards.append({"extraction_name": "_no/posts", "text_raw": None})
     for limit in (11, 6):
         exported = export_x_searches(table(spark, "x_cards", cards), limit, folder)
     assert tuples(exported.drop("document", "preview")) == [("_no/posts", 0, None, None), ("e", 6, "0", "5")]

@@ -105,9 +105,8 @@ def test_the_forecast_beats_assuming_no_growth(spark, large_dir, folder):
     assert model_error < baseline_error / 2
     assert all(0 <= guess < math.inf for (guess,) in tuples(predicted, "predicted_comments"))
 
-    fresh = table(
-        spark, "lake_posts", [{"num_comments": 10, "created_at": at(hours=-1)}]
-    ).withColumn("hours_ahead", F.lit(48))
+    sighting = table(spark, "lake_posts", [{"num_comments": 10, "created_at": at(hours=-1)}])
+    fresh = sighting.withColumn("hours_ahead", F.lit(48))
     assert forecast.predict(fresh, load_model(spark, f"{folder}/forecast_model")).first().predicted_comments > 10
 
 

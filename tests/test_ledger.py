@@ -194,9 +194,8 @@ def test_only_a_strictly_later_success_makes_up_for_a_task(spark):
         {"job_id": "later", "started_at": at(hours=2)},
         {"job_id": "sooner", "started_at": at(hours=1)},
     )
-    assert tuples(
-        retry_plan(table(spark, "extraction_jobs", [{}]), tasks), "source", "reason", "recovered_at", "retry"
-    ) == [
+    planned = retry_plan(table(spark, "extraction_jobs", [{}]), tasks)
+    assert tuples(planned, "source", "reason", "recovered_at", "retry") == [
         ("bluesky", "not_started", None, True),
         ("reddit", "not_started", None, True),
         ("x", "running", at(hours=1), False),

@@ -1,6 +1,7 @@
 """Streams under late, repeated and replayed batches. The captures and damaged lines are made up."""
 
 import json
+import os
 from collections import defaultdict
 from datetime import date, timedelta
 from itertools import pairwise
@@ -178,6 +179,7 @@ def test_a_late_file_counts_once_and_overwrites_nothing(spark, folder, monkeypat
     land("newest.jsonl.tmp", 3)
     catch_up()
     land("old.jsonl", 1, score=5)
+    os.utime(day / "old.jsonl", (0, 0))
     stop_after(monkeypatch, stream.posts, "upsert", catch_up)
     catch_up()
     assert dicts(stream.result()) == [
@@ -186,6 +188,22 @@ def test_a_late_file_counts_once_and_overwrites_nothing(spark, folder, monkeypat
     assert tuples(stream.quarantine.read(), "pos", "line") == [(2, "cut line")] * 2
 
 
+def test_a_running_stream_keeps_its_table_current(spark, folder):
+    stream = JobProgress(spark, folder)
+    Path(stream.inbox).mkdir()
+    query = stream.start(arriving_rows(spark, stream.inbox, TABLES["ledger_events"]), every="100 milliseconds")
+    try:
+        for seq in (1, 2):
+            finish = {"kind": "task_finish", "seq": seq, "keyword": str(seq)}
+            table(spark, "ledger_events", [finish]).write.mode("append").parquet(stream.inbox)
+            # The first call may be answered by a trigger that looked for files just before the write.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert tuples(stream.result(), "finished_tasks") == [(seq,)]
+    finally:
+        query.stop()
+
+
 def test_a_second_replay_into_one_folder_is_refused(spark, folder):
     JobProgress(spark, folder).replay([])
     with pytest.raises(FileExistsError):
