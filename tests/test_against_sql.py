@@ -1,5 +1,6 @@
 """Every job that has a SQL statement returns what that statement returns, and every job takes empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 from inspect import signature
@@ -18,22 +19,48 @@ AS_IF_LARGE = {
 }
 
 
-def stated_jobs():
-    for name, job in all_jobs().items():
-        module = job.__module__.replace(".jobs", ".sql")
-        if find_spec(module) and (statement := getattr(import_module(module), name.upper(), None)):
-            yield pytest.param(job, statement, id=name)
+def statement_of(job):
+    module = job.__module__.replace(".jobs", ".sql")
+    return find_spec(module) and getattr(import_module(module), job.__name__.upper(), None)
 
 
-@pytest.mark.parametrize(("job", "statement"), list(stated_jobs()))
-def test_job_matches_its_statement(spark, any_data_dir, job, statement):
+JOBS = all_jobs()
+STATEMENTS = {name: statement for name, job in JOBS.items() if (statement := statement_of(job))}
+
+
+def side_by_side(request, run):
+    """Run the jobs of the selected tests that use a fixture. On small tables one job leaves most cores idle."""
+    names = {item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames}
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in sorted(names)}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, any_data_dir):
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, any_data_dir), any_data_dir, STATEMENTS[name])
+
     with sql_settings(spark, AS_IF_LARGE if "tangled" in any_data_dir else {}):
-        assert_matches_sql(job(spark, any_data_dir), any_data_dir, statement)
+        return side_by_side(request, compare)
 
 
-@pytest.mark.parametrize("name", all_jobs())
-def test_job_on_empty_tables(spark, folder, name):
+@pytest.fixture(scope="module")
+def rows_from_empty_tables(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
     write_tables(folder, {})
-    job = all_jobs()[name]
-    options = {"output": f"{folder}/output"} if "output" in signature(job).parameters else {}
-    assert job(spark, folder, **options).collect() == []
+
+    def collect(name):
+        options = {"output": f"{folder}/{name}"} if "output" in signature(JOBS[name]).parameters else {}
+        return JOBS[name](spark, str(folder), **options).collect()
+
+    return side_by_side(request, collect)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_on_empty_tables(rows_from_empty_tables, name):
+    assert rows_from_empty_tables[name].result() == []

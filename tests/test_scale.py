@@ -119,7 +119,11 @@ def test_no_job_compares_all_pairs_or_gathers_rows_in_one_partition(spark, data_
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan_of(spark, data_dir, name))
 
 
-def test_latest_sightings_are_reduced_before_the_shuffle_and_read_without_unused_columns(spark, data_dir):
-    plan = plan_of(spark, data_dir, "keyword_spikes")
-    assert re.search(r"WindowGroupLimit .* 1, Partial", plan)
+@pytest.mark.parametrize(
+    ("name", "reduction"),
+    [("keyword_spikes", "partial_max_by"), ("approx_collection_lag", "WindowGroupLimit .* 1, Partial")],
+)
+def test_sightings_are_reduced_before_the_shuffle_and_read_without_unused_columns(spark, data_dir, name, reduction):
+    plan = plan_of(spark, data_dir, name)
+    assert re.search(reduction, plan)
     assert not re.search(r"\b(text|title|url|num_likes)#", plan)

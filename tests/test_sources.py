@@ -40,9 +40,8 @@ def test_reddit_fallbacks_and_numbering(spark):
         {"id": 7, "author": None, "selftext": " s "},
     )
     posts = reddit_posts(answers(spark, "reddit", answer, answer[:-5], '{"data": null}', "[]", None))
-    assert tuples(
-        posts, "pos", "post_id", "author", "author_username", "text", "title", "url", "subreddit", "nsfw"
-    ) == [
+    fields = ["pos", "post_id", "author", "author_username", "text", "title", "url", "subreddit", "nsfw"]
+    assert tuples(posts, *fields) == [
         (1, "a", " Bia ", " Bia ", "T", "T", "https://www.reddit.com/r/a", None, None),
         (2, "a", "", None, "", None, " u ", None, False),
         (3, "7", "desconhecido", None, "s", None, "", None, None),
@@ -173,9 +172,8 @@ def test_card_authors_links_and_fallback_ids(spark):
         {"text_raw": "\u3000"},
         {"text_raw": None},
     ]
-    assert tuples(
-        card_posts(table(spark, "x_cards", cards)), "card_pos", "post_id", "author", "author_username", "url"
-    ) == [
+    posts = card_posts(table(spark, "x_cards", cards))
+    assert tuples(posts, "card_pos", "post_id", "author", "author_username", "url") == [
         (1, "55", "Ana", "ana", "https://x.com/status/x/status/55/photo/1"),
         (2, "desconhecido-oi gente", "Ana", "", "https://a.example/status/"),
         (3, "bia-" + "🔥" * 30, "desconhecido", "bia", ""),

@@ -71,9 +71,8 @@ def test_ingesting_the_sample_captures(spark, data_dir):
     assert ingested.where("lake_rows <> fetched_count OR (lake_rows = 0) <> (lake_day IS NULL)").isEmpty()
     assert max(tuples(ingested.where("source = 'x'"), "fetched_count")) == (20,)
     answered = source_jobs.reddit_search_posts(spark, data_dir).groupBy("extraction_name").count()
-    assert tuples(
-        ingested.where("source = 'reddit' AND lake_rows > 0"), "extraction_name", "lake_rows"
-    ) == tuples(answered)
+    from_reddit = ingested.where("source = 'reddit' AND lake_rows > 0")
+    assert tuples(from_reddit, "extraction_name", "lake_rows") == tuples(answered)
 
 
 def test_a_late_card_undoes_a_stall_replaces_values_and_pushes_posts_out(spark, folder):
