@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from postlake.functions.text import has_content
 from postlake.operators.groups import first_per_key, last_per_key
-from postlake.operators.joins import lookup
 from postlake.schemas import POST, POST_KEY, SIGHTING_ORDER, TABLES, TASK_KEY, ddl
 from postlake.storage import folders
 from postlake.storage.stored_table import StoredTable
@@ -23,9 +22,9 @@ def insert_new_posts(batch: DataFrame, lake_path: str) -> DataFrame:
     new = first_per_key(identified, POST_KEY, SIGHTING_ORDER)
     if folders.exists(spark, lake_path):
         stored = spark.read.schema(ddl(TABLES["lake_posts"])).parquet(lake_path)
-        # The semi join comes first so that a small batch filters the lake in place, without a shuffle.
-        known = lookup(stored.select(*POST_KEY), identified.select(*POST_KEY).distinct(), POST_KEY, "left_semi")
-        new = new.join(known.distinct(), POST_KEY, "left_anti")
+        # Spark moves the semi join below the distinct if the batch is small, and so spares the lake a shuffle.
+        known = stored.select(*POST_KEY).distinct().join(identified, POST_KEY, "left_semi")
+        new = new.join(known, POST_KEY, "left_anti")
     new = stage(new)
     new.selectExpr(*TABLES["lake_posts"]).write.mode("append").parquet(lake_path)
 

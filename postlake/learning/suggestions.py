@@ -73,7 +73,8 @@ def _profiles(uses: DataFrame, contexts: DataFrame) -> DataFrame:
 def _best_matches(keywords: DataFrame, candidates: DataFrame, limit: int) -> DataFrame:
     """A blocked matrix product: each block keeps its best words per keyword, so the overall best survive."""
     rows = keywords.count() // _KEYWORDS_PER_BLOCK + 1
-    columns = candidates.count() // _WORDS_PER_BLOCK + 1
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
+    columns = max(candidates.count() // _WORDS_PER_BLOCK + 1, cores // rows)
     left = keywords.selectExpr("*", f"pmod(hash(term), {rows}) AS row", f"explode(sequence(0, {columns - 1})) AS col")
     right = candidates.selectExpr(
         "*", f"explode(sequence(0, {rows - 1})) AS row", f"pmod(hash(term), {columns}) AS col"

@@ -60,11 +60,23 @@ def scroll_yield(cards: DataFrame, limit: int = DEFAULT_LIMIT, max_idle: int = M
         )
     )
     firsts = checkpoint(first_sightings(with_identity(cards)).select(*CARD_KEY))
-    timely = lookup(firsts, _last_scrolls(firsts, max_idle), ["extraction_name"]).where("scroll_round <= last_scroll")
-    kept = top_per_key(timely, ["extraction_name"], ARRIVAL_ORDER, limit)
-    for name, rows in {"firsts": firsts, "timely": timely, "kept": kept}.items():
-        shown = shown.join(rows.groupBy("scroll_round").agg(F.count("*").alias(name)), "scroll_round", "left")
-    return shown.fillna(0).selectExpr(
+    leading = top_per_key(firsts, ["extraction_name"], ARRIVAL_ORDER, limit)
+    per_search = (
+        firsts.unionByName(leading, allowMissingColumns=True)
+        .groupBy("extraction_name", "scroll_round")
+        .agg(F.expr("count_if(place IS NULL) AS firsts"), F.count("place").alias("within_limit"))
+    )
+    found = (
+        lookup(per_search, _last_scrolls(firsts, max_idle), ["extraction_name"])
+        .groupBy("scroll_round")
+        .agg(
+            F.sum("firsts").alias("firsts"),
+            F.expr("sum(firsts) FILTER (WHERE scroll_round <= last_scroll) AS timely"),
+            F.expr("sum(within_limit) FILTER (WHERE scroll_round <= last_scroll) AS kept"),
+        )
+    )
+    counts = shown.join(found, "scroll_round", "left")
+    return counts.fillna(0).selectExpr(
         "scroll_round",
         "searches",
         "cards",
