@@ -9,7 +9,7 @@ from postlake.lake.lines import split_lines
 from postlake.operators.joins import lookup
 from postlake.schemas import ddl
 from postlake.storage import folders
-from postlake.storage.workspace import checkpoint
+from postlake.storage.workspace import checkpoint, stage
 
 TARGET_FILE_BYTES = 512 << 20
 COMPACTED_FIELDS = {"extraction_name": "string", "pos": "int", "line": "string", "source": "string", **DATE_FIELDS}
@@ -35,7 +35,7 @@ def compact_lake(
     """
     spark = objects.sparkSession
     files = extraction_objects(objects, prefix).withColumnRenamed("folder_source", "source")
-    before = checkpoint(_measure_originals(files))
+    before = stage(_measure_originals(files))
 
     lines = split_lines(files).select(*COMPACTED_FIELDS)
     if folders.exists(spark, path):

@@ -14,7 +14,7 @@ from postlake.schemas import COMPLETED, EXTRACTION_KEY, POST, TASK_KEY
 from postlake.storage import folders
 from postlake.storage.objects import escape_name, scan_whole_files, scanned_key, write_objects
 from postlake.storage.stored_table import StoredTable
-from postlake.storage.workspace import checkpoint, scratch_folder, scratch_scope, stage
+from postlake.storage.workspace import scratch_folder, scratch_scope, stage
 from postlake.tables import empty_table
 
 # Larger files are read in splits, which costs a shuffle to number their lines.
@@ -37,7 +37,7 @@ def write_extraction_files(
         layout.first_post_day(), F.min(line).alias("first"), F.max(line).alias("last")
     )
     completed = tasks.where(f"status = '{COMPLETED}' AND extraction_name IS NOT NULL")
-    files = checkpoint(
+    files = stage(
         lookup(completed, extents, EXTRACTION_KEY, "left")
         .withColumn("lake_day", F.coalesce("lake_day", utc_day("started_at")))
         .select(*TASK_KEY, "extraction_name", "first", "last", layout.object_key(prefix).alias("object_key"))

@@ -7,7 +7,7 @@ from postlake.functions.times import SECOND, micros_between, utc_day
 from postlake.operators.joins import lookup
 from postlake.operators.ordered import values_at_ranks, with_running
 from postlake.schemas import COMPLETED, EXTRACTION_KEY, FAILED, SOURCES, TASK_KEY
-from postlake.storage.workspace import checkpoint
+from postlake.storage.workspace import stage
 
 MIN_OUTAGE_FAILURES = 3
 
@@ -110,7 +110,7 @@ def coverage_gaps(jobs: DataFrame, tasks: DataFrame, sightings: DataFrame) -> Da
     order = ["started_at", "job_id"]
     previous = {"previous": (F.max, F.struct(*order, "extraction_name"))}
     followers = with_running(searches, ["source", "keyword"], order, before=previous).dropna(subset="previous")
-    full = checkpoint(
+    full = stage(
         lookup(followers, jobs.select("job_id", "per_keyword_limit"), ["job_id"])
         .where("fetched_count >= per_keyword_limit")
         .withColumn("previous_name", F.col("previous.extraction_name"))

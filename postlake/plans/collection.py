@@ -17,7 +17,7 @@ from postlake.schemas import COMPLETED, FAILED, SOURCES, TASK_KEY
 from postlake.session import apply_defaults
 from postlake.sources.attempts import ParsedCaptures, attempt_results
 from postlake.sources.plugins import Fetcher, call_fetcher, fetch_outcomes, fetched_posts
-from postlake.storage.workspace import checkpoint, scratch_scope
+from postlake.storage.workspace import scratch_scope, stage
 
 logger = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ class Collection:
 
     def __init__(self, settings: DataFrame, keyword_lines: DataFrame, output: str, prefix: str = DEFAULT_PREFIX):
         spark = apply_defaults(settings.sparkSession)
-        checked = checkpoint(check_runs(settings, keyword_lines))
+        checked = stage(check_runs(settings, keyword_lines))
         self.runs = checked.where("accepted")
         self.rejected_runs = checked.where("NOT accepted").select("job_id", "keywords_path", "problem")
         self.keyword_lines = keyword_lines
@@ -69,7 +69,7 @@ class Collection:
     def start(self, tasks: DataFrame) -> DataFrame:
         """Record the tasks that are not yet completed, and their jobs, as running. Returns those tasks."""
         self.ledger.setup()
-        pending = checkpoint(self.ledger.unfinished(tasks))
+        pending = stage(self.ledger.unfinished(tasks))
         jobs = pending.selectExpr("job_id", "total_keywords", "effective_limit AS per_keyword_limit")
         self.ledger.start_jobs(jobs.distinct())
         self.ledger.start_tasks(pending)
@@ -80,7 +80,7 @@ class Collection:
         names = started.select("extraction_name").dropna()
         parsed = ParsedCaptures(lookup(responses, names, ["extraction_name"], "left_semi"))
         outcomes = parsed.attempts().select("extraction_name", "outcome", "error_message")
-        attempts = checkpoint(lookup(started, outcomes, ["extraction_name"], "left"))
+        attempts = stage(lookup(started, outcomes, ["extraction_name"], "left"))
         posts = parsed.posts(attempts, MAX_LIMIT)
         logger.info("Stored %d posts.", self.lake.append_missing(posts))
         return attempt_results(attempts, posts)

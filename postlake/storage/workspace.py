@@ -76,7 +76,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint`` but as Parquet: readers skip unused columns and the optimizer knows the size."""
+    """Like ``checkpoint`` but as Parquet, for wide rows and for rows that will be joined.
+
+    Readers skip unused columns, and Spark plans a join from the true size, before it has shuffled
+    the other side.
+    """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'stage')}/rows"
     rows.write.parquet(path)
