@@ -237,6 +237,9 @@ def test_the_sample_runs_agree_with_their_separate_steps(spark, any_data_dir, fo
     written_tasks = jobs.extraction_run_tasks(spark, any_data_dir, folder)
     assert_same_rows(tuples(written_tasks.drop("error_message")), tasks)
     assert written_tasks.where("(status = 'completed') <> (error_message IS NULL)").isEmpty()
+    for name, message in tuples(written_tasks.where("status = 'failed'"), "extraction_name", "error_message"):
+        captured = rated[name]["error_message"] if name else None
+        assert message == captured or (captured is None and message)
     assert_same_rows(tuples(jobs.extraction_run_lake(spark, any_data_dir, folder)), posts)
     written_jobs = tuples(
         jobs.extraction_run(spark, any_data_dir, folder), "job_id", "total_inserted", "failed_tasks", "exit_code"

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from postlake.functions.sql import TEXT_BLOCK
 from postlake.lake import jobs
 from postlake.lake.audit import audit_objects, reconcile
 from postlake.lake.compaction import CompactionError, compact_lake, read_compacted
@@ -26,7 +27,7 @@ from postlake.lake.sql import LAKE_FILE_AUDIT
 from postlake.schemas import POST, TABLES
 from postlake.sources.sql import X_SEARCH_POSTS
 from postlake.storage.objects import read_objects
-from tests.helpers import at, dicts, post, run_sql, sql_settings, stored_rows, table, tuples
+from tests.helpers import assert_matches_sql, at, dicts, post, run_sql, sql_settings, stored_rows, table, tuples
 
 ODD_POSTS = [
     post(text='"ç"\r\n\\ 🔥\x00', title="", created_at=datetime(1, 1, 1, tzinfo=UTC), score=2**63 - 1, nsfw=False),
@@ -320,5 +321,11 @@ def test_export_of_the_sample_searches(spark, any_data_dir):
     expected = {card["extraction_name"]: [] for card in stored_rows(any_data_dir, "x_cards")}
     for row in rows:
         expected[row[0]].append(as_written(dict(zip(columns, row))))
-    exported = tuples(jobs.x_search_export(spark, any_data_dir), "extraction_name", "document")
-    assert {name: json.loads(document) for name, document in exported} == expected
+    exported = jobs.x_search_export(spark, any_data_dir)
+    documents = tuples(exported, "extraction_name", "document")
+    assert {name: json.loads(document) for name, document in documents} == expected
+
+    previews = f"""
+        SELECT extraction_name, string_agg({TEXT_BLOCK}, chr(10) || chr(10) ORDER BY pos) AS preview
+        FROM ({X_SEARCH_POSTS}) WHERE pos <= 5 GROUP BY ALL"""
+    assert_matches_sql(exported.where("post_count > 0").select("extraction_name", "preview"), any_data_dir, previews)

@@ -130,6 +130,17 @@ def test_later_counts_of_held_out_posts_influence_no_forecast(spark, tmp_path, t
     assert train_posts or modest == [("held out", 4.0)]
 
 
+def test_every_model_gives_usable_values_for_every_row(spark, any_data_dir):
+    checks = {
+        jobs.nsfw_classifier: "nsfw_probability BETWEEN 0 AND 1",
+        jobs.post_topics: "topic BETWEEN 0 AND 11 AND topic_words <> ''",
+        jobs.engagement_forecast: "predicted_comments BETWEEN 0 AND 1e19",
+        jobs.keyword_suggestions: "similarity BETWEEN 0 AND 1",
+    }
+    for job, usable in checks.items():
+        assert set(tuples(job(spark, any_data_dir).selectExpr(usable))) == {(True,)}
+
+
 def test_a_word_used_like_a_keyword_is_suggested_first(spark, monkeypatch):
     generator = random.Random(8)
     company = {"sport": "bola gol campo time torcida".split(), "food": "prato forno molho sabor cozinha".split()}

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from postlake.schemas import TABLES
 from postlake.sources import jobs as source_jobs
+from postlake.sources.x_search import search_posts
 from postlake.streaming import jobs
 from postlake.streaming.base import arriving_rows
 from postlake.streaming.ingest import CaptureIngest, ScrollCollector
@@ -62,17 +63,18 @@ def test_captures_are_ingested_once_despite_a_stop_and_repeats(spark, folder, mo
     ]
 
 
-def test_ingesting_the_sample_captures(spark, data_dir):
-    ingested = jobs.stream_ingest_responses(spark, data_dir)
-    rated = source_jobs.response_triage(spark, data_dir)
-    assert tuples(ingested.selectExpr("extraction_name", "status = 'completed'")) == tuples(
-        rated.selectExpr("extraction_name", "outcome = 'ok'")
-    )
-    assert ingested.where("lake_rows <> fetched_count OR (lake_rows = 0) <> (lake_day IS NULL)").isEmpty()
-    assert max(tuples(ingested.where("source = 'x'"), "fetched_count")) == (20,)
-    answered = source_jobs.reddit_search_posts(spark, data_dir).groupBy("extraction_name").count()
-    from_reddit = ingested.where("source = 'reddit' AND lake_rows > 0")
-    assert tuples(from_reddit, "extraction_name", "lake_rows") == tuples(answered)
+def test_ingesting_captures_in_batches_equals_the_separate_steps(spark, any_data_dir):
+    posts = source_jobs.reddit_search_posts(spark, any_data_dir)
+    posts = posts.union(source_jobs.bluesky_search_posts(spark, any_data_dir))
+    posts = posts.union(search_posts(source_jobs.x_page_cards(spark, any_data_dir), limit=20))
+    days = defaultdict(list)
+    for name, source, _, collected_at in tuples(posts, "extraction_name", "source", "pos", "collected_at"):
+        days[name, source].append(collected_at.date())
+    expected = []
+    for name, job_id, source, keyword, outcome, *_ in tuples(source_jobs.response_triage(spark, any_data_dir)):
+        status, found = ("completed", days[name, source]) if outcome == "ok" else ("failed", [])
+        expected.append((name, job_id, source, keyword, status, len(found), len(found), found[0] if found else None))
+    assert tuples(jobs.stream_ingest_responses(spark, any_data_dir)) == expected
 
 
 def test_a_late_card_undoes_a_stall_replaces_values_and_pushes_posts_out(spark, folder):
@@ -101,10 +103,10 @@ def test_a_post_is_suppressed_within_the_horizon_and_forgotten_after_it(spark, f
     ]
 
 
-def test_deduplicating_the_sample_lake(spark, data_dir):
+def test_deduplicating_the_sample_lake(spark, any_data_dir):
     columns = ["extraction_name", "pos", "source", "post_id", "collected_at"]
-    stored = {tuple(row[name] for name in columns) for row in stored_rows(data_dir, "lake_posts")}
-    emitted = tuples(jobs.stream_dedup_posts(spark, data_dir))
+    stored = {tuple(row[name] for name in columns) for row in stored_rows(any_data_dir, "lake_posts")}
+    emitted = tuples(jobs.stream_dedup_posts(spark, any_data_dir))
     times = defaultdict(list)
     for _, _, source, post_id, collected_at in emitted:
         times[source, post_id].append(collected_at)
