@@ -76,7 +76,8 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add("run", _run)
     run.add_argument("job")
-    run.add_argument("--data", required=True, help="folder of the input tables")
+    run.add_argument("--data", default=".", help="folder of the input tables")
+    run.add_argument("--lake", help="a folder of one-task files, for the jobs that read, audit or compact them")
     run.add_argument("--output", help="folder for the files, tables and models that the job keeps")
     run.add_argument("--limit", type=int, help="for the jobs that take one")
     run.add_argument("--save", help="write the result to this new Parquet folder instead of showing its start")
@@ -139,7 +140,7 @@ def _run(arguments: argparse.Namespace) -> int:
     job = all_jobs().get(arguments.job)
     if job is None:
         raise ValueError(f"There is no job {arguments.job!r}; the command 'jobs' lists them.")
-    options = {name: value for name in ("output", "limit") if (value := getattr(arguments, name)) is not None}
+    options = {name: value for name in ("output", "limit", "lake") if (value := getattr(arguments, name)) is not None}
     try:
         inspect.signature(job).bind(None, arguments.data, **options)
     except TypeError as error:

@@ -11,7 +11,6 @@ from postlake.lake.layout import DATE_FIELDS, DEFAULT_PREFIX
 from postlake.lake.lines import parse_lines, split_lines
 from postlake.operators.joins import lookup
 from postlake.schemas import COMPLETED, EXTRACTION_KEY, POST, TASK_KEY
-from postlake.storage import folders
 from postlake.storage.objects import escape_name, scan_whole_files, scanned_key, write_objects
 from postlake.storage.stored_table import StoredTable
 from postlake.storage.workspace import scratch_folder, scratch_scope, stage
@@ -81,17 +80,24 @@ def restore_extraction_files(objects: DataFrame, root: str, prefix: str = DEFAUL
 
 
 def read_lines(
-    spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    root: str,
+    prefix: str = DEFAULT_PREFIX,
+    period: str = "",
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """The numbered non-blank lines of the extraction files under ``root``, with what each path says."""
-    path = f"{root}/{layout.clean_prefix(prefix)}"
-    if not folders.exists(spark, path):
+    """The numbered non-blank lines of the extraction files under ``root``, with what each path says.
+
+    With a ``period`` such as ``year=2026/month=01``, other folders are not even listed.
+    """
+    paths = layout.period_folders(spark, f"{root}/{layout.clean_prefix(prefix)}", [period])
+    if not paths:
         nothing = empty_table(spark, {"object_key": "string", "body": "string"})
         return split_lines(layout.extraction_objects(nothing, prefix))
     key = scanned_key(spark, root).alias("object_key")
-    whole_files = scan_whole_files(spark.read.options(**SCAN_OPTIONS), path)
+    whole_files = scan_whole_files(spark.read.options(**SCAN_OPTIONS), paths)
     small = whole_files.where(f"length <= {whole_file_bytes}").select(key, F.expr("string(content) AS body"))
-    split_files = spark.read.options(**SCAN_OPTIONS).text(path, lineSep="\n")
+    split_files = spark.read.options(**SCAN_OPTIONS).text(paths, lineSep="\n")
     large = split_files.where(f"_metadata.file_size > {whole_file_bytes}").select(
         key, F.expr("_metadata.file_block_start AS split"), F.expr("value AS line")
     )
@@ -111,10 +117,10 @@ def _number_across_splits(lines: DataFrame) -> DataFrame:
 
 
 def load_extraction_files(
-    spark: SparkSession, root: str, quarantine: StoredTable, prefix: str = DEFAULT_PREFIX
+    spark: SparkSession, root: str, quarantine: StoredTable, prefix: str = DEFAULT_PREFIX, period: str = ""
 ) -> DataFrame:
     """The valid lines of a lake as typed posts. Invalid lines go to ``quarantine`` and stop nothing."""
-    parsed = stage(parse_lines(read_lines(spark, root, prefix)))
+    parsed = stage(parse_lines(read_lines(spark, root, prefix, period)))
     quarantine.upsert(parsed.where("problem IS NOT NULL"))
     origin = ["object_key", "pos", "extraction_name", "folder_source", *DATE_FIELDS]
     return parsed.where("problem IS NULL").selectExpr(*origin, *POST)

@@ -1,19 +1,25 @@
-"""Jobs that write, read and look after the lake, over the tables in a data folder."""
+"""Jobs that write, read and look after the lake, over the tables in a data folder.
+
+The jobs on one-task files read the archive table ``lake_files``, or a real folder given as ``lake``.
+"""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlake.functions.rendering import json_line, text_block
 from postlake.functions.times import iso_text
 from postlake.lake import audit, compaction, export, extraction_files, lineage, merge
 from postlake.lake.layout import DEFAULT_PREFIX, has_layout
 from postlake.lake.lines import QUARANTINE_FIELDS, parse_lines, quarantine_table, split_lines
-from postlake.lake.raw import RawLake
+from postlake.lake.raw import BULK_FILE, RawLake
 from postlake.schemas import POST_KEY, TASK_KEY
+from postlake.session import apply_defaults
 from postlake.sources.conform import distinct_rows
 from postlake.sources.x_search import DEFAULT_LIMIT
 from postlake.storage import folders
+from postlake.storage.objects import read_objects
 from postlake.storage.stored_table import StoredTable
 from postlake.storage.workspace import output_folder
 from postlake.tables import read_table
@@ -21,6 +27,14 @@ from postlake.tables import read_table
 logger = logging.getLogger(__name__)
 
 
+def _objects(spark: SparkSession, data_dir: str, lake: str | None) -> DataFrame:
+    if not lake:
+        return read_table(spark, data_dir, "lake_files")
+    # A collection's folder also holds Parquet tables and bulk files, which must not be read whole.
+    key = F.col("object_key")
+    return read_objects(apply_defaults(spark), lake, key.startswith(f"{DEFAULT_PREFIX}/") & ~key.rlike(BULK_FILE))
+
+
 def post_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored post in the lake's JSON line format, with its two times as written there."""
     return read_table(spark, data_dir, "lake_posts").select(
@@ -53,11 +67,18 @@ def lake_write_extraction_files(
     return extraction_files.write_extraction_files(tasks, posts, output_folder(spark, output), prefix)
 
 
-def lake_read_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Restore the archived lake to a folder and load it as typed posts, quarantining invalid lines."""
-    root = output_folder(spark, output)
-    extraction_files.restore_extraction_files(read_table(spark, data_dir, "lake_files"), root)
-    return extraction_files.load_extraction_files(spark, root, quarantine_table(spark, f"{root}/quarantine"))
+def lake_read_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, lake: str | None = None
+) -> DataFrame:
+    """Load a folder of one-task files as typed posts, quarantining invalid lines.
+
+    Without a ``lake``, the archived files are first restored to the output folder.
+    """
+    folder = output_folder(apply_defaults(spark), output)
+    if not lake:
+        extraction_files.restore_extraction_files(read_table(spark, data_dir, "lake_files"), folder)
+    quarantine = quarantine_table(spark, f"{folder}/quarantine")
+    return extraction_files.load_extraction_files(spark, lake or folder, quarantine)
 
 
 def lake_insert_new_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -82,20 +103,22 @@ def current_posts_upsert(spark: SparkSession, data_dir: str, output: str | None
     return merge.upsert_current_posts(read_table(spark, data_dir, "fetched_posts"), table)
 
 
-def lake_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def lake_compaction(
+    spark: SparkSession, data_dir: str, output: str | None = None, lake: str | None = None
+) -> DataFrame:
     """Copy the lake's one-task files into few large files per folder, and report each folder."""
-    objects = read_table(spark, data_dir, "lake_files")
+    objects = _objects(spark, data_dir, lake)
     return compaction.compact_lake(objects, f"{output_folder(spark, output)}/compacted")
 
 
-def lake_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_file_audit(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
     """Check every object of the lake for a wrong path, damaged lines and copies."""
-    return audit.audit_objects(read_table(spark, data_dir, "lake_files"))
+    return audit.audit_objects(_objects(spark, data_dir, lake))
 
 
-def lake_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_invalid_lines(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
     """The lines that loading the lake would quarantine, each with the first thing that is wrong with it."""
-    files = read_table(spark, data_dir, "lake_files").where(has_layout())
+    files = _objects(spark, data_dir, lake).where(has_layout())
     return parse_lines(split_lines(files)).dropna(subset="problem").select(*QUARANTINE_FIELDS)
 
 

@@ -5,13 +5,15 @@ passes midnight stays in one folder, and the age of a post plays no part.
 """
 
 import re
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.text import strip
 from postlake.functions.times import utc_day
 from postlake.operators.joins import lookup
+from postlake.storage import folders
 
 DEFAULT_PREFIX = "raw"
 FOLDER = ["source", "year", "month", "day"]
@@ -24,6 +26,13 @@ def clean_prefix(prefix: str) -> str:
     return prefix.strip("/") or DEFAULT_PREFIX
 
 
+def period_folders(spark: SparkSession, lake_path: str, periods: Iterable[str]) -> list[str]:
+    """The folders that any source has for periods such as ``year=2026/month=01``."""
+    sources = [name for name in folders.child_names(spark, lake_path) if name.startswith("source=")]
+    paths = (f"{lake_path}/{source}/{period}" for period in periods for source in sources)
+    return [path for path in paths if folders.exists(spark, path)]
+
+
 def first_post_day() -> Column:
     """An aggregate over the posts of one extraction: the ``lake_day`` that they are filed under."""
     return utc_day(F.min_by("collected_at", "pos")).alias("lake_day")

@@ -23,7 +23,7 @@ def insert_new_posts(batch: DataFrame, lake_path: str) -> DataFrame:
     if folders.exists(spark, lake_path):
         stored = spark.read.schema(ddl(TABLES["lake_posts"])).parquet(lake_path)
         # Spark moves the semi join below the distinct if the batch is small, and so spares the lake a shuffle.
-        known = stored.select(*POST_KEY).distinct().join(identified, POST_KEY, "left_semi")
+        known = stored.select(*POST_KEY).distinct().join(identified.select(*POST_KEY).distinct(), POST_KEY, "left_semi")
         new = new.join(known, POST_KEY, "left_anti")
     new = stage(new)
     new.selectExpr(*TABLES["lake_posts"]).write.mode("append").parquet(lake_path)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.functions.rendering import json_line
-from postlake.lake.layout import DATE_FIELDS, DEFAULT_PREFIX, FOLDER, clean_prefix, lake_day_folders, with_lake_day
+from postlake.lake import layout
+from postlake.lake.layout import DATE_FIELDS, DEFAULT_PREFIX, FOLDER
 from postlake.schemas import POST, ddl
 from postlake.storage import folders
 from postlake.tables import empty_table
@@ -14,13 +15,16 @@ from postlake.tables import empty_table
 LINEAGE = {"job_id": "string", "keyword": "string", "extraction_name": "string", "pos": "int"}
 STORED_FIELDS = LINEAGE | POST | DATE_FIELDS
 
+# How the key of a file from Spark's own writer ends: data, commit marker, or a checksum of either.
+BULK_FILE = r"/\.?(part-[^/]+\.txt|_SUCCESS)(\.crc)?\z"
+
 
 class RawLake:
     """Append-only JSON lines under ``root/prefix``, partitioned by source and collection day."""
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX):
         self.spark = spark
-        self.path = f"{root}/{clean_prefix(prefix)}"
+        self.path = f"{root}/{layout.clean_prefix(prefix)}"
 
     def append(self, posts: DataFrame) -> int:
         """Add posts that have the ``LINEAGE`` columns, and return how many were written.
@@ -29,7 +33,7 @@ class RawLake:
         Rebalancing splits a heavy folder over many tasks and lets light folders share one.
         """
         written = Observation()
-        lines = with_lake_day(posts).withColumns({"line": json_line(*LINEAGE), **lake_day_folders()})
+        lines = layout.with_lake_day(posts).withColumns({"line": json_line(*LINEAGE), **layout.lake_day_folders()})
         balanced = lines.select(*FOLDER, "line").hint("rebalance", *FOLDER)
         counted = balanced.observe(written, F.count("*").alias("rows"))
         counted.write.mode("append").partitionBy(*FOLDER).text(self.path)
@@ -40,7 +44,7 @@ class RawLake:
 
         Only the folders of the posts' own days are searched for them.
         """
-        posts = with_lake_day(posts)
+        posts = layout.with_lake_day(posts)
         if folders.exists(self.spark, self.path):
             days = [row.lake_day for row in posts.select("lake_day").distinct().collect()]
             posts = posts.join(self.read(days), ["extraction_name", "pos"], "left_anti")
@@ -48,7 +52,7 @@ class RawLake:
 
     def read(self, days: list[date] | None = None) -> DataFrame:
         """The stored posts, of all days or of some, with their lineage and their folder's date."""
-        paths = [path for path in self._folders_of(days) if folders.exists(self.spark, path)]
+        paths = self._folders_of(days)
         if not paths:
             return empty_table(self.spark, STORED_FIELDS)
         reader = self.spark.read.schema(ddl(STORED_FIELDS)).options(basePath=self.path, maxStringLen=2**31 - 1)
@@ -61,10 +65,9 @@ class RawLake:
     def _folders_of(self, days: list[date] | None) -> list[str]:
         """Naming the months spares Spark the listing of all the others."""
         if days is None:
-            return [self.path]
-        months = sorted({f"year={day.year:04d}/month={day.month:02d}" for day in days})
-        sources = [name for name in folders.child_names(self.spark, self.path) if name.startswith("source=")]
-        return [f"{self.path}/{source}/{month}" for source in sources for month in months]
+            return [self.path] if folders.exists(self.spark, self.path) else []
+        months = {f"year={day.year:04d}/month={day.month:02d}" for day in days}
+        return layout.period_folders(self.spark, self.path, sorted(months))
 
     def folder_summary(self) -> DataFrame:
         """What each folder holds."""

@@ -48,7 +48,7 @@ def scanned_key(spark: SparkSession, root: str) -> Column:
     return unescape(unescape(F.substr(without_scheme, F.lit(len(prefix) + 2))))
 
 
-def scan_whole_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+def scan_whole_files(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
     """A Spark scan with one row of ``length`` and ``content`` per non-empty, visible file.
 
     It opens a file far more cheaply than the text reader's ``wholetext`` mode does.
@@ -91,9 +91,13 @@ def with_bodies(objects: DataFrame, root: str) -> DataFrame:
     return _spread(objects).mapInArrow(partial(_read_files, folders.qualified(objects.sparkSession, root)), schema)
 
 
-def read_objects(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root``, empty and hidden ones included, in the shape of the ``lake_files`` table."""
-    return with_bodies(list_objects(spark, root), root)
+def read_objects(spark: SparkSession, root: str, wanted: Column | None = None) -> DataFrame:
+    """The files under ``root``, empty and hidden ones included, in the shape of the ``lake_files`` table.
+
+    Spark cannot push a filter into the reading, so give it as ``wanted``, a condition on ``object_key``.
+    """
+    listed = list_objects(spark, root)
+    return with_bodies(listed if wanted is None else listed.where(wanted), root)
 
 
 def _spread(paths: DataFrame) -> DataFrame:

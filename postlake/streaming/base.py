@@ -18,7 +18,11 @@ NO_FILE_IS_TOO_OLD = {"maxFileAge": "36500d"}
 
 
 class Stream(ABC):
-    """A restartable streaming job that keeps its checkpoint and tables under ``root``."""
+    """A restartable streaming job that keeps its checkpoint and tables under ``root``.
+
+    The tables know batches by the checkpoint's numbers. To start afresh, take a new ``root``;
+    with only the checkpoint gone, new batches would be mistaken for replays.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = apply_defaults(spark)

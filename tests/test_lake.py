@@ -169,6 +169,21 @@ def test_large_files_are_numbered_across_splits(spark, folder):
     ]
 
 
+def test_reading_one_period(spark, folder):
+    bodies = {key("a"): "1", key("b", "reddit"): "2", key("c", day="06"): "3", key("d", "bluesky", "06"): "4"}
+    restore_extraction_files(lake_files(spark, bodies), folder)
+    assert tuples(read_lines(spark, folder, period="year=2026/month=01/day=05"), "line") == [("1",), ("2",)]
+
+
+def test_jobs_on_a_real_folder_leave_bulk_files_and_tables_alone(spark, folder):
+    restore_extraction_files(lake_files(spark, {key("a"): f"{line()}\nbad"}), folder)
+    RawLake(spark, folder).append(table(spark, "fetched_posts", [{}]))
+    assert tuples(jobs.lake_compaction(spark, folder, folder, lake=folder), "files_before", "line_count") == [(1, 2)]
+    assert tuples(jobs.lake_file_audit(spark, folder, lake=folder), "object_key") == [(key("a"),)]
+    assert tuples(jobs.lake_read_files(spark, folder, lake=folder), "pos") == [(1,)]
+    assert tuples(jobs.lake_invalid_lines(spark, folder, lake=folder), "pos") == [(2,)]
+
+
 def test_a_missing_lake_has_no_lines(spark, folder):
     assert read_lines(spark, folder).isEmpty()
 
