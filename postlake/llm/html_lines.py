@@ -35,6 +35,8 @@ _SIDE_WORDS = frozenset("aside complementary header menu modal nav rail search s
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _DESCRIPTIVE_CLASS = re.compile(r"(?:^|[-_])(?:has|with|no|is|tag|category)[-_]", re.IGNORECASE)
 _CLASS_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
+_MAX_INLINE_DEPTH = 64
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -46,17 +48,23 @@ class Element:
     parent: "Element | None" = None
     box: "Element | None" = None
     block: "Element | None" = None
+    link: "Element | None" = None
     style_path: int = 0
     depth: int = 0
     first_line: int = 0
     end_line: int = 1 << 62
-    is_box: bool = False
+    labelled: bool = False
     furniture: bool = False
     aside: bool = False
     holds_content: bool = False
-    in_link: bool = False
     in_main: bool = False
 
+    @property
+    def text_box(self) -> "Element":
+        """The box of the text that lies loose in this block. A plain ``div`` counts as a mere paragraph."""
+        is_box = self.tag in _LAYOUT and (self.labelled or self.tag != "div") and self.box.tag != "article"
+        return self if is_box else self.box
+
 
 class Line(NamedTuple):
     number: int
@@ -89,10 +97,21 @@ class _LineReader(HTMLParser):
         for number, parts in enumerate(self._lines):
             shown = [(text, element) for text, element in parts if not element.aside]
             if words := "".join(text for text, _ in shown).split():
-                links = [len(" ".join(text.split())) for text, element in shown if element.in_link]
-                lines.append(Line(number, " ".join(words), len(links), sum(links), shown[0][1].block))
+                links = {element.link for _, element in shown} - {None}
+                link_chars = sum(len(" ".join(text.split())) for text, element in shown if element.link)
+                lines.append(Line(number, " ".join(words), len(links), link_chars, shown[0][1].block))
         return lines
 
+    def close(self) -> None:
+        """A page that is cut off inside a tag or comment ends before it."""
+        if _MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
+        super().close()
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers read ``<![...>`` as a comment, where the base class may raise."""
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data: str) -> None:
         if not self._open[-1].furniture:
             self._lines[-1].append((data, self._open[-1]))
@@ -118,7 +137,8 @@ class _LineReader(HTMLParser):
             if tag in ("p", "br"):
                 self._break_line()
             return
-        floor = 0 if tag in _BLOCKS or tag in _NOT_CONTENT else self._open[-1].block.depth
+        inline_floor = max(self._open[-1].block.depth, len(self._open) - _MAX_INLINE_DEPTH)
+        floor = 0 if tag in _BLOCKS or tag in _NOT_CONTENT else inline_floor
         for depth in range(len(self._open) - 1, floor, -1):
             if self._open[depth].tag == tag:
                 return self._close_from(depth)
@@ -152,13 +172,13 @@ def _child(parent: Element, tag: str, attrs: dict[str, str | None]) -> Element:
         parent,
         box=parent if parent.tag in _LAYOUT and parent.box.tag != "article" else parent.box,
         style_path=hash((parent.style_path, tag, attrs.get("class"), (attrs.get("id") or "").rstrip("0123456789"))),
-        is_box=tag in _LAYOUT and (tag != "div" or "class" in attrs or "id" in attrs),
+        labelled="class" in attrs or "id" in attrs,
         furniture=bool(parent.furniture or tag in _NOT_CONTENT or hidden or is_page_header or words & _FURNITURE_WORDS),
         aside=tag in ("form", "header") or not words.isdisjoint(_SIDE_WORDS),
-        in_link=parent.in_link or (tag == "a" and "href" in attrs),
         in_main=parent.in_main or tag in ("article", "main") or attrs.get("role") == "main",
     )
     element.block = element if tag in _BLOCKS else parent.block
+    element.link = element if tag == "a" and "href" in attrs else parent.link
     return element
 
 

@@ -20,6 +20,7 @@ from postlake.llm.html_lines import Element, Line, page_lines
 
 # How many times its length a stretch counts for if it has the headline, and again if it lies in the main element.
 _HINT_WEIGHT = 4
+_LINK_SHARE = 0.6
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge_chars: int = 80) -> DataFrame:
@@ -80,21 +81,20 @@ def main_text(html: str, window: int = 3, surge_chars: int = 80) -> str:
 
 
 def _continues(lead: Stretch, stretch: Stretch, surge: int) -> bool:
-    if stretch.box is lead.box:
-        return True
+    """A stretch in a like box, or in one inside that of the lead, must surge unless its markup vouches for it."""
+    box, surges = stretch.box, stretch.peak >= surge
     inside = lead.box.tag not in ("", "body") and lead.box.first_line <= stretch.lines[0].number < lead.box.end_line
-    alike = lead.box.tag != "article" and stretch.box.style_path == lead.box.style_path
-    return (inside or alike) and stretch.peak >= surge
+    alike = lead.box.tag != "article" and box.style_path == lead.box.style_path
+    return box is lead.box or (alike and (surges or box.labelled)) or (inside and (surges or box.tag != "div"))
 
 
 def _box(line: Line) -> Element:
-    """An article is one box. Elsewhere, text that lies loose in a labelled layout element is a box of its own."""
-    block = line.block
-    return block if block.is_box and block.box.tag != "article" else block.box
+    return line.block.text_box
 
 
 def _is_link(line: Line) -> bool:
-    return line.link_chars > 0.7 * len(line.text) and line.block.tag != "h1"
+    is_prose = line.block.tag == "h1" or (line.block.tag == "p" and _box(line).tag == "article")
+    return line.link_chars > _LINK_SHARE * len(line.text) and not is_prose
 
 
 def _length(line: Line | None) -> int:
