@@ -70,12 +70,18 @@ def _with_levels(hosts: DataFrame) -> DataFrame:
 
 
 def _correlation(children: DataFrame, parent: str) -> float:
-    """How much more siblings differ than sampling explains, pooled over all parents."""
-    families = children.where("n > 0").groupBy(parent).agg(
-        F.expr("sum(bad * bad / n) - sum(bad) * sum(bad) / sum(n) AS scatter"),
-        F.expr("sum(bad) / sum(n) * (1 - sum(bad) / sum(n)) AS variance"),
-        F.expr("count(*) - 1 AS freedom"),
-        F.expr("sum(n) - sum(n * n) / sum(n) AS size"),
+    """How much more siblings differ than sampling explains, pooled over all parents (Kleinman, 1973).
+
+    The weights level off with a child's size, so one huge child does not decide the estimate.
+    """
+    weighted = children.where("n > 0").selectExpr(
+        parent, "n", "bad / n AS rate", f"n / (1 + {_DEFAULT_CORRELATION} * (n - 1)) AS w"
+    )
+    families = weighted.groupBy(parent).agg(
+        F.expr("sum(w * rate * rate) - pow(sum(w * rate), 2) / sum(w) AS scatter"),
+        F.expr("sum(w * rate) * sum(w * (1 - rate)) / pow(sum(w), 2) AS variance"),
+        F.expr("sum(w / n) - sum(w * w / n) / sum(w) AS freedom"),
+        F.expr("sum(w) - sum(w * w) / sum(w) AS size"),
     )
     excess, capacity = families.selectExpr(
         "sum(scatter - variance * freedom)", "sum(variance * greatest(size - freedom, 0))"
