@@ -9,12 +9,12 @@ import json
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.llm.arrays import Ragged, map_slices, offsets_of, to_objects
 from postlake.llm.frames import whole_text
-from postlake.llm.tokenizing import TOKEN, TextEncoder, byte_alphabet, is_plain_byte_bpe, ship_tokenizer
+from postlake.llm.tokenizing import TOKEN, ShippedTokenizer, TextEncoder, byte_alphabet, is_plain_byte_bpe
 
 _NO_MERGE = np.iinfo(np.int32).max
 
@@ -25,14 +25,8 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     A special token that is spelled out in a text gets its own id, as it does there. Null and empty texts
     have no ids. Rows are independent of each other and nothing is shuffled.
     """
-    tokenizer = ship_tokenizer(docs.sparkSession, tokenizer_path)
-    _require_plain_bpe(json.loads(tokenizer.value))
-
-    def prepare() -> TextEncoder:
-        settings = json.loads(tokenizer.value)
-        return TextEncoder(settings, MergeTable(settings).merge_runs)
-
-    return docs.withColumn("token_ids", map_slices(whole_text(), prepare, "binary"))
+    tokenizer = _plain_bpe(docs.sparkSession, tokenizer_path)
+    return docs.withColumn("token_ids", map_slices(whole_text(), lambda: tokenizer.prepared(numpy_encoder), "binary"))
 
 
 def decode(rows: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -40,15 +34,20 @@ def decode(rows: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
 
     Null gives the empty text, unknown ids are skipped, and bytes that form no character become U+FFFD.
     """
-    tokenizer = ship_tokenizer(rows.sparkSession, tokenizer_path)
-    _require_plain_bpe(json.loads(tokenizer.value))
-    ids = F.coalesce("token_ids", F.lit(b""))
-    return rows.withColumn("decoded", map_slices(ids, lambda: Decoder(json.loads(tokenizer.value)), "string"))
+    tokenizer, ids = _plain_bpe(rows.sparkSession, tokenizer_path), F.coalesce("token_ids", F.lit(b""))
+    return rows.withColumn("decoded", map_slices(ids, lambda: tokenizer.prepared(Decoder), "string"))
 
 
-def _require_plain_bpe(settings: dict) -> None:
-    if not is_plain_byte_bpe(settings):
+def _plain_bpe(spark: SparkSession, path: str | None) -> ShippedTokenizer:
+    tokenizer = ShippedTokenizer(spark, path)
+    if not is_plain_byte_bpe(tokenizer.settings()):
         raise ValueError("Only byte-level BPE without a normalizer, a prefix space or dropout is supported.")
+    return tokenizer
+
+
+def numpy_encoder(tokenizer_json: str) -> TextEncoder:
+    settings = json.loads(tokenizer_json)
+    return TextEncoder(settings, MergeTable(settings).merge_runs)
 
 
 class MergeTable:
@@ -110,7 +109,8 @@ def _without_overlaps(at: np.ndarray) -> np.ndarray:
 class Decoder:
     """Turns token ids back into texts by gathering their bytes."""
 
-    def __init__(self, settings: dict):
+    def __init__(self, tokenizer_json: str):
+        settings = json.loads(tokenizer_json)
         to_bytes = {ord(char): byte for byte, char in enumerate(byte_alphabet())}
         added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
         spelled = added | {

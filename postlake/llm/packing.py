@@ -8,20 +8,19 @@ partitions are merged in small groups, and they are the only rows that are shuff
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import partial
 from itertools import batched, count
 from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from postlake.llm.frames import whole_text
-from postlake.llm.tokenizing import TOKEN, encoded_documents, ship_tokenizer
+from postlake.llm.tokenizing import TOKEN, ShippedTokenizer, encoded_documents
 from postlake.storage.workspace import stage
 
 _PIECE = pa.struct(dict.fromkeys(["doc_id", "start", "length", "doc_tokens", "offset"], pa.int64()))
@@ -57,15 +56,20 @@ def pack_sequences(
     """
     if length < 1 or open_windows < 1 or max_gap < 0:
         raise ValueError("length and open_windows must be positive, and max_gap must not be negative.")
-    tokenizer = ship_tokenizer(docs.sparkSession, tokenizer_path)
-    pack = partial(_pack_partition, tokenizer, end_id, length, open_windows, max_gap)
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    windows = stage(texts.mapInArrow(pack, from_arrow_schema(_WINDOW)))
+    tokenizer = ShippedTokenizer(docs.sparkSession, tokenizer_path)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequence_ids = count(TaskContext.get().partitionId() << _PARTITION_SHIFT)
+        documents = (Piece(doc_id, 0, len(ids), ids) for doc_id, ids in encoded_documents(tokenizer, end_id, batches))
+        for emitted in batched(best_fit(documents, sequence_ids, length, open_windows, max_gap), _WINDOWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist([window.to_row() for window in emitted], _WINDOW)
 
     def merge(leftovers: pa.Table) -> pa.Table:
         reopened = [Window.from_row(row, length) for row in leftovers.sort_by("sequence_id").to_pylist()]
         return pa.Table.from_pylist([window.to_row() for window in merge_windows(reopened, length, max_gap)], _WINDOW)
 
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    windows = stage(texts.mapInArrow(pack, from_arrow_schema(_WINDOW)))
     is_leftover = F.col("n_tokens") < length - max_gap
     group = F.expr(f"shiftright(sequence_id, {_PARTITION_SHIFT}) div {_PARTITIONS_PER_MERGE}")
     merged = windows.where(is_leftover).groupBy(group).applyInArrow(merge, windows.schema)
@@ -164,13 +168,3 @@ def merge_windows(windows: list[Window], length: int, max_gap: int) -> Iterator[
         while windows and windows[0].room <= max_gap:
             yield windows.pop(0)
     yield from windows
-
-
-def _pack_partition(
-    tokenizer: Broadcast, end_id: int, length: int, open_windows: int, max_gap: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    sequence_ids = count(TaskContext.get().partitionId() << _PARTITION_SHIFT)
-    documents = (Piece(doc_id, 0, len(ids), ids) for doc_id, ids in encoded_documents(tokenizer, end_id, batches))
-    windows = best_fit(documents, sequence_ids, length, open_windows, max_gap)
-    for emitted in batched(windows, _WINDOWS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist([window.to_row() for window in emitted], _WINDOW)

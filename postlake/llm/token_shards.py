@@ -12,13 +12,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.llm.arrays import Ragged, offsets_of, to_objects
 from postlake.llm.frames import whole_text
-from postlake.llm.tokenizing import TOKEN, encoded_documents, ship_tokenizer
+from postlake.llm.tokenizing import TOKEN, ShippedTokenizer, encoded_documents
 from postlake.llm.wavelet import BitPlane, WaveletMatrix
 from postlake.operators.ordered import with_running
 from postlake.storage import folders
@@ -77,7 +77,8 @@ class TokenShards:
         texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         order = ["doc_id", F.xxhash64("text")]
         ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-        write = partial(_write_shards, self._root, ship_tokenizer(self._spark, tokenizer_path), end_id, shard_tokens)
+        tokenizer = ShippedTokenizer(self._spark, tokenizer_path)
+        write = partial(_write_shards, self._root, tokenizer, end_id, shard_tokens)
         with scratch_scope():
             files = stage(ordered.mapInArrow(write, "file string, n_docs bigint, n_tokens bigint, part bigint"))
             tokens_before = {"start": (F.sum, F.col("n_tokens"))}
@@ -160,7 +161,7 @@ def _cut_shards(documents: Iterator[tuple[int | None, np.ndarray]], shard_tokens
 
 
 def _write_shards(
-    root: str, tokenizer: Broadcast, end_id: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]
+    root: str, tokenizer: ShippedTokenizer, end_id: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A task that is run again writes the same bytes under the same names."""
     store, part = FileStore(root), TaskContext.get().partitionId()

@@ -1,4 +1,4 @@
-"""Encoding texts with byte-level BPE, merging each frequent word only once per task.
+"""Encoding texts with byte-level BPE, merging each frequent word only once per worker.
 
 Such a tokenizer splits a text into *runs* of letters, digits, signs or white space, and merges bytes
 only within a run. Texts are cut here into *words*, at places where a run surely ends, so the ids of a
@@ -19,18 +19,16 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from postlake.llm.arrays import ArrayFunction, Ragged, slices, to_objects
+from postlake.llm.word_memo import WordMemo
 
 TOKEN = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_MEMO_WORDS = 500_000
-_MEMO_BYTES = 16 << 20
 _RUNS_PER_CALL = 64
 # UTF-8 has no such byte, so no merge reaches across it.
 _BARRIER = b"\xff"
@@ -39,12 +37,24 @@ _BARRIER = b"\xff"
 RunMerger = Callable[[pa.Array], Ragged]
 
 
-def ship_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
-    """Send a ``tokenizer.json`` from this machine to the executors; by default the one in ``$TOKENIZER_DIR``."""
-    if path is None and "TOKENIZER_DIR" not in os.environ:
-        raise ValueError("Give the path of a tokenizer file, or set TOKENIZER_DIR.")
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
+class ShippedTokenizer:
+    """A ``tokenizer.json`` sent from this machine to the executors; by default the one in ``$TOKENIZER_DIR``."""
+
+    def __init__(self, spark: SparkSession, path: str | None):
+        if path is None and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError("Give the path of a tokenizer file, or set TOKENIZER_DIR.")
+        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+        self._shipped = spark.sparkContext.broadcast({"json": file.read_text(encoding="utf-8")})
+
+    def settings(self) -> dict:
+        return json.loads(self._shipped.value["json"])
+
+    def prepared(self, prepare: Callable[[str], ArrayFunction]) -> ArrayFunction:
+        """What ``prepare`` makes of the file. It stays with the worker's copy of the broadcast, from task to task."""
+        held = self._shipped.value
+        if "prepared" not in held:
+            held["prepared"] = prepare(held["json"])
+        return held["prepared"]
 
 
 def byte_alphabet() -> str:
@@ -81,39 +91,33 @@ class TextEncoder:
         self._added = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._is_letter = _byte_set(string.ascii_letters)
-        self._is_sign = _byte_set(set(string.punctuation) - set("".join(self._added)))
-        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        signs = set(string.punctuation) - set("".join(self._added))
+        self._is_sign = np.isin(np.arange(256), [*map(ord, signs)])
+        self._memo = WordMemo(self._encode_distinct)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, text_starts = Ragged.from_binary(texts)
         word_starts = self._word_starts(data, text_starts)
-        words = Ragged(data, word_starts).to_binary().dictionary_encode()
-        ids = self._recall_or_encode(words.dictionary.cast(pa.string())).take(words.indices)
+        ids = self._memo(Ragged(data, word_starts))
         return Ragged.from_binary(ids).joined(np.searchsorted(word_starts, text_starts)).to_binary()
 
-    def _recall_or_encode(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. New ones are remembered until the memo is full."""
-        place = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(place < 0)
-        one_run = pc.match_substring_regex(words.take(new), r"\A ?\pL+\z").to_numpy(zero_copy_only=False)
-        plain, mixed = words.take(new[one_run]), words.take(new[~one_run])
-        place[np.concatenate([new[one_run], new[~one_run]])] = len(self._known_words) + np.arange(len(new))
-        encoded = [self._merge_runs(plain).to_binary(), self._split_and_merge(mixed).to_binary()]
-        ids = pa.concat_arrays([self._known_ids, *encoded])
-        if len(ids) <= _MEMO_WORDS and ids.nbytes <= _MEMO_BYTES:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, plain, mixed]), ids
-        return ids.take(place)
+    def _encode_distinct(self, words: pa.Array) -> pa.Array:
+        words = words.cast(pa.string())
+        one_run = pc.match_substring_regex(words, r"\A ?\pL+\z").to_numpy(zero_copy_only=False)
+        encoded = [self._merge_runs(words.filter(one_run)), self._split_and_merge(words.filter(~one_run))]
+        place = np.where(one_run, one_run.cumsum(), one_run.sum() + (~one_run).cumsum()) - 1
+        return pa.concat_arrays([part.to_binary() for part in encoded]).take(place)
 
     def _word_starts(self, data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
         """Cut before white space that follows none, after such a line feed, and between a letter and a sign."""
-        cut, letter = np.zeros(len(data) + 1, bool), self._is_letter.take(data)
+        cut, letter = np.zeros(len(data) + 1, bool), (data | 0x20) - ord("a") < 26
         cut[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
         # White space beyond ASCII is two bytes that start with C2, or three that start with E1 to E3.
         cut[2:-1] &= data[:-2] != 0xC2
         cut[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
         cut[1:-1] |= cut[:-2] & (data[:-1] == 0x0A) & letter[1:]
-        cut[1:-1] |= letter[:-1] & self._is_sign.take(data[1:])
+        after_letters = np.flatnonzero(letter[:-1] & ~letter[1:] & ~cut[1:-1]) + 1
+        cut[after_letters] = self._is_sign[data[after_letters]]
         cut[text_starts] = True
         return np.flatnonzero(cut)
 
@@ -133,17 +137,13 @@ class TextEncoder:
         return merged.joined(word_ends)
 
 
-def _byte_set(chars: str | set[str]) -> np.ndarray:
-    return np.isin(np.arange(256), [*map(ord, chars)])
-
-
 def encoded_documents(
-    tokenizer: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]
+    tokenizer: ShippedTokenizer, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[int | None, np.ndarray]]:
     """The ``doc_id`` of each row of a task, with the ids of its ``text`` followed by ``end_id``."""
-    encode, end = None, np.array(end_id, TOKEN).tobytes()
+    end = np.array(end_id, TOKEN).tobytes()
     for batch in batches:
-        encode = encode or library_encoder(tokenizer.value)
+        encode = tokenizer.prepared(library_encoder)
         for part in slices(batch["text"]):
             for doc_id, ids in zip(batch["doc_id"][part].to_pylist(), to_objects(encode(batch["text"][part]))):
                 yield doc_id, np.frombuffer(ids + end, TOKEN)
