@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from postlake.ledger.events import JOB_KINDS, TASK_KINDS, job_changes, rejected_events, task_changes
 from postlake.ledger.outcomes import closed_jobs
-from postlake.operators.joins import lookup
 from postlake.schemas import COMPLETED, RUNNING, SOURCES, TABLES, TASK_KEY, TOTAL_OF_COUNT
 from postlake.storage.stored_table import StoredTable
 from postlake.storage.workspace import checkpoint
@@ -19,7 +18,9 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, root: str):
         self.job_table = StoredTable(spark, f"{root}/extraction_jobs", JOB_FIELDS, ["job_id"])
-        self.task_table = StoredTable(spark, f"{root}/extraction_job_tasks", TASK_FIELDS, TASK_KEY)
+        self.task_table = StoredTable(
+            spark, f"{root}/extraction_job_tasks", TASK_FIELDS, TASK_KEY, bucket_by=["job_id"]
+        )
         self.rejected_table = StoredTable(spark, f"{root}/rejected_events", TABLES["ledger_events"], ["seq"])
 
     def setup(self) -> None:
@@ -50,8 +51,8 @@ class Ledger:
         )
         self.job_table.upsert(opened)
 
-    def start_tasks(self, tasks: DataFrame) -> None:
-        """Record tasks as running under their ``extraction_name``.
+    def start_tasks(self, tasks: DataFrame) -> DataFrame:
+        """Record tasks as running under their ``extraction_name``, and return their rows.
 
         A restart clears the counts, end time and error, and adds one to the task's ``starts``.
         """
@@ -63,35 +64,43 @@ class Ledger:
             "starts": F.expr("zeroifnull(starts) + 1"),
             **dict.fromkeys(TOTAL_OF_COUNT, F.lit(0)),
         }
-        self.task_table.upsert(opened.withColumns(fresh))
+        return self.task_table.upsert(opened.withColumns(fresh))
+
+    def finish_tasks(self, results: DataFrame, running: DataFrame | None = None) -> None:
+        """Write each result's status, counts and error onto its task. An unknown task changes nothing.
 
-    def finish_tasks(self, results: DataFrame) -> None:
-        """Write each result's status, counts and error onto its task. An unknown task changes nothing."""
+        A caller that has the ``running`` rows from ``start_tasks`` spares the ledger a reading.
+        """
         outcome = ["status", *TOTAL_OF_COUNT, "error_message"]
-        closed = self.task_table.read().drop(*outcome).join(results.select(*TASK_KEY, *outcome), TASK_KEY)
+        running = self.task_table.around(results) if running is None else running
+        closed = running.drop(*outcome).join(results.select(*TASK_KEY, *outcome), TASK_KEY)
         self.task_table.upsert(closed.withColumn("finished_at", F.current_timestamp()))
 
     def close_open_jobs(self, among: DataFrame | None = None, tasks_per_keyword: int = len(SOURCES)) -> DataFrame:
         """Close the running jobs, or those ``among`` some job ids, from their tasks. Returns what was closed."""
-        running = self.job_table.read().where(f"status = '{RUNNING}'")
-        if among is not None:
-            running = running.join(among, "job_id", "left_semi")
-        closed = checkpoint(closed_jobs(running, self.tasks(), tasks_per_keyword))
+        jobs = self.job_table.read() if among is None else self.job_table.matching(among)
+        running = jobs.where(f"status = '{RUNNING}'")
+        closed = checkpoint(closed_jobs(running, self.task_table.around(running), tasks_per_keyword))
         self.job_table.upsert(closed)
         return closed.drop("last_seq")
 
     def merge_task_events(self, events: DataFrame) -> DataFrame:
         """Apply task starts and finishes. Returns the rejected events, which are stored as well."""
-        self.task_table.upsert(task_changes(self.task_table.read(), events))
+        self.task_table.upsert(task_changes(self.task_table.around(events), events))
         return self.rejected_table.upsert(rejected_events(events, *TASK_KINDS))
 
     def merge_job_events(self, events: DataFrame) -> DataFrame:
         """Apply job starts and finishes. Returns the rejected events, which are stored as well."""
-        self.job_table.upsert(job_changes(self.job_table.read(), events))
+        self.job_table.upsert(job_changes(self.job_table.around(events), events))
         return self.rejected_table.upsert(rejected_events(events, *JOB_KINDS))
 
-    def purge(self, requests: DataFrame) -> None:
-        """Delete the requested ``job_id``s. Tasks go first, so a stop midway leaves none without its job."""
+    def purge(self, requests: DataFrame, erase: bool = False) -> None:
+        """Delete the requested ``job_id``s. Tasks go first, so a stop midway leaves none without its job.
+
+        With ``erase`` their rows also leave the tables' earlier versions, which no query may still be reading.
+        """
         job_ids = requests.select("job_id").distinct()
-        for table in (self.task_table, self.job_table):
-            table.replace(lookup(table.read(), job_ids, ["job_id"], "left_anti"))
+        for table in filter(StoredTable.exists, (self.rejected_table, self.task_table, self.job_table)):
+            table.delete(job_ids)
+            if erase:
+                table.erase(job_ids)

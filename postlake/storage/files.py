@@ -2,13 +2,16 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterable
+import zlib
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.fs as pafs
 
 BUFFER_BYTES = 1 << 18
 
+_BYTES_PER_CHECKSUM = 512
+
 
 class FileStore:
     """The files under one folder, by their keys. ``root`` is a path with a scheme, as ``folders.qualified`` gives."""
@@ -47,3 +50,22 @@ class FileStore:
         except Exception:
             self._files.delete_file(draft)
             raise
+
+    def rewrite(self, key: str, chunks: Iterable[bytes | pa.Buffer]) -> None:
+        """Like ``write``, for a file that Spark may have written with a checksum file beside it.
+
+        Hadoop ignores an empty checksum file, so the data stays readable wherever this stops.
+        """
+        folder, name = posixpath.split(key)
+        checksums = posixpath.join(folder, f".{name}.crc")
+        if not self._files.get_file_info(self._path(checksums)).is_file:
+            return self.write(key, chunks)
+        self.write(checksums, [])
+        self.write(key, chunks)
+        self.write(checksums, self._checksums(key))
+
+    def _checksums(self, key: str) -> Iterator[bytes]:
+        yield b"crc\0" + _BYTES_PER_CHECKSUM.to_bytes(4)
+        with pa.BufferedInputStream(self.open(key), BUFFER_BYTES) as stream:
+            while block := stream.read(_BYTES_PER_CHECKSUM):
+                yield zlib.crc32(block).to_bytes(4)

@@ -1,5 +1,7 @@
 """Looking at folders through Spark's own file systems, so any path that Spark can read works."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -28,10 +30,25 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def qualified_uri(spark: SparkSession, path: str) -> str:
-    """Like ``qualified``, but encoded as Spark reports it in ``_metadata.file_path``."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a path."""
+    file_system, location = resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if it is missing."""
+    file_system, location = resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
     file_system, location = resolve(spark, path)
-    return file_system.makeQualified(location).toUri().toString()
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
 
 
 def touch(spark: SparkSession, path: str) -> None:

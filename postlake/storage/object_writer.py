@@ -1,0 +1,139 @@
+"""Files with exact names, written and rewritten on the executors; Spark's writers choose their own.
+
+A file takes the place of an earlier one only when it is complete, so retried tasks and repeated runs
+leave the same files. Contents are streamed, never held whole, and no file is ever removed.
+"""
+
+import hashlib
+import io
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import batched, groupby, pairwise
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from postlake.storage import folders
+from postlake.storage.files import BUFFER_BYTES, FileStore
+from postlake.storage.objects import whole_lines
+from postlake.storage.workspace import stage
+
+_FILES_PER_BATCH = 1000
+_WRITTEN = pa.schema({"object_key": pa.string(), "line_count": pa.int64(), "write_error": pa.string()})
+
+# Opens the folder that files go to.
+Storage = Callable[[str], FileStore]
+
+# From an open file and the rows that describe what must leave it, to its new contents.
+Remover = Callable[[pa.NativeFile, Iterator[pa.RecordBatch]], Iterable[bytes | pa.Buffer]]
+
+
+def write_objects(
+    pieces: DataFrame,
+    root: str,
+    order: list[str],
+    parts_root: str | None = None,
+    storage: Storage = FileStore,
+    isolate_errors: bool = False,
+) -> DataFrame:
+    """Write the ``text`` pieces of each ``object_key``, in ``order``, as one UTF-8 file under ``root``.
+
+    With a ``parts_root``, a piece may instead name in ``part`` a file there, whose bytes are copied after
+    the texts. A key whose only piece is null gets an empty file. Returns each file's ``line_count``. With
+    ``isolate_errors``, a file that cannot be stored gets a ``write_error`` instead and stops no other.
+    """
+    arranged = pieces.repartition("object_key").sortWithinPartitions("object_key", *order)
+    contents = arranged.selectExpr("object_key", "binary(text)", "part" if parts_root else "string(NULL) AS part")
+    root, parts_root = (folders.qualified(pieces.sparkSession, path) for path in (root, parts_root or root))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        write_file = partial(_write_file, storage(root), FileStore(parts_root), isolate_errors)
+        for reports in batched((write_file(key, rows) for key, rows in _by_file(batches)), _FILES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(reports), _WRITTEN)
+
+    return stage(contents.mapInArrow(write, "object_key string, line_count bigint, write_error string"))
+
+
+def rewrite_objects(unwanted: DataFrame, root: str, order: list[str], remove: Remover) -> int:
+    """Rewrite the files that ``unwanted`` names by ``object_key``, and no others. Returns their number."""
+    arranged = unwanted.repartition("object_key").sortWithinPartitions("object_key", *order)
+    root = folders.qualified(unwanted.sparkSession, root)
+
+    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store = FileStore(root)
+        for key, rows in _by_file(batches):
+            with store.open(key) as file:
+                store.rewrite(key, remove(file, rows))
+            yield pa.record_batch({"object_key": [key]})
+
+    return arranged.mapInArrow(rewrite, "object_key string").count()
+
+
+def line_digest() -> Column:
+    return F.sha2("line", 256).alias("digest")
+
+
+def drop_lines(unwanted: DataFrame, root: str) -> int:
+    """Take lines out of their files. Each is given by ``object_key``, its number ``pos`` and its ``digest``.
+
+    Lines are recognized by their digests, in order, so a task that is run again on a file that it has
+    already rewritten takes nothing more. ``unwanted`` must be stored rows, not a reading of those files.
+    """
+    return rewrite_objects(unwanted.select("object_key", "pos", "digest"), root, ["pos"], _without_lines)
+
+
+def _without_lines(file: pa.NativeFile, unwanted: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+    digests = (digest for rows in unwanted for digest in rows["digest"].to_pylist())
+    next_digest = next(digests)
+    for block in whole_lines(file, 0, file.size()):
+        kept = []
+        for line in io.BytesIO(block) if next_digest else [block]:
+            as_read = line.removesuffix(b"\n").decode(errors="replace").encode()
+            if next_digest and hashlib.sha256(as_read).hexdigest() == next_digest:
+                next_digest = next(digests, None)
+            else:
+                kept.append(line)
+        yield b"".join(kept)
+
+
+def _by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[pa.RecordBatch]]]:
+    """Each ``object_key`` of sorted batches, with the slices that hold its rows."""
+
+    def runs() -> Iterator[tuple[str, pa.RecordBatch]]:
+        for batch in batches:
+            keys = pc.run_end_encode(batch["object_key"])
+            for key, (start, end) in zip(keys.values.to_pylist(), pairwise([0, *keys.run_ends.to_pylist()])):
+                yield key, batch[start:end]
+
+    return ((key, map(itemgetter(1), parts)) for key, parts in groupby(runs(), itemgetter(0)))
+
+
+def _write_file(
+    store: FileStore, parts: FileStore, isolate_errors: bool, key: str, pieces: Iterator[pa.RecordBatch]
+) -> dict:
+    report = {"object_key": key, "line_count": 0}
+
+    def counted() -> Iterator[bytes]:
+        for chunk in _chunks(parts, pieces):
+            report["line_count"] += chunk.count(b"\n")
+            yield chunk
+
+    try:
+        store.write(key, counted())
+    except Exception as error:
+        if not isolate_errors:
+            raise
+        return {"object_key": key, "write_error": str(error) or type(error).__name__}
+    return report
+
+
+def _chunks(parts: FileStore, pieces: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+    for rows in pieces:
+        texts = rows["text"].drop_null()
+        yield pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), pa.scalar(b"", texts.type))[0].as_py()
+        for part in rows["part"].drop_null().to_pylist():
+            with parts.open(part) as file:
+                yield from iter(partial(file.read, BUFFER_BYTES), b"")

@@ -1,30 +1,35 @@
-"""Files with exact names, written, listed and read on the executors.
+"""Files with exact names, listed and read on the executors.
 
-Spark's writers choose their own file names, and its readers pass over empty and hidden files. The
-one-file-per-task lake needs both, so these functions use Arrow's file systems inside Spark tasks.
+Spark's readers pass over empty files and those whose names begin with ``_`` or ``.``, and they index every
+file in one process. A lake of named files can afford neither, so these functions work inside tasks.
 """
 
 import posixpath
-import uuid
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import batched, groupby
-from operator import itemgetter
+from itertools import batched
 
 import pyarrow as pa
-import pyarrow.fs as pafs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from postlake.functions.text import form_encode
 from postlake.storage import folders
-from postlake.storage.workspace import checkpoint, stage
+from postlake.storage.files import BUFFER_BYTES, FileStore
+from postlake.storage.workspace import stage
+from postlake.tables import small_table
 
-_LISTED = "object_key string, modified_at timestamp, is_folder boolean"
-_BODY_BATCH_BYTES = 32 << 20
-_BUFFER_BYTES = 1 << 18
-_FILES_PER_BATCH = 1000
+SPLIT_BYTES = 256 << 20
+
+_BLOCK_BYTES = 4 << 20
+_OPEN_COST_BYTES = 128 << 10
+_FOLDERS_PER_TASK = 512
+_ENTRIES_PER_BATCH = 10_000
+
+_ENTRY = pa.schema({"object_key": pa.string(), "size": pa.int64(), "is_folder": pa.bool_()})
+_BLOCK = pa.schema({"object_key": pa.string(), "lines_before": pa.int64(), "body": pa.binary()})
 
 
 def escape_name(name: Column | str) -> Column:
@@ -38,143 +43,139 @@ def unescape(path: Column | str) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
 
 
-def scanned_key(spark: SparkSession, root: str) -> Column:
-    """The key, relative to ``root``, of the file that a row of a Spark file scan came from.
-
-    It is decoded twice: Spark reports paths as URIs, and the name on disk may come from ``escape_name``.
-    """
-    prefix = folders.qualified_uri(spark, root).partition(":")[2].strip("/")
-    without_scheme = F.regexp_replace("_metadata.file_path", r"\A[^:]+:/+", "")
-    return unescape(unescape(F.substr(without_scheme, F.lit(len(prefix) + 2))))
-
-
-def scan_whole_files(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
-    """A Spark scan with one row of ``length`` and ``content`` per non-empty, visible file.
+def list_objects(spark: SparkSession, root: str, inside: Sequence[str] = ("",)) -> DataFrame:
+    """``object_key`` and ``size`` of every file under ``root``, or ``inside`` some of its folders.
 
-    It opens a file far more cheaply than the text reader's ``wholetext`` mode does.
+    A task walks a bounded number of folders. Those that it finds but does not enter are dealt out again.
     """
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return reader.format("binaryFile").schema(schema).load(path)
-
-
-def write_objects(pieces: DataFrame, root: str, order: list[str], parts_root: str | None = None) -> DataFrame:
-    """Write the ``text`` pieces of each ``object_key``, in ``order``, as one UTF-8 file under ``root``.
-
-    With a ``parts_root``, a piece may instead name in ``part`` a file there, whose bytes are copied.
-    A key whose only piece is null gets an empty file. A file takes the place of an earlier one only
-    when it is complete, so retried tasks and repeated runs leave the same files. Pieces are
-    streamed, never held whole. Returns the ``line_count`` that each file was written with.
-    """
-    arranged = pieces.repartition("object_key").sortWithinPartitions("object_key", *order)
-    contents = arranged.selectExpr("object_key", "text", "part" if parts_root else "string(NULL) AS part")
-    roots = (folders.qualified(pieces.sparkSession, path) for path in (root, parts_root or root))
-    write = partial(_write_files, *roots)
-    return checkpoint(contents.mapInArrow(write, "object_key string, line_count bigint"))
-
-
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """``object_key`` and ``modified_at`` of every file under ``root``, listed a folder level at a time."""
-    level = spark.range(0, 1, 1, 1).selectExpr("'' AS object_key", "timestamp(NULL) AS modified_at")
-    files = level.limit(0)
-    list_folders = partial(_list_folders, folders.qualified(spark, root))
-    while not level.isEmpty():
-        # A checkpoint would keep the size estimate of the single root row, and get broadcast.
-        entries = stage(_spread(level).mapInArrow(list_folders, _LISTED))
+    pending = small_table(spark, [(folder.strip("/"), 0) for folder in inside], {"object_key": "string", "size": "long"})
+    files, folder_count = pending.limit(0), len(inside)
+    walk = partial(_walk, folders.qualified(spark, root))
+    while folder_count:
+        tasks = max(min(folder_count, spark.sparkContext.defaultParallelism), 2 * folder_count // _FOLDERS_PER_TASK)
+        found = pending.repartition(tasks, "object_key") if tasks > 1 else pending
+        progress = Observation()
+        entries = stage(
+            found.mapInArrow(walk, from_arrow_schema(_ENTRY)).observe(progress, F.count_if("is_folder").alias("left"))
+        )
         files = files.unionByName(entries.where("NOT is_folder").drop("is_folder"))
-        level = entries.where("is_folder")
+        pending, folder_count = entries.where("is_folder"), progress.get["left"]
     return files
 
 
-def with_bodies(objects: DataFrame, root: str) -> DataFrame:
-    """Add ``body``, the text of the file at each ``object_key``. Meant for one-task files, not bulk ones."""
-    schema = objects.withColumn("body", F.lit(None).cast("string")).schema
-    return _spread(objects).mapInArrow(partial(_read_files, folders.qualified(objects.sparkSession, root)), schema)
-
-
-def read_objects(spark: SparkSession, root: str, wanted: Column | None = None) -> DataFrame:
-    """The files under ``root``, empty and hidden ones included, in the shape of the ``lake_files`` table.
+def read_blocks(listed: DataFrame, root: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """The text of the ``listed`` files as rows of ``object_key``, ``body`` and the number of ``lines_before`` it.
 
-    Spark cannot push a filter into the reading, so give it as ``wanted``, a condition on ``object_key``.
+    A body is a few megabytes of whole lines, so no file has to fit in memory. An empty file is one empty
+    body, and so is a Parquet file, which has no lines. A file beyond ``split_bytes`` is shared among tasks.
     """
-    listed = list_objects(spark, root)
-    return with_bodies(listed if wanted is None else listed.where(wanted), root)
-
-
-def _spread(paths: DataFrame) -> DataFrame:
-    """Paths are tiny next to the work behind them, so their size must not decide the parallelism."""
-    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "object_key")
-
-
-def _open_root(root: str) -> tuple[pafs.FileSystem, str]:
-    scheme, _, rest = root.partition(":")
-    if scheme == "file":
-        return pafs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return pafs.FileSystem.from_uri(f"s3:{rest}" if scheme in ("s3a", "s3n") else root)
-
-
-def _path_inside(base: str, key: str) -> str:
-    if key.startswith("/") or ".." in key.split("/"):
-        raise ValueError(f"The object key {key!r} leads out of its folder.")
-    return posixpath.join(base, key)
-
-
-def _chunks(parts_root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-    """The bytes to write, in order, each with the key of its file."""
-    file_system, base = _open_root(parts_root)
-    for batch in batches:
-        for key, text, part in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns)):
-            yield key, (text or "").encode()
-            if part:
-                with file_system.open_input_stream(_path_inside(base, part), compression=None) as stream:
-                    while chunk := stream.read(_BUFFER_BYTES):
-                        yield key, chunk
-
-
-def _write_files(root: str, parts_root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = _open_root(root)
-    written = (
-        {"object_key": key, "line_count": _write_file(file_system, _path_inside(base, key), map(itemgetter(1), chunks))}
-        for key, chunks in groupby(_chunks(parts_root, batches), itemgetter(0))
-    )
-    for reports in batched(written, _FILES_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(reports))
-
-
-def _write_file(file_system: pafs.FileSystem, path: str, chunks: Iterator[bytes]) -> int:
-    folder = posixpath.dirname(path)
-    file_system.create_dir(folder)
-    draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
-    lines = 0
-    with file_system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-        for chunk in chunks:
-            stream.write(chunk)
-            lines += chunk.count(b"\n")
-    file_system.move(draft, path)
-    return lines
-
-
-def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = _open_root(root)
-    for batch in batches:
-        for folder in batch["object_key"].to_pylist():
-            entries = file_system.get_file_info(pafs.FileSelector(_path_inside(base, folder), allow_not_found=True))
-            yield pa.record_batch(
-                {
-                    "object_key": pa.array([posixpath.join(folder, e.base_name) for e in entries], pa.string()),
-                    "modified_at": pa.array([e.mtime for e in entries], pa.timestamp("us", "UTC")),
-                    "is_folder": pa.array([not e.is_file for e in entries], pa.bool_()),
-                }
-            )
-
-
-def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = _open_root(root)
-    for batch in batches:
-        bodies, size = [], 0
-        for done, key in enumerate(batch["object_key"].to_pylist(), 1):
-            with file_system.open_input_stream(_path_inside(base, key), compression=None) as stream:
-                bodies.append(stream.read().decode(errors="replace"))
-            size += len(bodies[-1])
-            if size >= _BODY_BATCH_BYTES or done == len(batch):
-                yield batch[done - len(bodies) : done].append_column("body", pa.array(bodies, pa.string()))
-                bodies, size = [], 0
+    spark = listed.sparkSession
+    root = folders.qualified(spark, root)
+    work, largest = listed.agg(F.sum(F.col("size") + _OPEN_COST_BYTES), F.max("size")).fillna(0).first()
+    tasks = max(spark.sparkContext.defaultParallelism, work // SPLIT_BYTES)
+    starts = F.explode(F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(split_bytes)))
+    splits = listed.select("object_key", "size", starts.alias("start")).repartition(tasks, "object_key", "start")
+    if largest > split_bytes:
+        splits = _with_lines_before(splits, root, split_bytes).repartition(tasks, "object_key", "start")
+    blocks = splits.mapInArrow(partial(_read_splits, root, split_bytes), from_arrow_schema(_BLOCK))
+    return blocks.withColumn("body", F.col("body").cast("string"))
+
+
+def read_objects(spark: SparkSession, root: str) -> DataFrame:
+    """The blocks of every file under ``root``."""
+    return read_blocks(list_objects(spark, root), root)
+
+
+def file_text(path: Column | str) -> Column:
+    """The whole text of the small file at each qualified path."""
+
+    def read_one(full_path: str) -> str:
+        folder, _, name = full_path.rpartition("/")
+        with FileStore(folder).open(name) as file:
+            return file.read().decode(errors="replace")
+
+    def read(paths: pa.Array) -> pa.Array:
+        return pa.array([*map(read_one, paths.to_pylist())], pa.string())
+
+    return F.arrow_udf(read, "string")(path)
+
+
+def _walk(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, pending = FileStore(root), deque(key for batch in batches for key in batch["object_key"].to_pylist())
+
+    def entries() -> Iterator[tuple[str, int, bool]]:
+        for _ in range(_FOLDERS_PER_TASK):
+            if not pending:
+                break
+            folder = pending.popleft()
+            for entry in store.entries(folder):
+                if entry.is_file:
+                    yield posixpath.join(folder, entry.base_name), entry.size, False
+                else:
+                    pending.append(posixpath.join(folder, entry.base_name))
+        yield from ((folder, 0, True) for folder in pending)
+
+    for rows in batched(entries(), _ENTRIES_PER_BATCH):
+        yield pa.record_batch([*zip(*rows)], schema=_ENTRY)
+
+
+def _with_lines_before(splits: DataFrame, root: str, split_bytes: int) -> DataFrame:
+    """Count the lines of every split but the last of its file, so that the later ones can number theirs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store = FileStore(root)
+
+        def lines_of(split: dict) -> int:
+            is_last = split["start"] + split_bytes >= split["size"]
+            return 0 if is_last else sum(body.count(b"\n") for body in _split_bodies(store, split, split_bytes))
+
+        for batch in batches:
+            yield batch.append_column("lines", pa.array([*map(lines_of, batch.to_pylist())], pa.int64()))
+
+    counted = splits.mapInArrow(count, "object_key string, size bigint, start bigint, lines bigint")
+    so_far = F.sum("lines").over(Window.partitionBy("object_key").orderBy("start"))
+    return counted.withColumn("lines_before", so_far - F.col("lines"))
+
+
+def _read_splits(root: str, split_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    store, rows, held = FileStore(root), [], 0
+    for split in (split for batch in batches for split in batch.to_pylist()):
+        lines_before = split.get("lines_before", 0)
+        for body in _split_bodies(store, split, split_bytes):
+            rows.append((split["object_key"], lines_before, body))
+            lines_before, held = lines_before + body.count(b"\n"), held + len(body)
+            if held >= _BLOCK_BYTES or len(rows) == _ENTRIES_PER_BATCH:
+                yield pa.record_batch([*zip(*rows)], schema=_BLOCK)
+                rows, held = [], 0
+    if rows:
+        yield pa.record_batch([*zip(*rows)], schema=_BLOCK)
+
+
+def _split_bodies(store: FileStore, split: dict, split_bytes: int) -> Iterator[bytes]:
+    key, start = split["object_key"], split["start"]
+    with store.open(key) as file:
+        if not file.size() or (key.endswith(".parquet") and file.read(4) == b"PAR1"):
+            yield b""
+        else:
+            yield from whole_lines(file, start, start + split_bytes)
+
+
+def whole_lines(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
+    """The lines that begin from byte ``start`` up to byte ``end`` of a file, many at a time."""
+    file.seek(max(start - 1, 0))
+    if start:
+        _rest_of_line(file)
+    while file.tell() < min(end, file.size()):
+        block = file.read(min(_BLOCK_BYTES, min(end, file.size()) - file.tell()))
+        yield block if block.endswith(b"\n") else block + _rest_of_line(file)
+
+
+def _rest_of_line(file: pa.NativeFile) -> bytes:
+    rest = bytearray()
+    while chunk := file.read(BUFFER_BYTES):
+        head, line_feed, beyond = chunk.partition(b"\n")
+        rest += head + line_feed
+        if line_feed:
+            file.seek(file.tell() - len(beyond))
+            break
+    return bytes(rest)

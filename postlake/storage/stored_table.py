@@ -1,23 +1,35 @@
 """A keyed Parquet table that takes upserts, for clusters without a table format such as Delta."""
 
-from collections.abc import Callable
+import itertools
+from collections.abc import Callable, Collection, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlake.operators.groups import last_per_key
+from postlake.operators.joins import lookup
 from postlake.schemas import Fields, ddl
+from postlake.storage import folders
+from postlake.storage.object_writer import rewrite_objects
+from postlake.storage.table_state import TableState
 from postlake.storage.versions import Versions
+from postlake.storage.workspace import scratch_scope, stage
 from postlake.tables import empty_table, to_schema
 
-_SNAPSHOT = "snapshot"
+BUCKET_BYTES = 128 << 20
+MAX_BUCKETS = 4096
 
 
 class StoredTable:
-    """The newest snapshot in a folder, plus the change sets written after it.
+    """A base that is cut into buckets by key, plus the change sets written after it.
 
-    An upsert writes only the changed rows, so its cost follows the batch and not the table. After
-    ``compact_after`` change sets the table is rewritten as a new snapshot. Nothing is overwritten
-    or deleted: a stop during a write leaves the earlier table readable.
+    An upsert writes only the changed rows, and a batch reads only the buckets of its keys. After
+    ``compact_after`` change sets, the buckets that they touch are rewritten; all are rewritten only when the
+    table has grown enough to double their number. ``bucket_by`` names the key columns that batches look
+    rows up by. Every write goes to a new folder, so a stop during one leaves the earlier table readable.
 
     By default the newest row of a key wins. ``merge`` replaces that rule with a function that
     reduces any rows of the table to one per key, such as a sum of counters.
@@ -30,34 +42,25 @@ class StoredTable:
         fields: Fields,
         key: list[str],
         merge: Callable[[DataFrame], DataFrame] | None = None,
+        bucket_by: list[str] | None = None,
         compact_after: int = 64,
+        bucket_bytes: int = BUCKET_BYTES,
     ):
         self.spark = spark
+        self.path = path
         self.fields = fields
         self.key = key
         self._merge = merge
+        self._bucket_by = bucket_by or key
         self._compact_after = compact_after
-        self._versions = Versions(spark, path)
+        self._bucket_bytes = bucket_bytes
 
     def exists(self) -> bool:
-        return any(self._versions.published())
+        return self._state().last_number > 0
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the result. A missing table is empty."""
-        paths = self._live_paths()
-        if not paths:
-            return empty_table(self.spark, self.fields)
-        base = self._scan(paths[0])
-        if len(paths) == 1:
-            return base
-        changes = self._scan(*paths[1:])
-        changed_keys = changes.select(*self.key)
-        if self._merge:
-            changes = self._merge(base.join(changed_keys, self.key, "left_semi").unionByName(changes))
-        elif len(paths) > 2:
-            dated = changes.selectExpr("*", "_metadata.file_path AS _version")
-            changes = last_per_key(dated, self.key, ["_version"]).drop("_version")
-        return base.join(changed_keys, self.key, "left_anti").unionByName(changes).selectExpr(*self.fields)
+        return self._read(self._state())
 
     def matching(self, batch: DataFrame) -> DataFrame:
         """The stored rows that agree with some row of ``batch`` in the key columns that it has.
@@ -65,52 +68,145 @@ class StoredTable:
         An outer join from the batch would shuffle the whole table. This semi join lets Spark
         broadcast the keys of a batch that it finds small, and filter the table where it is read.
         """
-        return self.read().join(batch, [name for name in self.key if name in batch.columns], "left_semi")
+        shared = [name for name in self.key if name in batch.columns]
+        return lookup(self.around(batch), batch.select(*shared), shared, "left_semi")
+
+    def around(self, batch: DataFrame) -> DataFrame:
+        """The rows of the buckets in which those of ``batch`` would lie."""
+        state = self._state()
+        return self._read(state, self._buckets_of(batch, len(state.bases)))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, _SNAPSHOT)
+        return self._write(self._state(), rows, "snapshot")
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Insert or update ``rows``, at most one per key, and return them as stored.
 
-        A ``batch_id`` that the table has already taken is not applied again, which makes a
+        Batch ids must rise. One that the table has already taken is not applied again, which makes a
         streaming replay harmless.
         """
-        tag = "changes" if batch_id is None else f"batch-{batch_id}"
-        if batch_id is not None and (taken := next(self._versions.published(tag), None)):
-            return self._scan(taken)
-        stored = self._write(rows, tag)
-        if len(self._live_paths()) > self._compact_after:
-            self.replace(self.read())
+        state = self._state()
+        if batch_id is not None and batch_id <= state.last_batch_id:
+            return self._scan([state.last_batch] if batch_id == state.last_batch_id else [])
+        stored = self._write(state, rows, "changes" if batch_id is None else f"batch-{batch_id}")
+        if len(state.changes) > self._compact_after:
+            self._compact(state)
         return stored
 
-    def ensure_schema(self) -> None:
-        """Create the table if it is missing, and add the declared columns that it lacks.
+    def delete(self, keys: DataFrame) -> None:
+        """Take out the rows that agree with one of ``keys``. Earlier versions hold them until ``erase``."""
+        self._compact(self._state(), keys)
+
+    @scratch_scope()
+    def erase(self, keys: DataFrame) -> int:
+        """Rewrite the superseded files that still hold a value of the one column of ``keys``, without those rows.
 
-        Either is one empty change set with the full schema; no stored row is rewritten.
+        A query that was started on an earlier version must have ended. Returns the number of such files.
         """
-        newest = next(self._versions.published(), None)
-        if newest is None or not set(self.fields) <= set(self.spark.read.parquet(newest).columns):
-            self._write(empty_table(self.spark, self.fields), "schema")
+        (column,), superseded = keys.columns, self.superseded_paths()
+        if not superseded:
+            return 0
+        file = F.regexp_extract("_metadata.file_path", r"[0-9]{10}-[^/]+(/bucket=[0-9]+)?/[^/]+\z", 0)
+        stored = self.spark.read.schema(keys.schema).parquet(*superseded).select(column, file.alias("object_key"))
+
+        def without(file: pa.NativeFile, unwanted: Iterator[pa.RecordBatch]) -> Iterator[pa.Buffer]:
+            values = pa.chunked_array(rows[column] for rows in unwanted).combine_chunks()
+            source, sink = pq.ParquetFile(file, coerce_int96_timestamp_unit="us"), pa.BufferOutputStream()
+            with pq.ParquetWriter(sink, source.schema_arrow) as writer:
+                for rows in source.iter_batches():
+                    writer.write_batch(rows.filter(pc.invert(pc.is_in(rows[column], values))))
+            yield sink.getvalue()
+
+        return rewrite_objects(stage(lookup(stored, keys, [column], "left_semi").distinct()), self.path, [], without)
+
+    def ensure_schema(self) -> None:
+        """Create the table if it is missing, and declare the columns that it lacks; older rows read as null there."""
+        state = self._state()
+        if not set(self.fields) <= set(state.columns):
+            self._write(state, empty_table(self.spark, self.fields), "schema")
 
     def superseded_paths(self) -> list[str]:
         """The folders that a retention job may remove once no running query reads them."""
-        return sorted(set(self._versions.published()) - set(self._live_paths()))
-
-    def _live_paths(self) -> list[str]:
-        paths = []
-        for path in self._versions.published():
-            paths.append(path)
-            if path.endswith(_SNAPSHOT):
-                break
-        return [path for path in reversed(paths) if not path.endswith("-schema")]
-
-    def _scan(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self.fields)).parquet(*paths)
-
-    def _write(self, rows: DataFrame, tag: str) -> DataFrame:
-        path = self._versions.next_path(tag)
-        to_schema(rows, self.fields).write.parquet(path)
-        self._versions.publish(path)
-        return self._scan(path)
+        state, superseded = self._state(), []
+        for path in Versions(self.spark, self.path).published():
+            inside = folders.child_names(self.spark, path) if path.endswith("-buckets") else []
+            superseded += [f"{path}/{name}" for name in inside if name.startswith("bucket=")] or [path]
+        return sorted(set(superseded) - {f"{self.path}/{name}" for name in [*state.bases, *state.changes]})
+
+    def _state(self) -> TableState:
+        return TableState.load(self.spark, self.path)
+
+    def _bucket(self, count: int) -> Column:
+        typed = (F.col(name).cast(self.fields[name]) for name in self._bucket_by)
+        return F.pmod(F.xxhash64(*typed), F.lit(count)).alias("bucket")
+
+    def _buckets_of(self, rows: DataFrame, count: int) -> set[int]:
+        if count == 1 or not set(self._bucket_by) <= set(rows.columns):
+            return set(range(count))
+        return {bucket for (bucket,) in rows.select(self._bucket(count)).distinct().collect()}
+
+    def _read(self, state: TableState, buckets: Collection[int] | None = None) -> DataFrame:
+        count = len(state.bases)
+        buckets = range(count) if buckets is None else buckets
+        bases, later = [state.bases[bucket] for bucket in buckets if state.bases[bucket]], state.changes
+        if not bases:
+            bases, later = later[:1], later[1:]
+        rows = self._apply(self._scan(bases), later) if later else self._scan(bases)
+        return rows if len(buckets) == count else rows.where(self._bucket(count).isin(list(buckets)))
+
+    def _apply(self, base: DataFrame, versions: list[str]) -> DataFrame:
+        changes = self._scan(versions)
+        changed_keys = changes.select(*self.key)
+        if self._merge:
+            changes = self._merge(base.join(changed_keys, self.key, "left_semi").unionByName(changes))
+        elif len(versions) > 1:
+            dated = changes.selectExpr("*", "_metadata.file_path AS _version")
+            changes = last_per_key(dated, self.key, ["_version"]).drop("_version")
+        return base.join(changed_keys, self.key, "left_anti").unionByName(changes).selectExpr(*self.fields)
+
+    def _compact(self, state: TableState, deleted: DataFrame | None = None) -> None:
+        count = len(state.bases)
+        touched = self._buckets_of(self._scan(state.changes), count)
+        if deleted is not None:
+            touched |= self._buckets_of(deleted, count)
+        involved = filter(None, [*(state.bases[bucket] for bucket in touched), *state.changes])
+        mean_bytes = sum(folders.size(self.spark, f"{self.path}/{name}") for name in involved) // max(len(touched), 1)
+        new_count = min(count << (mean_bytes // self._bucket_bytes).bit_length(), MAX_BUCKETS)
+
+        rows = self._read(state, touched if new_count == count else None)
+        if deleted is not None:
+            rows = lookup(rows, deleted, deleted.columns, "left_anti")
+        version = self._next_version(state, "buckets")
+        bucketed = rows.select("*", self._bucket(new_count)).hint("rebalance", "bucket")
+        bucketed.write.partitionBy("bucket").parquet(f"{self.path}/{version}")
+
+        if new_count > count:
+            state.bases, touched = [None] * new_count, range(new_count)
+        written = set(folders.child_names(self.spark, f"{self.path}/{version}"))
+        for bucket in touched:
+            state.bases[bucket] = f"{version}/bucket={bucket}" if f"bucket={bucket}" in written else None
+        state.changes = []
+        self._commit(state, version)
+
+    def _scan(self, versions: list[str]) -> DataFrame:
+        if not versions:
+            return empty_table(self.spark, self.fields)
+        return self.spark.read.schema(ddl(self.fields)).parquet(*(f"{self.path}/{name}" for name in versions))
+
+    def _next_version(self, state: TableState, tag: str) -> str:
+        """A write that stopped may have left its folder behind."""
+        names = (f"{number:010d}-{tag}" for number in itertools.count(state.last_number + 1))
+        return next(name for name in names if not folders.exists(self.spark, f"{self.path}/{name}"))
+
+    def _write(self, state: TableState, rows: DataFrame, tag: str) -> DataFrame:
+        version = self._next_version(state, tag)
+        to_schema(rows, self.fields).write.parquet(f"{self.path}/{version}")
+        self._commit(state, version)
+        return self._scan([version])
+
+    def _commit(self, state: TableState, version: str) -> None:
+        Versions(self.spark, self.path).publish(f"{self.path}/{version}")
+        state.add(version)
+        state.columns = list(self.fields)
+        state.save(self.spark, self.path)

@@ -1,0 +1,55 @@
+"""The note that tells which versions make up a stored table, so that no operation lists its history."""
+
+import json
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import SparkSession
+
+from postlake.storage import folders
+from postlake.storage.versions import Versions
+
+
+@dataclass
+class TableState:
+    """``bases`` holds one folder per key bucket, or None for an empty one; ``changes`` follow it, oldest first."""
+
+    bases: list[str | None] = field(default_factory=lambda: [None])
+    changes: list[str] = field(default_factory=list)
+    columns: list[str] = field(default_factory=list)
+    last_number: int = 0
+    last_batch_id: int = -1
+    last_batch: str | None = None
+    saves: int = 0
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TableState":
+        states = []
+        for slot in (0, 1):
+            with suppress(json.JSONDecodeError):
+                states.append(cls(**json.loads(folders.read_note(spark, f"{path}/_state-{slot}.json") or "")))
+        return max(states, key=lambda state: state.saves) if states else cls._from_listing(spark, path)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Two notes are written in turn, so one that is cut short leaves the state before it."""
+        self.saves += 1
+        folders.write_note(spark, f"{path}/_state-{self.saves % 2}.json", json.dumps(asdict(self)))
+
+    @classmethod
+    def _from_listing(cls, spark: SparkSession, path: str) -> "TableState":
+        """A table without a note is its newest snapshot and the complete versions after it."""
+        state = cls()
+        for version in sorted(Versions(spark, path).published()):
+            state.add(version.rpartition("/")[2])
+        return state
+
+    def add(self, version: str) -> None:
+        """Take in the version ``NUMBER-snapshot``, ``NUMBER-changes``, ``NUMBER-batch-ID`` or ``NUMBER-schema``."""
+        number, kind, *batch_id = version.split("-")
+        self.last_number = int(number)
+        if kind == "snapshot":
+            self.bases, self.changes = [version], []
+        elif kind in ("changes", "batch"):
+            self.changes.append(version)
+        if batch_id:
+            self.last_batch_id, self.last_batch = int(batch_id[0]), version

@@ -31,11 +31,11 @@ class Versions:
     def publish(self, version_path: str) -> None:
         folders.touch(self.spark, f"{version_path}/_SUCCESS")
 
-    def published(self, tag: str | None = None) -> Iterator[str]:
-        """The paths of the complete versions, or of those with one tag, newest first."""
+    def published(self) -> Iterator[str]:
+        """The paths of the complete versions, newest first."""
         for name in reversed(self._names()):
             path = f"{self.path}/{name}"
-            if tag in (None, name.partition("-")[2]) and folders.exists(self.spark, f"{path}/_SUCCESS"):
+            if folders.exists(self.spark, f"{path}/_SUCCESS"):
                 yield path
 
     def newest(self) -> str:

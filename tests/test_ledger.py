@@ -151,11 +151,13 @@ def test_a_purge_that_stops_midway_leaves_no_orphans(spark, ledger, monkeypatch)
         raise InterruptedError
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(ledger.job_table, "replace", stop)
+        patched.setattr(ledger.job_table, "delete", stop)
         ledger.purge(requests)
     assert tuples(ledger.tasks(), "job_id") == [("kept",)] and ledger.jobs().count() == 2
-    ledger.purge(requests)
+    ledger.purge(requests, erase=True)
     assert tuples(ledger.tasks(), "job_id") == tuples(ledger.jobs(), "job_id") == [("kept",)]
+    on_disk = spark.read.parquet(ledger.task_table.path, ledger.job_table.path, recursiveFileLookup=True)
+    assert set(tuples(on_disk, "job_id", "started_at")) == {("kept", at())}
 
 
 def test_repeated_keys_and_missing_values_are_counted(spark):

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from postlake.storage import folders, objects, workspace
+from postlake.storage.object_writer import write_objects
 from postlake.storage.stored_table import StoredTable
 from postlake.tables import small_table
 from tests.helpers import sql_settings, tuples
@@ -46,6 +47,46 @@ def test_a_replayed_batch_is_merged_once_even_after_compaction(spark, folder):
     assert dict(tuples(stored.read())) == {"a": 4, "only_0": 1, "only_1": 1, "only_2": 1, "only_3": 1}
 
 
+def test_a_batch_lists_no_history_and_reads_and_rewrites_only_its_buckets(spark, folder, monkeypatch):
+    stored = StoredTable(spark, folder, FIELDS, ["name"], compact_after=1, bucket_bytes=30_000)
+    stored.replace(spark.range(5000).selectExpr("md5(string(id)) AS name", "id AS amount"))
+    for amount in (1, 2):
+        stored.upsert(amounts(spark, a=amount))
+    before = set(stored.read().inputFiles())
+    assert len(before) >= 4 and len(stored.matching(amounts(spark, a=0)).inputFiles()) == 1
+
+    with monkeypatch.context() as patched:
+        patched.delattr(folders, "child_names")
+        stored.upsert(amounts(spark, a=3), batch_id=0)
+        assert tuples(stored.matching(amounts(spark, a=0))) == [("a", 3)]
+    stored.upsert(amounts(spark, a=4), batch_id=1)
+    assert len(before - set(stored.read().inputFiles())) == 1
+    assert stored.read().selectExpr("count(*)", "sum(amount)").first() == (5001, sum(range(5000)) + 4)
+
+
+def test_erased_rows_are_in_no_file_and_a_replay_does_not_bring_them_back(spark, folder):
+    stored = StoredTable(spark, folder, FIELDS, ["name"], compact_after=2)
+    for batch_id in range(4):
+        stored.upsert(amounts(spark, gone=batch_id, kept=batch_id), batch_id)
+    gone = amounts(spark, gone=0).select("name")
+    stored.delete(gone)
+    assert stored.erase(gone) == 5 and stored.erase(gone) == 0
+    assert tuples(stored.upsert(amounts(spark, gone=3, kept=3), 3)) == tuples(stored.read()) == [("kept", 3)]
+    assert set(tuples(spark.read.parquet(folder, recursiveFileLookup=True), "name")) == {("kept",)}
+
+
+def test_a_table_outlives_a_cut_note_and_is_found_without_any(spark, tmp_path):
+    amounts(spark, a=1, b=1).write.parquet(f"{tmp_path}/0000000001-snapshot")
+    amounts(spark, b=2).write.parquet(f"{tmp_path}/0000000002-batch-7")
+    stored = StoredTable(spark, str(tmp_path), FIELDS, ["name"])
+    for batch_id in (7, 8, 9):
+        stored.upsert(amounts(spark, **{f"batch {batch_id}": 1}), batch_id)
+    folders.write_note(spark, f"{tmp_path}/_state-0.json", '{"bases": [')
+    assert dict(tuples(stored.read())) == {"a": 1, "b": 2, "batch 8": 1}
+    stored.upsert(amounts(spark, again=1), 9)
+    assert stored.read().count() == 4
+
+
 def test_a_failed_write_leaves_the_earlier_table(spark, folder):
     stored = StoredTable(spark, folder, FIELDS, ["name"])
     stored.replace(amounts(spark, a=1))
@@ -82,8 +123,8 @@ def test_objects_round_trip_with_empty_and_hidden_files(spark, folder):
     pieces = [("a/b/long.txt", pos, f"é{pos}\n") for pos in reversed(range(50))]
     pieces += [("a/.hidden", 0, "h"), ("_empty", 0, None), ("plain.gz", 0, "not compressed")]
     with sql_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        written = objects.write_objects(small_table(spark, pieces, PIECE_FIELDS), root, ["pos"])
-    assert tuples(written) == [("_empty", 0), ("a/.hidden", 0), ("a/b/long.txt", 50), ("plain.gz", 0)]
+        written = write_objects(small_table(spark, pieces, PIECE_FIELDS), root, ["pos"])
+    assert tuples(written.drop("write_error")) == [("_empty", 0), ("a/.hidden", 0), ("a/b/long.txt", 50), ("plain.gz", 0)]
     assert dict(tuples(objects.read_objects(spark, root), "object_key", "body")) == {
         "_empty": "",
         "a/.hidden": "h",
@@ -92,7 +133,15 @@ def test_objects_round_trip_with_empty_and_hidden_files(spark, folder):
     }
 
 
+def test_a_tree_too_large_for_one_task_is_listed_whole(spark, tmp_path):
+    keys = sorted(f"{outer}/{inner}/file" for outer in range(30) for inner in range(40))
+    for key in keys:
+        (tmp_path / key).parent.mkdir(parents=True)
+        (tmp_path / key).write_text("ab")
+    assert tuples(objects.list_objects(spark, str(tmp_path))) == [(key, 2) for key in keys]
+
+
 def test_an_object_key_cannot_leave_its_folder(spark, folder):
     with pytest.raises(PySparkException, match="leads out of its folder"):
-        objects.write_objects(small_table(spark, [("../outside", 0, "")], PIECE_FIELDS), f"{folder}/root", [])
+        write_objects(small_table(spark, [("../outside", 0, "")], PIECE_FIELDS), f"{folder}/root", [])
     assert not Path(folder, "outside").exists()
