@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 
 from postlake.functions.text import strip
 
+NO_LENGTH_LIMIT = {"maxStringLen": str(2**31 - 1)}
+
+# ``parse_json`` takes no options, and refuses a longer string than this.
+_PARSE_JSON_MAX_CHARS = 20_000_000
+_STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # The JSON values that count as false, as ``to_json`` writes them.
 _FALSY = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
@@ -34,7 +40,11 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     """
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = F.when(F.regexp_like(text, F.lit(r"\A\s*\{")), F.try_parse_json(sealed))
+    parsed = (
+        F.when(~F.regexp_like(text, F.lit(r"\A\s*\{")), None)
+        .when(F.octet_length(text) < _PARSE_JSON_MAX_CHARS, F.try_parse_json(sealed))
+        .otherwise(F.from_json(sealed, "array<variant>", NO_LENGTH_LIMIT | _STRICT_SYNTAX).cast("variant"))
+    )
     is_whole = F.try_variant_get(name, "$[1]", "bigint") == seal
     return with_computed_once(rows, name, parsed).withColumn(name, F.when(is_whole, json_value(name, "$[0]")))
 
@@ -81,7 +91,9 @@ def json_count(document: Column | str, path: str, digit_strings: bool = False) -
     With ``digit_strings``, a string of unsigned digits counts too, padded or not.
     """
     value = json_value(document, path)
-    count = F.when(F.schema_of_variant(value) != "STRING", value.try_cast("bigint"))
+    kind, whole = F.schema_of_variant(value), value.try_cast("bigint")
+    # The cast turns the double 2^63 into the largest integer, which no double equals.
+    count = F.when(kind == "DOUBLE", F.nullif(whole, F.lit(2**63 - 1))).when(kind != "STRING", whole)
     if not digit_strings:
         return count
     digits = F.regexp_substr(strip(json_text(document, path)), F.lit(r"\A[0-9]+\z"))

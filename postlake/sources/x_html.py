@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from html.entities import html5
 
 CARD_FIELDS = ("text_raw", "user_raw", "datetime_raw", "href", "reply_raw", "retweet_raw", "like_raw")
 
@@ -18,26 +19,42 @@ _LABEL_FIELDS = {"reply": "reply_raw", "retweet": "retweet_raw", "like": "like_r
 # The HTML elements that have no end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _LINE_TAGS = frozenset({"br", "div", "p"})
+# Inside these, as in XML, any tag may close itself.
+_FOREIGN_TAGS = ("svg", "math")
+# These hold no markup, whatever their text looks like.
+_END_OF_RAW_TEXT = {
+    name: re.compile(rf"(?=</{name}[\s/>])|\Z", re.IGNORECASE) for name in ("script", "style", "textarea", "title")
+}
 
 _TOKEN = re.compile(
     r"""(?P<text>[^<]+ | <(?![a-z/!?]))
       | <span(?:\ class="[^"]*")?> (?P<wrapped>[^<]*) </span>  # most elements; they only wrap text
       | <!(?=--) .*? (?:-->|\Z)
-      | <(?P<opaque>script|style|title|textarea)[\s>] .*? (?:</(?P=opaque)\s*>|\Z)
       | <(?P<tag>/?[a-z] (?:[^>=]++ | =\s*"[^"]*" | =\s*'[^']*' | =)*+)>
       | <[^>]*>?""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_REFERENCE = re.compile(r"&(?:#[0-9]{1,20};?|#[xX][0-9a-fA-F]+;?|(?P<name>[A-Za-z0-9]++(?:;|(?!=))))")
+
+
+def _decoded_attribute(value: str) -> str:
+    """Unlike in text, a name without its semicolon is no reference before ``=`` or a letter, as in ``&copy=2``."""
+
+    def decode(reference: re.Match) -> str:
+        return html5.get(reference["name"], reference[0]) if reference["name"] else unescape(reference[0])
+
+    return _REFERENCE.sub(decode, value) if "&" in value else value
 
 
 class _Tags(dict):
-    """The text between angle brackets, mapped to the tag's name and its attributes (None for an end tag)."""
+    """The text between angle brackets, mapped to the tag's name, attributes (None for an end tag) and final slash."""
 
-    def __missing__(self, tag: str) -> tuple[str, dict[str, str] | None]:
+    def __missing__(self, tag: str) -> tuple[str, dict[str, str] | None, bool]:
         (name, *_), *found = _ATTRIBUTE.findall(tag)
-        attributes = {key.lower(): "".join(value) for key, *value in reversed(found)}
-        self[tag] = name.lower(), None if tag.startswith("/") else attributes
+        attributes = {key.lower(): _decoded_attribute("".join(value)) for key, *value in reversed(found)}
+        closes_itself = tag.endswith("/") and not (found and found[-1][-1].endswith("/"))
+        self[tag] = name.lower(), None if tag.startswith("/") else attributes, closes_itself
         return self[tag]
 
 
@@ -70,7 +87,8 @@ class _OpenElements:
         for _, card in self.cards:
             if test_id in _TEXT_FIELDS:
                 supplied.append((card, _TEXT_FIELDS[test_id]))
-            elif test_id in _LABEL_FIELDS:
+            elif test_id in _LABEL_FIELDS and test_id not in card:
+                card[test_id] = True
                 self.buttons.append((depth, card, _LABEL_FIELDS[test_id]))
             if name == "time":
                 card.setdefault("datetime_raw", attributes.get("datetime"))
@@ -93,16 +111,18 @@ class _OpenElements:
 
 def _scan(page: str) -> Iterator[dict]:
     """Yield each card as it opens. Its fields are complete only when the scan has passed its end."""
-    tags, elements = _Tags(), _OpenElements()
-    for token in _TOKEN.finditer(page):
-        text, wrapped, _, tag = token.groups()
+    tags, elements, tokens = _Tags(), _OpenElements(), _TOKEN.finditer(page)
+    while token := next(tokens, None):
+        text, wrapped, tag = token.groups()
         if tag:
-            name, attributes = tags[tag]
+            name, attributes, closes_itself = tags[tag]
             text = "\n" if name in _LINE_TAGS else None
-            if attributes is None:
-                elements.close(name)
-            elif (card := elements.open(name, attributes)) is not None:
+            if attributes is not None and (card := elements.open(name, attributes)) is not None:
                 yield card
+            if attributes is None or (closes_itself and any(map(elements.counts.get, _FOREIGN_TAGS))):
+                elements.close(name)
+            elif name in _END_OF_RAW_TEXT:
+                tokens = _TOKEN.finditer(page, _END_OF_RAW_TEXT[name].search(page, token.end()).end())
         if text or wrapped:
             for _, pieces in elements.texts:
                 pieces.append(text or wrapped)
@@ -110,7 +130,7 @@ def _scan(page: str) -> Iterator[dict]:
 
 def _decoded(value: list[str] | str | None) -> str | None:
     if not isinstance(value, list):
-        return value and unescape(value)
+        return value
     lines = "".join(map(unescape, value)).split("\n")
     return "\n".join(filter(None, map(str.strip, lines)))
 

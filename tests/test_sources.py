@@ -122,6 +122,33 @@ def test_a_quoted_card_is_a_card_and_fields_come_from_the_first_match():
     ]
 
 
+def test_attributes_are_decoded_by_their_own_rules_before_they_are_read():
+    link = "&#x2F;a&#47;status&sol;12?x=1&copy=2&region=br&amp;y=&eacute&z=&lt"
+    (card,) = read_cards(f'<article data-testid="tw&#101;et"><a href="{link}">')
+    assert card[3] == "/a/status/12?x=1&copy=2&region=br&y=é&z=<"
+
+
+def test_a_tag_closes_itself_only_inside_a_drawing():
+    assert len(read_cards(x_card(1, "<svg><title /><style/></svg>") + x_card(2))) == 2
+    assert len(read_cards(f"<script src='a' />{x_card(1)}</SCRIPT >{x_card(2)}")) == 1
+
+
+def test_a_button_without_a_label_borrows_none_from_a_later_one():
+    later = "<button data-testid=retweet><span data-testid=n>9</span></button></article>"
+    assert read_cards(x_card(1).replace("</article>", later))[0][4:] == ("12", None, "1")
+
+
+def test_a_count_just_past_the_largest_integer_is_null(spark):
+    answer = reddit_answer(*({"id": "a", "score": score} for score in (2**63 - 1, float(2**63), float(-(2**63)))))
+    scores = tuples(reddit_posts(answers(spark, "reddit", answer)), "pos", "score")
+    assert scores == [(1, 2**63 - 1), (2, None), (3, -(2**63))]
+
+
+def test_an_answer_with_a_huge_string_is_sound(spark):
+    huge = answers(spark, "reddit", reddit_answer({"id": "a", "selftext": "x" * 21_000_000}))
+    assert tuples(triage(huge), "outcome") == [("ok",)]
+
+
 def test_an_unreadable_card_costs_no_other(spark):
     unreadable = x_card(2, f"&#{'9' * 5000};")
     cards = page_cards(answers(spark, "x", x_card(1) + unreadable + x_card(3)))
