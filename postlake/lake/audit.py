@@ -4,45 +4,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions.times import utc_day
-from postlake.lake.layout import DEFAULT_PREFIX, extraction_objects
+from postlake.lake.layout import BULK, DEFAULT_PREFIX, lake_objects
 from postlake.lake.lines import parse_lines, split_lines
 from postlake.operators.joins import lookup
 from postlake.schemas import COMPLETED, EXTRACTION_KEY
+from postlake.storage.workspace import stage
 
 
 def audit_objects(objects: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Per object: its damaged lines, whether it lies in the right folder, and how many copies it has.
 
-    The last three findings are null for an object whose key does not have the lake's layout.
+    The last three findings are null for an object whose key has neither of the lake's layouts. A bulk file
+    mixes extractions, so it is in the wrong day only if all its valid lines were collected before that day or
+    more than a day after. Each body is read once.
     """
-    lines = parse_lines(split_lines(objects.select("object_key", "body")))
-    contents = lines.groupBy("object_key").agg(
-        F.count("*").alias("line_count"),
-        F.count("problem").alias("invalid_lines"),
-        F.expr("min(source) FILTER (WHERE problem IS NULL) AS least_source"),
-        F.expr("max(source) FILTER (WHERE problem IS NULL) AS greatest_source"),
-        utc_day(F.expr("min_by(collected_at, pos) FILTER (WHERE problem IS NULL)")).alias("first_day"),
+    ended = objects.withColumn("unterminated", F.expr(r"body <> '' AND NOT endswith(body, '\n')"))
+    valid = "FILTER (WHERE problem IS NULL)"
+    contents = stage(
+        parse_lines(split_lines(ended, keep_empty=True))
+        .groupBy("object_key")
+        .agg(
+            F.count("pos").alias("line_count"),
+            F.expr("count(pos) FILTER (WHERE problem IS NOT NULL) AS invalid_lines"),
+            F.bool_or("unterminated").alias("unterminated"),
+            F.expr(f"min(source) {valid} AS least_source"),
+            F.expr(f"max(source) {valid} AS greatest_source"),
+            utc_day(F.expr(f"min_by(collected_at, pos) {valid}")).alias("first_day"),
+            utc_day(F.expr(f"min(collected_at) {valid}")).alias("least_day"),
+            utc_day(F.expr(f"max(collected_at) {valid}")).alias("greatest_day"),
+        )
     )
-    placed = extraction_objects(objects.select("object_key"), prefix)
-    same_file = ["folder_source", "extraction_name"]
+    placed = lake_objects(contents.select("object_key"), prefix)
+    same_file = ["folder_source", "file_name", "bulk_key"]
+    # One task gives its bulk files the same name in every folder.
+    placed = placed.withColumn("bulk_key", F.expr(f"if(layout = '{BULK}', object_key, NULL)"))
     placed = lookup(placed, placed.groupBy(*same_file).agg(F.count("*").alias("copies")), same_file)
 
+    def numbered(day: str) -> str:
+        return f"array(year({day}), month({day}), day({day}))"
+
+    folder_day = "array(year, month, day)"
     wrong_source = "least_source <> folder_source OR greatest_source <> folder_source"
-    wrong_day = "year(first_day) <> year OR month(first_day) <> month OR day(first_day) <> day"
-    return (
-        objects.selectExpr("object_key", r"body <> '' AND NOT endswith(body, '\n') AS unterminated")
-        .join(contents, "object_key", "left")
-        .join(placed, "object_key", "left")
-        .selectExpr(
-            "object_key",
-            "copies IS NOT NULL AS layout_ok",
-            "zeroifnull(line_count) AS line_count",
-            "zeroifnull(invalid_lines) AS invalid_lines",
-            "unterminated",
-            f"if(copies IS NULL, NULL, coalesce({wrong_source}, false)) AS wrong_source",
-            f"if(copies IS NULL, NULL, coalesce({wrong_day}, false)) AS wrong_day",
-            "copies",
-        )
+    far_off = f"{numbered('greatest_day')} < {folder_day} OR {numbered('least_day - 1')} > {folder_day}"
+    wrong_day = f"if(layout = '{BULK}', {far_off}, {numbered('first_day')} <> {folder_day})"
+    return contents.join(placed, "object_key", "left").selectExpr(
+        "object_key",
+        "copies IS NOT NULL AS layout_ok",
+        "line_count",
+        "invalid_lines",
+        "unterminated",
+        f"if(copies IS NULL, NULL, coalesce({wrong_source}, false)) AS wrong_source",
+        f"if(copies IS NULL, NULL, first_day IS NOT NULL AND {wrong_day}) AS wrong_day",
+        "copies",
     )
 
 

@@ -1,77 +1,117 @@
-"""Rewriting the many one-task files of a lake as a few large Parquet files per folder."""
+"""A copy of the lake's lines as a few large Parquet files per folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.functions.text import has_content
-from postlake.lake.layout import DATE_FIELDS, DEFAULT_PREFIX, FOLDER, date_folders, extraction_objects
-from postlake.lake.lines import split_lines
+from postlake.lake.layout import DATE_FIELDS, DEFAULT_PREFIX, FOLDER, LINEAGE, date_folders
+from postlake.lake.lines import lake_lines, parse_lines
 from postlake.operators.joins import lookup
-from postlake.schemas import ddl
+from postlake.schemas import POST, ddl
 from postlake.storage import folders
-from postlake.storage.workspace import checkpoint, stage
+from postlake.storage.stored_table import StoredTable
+from postlake.storage.workspace import checkpoint, scratch_scope, stage
+from postlake.tables import empty_table
 
 TARGET_FILE_BYTES = 512 << 20
-COMPACTED_FIELDS = {"extraction_name": "string", "pos": "int", "line": "string", "source": "string", **DATE_FIELDS}
-
 
-class CompactionError(RuntimeError):
-    """The compacted copy does not hold the same number of lines as the original files."""
+_FOLDER_FIELDS = {"source": "string", **DATE_FIELDS}
+_LINE_FIELDS = {"layout": "string", "file_name": "string", "line_no": "int", **LINEAGE, "line": "string"}
 
 
-def read_compacted(spark: SparkSession, path: str) -> DataFrame:
-    """Each carried ``line`` with its folder, the ``extraction_name`` of its file and its ``pos`` there."""
-    return spark.read.schema(ddl(COMPACTED_FIELDS)).parquet(path)
+class CompactionError(RuntimeError):
+    """The compacted copy does not hold the same lines as the original files."""
 
 
-def compact_lake(
-    objects: DataFrame, path: str, prefix: str = DEFAULT_PREFIX, target_file_bytes: int = TARGET_FILE_BYTES
-) -> DataFrame:
-    """Carry every non-blank line of the extraction files, valid or not, to the copy at ``path``.
+class CompactedLake:
+    """The copy under ``path``, with the lake's own source and day folders.
 
-    Lines that the copy already holds are skipped, so a second run adds only late files. The
-    originals are left alone. Returns the files and lines of each folder, counted in the copy and
-    checked against the originals; ``objects`` must therefore hold whole folders.
+    Each folder holds one subfolder per ``edition``, and the table ``_editions`` names the current one. An
+    edition becomes current only after it has been read back and found equal to the originals.
     """
-    spark = objects.sparkSession
-    files = extraction_objects(objects, prefix).withColumnRenamed("folder_source", "source")
-    before = stage(_measure_originals(files))
-
-    lines = split_lines(files).select(*COMPACTED_FIELDS)
-    if folders.exists(spark, path):
-        lines = lines.join(read_compacted(spark, path), [*FOLDER, "extraction_name", "pos"], "left_anti")
-    _append(lines, before, path, target_file_bytes)
-
-    after = (
-        read_compacted(spark, path)
-        .groupBy(*FOLDER)
-        .agg(
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        fields = _FOLDER_FIELDS | {"edition": "string", "digest": "bigint"}
+        self.editions = StoredTable(spark, f"{path}/_editions", fields, FOLDER)
+
+    def lines(self) -> DataFrame:
+        """Each carried ``line`` with its folder, its file and number there, and its lineage."""
+        return self._scan(self.editions.read()).drop("edition", "file")
+
+    def posts(self) -> DataFrame:
+        """Each carried line with its lineage, whether it is ``valid``, and if so its post columns."""
+        parsed = parse_lines(self.lines().withColumnRenamed("source", "folder_source"))
+        values = (f"if(problem IS NULL, {name}, NULL) AS {name}" for name in POST)
+        return parsed.selectExpr("layout", "folder_source", *DATE_FIELDS, *LINEAGE, "problem IS NULL AS valid", *values)
+
+    @scratch_scope()
+    def update(
+        self, objects: DataFrame, prefix: str = DEFAULT_PREFIX, target_file_bytes: int = TARGET_FILE_BYTES
+    ) -> DataFrame:
+        """Carry every non-blank line of the lake files among ``objects``, valid or not, into the copy.
+
+        Only folders whose lines have changed are written again, so ``objects`` must hold whole folders. The
+        originals are read once and left alone. Returns the files and lines of each folder, counted in the copy.
+        """
+        lines = stage(
+            lake_lines(objects.withColumn("is_empty", F.col("body") == ""), prefix, keep_empty=True)
+            .withColumnsRenamed({"folder_source": "source", "pos": "line_no"})
+            .select(*FOLDER, "layout", "file_name", "line_no", "origin.*", "line", "is_empty")
+        )
+        originals = _measure_originals(lines)
+        current = self.editions.read().withColumnRenamed("digest", "copied_digest")
+        new_edition = f"e{uuid.uuid4().hex}"
+        edition = F.when(F.col("digest") == F.col("copied_digest"), F.col("edition")).otherwise(new_edition)
+        planned = stage(originals.join(current, FOLDER, "left").withColumn("edition", edition))
+        changed = planned.where(F.col("edition") == new_edition)
+        self._write(lines.dropna(subset="line_no"), changed, target_file_bytes)
+
+        copied = self._scan(planned).groupBy(*FOLDER).agg(
             F.count("*").alias("line_count"),
             F.sum(F.octet_length("line")).alias("line_bytes"),
-            F.count_distinct("_metadata.file_path").alias("files_after"),
+            F.count_distinct("file").alias("files_after"),
+            _digest().alias("read_digest"),
         )
+        report = checkpoint(planned.join(copied, FOLDER, "left").fillna(0))
+        if mismatch := report.where("line_count <> lines_before OR digest <> read_digest").first():
+            raise CompactionError(f"The copy differs from the originals: {mismatch}")
+        if not changed.isEmpty():
+            self.editions.upsert(changed)
+        return report.select(*FOLDER, "files_before", "empty_files", "line_count", "line_bytes", "files_after")
+
+    def _scan(self, editions: DataFrame) -> DataFrame:
+        fields = _LINE_FIELDS | _FOLDER_FIELDS | {"edition": "string"}
+        if not folders.exists(self.spark, self.path):
+            return empty_table(self.spark, fields | {"file": "string"})
+        stored = self.spark.read.schema(ddl(fields)).parquet(self.path).withColumn("file", F.col("_metadata.file_name"))
+        # Spark reads the folder of an empty source name as null.
+        return stored.fillna({"source": ""}).join(editions, [*FOLDER, "edition"], "left_semi")
+
+    def _write(self, lines: DataFrame, changed: DataFrame, target_file_bytes: int) -> None:
+        """Write each folder from as many tasks as its size calls for, but never more than it had files."""
+        wanted = f"least(files_before, bytes_before DIV {target_file_bytes} + 1) AS slots"
+        slotted = lookup(lines, changed.selectExpr(*FOLDER, "edition", wanted), FOLDER)
+        # Only a file with very many lines is cut; the others stay in one piece.
+        slot = F.expr("pmod(xxhash64(file_name, line_no >> 16), slots)")
+        place = [*FOLDER, "edition"]
+        arranged = slotted.withColumns(date_folders(*DATE_FIELDS)).repartition(*FOLDER, slot)
+        arranged = arranged.select(*place, *_LINE_FIELDS).sortWithinPartitions(*place, "file_name", "line_no")
+        arranged.write.mode("append").partitionBy(*place).parquet(self.path)
+
+
+def _digest() -> Column:
+    """An aggregate that changes with any line's text or place, in whatever order the lines come."""
+    return F.expr("bit_xor(if(line_no IS NULL, 0, xxhash64(layout, file_name, line_no, line)))")
+
+
+def _measure_originals(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*FOLDER).agg(
+        F.count_distinct("layout", "file_name").alias("files_before"),
+        F.count_if("is_empty").alias("empty_files"),
+        F.sum(F.octet_length("line")).alias("bytes_before"),
+        F.count("line_no").alias("lines_before"),
+        _digest().alias("digest"),
     )
-    report = checkpoint(before.join(after, FOLDER, "left").fillna(0))
-    if mismatch := report.where("line_count <> lines_before").first():
-        raise CompactionError(f"The copy differs from the originals: {mismatch}")
-    return report.select(*FOLDER, "files_before", "empty_files", "line_count", "line_bytes", "files_after")
-
-
-def _measure_originals(files: DataFrame) -> DataFrame:
-    line_count = F.size(F.filter(F.split("body", "\n"), lambda line: has_content(line)))
-    return files.groupBy(*FOLDER).agg(
-        F.count("*").alias("files_before"),
-        F.expr("count_if(body = '') AS empty_files"),
-        F.sum(F.octet_length("body")).alias("bytes_before"),
-        F.sum(line_count).alias("lines_before"),
-    )
-
-
-def _append(lines: DataFrame, before: DataFrame, path: str, target_file_bytes: int) -> None:
-    """Write each folder from as many tasks as its size calls for, but never more than it had files."""
-    wanted = f"least(files_before, bytes_before DIV {target_file_bytes} + 1) AS slots"
-    slotted = lookup(lines, before.selectExpr(*FOLDER, wanted), FOLDER, "left").withColumns(date_folders(*DATE_FIELDS))
-    # Only a file with very many lines is cut; the others stay in one piece.
-    slot = F.expr("pmod(xxhash64(extraction_name, pos >> 16), slots)")
-    arranged = slotted.repartition(*FOLDER, slot).sortWithinPartitions(*FOLDER, "extraction_name", "pos")
-    arranged.drop("slots").write.mode("append").partitionBy(*FOLDER).parquet(path)

@@ -5,17 +5,21 @@ from pyspark.sql import functions as F
 
 from postlake.functions.rendering import json_line, text_block
 from postlake.sources.x_search import search_posts
-from postlake.storage.objects import escape_name, with_bodies, write_objects
+from postlake.storage import folders
+from postlake.storage.object_writer import write_objects
+from postlake.storage.objects import escape_name, file_text
+from postlake.storage.versions import Versions
 from postlake.storage.workspace import stage
 
 PREVIEW_POSTS = 5
 
 
 def export_x_searches(cards: DataFrame, limit: int, output: str) -> DataFrame:
-    """Write each search's posts to ``output/NAME.json``, replacing an earlier export of that search.
+    """Write each search's posts as ``NAME.json`` into a new numbered folder of ``output``.
 
-    A search without posts gets an empty array. Returns per search the ``document`` as read back,
-    what it holds, and a readable ``preview``. No array has more than ``limit`` posts.
+    Once complete, that folder replaces the whole earlier export: ``Versions.newest`` names it. A search
+    without posts gets an empty array. Returns per search the ``document`` as read back, what it holds, and
+    a readable ``preview``. No array has more than ``limit`` posts.
     """
     shown = F.when(F.col("pos") <= PREVIEW_POSTS, text_block())
     rendered = F.struct("pos", json_line().alias("line"), shown.alias("block"))
@@ -32,9 +36,12 @@ def export_x_searches(cards: DataFrame, limit: int, output: str) -> DataFrame:
             F.concat_ws("\n\n", "posts.block").alias("preview"),
         )
     )
-    write_objects(exports, output, [])
+    versions = Versions(cards.sparkSession, folders.qualified(cards.sparkSession, output))
+    folder = versions.next_path("export")
+    write_objects(exports, folder, [])
+    versions.publish(folder)
     return (
-        with_bodies(exports.drop("text"), output)
+        exports.withColumn("body", file_text(F.concat(F.lit(f"{folder}/"), "object_key")))
         .withColumn("ids", F.expr("from_json(body, 'array<struct<post_id: string>>').post_id"))
         .selectExpr(
             "extraction_name",

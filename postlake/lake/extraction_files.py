@@ -1,126 +1,91 @@
 """The lake in the collector's exact layout: one named, ordered JSON-lines file per successful task."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from postlake.functions.rendering import json_line
-from postlake.functions.text import has_content
 from postlake.functions.times import utc_day
 from postlake.lake import layout
-from postlake.lake.layout import DATE_FIELDS, DEFAULT_PREFIX
-from postlake.lake.lines import parse_lines, split_lines
+from postlake.lake.layout import DEFAULT_PREFIX
+from postlake.lake.lineage import WRITE_ORDER
 from postlake.operators.joins import lookup
-from postlake.schemas import COMPLETED, EXTRACTION_KEY, POST, TASK_KEY
-from postlake.storage.objects import escape_name, scan_whole_files, scanned_key, write_objects
-from postlake.storage.stored_table import StoredTable
-from postlake.storage.workspace import scratch_folder, scratch_scope, stage
-from postlake.tables import empty_table
-
-# Larger files are read in splits, which costs a shuffle to number their lines.
-WHOLE_FILE_BYTES = 16 << 20
+from postlake.schemas import COMPLETED, EXTRACTION_KEY, TASK_KEY
+from postlake.storage.files import FileStore
+from postlake.storage.object_writer import Storage, write_objects
+from postlake.storage.workspace import scratch_folder, stage
 
 LINES_PER_PART = 10_000
-SCAN_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.jsonl"}
+
+logger = logging.getLogger(__name__)
 
 
 def write_extraction_files(
-    tasks: DataFrame, posts: DataFrame, root: str, prefix: str = DEFAULT_PREFIX, lines_per_part: int = LINES_PER_PART
+    tasks: DataFrame,
+    posts: DataFrame,
+    root: str,
+    prefix: str = DEFAULT_PREFIX,
+    lines_per_part: int = LINES_PER_PART,
+    storage: Storage = FileStore,
+    isolate_errors: bool = False,
 ) -> DataFrame:
-    """Write the file of each completed task, and return per task what its file holds.
+    """Write the file of each completed task, and return per task what its ``object_key`` then holds.
 
-    A task without posts gets a zero-byte file under the day it started. Writing again replaces the
-    files. One file per task means very many small files; ``RawLake`` is the form for large volumes.
+    A task without posts gets a zero-byte file under the day it started. Where tasks share a key, the file is
+    that of the one that started last, and the others are marked ``replaced``. Writing again replaces the
+    files. With ``isolate_errors``, a file that ``storage`` refuses gives its tasks a ``write_error`` and stops
+    no other. One file per task means very many small files; ``RawLake`` is the form for large volumes.
     """
-    line = F.struct("extraction_name", "pos", "post_id")
+    line = F.struct("pos", "post_id")
     extents = posts.groupBy(*EXTRACTION_KEY).agg(
         layout.first_post_day(), F.min(line).alias("first"), F.max(line).alias("last")
     )
     completed = tasks.where(f"status = '{COMPLETED}' AND extraction_name IS NOT NULL")
-    files = stage(
+    write = F.struct(*WRITE_ORDER, *EXTRACTION_KEY, "first", "last")
+    addressed = stage(
         lookup(completed, extents, EXTRACTION_KEY, "left")
         .withColumn("lake_day", F.coalesce("lake_day", utc_day("started_at")))
-        .select(*TASK_KEY, "extraction_name", "first", "last", layout.object_key(prefix).alias("object_key"))
+        .select(layout.object_key(prefix).alias("object_key"), write.alias("own"))
     )
-    written = _write_lines(posts, files.select(*EXTRACTION_KEY, "object_key").distinct(), root, lines_per_part)
-    ends = files.groupBy("object_key").agg(
-        F.expr("min(first).post_id AS first_post_id"), F.expr("max(last).post_id AS last_post_id")
+    seen = Observation()
+    files = addressed.groupBy("object_key").agg(F.max("own").alias("final"), F.count("*").alias("writers"))
+    files = stage(files.observe(seen, F.expr("max(final.last.pos) AS longest"), F.expr("sum(writers - 1) AS replaced")))
+    if seen.get["replaced"]:
+        logger.warning("The files of %d task(s) are replaced by later ones of the same key.", seen.get["replaced"])
+
+    targets = files.select("object_key", "final.source", "final.extraction_name")
+    text = F.concat(json_line(), F.lit("\n")).alias("text")
+    pieces, parts_root = lookup(posts, targets, EXTRACTION_KEY).select("object_key", "pos", text), None
+    if (seen.get["longest"] or 0) >= lines_per_part:
+        parts_root = scratch_folder(posts.sparkSession, "parts")
+        pieces = _with_parts(pieces, parts_root, lines_per_part)
+    pieces = pieces.unionByName(targets.select("object_key"), allowMissingColumns=True)
+    written = write_objects(pieces, root, ["pos"], parts_root, storage, isolate_errors)
+
+    return lookup(addressed, files.join(written, "object_key"), ["object_key"]).selectExpr(
+        *(f"own.{name}" for name in TASK_KEY),
+        "object_key",
+        "line_count",
+        "final.first.post_id AS first_post_id",
+        "final.last.post_id AS last_post_id",
+        "own <> final AS replaced",
+        "write_error",
     )
-    return lookup(files.select(*TASK_KEY, "object_key"), written.join(ends, "object_key"), ["object_key"])
 
 
-@scratch_scope()
-def _write_lines(posts: DataFrame, targets: DataFrame, root: str, lines_per_part: int) -> DataFrame:
+def _with_parts(lines: DataFrame, parts_root: str, lines_per_part: int) -> DataFrame:
     """One task must write a whole file, so it gets only the start of a long one as rows.
 
     The rest is put in order by other tasks, as parts whose bytes that task merely appends.
     """
-    lines = posts.select(*EXTRACTION_KEY, "pos", F.concat(json_line(), F.lit("\n")).alias("text"))
-    pieces, rest = lines.where(f"pos < {lines_per_part}"), lines.where(f"pos >= {lines_per_part}")
-    parts_root = None if rest.isEmpty() else scratch_folder(posts.sparkSession, "parts")
-    if parts_root:
-        in_parts = rest.withColumn("start", F.expr(f"pos - pos % {lines_per_part}")).withColumn(
-            "part", F.sha2(F.to_json(F.struct(*EXTRACTION_KEY, "start")), 256)
-        )
-        write_objects(in_parts.withColumnRenamed("part", "object_key"), parts_root, ["pos"])
-        parts = in_parts.selectExpr(*EXTRACTION_KEY, "start AS pos", "part").distinct()
-        pieces = pieces.unionByName(parts, allowMissingColumns=True)
-    addressed = lookup(pieces, targets, EXTRACTION_KEY).unionByName(targets, allowMissingColumns=True)
-    return write_objects(addressed, root, ["extraction_name", "pos"], parts_root)
-
+    rest = lines.where(f"pos >= {lines_per_part}").withColumn("start", F.expr(f"pos - pos % {lines_per_part}"))
+    rest = rest.withColumn("part", F.sha2(F.concat_ws(" ", "start", "object_key"), 256))
+    write_objects(rest.withColumn("object_key", F.col("part")), parts_root, ["pos"])
+    parts = rest.selectExpr("object_key", "start AS pos", "part").distinct()
+    return lines.where(f"pos < {lines_per_part}").unionByName(parts, allowMissingColumns=True)
 
-def restore_extraction_files(objects: DataFrame, root: str, prefix: str = DEFAULT_PREFIX) -> None:
-    """Lay the extraction files of an archive table (``object_key``, ``body``) out under ``root``.
 
-    Names that Spark would hide or misread are percent-encoded; the lake's readers decode them.
-    """
-    files = layout.extraction_objects(objects, prefix)
-    dates = layout.date_folders("year", "month", "day")
-    key = layout.key_of(prefix, escape_name("folder_source"), dates, escape_name("extraction_name"))
-    write_objects(files.select(key.alias("object_key"), F.expr("body AS text")), root, [])
-
-
-def read_lines(
-    spark: SparkSession,
-    root: str,
-    prefix: str = DEFAULT_PREFIX,
-    period: str = "",
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """The numbered non-blank lines of the extraction files under ``root``, with what each path says.
-
-    With a ``period`` such as ``year=2026/month=01``, other folders are not even listed.
-    """
-    paths = layout.period_folders(spark, f"{root}/{layout.clean_prefix(prefix)}", [period])
-    if not paths:
-        nothing = empty_table(spark, {"object_key": "string", "body": "string"})
-        return split_lines(layout.extraction_objects(nothing, prefix))
-    key = scanned_key(spark, root).alias("object_key")
-    whole_files = scan_whole_files(spark.read.options(**SCAN_OPTIONS), paths)
-    small = whole_files.where(f"length <= {whole_file_bytes}").select(key, F.expr("string(content) AS body"))
-    split_files = spark.read.options(**SCAN_OPTIONS).text(paths, lineSep="\n")
-    large = split_files.where(f"_metadata.file_size > {whole_file_bytes}").select(
-        key, F.expr("_metadata.file_block_start AS split"), F.expr("value AS line")
-    )
-    numbered = layout.extraction_objects(_number_across_splits(large).where(has_content("line")), prefix)
-    return split_lines(layout.extraction_objects(small, prefix)).unionByName(numbered)
-
-
-def _number_across_splits(lines: DataFrame) -> DataFrame:
-    """A line's ``pos`` is its place in its split plus the lines in its file's earlier splits."""
-    split = ["object_key", "split"]
-    so_far = F.sum("count").over(Window.partitionBy("object_key").orderBy("split"))
-    offsets = lines.groupBy(*split).count().select(*split, (so_far - F.col("count")).alias("earlier"))
-    placed = lines.withColumn("read_order", F.monotonically_increasing_id()).withColumn(
-        "place", F.row_number().over(Window.partitionBy(*split).orderBy("read_order"))
-    )
-    return placed.join(offsets, split).selectExpr("object_key", "int(earlier + place) AS pos", "line")
-
-
-def load_extraction_files(
-    spark: SparkSession, root: str, quarantine: StoredTable, prefix: str = DEFAULT_PREFIX, period: str = ""
-) -> DataFrame:
-    """The valid lines of a lake as typed posts. Invalid lines go to ``quarantine`` and stop nothing."""
-    parsed = stage(parse_lines(read_lines(spark, root, prefix, period)))
-    quarantine.upsert(parsed.where("problem IS NOT NULL"))
-    origin = ["object_key", "pos", "extraction_name", "folder_source", *DATE_FIELDS]
-    return parsed.where("problem IS NULL").selectExpr(*origin, *POST)
+def restore_objects(objects: DataFrame, root: str) -> None:
+    """Lay the rows of an archive table (``object_key``, ``body``) out as files under ``root``."""
+    write_objects(objects.selectExpr("object_key", "body AS text"), root, [])

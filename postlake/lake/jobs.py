@@ -1,6 +1,7 @@
 """Jobs that write, read and look after the lake, over the tables in a data folder.
 
-The jobs on one-task files read the archive table ``lake_files``, or a real folder given as ``lake``.
+The jobs on lake files read the archive table ``lake_files``, or a real folder given as ``lake``. That may
+hold files of both layouts under any ``prefix``, and a ``period`` such as ``year=2026/month=01`` narrows it.
 """
 
 import logging
@@ -10,10 +11,9 @@ from pyspark.sql import functions as F
 
 from postlake.functions.rendering import json_line, text_block
 from postlake.functions.times import iso_text
-from postlake.lake import audit, compaction, export, extraction_files, lineage, merge
+from postlake.lake import audit, compaction, export, extraction_files, lineage, lines, merge, purge, upkeep
 from postlake.lake.layout import DEFAULT_PREFIX, has_layout
-from postlake.lake.lines import QUARANTINE_FIELDS, parse_lines, quarantine_table, split_lines
-from postlake.lake.raw import BULK_FILE, RawLake
+from postlake.lake.raw import RawLake
 from postlake.schemas import POST_KEY, TASK_KEY
 from postlake.session import apply_defaults
 from postlake.sources.conform import distinct_rows
@@ -27,12 +27,11 @@ from postlake.tables import read_table
 logger = logging.getLogger(__name__)
 
 
-def _objects(spark: SparkSession, data_dir: str, lake: str | None) -> DataFrame:
-    if not lake:
-        return read_table(spark, data_dir, "lake_files")
-    # A collection's folder also holds Parquet tables and bulk files, which must not be read whole.
-    key = F.col("object_key")
-    return read_objects(apply_defaults(spark), lake, key.startswith(f"{DEFAULT_PREFIX}/") & ~key.rlike(BULK_FILE))
+def _lake_files(spark: SparkSession, data_dir: str, lake: str | None, prefix: str, period: str | None) -> DataFrame:
+    if lake:
+        return lines.read_lake_blocks(apply_defaults(spark), lake, prefix, [period] if period else None)
+    archived = read_table(spark, data_dir, "lake_files").where(has_layout(prefix))
+    return archived.where(F.col("object_key").contains(f"/{period.strip('/')}/")) if period else archived
 
 
 def post_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,21 +63,28 @@ def lake_write_extraction_files(
 ) -> DataFrame:
     """Write one named JSON-lines file per completed task, and report each file."""
     tasks, posts = (read_table(spark, data_dir, name) for name in ("extraction_job_tasks", "lake_posts"))
-    return extraction_files.write_extraction_files(tasks, posts, output_folder(spark, output), prefix)
+    return extraction_files.write_extraction_files(tasks, posts, output_folder(spark, output), prefix).drop(
+        "replaced", "write_error"
+    )
 
 
 def lake_read_files(
-    spark: SparkSession, data_dir: str, output: str | None = None, lake: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    lake: str | None = None,
+    prefix: str = DEFAULT_PREFIX,
+    period: str | None = None,
 ) -> DataFrame:
-    """Load a folder of one-task files as typed posts, quarantining invalid lines.
+    """Load a folder of lake files as typed posts, quarantining invalid lines.
 
     Without a ``lake``, the archived files are first restored to the output folder.
     """
     folder = output_folder(apply_defaults(spark), output)
     if not lake:
-        extraction_files.restore_extraction_files(read_table(spark, data_dir, "lake_files"), folder)
-    quarantine = quarantine_table(spark, f"{folder}/quarantine")
-    return extraction_files.load_extraction_files(spark, lake or folder, quarantine)
+        extraction_files.restore_objects(_lake_files(spark, data_dir, None, prefix, period), folder)
+    files = _lake_files(spark, data_dir, lake or folder, prefix, period)
+    return lines.load_posts(files, lines.quarantine_table(spark, f"{folder}/quarantine"), prefix)
 
 
 def lake_insert_new_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -104,22 +110,45 @@ def current_posts_upsert(spark: SparkSession, data_dir: str, output: str | None
 
 
 def lake_compaction(
-    spark: SparkSession, data_dir: str, output: str | None = None, lake: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    lake: str | None = None,
+    prefix: str = DEFAULT_PREFIX,
+    period: str | None = None,
 ) -> DataFrame:
-    """Copy the lake's one-task files into few large files per folder, and report each folder."""
-    objects = _objects(spark, data_dir, lake)
-    return compaction.compact_lake(objects, f"{output_folder(spark, output)}/compacted")
+    """Copy the lake's lines into few large files per folder, and report each folder."""
+    files = _lake_files(spark, data_dir, lake, prefix, period)
+    return compaction.CompactedLake(spark, f"{output_folder(spark, output)}/compacted").update(files, prefix)
 
 
-def lake_file_audit(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
-    """Check every object of the lake for a wrong path, damaged lines and copies."""
-    return audit.audit_objects(_objects(spark, data_dir, lake))
+def lake_file_audit(
+    spark: SparkSession, data_dir: str, lake: str | None = None, prefix: str = DEFAULT_PREFIX
+) -> DataFrame:
+    """Check every object of the lake, inside its prefix or not, for a wrong path, damaged lines and copies."""
+    objects = read_objects(apply_defaults(spark), lake) if lake else read_table(spark, data_dir, "lake_files")
+    return audit.audit_objects(objects, prefix)
 
 
-def lake_invalid_lines(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+def lake_invalid_lines(
+    spark: SparkSession, data_dir: str, lake: str | None = None, prefix: str = DEFAULT_PREFIX, period: str | None = None
+) -> DataFrame:
     """The lines that loading the lake would quarantine, each with the first thing that is wrong with it."""
-    files = _objects(spark, data_dir, lake).where(has_layout())
-    return parse_lines(split_lines(files)).dropna(subset="problem").select(*QUARANTINE_FIELDS)
+    parsed = lines.parse_lines(lines.split_lines(_lake_files(spark, data_dir, lake, prefix, period)))
+    return parsed.dropna(subset="problem").select(*lines.QUARANTINE_FIELDS)
+
+
+def lake_upkeep(
+    spark: SparkSession, data_dir: str, lake: str, output: str | None = None, prefix: str = DEFAULT_PREFIX
+) -> DataFrame:
+    """Audit a lake folder, bring its compacted copy up to date, and read that copy."""
+    return upkeep.keep_up(apply_defaults(spark), lake, output_folder(spark, output), prefix).posts()
+
+
+def lake_purge_posts(spark: SparkSession, data_dir: str, lake: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Take the posts of the jobs to be purged out of a lake folder, and report each of its folders."""
+    tasks, requests = (read_table(spark, data_dir, name) for name in ("extraction_job_tasks", "purge_requests"))
+    return purge.purge_posts(lake, tasks, requests, prefix)
 
 
 def lake_ledger_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

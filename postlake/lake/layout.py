@@ -1,11 +1,15 @@
-"""Where things lie in the lake: ``PREFIX/source=S/year=YYYY/month=MM/day=DD/NAME.jsonl``.
+"""Where things lie in the lake: in the folders ``PREFIX/source=S/year=YYYY/month=MM/day=DD``.
+
+A folder may hold files of two layouts. A *named* file, ``NAME.jsonl``, has the posts of one extraction. A
+*bulk* file, which Spark names, has those of many, and each of its lines tells its own task.
 
 The day is the UTC date on which an extraction's first post was collected. An extraction that
 passes midnight stays in one folder, and the age of a post plays no part.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,23 +18,37 @@ from postlake.functions.text import strip
 from postlake.functions.times import utc_day
 from postlake.operators.joins import lookup
 from postlake.storage import folders
+from postlake.storage.objects import unescape
 
 DEFAULT_PREFIX = "raw"
 FOLDER = ["source", "year", "month", "day"]
 DATE_FIELDS = {"year": "int", "month": "int", "day": "int"}
 
-_BELOW_PREFIX = r"/source=([^/]+)/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/([^/]+)\.jsonl\z"
+NAMED, BULK = "named", "bulk"
+LINEAGE = {"job_id": "string", "keyword": "string", "extraction_name": "string", "pos": "int"}
+
+_BELOW_PREFIX = (
+    r"/source=([^/]+)/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})"
+    r"/([^/]+(?=\.jsonl\z)|part-[0-9]+-[0-9a-f-]{36}\.c[0-9]+(?=\.txt\z))"
+)
+# The folder name that Spark's writer gives an empty value.
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def clean_prefix(prefix: str) -> str:
     return prefix.strip("/") or DEFAULT_PREFIX
 
 
-def period_folders(spark: SparkSession, lake_path: str, periods: Iterable[str]) -> list[str]:
-    """The folders that any source has for periods such as ``year=2026/month=01``."""
-    sources = [name for name in folders.child_names(spark, lake_path) if name.startswith("source=")]
-    paths = (f"{lake_path}/{source}/{period}" for period in periods for source in sources)
-    return [path for path in paths if folders.exists(spark, path)]
+def period_folders(spark: SparkSession, root: str, prefix: str, periods: Iterable[str]) -> list[str]:
+    """The keys of the folders that any source has for periods such as ``year=2026/month=01``."""
+    prefix = clean_prefix(prefix)
+    sources = [name for name in folders.child_names(spark, f"{root}/{prefix}") if name.startswith("source=")]
+    keys = (f"{prefix}/{source}/{period}" for period in periods for source in sources)
+    return [key for key in keys if folders.exists(spark, f"{root}/{key}")]
+
+
+def day_period(day: date) -> str:
+    return f"year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
 
 
 def first_post_day() -> Column:
@@ -38,13 +56,13 @@ def first_post_day() -> Column:
     return utc_day(F.min_by("collected_at", "pos")).alias("lake_day")
 
 
-def with_lake_day(posts: DataFrame) -> DataFrame:
+def with_lake_day(posts: DataFrame, extraction: Sequence[str] = ("extraction_name",)) -> DataFrame:
     """Add ``lake_day`` to posts that do not have it yet. A long extraction gets it in blocks of positions."""
     if "lake_day" in posts.columns:
         return posts
-    block = ["extraction_name", "_block"]
+    block = [*extraction, "_block"]
     blocked = posts.withColumn("_block", F.expr("pos >> 14"))
-    first_block = F.first("lake_day").over(Window.partitionBy("extraction_name").orderBy("_block"))
+    first_block = F.first("lake_day").over(Window.partitionBy(*extraction).orderBy("_block"))
     days = blocked.groupBy(*block).agg(first_post_day()).withColumn("lake_day", first_block)
     return lookup(blocked, days, block).drop("_block")
 
@@ -58,15 +76,11 @@ def lake_day_folders() -> dict[str, Column]:
     return date_folders(F.year("lake_day"), F.month("lake_day"), F.dayofmonth("lake_day"))
 
 
-def key_of(prefix: str, source: Column | str, dates: dict[str, Column], name: Column) -> Column:
-    template = "%s/source=%s/year=%s/month=%s/day=%s/%s.jsonl"
-    return F.format_string(template, F.lit(clean_prefix(prefix)), source, *dates.values(), name)
-
-
 def object_key(prefix: str = DEFAULT_PREFIX) -> Column:
     """The key of a row's extraction, from its ``source``, ``lake_day`` and ``extraction_name``."""
     name = F.regexp_replace(strip("extraction_name"), "[^A-Za-z0-9._-]+", "_")
-    return key_of(prefix, "source", lake_day_folders(), name)
+    template = "%s/source=%s/year=%s/month=%s/day=%s/%s.jsonl"
+    return F.format_string(template, F.lit(clean_prefix(prefix)), "source", *lake_day_folders().values(), name)
 
 
 def _key_pattern(prefix: str) -> str:
@@ -74,16 +88,19 @@ def _key_pattern(prefix: str) -> str:
 
 
 def has_layout(prefix: str = DEFAULT_PREFIX) -> Column:
-    """Whether a row's ``object_key`` names an extraction file."""
+    """Whether a row's ``object_key`` names a lake file of either layout."""
     return F.regexp_like("object_key", F.lit(_key_pattern(prefix)))
 
 
-def extraction_objects(objects: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Keep the rows whose ``object_key`` names an extraction file, and add what the key says."""
-    parts = {"folder_source": "string", **DATE_FIELDS, "extraction_name": "string"}
+def lake_objects(objects: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Keep the rows whose ``object_key`` names a lake file, and add its ``layout``, folder and ``file_name``."""
+    source, *dates, name = (F.regexp_extract("object_key", _key_pattern(prefix), group) for group in range(1, 6))
+    is_named = F.col("object_key").endswith(".jsonl")
     return objects.where(has_layout(prefix)).withColumns(
         {
-            name: F.regexp_extract("object_key", _key_pattern(prefix), group).try_cast(kind)
-            for group, (name, kind) in enumerate(parts.items(), 1)
+            "layout": F.when(is_named, NAMED).otherwise(BULK),
+            "folder_source": F.when(is_named, source).when(source == _EMPTY_VALUE, "").otherwise(unescape(source)),
+            **{field: value.try_cast("int") for field, value in zip(DATE_FIELDS, dates)},
+            "file_name": name,
         }
     )

@@ -7,16 +7,18 @@ from postlake.operators.groups import first_per_key, last_per_key
 from postlake.operators.joins import lookup
 from postlake.schemas import COMPLETED, EXTRACTION_KEY, POST_KEY, SIGHTING_ORDER, TASK_KEY
 
+WRITE_ORDER = ["started_at", "job_id", "keyword"]
 
-def with_lineage(sightings: DataFrame, tasks: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Add the job, keyword, statuses and limit behind each stored row; nulls if the ledger lost track of it.
 
-    Should several tasks name the same file, the one that started last wrote it.
-    """
-    named = tasks.dropna(subset="extraction_name")
-    writers = last_per_key(named, EXTRACTION_KEY, ["started_at", "job_id", "keyword"])
+def last_writers(tasks: DataFrame) -> DataFrame:
+    """One task per extraction. Should several name the same file, the one that started last wrote it."""
+    return last_per_key(tasks.dropna(subset="extraction_name"), EXTRACTION_KEY, WRITE_ORDER)
+
+
+def with_lineage(sightings: DataFrame, tasks: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Add the job, keyword, statuses and limit behind each stored row; nulls if the ledger lost track of it."""
     origins = lookup(
-        writers.selectExpr(*EXTRACTION_KEY, "job_id", "keyword", "status AS task_status"),
+        last_writers(tasks).selectExpr(*EXTRACTION_KEY, "job_id", "keyword", "status AS task_status"),
         jobs.selectExpr("job_id", "status AS job_status", "per_keyword_limit"),
         ["job_id"],
         "left",

@@ -1,13 +1,19 @@
-"""The lines of extraction files: splitting, checking against the post record, and quarantine."""
+"""The lines of lake files: reading, checking against the post record, and quarantine."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.functions.json_values import with_computed_once, with_json_object
+from postlake.functions.json_values import NO_LENGTH_LIMIT, with_computed_once, with_json_object
 from postlake.functions.text import has_content
 from postlake.functions.times import parse_iso_time
-from postlake.schemas import POST, REQUIRED_POST_FIELDS
+from postlake.lake import layout
+from postlake.lake.layout import BULK, DATE_FIELDS, DEFAULT_PREFIX, LINEAGE
+from postlake.schemas import POST, REQUIRED_POST_FIELDS, ddl
+from postlake.storage.objects import SPLIT_BYTES, list_objects, read_blocks
 from postlake.storage.stored_table import StoredTable
+from postlake.storage.workspace import stage
 
 QUARANTINE_FIELDS = {"object_key": "string", "pos": "int", "problem": "string", "line": "string"}
 
@@ -15,10 +21,49 @@ QUARANTINE_FIELDS = {"object_key": "string", "pos": "int", "problem": "string",
 _WRITTEN_AS = {"string": "STRING", "timestamp": "STRING", "bigint": "BIGINT", "boolean": "BOOLEAN"}
 
 
-def split_lines(objects: DataFrame) -> DataFrame:
-    """One row per non-blank ``line`` of each ``body``, with its number ``pos``. Only a line feed ends a line."""
+def read_lake_blocks(
+    spark: SparkSession,
+    root: str,
+    prefix: str = DEFAULT_PREFIX,
+    periods: Sequence[str] | None = None,
+    split_bytes: int = SPLIT_BYTES,
+) -> DataFrame:
+    """The text of the lake files under ``root``. With ``periods``, other folders are not even listed."""
+    inside = [layout.clean_prefix(prefix)] if periods is None else layout.period_folders(spark, root, prefix, periods)
+    return read_blocks(list_objects(spark, root, inside).where(layout.has_layout(prefix)), root, split_bytes)
+
+
+def split_lines(objects: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per non-blank ``line`` of each ``body``, with its number ``pos``. Only a line feed ends a line.
+
+    A body is a whole file, unless it comes with the number of ``lines_before`` it. With ``keep_empty``, a
+    blank first line gives a row with a null ``pos``, so that every file has one.
+    """
+    before = F.col("lines_before") if "lines_before" in objects.columns else F.lit(0)
     lines = objects.select("*", F.posexplode(F.split("body", "\n")).alias("pos", "line"))
-    return lines.where(has_content("line")).withColumn("pos", F.expr("pos + 1")).drop("body")
+    wanted, pos = has_content("line"), (before + F.col("pos") + 1).cast("int")
+    if keep_empty:
+        wanted, pos = wanted | (F.col("pos") == 0), F.when(wanted, pos)
+    return lines.where(wanted).withColumn("pos", pos).drop("body", "lines_before")
+
+
+def lake_lines(objects: DataFrame, prefix: str = DEFAULT_PREFIX, keep_empty: bool = False) -> DataFrame:
+    """The lines of the lake files among ``objects``, each with what its path says and its ``origin``.
+
+    The origin is a struct of the ``LINEAGE`` fields: those in a bulk line, or else its file's name and its number.
+    """
+    lines = split_lines(layout.lake_objects(objects, prefix), keep_empty)
+    by_name = F.expr(f"CAST(struct(NULL, NULL, file_name, pos) AS struct<{ddl(LINEAGE)}>)")
+    own = F.from_json("line", ddl(LINEAGE), NO_LENGTH_LIMIT)
+    return lines.withColumn("origin", F.when(F.col("layout") == BULK, own).otherwise(by_name))
+
+
+def load_posts(objects: DataFrame, quarantine: StoredTable, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """The valid lines of a lake as typed posts. Invalid lines go to ``quarantine`` and stop nothing."""
+    parsed = stage(parse_lines(lake_lines(objects, prefix)).drop("layout", "file_name"))
+    quarantine.upsert(parsed.where("problem IS NOT NULL"))
+    place = ["object_key", "origin.pos", "origin.extraction_name", "folder_source", *DATE_FIELDS]
+    return parsed.where("problem IS NULL").selectExpr(*place, *POST)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlake.lake.extraction_files import load_extraction_files
 from postlake.lake.layout import DEFAULT_PREFIX
-from postlake.lake.lines import quarantine_table
-from postlake.lake.raw import RawLake
+from postlake.lake.lines import load_posts, quarantine_table, read_lake_blocks
 from postlake.ledger.store import Ledger
 from postlake.schemas import TABLES
 
@@ -17,11 +15,10 @@ def publish_tables(
 
     ``data_dir`` must not hold these tables yet. Invalid lines of the lake go to its ``quarantine``.
     """
-    one_task_files = load_extraction_files(spark, output, quarantine_table(spark, f"{data_dir}/quarantine"), prefix)
-    bulk_files = RawLake(spark, output, prefix).read()
+    quarantine = quarantine_table(spark, f"{data_dir}/quarantine")
     ledger = Ledger(spark, f"{output}/ledger")
     tables = {
-        "lake_posts": bulk_files.unionByName(one_task_files, allowMissingColumns=True),
+        "lake_posts": load_posts(read_lake_blocks(spark, output, prefix), quarantine, prefix),
         "extraction_jobs": ledger.jobs(),
         "extraction_job_tasks": ledger.tasks(),
         "keyword_lines": keyword_lines,

@@ -5,69 +5,85 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from postlake.functions.json_values import NO_LENGTH_LIMIT
 from postlake.functions.rendering import json_line
 from postlake.lake import layout
-from postlake.lake.layout import DATE_FIELDS, DEFAULT_PREFIX, FOLDER
-from postlake.schemas import POST, ddl
+from postlake.lake.layout import DATE_FIELDS, DEFAULT_PREFIX, FOLDER, LINEAGE
+from postlake.lake.lines import lake_lines, read_lake_blocks
+from postlake.operators.joins import lookup
+from postlake.schemas import EXTRACTION_KEY, POST, ddl
 from postlake.storage import folders
+from postlake.storage.object_writer import drop_lines, line_digest
+from postlake.storage.workspace import scratch_scope, stage
 from postlake.tables import empty_table
 
-LINEAGE = {"job_id": "string", "keyword": "string", "extraction_name": "string", "pos": "int"}
 STORED_FIELDS = LINEAGE | POST | DATE_FIELDS
 
-# How the key of a file from Spark's own writer ends: data, commit marker, or a checksum of either.
-BULK_FILE = r"/\.?(part-[^/]+\.txt|_SUCCESS)(\.crc)?\z"
-
 
 class RawLake:
-    """Append-only JSON lines under ``root/prefix``, partitioned by source and collection day."""
+    """JSON lines under ``root/prefix``, partitioned by source and collection day."""
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX):
         self.spark = spark
+        self.root = root
+        self.prefix = prefix
         self.path = f"{root}/{layout.clean_prefix(prefix)}"
 
-    def append(self, posts: DataFrame) -> int:
-        """Add posts that have the ``LINEAGE`` columns, and return how many were written.
+    def append(self, posts: DataFrame, stored: DataFrame | None = None) -> int:
+        """Add posts that have the ``LINEAGE`` columns, and return how many were written. No lake file is read.
 
+        Lines that are among the ``stored`` ones, as ``stored_lines`` finds them, are left out.
         Lines are written as text because the JSON writer would leave ``source`` out of them.
         Rebalancing splits a heavy folder over many tasks and lets light folders share one.
         """
+        lines = _as_lines(layout.with_lake_day(posts)).withColumns(layout.lake_day_folders())
+        if stored is not None:
+            lines = lines.select("*", line_digest()).join(stored, "digest", "left_anti")
         written = Observation()
-        lines = layout.with_lake_day(posts).withColumns({"line": json_line(*LINEAGE), **layout.lake_day_folders()})
         balanced = lines.select(*FOLDER, "line").hint("rebalance", *FOLDER)
         counted = balanced.observe(written, F.count("*").alias("rows"))
         counted.write.mode("append").partitionBy(*FOLDER).text(self.path)
         return written.get["rows"]
 
+    @scratch_scope()
     def append_missing(self, posts: DataFrame) -> int:
-        """Like ``append``, but skip lines that an interrupted run has already stored.
+        """Like ``append``, for posts of which an interrupted write may already have stored some."""
+        posts = layout.with_lake_day(posts)
+        return self.append(posts, self.stored_lines(posts))
+
+    def stored_lines(self, extractions: DataFrame) -> DataFrame:
+        """The file, number and digest of each line of some extractions. Only their ``lake_day`` is searched."""
+        days = [layout.day_period(day) for (day,) in extractions.select("lake_day").distinct().collect()]
+        lines = lake_lines(read_lake_blocks(self.spark, self.root, self.prefix, days), self.prefix)
+        source = F.col("folder_source").alias("source")
+        found = lines.select("object_key", "layout", "pos", line_digest(), source, "origin.extraction_name")
+        return stage(lookup(found, extractions.select(*EXTRACTION_KEY).distinct(), EXTRACTION_KEY, "left_semi"))
+
+    def withdraw(self, stored: DataFrame, keeping: DataFrame, in_layout: str) -> DataFrame:
+        """Take ``stored`` lines out of their files, except those of the posts in ``keeping`` that lie ``in_layout``.
 
-        Only the folders of the posts' own days are searched for them.
+        Returns the lines that stay.
         """
-        posts = layout.with_lake_day(posts)
-        if folders.exists(self.spark, self.path):
-            days = [row.lake_day for row in posts.select("lake_day").distinct().collect()]
-            posts = posts.join(self.read(days), ["extraction_name", "pos"], "left_anti")
-        return self.append(posts)
+        wanted = _as_lines(keeping).select(line_digest(), F.lit(in_layout).alias("layout"))
+        drop_lines(stored.join(wanted, wanted.columns, "left_anti"), self.root)
+        return stored.join(wanted, wanted.columns, "left_semi")
 
     def read(self, days: list[date] | None = None) -> DataFrame:
         """The stored posts, of all days or of some, with their lineage and their folder's date."""
         paths = self._folders_of(days)
         if not paths:
             return empty_table(self.spark, STORED_FIELDS)
-        reader = self.spark.read.schema(ddl(STORED_FIELDS)).options(basePath=self.path, maxStringLen=2**31 - 1)
+        reader = self.spark.read.schema(ddl(STORED_FIELDS)).options(basePath=self.path, **NO_LENGTH_LIMIT)
         stored = reader.json(paths, pathGlobFilter="part-*.txt")
-        if days is not None:
-            stored = stored.where(F.make_date("year", "month", "day").isin(days))
         # Spark reads the folder of an empty source name as null.
         return stored.fillna({"source": ""}).selectExpr(*STORED_FIELDS)
 
     def _folders_of(self, days: list[date] | None) -> list[str]:
-        """Naming the months spares Spark the listing of all the others."""
+        """Naming the days spares Spark the listing of all the others."""
         if days is None:
             return [self.path] if folders.exists(self.spark, self.path) else []
-        months = {f"year={day.year:04d}/month={day.month:02d}" for day in days}
-        return layout.period_folders(self.spark, self.path, sorted(months))
+        keys = layout.period_folders(self.spark, self.root, self.prefix, sorted({*map(layout.day_period, days)}))
+        return [f"{self.root}/{key}" for key in keys]
 
     def folder_summary(self) -> DataFrame:
         """What each folder holds."""
@@ -81,3 +97,7 @@ class RawLake:
                 F.max("collected_at").alias("last_collected_at"),
             )
         )
+
+
+def _as_lines(posts: DataFrame) -> DataFrame:
+    return posts.withColumn("line", json_line(*LINEAGE))

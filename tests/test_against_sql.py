@@ -50,7 +50,10 @@ def rows_from_empty_tables(request, spark, tmp_path_factory):
     write_tables(folder, {})
 
     def collect(name):
-        options = {"output": f"{folder}/{name}"} if "output" in signature(JOBS[name]).parameters else {}
+        parameters = signature(JOBS[name]).parameters
+        options = {"output": f"{folder}/{name}"} if "output" in parameters else {}
+        if "lake" in parameters and parameters["lake"].default is not None:
+            options["lake"] = f"{folder}/lake"
         return JOBS[name](spark, str(folder), **options).collect()
 
     return side_by_side(request, collect)

@@ -10,23 +10,20 @@ import pytest
 
 from postlake.functions.sql import TEXT_BLOCK
 from postlake.lake import jobs
-from postlake.lake.audit import audit_objects, reconcile
-from postlake.lake.compaction import CompactionError, compact_lake, read_compacted
+from postlake.lake.audit import reconcile
+from postlake.lake.compaction import CompactedLake, CompactionError
 from postlake.lake.export import export_x_searches
-from postlake.lake.extraction_files import (
-    load_extraction_files,
-    read_lines,
-    restore_extraction_files,
-    write_extraction_files,
-)
+from postlake.lake.extraction_files import write_extraction_files
 from postlake.lake.lineage import with_lineage
-from postlake.lake.lines import parse_lines, quarantine_table, split_lines
+from postlake.lake.lines import lake_lines, load_posts, parse_lines, quarantine_table, read_lake_blocks, split_lines
 from postlake.lake.merge import current_posts_table, insert_new_posts, upsert_current_posts
+from postlake.lake.purge import purge_posts
 from postlake.lake.raw import RawLake
 from postlake.lake.sql import LAKE_FILE_AUDIT
+from postlake.lake.upkeep import audit_table
 from postlake.schemas import POST, TABLES
 from postlake.sources.sql import X_SEARCH_POSTS
-from postlake.storage.objects import read_objects
+from postlake.storage.versions import Versions
 from tests.helpers import assert_matches_sql, at, dicts, post, run_sql, sql_settings, stored_rows, table, tuples
 
 ODD_POSTS = [
@@ -51,6 +48,16 @@ def files_under(folder):
     return {str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def create_files(folder, bodies):
+    for path, body in bodies.items():
+        Path(folder, path).parent.mkdir(parents=True, exist_ok=True)
+        Path(folder, path).write_bytes(body if isinstance(body, bytes) else body.encode())
+
+
+def read_lines(spark, folder, **options):
+    return lake_lines(read_lake_blocks(spark, folder, **options))
+
+
 def as_written(row):
     return {name: row[name].isoformat() if isinstance(row[name], datetime) else row[name] for name in POST}
 
@@ -94,17 +101,31 @@ def test_extraction_files_have_the_exact_layout(spark, folder):
         report = write_extraction_files(table(spark, "extraction_job_tasks", tasks), posts, folder, "/landing/zone/")
     filled = "landing/zone/source=x/year=2026/month=01/day=05/e.jsonl"
     empty = "landing/zone/source=x/year=2026/month=02/day=04/a_b_.1.jsonl"
-    assert tuples(report.drop("job_id", "source")) == [
+    assert tuples(report.drop("job_id", "source", "replaced", "write_error")) == [
         ("none", empty, 0, None, None),
         ("posts", filled, 3, "p", "last"),
     ]
     files = files_under(folder)
     assert files.keys() == {filled, empty} and files[empty] == b"" and files[filled].endswith(b"}\n")
 
-    loaded = load_extraction_files(spark, folder, quarantine_table(spark, f"{folder}/quarantine"), "landing/zone")
+    quarantine = quarantine_table(spark, f"{folder}/quarantine")
+    loaded = load_posts(read_lake_blocks(spark, folder, "landing/zone"), quarantine, "landing/zone")
     assert tuples(loaded, *TABLES["lake_posts"]) == tuples(posts.where("extraction_name = 'e'"))
 
 
+def test_of_tasks_with_one_key_the_last_started_keeps_its_file(spark, folder, caplog):
+    tasks = [{"keyword": "z", "extraction_name": "a b"}, {"extraction_name": "a/b", "started_at": at(hours=1)}]
+    posts = [{"extraction_name": "a b"}, {"extraction_name": "a b"}, {"extraction_name": "a/b", "post_id": "later"}]
+    report = write_extraction_files(
+        table(spark, "extraction_job_tasks", tasks), table(spark, "lake_posts", posts), folder
+    )
+    assert tuples(report, "keyword", "line_count", "first_post_id", "replaced") == [
+        ("k", 1, "later", False),
+        ("z", 1, "later", True),
+    ]
+    assert json.loads(files_under(folder)[key("a_b")])["post_id"] == "later" and "1 task(s) are replaced" in caplog.text
+
+
 def test_a_long_file_is_assembled_from_parts(spark, folder):
     positions = [*range(1, 30), 95, 200]
     posts = table(spark, "lake_posts", [{"pos": pos, "post_id": str(pos)} for pos in reversed(positions)])
@@ -137,17 +158,24 @@ def test_each_kind_of_invalid_line(spark):
     assert tuples(parsed, "pos", "problem") == [(2 * n + 1, problem) for n, problem in enumerate(problems.values())]
 
 
+def test_a_line_is_valid_however_long_its_strings(spark):
+    long_line = line(text="x" * 21_000_000)
+    parsed = parse_lines(split_lines(lake_files(spark, {"any": f"{long_line}\n{long_line}{{}}\n{long_line[:-1]}"})))
+    assert tuples(parsed.selectExpr("pos", "problem", "length(text)")) == [
+        (1, None, 21_000_000),
+        (2, "not_an_object", None),
+        (3, "not_an_object", None),
+    ]
+
+
 def test_loading_a_folder_quarantines_bad_lines_and_ignores_other_files(spark, folder):
-    names = ["plain", "_under", ".dot", "a b+c%41:[é]*"]
-    restore_extraction_files(
-        lake_files(spark, {key(name): f"\n{line()}\ncut" for name in names} | {key("empty"): ""}), folder
-    )
-    for stray in (key("plain") + ".tmp", "raw/source=x/dt=2026-01-05.jsonl"):
-        Path(folder, stray).write_text(line())
-    Path(folder, key("binary")).write_bytes(b"\xff\xfe")
+    names = ["plain", "_1", ".a", "a%41", "a%2Fb", "a b+c:[é]*"]
+    create_files(folder, {key(name): f"\n{line()}\ncut" for name in names})
+    create_files(folder, {key("empty"): "", key("binary"): b"\xff\xfe"})
+    create_files(folder, dict.fromkeys([key("plain") + ".tmp", "raw/source=x/dt=2026-01-05.jsonl"], line()))
     quarantine = quarantine_table(spark, f"{folder}/quarantine")
     for _ in range(2):
-        loaded = load_extraction_files(spark, folder, quarantine)
+        loaded = jobs.lake_read_files(spark, folder, folder, lake=folder)
     assert tuples(loaded, "object_key", "extraction_name", "pos", "day") == sorted(
         (key(name), name, 2, 5) for name in names
     )
@@ -158,11 +186,10 @@ def test_loading_a_folder_quarantines_bad_lines_and_ignores_other_files(spark, f
 
 def test_large_files_are_numbered_across_splits(spark, folder):
     lines = ["" if number % 7 == 0 else f"é {number}\r" for number in range(1, 3000)]
-    restore_extraction_files(
-        lake_files(spark, {key("a"): "\n".join(lines), key("b"): "\n".join(lines), key("c"): "1"}), folder
-    )
-    with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}):
-        numbered = tuples(read_lines(spark, folder, whole_file_bytes=100), "extraction_name", "pos", "line")
+    lines[0], lines[500] = "\ufeffmarked", "longer than a split" * 300
+    create_files(folder, {key("a"): "\n".join(lines), key("b"): "\n".join(lines) + "\n", key("c"): "1"})
+    numbered = tuples(read_lines(spark, folder, split_bytes=2000), "file_name", "pos", "line")
+    assert numbered == tuples(read_lines(spark, folder), "file_name", "pos", "line")
     assert numbered == [
         *((name, pos, text) for name in "ab" for pos, text in enumerate(lines, 1) if text),
         ("c", 1, "1"),
@@ -171,17 +198,60 @@ def test_large_files_are_numbered_across_splits(spark, folder):
 
 def test_reading_one_period(spark, folder):
     bodies = {key("a"): "1", key("b", "reddit"): "2", key("c", day="06"): "3", key("d", "bluesky", "06"): "4"}
-    restore_extraction_files(lake_files(spark, bodies), folder)
-    assert tuples(read_lines(spark, folder, period="year=2026/month=01/day=05"), "line") == [("1",), ("2",)]
+    create_files(folder, bodies)
+    invalid = jobs.lake_invalid_lines(spark, folder, lake=folder, period="year=2026/month=01/day=05")
+    assert tuples(invalid, "line") == [("1",), ("2",)]
+
+
+def test_upkeep_follows_a_growing_lake_of_both_layouts(spark, tmp_path):
+    lake, output, named = f"{tmp_path}/lake", f"{tmp_path}/upkeep", key("_a").replace("raw", "any/where")
+
+    def keep_up():
+        copy = jobs.lake_upkeep(spark, lake, lake, output, "any/where")
+        return tuples(copy, "layout", "folder_source", "extraction_name", "pos", "job_id", "valid", "text")
+
+    create_files(lake, {named: f"\n{line()[:-9]}", key("outside"): line()})
+    assert keep_up() == [("named", "x", "_a", 2, None, False, None)]
+    create_files(lake, {named: f"\n{line()}"})
+    posts = [{"pos": 7, "source": "a/b"}, {"pos": 8, "source": "", "url": None}]
+    RawLake(spark, lake, "any/where").append(table(spark, "fetched_posts", posts))
+    expected = [
+        ("bulk", "", "e", 8, "j", False, None),
+        ("bulk", "a/b", "e", 7, "j", True, "oi"),
+        ("named", "x", "_a", 2, None, True, "oi"),
+    ]
+    assert keep_up() == expected
+    copied = files_under(f"{output}/compacted")
+    assert keep_up() == expected and files_under(f"{output}/compacted") == copied
 
+    audited = audit_table(spark, output).read()
+    assert {path for (path,) in tuples(audited, "object_key")} == files_under(lake).keys()
+    findings = tuples(audited.where("layout_ok"), "invalid_lines", "wrong_source", "wrong_day", "copies")
+    assert findings == [(0, False, False, 1), (0, False, False, 1), (1, False, False, 1)]
 
-def test_jobs_on_a_real_folder_leave_bulk_files_and_tables_alone(spark, folder):
-    restore_extraction_files(lake_files(spark, {key("a"): f"{line()}\nbad"}), folder)
-    RawLake(spark, folder).append(table(spark, "fetched_posts", [{}]))
-    assert tuples(jobs.lake_compaction(spark, folder, folder, lake=folder), "files_before", "line_count") == [(1, 2)]
-    assert tuples(jobs.lake_file_audit(spark, folder, lake=folder), "object_key") == [(key("a"),)]
-    assert tuples(jobs.lake_read_files(spark, folder, lake=folder), "pos") == [(1,)]
-    assert tuples(jobs.lake_invalid_lines(spark, folder, lake=folder), "pos") == [(2,)]
+
+def test_purging_rewrites_only_the_files_with_purged_posts(spark, folder):
+    posts = [{"extraction_name": name} for name in ("gone", "kept", "gone", "unrecorded", "taken over")]
+    posts += [{"extraction_name": f"day {days}", "collected_at": at(days=days)} for days in (1, 2)]
+    lake = RawLake(spark, folder)
+    lake.append(table(spark, "fetched_posts", posts))
+    create_files(folder, {key("named"): f"{line()}\r\n{line()}\r\n\xff".encode("latin-1")})
+    tasks = [{"job_id": "purged", "extraction_name": name} for name in ("gone", "named", "day 1", "taken over")]
+    tasks += [{"extraction_name": name, "started_at": at(hours=1)} for name in ("kept", "taken over")]
+    inputs = table(spark, "extraction_job_tasks", tasks), table(spark, "purge_requests", [{"job_id": "purged"}] * 2)
+    (untouched,) = Path(folder).rglob("day=07/part-*")
+    written_at = untouched.stat().st_mtime_ns
+
+    assert tuples(purge_posts(folder, *inputs).drop("source", "year", "month")) == [
+        (5, 8, 5, 3, 3, 1),
+        (6, 1, 1, 0, 0, 0),
+        (7, 1, 0, 1, 1, 1),
+    ]
+    assert tuples(lake.read(), "extraction_name") == [("day 2",), ("kept",), ("taken over",), ("unrecorded",)]
+    purged = files_under(folder)
+    assert purged[key("named")] == b"" and untouched.stat().st_mtime_ns == written_at
+    purge_posts(folder, *inputs)
+    assert files_under(folder) == purged
 
 
 def test_a_missing_lake_has_no_lines(spark, folder):
@@ -200,9 +270,8 @@ def test_audit_of_a_real_folder(spark, folder):
         key("twice", day="99"): line(source="reddit"),
         key("empty"): "",
     }
-    restore_extraction_files(lake_files(spark, bodies), folder)
-    Path(folder, "_stray").write_text("bad\n")
-    assert tuples(audit_objects(read_objects(spark, folder))) == [
+    create_files(folder, bodies | {"_stray": "bad\n"})
+    assert tuples(jobs.lake_file_audit(spark, folder, lake=folder)) == [
         ("_stray", False, 1, 1, False, None, None, None),
         (key("empty"), True, 0, 0, False, False, False, 1),
         (key("twice"), True, 3, 1, False, False, False, 2),
@@ -212,29 +281,37 @@ def test_audit_of_a_real_folder(spark, folder):
 
 def test_compaction_carries_every_line_once(spark, folder):
     bodies = {key("a"): "same\r\n\nsame\né", key("b"): "same\n", key("c"): "", key("d", day="06"): " \n", "other": "x"}
-    path = f"{folder}/compacted"
+    copy = CompactedLake(spark, f"{folder}/compacted")
     for _ in range(2):
-        assert tuples(compact_lake(lake_files(spark, bodies), path)) == [
+        assert tuples(copy.update(lake_files(spark, bodies))) == [
             ("x", 2026, 1, 5, 3, 1, 4, 15, 1),
             ("x", 2026, 1, 6, 1, 0, 0, 0, 0),
         ]
-    compact_lake(lake_files(spark, bodies | {key("late"): "new"}), path)
-    assert tuples(read_compacted(spark, path), "extraction_name", "pos", "line") == [
+    copy.update(lake_files(spark, bodies | {key("late"): "new"}))
+    assert tuples(copy.lines(), "extraction_name", "pos", "line") == [
         ("a", 1, "same\r"),
         ("a", 3, "same"),
         ("a", 4, "é"),
         ("b", 1, "same"),
         ("late", 1, "new"),
     ]
-    assert Path(path, "source=x/year=2026/month=01/day=05").is_dir()
+    assert Path(copy.path, "source=x/year=2026/month=01/day=05").is_dir()
+
+
+def test_a_copy_that_differs_from_the_originals_does_not_become_current(spark, folder, monkeypatch):
+    copy = CompactedLake(spark, f"{folder}/compacted")
+    copy.update(lake_files(spark, {key("a"): "old"}))
+    write = copy._write
+    monkeypatch.setattr(copy, "_write", lambda lines, *rest: write(lines.replace("new", "bad"), *rest))
     with pytest.raises(CompactionError):
-        compact_lake(lake_files(spark, bodies), path)
+        copy.update(lake_files(spark, {key("a"): "new"}))
+    assert tuples(copy.lines(), "line") == [("old",)]
 
 
 def test_compaction_splits_a_heavy_folder(spark, folder):
     objects = lake_files(spark, {key(f"f{number}"): "x" * 99 + "\n" for number in range(40)})
     with sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        (report,) = dicts(compact_lake(objects, f"{folder}/compacted", target_file_bytes=500))
+        (report,) = dicts(CompactedLake(spark, f"{folder}/compacted").update(objects, target_file_bytes=500))
     assert report["line_count"] == 40 and 1 < report["files_after"] <= 9
 
 
@@ -318,14 +395,15 @@ def test_json_lines_of_the_sample_lake_parse_back(spark, any_data_dir):
     assert all(json.loads(row["json_line"])["created_at"] == row["created_at_text"] for row in written)
 
 
-def test_exporting_again_replaces_each_search(spark, folder):
+def test_exporting_again_replaces_the_whole_export(spark, folder):
     cards = [{"href": f"/status/{number}"} for number in range(12)]
     cards.append({"extraction_name": "_no/posts", "text_raw": None})
-    for limit in (11, 6):
-        exported = export_x_searches(table(spark, "x_cards", cards), limit, folder)
+    export_x_searches(table(spark, "x_cards", [*cards, {"extraction_name": "gone"}]), 11, folder)
+    exported = export_x_searches(table(spark, "x_cards", cards), 6, folder)
     assert tuples(exported.drop("document", "preview")) == [("_no/posts", 0, None, None), ("e", 6, "0", "5")]
     assert [preview.count("fonte=x") for (preview,) in tuples(exported, "preview")] == [0, 5]
-    assert {name: len(json.loads(body)) for name, body in files_under(folder).items()} == {
+    current = files_under(Versions(spark, folder).newest())
+    assert {name: len(json.loads(body)) for name, body in current.items() if name.endswith(".json")} == {
         "e.json": 6,
         "%5Fno%2Fposts.json": 0,
     }
