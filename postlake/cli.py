@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlake.catalog import all_jobs
 from postlake.functions.rendering import numbered_block
-from postlake.lake.layout import DEFAULT_PREFIX
+from postlake.lake.layout import BULK, DEFAULT_PREFIX, NAMED
 from postlake.lake.publish import publish_tables
 from postlake.plans.collection import run_collection
 from postlake.plans.keywords import read_keyword_files
 from postlake.plans.settings import DEFAULT_SETTINGS, MAX_LIMIT, accepted_runs, read_settings_file, requested_run
 from postlake.plans.tasks import plan_tasks, with_requests
-from postlake.schemas import SOURCES, TABLES, TASK_KEY
+from postlake.schemas import FAILED, SOURCES, TABLES, TASK_KEY
 from postlake.session import apply_defaults, build_session
 from postlake.sources.attempts import triage
 from postlake.sources.bluesky import bluesky_posts
@@ -28,6 +28,9 @@ from postlake.tables import empty_table, small_table
 
 logger = logging.getLogger("postlake")
 
+_JOB_OPTIONS = ("output", "limit", "lake", "prefix", "period", "connections", "erase")
+_JOBS_WITH_STATUS = ("extraction_run", "extraction_run_tasks", "extraction_run_files", "extraction_run_resume")
+
 
 def main(argv: Sequence[str] | None = None, transport: Transport = http_get) -> int:
     """Run one command and return its exit code."""
@@ -56,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     collect.add_argument("--keywords", dest="keywords_path", help="keyword file; overrides the settings")
     collect.add_argument("--limit", dest="per_keyword_limit", help="posts per search; overrides the settings")
     collect.add_argument("--workers", dest="max_workers", help="simultaneous requests; overrides the settings")
+    collect.add_argument("--layout", choices=(BULK, NAMED), default=BULK, help="few large files, or one per task")
     collect.add_argument("--sources", nargs="+", choices=SOURCES, default=SOURCES)
     collect.add_argument("--captures", help="Parquet file or folder of saved captures")
     collect.add_argument("--fetch", action="store_true", help="send the Reddit and Bluesky searches first")
@@ -77,7 +81,11 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run)
     run.add_argument("job")
     run.add_argument("--data", default=".", help="folder of the input tables")
-    run.add_argument("--lake", help="a folder of one-task files, for the jobs that read, audit or compact them")
+    run.add_argument("--lake", help="the folder that holds a lake's prefix, for the jobs on lake files")
+    run.add_argument("--prefix", help=f"the lake's folder inside it (default {DEFAULT_PREFIX})")
+    run.add_argument("--period", help="only these folders of the lake, such as year=2026/month=01")
+    run.add_argument("--connections", type=int, help="simultaneous requests of all jobs together")
+    run.add_argument("--erase", action="store_true", default=None, help="purge from earlier table versions as well")
     run.add_argument("--output", help="folder for the files, tables and models that the job keeps")
     run.add_argument("--limit", type=int, help="for the jobs that take one")
     run.add_argument("--save", help="write the result to this new Parquet folder instead of showing its start")
@@ -107,7 +115,7 @@ def _collect(arguments: argparse.Namespace) -> int:
         requests = with_requests(plan_tasks(accepted_runs(run, lines), lines, live_sources))
         path = f"{arguments.output}/responses.parquet"
         captures = captures.unionByName(fetch_searches(requests, path, arguments.transport, retry_errors=True))
-    return run_collection(run, lines, captures, arguments.output, arguments.prefix, arguments.sources)
+    return run_collection(run, lines, captures, arguments.output, arguments.prefix, arguments.sources, arguments.layout)
 
 
 def _search(arguments: argparse.Namespace) -> int:
@@ -140,7 +148,7 @@ def _run(arguments: argparse.Namespace) -> int:
     job = all_jobs().get(arguments.job)
     if job is None:
         raise ValueError(f"There is no job {arguments.job!r}; the command 'jobs' lists them.")
-    options = {name: value for name in ("output", "limit", "lake") if (value := getattr(arguments, name)) is not None}
+    options = {name: value for name in _JOB_OPTIONS if (value := getattr(arguments, name)) is not None}
     try:
         inspect.signature(job).bind(None, arguments.data, **options)
     except TypeError as error:
@@ -150,7 +158,7 @@ def _run(arguments: argparse.Namespace) -> int:
         result.write.parquet(arguments.save)
     else:
         result.show(truncate=60)
-    return int("exit_code" in result.columns and not result.where("exit_code > 0").isEmpty())
+    return int(arguments.job in _JOBS_WITH_STATUS and not result.where(result.status == FAILED).isEmpty())
 
 
 def _list_jobs(arguments: argparse.Namespace) -> int:

@@ -6,21 +6,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.lake.layout import DEFAULT_PREFIX
+from postlake.functions.times import utc_day
+from postlake.lake.extraction_files import write_extraction_files
+from postlake.lake.layout import BULK, DEFAULT_PREFIX, NAMED, object_key
+from postlake.lake.lines import read_lake_blocks
 from postlake.lake.raw import RawLake
 from postlake.ledger.store import Ledger
 from postlake.operators.groups import last_per_key
 from postlake.operators.joins import lookup
 from postlake.plans.settings import MAX_LIMIT, check_runs, override
+from postlake.plans.summary import summarize
 from postlake.plans.tasks import plan_tasks
 from postlake.schemas import COMPLETED, FAILED, SOURCES, TASK_KEY
 from postlake.session import apply_defaults
 from postlake.sources.attempts import ParsedCaptures, attempt_results
 from postlake.sources.plugins import Fetcher, call_fetcher, fetch_outcomes, fetched_posts
+from postlake.storage.files import FileStore
+from postlake.storage.object_writer import Storage
+from postlake.storage.stored_table import StoredTable
 from postlake.storage.workspace import scratch_scope, stage
 
 logger = logging.getLogger(__name__)
 
+_WRITE_FIELDS = dict.fromkeys([*TASK_KEY, "extraction_name"], "string") | {"lake_day": "date"}
+
 
 class Collection:
     """The steps that take requested runs into one output folder, in the order in which they must happen.
@@ -28,11 +37,23 @@ class Collection:
     Settings and keyword lists are validated on construction, before anything is written. Jobs and
     tasks are recorded as running before their work, and posts are stored before their task is
     closed. After a stop at any point, running the steps again finishes the work: completed tasks
-    are skipped, the others restart, and lines that the lake already holds are not written again.
-    The lake is never rewritten, so an attempt that is superseded between the two runs keeps its lines.
+    are skipped and the others restart. Each task notes where it will write before it does, so that a
+    restart can keep the lines that are still right and take out those of a superseded attempt.
+
+    The ``layout`` is ``bulk``, or ``named`` for one file per task, which goes through ``storage``.
     """
 
-    def __init__(self, settings: DataFrame, keyword_lines: DataFrame, output: str, prefix: str = DEFAULT_PREFIX):
+    def __init__(
+        self,
+        settings: DataFrame,
+        keyword_lines: DataFrame,
+        output: str,
+        prefix: str = DEFAULT_PREFIX,
+        layout: str = BULK,
+        storage: Storage = FileStore,
+    ):
+        if layout not in (BULK, NAMED):
+            raise ValueError(f"The layout must be {BULK!r} or {NAMED!r}, not {layout!r}.")
         spark = apply_defaults(settings.sparkSession)
         checked = stage(check_runs(settings, keyword_lines))
         self.runs = checked.where("accepted")
@@ -41,22 +62,24 @@ class Collection:
         self.output = output
         self.ledger = Ledger(spark, f"{output}/ledger")
         self.lake = RawLake(spark, output, prefix)
+        self.writes = StoredTable(spark, f"{output}/ledger/lake_writes", _WRITE_FIELDS, TASK_KEY, bucket_by=["job_id"])
+        self._layout, self._storage = layout, storage
 
     @scratch_scope()
     def ingest(self, responses: DataFrame, sources: Sequence[str] = SOURCES) -> None:
         """Run all steps over the captures of Reddit, Bluesky and X, or of some of them."""
-        started = self.start(self.captured_tasks(responses, sources))
-        self.ledger.finish_tasks(self.store(started, responses))
+        started, running = self.start(self.captured_tasks(responses, sources))
+        self.ledger.finish_tasks(self.store(started, responses), running)
         self.ledger.close_open_jobs(self.runs, tasks_per_keyword=len(set(sources)))
 
     @scratch_scope()
     def ingest_source(self, source: str, fetcher: Fetcher) -> None:
         """Run all steps for a plugged-in source, calling its ``fetcher`` once per task."""
         tasks = plan_tasks(self.runs, self.keyword_lines, [source])
-        started = self.start(tasks.withColumn("extraction_name", F.md5(F.to_json(F.struct(*TASK_KEY)))))
+        started, running = self.start(tasks.withColumn("extraction_name", F.md5(F.to_json(F.struct(*TASK_KEY)))))
         calls = call_fetcher(started, fetcher, f"{self.output}/fetcher_calls")
-        self.lake.append_missing(fetched_posts(calls))
-        self.ledger.finish_tasks(attempt_results(fetch_outcomes(calls), fetched_posts(calls)))
+        attempts = started.join(fetch_outcomes(calls), [*TASK_KEY, "extraction_name"])
+        self.ledger.finish_tasks(self._store_posts(attempts, fetched_posts(calls)), running)
         self.ledger.close_open_jobs(self.runs, tasks_per_keyword=1)
 
     def captured_tasks(self, responses: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
@@ -66,55 +89,91 @@ class Collection:
         tasks = plan_tasks(self.runs, self.keyword_lines, sources)
         return tasks.join(last_attempts.select(*TASK_KEY, "extraction_name"), TASK_KEY, "left")
 
-    def start(self, tasks: DataFrame) -> DataFrame:
-        """Record the tasks that are not yet completed, and their jobs, as running. Returns those tasks."""
-        self.ledger.setup()
+    def start(self, tasks: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Record the tasks that are not yet completed, and their jobs, as running, in tables made if missing.
+
+        Returns those tasks, and their rows in the ledger.
+        """
         pending = stage(self.ledger.unfinished(tasks))
         jobs = pending.selectExpr("job_id", "total_keywords", "effective_limit AS per_keyword_limit")
         self.ledger.start_jobs(jobs.distinct())
-        self.ledger.start_tasks(pending)
-        return pending
+        return pending, self.ledger.start_tasks(pending)
 
     def store(self, started: DataFrame, responses: DataFrame) -> DataFrame:
         """Write the posts of the started tasks' usable attempts to the lake. Returns each task's result."""
         names = started.select("extraction_name").dropna()
-        parsed = ParsedCaptures(lookup(responses, names, ["extraction_name"], "left_semi"))
+        # Joined on the plain name, the payloads lie as the removal of repeats needs them: one shuffle serves both.
+        parsed = ParsedCaptures(responses.join(names, "extraction_name", "left_semi"))
         outcomes = parsed.attempts().select("extraction_name", "outcome", "error_message")
         attempts = stage(lookup(started, outcomes, ["extraction_name"], "left"))
-        posts = parsed.posts(attempts, MAX_LIMIT)
-        logger.info("Stored %d posts.", self.lake.append_missing(posts))
-        return attempt_results(attempts, posts)
+        return self._store_posts(attempts, parsed.posts(attempts, MAX_LIMIT))
+
+    def _store_posts(self, attempts: DataFrame, posts: DataFrame) -> DataFrame:
+        day = F.coalesce("lake_day", utc_day("requested_at"))
+        results = stage(attempt_results(attempts, posts).withColumn("lake_day", day))
+        earlier, stored = self.writes.matching(results), None
+        if not earlier.isEmpty():
+            stored = self.lake.withdraw(self.lake.stored_lines(earlier), posts, self._layout)
+        self.writes.upsert(results.where(f"status = '{COMPLETED}'"))
+        if self._layout == NAMED:
+            return self._write_files(results, posts)
+        logger.info("Stored %d posts.", self.lake.append(posts, stored))
+        return results
+
+    def _write_files(self, results: DataFrame, posts: DataFrame) -> DataFrame:
+        """A file that cannot be stored fails its own task, which keeps the count of what it fetched."""
+        dated = results.selectExpr(*TASK_KEY, "extraction_name", "status", "requested_at AS started_at")
+        files = write_extraction_files(
+            dated, posts, self.output, self.lake.prefix, storage=self._storage, isolate_errors=True
+        )
+        return results.join(files.select(*TASK_KEY, "write_error"), TASK_KEY, "left").withColumns(
+            {
+                "status": F.expr(f"nvl2(write_error, '{FAILED}', status)"),
+                "inserted_count": F.expr("nvl2(write_error, 0, inserted_count)"),
+                "error_message": F.coalesce("write_error", "error_message"),
+            }
+        )
 
     def tasks(self) -> DataFrame:
         """The ledger's rows for the tasks of the accepted runs."""
-        return lookup(self.ledger.tasks(), self.runs.select("job_id"), ["job_id"], "left_semi")
+        return self.ledger.task_table.matching(self.runs).drop("last_seq", "starts")
+
+    def task_files(self) -> DataFrame:
+        """Per task of a run in the named layout: its outcome, its file as read back, and its job's outcome."""
+        keys = self.writes.matching(self.runs).select(*TASK_KEY, object_key(self.lake.prefix).alias("object_key"))
+        blocks = read_lake_blocks(self.lake.spark, self.output, self.lake.prefix)
+        files = blocks.groupBy("object_key").agg(F.sum(F.regexp_count("body", F.lit("\n"))).alias("line_count"))
+        own_files = lookup(keys, files, ["object_key"]).withColumn("status", F.lit(COMPLETED))
+        tasks = self.tasks().select(*TASK_KEY, "status", "fetched_count", "inserted_count", "error_message")
+        jobs = self._jobs().selectExpr("job_id", "status AS job_status", "total_fetched AS job_fetched")
+        return lookup(tasks.join(own_files, [*TASK_KEY, "status"], "left"), jobs, ["job_id"])
 
     def task_history(self) -> DataFrame:
         """Per task: its outcome, how often it was started, its lines in the lake, and its job's status."""
         tasks = self.ledger.task_table.read().select(*TASK_KEY, "status", "inserted_count", "starts")
         stored = self.lake.read().groupBy(*TASK_KEY).agg(F.count("*").alias("lake_rows"))
-        jobs = self.ledger.jobs().join(self.runs, "job_id", "left_semi").selectExpr("job_id", "status AS job_status")
+        jobs = self._jobs().selectExpr("job_id", "status AS job_status")
         return lookup(tasks.join(stored, TASK_KEY, "left").fillna({"lake_rows": 0}), jobs, ["job_id"])
 
     def jobs(self) -> DataFrame:
         """The ledger's rows for the accepted runs, with ``task_count``, ``failed_tasks`` and ``exit_code``."""
-        counts = (
-            self.ledger.tasks()
-            .groupBy("job_id")
-            .agg(F.count("*").alias("task_count"), F.expr(f"count_if(status = '{FAILED}') AS failed_tasks"))
-        )
-        jobs = self.ledger.jobs().join(self.runs, "job_id", "left_semi").join(counts, "job_id")
+        failed = F.expr(f"count_if(status = '{FAILED}') AS failed_tasks")
+        jobs = self._jobs().join(self.tasks().groupBy("job_id").agg(F.count("*").alias("task_count"), failed), "job_id")
         return jobs.withColumn("exit_code", F.expr(f"if(status = '{COMPLETED}', 0, 1)"))
 
+    def _jobs(self) -> DataFrame:
+        return self.ledger.job_table.matching(self.runs).drop("last_seq")
+
+    def summarize(self) -> DataFrame:
+        """Report each failed task and then each job's status and totals, in the log and under ``summaries``."""
+        return summarize(self._jobs(), self.tasks(), f"{self.output}/summaries")
+
     def exit_code(self) -> int:
         """0 if every requested run was accepted and completed, otherwise 1."""
         rejections = self.rejected_runs.groupBy("problem").count().collect()
         for problem, runs in rejections:
             logger.error("Rejected %d run(s): %s.", runs, problem)
-        failed_jobs = self.jobs().where("exit_code > 0").count()
-        if failed_jobs:
-            logger.error("%d job(s) have failed tasks; the ledger holds their messages.", failed_jobs)
-        return int(bool(rejections or failed_jobs))
+        return int(bool(rejections) or not self._jobs().where(f"status <> '{COMPLETED}'").isEmpty())
 
 
 def run_collection(
@@ -124,12 +183,14 @@ def run_collection(
     output: str,
     prefix: str = DEFAULT_PREFIX,
     sources: Sequence[str] = SOURCES,
+    layout: str = BULK,
     **overrides: str | int | None,
 ) -> int:
     """Ingest the captures of every requested run into ``output``, or resume doing so; returns the exit code.
 
     ``keywords_path``, ``per_keyword_limit`` and ``max_workers`` given here override the settings.
     """
-    collection = Collection(override(settings, **overrides), keyword_lines, output, prefix)
+    collection = Collection(override(settings, **overrides), keyword_lines, output, prefix, layout)
     collection.ingest(responses, sources)
+    collection.summarize()
     return collection.exit_code()

@@ -5,13 +5,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlake.lake.layout import BULK, DEFAULT_PREFIX, NAMED
 from postlake.plans.collection import Collection
 from postlake.plans.keywords import keyword_lists, read_keyword_files, unusable_lists
 from postlake.plans.settings import accepted_runs, check_runs
+from postlake.plans.summary import MAX_LOGGED_LINES
 from postlake.plans.tasks import plan_tasks, with_requests
 from postlake.schemas import SOURCES, TASK_KEY, TOTAL_OF_COUNT
 from postlake.sources.http import API_SOURCES, Transport, fetch_searches, http_get
 from postlake.sources.plugins import Fetcher
+from postlake.storage.files import FileStore
+from postlake.storage.object_writer import Storage
 from postlake.storage.workspace import output_folder
 from postlake.tables import read_table
 
@@ -23,16 +27,17 @@ def keyword_lists_load(spark: SparkSession, data_dir: str, paths: Sequence[str]
 
     The files are the UTF-8 text files at ``paths``, or else those held in the ``keyword_lines``
     table. A missing file or one without keywords is logged as an error and affects no other list.
+    The log takes only the first of very many; ``unusable_lists`` gives them all.
     """
     lines = read_keyword_files(spark, paths) if paths else read_table(spark, data_dir, "keyword_lines")
-    for path, problem in unusable_lists(lines, paths).toLocalIterator():
+    for path, problem in unusable_lists(lines, paths).take(MAX_LOGGED_LINES):
         logger.error("The keyword list %s cannot be used: %s.", path, problem)
     return keyword_lists(lines)
 
 
 def run_settings_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each requested run may open a job, and with which limit."""
-    return check_runs(*_settings_and_lines(spark, data_dir)).drop("max_workers")
+    return check_runs(*_settings_and_lines(spark, data_dir)).drop("max_workers", "requested_at")
 
 
 def search_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,16 +46,22 @@ def search_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_search_fetch(
-    spark: SparkSession, data_dir: str, output: str | None = None, transport: Transport = http_get
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    transport: Transport = http_get,
+    connections: int | None = None,
 ) -> DataFrame:
     """Send the planned Reddit and Bluesky searches, and store answers and errors as a ``responses`` table."""
     captures_path = f"{output_folder(spark, output)}/responses.parquet"
-    return fetch_searches(_requests(spark, data_dir, API_SOURCES), captures_path, transport)
+    return fetch_searches(_requests(spark, data_dir, API_SOURCES), captures_path, transport, connections)
 
 
-def extraction_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def extraction_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, prefix: str = DEFAULT_PREFIX, layout: str = BULK
+) -> DataFrame:
     """Run every requested collection, and report each job from the written ledger."""
-    return _collect(spark, data_dir, output).jobs().select(
+    return _collect(spark, data_dir, output, prefix=prefix, layout=layout).jobs().select(
         "job_id",
         "status",
         "total_keywords",
@@ -74,6 +85,19 @@ def extraction_run_lake(spark: SparkSession, data_dir: str, output: str | None =
     return _collect(spark, data_dir, output).lake.read()
 
 
+def extraction_run_files(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    prefix: str = DEFAULT_PREFIX,
+    storage: Storage = FileStore,
+) -> DataFrame:
+    """Run every requested collection into one named file per task, and report each task with its file."""
+    collection = _collect(spark, data_dir, output, prefix=prefix, layout=NAMED, storage=storage)
+    collection.summarize()
+    return collection.task_files()
+
+
 def extraction_run_resume(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Finish the collections that stopped in ``output``, and report each task's starts and stored rows."""
     return _collect(spark, data_dir, output).task_history()
@@ -88,13 +112,13 @@ def plugged_source_run(
     return collection.lake.read()
 
 
-def open_collection(spark: SparkSession, data_dir: str, output: str | None) -> Collection:
+def open_collection(spark: SparkSession, data_dir: str, output: str | None, **options) -> Collection:
     """The runs requested in a data folder, validated and ready to write to ``output``."""
-    return Collection(*_settings_and_lines(spark, data_dir), output_folder(spark, output))
+    return Collection(*_settings_and_lines(spark, data_dir), output_folder(spark, output), **options)
 
 
-def _collect(spark: SparkSession, data_dir: str, output: str | None) -> Collection:
-    collection = open_collection(spark, data_dir, output)
+def _collect(spark: SparkSession, data_dir: str, output: str | None, **options) -> Collection:
+    collection = open_collection(spark, data_dir, output, **options)
     collection.ingest(read_table(spark, data_dir, "responses"))
     return collection
 

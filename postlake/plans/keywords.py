@@ -1,7 +1,6 @@
 """Keyword lists: UTF-8 files with one keyword or phrase per line."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +8,9 @@ from pyspark.sql import functions as F
 from postlake.functions.text import has_content, strip
 from postlake.operators.joins import lookup
 from postlake.operators.ordered import with_running
-from postlake.schemas import TABLES
 from postlake.storage import folders
+from postlake.storage.objects import file_text
+from postlake.storage.workspace import stage
 from postlake.tables import small_table
 
 
@@ -20,14 +20,10 @@ def read_keyword_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     Every file that exists gets a blank line 0, which tells a zero-byte file from a missing one.
     """
     present = [path for path in dict.fromkeys(paths) if folders.exists(spark, path)]
-    markers = small_table(spark, [(path, 0, "") for path in present], TABLES["keyword_lines"])
-    files = (
-        spark.read.text(path, wholetext=True)
-        .select(F.lit(path).alias("keywords_path"), F.posexplode(F.split("value", r"\r\n?|\n")))
-        .selectExpr("keywords_path", "pos + 1 AS line_no", "col AS line_text")
-        for path in present
-    )
-    return reduce(DataFrame.unionByName, files, markers)
+    located = [(path, folders.qualified(spark, path)) for path in present]
+    files = small_table(spark, located, {"keywords_path": "string", "location": "string"})
+    lines = F.split(F.concat(F.lit("\n"), file_text("location")), r"\r\n?|\n")
+    return stage(files.select("keywords_path", F.posexplode(lines).alias("line_no", "line_text")))
 
 
 def unusable_lists(lines: DataFrame, expected_paths: Sequence[str] = ()) -> DataFrame:

@@ -68,6 +68,7 @@ def check_runs(settings: DataFrame, keyword_lines: DataFrame) -> DataFrame:
             f"if(problem IS NULL, least(per_keyword_limit, {MAX_LIMIT}), NULL) AS effective_limit",
             "if(problem IS NULL, total_keywords, NULL) AS total_keywords",
             "if(problem IS NULL, max_workers, NULL) AS max_workers",
+            "requested_at",
         )
     )
 

@@ -20,7 +20,6 @@ from postlake.storage import folders
 
 API_SOURCES = ("reddit", "bluesky")
 TIMEOUT_SECONDS = 20
-MAX_CONNECTIONS = 8
 
 # From a URL and a timeout in seconds to the body of the answer. It raises if the request fails.
 Transport = Callable[[str, float], str]
@@ -38,7 +37,7 @@ def fetch_searches(
     requests: DataFrame,
     captures_path: str,
     transport: Transport = http_get,
-    max_connections: int = MAX_CONNECTIONS,
+    max_connections: int | None = None,
     timeout: float = TIMEOUT_SECONDS,
     retry_errors: bool = False,
 ) -> DataFrame:

@@ -1,14 +1,22 @@
 """Bounding how many calls to a remote service are under way at once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def in_lanes(tasks: DataFrame, max_connections: int | None = None) -> DataFrame:
-    """Spread tasks over ``max_connections`` partitions, by default one per core, to be worked through in turn.
+    """Deal tasks out to ``max_connections`` partitions, each to be worked through in turn.
 
-    The tasks of one job occupy at most its ``max_workers`` of them, so both bounds hold however
-    large the cluster is.
+    The tasks of one job take turns over exactly its ``max_workers`` of them, as far as there are that many,
+    so both bounds hold however large the cluster is. By default there is one partition per core, or as many
+    as the most demanding job can use if that is more. A job has no more tasks than its keyword list allows.
     """
-    lanes = max_connections or tasks.sparkSession.sparkContext.defaultParallelism
-    return tasks.repartition(lanes, "job_id", F.expr("pmod(hash(source, keyword), max_workers)"))
+    lanes = max_connections or max(_most_usable(tasks), tasks.sparkSession.sparkContext.defaultParallelism)
+    turn = F.row_number().over(Window.partitionBy("job_id").orderBy("source", "keyword")) % F.col("max_workers")
+    numbered = tasks.withColumn("_lane", F.pmod(F.hash("job_id").cast("bigint") + turn, F.lit(lanes)).cast("int"))
+    return numbered.repartitionById(lanes, "_lane").drop("_lane")
+
+
+def _most_usable(tasks: DataFrame) -> int:
+    per_job = tasks.groupBy("job_id").agg(F.least(F.count("*"), F.max("max_workers")).alias("usable"))
+    return per_job.agg(F.max("usable")).first()[0] or 0

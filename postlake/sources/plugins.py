@@ -36,7 +36,8 @@ def call_fetcher(tasks: DataFrame, fetcher: Fetcher, calls_path: str, max_connec
     succeeded = calls.matching(tasks).where("error_message IS NULL")
     due = in_lanes(tasks.join(succeeded, "extraction_name", "left_anti"), max_connections)
     schema = StructType.fromDDL(ddl(_CALL_FIELDS))
-    made = due.mapInArrow(partial(_call_all, fetcher, to_arrow_schema(schema)), schema)
+    arguments = due.select(*TASK_KEY, "extraction_name", "effective_limit")
+    made = arguments.mapInArrow(partial(_call_all, fetcher, to_arrow_schema(schema)), schema)
     return calls.upsert(made).unionByName(succeeded)
 
 
@@ -63,16 +64,18 @@ def _call_all(fetcher: Fetcher, schema: pa.Schema, batches: Iterator[pa.RecordBa
 def _call(fetcher: Fetcher, task: dict, schema: pa.Schema) -> pa.RecordBatch:
     """Any error, including a post that does not fit the record, fails this task and no other."""
     try:
-        posts = [_checked(post) for post in fetcher(task["keyword"], task["effective_limit"])]
+        posts = [_checked(post, task["source"]) for post in fetcher(task["keyword"], task["effective_limit"])]
         return pa.RecordBatch.from_pylist([task | {"posts": posts}], schema)
     except Exception as error:
         return pa.RecordBatch.from_pylist([task | {"error_message": str(error) or type(error).__name__}], schema)
 
 
-def _checked(post: Mapping[str, Any]) -> dict[str, Any]:
+def _checked(post: Mapping[str, Any], source: str) -> dict[str, Any]:
     """Of the required fields, only ``created_at`` may be None."""
     supplied = {name for name, value in post.items() if value is not None or name == "created_at"}
     missing = [name for name in REQUIRED_POST_FIELDS if name not in supplied]
     if missing:
         raise ValueError(f"A post lacks the required fields: {', '.join(missing)}.")
+    if post["source"] != source:
+        raise ValueError(f"A post of the source {source!r} claims to come from {post['source']!r}.")
     return dict(post)

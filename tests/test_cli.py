@@ -35,6 +35,24 @@ def test_collect_then_publish_for_the_reports(spark, tmp_path, transport):
     assert tuples(origins) == [(None, 1), ("dois", 3), ("um", 3)]
 
 
+@pytest.mark.parametrize("layout", ["bulk", "named"])
+def test_a_collected_lake_can_be_audited_compacted_and_read(spark, tmp_path, transport, layout):
+    (tmp_path / "_keywords.txt").write_text("um\ndois")
+    lake = [f"{tmp_path}/lake", "--prefix", "any/where"]
+    collect = ["collect", "--keywords", f"{tmp_path}/_keywords.txt", "--fetch", "--sources", "reddit"]
+    assert main([*collect, "--layout", layout, "--output", *lake], transport) == 0
+
+    def run(job):
+        assert main(["run", job, "--save", f"{tmp_path}/{job}", "--lake", *lake]) == 0
+        return spark.read.parquet(f"{tmp_path}/{job}")
+
+    audited = run("lake_file_audit").where("layout_ok AND NOT wrong_day AND invalid_lines = 0")
+    assert audited.groupBy().sum("line_count").first()[0] == 4
+    assert {path.endswith(".jsonl") for (path,) in tuples(audited, "object_key")} == {layout == "named"}
+    assert tuples(run("lake_compaction"), "source", "line_count") == [("reddit", 4)]
+    assert tuples(run("lake_read_files"), "pos", "post_id") == [(1, "a"), (1, "a"), (2, "b"), (2, "b")]
+
+
 def test_search_prints_numbered_blocks(transport, capsys):
     assert main(["search", "reddit", "um"], transport) == 0
     blocks = capsys.readouterr().out.split("\n\n")

@@ -1,11 +1,13 @@
 """Planning and running collections. No request leaves the machine: every service here is made up."""
 
+import logging
 import os
 from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
 
+from postlake.lake import jobs as lake_jobs
 from postlake.plans import jobs
 from postlake.plans.collection import Collection, run_collection
 from postlake.plans.keywords import read_keyword_files, unusable_lists
@@ -13,13 +15,15 @@ from postlake.plans.settings import check_runs, override
 from postlake.plans.sql import SEARCH_REQUEST_PLAN
 from postlake.plans.tasks import plan_tasks, with_requests
 from postlake.schemas import POST, TASK_KEY
+from postlake.sources import attempts
 from postlake.sources import jobs as source_jobs
 from postlake.sources.http import fetch_searches, http_get
 from postlake.sources.lanes import in_lanes
 from postlake.sources.x_cards import card_posts
+from postlake.storage.files import FileStore
 from tests import brute_force
 from tests.captures import bluesky_answer, reddit_answer, x_page
-from tests.helpers import assert_same_rows, at, dicts, post, run_sql, stored_rows, table, tuples
+from tests.helpers import assert_same_rows, at, dicts, final_plan, post, run_sql, sql_settings, stored_rows, table, tuples
 
 
 def keyword_lines(spark, *keywords):
@@ -41,7 +45,7 @@ SOUND_CAPTURES = [
 
 
 def test_keyword_files(spark, tmp_path, caplog):
-    contents = {"open.txt": "\xa0a \n\nb  c\r\na", "closed.txt": "A\n", "blank.txt": " \n", "zero.txt": ""}
+    contents = {"open.txt": "\xa0a \n\nb  c\r\na", "_closed.txt": "A\n", "blank.txt": " \n", "zero.txt": ""}
     for name, text in contents.items():
         (tmp_path / name).write_bytes(text.encode())
     paths = [str(tmp_path / name) for name in [*contents, "gone.txt"]]
@@ -49,7 +53,7 @@ def test_keyword_files(spark, tmp_path, caplog):
     problems = unusable_lists(read_keyword_files(spark, paths), paths)
     assert "gone.txt cannot be used: keywords_missing" in caplog.text
     assert [(Path(path).stem, *rest) for path, *rest in tuples(lists)] == [
-        ("closed", 1, "A", False),
+        ("_closed", 1, "A", False),
         ("open", 1, "a", False),
         ("open", 2, "b  c", False),
         ("open", 3, "a", True),
@@ -97,7 +101,7 @@ def test_a_stopped_run_is_resumed_and_a_failed_task_can_be_made_good(spark, fold
     failing = {"extraction_name": "b", "source": "bluesky", "scroll_round": 1, "error_message": ""}
     responses = table(spark, "responses", [*SOUND_CAPTURES, failing])
     stopped = Collection(*inputs, folder)
-    started = stopped.start(stopped.captured_tasks(responses))
+    started, _ = stopped.start(stopped.captured_tasks(responses))
     assert tuples(stopped.ledger.jobs(), "status") + tuples(stopped.tasks(), "status") == [("running",)] * 4
     stopped.ledger.finish_tasks(stopped.store(started, responses).where("source = 'reddit'"))
     stored_files = set(stopped.lake.read().inputFiles())
@@ -117,6 +121,56 @@ def test_a_stopped_run_is_resumed_and_a_failed_task_can_be_made_good(spark, fold
     assert tuples(resumed.jobs(), "total_inserted", "error_message") == [(7, None)]
 
 
+@pytest.mark.parametrize("layout", ["bulk", "named"])
+def test_newer_attempts_between_two_passes_leave_no_superseded_lines(spark, folder, layout):
+    inputs = one_run(spark), keyword_lines(spark, "k")
+    responses = table(spark, "responses", SOUND_CAPTURES)
+    stopped = Collection(*inputs, folder, layout=layout)
+    stopped.store(stopped.start(stopped.captured_tasks(responses))[0], responses)
+
+    newer = [
+        {"extraction_name": "x2", "payload": x_page(7, 8), "collected_at": at(days=3)},
+        {"extraction_name": "r2", "source": "reddit", "error_message": "down", "collected_at": at(hours=1)},
+    ]
+    assert run_collection(*inputs, table(spark, "responses", [SOUND_CAPTURES[1], *newer]), folder, layout=layout) == 1
+    assert tuples(stopped.tasks(), "source", "inserted_count") == [("bluesky", 0), ("reddit", 0), ("x", 2)]
+    stored = lake_jobs.lake_read_files(spark, folder, lake=folder)
+    assert tuples(stored, "extraction_name", "pos", "post_id") == [("x2", 1, "7"), ("x2", 2, "8")]
+
+
+def test_a_refused_file_fails_only_its_task_and_the_summary_tells(spark, folder, caplog):
+    class Full(FileStore):
+        def write(self, key, chunks):
+            if key.endswith("/r.jsonl"):
+                raise OSError("no space")
+            super().write(key, chunks)
+
+    run = one_run(spark, requested_at=at(days=9))
+    collection = Collection(run, keyword_lines(spark, "k"), folder, "p", "named", Full)
+    collection.ingest(table(spark, "responses", SOUND_CAPTURES))
+    assert tuples(collection.task_files().drop("job_id", "keyword")) == [
+        ("bluesky", "completed", 0, 0, None, "p/source=bluesky/year=2026/month=01/day=14/b.jsonl", 0, "failed", 3),
+        ("reddit", "failed", 3, 0, "no space", None, None, "failed", 3),
+        ("x", "completed", 3, 3, None, "p/source=x/year=2026/month=01/day=04/x.jsonl", 3, "failed", 3),
+    ]
+    summary = ["Job j: reddit, 'k' failed: no space", "Job j failed: 3 fetched, 3 inserted, 0 duplicates."]
+    with caplog.at_level(logging.INFO, "postlake.plans.summary"):
+        assert tuples(collection.summarize()) == sorted(zip(summary))
+    assert caplog.messages[-3:-1] == summary and collection.exit_code() == 1
+
+
+def test_an_undisturbed_run_shuffles_payloads_once_and_reads_no_lake_file(spark, folder, monkeypatch):
+    plans, stage = [], attempts.stage
+    monkeypatch.setattr(attempts, "stage", lambda rows: plans.append(final_plan(rows)) or stage(rows))
+    collection = Collection(one_run(spark), keyword_lines(spark, "k"), folder)
+    collection.lake.append(table(spark, "fetched_posts", [{"job_id": "earlier"}]))
+    collection.lake.read = collection.lake.stored_lines = None
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        collection.ingest(table(spark, "responses", SOUND_CAPTURES))
+    # One exchange is that of the task names.
+    assert plans[0].count("Exchange hashpartitioning") == 2 and collection.exit_code() == 0
+
+
 def test_a_plugged_in_source_fails_task_by_task(spark, folder):
     now = at()
 
@@ -133,18 +187,19 @@ def test_a_plugged_in_source_fails_task_by_task(spark, folder):
         yield found | {"score": limit}
         if keyword == "raises":
             raise ConnectionError("service is down")
-        yield {"sound": found, "incomplete": found | {"text": None}, "mistyped": found | {"score": "many"}}[keyword]
+        yield found | flaws[keyword]
 
-    collection = Collection(one_run(spark), keyword_lines(spark, "sound", "raises", "incomplete", "mistyped"), folder)
+    flaws = {"sound": {}, "incomplete": {"text": None}, "mistyped": {"score": "many"}, "foreign": {"source": "x"}}
+    collection = Collection(one_run(spark), keyword_lines(spark, "raises", *flaws), folder)
     collection.ingest_source("own", fetcher)
     assert tuples(collection.lake.read(), "keyword", "pos", "score") == [("sound", 1, 100), ("sound", 2, None)]
     errors = dict(tuples(collection.tasks().where("status = 'failed'"), "keyword", "error_message"))
-    assert errors.pop("mistyped")
+    assert errors.pop("mistyped") and "claims to come from 'x'" in errors.pop("foreign")
     assert errors == {"raises": "service is down", "incomplete": "A post lacks the required fields: text."}
 
 
 def test_a_resumed_plugged_in_source_reuses_the_calls_whose_posts_are_stored(spark, folder, monkeypatch):
-    def stop(results):
+    def stop(results, running):
         raise InterruptedError
 
     first, second = [post(source="own", post_id="first")], [post(source="own", post_id="second")] * 2
@@ -196,6 +251,26 @@ def test_each_search_is_sent_once(spark, tmp_path):
     assert fetch_searches(requests, f"{tmp_path}/captures", transport, retry_errors=True).count() == 6
 
 
+def test_the_sample_searches_store_what_recorded_replies_say(spark, data_dir):
+    def fault(reply):
+        if reply is None or reply["http_status"] is None:
+            return "no connection"
+        return "timed out" if (reply["delay_ms"] or 0) > 20_000 else "refused" if reply["http_status"] >= 300 else None
+
+    def replay(url, timeout):
+        reply = replies.get(url.partition("?")[2])
+        if fault(reply):
+            raise OSError(fault(reply))
+        return reply["body"]
+
+    replies, expected = {row["url_query"]: row for row in stored_rows(data_dir, "service_replies")}, []
+    for job_id, source, keyword, _, url in run_sql(data_dir, f"FROM ({SEARCH_REQUEST_PLAN}) WHERE source <> 'x'")[1]:
+        reply = replies.get(url.partition("?")[2])
+        expected.append((job_id, source, keyword, None if fault(reply) else reply["body"], fault(reply)))
+    captures = jobs.live_search_fetch(spark, data_dir, transport=replay)
+    assert_same_rows(tuples(captures, *TASK_KEY, "payload", "error_message"), expected)
+
+
 def test_the_default_transport_reads_utf8(tmp_path):
     (tmp_path / "answer.json").write_bytes('{"é": 1}'.encode())
     assert http_get((tmp_path / "answer.json").as_uri(), 1) == '{"é": 1}'
@@ -207,7 +282,9 @@ def test_lanes_bound_the_calls_of_each_job_and_of_all(spark):
     )
     used = tuples(in_lanes(tasks, 6).selectExpr("job_id", "spark_partition_id()"))
     lanes = Counter(job for job, _ in set(used))
-    assert lanes[0] == 1 and lanes[1] <= 3 and len({lane for _, lane in used}) == 6
+    assert lanes == {0: 1, 1: 3, 2: 6} and len({lane for _, lane in used}) == 6
+    unbounded = tuples(in_lanes(tasks).selectExpr("job_id", "spark_partition_id()"))
+    assert Counter(job for job, _ in set(unbounded)) == {0: 1, 1: 3, 2: 50}
 
 
 def test_the_sample_runs_agree_with_their_separate_steps(spark, any_data_dir, folder):
