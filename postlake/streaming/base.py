@@ -14,7 +14,7 @@ from postlake.storage import folders
 REPLAY_BATCHES = 3
 
 # By default Spark ignores an arriving file that is dated a week before the newest one.
-NO_FILE_IS_TOO_OLD = {"maxFileAge": "36500d"}
+_NO_FILE_IS_TOO_OLD = {"maxFileAge": "36500d"}
 
 
 class Stream(ABC):
@@ -65,7 +65,7 @@ class Stream(ABC):
 
 def arriving_rows(spark: SparkSession, path: str, fields: Fields, **options: str | int) -> DataFrame:
     """The rows of the Parquet files that land in a folder. ``maxBytesPerTrigger`` bounds a batch."""
-    return spark.readStream.schema(ddl(fields)).options(**NO_FILE_IS_TOO_OLD | options).parquet(path)
+    return spark.readStream.schema(ddl(fields)).options(**_NO_FILE_IS_TOO_OLD | options).parquet(path)
 
 
 def batches_by_key(rows: DataFrame, *keys: str, count: int = REPLAY_BATCHES) -> list[DataFrame]:

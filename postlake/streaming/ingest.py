@@ -9,6 +9,7 @@ from postlake.schemas import POST, TABLES, TASK_KEY
 from postlake.sources.attempts import ParsedCaptures, attempt_results
 from postlake.sources.x_cards import CARD_KEY, as_posts, with_identity
 from postlake.sources.x_search import DEFAULT_LIMIT, leading_sightings
+from postlake.storage import folders
 from postlake.storage.stored_table import StoredTable
 from postlake.storage.workspace import scratch_scope, stage
 from postlake.streaming.base import Stream
@@ -20,6 +21,7 @@ class CaptureIngest(Stream):
     All scroll rounds of an attempt must first arrive in one batch. The ledger is the only memory:
     captures of a recorded attempt are repeats and are skipped. An attempt is recorded after its
     posts are stored, and a batch replayed in between writes only the lines that the lake lacks.
+    No other batch reads the lake.
     """
 
     def __init__(self, spark: SparkSession, root: str, x_limit: int = 20):
@@ -40,10 +42,18 @@ class CaptureIngest(Stream):
         unseen = parsed.attempts().join(recorded, "extraction_name", "left_anti")
         attempts = stage(unseen.withColumn("effective_limit", F.lit(self.x_limit)))
         posts = parsed.posts(attempts, self.x_limit)
-        self.lake.append_missing(posts)
+        append = self.lake.append if self._begins_now(batch_id) else self.lake.append_missing
+        append(posts)
         times = {"started_at": F.col("collected_at"), "finished_at": F.current_timestamp()}
         self.attempts.upsert(attempt_results(attempts, posts).withColumns(times), batch_id)
 
+    def _begins_now(self, batch_id: int) -> bool:
+        """Note that a batch is about to write, and tell whether that is surely for the first time."""
+        note = f"{self.root}/ledger/_last_begun_batch"
+        last_begun = folders.read_note(self.spark, note)
+        folders.write_note(self.spark, note, f"{batch_id}\n")
+        return last_begun == (f"{batch_id - 1}\n" if batch_id else None)
+
     def result(self) -> DataFrame:
         """Each attempt's outcome beside the lines that the lake holds for it and the day they are filed under."""
         stored = (
@@ -68,7 +78,9 @@ class ScrollCollector(Stream):
         self.limit = limit
         origin = {name: TABLES["x_cards"][name] for name in [*CARD_KEY, "keyword"]}
         fields = origin | POST | {"pos": "int", "after_stall": "boolean"}
-        self.posts = StoredTable(spark, f"{root}/search_posts", fields, ["extraction_name", "pos"])
+        self.posts = StoredTable(
+            spark, f"{root}/search_posts", fields, ["extraction_name", "pos"], bucket_by=["extraction_name"]
+        )
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         return as_posts(with_identity(rows), *CARD_KEY, "keyword").writeStream.foreachBatch(self.take_batch)

@@ -8,10 +8,10 @@ from postlake.functions.times import MINUTE, shifted
 from postlake.ledger.events import TASK_KINDS, usable_events
 from postlake.ledger.outcomes import task_tallies
 from postlake.operators.groups import last_per_key
-from postlake.operators.joins import lookup
 from postlake.operators.ordered import with_running
 from postlake.schemas import TABLES, TASK_KEY, TOTAL_OF_COUNT, Fields
 from postlake.storage.stored_table import StoredTable
+from postlake.storage.workspace import scratch_scope, stage
 from postlake.streaming.base import Stream
 
 
@@ -19,6 +19,10 @@ def _event_fields(*names: str) -> Fields:
     return {name: TABLES["ledger_events"][name] for name in ["seq", *TASK_KEY, *names]}
 
 
+def _table_by_job(spark: SparkSession, path: str, fields: Fields, key: list[str]) -> StoredTable:
+    return StoredTable(spark, path, fields, key, bucket_by=["job_id"])
+
+
 class JobProgress(Stream):
     """Keeps running totals and an error flag per job.
 
@@ -36,7 +40,8 @@ class JobProgress(Stream):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.finishes = StoredTable(spark, f"{root}/last_finishes", _event_fields("status", *TOTAL_OF_COUNT), TASK_KEY)
+        finish_fields = _event_fields("status", *TOTAL_OF_COUNT)
+        self.finishes = _table_by_job(spark, f"{root}/last_finishes", finish_fields, TASK_KEY)
         self.progress = StoredTable(spark, f"{root}/job_progress", self.FIELDS, ["job_id"])
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
@@ -44,7 +49,7 @@ class JobProgress(Stream):
         return finishes.writeStream.foreachBatch(self.take_batch)
 
     def take_batch(self, finishes: DataFrame, batch_id: int) -> None:
-        earlier = lookup(self.finishes.read(), finishes.select("job_id").distinct(), ["job_id"], "left_semi")
+        earlier = self.finishes.matching(finishes.select("job_id").distinct())
         current = self.finishes.upsert(last_per_key(finishes.unionByName(earlier), TASK_KEY, ["seq"]), batch_id)
         tallies = current.groupBy("job_id").agg(*task_tallies()).withColumnRenamed("other_tasks", "failed_tasks")
         derived = ["completed_tasks + failed_tasks AS finished_tasks", "failed_tasks > 0 AS had_errors"]
@@ -57,8 +62,9 @@ class JobProgress(Stream):
 class TaskTimeouts(Stream):
     """Keeps an alert for each task start that no later finish meets by its deadline.
 
-    The clock is the newest ``event_at`` seen, not the wall clock. Finishes are remembered and the
-    unmet starts are checked again in every batch, so a finish delivered late withdraws its alert.
+    The clock is the newest ``event_at`` seen, not the wall clock. Finishes are remembered, and a batch
+    looks again at just the tasks that it names, so a finish delivered late withdraws its alert. Only alerts
+    that are raised or withdrawn are written; which of them are due follows from the clock when they are read.
     """
 
     ALERT_FIELDS = _event_fields() | {"started_at": "timestamp", "deadline": "timestamp"}
@@ -66,26 +72,30 @@ class TaskTimeouts(Stream):
     def __init__(self, spark: SparkSession, root: str, timeout_micros: int = 5 * MINUTE):
         super().__init__(spark, root)
         self.timeout_micros = timeout_micros
-        self.finishes = StoredTable(spark, f"{root}/finishes", _event_fields("kind", "event_at"), ["seq"])
+        event_key = [*TASK_KEY, "seq"]
+        self.finishes = _table_by_job(spark, f"{root}/finishes", _event_fields("kind", "event_at"), event_key)
         self.clock = StoredTable(spark, f"{root}/clock", {"micros": "bigint"}, ["micros"])
-        self.unmet = StoredTable(spark, f"{root}/alerts", self.ALERT_FIELDS | {"overdue": "boolean"}, ["seq"])
+        self.alerts = _table_by_job(spark, f"{root}/alerts", self.ALERT_FIELDS | {"withdrawn": "boolean"}, event_key)
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         return rows.select(*self.finishes.fields).writeStream.foreachBatch(self.take_batch)
 
+    @scratch_scope()
     def take_batch(self, events: DataFrame, batch_id: int) -> None:
-        task_events = events.where(F.col("kind").isin(*TASK_KINDS)).dropna(subset=TASK_KEY).distinct()
+        task_events = stage(events.where(F.col("kind").isin(*TASK_KINDS)).dropna(subset=TASK_KEY).distinct())
         self.finishes.upsert(task_events.where("kind = 'task_finish'"), batch_id)
         times = events.selectExpr("unix_micros(event_at) AS micros").unionByName(self.clock.read())
-        now = self.clock.replace(times.agg(F.max("micros").alias("micros"))).first().micros
+        self.clock.replace(times.agg(F.max("micros").alias("micros")))
 
+        tasks = task_events.select(*TASK_KEY).distinct()
         new_starts = task_events.where("kind = 'task_start'").selectExpr("seq", *TASK_KEY, "event_at AS started_at")
-        starts = new_starts.unionByName(self.unmet.read().select(*new_starts.columns)).distinct()
-        self.unmet.replace(self._unmet(starts).withColumn("overdue", F.unix_micros("deadline") < F.lit(now)))
+        raised = self.alerts.matching(tasks).where("withdrawn IS NOT TRUE").withColumn("raised", F.lit(True))
+        starts = new_starts.unionByName(raised, allowMissingColumns=True).groupBy(*new_starts.columns)
+        judged = self._judge(starts.agg(F.expr("count(raised) > 0 AS raised")), self.finishes.matching(tasks))
+        self.alerts.upsert(judged.where("raised = met").withColumnRenamed("met", "withdrawn"), batch_id)
 
-    def _unmet(self, starts: DataFrame) -> DataFrame:
-        """A start is met if the earliest finish time among the later events of its task is early enough."""
-        finishes = lookup(self.finishes.read(), starts.select(*TASK_KEY).distinct(), TASK_KEY, "left_semi")
+    def _judge(self, starts: DataFrame, finishes: DataFrame) -> DataFrame:
+        """A start is ``met`` if the earliest finish time among the later events of its task is early enough."""
         timeline = with_running(
             starts.unionByName(finishes, allowMissingColumns=True),
             TASK_KEY,
@@ -94,7 +104,9 @@ class TaskTimeouts(Stream):
             block=F.expr("seq >> 16"),
         )
         timed = timeline.dropna(subset="started_at").withColumn("deadline", shifted("started_at", self.timeout_micros))
-        return timed.where("finished_at IS NULL OR finished_at > deadline")
+        return timed.withColumn("met", F.expr("(finished_at <= deadline) IS TRUE"))
 
     def result(self) -> DataFrame:
-        return self.unmet.read().where("overdue").drop("overdue")
+        now = self.clock.read().agg(F.max("micros")).first()[0]
+        due = self.alerts.read().where(F.unix_micros("deadline") < F.lit(now))
+        return due.where("withdrawn IS NOT TRUE").drop("withdrawn")

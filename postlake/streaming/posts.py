@@ -6,18 +6,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from postlake.functions.times import HOUR, floor_to
-from postlake.lake.extraction_files import SCAN_OPTIONS, restore_extraction_files
-from postlake.lake.layout import DEFAULT_PREFIX, has_layout
+from postlake.lake.extraction_files import restore_objects
+from postlake.lake.layout import DEFAULT_PREFIX, clean_prefix, has_layout
 from postlake.lake.lineage import with_keywords
 from postlake.lake.lines import parse_lines, quarantine_table, split_lines
 from postlake.operators.joins import lookup
 from postlake.schemas import EXTRACTION_KEY, POST, POST_KEY, TABLES, Fields, ddl
-from postlake.storage.objects import scan_whole_files, scanned_key
+from postlake.storage import folders
+from postlake.storage.objects import list_objects, read_blocks
 from postlake.storage.stored_table import StoredTable
-from postlake.streaming.base import NO_FILE_IS_TOO_OLD, Stream
+from postlake.storage.workspace import scratch_scope, stage
+from postlake.streaming.base import Stream, arriving_rows
 
 
 class PostDeduplicator(Stream):
@@ -101,48 +103,64 @@ class KeywordHours(Stream):
         return self.hours.read()
 
 
-def arriving_files(spark: SparkSession, root: str, **options: str | int) -> DataFrame:
-    """The one-task ``.jsonl`` files that land anywhere under ``root``, as ``object_key`` and ``body``."""
-    files = scan_whole_files(spark.readStream.options(**SCAN_OPTIONS | NO_FILE_IS_TOO_OLD | options), root)
-    return files.select(scanned_key(spark, root).alias("object_key"), F.expr("string(content) AS body"))
-
-
 class CurrentPosts(Stream):
     """Keeps one row per post from arriving lake files: its newest line, and how often and since when it was seen.
 
     A batch writes only its own summary per post. The table merges summaries, so a late file with
     older sightings adds to the count and overwrites nothing.
+
+    The stream's input is a notice per new file under ``lake``, of either layout and any name or size.
+    ``announce`` writes those to the ``inbox`` from a listing; a store's own event feed can do so instead.
     """
 
+    NOTICE_FIELDS = {"object_key": "string", "size": "bigint"}
     LINE_ORDER = ["collected_at", "object_key", "pos"]
     FIELDS = POST | {"sightings": "bigint", "first_collected_at": "timestamp", "object_key": "string", "pos": "int"}
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX):
+    def __init__(self, spark: SparkSession, root: str, lake: str | None = None, prefix: str = DEFAULT_PREFIX):
         super().__init__(spark, root)
+        self.lake = lake or f"{root}/lake"
         self.prefix = prefix
         self.posts = StoredTable(spark, f"{root}/current_posts", self.FIELDS, POST_KEY, merge=self._summarize)
         self.quarantine = quarantine_table(spark, f"{root}/quarantine")
 
+    @scratch_scope()
+    def announce(self) -> None:
+        """Add a notice to the inbox for each lake file that has none yet."""
+        files = list_objects(self.spark, self.lake, [clean_prefix(self.prefix)]).where(has_layout(self.prefix))
+        if folders.exists(self.spark, self.inbox):
+            announced = self.spark.read.schema(ddl(self.NOTICE_FIELDS)).parquet(self.inbox)
+            files = stage(files.join(announced, "object_key", "left_anti"))
+            if files.isEmpty():
+                return
+        files.write.mode("append").parquet(self.inbox)
+
+    def notices(self, **options: str | int) -> DataFrame:
+        return arriving_rows(self.spark, self.inbox, self.NOTICE_FIELDS, **options)
+
+    def follow(self, every: str) -> tuple[StreamingQuery, StreamingQuery]:
+        """Keep announcing new files and taking them in, once ``every`` interval. Returns both running queries."""
+        self.announce()
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        watcher = ticks.writeStream.foreachBatch(lambda *_: self.announce()).trigger(processingTime=every)
+        return watcher.start(checkpointLocation=f"{self.root}/watcher"), self.start(self.notices(), every)
+
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        lines = parse_lines(split_lines(rows.where(has_layout(self.prefix))))
-        return lines.writeStream.foreachBatch(self.take_batch)
-
-    def take_batch(self, lines: DataFrame, batch_id: int) -> None:
-        lines.persist()
-        try:
-            self.quarantine.upsert(lines.where("problem IS NOT NULL"), batch_id)
-            sightings = lines.where("problem IS NULL").selectExpr(
-                "*", "1L AS sightings", "collected_at AS first_collected_at"
-            )
-            self.posts.upsert(self._summarize(sightings), batch_id)
-        finally:
-            lines.unpersist()
+        return rows.where(has_layout(self.prefix)).writeStream.foreachBatch(self.take_batch)
+
+    @scratch_scope()
+    def take_batch(self, files: DataFrame, batch_id: int) -> None:
+        lines = stage(parse_lines(split_lines(read_blocks(files, self.lake))))
+        self.quarantine.upsert(lines.where("problem IS NOT NULL"), batch_id)
+        valid = lines.where("problem IS NULL").selectExpr("*", "1L AS sightings", "collected_at AS first_collected_at")
+        self.posts.upsert(self._summarize(valid), batch_id)
 
     def _deliver(self, batch: DataFrame) -> None:
-        restore_extraction_files(batch, self.inbox, self.prefix)
+        restore_objects(batch.where(has_layout(self.prefix)), self.lake)
+        self.announce()
 
     def _arrivals(self, fields: Fields) -> DataFrame:
-        return arriving_files(self.spark, self.inbox)
+        return self.notices()
 
     def _summarize(self, summaries: DataFrame) -> DataFrame:
         values = [name for name in POST if name not in [*POST_KEY, *self.LINE_ORDER]]

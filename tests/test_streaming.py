@@ -2,6 +2,7 @@
 
 import json
 import os
+import time
 from collections import defaultdict
 from datetime import date, timedelta
 from itertools import pairwise
@@ -10,6 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from postlake.lake.raw import RawLake
 from postlake.schemas import TABLES
 from postlake.sources import jobs as source_jobs
 from postlake.sources.x_search import search_posts
@@ -17,7 +19,7 @@ from postlake.streaming import jobs
 from postlake.streaming.base import arriving_rows
 from postlake.streaming.ingest import CaptureIngest, ScrollCollector
 from postlake.streaming.monitors import JobProgress, TaskTimeouts
-from postlake.streaming.posts import CurrentPosts, KeywordHours, PostDeduplicator, arriving_files
+from postlake.streaming.posts import CurrentPosts, KeywordHours, PostDeduplicator
 from tests.captures import reddit_answer, x_page
 from tests.helpers import at, dicts, post, stored_rows, table, tuples
 
@@ -47,7 +49,7 @@ def test_captures_are_ingested_once_despite_a_stop_and_repeats(spark, folder, mo
     page = {"extraction_name": "x", "payload": x_page(1, 2, 3)}
     broken = {"extraction_name": "broken", "payload": x_page(4)}
     error = {"extraction_name": "broken", "scroll_round": 1, "error_message": ""}
-    stop_after(monkeypatch, stream.lake, "append_missing", lambda: deliver(stream, "responses", page, broken, error))
+    stop_after(monkeypatch, stream.lake, "append", lambda: deliver(stream, "responses", page, broken, error))
     deliver(stream, "responses")
     answer = {
         "extraction_name": "r",
@@ -55,6 +57,7 @@ def test_captures_are_ingested_once_despite_a_stop_and_repeats(spark, folder, mo
         "payload": reddit_answer({"id": "a"}),
         "collected_at": at(days=1),
     }
+    monkeypatch.setattr(stream.lake, "stored_lines", None)
     deliver(stream, "responses", page, broken, answer)
     assert tuples(stream.result().drop("job_id", "source", "keyword")) == [
         ("broken", "failed", 0, 0, None),
@@ -167,20 +170,21 @@ def test_alerts_follow_the_event_clock_and_late_finishes_withdraw_them(spark, fo
 def test_a_late_file_counts_once_and_overwrites_nothing(spark, folder, monkeypatch):
     day = Path(folder, "lake/raw/source=x/year=2026/month=01/day=05")
     day.mkdir(parents=True)
-    stream = CurrentPosts(spark, f"{folder}/state")
+    stream = CurrentPosts(spark, f"{folder}/state", f"{folder}/lake")
 
     def land(name, hours, **values):
         line = json.dumps(post(collected_at=at(hours=hours).isoformat(), **values))
         (day / name).write_text(f"{line}\ncut line\n")
 
     def catch_up():
-        stream.catch_up(arriving_files(spark, f"{folder}/lake"))
+        stream.announce()
+        stream.catch_up(stream.notices())
 
-    land("new.jsonl", 2, text="edited")
+    land("_new%41.jsonl", 2, text="edited")
     land("newest.jsonl.tmp", 3)
     catch_up()
-    land("old.jsonl", 1, score=5)
-    os.utime(day / "old.jsonl", (0, 0))
+    land(".old%2F.jsonl", 1, score=5)
+    os.utime(day / ".old%2F.jsonl", (0, 0))
     stop_after(monkeypatch, stream.posts, "upsert", catch_up)
     catch_up()
     assert dicts(stream.result()) == [
@@ -189,6 +193,20 @@ def test_a_late_file_counts_once_and_overwrites_nothing(spark, folder, monkeypat
     assert tuples(stream.quarantine.read(), "pos", "line") == [(2, "cut line")] * 2
 
 
+def test_a_followed_lake_brings_in_files_that_land_later(spark, tmp_path):
+    stream = CurrentPosts(spark, str(tmp_path))
+    queries = stream.follow("200 milliseconds")
+    try:
+        RawLake(spark, stream.lake).append(table(spark, "fetched_posts", [{}]))
+        deadline = time.monotonic() + 120
+        while stream.result().isEmpty() and time.monotonic() < deadline and all(query.isActive for query in queries):
+            time.sleep(0.3)
+        assert tuples(stream.result(), "post_id", "sightings") == [("p", 1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def test_a_running_stream_keeps_its_table_current(spark, folder):
     stream = JobProgress(spark, folder)
     Path(stream.inbox).mkdir()
