@@ -28,9 +28,8 @@ def nsfw_classifier(spark: SparkSession, data_dir: str, output: str | None = Non
         .otherwise("test")
     )
     posts = stage(with_words(latest_posts(sightings)).select(*POST_KEY, split.alias("split"), "nsfw", "words"))
-    model = nsfw.train(posts.where("split = 'train'"))
-    save_model(spark, model, f"{output_folder(spark, output)}/nsfw_model")
-    return nsfw.score(posts, model).drop("words")
+    model = nsfw.model_table(spark, f"{output_folder(spark, output)}/nsfw_model")
+    return nsfw.score(posts, model.replace(nsfw.train(posts.where("split = 'train'")))).drop("words")
 
 
 def post_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,57 +1,64 @@
 """Learning Reddit's adult-content flag from words, to score the sources that have no such flag.
 
-The model is naive Bayes over the words that are significantly tied to the flag. Training is two
-counting passes, and scoring needs no shuffle.
+The model is naive Bayes over every word that is significantly tied to the flag. It is a table of
+weights, made by counting and applied by a join, so no machine has to hold the vocabulary.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_VOCABULARY = 20_000
-MIN_POSTS_PER_WORD = 5
+from postlake.operators.joins import lookup
+from postlake.storage.stored_table import StoredTable
+from postlake.storage.workspace import stage
+from postlake.tables import small_table
+
+# Decimal weights add up to the same score in any order.
+MODEL_FIELDS = {"word": "string", "weight": "decimal(18,9)"}
 
 # The chi-squared value, at one degree of freedom, that chance exceeds once in a thousand times.
 SIGNIFICANT = 10.83
 
-UNINFORMED_PROBABILITY = 0.5
-
-
-def train(posts: DataFrame) -> PipelineModel:
-    """Learn ``nsfw`` from ``words``. The model is empty if a class is missing or no word tells them apart."""
-    vocabulary = _telling_words(posts)
-    if not vocabulary:
-        return PipelineModel([])
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    examples = vectorizer.transform(posts).selectExpr("features", "double(nsfw) AS label")
-    classifier = NaiveBayes(modelType="bernoulli", rawPredictionCol="", predictionCol="").fit(examples)
-    return PipelineModel([vectorizer, classifier])
+# Every post is taken to hold the empty word, whose weight is the log-odds of a post without telling words.
+_BIAS_WORD = ""
 
 
-def score(posts: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the ``nsfw_probability`` of each post's ``words``."""
-    if not model.stages:
-        return posts.withColumn("nsfw_probability", F.lit(UNINFORMED_PROBABILITY))
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(posts).select(*posts.columns, probability.alias("nsfw_probability"))
+def model_table(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, MODEL_FIELDS, ["word"])
 
 
-def _telling_words(posts: DataFrame) -> list[str]:
-    """The words whose presence depends most on the flag, by chi-squared with Yates's correction."""
+def train(posts: DataFrame) -> DataFrame:
+    """Learn ``nsfw`` from ``words``, as what each ``word`` adds to the log-odds. They are 0 if a class is missing."""
     total, flagged = posts.agg(F.count("*"), F.count_if("nsfw")).first()
     if flagged in (0, total):
-        return []
+        return small_table(posts.sparkSession, [(_BIAS_WORD, 0)], MODEL_FIELDS)
     counts = (
         posts.selectExpr("explode(words) AS word", "nsfw")
         .groupBy("word")
         .agg(F.count("*").alias("posts"), F.count_if("nsfw").alias("flagged"))
-        .where(f"posts >= {MIN_POSTS_PER_WORD}")
     )
+    telling = stage(counts.where(_chi_squared(total, flagged) >= SIGNIFICANT))
+    in_flagged = (F.col("flagged") + 1) / (flagged + 2)
+    in_others = (F.col("posts") - F.col("flagged") + 1) / (total - flagged + 2)
+    when_absent = F.log((1 - in_flagged) / (1 - in_others))
+    bias = math.log(flagged / (total - flagged)) + F.zeroifnull(F.sum(when_absent))
+    weights = telling.select("word", (F.log(in_flagged / in_others) - when_absent).alias("weight"))
+    return weights.union(telling.agg(F.lit(_BIAS_WORD), bias))
+
+
+def score(posts: DataFrame, model: DataFrame) -> DataFrame:
+    """Add the ``nsfw_probability`` of each post's ``words``. Posts with the same words are scored once."""
+    keyed = posts.withColumn("_wording", F.md5(F.array_join("words", " ")))
+    wordings = keyed.select("_wording", "words").distinct()
+    uses = wordings.select("_wording", F.explode(F.array_append("words", _BIAS_WORD)).alias("word"))
+    log_odds = F.sum(F.col("weight").cast(MODEL_FIELDS["weight"]))
+    scores = lookup(uses, model, ["word"]).groupBy("_wording").agg((1 / (1 + F.exp(-log_odds))).alias("nsfw_probability"))
+    return lookup(keyed, scores, ["_wording"]).drop("_wording")
+
+
+def _chi_squared(total: int, flagged: int) -> Column:
+    """How strongly the presence of a word depends on the flag, with Yates's correction."""
     rate, with_word = flagged / total, F.col("posts")
     excess = F.greatest(F.abs(F.col("flagged") - with_word * rate) - 0.5, F.lit(0))
-    chi_squared = F.try_divide(excess**2, with_word * rate * (1 - rate) * (1 - with_word / total))
-    telling = counts.withColumn("chi_squared", chi_squared).where(F.col("chi_squared") >= SIGNIFICANT)
-    return [row.word for row in telling.orderBy(F.desc("chi_squared"), "word").take(MAX_VOCABULARY)]
+    return F.try_divide(excess**2, with_word * rate * (1 - rate) * (1 - with_word / total))

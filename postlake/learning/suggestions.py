@@ -1,106 +1,61 @@
 """Suggesting new keywords: words that appear in the same company as the tracked ones.
 
-Every word and every keyword gets a profile of the common words around it, weighted by positive
+Every word and every keyword gets a sparse profile of all the words around it, weighted by positive
 pointwise mutual information (Levy, Goldberg and Dagan, 2015). Profiles are compared by cosine.
 Unlike training word vectors, this is all counting, so no machine has to hold the vocabulary.
 """
 
-from functools import partial
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions.text import words
 from postlake.learning.common import title_and_text
 from postlake.operators.groups import top_per_key
+from postlake.operators.joins import lookup
 from postlake.operators.phrases import find_phrases, words_around
 from postlake.storage.workspace import stage
-from postlake.tables import small_table
 
 WINDOW = 4
-CONTEXT_WORDS = 1024
-MIN_OCCURRENCES = 5
 
 # Raising context counts to this power keeps rare contexts from dominating a profile.
 _SMOOTHING = 0.75
 
-# A task compares about this many word profiles with this many keyword profiles.
-_WORDS_PER_BLOCK, _KEYWORDS_PER_BLOCK = 8192, 1024
-
 
 def suggest_keywords(posts: DataFrame, keywords: DataFrame, limit: int = 10) -> DataFrame:
     """Per keyword in use, the ``limit`` untracked words most like it, with their number of occurrences."""
     texts = stage(posts.select(title_and_text().alias("content")))
     worded = texts.select(words("content").alias("words"))
     tokens = worded.selectExpr("words", "posexplode_outer(words) AS (index, term)")
-    vocabulary = stage(tokens.dropna(subset="term").groupBy("term").count().where(f"count >= {MIN_OCCURRENCES}"))
-    contexts = _contexts(vocabulary)
+    vocabulary = stage(tokens.dropna(subset="term").groupBy("term").count())
 
     tracked = keywords.select(F.explode(words("keyword")).alias("term"))
     untracked = vocabulary.where(F.col("term").rlike(r"\p{L}{3}")).join(tracked, "term", "left_anti")
     word_uses = tokens.selectExpr("term", f"{words_around('words', 'index', '1', WINDOW)} AS around")
     keyword_uses = find_phrases(texts, "content", keywords, "keyword", around=WINDOW)
-    scored = _best_matches(
-        stage(_profiles(keyword_uses.withColumnRenamed("keyword", "term"), contexts)),
-        stage(_profiles(word_uses, contexts).join(untracked, "term")),
-        limit,
+    wanted = _profiles(keyword_uses.withColumnRenamed("keyword", "term"), vocabulary)
+    offered = lookup(_profiles(word_uses, vocabulary), untracked, ["term"])
+
+    # A keyword and a word meet only in the contexts that they share, and a common context is split over tasks.
+    shared = lookup(offered, wanted.selectExpr("term AS keyword", "context", "weight AS keyword_weight"), ["context"])
+    scored = shared.groupBy("keyword", F.expr("term AS suggestion"), F.expr("count AS occurrences")).agg(
+        # Rounding makes the ranking independent of the order of the sum.
+        F.expr("round(sum(weight * keyword_weight), 9) AS similarity")
     )
-    best = top_per_key(scored.where("similarity > 0"), ["keyword"], [F.desc("similarity"), "suggestion"], limit)
+    best = top_per_key(scored, ["keyword"], [F.desc("similarity"), "suggestion"], limit)
     return best.select("keyword", "place", "suggestion", "similarity", "occurrences")
 
 
-def _contexts(vocabulary: DataFrame) -> DataFrame:
-    """The commonest words, each with its ``slot`` in a profile and the ``chance`` of meeting it anywhere."""
-    commonest = vocabulary.orderBy(F.desc("count"), "term").take(CONTEXT_WORDS)
-    total = sum(count**_SMOOTHING for _, count in commonest)
-    rows = [(term, slot, count**_SMOOTHING / total) for slot, (term, count) in enumerate(commonest)]
-    return small_table(vocabulary.sparkSession, rows, {"context": "string", "slot": "int", "chance": "double"})
-
-
-def _profiles(uses: DataFrame, contexts: DataFrame) -> DataFrame:
-    """Per ``term``, the ``slots`` and ``weights`` of its profile, of which there are at most ``CONTEXT_WORDS``."""
-    meetings = uses.selectExpr("term", "explode_outer(around) AS context").join(F.broadcast(contexts), "context")
-    counted = meetings.groupBy("term", "slot", "chance").count()
-    gathered = counted.groupBy("term").agg(
-        F.collect_list(F.struct("slot", "chance", "count")).alias("met"), F.sum("count").alias("total")
-    )
-    weights = "transform(met, context -> greatest(ln(context.count / total / context.chance), 0))"
-    return gathered.selectExpr("term", "met.slot AS slots", f"{weights} AS weights")
-
-
-def _best_matches(keywords: DataFrame, candidates: DataFrame, limit: int) -> DataFrame:
-    """A blocked matrix product: each block keeps its best words per keyword, so the overall best survive."""
-    rows = keywords.count() // _KEYWORDS_PER_BLOCK + 1
-    cores = candidates.sparkSession.sparkContext.defaultParallelism
-    columns = max(candidates.count() // _WORDS_PER_BLOCK + 1, cores // rows)
-    left = keywords.selectExpr("*", f"pmod(hash(term), {rows}) AS row", f"explode(sequence(0, {columns - 1})) AS col")
-    right = candidates.selectExpr(
-        "*", f"explode(sequence(0, {rows - 1})) AS row", f"pmod(hash(term), {columns}) AS col"
-    )
-    blocks = left.groupBy("row", "col").cogroup(right.groupBy("row", "col"))
-    schema = "keyword string, suggestion string, similarity double, occurrences bigint"
-    return blocks.applyInPandas(partial(_best_in_block, limit), schema)
-
-
-def _best_in_block(limit: int, keywords: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
-    candidates = candidates.sort_values("term")
-    # Rounding makes the ranking independent of how the profiles fell into blocks.
-    cosines = (_unit_vectors(keywords) @ _unit_vectors(candidates).T).round(9)
-    best = np.argsort(-cosines, axis=1, kind="stable")[:, :limit]
-    return pd.DataFrame(
-        {
-            "keyword": keywords["term"].to_numpy().repeat(best.shape[1]),
-            "suggestion": candidates["term"].to_numpy()[best.ravel()],
-            "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
-            "occurrences": candidates["count"].to_numpy()[best.ravel()],
-        }
+def _profiles(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """One row per ``term`` and ``context`` that meet more often than by chance; a term's weights have length 1."""
+    total = vocabulary.agg(F.sum(F.pow("count", _SMOOTHING))).first()[0]
+    chances = vocabulary.select(F.expr("term AS context"), (F.pow("count", _SMOOTHING) / F.lit(total)).alias("chance"))
+    met = uses.selectExpr("term", "explode_outer(around) AS context").dropna()
+    meetings = stage(met.groupBy("term", "context").count())
+    totals = meetings.groupBy("term").agg(F.sum("count").alias("total"))
+    weights = stage(
+        lookup(lookup(meetings, totals, ["term"]), chances, ["context"])
+        .selectExpr("term", "context", "ln(count / total / chance) AS weight")
+        .where("weight > 0")
     )
-
-
-def _unit_vectors(profiles: pd.DataFrame) -> np.ndarray:
-    vectors = np.zeros((len(profiles), CONTEXT_WORDS))
-    for vector, slots, weights in zip(vectors, profiles["slots"], profiles["weights"]):
-        vector[slots] = weights / (np.linalg.norm(weights) or 1)
-    return vectors
+    lengths = weights.groupBy("term").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
+    return lookup(weights, lengths, ["term"]).selectExpr("term", "context", "weight / length AS weight")

@@ -1,16 +1,19 @@
-"""Discovering the subjects of the conversation by spherical k-means on IDF-weighted words."""
+"""Discovering the subjects of the conversation by spherical k-means on IDF-weighted words.
+
+Words are hashed into a fixed number of dimensions, so every one counts and no vocabulary is gathered.
+"""
 
-import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, HashingTF, SQLTransformer, VectorAssembler
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlake.operators.groups import top_per_key
 from postlake.schemas import POST_KEY
 
 TOPICS = 12
-MAX_VOCABULARY = 50_000
+DIMENSIONS = 1 << 16
 WORDS_PER_TOPIC = 10
 QUALITY_FIELDS = {"largest_topic_share": "double", "keyword_concentration": "double"}
 
@@ -23,20 +26,24 @@ def train(posts: DataFrame, topics: int = TOPICS, iterations: int = 10, seed: in
     if posts.isEmpty():
         return PipelineModel([])
     stages = [
-        CountVectorizer(inputCol="words", outputCol="present", vocabSize=MAX_VOCABULARY, binary=True),
+        HashingTF(inputCol="words", outputCol="present", numFeatures=DIMENSIONS, binary=True),
         IDF(inputCol="present", outputCol="weights"),
         VectorAssembler(inputCols=["weights", "anchor"], outputCol="features"),
         KMeans(k=topics, distanceMeasure="cosine", maxIter=iterations, seed=seed, predictionCol="topic"),
     ]
-    return Pipeline(stages=stages).fit(_with_anchor(posts))
+    clustering = Pipeline(stages=stages).fit(_with_anchor(posts))
+    typical = _typical_words(clustering.transform(_with_anchor(posts)), clustering.stages[-1].summary.clusterSizes)
+    # Words hold only letters and digits, so they need no escaping.
+    descriptions = ", ".join(f"'{' '.join(typical.get(topic, []))}'" for topic in range(topics))
+    naming = SQLTransformer(statement=f"SELECT *, array({descriptions})[topic] AS topic_words FROM __THIS__")
+    return PipelineModel([*clustering.stages, naming])
 
 
 def assign(posts: DataFrame, model: PipelineModel) -> DataFrame:
     """Add each post's ``topic`` and that topic's most typical words, ``topic_words``."""
     if not model.stages:
         return posts.selectExpr("*", "0 AS topic", "'' AS topic_words")
-    description = F.get(F.lit(_descriptions(model)), F.col("topic")).alias("topic_words")
-    return model.transform(_with_anchor(posts)).select(*posts.columns, "topic", description)
+    return model.transform(_with_anchor(posts)).select(*posts.columns, "topic", "topic_words")
 
 
 def quality(assigned: DataFrame, post_keywords: DataFrame) -> DataFrame:
@@ -62,13 +69,12 @@ def _with_anchor(posts: DataFrame) -> DataFrame:
     return posts.withColumn("anchor", F.lit(_ANCHOR))
 
 
-def _descriptions(model: PipelineModel) -> list[str]:
-    """Per topic, the words whose weight in its centre most exceeds their mean weight over all centres."""
-    vocabulary = model.stages[0].vocabulary
-    centres = np.array(model.stages[-1].clusterCenters())[:, :-1]
-    descriptions = []
-    for centre, lead in zip(centres, centres - centres.mean(axis=0)):
-        used = np.flatnonzero(centre)
-        typical = used[np.argsort(-lead[used], kind="stable")[:WORDS_PER_TOPIC]]
-        descriptions.append(" ".join(vocabulary[index] for index in typical))
-    return descriptions
+def _typical_words(assigned: DataFrame, sizes: list[int]) -> dict[int, list[str]]:
+    """Per topic, the words that add most to the divergence between its posts and all posts."""
+    counts = assigned.selectExpr("topic", "explode(words) AS word").groupBy("topic", "word").count()
+    share = F.col("count") / F.get(F.lit(sizes), "topic")
+    overall_share = F.sum("count").over(Window.partitionBy("word")) / sum(sizes)
+    scored = counts.withColumn("lead", share * F.log(share / overall_share))
+    best = top_per_key(scored, ["topic"], [F.desc("lead"), "word"], WORDS_PER_TOPIC)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word"))).word
+    return dict(best.groupBy("topic").agg(in_order).collect())

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from statistics import fmean
 
@@ -13,6 +14,7 @@ from postlake.analytics.sql import POST_KEYWORDS
 from postlake.lake.merge import latest_posts
 from postlake.learning import forecast, jobs, nsfw, suggestions, topics
 from postlake.learning.common import load_model, with_words
+from postlake.plans.keywords import distinct_keywords
 from postlake.tables import read_table, small_table
 from tests.helpers import assert_same_rows, at, dicts, records, run_sql, table, tuples
 from tests.tangled_tables import write_tables
@@ -41,7 +43,7 @@ def test_adult_content_is_ranked_well_on_held_out_posts(spark, large_dir, folder
     assert (rank_sum - flagged * (flagged + 1) / 2) / (flagged * others) >= 0.8
     assert scored.where("nsfw_probability BETWEEN 0 AND 1").count() == scored.count()
 
-    again = nsfw.score(worded_posts(spark, large_dir), load_model(spark, f"{folder}/nsfw_model"))
+    again = nsfw.score(worded_posts(spark, large_dir), nsfw.model_table(spark, f"{folder}/nsfw_model").read())
     assert tuples(again.drop("words")) == tuples(scored.drop("split", "nsfw"))
 
 
@@ -62,6 +64,13 @@ def test_held_out_flags_influence_no_score(spark, tmp_path):
     assert learned["t"] < 0.1 and learned["tRARO!"] == learned["0"] > 0.9
 
 
+def test_every_telling_word_counts_however_many_and_rare_they_are(spark):
+    many = "transform(sequence(0, 29999), n -> 'w' || n)"
+    posts = spark.range(200).selectExpr("id < 3 AS nsfw", f"if(id < 3, {many}, array('comum')) AS words")
+    weights = nsfw.train(posts).where("startswith(word, 'w') AND weight > 0")
+    assert weights.count() == 30_000
+
+
 def test_one_class_gives_a_constant_score(spark, tmp_path):
     rows = [
         {"post_id": "a", "nsfw": False},
@@ -90,6 +99,13 @@ def test_topics_follow_the_keywords(spark, large_dir, folder):
     assert tuples(topics.assign(posts, load_model(spark, f"{folder}/topic_model")).drop("words")) == assigned
 
 
+def test_the_rarest_words_of_a_huge_vocabulary_still_decide_topics(spark):
+    common = "transform(sequence(0, 59999), n -> 'w' || n)"
+    posts = spark.range(7).selectExpr("id", f"if(id < 3, {common}, array(if(id < 5, 'sol', 'chuva'))) AS words")
+    assigned = topics.assign(posts, topics.train(posts, topics=3))
+    assert [words for _, words in tuples(assigned, "id", "topic_words")[3:]] == ["sol", "sol", "chuva", "chuva"]
+
+
 def test_fewer_distinct_posts_than_topics(spark, tmp_path):
     rows = [{"post_id": str(n), "text": text} for n, text in enumerate(["sol mar", "Mar, sol", "chuva", "..."])]
     first, second, third = tuples(run_on(spark, jobs.post_topics, tmp_path, rows), "post_id", "topic", "topic_words")
@@ -141,7 +157,7 @@ def test_every_model_gives_usable_values_for_every_row(spark, any_data_dir):
         assert set(tuples(job(spark, any_data_dir).selectExpr(usable))) == {(True,)}
 
 
-def test_a_word_used_like_a_keyword_is_suggested_first(spark, monkeypatch):
+def test_a_word_used_like_a_keyword_is_suggested_first(spark):
     generator = random.Random(8)
     company = {"sport": "bola gol campo time torcida".split(), "food": "prato forno molho sabor cozinha".split()}
     subjects = [("Liga Azul", "sport"), ("campeonato", "sport"), ("Bolo", "food"), ("torta", "food")]
@@ -157,6 +173,20 @@ def test_a_word_used_like_a_keyword_is_suggested_first(spark, monkeypatch):
         ("Liga Azul", "campeonato", 60),
     ]
 
-    monkeypatch.setattr(suggestions, "_WORDS_PER_BLOCK", 3)
-    monkeypatch.setattr(suggestions, "_KEYWORDS_PER_BLOCK", 1)
-    assert tuples(suggestions.suggest_keywords(posts, keywords, limit=3)) == suggested
+
+def test_the_rarest_words_and_contexts_count(spark):
+    texts = [" ".join(f"comum{number}" for number in range(1500))] * 6 + ["Bolo raríssimo", "torta raríssimo"]
+    posts = table(spark, "lake_posts", [{"text": text} for text in texts])
+    suggested = suggestions.suggest_keywords(posts, small_table(spark, [("Bolo",)], {"keyword": "string"}))
+    assert tuples(suggested) == [("Bolo", 1, "torta", 1.0, 1)]
+
+
+def test_held_out_keywords_are_suggested_far_more_often_than_other_words(spark, large_dir):
+    keywords = [keyword for (keyword,) in tuples(distinct_keywords(read_table(spark, large_dir, "keyword_lines")))]
+    in_phrases = {word for keyword in keywords if not keyword.isalpha() for word in re.findall(r"\w+", keyword.lower())}
+    held_out = set(sorted({keyword.lower() for keyword in keywords if keyword.isalpha()} - in_phrases)[::3])
+    tracked = small_table(spark, [(word,) for word in keywords if word.lower() not in held_out], {"keyword": "string"})
+    posts = latest_posts(read_table(spark, large_dir, "lake_posts"))
+    suggested = {word for (word,) in tuples(suggestions.suggest_keywords(posts, tracked), "suggestion")}
+    by_chance = len(suggested) / with_words(posts).select(F.explode("words")).distinct().count()
+    assert len(held_out & suggested) / len(held_out) > 5 * by_chance
