@@ -11,9 +11,9 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _LAYOUT = frozenset("article aside body div footer form header main nav section td".split())
-_BLOCKS = _LAYOUT | _HEADINGS | frozenset(
+_BLOCKS = _LAYOUT | HEADINGS | frozenset(
     "address blockquote br caption center dd details dl dt fieldset figcaption figure hr li ol p pre summary table "
     "th tr ul".split()
 )
@@ -26,10 +26,11 @@ _NOT_CONTENT = frozenset(
 )
 # Words of a class, id or role that mark furniture. Those of the second set also turn up on wrappers of the article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs "
-    "comment commentlist comments consent contentinfo cookie cookies copyright dialog discussion disqus foot footer "
-    "gdpr logo masthead navbar navigation newsletter notice pager pagination popup promo recommended related replies "
-    "reply respond share sharing signup social sponsor sponsored subscribe toolbar topbar".split()
+    "ad ads adsbygoogle adv advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs "
+    "comment commentlist comments consent contentinfo cookie cookies copyright crumbs dialog disclaimer discussion "
+    "disqus feedback foot footer gdpr legal login logo masthead navbar navigation newsletter notice notification "
+    "pager pagination popup promo recommended related replies reply respond responses share sharing signup social "
+    "sponsor sponsored subscribe toolbar topbar".split()
 )
 _SIDE_WORDS = frozenset("aside complementary header menu modal nav rail search side sidebar widget widgets".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
@@ -37,6 +38,8 @@ _DESCRIPTIVE_CLASS = re.compile(r"(?:^|[-_])(?:has|with|no|is|tag|category)[-_]"
 _CLASS_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _MAX_INLINE_DEPTH = 64
+# Python refuses to read a very long number, and no character has one.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -77,7 +80,7 @@ class Line(NamedTuple):
 def page_lines(html: str) -> list[Line]:
     """The visible, non-empty lines of a page outside its furniture."""
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
     reader.close()
     return reader.content_lines()
 
@@ -127,7 +130,7 @@ class _LineReader(HTMLParser):
         self._open.append(element)
         self._elements.append(element)
         self._open_tags[tag] += 1
-        if not element.furniture and (tag in ("main", "h1") or tag in _HEADINGS and element.parent.tag == "header"):
+        if not element.furniture and (tag in ("main", "h1") or tag in HEADINGS and element.parent.tag == "header"):
             while element and not element.holds_content:
                 element.holds_content, element = True, element.parent
 
@@ -167,14 +170,17 @@ def _child(parent: Element, tag: str, attrs: dict[str, str | None]) -> Element:
     words = _label_words(attrs) if attrs and tag not in ("html", "body", "main") else set()
     hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or _HIDDEN_STYLE.search(attrs.get("style") or "")
     is_page_header = not parent.in_main and (tag == "header" or "header" in words) and words.isdisjoint(_ARTICLE_WORDS)
+    box = parent if parent.tag in _LAYOUT and parent.box.tag != "article" else parent.box
+    # By the HTML standard, an article inside another is a comment on it.
+    is_inner_article = tag == box.tag == "article"
     element = Element(
         tag,
         parent,
-        box=parent if parent.tag in _LAYOUT and parent.box.tag != "article" else parent.box,
+        box,
         style_path=hash((parent.style_path, tag, attrs.get("class"), (attrs.get("id") or "").rstrip("0123456789"))),
         labelled="class" in attrs or "id" in attrs,
         furniture=bool(parent.furniture or tag in _NOT_CONTENT or hidden or is_page_header or words & _FURNITURE_WORDS),
-        aside=tag in ("form", "header") or not words.isdisjoint(_SIDE_WORDS),
+        aside=tag in ("form", "header") or is_inner_article or not words.isdisjoint(_SIDE_WORDS),
         in_main=parent.in_main or tag in ("article", "main") or attrs.get("role") == "main",
     )
     element.block = element if tag in _BLOCKS else parent.block

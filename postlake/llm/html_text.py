@@ -1,9 +1,9 @@
 """The main text of web pages by line-block distribution.
 
-Without its markup a page is a column of lines, with blank ones wherever the layout changes. Text
-lengths are summed over a sliding window of lines. The sum surges where a stretch of running text
-begins and dives to zero where it ends. The strongest stretch is the article, which goes on through the
-further stretches that are laid out like it.
+Without its markup a page is a column of lines, with blank ones wherever the layout changes or a menu
+was. Text lengths are summed over a sliding window of lines. The sum surges where a stretch of running
+text begins and dives to zero where it ends. The strongest stretch is the article, which goes on through
+the further stretches that are laid out like it.
 """
 
 from collections.abc import Iterator
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from postlake.llm.arrays import map_slices, to_objects
 from postlake.llm.frames import whole_text
-from postlake.llm.html_lines import Element, Line, page_lines
+from postlake.llm.html_lines import HEADINGS, Element, Line, page_lines
 
 # How many times its length a stretch counts for if it has the headline, and again if it lies in the main element.
 _HINT_WEIGHT = 4
@@ -82,10 +82,12 @@ def main_text(html: str, window: int = 3, surge_chars: int = 80) -> str:
 
 def _continues(lead: Stretch, stretch: Stretch, surge: int) -> bool:
     """A stretch in a like box, or in one inside that of the lead, must surge unless its markup vouches for it."""
-    box, surges = stretch.box, stretch.peak >= surge
-    inside = lead.box.tag not in ("", "body") and lead.box.first_line <= stretch.lines[0].number < lead.box.end_line
+    box, surges, is_bounded = stretch.box, stretch.peak >= surge, lead.box.tag not in ("", "body")
+    if box is lead.box:
+        return stretch is lead or surges or is_bounded
+    inside = is_bounded and lead.box.first_line <= stretch.lines[0].number < lead.box.end_line
     alike = lead.box.tag != "article" and box.style_path == lead.box.style_path
-    return box is lead.box or (alike and (surges or box.labelled)) or (inside and (surges or box.tag != "div"))
+    return (alike and (surges or box.labelled)) or (inside and (surges or box.tag != "div"))
 
 
 def _box(line: Line) -> Element:
@@ -102,12 +104,16 @@ def _length(line: Line | None) -> int:
 
 
 def _column(lines: list[Line], window: int) -> list[Line | None]:
-    """The lines without menus, which are two or more links in a row, and with a blank window between boxes."""
+    """The lines, with a blank window after each box and in place of each menu: links in a row, and their heading."""
     column: list[Line | None] = []
     for _, boxed in groupby(lines, _box):
-        for are_links, alike in groupby(boxed, _is_link):
-            alike = list(alike)
-            column += alike if not are_links or len(alike) == 1 and alike[0].links == 1 else []
+        for are_links, run in groupby(boxed, _is_link):
+            run = list(run)
+            if are_links and sum(line.links for line in run) > 1:
+                if column and column[-1] and column[-1].block.tag in HEADINGS - {"h1"}:
+                    column.pop()
+                run = [None] * window
+            column += run
         column += [None] * window
     return column
 

@@ -27,6 +27,8 @@ LAYOUTS = {
     "unlabelled": f'<div class="a">{MENU}</div><div class="b">{NOISE}</div><div class="c">{HEADLINE}{BODY}</div>'
     f'<div class="d">{NOISE}{NOISE}</div><div class="e">{LINK_ROW}<br>Small print</div>',
     "bare": f"<div>{LINK_ROW}</div><div>{HEADLINE}{BODY}</div><div>{prose(4, 25)}</div>",
+    "no boxes": f"<p>Welcome</p>{MENU}{HEADLINE}{BODY}<h3>More</h3>{MENU}<p>Small print</p>",
+    "inner articles": f"<article>{HEADLINE}{BODY}<article>{LONG_NOISE}</article></article><article>{NOISE}</article>",
     "table": f"<table><tr><td>{MENU}<td>{HEADLINE}{BODY}<td>Small print</table>",
     "interrupted": f"<article><header>{HEADLINE}</header><p>{BLOCKS[1]}<div class='ad'>{NOISE}</div><p>{BLOCKS[2]}"
     f"<form>{NOISE}<input></form>{MENU}<div><div>{BLOCKS[3]}</div></div><p hidden>No</p><p>{BLOCKS[4]}</article>",
@@ -45,7 +47,8 @@ def test_the_article_is_found_in_any_layout(layout):
 
 
 def test_blocks_are_decoded_and_squeezed_but_lose_nothing():
-    page = """<article><h2> A &amp;amp;\n\t b&nbsp;&#233;&#x1F525; </h2><p>in<b>line</b> <a href=x>link</a> 1 < 2<br>next
+    page = """<article><h2> A &amp;amp;\n\t b&nbsp;&#233;&#x1F525; </h2>
+        <p>in<b>line</b> <a href=x>link</a> 1 < 2<br>next
         <ul><li>one<li>one</ul><p><a href="y">Only a link</a></p><blockquote>&lt;p&gt;</blockquote><p>cut <i"""
     assert main_text(page) == "A &amp; b é🔥\ninline link 1 < 2\nnext\none\none\nOnly a link\n<p>\ncut"
 
@@ -62,7 +65,9 @@ def test_the_sample_pages_give_their_articles(spark, data_dir):
 
 def test_odd_pages(spark):
     cases = [(None, ""), ("", ""), (f"<nav>{NOISE}</nav>{MENU}", ""), ("no markup", "no markup"), ("<![x <p", "")]
-    cases += [("<div><b>" * 20_000 + "deep" + "</i>" * 20_000, "deep"), ("<p>on" * 100_000, "\n".join(["on"] * 100_000))]
+    cases += [("<div><b>" * 20_000 + "deep" + "</i>" * 20_000, "deep")]
+    cases += [("<p>on" * 100_000, "\n".join(["on"] * 100_000))]
+    cases += [(f"a&#{'9' * 5000};&#xD800;", "a\ufffd\ufffd")]
     pages = small_table(spark, cases * 2, {"html": "string", "expected": "string"})
     extracted = extract_main_text(with_clashing_columns(pages, "text"))
     assert extracted.where("text = expected").count() == 2 * len(cases) and keeps_clashing_columns(extracted)
