@@ -63,7 +63,10 @@ class MergeTable:
         # A last key above all others keeps every search inside the arrays.
         self._keys = np.append(keys[order], np.iinfo(np.int64).max)
         self._ranks = np.append(order, _NO_MERGE).astype(np.int32)
-        self._symbol_of_byte = np.array([vocabulary[char] for char in byte_alphabet()], np.int64)
+        byte_of = {char: byte for byte, char in enumerate(byte_alphabet())}
+        self._symbol_of_byte = np.array([vocabulary[char] for char in byte_of], np.int64)
+        self._ever_joined = np.zeros((256, 256), bool)
+        self._ever_joined[[byte_of[a[-1]] for a, _ in pairs], [byte_of[b[0]] for _, b in pairs]] = True
 
     def _pair_ranks(self, symbols: np.ndarray, runs: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The rank of the merge of each symbol ``at`` with the next symbol of its run."""
@@ -74,10 +77,20 @@ class MergeTable:
         return np.where(mergeable, self._ranks[found], _NO_MERGE)
 
     def merge_runs(self, unmerged: pa.Array) -> Ragged:
-        """The token ids of each run of bytes."""
-        spelled, run_count = Ragged.from_binary(unmerged), len(unmerged)
-        symbols = self._symbol_of_byte[spelled.values]
-        runs = np.repeat(np.arange(run_count, dtype=np.int32), spelled.lengths())
+        """The token ids of each run of bytes.
+
+        A run takes a round per distinct merge in it, so it is first cut between bytes that no merge ever joins.
+        """
+        data, run_starts = Ragged.from_binary(unmerged)
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = ~self._ever_joined[data[:-1], data[1:]]
+        cut[run_starts] = True
+        starts = np.flatnonzero(cut)
+        return self._merge(Ragged(self._symbol_of_byte[data], starts)).joined(np.searchsorted(starts, run_starts))
+
+    def _merge(self, unmerged: Ragged) -> Ragged:
+        symbols, run_count = unmerged.values, len(unmerged.offsets) - 1
+        runs = np.repeat(np.arange(run_count, dtype=np.int32), unmerged.lengths())
         ranks = self._pair_ranks(symbols, runs, np.arange(len(symbols)))
         done_symbols, done_runs = [symbols[:0]], [runs[:0]]
         while len(symbols):

@@ -39,7 +39,7 @@ def test_any_text_gets_the_ids_of_the_library(encoders, library_ids, texts):
 
 
 def test_odd_and_long_texts_make_the_round_trip(spark, library_ids):
-    texts = [*ODD_TEXTS, prose(1, 30_000), "twice", "twice"]
+    texts = [*ODD_TEXTS, prose(1, 30_000), "".join(filter(str.isalpha, prose(2, 100_000))), "twice", "twice"]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]), "token_ids")
     decoded = bpe.decode(bpe.encode(docs))
     rows = tuples(decoded, "text", "token_ids", "decoded")
