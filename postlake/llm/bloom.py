@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from postlake.llm.arrays import Ragged
 
 MAX_FILTER_BYTES = 64 << 20
 
-_MAX_SHARDS = 1024
+_MAX_SHARDS = 8192
 _MAX_ONCE_WORDS = 1 << 24
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 5
@@ -103,7 +104,8 @@ def _sparse_filters(hashes_of: HashReader, shards: int, batches: Iterator[pa.Rec
     for batch in batches:
         seen, counts = np.unique(np.concatenate([*hashes_of(batch)]).view(np.uint64), return_counts=True)
         shard = np.arange(shards, dtype=np.int32)
-        yield pa.record_batch({"shard": shard, "once": by_shard(seen), "twice": by_shard(seen[counts > 1])})
+        sparse = pa.record_batch({"shard": shard, "once": by_shard(seen), "twice": by_shard(seen[counts > 1])})
+        yield sparse.filter(pc.binary_length(sparse["once"]).to_numpy() > 0)
 
 
 def _merge_shard(batches: Iterator[pa.RecordBatch], max_words: int) -> np.ndarray:

@@ -19,7 +19,9 @@ from postlake.llm.token_shards import TokenShards
 from postlake.llm.tokenizing import TOKEN
 from postlake.llm.url_filter import judge_urls, url_path
 from postlake.operators.joins import lookup
+from postlake.storage import folders
 from postlake.storage.workspace import output_folder
+from postlake.tables import empty_table
 
 PACKING_END_ID = 1
 SHARD_END_ID = 0
@@ -89,12 +91,15 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every page, whether a rule or else its host's reputation allows or blocks it.
 
     A page is labelled if the number that ends its path is the id of a labelled document. It is bad if that
-    document is toxic or of low quality.
+    document is toxic or of low quality. Without a ``labels`` table, only the rules block.
     """
     pages = read_corpus(spark, data_dir, "pages").select("page_id", "url")
     shown = F.regexp_extract(url_path("url"), r"/([0-9]+)(/|\.html)?\z", 1).try_cast("bigint")
-    labels = read_corpus(spark, data_dir, "labels").selectExpr("bigint(doc_id)", "quality = 0 OR toxic = 1 AS bad")
-    outcomes = lookup(pages.select("url", shown.alias("doc_id")).dropna(), labels, ["doc_id"])
+    labels = empty_table(spark, {"doc_id": "bigint", "quality": "int", "toxic": "int"})
+    if folders.exists(spark, f"{data_dir}/labels.parquet"):
+        labels = read_corpus(spark, data_dir, "labels")
+    verdicts = labels.selectExpr("bigint(doc_id)", "quality = 0 OR toxic = 1 AS bad")
+    outcomes = lookup(pages.select("url", shown.alias("doc_id")).dropna(), verdicts, ["doc_id"])
     return judge_urls(pages, outcomes, URL_RULES).drop("url")
 
 

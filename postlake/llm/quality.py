@@ -49,7 +49,8 @@ RULES = (
 
 _SPACE = r"\x20\x09-\x0D"
 _WORD_START, _WORD_END = f"(?<![^{_SPACE}])", f"(?![^{_SPACE}])"
-_PLAIN_WORD = rf"{_WORD_START}[(\x22\p{{Pi}}¿¡]?\pL[\pL\pM\x27’-]*+[)\x22\p{{Pf}}]?[.,;:?!]?[)\x22\p{{Pf}}]?{_WORD_END}"
+_OPENER, _CLOSER = r"[(\x22\p{Pi}¿¡]?", r"[)\x22\p{Pf}]?"
+_PLAIN_WORD = rf"{_WORD_START}{_OPENER}\pL[\pL\pM\x27’-]*+{_CLOSER}[.,;:?!]?{_CLOSER}{_WORD_END}"
 
 # A lambda must use nothing but its arguments: the optimizer would compute an outer expression per element.
 _WINDOWS = """if(size(words) < 3, array(), transform(

@@ -19,7 +19,8 @@ def pages(spark, urls):
 
 def outcomes(spark, counts):
     rows = [(f"http://{host}/", page < bad) for host, (labelled, bad) in counts.items() for page in range(labelled)]
-    return small_table(spark, [*rows, (None, True), ("http://unlabelled.test/", None)], {"url": "string", "bad": "boolean"})
+    rows += [(None, True), ("http://unlabelled.test/", None)]
+    return small_table(spark, rows, {"url": "string", "bad": "boolean"})
 
 
 def test_the_rules_on_the_sample_match_their_statement(spark, data_dir):
