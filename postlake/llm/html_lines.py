@@ -68,6 +68,10 @@ class Element:
         is_box = self.tag in _LAYOUT and (self.labelled or self.tag != "div") and self.box.tag != "article"
         return self if is_box else self.box
 
+    def encloses(self, line: "Line") -> bool:
+        """Whether this is a part of the page, and not all of it, that holds the line."""
+        return self.tag not in ("", "body") and self.first_line <= line.number < self.end_line
+
 
 class Line(NamedTuple):
     number: int

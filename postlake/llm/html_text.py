@@ -8,7 +8,7 @@ the further stretches that are laid out like it.
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,6 +21,7 @@ from postlake.llm.html_lines import HEADINGS, Element, Line, page_lines
 # How many times its length a stretch counts for if it has the headline, and again if it lies in the main element.
 _HINT_WEIGHT = 4
 _LINK_SHARE = 0.6
+_MAX_TITLE_LINES = 3
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge_chars: int = 80) -> DataFrame:
@@ -64,30 +65,46 @@ def main_text(html: str, window: int = 3, surge_chars: int = 80) -> str:
     if not stretches:
         return ""
     surge = min(surge_chars, max(stretch.peak for stretch in stretches))
-    # A headline that stands alone belongs to the stretch after it.
-    titles = [stretch.has_headline and (len(stretch.lines) == 1 or stretch.peak < surge) for stretch in stretches]
-    after_title = [False, *titles]
+    follows_title = [False, *(_is_title_of(before, after) for before, after in pairwise(stretches)), False]
 
     def strength(index: int) -> tuple[bool, bool, int]:
         stretch = stretches[index]
-        headed = stretch.has_headline or after_title[index]
+        if follows_title[index + 1] and (len(stretch.lines) == 1 or stretch.in_main):
+            return False, False, 0
+        headed = stretch.has_headline or follows_title[index]
         length = sum(map(_length, stretch.lines)) * _HINT_WEIGHT ** (headed + stretch.in_main)
         return headed and stretch.in_main, headed or stretch.in_main or stretch.peak >= surge, length
 
     lead = stretches[max(range(len(stretches)), key=strength)]
-    article = [index for index, stretch in enumerate(stretches) if _continues(lead, stretch, surge)]
-    first = article[0] - (after_title[article[0]] and not lead.has_headline)
-    return "\n".join(line.text for stretch in stretches[first : article[-1] + 1] for line in stretch.lines)
+    article = [index for index, other in enumerate(stretches) if other is lead or _continues(lead, other, surge)]
+    if follows_title[article[0]]:
+        title = stretches[article[0] - 1]
+        article += [index for index, other in enumerate(stretches) if other is title or _shares_box(title, other)]
+    return "\n".join(line.text for stretch in stretches[min(article) : max(article) + 1] for line in stretch.lines)
+
+
+def _is_title_of(title: Stretch, body: Stretch) -> bool:
+    """A headline in a box of its own belongs to the text after it; with a byline, only within a common box."""
+    if not title.has_headline or body.has_headline or title.box.tag == "article":
+        return False
+    return len(title.lines) == 1 or (len(title.lines) <= _MAX_TITLE_LINES and title.box.box.encloses(body.lines[0]))
+
+
+def _shares_box(one: Stretch, other: Stretch) -> bool:
+    return one.box is other.box and one.box.encloses(other.lines[0])
 
 
 def _continues(lead: Stretch, stretch: Stretch, surge: int) -> bool:
     """A stretch in a like box, or in one inside that of the lead, must surge unless its markup vouches for it."""
-    box, surges, is_bounded = stretch.box, stretch.peak >= surge, lead.box.tag not in ("", "body")
-    if box is lead.box:
-        return stretch is lead or surges or is_bounded
-    inside = is_bounded and lead.box.first_line <= stretch.lines[0].number < lead.box.end_line
-    alike = lead.box.tag != "article" and box.style_path == lead.box.style_path
-    return (alike and (surges or box.labelled)) or (inside and (surges or box.tag != "div"))
+    box, surges = stretch.box, stretch.peak >= surge
+    if lead.box.encloses(stretch.lines[0]):
+        return surges or box is lead.box or box.tag != "div"
+    if lead.box.tag == "article":
+        return False
+    if box.style_path == lead.box.style_path and box.tag != "td":
+        return surges or (box.labelled and box is not lead.box)
+    # Where every paragraph has a box of its own, its neighbours may be labelled differently.
+    return surges and len(lead.lines) == len(stretch.lines) == 1 and lead.box.box.encloses(stretch.lines[0])
 
 
 def _box(line: Line) -> Element:

@@ -29,7 +29,11 @@ LAYOUTS = {
     "bare": f"<div>{LINK_ROW}</div><div>{HEADLINE}{BODY}</div><div>{prose(4, 25)}</div>",
     "no boxes": f"<p>Welcome</p>{MENU}{HEADLINE}{BODY}<h3>More</h3>{MENU}<p>Small print</p>",
     "inner articles": f"<article>{HEADLINE}{BODY}<article>{LONG_NOISE}</article></article><article>{NOISE}</article>",
-    "table": f"<table><tr><td>{MENU}<td>{HEADLINE}{BODY}<td>Small print</table>",
+    "table": f"<table><tr><td>{MENU}<td>{HEADLINE}{BODY}<td>{NOISE}</table>",
+    "headline with a lead": f"<main><div class=a>{HEADLINE}<p>{BLOCKS[1]}</div><div class=b>"
+    f"{''.join(f'<p>{block}' for block in BLOCKS[2:])}</div></main>{NOISE}",
+    "a label per block": f"<div>{HEADLINE}{''.join(f'<div class=c{n}>{BLOCKS[n]}</div>' for n in (1, 2, 3))}"
+    f"<p>{BLOCKS[4]}</div>{NOISE}",
     "interrupted": f"<article><header>{HEADLINE}</header><p>{BLOCKS[1]}<div class='ad'>{NOISE}</div><p>{BLOCKS[2]}"
     f"<form>{NOISE}<input></form>{MENU}<div><div>{BLOCKS[3]}</div></div><p hidden>No</p><p>{BLOCKS[4]}</article>",
     "split": f'<div class="a">{NOISE}</div><div class="t">{HEADLINE}</div><div class="x"><p>{BLOCKS[1]}<p>{BLOCKS[2]}'
