@@ -25,6 +25,7 @@ FOLDER = ["source", "year", "month", "day"]
 DATE_FIELDS = {"year": "int", "month": "int", "day": "int"}
 
 NAMED, BULK = "named", "bulk"
+STORED_KEY = ["layout", "source", "extraction_name"]
 LINEAGE = {"job_id": "string", "keyword": "string", "extraction_name": "string", "pos": "int"}
 
 _BELOW_PREFIX = (
@@ -76,11 +77,20 @@ def lake_day_folders() -> dict[str, Column]:
     return date_folders(F.year("lake_day"), F.month("lake_day"), F.dayofmonth("lake_day"))
 
 
+def _file_name() -> Column:
+    return F.regexp_replace(strip("extraction_name"), "[^A-Za-z0-9._-]+", "_")
+
+
+def as_stored(extractions: DataFrame) -> DataFrame:
+    """Each row once per ``layout``, with the ``extraction_name`` that its lines are read back under there."""
+    name = F.when(F.col("layout") == NAMED, _file_name()).otherwise(F.col("extraction_name"))
+    return extractions.withColumn("layout", F.explode(F.lit([BULK, NAMED]))).withColumn("extraction_name", name)
+
+
 def object_key(prefix: str = DEFAULT_PREFIX) -> Column:
     """The key of a row's extraction, from its ``source``, ``lake_day`` and ``extraction_name``."""
-    name = F.regexp_replace(strip("extraction_name"), "[^A-Za-z0-9._-]+", "_")
     template = "%s/source=%s/year=%s/month=%s/day=%s/%s.jsonl"
-    return F.format_string(template, F.lit(clean_prefix(prefix)), "source", *lake_day_folders().values(), name)
+    return F.format_string(template, F.lit(clean_prefix(prefix)), "source", *lake_day_folders().values(), _file_name())
 
 
 def _key_pattern(prefix: str) -> str:

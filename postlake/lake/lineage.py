@@ -10,9 +10,9 @@ from postlake.schemas import COMPLETED, EXTRACTION_KEY, POST_KEY, SIGHTING_ORDER
 WRITE_ORDER = ["started_at", "job_id", "keyword"]
 
 
-def last_writers(tasks: DataFrame) -> DataFrame:
+def last_writers(tasks: DataFrame, key: list[str] = EXTRACTION_KEY) -> DataFrame:
     """One task per extraction. Should several name the same file, the one that started last wrote it."""
-    return last_per_key(tasks.dropna(subset="extraction_name"), EXTRACTION_KEY, WRITE_ORDER)
+    return last_per_key(tasks.dropna(subset="extraction_name"), key, WRITE_ORDER)
 
 
 def with_lineage(sightings: DataFrame, tasks: DataFrame, jobs: DataFrame) -> DataFrame:

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions.json_values import NO_LENGTH_LIMIT
-from postlake.lake.layout import DEFAULT_PREFIX, FOLDER
+from postlake.lake.layout import DEFAULT_PREFIX, FOLDER, STORED_KEY, as_stored
 from postlake.lake.lineage import last_writers
 from postlake.lake.lines import lake_lines, read_lake_blocks
 from postlake.operators.joins import lookup
-from postlake.schemas import EXTRACTION_KEY
 from postlake.storage.object_writer import drop_lines, line_digest
 from postlake.storage.workspace import stage
 
@@ -25,9 +24,10 @@ def purge_posts(root: str, tasks: DataFrame, requests: DataFrame, prefix: str =
         lines = lake_lines(read_lake_blocks(tasks.sparkSession, root, prefix), prefix)
         return lines.withColumnRenamed("folder_source", "source").select("*", "origin.extraction_name")
 
-    purged = lookup(last_writers(tasks), requests.select("job_id").distinct(), ["job_id"], "left_semi")
-    lines = stored().select(*FOLDER, "extraction_name", "object_key", "pos", line_digest())
-    judged = stage(lookup(lines, purged.selectExpr(*EXTRACTION_KEY, "true AS purged"), EXTRACTION_KEY, "left"))
+    writers = last_writers(as_stored(tasks), STORED_KEY)
+    purged = lookup(writers, requests.select("job_id").distinct(), ["job_id"], "left_semi")
+    lines = stored().select(*FOLDER, "layout", "extraction_name", "object_key", "pos", line_digest())
+    judged = stage(lookup(lines, purged.selectExpr(*STORED_KEY, "true AS purged"), STORED_KEY, "left"))
     drop_lines(judged.where("purged"), root)
 
     before = judged.groupBy(*FOLDER).agg(F.count("*").alias("rows_before"), F.count("purged").alias("rows_deleted"))

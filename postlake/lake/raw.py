@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from postlake.functions.json_values import NO_LENGTH_LIMIT
 from postlake.functions.rendering import json_line
 from postlake.lake import layout
-from postlake.lake.layout import DATE_FIELDS, DEFAULT_PREFIX, FOLDER, LINEAGE
+from postlake.lake.layout import DATE_FIELDS, DEFAULT_PREFIX, FOLDER, LINEAGE, STORED_KEY
 from postlake.lake.lines import lake_lines, read_lake_blocks
 from postlake.operators.joins import lookup
-from postlake.schemas import EXTRACTION_KEY, POST, ddl
+from postlake.schemas import POST, ddl
 from postlake.storage import folders
 from postlake.storage.object_writer import drop_lines, line_digest
 from postlake.storage.workspace import scratch_scope, stage
@@ -57,7 +57,7 @@ class RawLake:
         lines = lake_lines(read_lake_blocks(self.spark, self.root, self.prefix, days), self.prefix)
         source = F.col("folder_source").alias("source")
         found = lines.select("object_key", "layout", "pos", line_digest(), source, "origin.extraction_name")
-        return stage(lookup(found, extractions.select(*EXTRACTION_KEY).distinct(), EXTRACTION_KEY, "left_semi"))
+        return stage(lookup(found, layout.as_stored(extractions).select(*STORED_KEY), STORED_KEY, "left_semi"))
 
     def withdraw(self, stored: DataFrame, keeping: DataFrame, in_layout: str) -> DataFrame:
         """Take ``stored`` lines out of their files, except those of the posts in ``keeping`` that lie ``in_layout``.

@@ -235,8 +235,8 @@ def test_purging_rewrites_only_the_files_with_purged_posts(spark, folder):
     posts += [{"extraction_name": f"day {days}", "collected_at": at(days=days)} for days in (1, 2)]
     lake = RawLake(spark, folder)
     lake.append(table(spark, "fetched_posts", posts))
-    create_files(folder, {key("named"): f"{line()}\r\n{line()}\r\n\xff".encode("latin-1")})
-    tasks = [{"job_id": "purged", "extraction_name": name} for name in ("gone", "named", "day 1", "taken over")]
+    create_files(folder, {key("na_med"): f"{line()}\r\n{line()}\r\n\xff".encode("latin-1")})
+    tasks = [{"job_id": "purged", "extraction_name": name} for name in ("gone", "na/med", "day 1", "taken over")]
     tasks += [{"extraction_name": name, "started_at": at(hours=1)} for name in ("kept", "taken over")]
     inputs = table(spark, "extraction_job_tasks", tasks), table(spark, "purge_requests", [{"job_id": "purged"}] * 2)
     (untouched,) = Path(folder).rglob("day=07/part-*")
@@ -249,7 +249,7 @@ def test_purging_rewrites_only_the_files_with_purged_posts(spark, folder):
     ]
     assert tuples(lake.read(), "extraction_name") == [("day 2",), ("kept",), ("taken over",), ("unrecorded",)]
     purged = files_under(folder)
-    assert purged[key("named")] == b"" and untouched.stat().st_mtime_ns == written_at
+    assert purged[key("na_med")] == b"" and untouched.stat().st_mtime_ns == written_at
     purge_posts(folder, *inputs)
     assert files_under(folder) == purged
 
