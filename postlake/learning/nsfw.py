@@ -53,7 +53,8 @@ def score(posts: DataFrame, model: DataFrame) -> DataFrame:
     wordings = keyed.select("_wording", "words").distinct()
     uses = wordings.select("_wording", F.explode(F.array_append("words", _BIAS_WORD)).alias("word"))
     log_odds = F.sum(F.col("weight").cast(MODEL_FIELDS["weight"]))
-    scores = lookup(uses, model, ["word"]).groupBy("_wording").agg((1 / (1 + F.exp(-log_odds))).alias("nsfw_probability"))
+    probability = (1 / (1 + F.exp(-log_odds))).alias("nsfw_probability")
+    scores = lookup(uses, model, ["word"]).groupBy("_wording").agg(probability)
     return lookup(keyed, scores, ["_wording"]).drop("_wording")
 
 

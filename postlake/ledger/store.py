@@ -7,7 +7,6 @@ from postlake.ledger.events import JOB_KINDS, TASK_KINDS, job_changes, rejected_
 from postlake.ledger.outcomes import closed_jobs
 from postlake.schemas import COMPLETED, RUNNING, SOURCES, TABLES, TASK_KEY, TOTAL_OF_COUNT
 from postlake.storage.stored_table import StoredTable
-from postlake.storage.workspace import checkpoint
 
 JOB_FIELDS = TABLES["extraction_jobs"] | {"last_seq": "bigint"}
 TASK_FIELDS = TABLES["extraction_job_tasks"] | {"last_seq": "bigint", "starts": "int"}
@@ -80,7 +79,7 @@ class Ledger:
         """Close the running jobs, or those ``among`` some job ids, from their tasks. Returns what was closed."""
         jobs = self.job_table.read() if among is None else self.job_table.matching(among)
         running = jobs.where(f"status = '{RUNNING}'")
-        closed = checkpoint(closed_jobs(running, self.task_table.around(running), tasks_per_keyword))
+        closed = closed_jobs(running, self.task_table.around(running), tasks_per_keyword)
         self.job_table.upsert(closed)
         return closed.drop("last_seq")
 

@@ -22,6 +22,7 @@ from postlake.storage.workspace import stage
 from postlake.tables import small_table
 
 SPLIT_BYTES = 256 << 20
+LISTED_FIELDS = {"object_key": "string", "size": "bigint"}
 
 _BLOCK_BYTES = 4 << 20
 _OPEN_COST_BYTES = 128 << 10
@@ -48,7 +49,7 @@ def list_objects(spark: SparkSession, root: str, inside: Sequence[str] = ("",))
 
     A task walks a bounded number of folders. Those that it finds but does not enter are dealt out again.
     """
-    pending = small_table(spark, [(folder.strip("/"), 0) for folder in inside], {"object_key": "string", "size": "long"})
+    pending = small_table(spark, [(folder.strip("/"), 0) for folder in inside], LISTED_FIELDS)
     files, folder_count = pending.limit(0), len(inside)
     walk = partial(_walk, folders.qualified(spark, root))
     while folder_count:

@@ -16,7 +16,7 @@ from postlake.lake.lines import parse_lines, quarantine_table, split_lines
 from postlake.operators.joins import lookup
 from postlake.schemas import EXTRACTION_KEY, POST, POST_KEY, TABLES, Fields, ddl
 from postlake.storage import folders
-from postlake.storage.objects import list_objects, read_blocks
+from postlake.storage.objects import LISTED_FIELDS, list_objects, read_blocks
 from postlake.storage.stored_table import StoredTable
 from postlake.storage.workspace import scratch_scope, stage
 from postlake.streaming.base import Stream, arriving_rows
@@ -113,7 +113,6 @@ class CurrentPosts(Stream):
     ``announce`` writes those to the ``inbox`` from a listing; a store's own event feed can do so instead.
     """
 
-    NOTICE_FIELDS = {"object_key": "string", "size": "bigint"}
     LINE_ORDER = ["collected_at", "object_key", "pos"]
     FIELDS = POST | {"sightings": "bigint", "first_collected_at": "timestamp", "object_key": "string", "pos": "int"}
 
@@ -129,14 +128,14 @@ class CurrentPosts(Stream):
         """Add a notice to the inbox for each lake file that has none yet."""
         files = list_objects(self.spark, self.lake, [clean_prefix(self.prefix)]).where(has_layout(self.prefix))
         if folders.exists(self.spark, self.inbox):
-            announced = self.spark.read.schema(ddl(self.NOTICE_FIELDS)).parquet(self.inbox)
+            announced = self.spark.read.schema(ddl(LISTED_FIELDS)).parquet(self.inbox)
             files = stage(files.join(announced, "object_key", "left_anti"))
             if files.isEmpty():
                 return
         files.write.mode("append").parquet(self.inbox)
 
     def notices(self, **options: str | int) -> DataFrame:
-        return arriving_rows(self.spark, self.inbox, self.NOTICE_FIELDS, **options)
+        return arriving_rows(self.spark, self.inbox, LISTED_FIELDS, **options)
 
     def follow(self, every: str) -> tuple[StreamingQuery, StreamingQuery]:
         """Keep announcing new files and taking them in, once ``every`` interval. Returns both running queries."""

@@ -23,7 +23,18 @@ from postlake.sources.x_cards import card_posts
 from postlake.storage.files import FileStore
 from tests import brute_force
 from tests.captures import bluesky_answer, reddit_answer, x_page
-from tests.helpers import assert_same_rows, at, dicts, final_plan, post, run_sql, sql_settings, stored_rows, table, tuples
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    dicts,
+    final_plan,
+    post,
+    run_sql,
+    sql_settings,
+    stored_rows,
+    table,
+    tuples,
+)
 
 
 def keyword_lines(spark, *keywords):

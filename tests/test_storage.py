@@ -124,7 +124,8 @@ def test_objects_round_trip_with_empty_and_hidden_files(spark, folder):
     pieces += [("a/.hidden", 0, "h"), ("_empty", 0, None), ("plain.gz", 0, "not compressed")]
     with sql_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         written = write_objects(small_table(spark, pieces, PIECE_FIELDS), root, ["pos"])
-    assert tuples(written.drop("write_error")) == [("_empty", 0), ("a/.hidden", 0), ("a/b/long.txt", 50), ("plain.gz", 0)]
+    line_counts = tuples(written, "object_key", "line_count")
+    assert line_counts == [("_empty", 0), ("a/.hidden", 0), ("a/b/long.txt", 50), ("plain.gz", 0)]
     assert dict(tuples(objects.read_objects(spark, root), "object_key", "body")) == {
         "_empty": "",
         "a/.hidden": "h",
