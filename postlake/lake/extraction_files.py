@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from postlake.functions.rendering import json_line
@@ -11,7 +11,7 @@ from postlake.lake import layout
 from postlake.lake.layout import DEFAULT_PREFIX
 from postlake.lake.lineage import WRITE_ORDER
 from postlake.operators.joins import lookup
-from postlake.schemas import COMPLETED, EXTRACTION_KEY, TASK_KEY
+from postlake.schemas import COMPLETED, EXTRACTION_KEY, POST, TASK_KEY
 from postlake.storage.files import FileStore
 from postlake.storage.object_writer import Storage, write_objects
 from postlake.storage.workspace import scratch_folder, stage
@@ -55,13 +55,12 @@ def write_extraction_files(
         logger.warning("The files of %d task(s) are replaced by later ones of the same key.", seen.get["replaced"])
 
     targets = files.select("object_key", "final.source", "final.extraction_name")
-    text = F.concat(json_line(), F.lit("\n")).alias("text")
-    pieces, parts_root = lookup(posts, targets, EXTRACTION_KEY).select("object_key", "pos", text), None
+    pieces, parts_root = lookup(posts, targets, EXTRACTION_KEY).select("object_key", "pos", *POST), None
     if (seen.get["longest"] or 0) >= lines_per_part:
         parts_root = scratch_folder(posts.sparkSession, "parts")
         pieces = _with_parts(pieces, parts_root, lines_per_part)
     pieces = pieces.unionByName(targets.select("object_key"), allowMissingColumns=True)
-    written = write_objects(pieces, root, ["pos"], parts_root, storage, isolate_errors)
+    written = write_objects(pieces, root, ["pos"], _line(), parts_root, storage, isolate_errors)
 
     return lookup(addressed, files.join(written, "object_key"), ["object_key"]).selectExpr(
         *(f"own.{name}" for name in TASK_KEY),
@@ -74,6 +73,11 @@ def write_extraction_files(
     )
 
 
+def _line() -> Column:
+    """Null for a row that stands for a file or a part, and not for a post."""
+    return F.when(F.isnotnull("source"), F.concat(json_line(), F.lit("\n")))
+
+
 def _with_parts(lines: DataFrame, parts_root: str, lines_per_part: int) -> DataFrame:
     """One task must write a whole file, so it gets only the start of a long one as rows.
 
@@ -81,7 +85,7 @@ def _with_parts(lines: DataFrame, parts_root: str, lines_per_part: int) -> DataF
     """
     rest = lines.where(f"pos >= {lines_per_part}").withColumn("start", F.expr(f"pos - pos % {lines_per_part}"))
     rest = rest.withColumn("part", F.sha2(F.concat_ws(" ", "start", "object_key"), 256))
-    write_objects(rest.withColumn("object_key", F.col("part")), parts_root, ["pos"])
+    write_objects(rest.withColumn("object_key", F.col("part")), parts_root, ["pos"], _line())
     parts = rest.selectExpr("object_key", "start AS pos", "part").distinct()
     return lines.where(f"pos < {lines_per_part}").unionByName(parts, allowMissingColumns=True)
 

@@ -36,11 +36,11 @@ class RawLake:
         Lines are written as text because the JSON writer would leave ``source`` out of them.
         Rebalancing splits a heavy folder over many tasks and lets light folders share one.
         """
-        lines = _as_lines(layout.with_lake_day(posts)).withColumns(layout.lake_day_folders())
+        posts = layout.with_lake_day(posts).withColumns(layout.lake_day_folders())
         if stored is not None:
-            lines = lines.select("*", line_digest()).join(stored, "digest", "left_anti")
+            posts = _as_lines(posts).select("*", line_digest()).join(stored, "digest", "left_anti")
         written = Observation()
-        balanced = lines.select(*FOLDER, "line").hint("rebalance", *FOLDER)
+        balanced = _as_lines(posts.select(*STORED_FIELDS).hint("rebalance", *FOLDER)).select(*FOLDER, "line")
         counted = balanced.observe(written, F.count("*").alias("rows"))
         counted.write.mode("append").partitionBy(*FOLDER).text(self.path)
         return written.get["rows"]

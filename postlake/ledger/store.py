@@ -65,21 +65,26 @@ class Ledger:
         }
         return self.task_table.upsert(opened.withColumns(fresh))
 
-    def finish_tasks(self, results: DataFrame, running: DataFrame | None = None) -> None:
-        """Write each result's status, counts and error onto its task. An unknown task changes nothing.
+    def finish_tasks(self, results: DataFrame, running: DataFrame | None = None) -> DataFrame:
+        """Write each result's status, counts and error onto its task, and return those rows.
 
-        A caller that has the ``running`` rows from ``start_tasks`` spares the ledger a reading.
+        An unknown task changes nothing. A caller that has the ``running`` rows spares the ledger a reading.
         """
         outcome = ["status", *TOTAL_OF_COUNT, "error_message"]
         running = self.task_table.around(results) if running is None else running
         closed = running.drop(*outcome).join(results.select(*TASK_KEY, *outcome), TASK_KEY)
-        self.task_table.upsert(closed.withColumn("finished_at", F.current_timestamp()))
+        return self.task_table.upsert(closed.withColumn("finished_at", F.current_timestamp()))
 
-    def close_open_jobs(self, among: DataFrame | None = None, tasks_per_keyword: int = len(SOURCES)) -> DataFrame:
-        """Close the running jobs, or those ``among`` some job ids, from their tasks. Returns what was closed."""
+    def close_open_jobs(
+        self, among: DataFrame | None = None, tasks_per_keyword: int = len(SOURCES), tasks: DataFrame | None = None
+    ) -> DataFrame:
+        """Close the running jobs, or those ``among`` some job ids, from their tasks. Returns what was closed.
+
+        A caller that has the rows of all their ``tasks`` spares the ledger a reading.
+        """
         jobs = self.job_table.read() if among is None else self.job_table.matching(among)
         running = jobs.where(f"status = '{RUNNING}'")
-        closed = closed_jobs(running, self.task_table.around(running), tasks_per_keyword)
+        closed = closed_jobs(running, self.task_table.around(running) if tasks is None else tasks, tasks_per_keyword)
         self.job_table.upsert(closed)
         return closed.drop("last_seq")
 

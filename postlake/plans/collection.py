@@ -1,7 +1,8 @@
 """The collection run: settings, keywords and captures in; raw lake, ledger and exit code out."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,22 +66,28 @@ class Collection:
         self.writes = StoredTable(spark, f"{output}/ledger/lake_writes", _WRITE_FIELDS, TASK_KEY, bucket_by=["job_id"])
         self._layout, self._storage = layout, storage
 
-    @scratch_scope()
     def ingest(self, responses: DataFrame, sources: Sequence[str] = SOURCES) -> None:
         """Run all steps over the captures of Reddit, Bluesky and X, or of some of them."""
-        started, running = self.start(self.captured_tasks(responses, sources))
-        self.ledger.finish_tasks(self.store(started, responses), running)
-        self.ledger.close_open_jobs(self.runs, tasks_per_keyword=len(set(sources)))
+        self._run(self.captured_tasks(responses, sources), partial(self.store, responses=responses), len(set(sources)))
 
-    @scratch_scope()
     def ingest_source(self, source: str, fetcher: Fetcher) -> None:
         """Run all steps for a plugged-in source, calling its ``fetcher`` once per task."""
+
+        def call_and_store(started: DataFrame) -> DataFrame:
+            calls = call_fetcher(started, fetcher, f"{self.output}/fetcher_calls")
+            attempts = started.join(fetch_outcomes(calls), [*TASK_KEY, "extraction_name"])
+            return self._store_posts(attempts, fetched_posts(calls))
+
         tasks = plan_tasks(self.runs, self.keyword_lines, [source])
-        started, running = self.start(tasks.withColumn("extraction_name", F.md5(F.to_json(F.struct(*TASK_KEY)))))
-        calls = call_fetcher(started, fetcher, f"{self.output}/fetcher_calls")
-        attempts = started.join(fetch_outcomes(calls), [*TASK_KEY, "extraction_name"])
-        self.ledger.finish_tasks(self._store_posts(attempts, fetched_posts(calls)), running)
-        self.ledger.close_open_jobs(self.runs, tasks_per_keyword=1)
+        self._run(tasks.withColumn("extraction_name", F.md5(F.to_json(F.struct(*TASK_KEY)))), call_and_store, 1)
+
+    @scratch_scope()
+    def _run(self, tasks: DataFrame, store: Callable[[DataFrame], DataFrame], tasks_per_keyword: int) -> None:
+        earlier = self.ledger.task_table.around(self.runs)
+        started, running = self.start(tasks)
+        finished = self.ledger.finish_tasks(store(started), running)
+        all_tasks = finished.unionByName(earlier.join(finished, TASK_KEY, "left_anti"))
+        self.ledger.close_open_jobs(self.runs, tasks_per_keyword, all_tasks)
 
     def captured_tasks(self, responses: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
         """The planned tasks, each with the ``extraction_name`` of its last attempt, or null without one."""

@@ -22,6 +22,7 @@ class FileStore:
             self._files, self._base = pafs.LocalFileSystem(), "/" + rest.lstrip("/")
         else:
             self._files, self._base = pafs.FileSystem.from_uri(f"s3:{rest}" if scheme in ("s3a", "s3n") else root)
+        self._last_folder = None
 
     def _path(self, key: str) -> str:
         if key.startswith("/") or ".." in key.split("/"):
@@ -39,7 +40,9 @@ class FileStore:
         """Write a file that takes the place of an earlier one only when it is complete."""
         path = self._path(key)
         folder = posixpath.dirname(path)
-        self._files.create_dir(folder)
+        if folder != self._last_folder:
+            self._files.create_dir(folder)
+            self._last_folder = folder
         draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
         stream = self._files.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES)
         try:

@@ -11,6 +11,7 @@ from functools import partial
 from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -35,18 +36,21 @@ def write_objects(
     pieces: DataFrame,
     root: str,
     order: list[str],
+    text: Column | None = None,
     parts_root: str | None = None,
     storage: Storage = FileStore,
     isolate_errors: bool = False,
 ) -> DataFrame:
     """Write the ``text`` pieces of each ``object_key``, in ``order``, as one UTF-8 file under ``root``.
 
-    With a ``parts_root``, a piece may instead name in ``part`` a file there, whose bytes are copied after
-    the texts. A key whose only piece is null gets an empty file. Returns each file's ``line_count``. With
-    ``isolate_errors``, a file that cannot be stored gets a ``write_error`` instead and stops no other.
+    ``text`` is computed after the shuffle. With a ``parts_root``, a piece may instead name in ``part`` a file
+    there, whose bytes are copied after the texts. A key whose only piece is null gets an empty file. Returns
+    each file's ``line_count``. With ``isolate_errors``, a file that cannot be stored gets a ``write_error``
+    instead and stops no other.
     """
     arranged = pieces.repartition("object_key").sortWithinPartitions("object_key", *order)
-    contents = arranged.selectExpr("object_key", "binary(text)", "part" if parts_root else "string(NULL) AS part")
+    text = F.col("text") if text is None else text.alias("text")
+    contents = arranged.select("object_key", text, *(["part"] if parts_root else []))
     root, parts_root = (folders.qualified(pieces.sparkSession, path) for path in (root, parts_root or root))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,8 +136,14 @@ def _write_file(
 
 def _chunks(parts: FileStore, pieces: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
     for rows in pieces:
-        texts = rows["text"].drop_null()
-        yield pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), pa.scalar(b"", texts.type))[0].as_py()
-        for part in rows["part"].drop_null().to_pylist():
+        yield _all_bytes(rows["text"])
+        for part in rows["part"].drop_null().to_pylist() if "part" in rows.column_names else ():
             with parts.open(part) as file:
                 yield from iter(partial(file.read, BUFFER_BYTES), b"")
+
+
+def _all_bytes(texts: pa.Array) -> bytes:
+    """Consecutive strings are one stretch of their buffer, in which a null takes no room."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, "<i8" if texts.type == pa.large_string() else "<i4", texts.offset + len(texts) + 1)
+    return data[bounds[texts.offset] : bounds[-1]].to_pybytes() if data else b""
