@@ -1,10 +1,12 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py DATA_DIR OUTPUT``.
 
 Every stage but the last returns the rows that it keeps with the columns that it was given, and is stored
 as Parquet before the next one reads it. Null and empty texts leave at the first stage. Each operator's
 docstring tells what becomes of null ids, ties and repeated rows; an empty table stays empty throughout.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postlake.llm.exact_dedup import drop_exact_copies
@@ -14,32 +16,38 @@ from postlake.llm.jobs import PACKING_END_ID
 from postlake.llm.packing import pack_sequences
 from postlake.llm.quality import drop_low_quality
 from postlake.llm.secret_scan import redact_secrets
+from postlake.session import apply_defaults, build_session
 from postlake.storage.workspace import scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality rules, taken together, find good."""
+    apply_defaults(spark)
     return drop_low_quality(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of identical texts, keep the one with the largest id."""
+    apply_defaults(spark)
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by sharing four fifths of their five-word shingles, keep the one with the least id."""
+    apply_defaults(spark)
     return drop_near_copies(docs, width=5, threshold=0.8)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its credentials masked."""
+    apply_defaults(spark)
     return redact_secrets(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per sequence of 2048 tokens, with its ids and the pieces of documents in it."""
-    return pack_sequences(docs, PACKING_END_ID)
+    """One row per sequence of 2048 tokens, with its token ids, and the documents and their pieces in it."""
+    apply_defaults(spark)
+    return pack_sequences(docs, PACKING_END_ID).selectExpr("*", "pieces.doc_id AS doc_ids")
 
 
 STAGES = [
@@ -61,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             function(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
