@@ -24,17 +24,19 @@ _NOT_CONTENT = frozenset(
     "aside audio button canvas dialog footer iframe label menu nav noscript object script select style svg template "
     "textarea title video".split()
 )
-# Words of a class, id or role that mark furniture. Those of the second set also turn up on wrappers of the article.
+# Words of a class, id or role that set an element aside, unless it turns out to hold the headline or the main element.
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle adv advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs "
-    "comment commentlist comments consent contentinfo cookie cookies copyright crumbs dialog disclaimer discussion "
-    "disqus feedback foot footer gdpr legal login logo masthead navbar navigation newsletter notice notification "
-    "pager pagination popup promo recommended related replies reply respond responses share sharing signup social "
-    "sponsor sponsored subscribe toolbar topbar".split()
+    "ad ads adsbygoogle adv advert advertisement advertising adverts alert alertdialog aside breadcrumb breadcrumbs "
+    "comment commentlist comments complementary consent contentinfo cookie cookies copyright crumbs dialog disclaimer "
+    "discussion disqus feedback foot footer gdpr header legal login menu modal nav navigation newsletter notice "
+    "notification pager pagination popup promo rail recommended related replies reply respond responses search share "
+    "sharing side sidebar signup social sponsor sponsored subscribe toolbar widget widgets".split()
 )
-_SIDE_WORDS = frozenset("aside complementary header menu modal nav rail search side sidebar widget widgets".split())
+# The top of a page may have a headline too, but that is the name of the site.
+_PAGE_HEADER_WORDS = frozenset("banner header logo masthead navbar topbar".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _DESCRIPTIVE_CLASS = re.compile(r"(?:^|[-_])(?:has|with|no|is|tag|category)[-_]", re.IGNORECASE)
+_GENERATED_NAME = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]*+(?:[0-9]++[A-Za-z]|[0-9]{3})[A-Za-z0-9]*")
 _CLASS_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _MAX_INLINE_DEPTH = 64
@@ -45,7 +47,11 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """``box`` is the nearest layout element around this one, or else the whole article that it is part of."""
+    """``box`` is the nearest layout element around this one, or else the whole article that it is part of.
+
+    The text of ``furniture`` is dropped as it is read. That of an element set ``aside`` is dropped at the end,
+    unless the element ``holds_content``. Elements with the same ``style_path`` are laid out alike.
+    """
 
     tag: str
     parent: "Element | None" = None
@@ -134,9 +140,11 @@ class _LineReader(HTMLParser):
         self._open.append(element)
         self._elements.append(element)
         self._open_tags[tag] += 1
-        if not element.furniture and (tag in ("main", "h1") or tag in HEADINGS and element.parent.tag == "header"):
+        if tag in ("main", "h1") and not element.furniture:
             while element and not element.holds_content:
                 element.holds_content, element = True, element.parent
+        elif tag in HEADINGS and element.parent.tag == "header":
+            element.parent.aside = False
 
     def handle_endtag(self, tag: str) -> None:
         """An inline end tag cannot close the blocks that have started since, and a stray one does nothing."""
@@ -173,7 +181,8 @@ class _LineReader(HTMLParser):
 def _child(parent: Element, tag: str, attrs: dict[str, str | None]) -> Element:
     words = _label_words(attrs) if attrs and tag not in ("html", "body", "main") else set()
     hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or _HIDDEN_STYLE.search(attrs.get("style") or "")
-    is_page_header = not parent.in_main and (tag == "header" or "header" in words) and words.isdisjoint(_ARTICLE_WORDS)
+    is_header = tag == "header" or not words.isdisjoint(_PAGE_HEADER_WORDS)
+    is_page_header = is_header and not parent.in_main and words.isdisjoint(_ARTICLE_WORDS)
     box = parent if parent.tag in _LAYOUT and parent.box.tag != "article" else parent.box
     # By the HTML standard, an article inside another is a comment on it.
     is_inner_article = tag == box.tag == "article"
@@ -183,8 +192,8 @@ def _child(parent: Element, tag: str, attrs: dict[str, str | None]) -> Element:
         box,
         style_path=hash((parent.style_path, tag, attrs.get("class"), (attrs.get("id") or "").rstrip("0123456789"))),
         labelled="class" in attrs or "id" in attrs,
-        furniture=bool(parent.furniture or tag in _NOT_CONTENT or hidden or is_page_header or words & _FURNITURE_WORDS),
-        aside=tag in ("form", "header") or is_inner_article or not words.isdisjoint(_SIDE_WORDS),
+        furniture=bool(parent.furniture or tag in _NOT_CONTENT or hidden or is_page_header),
+        aside=tag in ("form", "header") or is_inner_article or not words.isdisjoint(_FURNITURE_WORDS),
         in_main=parent.in_main or tag in ("article", "main") or attrs.get("role") == "main",
     )
     element.block = element if tag in _BLOCKS else parent.block
@@ -196,4 +205,4 @@ def _label_words(attrs: dict[str, str | None]) -> set[str]:
     """The words by which an element says what it is; a class such as ``has-sidebar`` says something else."""
     labels = " ".join(attrs.get(name) or "" for name in ("class", "id", "role")).split()
     naming = " ".join(label for label in labels if not _DESCRIPTIVE_CLASS.search(label))
-    return {word.lower() for word in _CLASS_WORDS.findall(naming)}
+    return {word.lower() for word in _CLASS_WORDS.findall(_GENERATED_NAME.sub("", naming))}

@@ -28,7 +28,9 @@ LAYOUTS = {
     f'<div class="d">{NOISE}{NOISE}</div><div class="e">{LINK_ROW}<br>Small print</div>',
     "bare": f"<div>{LINK_ROW}</div><div>{HEADLINE}{BODY}</div><div>{prose(4, 25)}</div>",
     "no boxes": f"<p>Welcome</p>{MENU}{HEADLINE}{BODY}<h3>More</h3>{MENU}<p>Small print</p>",
-    "inner articles": f"<article>{HEADLINE}{BODY}<article>{LONG_NOISE}</article></article><article>{NOISE}</article>",
+    "inner articles": f"<article>{HEADLINE}{BODY}<article><header><h4>Ana</h4></header>{LONG_NOISE}</article>"
+    f"</article><article>{NOISE}</article>",
+    "misleading labels": f'<div class="ads-enabled"><div class="c3ad9f">{HEADLINE}<div class="x-ad4471">{BODY}',
     "table": f"<table><tr><td>{MENU}<td>{HEADLINE}{BODY}<td>{NOISE}</table>",
     "headline with a lead": f"<main><div class=a>{HEADLINE}<p>{BLOCKS[1]}</div><div class=b>"
     f"{''.join(f'<p>{block}' for block in BLOCKS[2:])}</div></main>{NOISE}",
