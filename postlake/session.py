@@ -1,16 +1,22 @@
 """Spark settings that the library is tuned for."""
 
+import warnings
+
 from pyspark.sql import SparkSession
 
+REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 SQL_DEFAULTS = {
     # A JSON object that repeats a key is still readable; the last value wins.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    REPEATED_JSON_KEYS: "true",
     # Split the partition of a hot join key early, and even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Payloads compress well and are costly to parse, so even a small shuffle should use every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A batch of long texts is held several times over, on both sides of a Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
     # Unlike the INT96 default, this type carries the statistics that let time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A day of post ids does not fit on the heap.
@@ -31,7 +37,7 @@ APPLICATION_DEFAULTS = {
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Give an existing session the SQL settings that its owner has not chosen."""
+    """Give an existing session the SQL settings that its owner has not chosen. Only one of them affects results."""
     cores = spark.sparkContext.defaultParallelism
     # Spark would list many small files with one task each, which takes longer than reading them.
     defaults = SQL_DEFAULTS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
@@ -40,6 +46,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    if spark.conf.get(REPEATED_JSON_KEYS).lower() != "true":
+        warnings.warn(f"{REPEATED_JSON_KEYS} is off, so JSON that repeats a key will count as malformed.", stacklevel=2)
     return spark
 
 
