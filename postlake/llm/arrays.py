@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Working arrays take some twenty times the bytes of the texts that they are made from.
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 2 << 20
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
@@ -74,7 +74,10 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch into runs of whole texts that hold about ``SLICE_BYTES`` each."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     _, firsts = np.unique(starts // SLICE_BYTES, return_index=True)
-    return (slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(texts)]))
+    for bounds in pairwise([*firsts.tolist(), len(texts)]):
+        yield slice(*bounds)
+        # Arrow would keep what the slice has freed, where NumPy cannot use it.
+        pa.default_memory_pool().release_unused()
 
 
 def map_slices(column: Column, prepare: Callable[[], ArrayFunction], result_type: str) -> Column:
