@@ -1,6 +1,6 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-1. Each set is reduced to its *prefix*, the rarest shingles, of which similar sets must share a fixed number.
+1. Each set is reduced to its *prefix*, the rarest shingles, of which similar sets must share a known number.
 2. A Bloom filter removes the prefix shingles that occur only once, and equal sets become one node.
 3. A size-aware overlap join on the prefixes yields blocks of candidates (``overlap_join``).
 4. Only the candidates are shingled again, and compared whole (``block_compare``).
@@ -24,7 +24,7 @@ from postlake.llm.arrays import Ragged, map_slices
 from postlake.llm.bloom import BloomFilter, member_filter, repeat_filter
 from postlake.llm.frames import packed_row, whole_text
 from postlake.llm.overlap_join import candidate_blocks
-from postlake.llm.shingles import frequency_sketch, prefixes, set_digests, shingle_sets
+from postlake.llm.shingles import frequency_sketch, prefixes, set_digests, shingle_sets, slack_share
 from postlake.operators.components import connected_components
 from postlake.operators.groups import first_per_key
 from postlake.operators.joins import lookup
@@ -63,7 +63,7 @@ def jaccard_components(
     summary = map_slices(F.col("text"), lambda: summarize, "struct<size:bigint, digest:binary, prefix:binary>")
     summaries = stage(texts.select("doc_id", summary.alias("set")).select("doc_id", "set.*"))
 
-    nodes = stage(_nodes(summaries.where("doc_id IS NOT NULL AND size > 0"), overlap))
+    nodes = stage(_nodes(summaries.where("doc_id IS NOT NULL AND size > 0"), ratio, overlap))
     blocks = candidate_blocks(nodes.where(F.size("elements") >= overlap), overlap, ratio, boundary)
     members = stage(blocks.join(nodes.select("node", "size"), "node"))
     compare = block_compare.counted_links if count_links else block_compare.spanning_links
@@ -100,17 +100,20 @@ def _summaries(width: int, sketch: Broadcast, threshold: Fraction, overlap: int,
     return pa.StructArray.from_arrays(parts, ["size", "digest", "prefix"])
 
 
-def _nodes(summaries: DataFrame, overlap: int) -> DataFrame:
-    """One row per distinct set that has copies or may have a partner, with the ``elements`` of its prefix that repeat."""
+def _nodes(summaries: DataFrame, threshold: Fraction, overlap: int) -> DataFrame:
+    """One row per distinct set that has copies or may have a partner, with its prefix ``elements`` that repeat.
+
+    Its ``slack`` is that of the smallest set that it could be similar to.
+    """
     repeats = repeat_filter(summaries.select("prefix"), _prefix_hashes)
     elements = map_slices(F.col("prefix"), lambda: partial(_repeated_elements, repeats), "array<bigint>")
-    shared = summaries.withColumn("elements", elements).where(F.size("elements") >= F.least("size", F.lit(overlap)))
-    return shared.groupBy("digest").agg(
-        F.min("doc_id").alias("node"),
-        F.count("*").alias("copies"),
-        F.first("size").alias("size"),
-        F.first("elements").alias("elements"),
+    share = threshold * slack_share(threshold)
+    slack = F.expr(f"size * {share.numerator} div {share.denominator}")
+    shared = summaries.withColumn("elements", elements).where(F.size("elements") >= F.least("size", overlap + slack))
+    nodes = shared.groupBy("digest", "size").agg(
+        F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("elements").alias("elements")
     )
+    return nodes.withColumn("slack", slack)
 
 
 def _prefix_hashes(batch: pa.RecordBatch) -> list[np.ndarray]:

@@ -6,6 +6,7 @@ other set. The boundary is the size at which the two estimated costs add up to t
 
 Only light lists are turned into pairs. The members of a heavy one are passed on together as a *block*,
 named by its least member, so the many lists of one crowd of near copies collapse into a few blocks.
+A set that is in only a few heavy lists stays out of them, because its light ones must find its partners.
 """
 
 import math
@@ -20,38 +21,42 @@ from postlake.storage.workspace import stage
 
 LIGHT_LIST = 16
 
-# A subset is a row that is shuffled and grouped; a step along a list is a comparison in memory.
-_SUBSET_COST = 8
+# Costs are counted in steps along a list. A scanned entry is shuffled once, and a subset twice.
+_SHUFFLE_COST = 8
 _SIZE_CLASSES_PER_DOUBLING = 4
 
 
 def candidate_blocks(sets: DataFrame, overlap: int, min_size_ratio: Fraction, boundary: int | None = None) -> DataFrame:
     """Rows of ``block`` and ``node`` such that every two candidates share a block.
 
-    ``sets`` has a ``node``, its ``size``, and ``elements``, the array that is compared. Two sets are candidates
-    if they share ``overlap`` elements and their sizes are within ``min_size_ratio``. Sets of at least
-    ``boundary`` in size are large; any boundary finds every candidate.
+    ``sets`` has a ``node``, its ``size``, its ``slack`` and ``elements``, the array that is compared. Two sets are
+    candidates if their sizes are within ``min_size_ratio`` and they share ``overlap`` elements more than either's
+    slack. Sets of at least ``boundary`` in size are large; any boundary finds every candidate.
     """
-    postings = stage(_with_list_sizes(sets.select(F.explode("elements").alias("key"), "node", "size")))
+    postings = stage(_with_list_sizes(sets.select(F.explode("elements").alias("key"), "node", "size", "slack")))
     if boundary is None:
         boundary = cheapest_boundary(sets, postings, overlap)
     # Large sets must also find the small ones that are near enough in size.
-    scanned = postings.where(F.col("size") >= math.ceil(boundary * min_size_ratio)).withColumn("shared", F.lit(1))
-    enumerated = _with_list_sizes(_subsets(sets.where(F.col("size") < boundary), overlap))
-    entries = scanned.withColumn("seeks", F.col("size") >= boundary).unionByName(
-        stage(enumerated).withColumns({"shared": F.lit(overlap), "seeks": F.lit(True)})
+    scanned = postings.where(F.col("size") >= math.ceil(boundary * min_size_ratio))
+    scanned = scanned.withColumns({"shared": F.lit(1), "seeks": F.col("size") >= boundary})
+    enumerated = stage(_with_list_sizes(_subsets(sets.where(F.col("size") < boundary), overlap)))
+    enumerated = enumerated.withColumns({"shared": F.lit(overlap), "seeks": F.lit(True), "slack": F.lit(0)})
+    entries, is_light = scanned.unionByName(enumerated), F.col("members") <= LIGHT_LIST
+
+    heavy = entries.where(~is_light).groupBy("node").agg(
+        F.collect_set("block").alias("blocks"), F.expr("count(*) > min(slack) AS needed")
     )
-    heavy = entries.where(F.col("members") > LIGHT_LIST).select("block", "node")
-    pairs = _pairs(entries.where(F.col("members") <= LIGHT_LIST), overlap, min_size_ratio)
-    return heavy.unionByName(pairs.selectExpr("block", "explode(array(a, b)) AS node")).distinct()
+    in_blocks = heavy.where("needed").selectExpr("explode(blocks) AS block", "node")
+    pairs = _pairs(entries.where(is_light), overlap, min_size_ratio)
+    return in_blocks.unionByName(pairs.selectExpr("block", "explode(array(a, b)) AS node")).distinct()
 
 
 def cheapest_boundary(sets: DataFrame, postings: DataFrame, overlap: int) -> int:
     """Weigh, per class of sizes, the subsets that its sets have against the list entries that they would scan."""
     size_class = F.floor(F.log2("size") * _SIZE_CLASSES_PER_DOUBLING).alias("size_class")
     subsets = math.prod((F.size("elements") - taken) / (taken + 1) for taken in range(overlap))
-    as_small = sets.select(size_class, "size", (_SUBSET_COST * subsets).alias("extra_cost"))
-    as_large = postings.select(size_class, "size", -F.least("members", F.lit(LIGHT_LIST)).cast("double"))
+    as_small = sets.select(size_class, "size", (2 * _SHUFFLE_COST * subsets).alias("extra_cost"))
+    as_large = postings.select(size_class, "size", -(_SHUFFLE_COST + F.least("members", F.lit(LIGHT_LIST))))
     by_class = as_small.union(as_large).groupBy("size_class").agg(F.max("size"), F.sum("extra_cost"))
     classes = sorted(by_class.drop("size_class").collect())
     costs = accumulate((extra_cost for _, extra_cost in classes), initial=0)

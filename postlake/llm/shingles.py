@@ -83,16 +83,21 @@ def _count_shingles(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             yield pa.record_batch({"part": [part], "counts": [pa.compress(counters.data, "zstd", asbytes=True)]})
 
 
+def slack_share(threshold: Fraction) -> Fraction:
+    """The share of a set by which its prefix is longer than it has to be."""
+    return min(threshold, 1 - threshold) / 4
+
+
 def prefixes(sets: Ragged, levels: np.ndarray, threshold: Fraction, overlap: int) -> Ragged:
-    """So many of the rarest shingles of each set that two similar sets share ``overlap`` of them.
+    """So many of each set's rarest shingles that two similar sets share ``overlap`` plus the smaller one's slack.
 
     A set of size n has at most n - ceil(threshold * n) shingles that a similar set lacks. In any order that
     all sets follow, their first common shingles therefore come within that many more places. The order here
     is by the sketch and then by hash; a poor sketch costs time but no pair.
     """
     sizes = sets.lengths()
-    lacking = sizes * (1 - threshold).numerator // (1 - threshold).denominator
-    lengths = np.minimum(sizes, lacking + overlap)
+    lacking, slack = (sizes * share.numerator // share.denominator for share in (1 - threshold, slack_share(threshold)))
+    lengths = np.minimum(sizes, lacking + overlap + slack)
     ranked = levels.take(_counter(sets.values)).astype(np.int64) << 32 | np.arange(len(sets.values))
     chosen = [np.sort(row)[:length] for row, length in zip(Ragged(ranked, sets.offsets).rows(), lengths.tolist())]
     return Ragged(sets.values.take(np.concatenate(chosen) & 0xFFFFFFFF), offsets_of(lengths))

@@ -97,14 +97,16 @@ def test_an_empty_table_has_no_components(spark):
     assert drop_near_copies(documents(spark, [])).isEmpty()
 
 
-def test_a_crowd_yields_one_block_and_no_pairs(spark):
-    crowd = spark.range(20_000).selectExpr("id AS node", "50L AS size", "array(1L, 2L, 3L, 4L) AS elements")
-    assert tuples(candidate_blocks(crowd, 2, Fraction(9, 10)).groupBy("block").count()) == [(0, 20_000)]
+@pytest.mark.parametrize(("slack", "blocks"), [(2, [(0, 20_000)]), (4, [])])
+def test_a_crowd_yields_one_block_unless_its_slack_covers_what_it_shares(spark, slack, blocks):
+    elements = "array(1L, 2L, 3L, 4L) AS elements"
+    crowd = spark.range(20_000).selectExpr("id AS node", "50L AS size", f"{slack} AS slack", elements)
+    assert tuples(candidate_blocks(crowd, 2, Fraction(9, 10), boundary=0).groupBy("block").count()) == blocks
 
 
 def test_the_boundary_falls_where_subsets_start_to_cost_more_than_scans(spark):
     fields = {"size": "bigint", "elements": "array<bigint>"}
-    sets = small_table(spark, [(size, list(range(size // 10))) for size in (20, 40, 80, 1000)], fields)
+    sets = small_table(spark, [(size, list(range(size // 10))) for size in (20, 30, 80, 1000)], fields)
     postings = sets.select("size", F.explode("elements"))
-    assert cheapest_boundary(sets, postings.withColumn("members", F.lit(2)), 2) == 0
-    assert cheapest_boundary(sets, postings.withColumn("members", F.lit(16)), 2) == 41
+    assert cheapest_boundary(sets, postings.withColumn("members", F.lit(2)), 2) == 21
+    assert cheapest_boundary(sets, postings.withColumn("members", F.lit(16)), 2) == 31
