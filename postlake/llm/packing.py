@@ -28,7 +28,7 @@ _WINDOW = pa.schema(
     {"sequence_id": pa.int64(), "n_tokens": pa.int64(), "token_ids": pa.binary(), "pieces": pa.list_(_PIECE)}
 )
 _PARTITION_SHIFT = 32
-_PARTITIONS_PER_MERGE = 32
+_PARTITIONS_PER_MERGE = 4
 _WINDOWS_PER_BATCH = 256
 
 _room = attrgetter("room")
