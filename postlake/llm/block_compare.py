@@ -13,25 +13,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.llm.arrays import Ragged
+from postlake.operators.groups import first_per_key
 from postlake.operators.joins import lookup
 from postlake.storage.workspace import stage
 
 CHUNK_MEMBERS = 512
 _CHUNK_SHINGLES = 1 << 18
 _COLUMNS_PER_PRODUCT = 2048
+_MEMBER = ["block", "node", "digest", "size", "copies"]
 _OUTCOME = "block bigint, node bigint, root bigint, settled boolean, n_links bigint"
 
 
-def spanning_links(members: DataFrame, sets: DataFrame, threshold: Fraction, chunk_members: int) -> DataFrame:
+def place_members(members: DataFrame, chunk_members: int) -> DataFrame:
+    """Deal each ``block`` into chunks. A member is a ``node`` with its set's ``digest``, ``size`` and ``copies``."""
+    return stage(_in_chunks(members.withColumn("settled", F.lit(False)), chunk_members))
+
+
+def spanning_links(placed: DataFrame, sets: DataFrame, threshold: Fraction, chunk_members: int) -> DataFrame:
     """Rows of ``node`` and ``root`` that connect exactly what the similar pairs of all blocks connect.
 
-    ``members`` has ``block``, ``node`` and ``size``; ``sets`` has ``node``, ``copies`` and ``shingles``. Everyone is
-    first compared with the first chunk of the block. That connects most of a crowd to its hub, and those
-    need no comparing with each other. The strays that remain are then compared with everyone.
+    ``sets`` holds the ``shingles`` of each ``node`` and ``digest``. Everyone is first compared with the first
+    chunk of the block. That connects most of a crowd to its hub, and those need no comparing with each other.
+    The strays that remain are then compared with everyone.
     """
-    placed = stage(_in_chunks(members.withColumn("settled", F.lit(False)), chunk_members))
     first_pass = stage(_compare(placed.withColumn("open_chunks", F.lit(1)), sets, threshold))
-    crowded = placed.where("chunks > 2").select("block", "node", "size")
+    crowded = placed.where("chunks > 2").select(*_MEMBER)
     if crowded.isEmpty():
         return first_pass.select("node", "root")
     settled = first_pass.groupBy("block", "node").agg(F.bool_or("settled").alias("settled"))
@@ -39,9 +45,8 @@ def spanning_links(members: DataFrame, sets: DataFrame, threshold: Fraction, chu
     return first_pass.unionByName(second_pass).select("node", "root")
 
 
-def counted_links(members: DataFrame, sets: DataFrame, threshold: Fraction, chunk_members: int) -> DataFrame:
+def counted_links(placed: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Like ``spanning_links``, with ``n_links`` that add up to the copies of all the sets similar to a node."""
-    placed = _in_chunks(members.withColumn("settled", F.lit(False)), chunk_members)
     return stage(_compare(placed, sets, threshold).select("node", "root", "n_links"))
 
 
@@ -53,9 +58,7 @@ def _in_chunks(members: DataFrame, chunk_members: int) -> DataFrame:
         F.expr(f"ceil(sum(if(settled, {load}, 0))) AS settled_chunks"),
     )
     return lookup(members, blocks, ["block"]).selectExpr(
-        "block",
-        "node",
-        "size",
+        *_MEMBER,
         "if(settled, open_chunks + pmod(xxhash64(node), settled_chunks), pmod(xxhash64(node), open_chunks)) AS chunk",
         "open_chunks",
         "open_chunks + settled_chunks AS chunks",
@@ -65,9 +68,13 @@ def _in_chunks(members: DataFrame, chunk_members: int) -> DataFrame:
 def _compare(placed: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Compare every open chunk with every chunk of its block."""
     place = F.struct("block", "chunk", F.expr("if(chunk < open_chunks, chunks, open_chunks) AS partners"))
-    places = placed.where("open_chunks > 0").groupBy("node").agg(F.collect_set(place).alias("places"))
+    key = ["node", "digest"]
+    places = placed.where("open_chunks > 0").groupBy(*key).agg(
+        F.max("copies").alias("copies"), F.collect_set(place).alias("places")
+    )
     tiles = (
-        sets.join(places, "node")
+        first_per_key(sets, key, key)
+        .join(places, key)
         .selectExpr("node", "copies", "shingles", "places.block AS blocks", "inline(places)")
         .selectExpr("*", "explode(sequence(0, partners - 1)) AS partner")
         .selectExpr("* EXCEPT (partner, partners)", "least(chunk, partner) AS low", "greatest(chunk, partner) AS high")

@@ -19,8 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.llm import block_compare
 from postlake.llm.arrays import Ragged, map_slices
+from postlake.llm.block_compare import CHUNK_MEMBERS, counted_links, place_members, spanning_links
 from postlake.llm.bloom import BloomFilter, member_filter, repeat_filter
 from postlake.llm.frames import packed_row, whole_text
 from postlake.llm.overlap_join import candidate_blocks
@@ -39,7 +39,7 @@ def jaccard_components(
     threshold: float = 0.8,
     count_links: bool = False,
     boundary: int | None = None,
-    chunk_members: int = block_compare.CHUNK_MEMBERS,
+    chunk_members: int = CHUNK_MEMBERS,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that it reaches through links.
 
@@ -65,9 +65,9 @@ def jaccard_components(
 
     nodes = stage(_nodes(summaries.where("doc_id IS NOT NULL AND size > 0"), ratio, overlap))
     blocks = candidate_blocks(nodes.where(F.size("elements") >= overlap), overlap, ratio, boundary)
-    members = stage(blocks.join(nodes.select("node", "size"), "node"))
-    compare = block_compare.counted_links if count_links else block_compare.spanning_links
-    links = compare(members, _whole_sets(texts, nodes, members, width), ratio, chunk_members)
+    placed = place_members(stage(blocks.join(nodes.drop("elements"), "node")), chunk_members)
+    sets = _whole_sets(texts, placed, width)
+    links = counted_links(placed, sets, ratio) if count_links else spanning_links(placed, sets, ratio, chunk_members)
 
     components = connected_components(links.selectExpr("node AS src", "root AS dst"), [])
     classes = nodes.select("node", "digest", "copies").join(components, "node", "left")
@@ -125,7 +125,7 @@ def _repeated_elements(repeats: BloomFilter, packed: pa.Array) -> pa.Array:
     return prefix.where(repeats.holds(prefix.values)).to_lists()
 
 
-def _whole_sets(texts: DataFrame, nodes: DataFrame, members: DataFrame, width: int) -> DataFrame:
+def _whole_sets(texts: DataFrame, members: DataFrame, width: int) -> DataFrame:
     """Shingling the few candidates again is cheaper than storing the shingles of all documents."""
 
     def reshingle(candidates: pa.Array) -> pa.Array:
@@ -134,6 +134,4 @@ def _whole_sets(texts: DataFrame, nodes: DataFrame, members: DataFrame, width: i
 
     wanted = texts.where(member_filter(members.select(F.xxhash64("node"))).might_hold(F.xxhash64("doc_id")))
     whole = map_slices(F.col("text"), lambda: reshingle, "struct<digest:binary, shingles:binary>")
-    sets = wanted.select(F.col("doc_id").alias("node"), whole.alias("set")).select("node", "set.*")
-    keys = ["node", "digest"]
-    return stage(first_per_key(sets, keys, keys).join(nodes.select(*keys, "copies"), keys).drop("digest"))
+    return stage(wanted.select(F.col("doc_id").alias("node"), whole.alias("set")).select("node", "set.*"))
