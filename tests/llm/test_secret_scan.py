@@ -50,6 +50,12 @@ def test_the_quick_search_sets_no_secret_aside(spark):
     assert dict(tuples(found, "text", F.size("secrets"))) == {text: len(spans) for text, spans in CASES.items()}
 
 
+def test_every_slice_of_a_large_batch_is_scanned_as_it_is(spark):
+    text = f"concat(repeat('é ', 2000 + id), '{ACCESS_ID}') AS text"
+    found = find_secrets(spark.range(0, 800, 1, 1).selectExpr("id", text))
+    assert found.where("secrets.start = array(4000 + 2 * id)").count() == 800
+
+
 @pytest.mark.parametrize("unit", ["a=", "key:", 'a="', "a = a + a\n", 'key += "x"\n', "<a>", "://a:", "a.", "k=${"])
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
