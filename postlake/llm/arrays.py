@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Working arrays take some twenty times the bytes of the texts that they are made from.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 3 << 19
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
@@ -71,12 +71,16 @@ def to_objects(array: pa.Array) -> np.ndarray:
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts that hold about ``SLICE_BYTES`` each."""
+    """Cut a batch into runs of whole texts that hold about ``SLICE_BYTES`` each.
+
+    The worker's Arrow is put on NumPy's allocator, so each can reuse what the other frees, and what a slice
+    leaves unused goes back to the system.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     _, firsts = np.unique(starts // SLICE_BYTES, return_index=True)
     for bounds in pairwise([*firsts.tolist(), len(texts)]):
         yield slice(*bounds)
-        # Arrow would keep what the slice has freed, where NumPy cannot use it.
         pa.default_memory_pool().release_unused()
 
 
