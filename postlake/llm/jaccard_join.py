@@ -10,6 +10,7 @@ No step loses a pair, and no text is shuffled. Shingles are told apart by 64-bit
 """
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -19,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.llm.arrays import Ragged, map_slices
+from postlake.llm.arrays import Ragged, map_slices, slices
 from postlake.llm.block_compare import CHUNK_MEMBERS, counted_links, place_members, spanning_links
 from postlake.llm.bloom import BloomFilter, member_filter, repeat_filter
 from postlake.llm.frames import packed_row, whole_text
@@ -126,12 +127,19 @@ def _repeated_elements(repeats: BloomFilter, packed: pa.Array) -> pa.Array:
 
 
 def _whole_sets(texts: DataFrame, members: DataFrame, width: int) -> DataFrame:
-    """Shingling the few candidates again is cheaper than storing the shingles of all documents."""
+    """Shingling the few candidates again is cheaper than storing the shingles of all documents.
 
-    def reshingle(candidates: pa.Array) -> pa.Array:
-        sets = shingle_sets(candidates, width)
-        return pa.StructArray.from_arrays([set_digests(sets), sets.to_binary()], ["digest", "shingles"])
-
-    wanted = texts.where(member_filter(members.select(F.xxhash64("node"))).might_hold(F.xxhash64("doc_id")))
-    whole = map_slices(F.col("text"), lambda: reshingle, "struct<digest:binary, shingles:binary>")
-    return stage(wanted.select(F.col("doc_id").alias("node"), whole.alias("set")).select("node", "set.*"))
+    One function both picks and shingles them, because two would each take a Python worker per task.
+    """
+    wanted = member_filter(members.select(F.xxhash64("node")))
+
+    def reshingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            candidates = batch.filter(wanted.holds(batch["id_hash"].to_numpy()))
+            for part in slices(candidates["text"]):
+                sets = shingle_sets(candidates["text"][part], width)
+                columns = [candidates["doc_id"][part], set_digests(sets), sets.to_binary()]
+                yield pa.record_batch(columns, ["node", "digest", "shingles"])
+
+    hashed = texts.withColumn("id_hash", F.xxhash64("doc_id"))
+    return stage(hashed.mapInArrow(reshingle, "node bigint, digest binary, shingles binary"))
