@@ -1,64 +1,82 @@
-"""Finding the literals that source code and configuration give to sensitive names.
+"""Reading source code and configuration as pairs of a name and a constant.
 
-One lexer covers the assignments of the usual languages and of JSON, YAML, TOML, INI, shell, XML and
-connection strings. Constants are followed through other names, concatenation and interpolation, so a
-literal is judged by every name that it reaches, together with the literals that it is joined to.
+One lexer covers the assignments, setters and defaults of the usual languages, and the entries of JSON, YAML,
+TOML, INI, XML, shell, container files, command lines and connection strings. Constants are followed through
+other names, concatenation and interpolation. The text need not be valid in any of these, or be code at all.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from typing import NamedTuple
-
-# How strongly a word of a name says that its value is secret.
-_SENSITIVE_WORDS = {
-    "password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 1.0, "secret": 1.0, "credential": 1.0,
-    "token": 0.9, "pass": 0.8, "authorization": 0.8, "bearer": 0.8, "auth": 0.7, "key": 0.55,
-}
-# Words that make the ``key`` after them a secret one.
-_KEY_KINDS = ("api", "access", "account", "app", "client", "encryption", "master", "private", "signing", "ssh")
-# A name that ends in one of these tells something about a secret without holding it.
-_DESCRIPTIVE_WORDS = frozenset(
-    "count dir endpoint env error expiry field file format header hint id label length limit message method mode "
-    "name path pattern policy prefix prompt provider size timeout ttl type uri url user username".split()
-)
+
 _PLACEHOLDER = re.compile(
     r"(?:change|replace)[_-]?me|placeholder|redacted|required|optional|undefined|default|example|string"
     r"|your[\w-]*|x+|\W+|<.*>|\[.*\]|%\(?\w+\)?[%s]",
     re.IGNORECASE,
 )
-_MIN_SECRET_CHARS = 6
+_SPACE_AFTER_WORD = re.compile(r"\S ")
 _CHARACTER_CLASSES = [re.compile(pattern) for pattern in (r"[a-z]", r"(?<=.)[A-Z]", r"[0-9]", r"[^\w\s.,-]")]
 
-# No text without one of these can hold a sensitive name or a password in an address.
-TRIGGER = "|".join([*_SENSITIVE_WORDS, r"://[^\s/@]*@"])
-
 _NAME = r"[A-Za-z_][\w.-]*+"
+_NAME_START = r"(?<![\w.-])"
+_GAP = r"[ \t]*+"
+
+# Each form ends where its value begins, and its last group tells which form it is.
 _TARGET = re.compile(
-    rf"""(?<![\w.-]) -{{0,2}} (?P<name>{_NAME}) ["']? \]?
-        (?: :[ \t]*+ &?(?:[Ss]tr(?:ing)?|bytes|Final(?:\[\w+\])?) (?=[ \t]*+=) | [ ]string (?=[ \t]*+=) )?
-        (?P<operator> [ \t]*+ (?: := | => | [+.]= | =(?!=) | :(?![/:]) ) [ \t]*+ )
-    | < (?P<element>{_NAME}) > (?P<content>[^<>\n]++) (?=</)
-    | :// [^\s/:@]*+ : (?P<login>[^\s/@]++) @""",
-    re.VERBOSE | re.ASCII,
+    rf"""
+    # user, pwd = ...
+      ^ {_GAP} (?P<several> \w++ (?: , {_GAP} \w++ )++ ) [ ] :?= [ ]
+    # name: DB_PWD, value: ...
+    | (?: < | {_NAME_START} ) (?i:name|key) ["']? {_GAP} [:=>] {_GAP} ["']? (?P<entry>[^\s"'<>,:=]++) ["']?
+        (?:</\w++>)? [\s,]*+ ["'<]? (?i:value) ["']? {_GAP} [:=>] {_GAP}
+    # ENV DB_PWD ...
+    | ^ {_GAP} (?:ENV|setenv) [ \t]++ (?P<variable>{_NAME}) [ \t]++ (?!=)
+    # --password ..., and macros
+    | (?: {_NAME_START} -- | \#define [ \t]++ ) (?P<option>{_NAME}) [ \t]++ (?![-=:])
+    # put("db.password", ...
+    | (?<!\w) (?i:add|config|define|env|fetch|get|header|option|put|set|with) \w*+
+        \( \s*+ ["'] (?P<argument>{_NAME}) ["'] , \s*+
+    # setPassword(...
+    | (?<!\w) (?:[Ss]et|[Ww]ith) (?P<setter>[A-Z_]\w*+) \( \s*+
+    # pwd = ..., with or without quotes, brackets and a type
+    | {_NAME_START} [-.]{{0,2}} (?P<name>{_NAME}) ["']? (?: \[\d*+\] | \] )?
+        (?: : {_GAP} &?(?:[Ss]tr(?:ing)?|bytes|Final(?:\[\w+\])?) (?={_GAP}=) | [ ]string (?={_GAP}=) )?
+        (?P<operator> {_GAP} (?: := | => | [+.?]= | =(?!=) | :(?![/:]) ) {_GAP} )
+    # <pwd>...</pwd>
+    | < (?P<element>{_NAME}) > (?= (?P<content>[^<>\n]++) </ )
+    # scheme://user:...@host
+    | :// [^\s/:@]*+ : (?P<login>[^\s/@]++) @
+    """,
+    re.VERBOSE | re.ASCII | re.MULTILINE,
+)
+_OR_ELSE = rf"{_GAP} (?: or\b | \|\| | \?\? | \?: ) \s*+"
+# What may stand before the value: a lookup whose default it is, an HTTP scheme, or a line break.
+_LEAD_IN = re.compile(
+    rf"""(?=[\w.]*?(?i:get|env|fetch)) {_NAME}
+        (?: \( ["']{_NAME}["'] , \s*+ (?:default=)? | (?: [(\[] ["']{_NAME}["'] [)\]] )? {_OR_ELSE} )
+    | \$\{{ {_NAME} :[-=]?
+    | (?:Basic|Bearer|Token) [ ]
+    | \\? \r? \n [ \t]++ (?= ["'][^"'\n]++["'] (?!:) )
+    |""",
+    re.VERBOSE,
 )
 _TERM = re.compile(
-    rf"""(?:\(\s*+)? [bfru@]{{0,2}} (?P<quote>\"\"\"|'''|["'`]) (?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+) (?P=quote)
+    rf"""(?:\(\s*+)? [bfru@]{{0,2}} (?P<quote> (?P<multiline> "{{3}} | '{{3}} ) | ["'`] )
+        (?P<quoted> (?: \\. | (?!(?P=quote)) (?(multiline) [\s\S] | [^\\\n] ) )*+ ) (?P=quote)
     | \$\{{? (?P<variable>{_NAME}) \}}?
     | (?P<bare>[^\s"'`=:,;&<>()\[\]{{}}]++ ={{0,2}}+) (?![(\[\w])""",
     re.VERBOSE,
 )
 _JOINER = re.compile(r"[ \t]*+(?:\+|\.\.?|\|\|)\s*+|[ \t]*+(?=[\"'])|(?=\$)")
 _INTERPOLATION = re.compile(rf"[$#]?\{{\{{? ?({_NAME}) ?\}}\}}?|\$([A-Za-z_]\w*)")
-_NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+_COMMA = re.compile(rf",{_GAP}")
+_BLOCK_START = re.compile(r"[|>][+-]?\r?\n(?P<indent> ++)")
+_BLOCK = re.compile(r"(?P<indent> ++)(?P<lines>[^\r\n]*+(?:\r?\n(?P=indent)[^\r\n]*+)*+)")
 
-
-class Finding(NamedTuple):
-    kind: str
-    start: int
-    end: int
-    name: str | None = None
-    score: float = 1.0
+# The words that are literals without quotes. Mostly, one that has no digits or signs is a variable or prose.
+_NO_WORD = re.compile(r"(?!)")
+_MIXED_WORD = re.compile(r"(?!(?:[^\W\d]|[.-])++[!?]*+\Z)")
+_ANY_WORD = re.compile("")
 
 
 @dataclass(eq=False)
@@ -76,7 +94,7 @@ class Constant:
         if literal and not _PLACEHOLDER.fullmatch(literal):
             self.literals.append((start, end))
             classes = sum(1 << index for index, chars in enumerate(_CHARACTER_CLASSES) if chars.search(literal))
-            self._grow(len(literal), literal.count(" "), classes)
+            self._grow(len(literal), len(_SPACE_AFTER_WORD.findall(literal)), classes)
 
     def add_part(self, part: "Constant | None") -> None:
         if part:
@@ -87,81 +105,95 @@ class Constant:
         self.chars, self.spaces = min(self.chars + chars, 1 << 30), min(self.spaces + spaces, 1 << 30)
         self.classes |= classes
 
-    def plausibility(self) -> float:
-        """From 0 to 1: long values of mixed characters look like secrets, and sentences do not."""
-        if self.chars < _MIN_SECRET_CHARS:
-            return 0.0
-        score = min(1.0, 0.4 + 0.15 * self.classes.bit_count() + 0.2 * (self.chars >= 16))
-        return score * 0.45 if self.spaces > 1 else score
-
-
-def sensitivity(name: str) -> float:
-    """From 0 to 1: how surely a name in any spelling, such as ``db.adminPassword``, stands for a secret."""
-    words = [word.lower() for word in _NAME_WORDS.findall(name)]
-    if not words or words[-1] in _DESCRIPTIVE_WORDS:
-        return 0.0
-    joined = "".join(words)
-    if joined.endswith(("password", "secret")) or any(f"{kind}key" in joined for kind in _KEY_KINDS):
-        return 1.0
-    return max(_SENSITIVE_WORDS.get(word) or _SENSITIVE_WORDS.get(word.removesuffix("s"), 0.0) for word in words)
-
-
-def assignments(text: str) -> Iterator[tuple[str, Constant]]:
-    """Each assigned name with its value, in reading order. A later assignment replaces an earlier one."""
-    known: dict[str, Constant] = {}
-    for target in _TARGET.finditer(text):
-        name, value = target["name"] or target["element"] or "password", Constant()
-        if target["name"]:
-            if target["operator"].strip() in ("+=", ".="):
-                value.add_part(known.get(name))
-            _read_expression(text, target, known, value)
-        else:
-            _read_string(text, *target.span(target.lastgroup), known, value)
-        known[name] = value
-        yield name, value
-
-
-def _read_expression(text: str, target: re.Match, known: dict[str, Constant], value: Constant) -> None:
-    position = target.end()
-    while term := _TERM.match(text, position):
-        if term["quote"]:
-            _read_string(text, *term.span("quoted"), known, value)
-        elif term["variable"]:
-            value.add_part(known.get(term["variable"]))
-        elif all(map(known.get, names := term["bare"].split("+"))):
-            for name in names:
-                value.add_part(known[name])
-        elif position == target.end() and _is_unquoted_literal(term["bare"], target):
-            value.add_literal(text, term.start(), term.start() + len(term["bare"].rstrip(".")))
-            return
-        if not (joiner := _JOINER.match(text, term.end())):
-            return
-        position = joiner.end()
-
-
-def _is_unquoted_literal(word: str, target: re.Match) -> bool:
-    """Outside ``NAME=value`` lines, a bare word without digits or signs is a variable or prose."""
-    return (target["operator"] == "=" and target["name"].isupper()) or not re.fullmatch(r"(?:[^\W\d]|[.-])+[!?]*", word)
-
-
-def _read_string(text: str, start: int, end: int, known: dict[str, Constant], value: Constant) -> None:
-    for slot in _INTERPOLATION.finditer(text, start, end):
-        if slot[1] or slot[2] in known or slot.span() == (start, end):
-            value.add_literal(text, start, slot.start())
-            value.add_part(known.get(slot[1] or slot[2]))
-            start = slot.end()
-    value.add_literal(text, start, end)
-
-
-def sensitive_literals(text: str, min_score: float) -> Iterator[Finding]:
-    """The literals of every value that scores at least ``min_score``: its own, and those ``propagated`` to it."""
-    reported: set[Constant] = set()
-    for name, value in assignments(text):
-        score = value.plausibility() and value.plausibility() * sensitivity(name)
-        pending = [value] if score and score >= min_score else []
-        while pending:
-            if (part := pending.pop()) not in reported:
-                reported.add(part)
-                pending += part.parts
-                kind = "literal" if part is value else "propagated"
-                yield from (Finding(kind, start, end, name, score) for start, end in part.literals)
+
+class Lexer:
+    """One pass over a text, which remembers the last value of each name."""
+
+    def __init__(self, text: str):
+        self._text = text
+        self._known: dict[str, Constant] = {}
+
+    def assignments(self) -> Iterator[tuple[str, Constant]]:
+        """Each assigned name with its value, in reading order. In ``a = b = value`` both names get it."""
+        chain, chain_end = [], None
+        for target in _TARGET.finditer(self._text):
+            pairs = self._pairs(target)
+            name, value = pairs[0]
+            if target.start() != chain_end or target["operator"] != " = ":
+                chain = []
+            if value.chars:
+                pairs += [(earlier, value) for earlier in chain]
+            elif target["operator"] == " = ":
+                chain.append(name)
+                chain_end = target.end()
+            self._known.update(pairs)
+            yield from pairs
+
+    def _pairs(self, target: re.Match) -> list[tuple[str, Constant]]:
+        form, start = target.lastgroup, target.end()
+        match form:
+            case "content" | "login":
+                return [(target["element"] or "password", self._string(*target.span(form), Constant()))]
+            case "several":
+                return self._unpacked(_COMMA.split(target[form]), start)
+            case "operator":
+                return [(target["name"], self._block(target) or self._assigned(target))]
+        unquoted = {"variable": _ANY_WORD, "entry": _MIXED_WORD, "option": _MIXED_WORD}.get(form, _NO_WORD)
+        value = Constant()
+        self._read_expression(start, unquoted, value)
+        return [(target[form], value)]
+
+    def _assigned(self, target: re.Match) -> Constant:
+        name, operator, value = target["name"], target["operator"], Constant()
+        if operator.strip() in ("+=", ".="):
+            value.add_part(self._known.get(name))
+        self._read_expression(target.end(), _ANY_WORD if operator == "=" and name.isupper() else _MIXED_WORD, value)
+        return value
+
+    def _unpacked(self, names: list[str], position: int) -> list[tuple[str, Constant]]:
+        """A single value goes to the last name, because the line is then a list of arguments."""
+        values = [Constant() for _ in names]
+        for value in values:
+            comma = _COMMA.match(self._text, self._read_expression(position, _NO_WORD, value))
+            if not comma:
+                break
+            position = comma.end()
+        return list(zip(names, reversed(values) if value is values[0] else values))
+
+    def _block(self, target: re.Match) -> Constant | None:
+        """The lines of a YAML block scalar, which are indented further than its name."""
+        text = self._text
+        opening = _BLOCK_START.match(text, target.end())
+        if not opening or len(opening["indent"]) < target.start() - text.rfind("\n", 0, target.start()):
+            return None
+        return self._string(*_BLOCK.match(text, opening.start("indent")).span("lines"), Constant())
+
+    def _read_expression(self, position: int, unquoted: re.Pattern, value: Constant) -> int:
+        """Add the joined terms at ``position`` to ``value``, and tell where they end."""
+        text, known = self._text, self._known
+        first = position = _LEAD_IN.match(text, position).end()
+        while term := _TERM.match(text, position):
+            if term["quote"]:
+                self._string(*term.span("quoted"), value)
+            elif term["variable"]:
+                value.add_part(known.get(term["variable"]))
+            elif all(map(known.get, names := term["bare"].split("+"))):
+                for name in names:
+                    value.add_part(known[name])
+            elif position == first and unquoted.match(term["bare"]):
+                value.add_literal(text, term.start(), term.start() + len(term["bare"].rstrip(".")))
+                return term.end()
+            if not (joiner := _JOINER.match(text, term.end())):
+                return term.end()
+            position = joiner.end()
+        return position
+
+    def _string(self, start: int, end: int, value: Constant) -> Constant:
+        """Add the literal parts of a string to ``value``, and the constants that are interpolated between them."""
+        for slot in _INTERPOLATION.finditer(self._text, start, end):
+            if slot[1] or slot[2] in self._known or slot.span() == (start, end):
+                value.add_literal(self._text, start, slot.start())
+                value.add_part(self._known.get(slot[1] or slot[2]))
+                start = slot.end()
+        value.add_literal(self._text, start, end)
+        return value

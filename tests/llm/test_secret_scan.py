@@ -13,6 +13,7 @@ from tests.helpers import stored_rows, tuples
 from tests.llm.corpora import documents, keeps_clashing_columns, prose, with_clashing_columns
 
 ACCESS_ID = "AKIA" + "MADEUP00" * 2
+ARMOURED = f"-----BEGIN MADE UP KEY-----{'madeUp42' * 20}-----END MADE UP KEY-----"
 
 CASES = {
     f"x{ACCESS_ID}y {ACCESS_ID[:-1]}": [("access", ACCESS_ID)],
@@ -37,6 +38,40 @@ CASES = {
     'v = "madeUp42"\ntitle = v\npwd = os.environ["PWD"]': [],
     'pwd_file = "/etc/app/pw1"\npwd = "changeme"\npwd = "${UNSET}"\npwd == "madeUp42"': [],
     'monkey = "madeUp42"\nsecret_note = "Please keep this to yourself"\nThe key: patience.': [],
+    'pwd = """made\nUp42"""\nnote = "madeUp43"': [("literal", "made\nUp42")],
+    "db:\n  private_key: |\n    made\n    Up42\n  host: madeUp43": [("literal", "made\n    Up42")],
+    f'ssh_key = "{ARMOURED}"': [("literal", ARMOURED)],
+    'v = "madeUp42"\nlogin.setPassword(v)': [("propagated", "madeUp42")],
+    'pwd, user = read(), "madeUp42"\nsetPassword(typed42)\nsetTitle("madeUp42")': [],
+    'fields = ("password", "madeUp42")\npwd = ask("Login", "madeUp42")': [],
+    'credentials:\n  "madeUp42": 1\nUse --password instead of --pwd --level=42': [],
+    '<add key="Greeting-Text-Number_1!" value="madeUp42"/>': [],
+}
+CASES |= {
+    form.replace("VALUE", "madeUp42"): [("literal", "madeUp42")]
+    for form in (
+        'login.setPassword("VALUE");',
+        'props.put("db.password", "VALUE")',
+        "define('DB_PASSWORD', 'VALUE');",
+        'accounts[0].pwd = "VALUE"',
+        'char pwd[16] = "VALUE";',
+        'user, pwd, port = "ana12345", "VALUE", 5432',
+        'connect(\n    host, pwd = "VALUE")',
+        'pwd = old = "VALUE"',
+        '"pwd":\n    "VALUE"',
+        'pwd = os.getenv("LOGIN", "VALUE")',
+        'pwd = os.environ.get("LOGIN") or "VALUE"',
+        'const pwd = process.env.LOGIN ?? "VALUE"',
+        "DB_PWD=${LOGIN:-VALUE}",
+        '<add key="ApiKey" value="VALUE"/>',
+        "<name>db.password</name>\n<value>VALUE</value>",
+        "<dsn>Server=db;Pwd=VALUE</dsn>",
+        "- name: DB_PASSWORD\n  value: VALUE",
+        '#define DB_PWD "VALUE"',
+        "FROM base\nENV DB_PWD VALUE",
+        "run: |\n  client --password VALUE --user ana12345",
+        "Authorization: Bearer VALUE",
+    )
 }
 
 
@@ -56,7 +91,11 @@ def test_every_slice_of_a_large_batch_is_scanned_as_it_is(spark):
     assert found.where("secrets.start = array(4000 + 2 * id)").count() == 800
 
 
-@pytest.mark.parametrize("unit", ["a=", "key:", 'a="', "a = a + a\n", 'key += "x"\n', "<a>", "://a:", "a.", "k=${"])
+@pytest.mark.parametrize(
+    "unit",
+    ["a=", "key:", 'a="', "a = a + a\n", 'key += "x"\n', "<a>", "://a:", "a.", "k=${"]
+    + ["b = ", "a, ", 'a="""\n', " key: |\n", "key: a ", "get", "setA(", "--a ", " ", "a=env.", "ENV "],
+)
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
     scan(f'a = "madeUp42"\n{unit * 40_000}\npwd = a', 0.5)
