@@ -6,6 +6,7 @@ by its tag, role, class or id. Broken pages are read as far as they go.
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -35,6 +36,14 @@ _FURNITURE_WORDS = frozenset(
 # The top of a page may have a headline too, but that is the name of the site.
 _PAGE_HEADER_WORDS = frozenset("banner header logo masthead navbar topbar".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
+# On these, a class such as ``header`` or ``comment`` names a part of the text, not of the page.
+_TEXT_HEADS = HEADINGS - {"h1"} | {"th", "thead", "tr"}
+_CODE = frozenset(["code", "pre"])
+# Furniture that says what it is only in words: the heading of a discussion, and the label of an advert.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+|no|reader|user) (?:comments?|responses|replies)|comments \(\d+\)|leave a (?:comment|reply)", re.IGNORECASE
+)
+_ADVERT_LABEL = re.compile("advert(?:isement)?|sponsored(?: content)?", re.IGNORECASE)
 _DESCRIPTIVE_CLASS = re.compile(r"(?:^|[-_])(?:has|with|no|is|tag|category)[-_]", re.IGNORECASE)
 _GENERATED_NAME = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]*+(?:[0-9]++[A-Za-z]|[0-9]{3})[A-Za-z0-9]*")
 _CLASS_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
@@ -49,8 +58,9 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Element:
     """``box`` is the nearest layout element around this one, or else the whole article that it is part of.
 
-    The text of ``furniture`` is dropped as it is read. That of an element set ``aside`` is dropped at the end,
-    unless the element ``holds_content``. Elements with the same ``style_path`` are laid out alike.
+    The text of ``furniture`` is dropped as it is read, and so is that of the ``masthead`` up to any article in it.
+    That of an element set ``aside`` is dropped at the end, unless the element ``holds_content`` or its ``anchor``
+    only spells out its heading. Elements with the same ``style_path`` are laid out alike.
     """
 
     tag: str
@@ -63,10 +73,14 @@ class Element:
     first_line: int = 0
     end_line: int = 1 << 62
     labelled: bool = False
+    anchor: str = ""
     furniture: bool = False
+    masthead: bool = False
     aside: bool = False
     holds_content: bool = False
     in_main: bool = False
+    in_code: bool = False
+    named_article: bool = False
 
     @property
     def text_box(self) -> "Element":
@@ -92,7 +106,19 @@ def page_lines(html: str) -> list[Line]:
     reader = _LineReader()
     reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
     reader.close()
-    return reader.content_lines()
+    return list(_without_announced_furniture(reader.content_lines()))
+
+
+def _without_announced_furniture(lines: list[Line]) -> Iterator[Line]:
+    """A discussion reaches from its heading to the end of the element around that, or to a headline."""
+    discussion_end = 0
+    for line in lines:
+        if line.block.tag == "h1":
+            discussion_end = 0
+        elif line.block.tag in HEADINGS and line is not lines[0] and _COMMENTS_HEADING.fullmatch(line.text):
+            discussion_end = max(discussion_end, line.block.parent.end_line)
+        if line.number >= discussion_end and not (line.block.tag == "div" and _ADVERT_LABEL.fullmatch(line.text)):
+            yield line
 
 
 class _LineReader(HTMLParser):
@@ -126,8 +152,14 @@ class _LineReader(HTMLParser):
         return self.parse_bogus_comment(i)
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].furniture:
-            self._lines[-1].append((data, self._open[-1]))
+        element = self._open[-1]
+        if element.furniture or element.masthead:
+            return
+        self._lines[-1].append((data, element))
+        if element.block.tag in HEADINGS:
+            for named in (element.block, element.block.parent):
+                if named.anchor and _words(named.anchor) == _words(data):
+                    named.aside = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -140,11 +172,18 @@ class _LineReader(HTMLParser):
         self._open.append(element)
         self._elements.append(element)
         self._open_tags[tag] += 1
-        if tag in ("main", "h1") and not element.furniture:
+        if element.furniture or element.masthead:
+            return
+        if tag in ("main", "h1"):
             while element and not element.holds_content:
                 element.holds_content, element = True, element.parent
         elif tag in HEADINGS and element.parent.tag == "header":
             element.parent.aside = False
+        elif tag == "a" and element.block.tag == "p" and self._is_inside_sentence():
+            element.aside = False
+
+    def _is_inside_sentence(self) -> bool:
+        return bool(self._lines[-1]) and self._lines[-1][-1][0].rstrip()[-1:].isalpha()
 
     def handle_endtag(self, tag: str) -> None:
         """An inline end tag cannot close the blocks that have started since, and a stray one does nothing."""
@@ -161,7 +200,9 @@ class _LineReader(HTMLParser):
     def _end_implied(self, tag: str) -> None:
         if tag != "br" and self._open[-1].block.tag == "p":
             self._close_from(self._open[-1].block.depth)
-        if tag in _SELF_ENDING and self._open[-1].block.tag in _SELF_ENDING:
+        if (tag in _SELF_ENDING or tag == "tr") and self._open[-1].block.tag in _SELF_ENDING:
+            self._close_from(self._open[-1].block.depth)
+        if tag == self._open[-1].block.tag == "tr":
             self._close_from(self._open[-1].block.depth)
 
     def _close_from(self, depth: int) -> None:
@@ -179,10 +220,13 @@ class _LineReader(HTMLParser):
 
 
 def _child(parent: Element, tag: str, attrs: dict[str, str | None]) -> Element:
-    words = _label_words(attrs) if attrs and tag not in ("html", "body", "main") else set()
+    words = _label_words(attrs) if attrs and tag not in ("html", "body", "main") and not parent.in_code else set()
+    if tag in _TEXT_HEADS:
+        words.discard("header")
     hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or _HIDDEN_STYLE.search(attrs.get("style") or "")
     is_header = tag == "header" or not words.isdisjoint(_PAGE_HEADER_WORDS)
-    is_page_header = is_header and not parent.in_main and words.isdisjoint(_ARTICLE_WORDS)
+    named_article = not words.isdisjoint(_ARTICLE_WORDS)
+    is_page_header = is_header and not (parent.in_main or parent.named_article or named_article)
     box = parent if parent.tag in _LAYOUT and parent.box.tag != "article" else parent.box
     # By the HTML standard, an article inside another is a comment on it.
     is_inner_article = tag == box.tag == "article"
@@ -192,10 +236,16 @@ def _child(parent: Element, tag: str, attrs: dict[str, str | None]) -> Element:
         box,
         style_path=hash((parent.style_path, tag, attrs.get("class"), (attrs.get("id") or "").rstrip("0123456789"))),
         labelled="class" in attrs or "id" in attrs,
-        furniture=bool(parent.furniture or tag in _NOT_CONTENT or hidden or is_page_header),
-        aside=tag in ("form", "header") or is_inner_article or not words.isdisjoint(_FURNITURE_WORDS),
+        furniture=bool(parent.furniture or tag in _NOT_CONTENT or hidden),
+        masthead=is_page_header or (parent.masthead and tag not in ("article", "main")),
+        aside=tag in ("form", "header") or is_page_header or is_inner_article or not words.isdisjoint(_FURNITURE_WORDS),
         in_main=parent.in_main or tag in ("article", "main") or attrs.get("role") == "main",
+        in_code=parent.in_code or tag in _CODE,
+        named_article=named_article,
     )
+    is_article_part = box.tag == "article" and (tag == "section" or tag in HEADINGS)
+    if is_article_part and attrs.keys().isdisjoint(("class", "role")) and words - _FURNITURE_WORDS:
+        element.anchor = attrs["id"]
     element.block = element if tag in _BLOCKS else parent.block
     element.link = element if tag == "a" and "href" in attrs else parent.link
     return element
@@ -205,4 +255,8 @@ def _label_words(attrs: dict[str, str | None]) -> set[str]:
     """The words by which an element says what it is; a class such as ``has-sidebar`` says something else."""
     labels = " ".join(attrs.get(name) or "" for name in ("class", "id", "role")).split()
     naming = " ".join(label for label in labels if not _DESCRIPTIVE_CLASS.search(label))
-    return {word.lower() for word in _CLASS_WORDS.findall(_GENERATED_NAME.sub("", naming))}
+    return _words(_GENERATED_NAME.sub("", naming))
+
+
+def _words(text: str) -> set[str]:
+    return {word.lower() for word in _CLASS_WORDS.findall(text)}

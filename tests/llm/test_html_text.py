@@ -40,6 +40,13 @@ LAYOUTS = {
     f"<form>{NOISE}<input></form>{MENU}<div><div>{BLOCKS[3]}</div></div><p hidden>No</p><p>{BLOCKS[4]}</article>",
     "split": f'<div class="a">{NOISE}</div><div class="t">{HEADLINE}</div><div class="x"><p>{BLOCKS[1]}<p>{BLOCKS[2]}'
     f'</div><div class="b">{MENU}</div><div class="x"><p>{BLOCKS[3]}<p>{BLOCKS[4]}</div><div class="c">{NOISE}</div>',
+    "unclosed header": f"<header><h1>Site</h1>{NOISE}<main><article>{HEADLINE}{BODY}</article></main>",
+    "header as a page style": f'<div class="header-fixed">{MENU}<article>{HEADLINE}{BODY}</article></div>',
+    "teaser in the header": f"<header><h2>Today</h2><article>{LONG_NOISE}</article></header><div>{HEADLINE}{BODY}",
+    "header of a post": f"<header><h1>Site</h1></header><div class=post><header>{HEADLINE}</header>{BODY}</div>",
+    "announced in words": f"<article>{HEADLINE}<div>Advertisement</div>{BODY}<h3>12 Comments</h3>{LONG_NOISE}",
+    "anchored comments": f"<article>{HEADLINE}{BODY}<section id=reader-comments><h2>Reader comments</h2>{NOISE}"
+    f"</section><section id=comments><h2>Comments</h2>{NOISE}</section></article>",
     "wrapped in a form": f'<form><div class="sidebar-layout"><div id="m">{HEADLINE}{BODY}</div></div></form>',
     "one div per block": f"{MENU}<div id='c'>{HEADLINE}{BODY.replace('p>', 'div>')}</div>{NOISE}",
     "labelled blocks": f"{MENU}<div id='c'>{HEADLINE}{BODY.replace('<p>', '<div class=p>').replace('</p>', '</div>')}",
@@ -59,6 +66,22 @@ def test_blocks_are_decoded_and_squeezed_but_lose_nothing():
     assert main_text(page) == "A &amp; b é🔥\ninline link 1 < 2\nnext\none\none\nOnly a link\n<p>\ncut"
 
 
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [
+        ('<h2 id="social-impact">Social impact</h2>', "Social impact"),
+        ('<section id="legal-history"><h2>Legal history</h2><p>Long ago.</section>', "Legal history\nLong ago."),
+        ('<h2 class="section-header">Part two</h2>', "Part two"),
+        ("<h2>Comments</h2><p>They begin with #.</p>", "Comments\nThey begin with #."),
+        ('<pre><code>x = 1 <span class="comment"># note</span></code></pre>', "x = 1 # note"),
+        ('<table><tr class="header"><th>Name<tr class="ad"><td>Buy<tr><td>Ana</table>', "Name\nAna"),
+        ('<p>See <a class="related" href=x>this</a> too. <a class="share" href=y>Share</a></p>', "See this too."),
+    ],
+)
+def test_parts_of_the_article_that_only_sound_like_furniture_stay(part, text):
+    assert main_text(f"<article>{HEADLINE}{part}{BODY}</article>") == "\n".join([BLOCKS[0], text, *BLOCKS[1:]])
+
+
 def test_the_sample_pages_give_their_articles(spark, data_dir):
     expected = []
     for page in stored_rows(data_dir, "pages"):
