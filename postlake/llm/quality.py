@@ -52,15 +52,16 @@ _WORD_START, _WORD_END = f"(?<![^{_SPACE}])", f"(?![^{_SPACE}])"
 _OPENER, _CLOSER = r"[(\x22\p{Pi}¿¡]?", r"[)\x22\p{Pf}]?"
 _PLAIN_WORD = rf"{_WORD_START}{_OPENER}\pL[\pL\pM\x27’-]*+{_CLOSER}[.,;:?!]?{_CLOSER}{_WORD_END}"
 
-# A lambda must use nothing but its arguments: the optimizer would compute an outer expression per element.
-_WINDOWS = """if(size(words) < 3, array(), transform(
-    arrays_zip(slice(words, 1, size(words) - 2), slice(words, 2, size(words) - 2), slice(words, 3, size(words))),
-    three -> xxhash64(three)))"""
+# The optimizer would compute an outer expression anew for each element, so a lambda that needs its whole
+# array gets it as an argument, through a ``transform`` over a list of one.
+_WINDOWS = """transform(array(words), whole -> transform(
+    slice(whole, 3, size(whole)), (third, i) -> xxhash64(whole[i], whole[i + 1], third)))[0]"""
 _SORTED_WINDOWS = """if(size(array_distinct(windows)) = size(windows), array(),
     sort_array(transform(windows, (hash, place) -> named_struct('hash', hash, 'place', place))))"""
-_REPEAT_WORDS = """size(array_distinct(flatten(array_compact(zip_with(
-    sorted_windows, slice(sorted_windows, 2, size(sorted_windows)),
-    (a, b) -> if(a.hash = b.hash, sequence(a.place, a.place + 2) || sequence(b.place, b.place + 2), NULL))))))"""
+_REPEATED_WINDOWS = """transform(array(sorted_windows), whole -> filter(
+    whole, (one, i) -> one.hash = get(whole, i + 1).hash OR one.hash = get(whole, i - 1).hash))[0]"""
+_REPEAT_WORDS = f"""size(array_distinct(flatten(transform(
+    {_REPEATED_WINDOWS}.place, place -> array(place, place + 1, place + 2)))))"""
 
 SIGNALS = {
     "n_words": "size(words)",
@@ -118,9 +119,12 @@ def _judged(docs: DataFrame, row: Column, rules: Sequence[Rule], min_quality: fl
 
 
 def _signals(texts: DataFrame) -> DataFrame:
-    parts = texts.selectExpr(
+    spaced = F.col("text")
+    for space in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    parts = texts.withColumn("spaced", spaced).selectExpr(
         "*",
-        f"regexp_extract_all(text, r'[^{_SPACE}]+', 0) AS words",
+        "array_remove(split(spaced, ' '), '') AS words",
         rf"filter(split(text, '\n'), line -> line RLIKE r'[^{_SPACE}]') AS lines",
         rf"regexp_replace(text, r'[a-z{_SPACE}\pL\pM]+', '') AS non_letters",
     )
