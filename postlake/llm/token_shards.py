@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ from postlake.storage import folders
 from postlake.storage.files import FileStore
 from postlake.storage.workspace import scratch_scope, stage
 
-_MANIFEST = "file string, n_docs bigint, n_tokens bigint, start bigint"
+_SHARD_FIELDS = "file string, n_docs bigint, n_tokens bigint, first_id bigint, last_id bigint"
+_DOCUMENT_FIELDS = "doc_id bigint, start bigint, token_ids binary"
 _SHARDS_PER_TASK = 8
 
 
@@ -80,23 +82,23 @@ class TokenShards:
         tokenizer = ShippedTokenizer(self._spark, tokenizer_path)
         write = partial(_write_shards, self._root, tokenizer, end_id, shard_tokens)
         with scratch_scope():
-            files = stage(ordered.mapInArrow(write, "file string, n_docs bigint, n_tokens bigint, part bigint"))
+            files = stage(ordered.mapInArrow(write, f"{_SHARD_FIELDS}, part bigint"))
             tokens_before = {"start": (F.sum, F.col("n_tokens"))}
             placed = with_running(files, [], ["file"], before=tokens_before, block=F.col("part"))
-            placed.drop("part").fillna(0).hint("rebalance").write.parquet(f"{self._root}/manifest")
+            placed.drop("part").fillna({"start": 0}).hint("rebalance").write.parquet(f"{self._root}/manifest")
 
     def manifest(self) -> DataFrame:
-        """Per shard: its ``file``, ``n_docs``, ``n_tokens`` and ``start``, the number of tokens before it."""
-        return self._spark.read.schema(_MANIFEST).parquet(f"{self._root}/manifest")
+        """Per shard: ``file``, ``n_docs``, ``n_tokens``, ``first_id``, ``last_id`` and the ``start`` of its tokens."""
+        return self._spark.read.schema(f"{_SHARD_FIELDS}, start bigint").parquet(f"{self._root}/manifest")
 
     def documents(self) -> DataFrame:
         """Per document: ``doc_id``, ``start``, the number of tokens before it, and its ``token_ids``."""
+        return self._scan(self.manifest(), _decode, _DOCUMENT_FIELDS)
 
-        def decode(shard: Shard, start: int) -> Iterator[dict]:
-            token_ids = Ragged(shard.tokens.decode(), shard.doc_offsets).to_binary()
-            yield {"doc_id": shard.doc_ids, "start": start + shard.doc_offsets[:-1], "token_ids": token_ids}
-
-        return self._scan(self.manifest(), decode, "doc_id bigint, start bigint, token_ids binary")
+    def documents_between(self, first_id: int, last_id: int) -> DataFrame:
+        """The ``documents`` with these ids or one between them. Only the shards that hold them are opened."""
+        touched = self.manifest().where((F.col("first_id") <= last_id) & (F.col("last_id") >= first_id))
+        return self._scan(touched, _decode, _DOCUMENT_FIELDS).where(F.col("doc_id").between(first_id, last_id))
 
     def tokens_between(self, first: int, end: int) -> DataFrame:
         """The ``token_id`` at each ``position`` of the corpus from ``first`` up to ``end``."""
@@ -121,10 +123,18 @@ class TokenShards:
 
     def occurrences(self, token_id: int) -> DataFrame:
         """Every place of a token: its ``position`` in the corpus, its ``doc_id`` and its ``offset`` there."""
+        return self.phrase_occurrences([token_id])
+
+    def phrase_occurrences(self, token_ids: Sequence[int]) -> DataFrame:
+        """Like ``occurrences``, for the starts of a run of tokens inside one document. Runs may overlap."""
+        if len(token_ids) == 0:
+            raise ValueError("A phrase must have at least one token.")
 
         def locate(shard: Shard, start: int) -> Iterator[dict]:
-            found = shard.tokens.positions(token_id)
+            found = shard.tokens.phrase_positions(token_ids)
             doc = np.searchsorted(shard.doc_offsets, found, side="right") - 1
+            inside = found + len(token_ids) <= shard.doc_offsets[doc + 1]
+            found, doc = found[inside], doc[inside]
             offset = found - shard.doc_offsets[doc]
             yield {"position": start + found, "doc_id": shard.doc_ids.take(doc), "offset": offset}
 
@@ -146,6 +156,11 @@ class TokenShards:
         return listed.select("file", "start").repartition(tasks).mapInArrow(read, schema)
 
 
+def _decode(shard: Shard, start: int) -> Iterator[dict]:
+    token_ids = Ragged(shard.tokens.decode(), shard.doc_offsets).to_binary()
+    yield {"doc_id": shard.doc_ids, "start": start + shard.doc_offsets[:-1], "token_ids": token_ids}
+
+
 def _cut_shards(documents: Iterator[tuple[int | None, np.ndarray]], shard_tokens: int) -> Iterator[Shard]:
     while True:
         doc_ids, lengths, ids = [], [], bytearray()
@@ -168,6 +183,6 @@ def _write_shards(
     for number, shard in enumerate(_cut_shards(encoded_documents(tokenizer, end_id, batches), shard_tokens)):
         file = f"shards/{part:07d}-{number:05d}.arrow"
         store.write(file, [shard.to_bytes()])
-        yield pa.RecordBatch.from_pylist(
-            [{"file": file, "n_docs": len(shard.doc_ids), "n_tokens": shard.tokens.size, "part": part}]
-        )
+        sizes = {"n_docs": [len(shard.doc_ids)], "n_tokens": [shard.tokens.size]}
+        ids = {"first_id": pa.repeat(pc.min(shard.doc_ids), 1), "last_id": shard.doc_ids[-1:]}
+        yield pa.record_batch({"file": [file], **sizes, **ids, "part": [part]})

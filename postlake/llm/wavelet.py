@@ -6,6 +6,7 @@ to its positions, one step per plane, without decoding anything else. Frequent t
 codes, which leaves the upper planes nearly empty and easy to compress.
 """
 
+from collections.abc import Sequence
 from functools import cached_property
 
 import numpy as np
@@ -117,6 +118,15 @@ class WaveletMatrix:
             positions = plane.select(bit, positions - bit * plane.zeros)
         return positions
 
+    def phrase_positions(self, phrase: Sequence[int]) -> np.ndarray:
+        """Where a run of tokens starts. Only the surroundings of its rarest token are looked at."""
+        rarest, *others = sorted(range(len(phrase)), key=lambda at: self.count(phrase[at]))
+        starts = self.positions(phrase[rarest]) - rarest
+        starts = starts[(starts >= 0) & (starts + len(phrase) <= self.size)]
+        for at in others:
+            starts = starts[self.access(starts + at) == phrase[at]]
+        return starts
+
     def _sorted_range(self, token_id: int) -> tuple[int, range]:
         """A token's code, and the stretch that its occurrences fill after the last sort."""
         matches = np.flatnonzero(self.alphabet == token_id)
