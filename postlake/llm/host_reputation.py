@@ -7,6 +7,7 @@ allows, so one huge host cannot speak for its neighbours. Priors are then handed
 without the evidence of the child that receives it.
 """
 
+from collections.abc import Collection
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame
@@ -25,14 +26,17 @@ _DEFAULT_CORRELATION = 0.1
 _MIN_CORRELATION, _MAX_CORRELATION = 0.005, 0.9
 
 
-def host_reputation(hosts: DataFrame, confidence: float = 0.95) -> DataFrame:
+def host_reputation(hosts: DataFrame, confidence: float = 0.95, suffixes: Collection[str] = ()) -> DataFrame:
     """Per ``host``, the posterior mean ``bad_rate`` and its one-sided lower bound ``bad_rate_low``.
 
     ``hosts`` has one row per host with the numbers of its ``labelled`` and its ``bad`` pages. A host without
     labels inherits from its domain. Logins, ports and a final dot make no difference, and an IP address is
     a domain of its own. The bound is Wilson's approximation of the beta quantile.
+
+    A registered domain is one label more than its suffix: the last label, a country's pair such as ``co.uk``,
+    or the longest of the given public ``suffixes``, under which unrelated owners get their names.
     """
-    named = _with_levels(hosts)
+    named = _with_levels(hosts, suffixes)
     levels, correlations = {}, {}
     evidence = named.selectExpr(*_LEVELS, "double(labelled) AS lent", "double(bad) AS lent_bad")
     for depth in reversed(range(len(_LEVELS))):
@@ -54,16 +58,20 @@ def host_reputation(hosts: DataFrame, confidence: float = 0.95) -> DataFrame:
     return lookup(named, posterior, ["site"]).select("host", rate.alias("bad_rate"), low.alias("bad_rate_low"))
 
 
-def _with_levels(hosts: DataFrame) -> DataFrame:
+def _with_levels(hosts: DataFrame, suffixes: Collection[str]) -> DataFrame:
     site = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:[0-9]*)?\z", "")
     is_address = site.rlike(r"\A(\[.*\]|[0-9.]*)\z")
     has_registry_label = site.rlike(rf"\.({'|'.join(_REGISTRY_LABELS)})\.[a-z]{{2}}\z")
-    last = [F.substring_index(site, ".", -labels) for labels in range(4)]
+    labels = F.when(has_registry_label, 2).otherwise(1)
+    for count in {suffix.count(".") + 1 for suffix in suffixes}:
+        listed = [suffix.lower() for suffix in suffixes if suffix.count(".") + 1 == count]
+        labels = F.greatest(labels, F.when(F.substring_index(site, ".", -count).isin(listed), count))
+    suffix, domain = (F.call_function("substring_index", site, F.lit("."), -(labels + more)) for more in (0, 1))
     return hosts.withColumns(
         {
             "site": site,
-            "domain": F.when(is_address, site).when(has_registry_label, last[3]).otherwise(last[2]),
-            "suffix": F.when(is_address, "").when(has_registry_label, last[2]).otherwise(last[1]),
+            "domain": F.when(is_address, site).otherwise(domain),
+            "suffix": F.when(is_address, "").otherwise(suffix),
             "corpus": F.lit(0),
         }
     )

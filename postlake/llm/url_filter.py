@@ -1,6 +1,6 @@
 """Filtering pages by their address: explicit rules first, and the reputation of the host for the rest."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ def judge_urls(
     rules: Iterable[tuple[str, str]] = (),
     max_bad_rate: float = 0.5,
     confidence: float = 0.95,
+    suffixes: Collection[str] = (),
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and ``bad_rate_low`` to every row with a ``url``.
 
@@ -42,13 +43,14 @@ def judge_urls(
 
     ``outcomes`` holds the labelled pages, as ``url`` and a boolean ``bad``; null labels are ignored. A null or
     malformed address has an empty host and path, fits no rule and has the reputation of an unknown site.
+    ``suffixes`` names public suffixes, such as those of shared hosting, whose tenants are domains of their own.
     """
     host = url_host("url").alias("host")
     addressed = pages.drop(*_JUDGEMENT).select(packed_row(), host, url_path("url").alias("path"))
     sightings = outcomes.select(host, "bad").where("host <> ''")
     sightings = sightings.unionByName(addressed.select("host"), allowMissingColumns=True)
     hosts = stage(sightings.groupBy("host").agg(F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")))
-    known = host_reputation(hosts, confidence).join(_rules_by_host(hosts, rules), "host", "left")
+    known = host_reputation(hosts, confidence, suffixes).join(_rules_by_host(hosts, rules), "host", "left")
 
     best = F.array_max(F.filter("rules", lambda rule: F.col("path").startswith(rule.path)))
     by_reputation = F.when(F.col("bad_rate_low") > max_bad_rate, "block").otherwise("allow")

@@ -83,5 +83,18 @@ def test_shrunken_rates_are_nearer_the_truth_and_their_bounds_hold(spark):
     assert 0.9 < fmean(low <= truth[host] for host, _, low in estimates) < 0.99
 
 
+def test_each_tenant_of_a_public_suffix_is_a_domain_of_its_own(spark):
+    rows = [(f"{name}.tenant{site}.pages.example", 20, site % 2) for site in range(12) for name in "abc"]
+    rows += [(f"{name}.spam.pages.example", 20, 19) for name in "abcd"]
+    unseen = ["new.spam.pages.example", "new.tenant1.pages.example"]
+    hosts = small_table(spark, rows + [(host, 0, 0) for host in unseen], HOST_FIELDS)
+    pooled, apart = (
+        dict(tuples(host_reputation(hosts, suffixes=suffixes), "host", "bad_rate"))
+        for suffixes in ((), ("example", "Pages.example"))
+    )
+    assert pooled[unseen[0]] == pooled[unseen[1]]
+    assert apart[unseen[0]] > 0.8 and apart[unseen[1]] < 0.15
+
+
 def test_no_pages_give_no_verdicts(spark):
     assert judge_urls(pages(spark, []), outcomes(spark, {}).limit(0)).isEmpty()
