@@ -34,7 +34,7 @@ def triage(responses: DataFrame) -> DataFrame:
     judged where they are read, so only the verdicts are shuffled.
     """
     first_page = F.expr("if(source = 'x' AND scroll_round = 0, payload, NULL)")
-    return _rate(_with_answer(responses).select(*_CAPTURE_COLUMNS, _verdict(shows_cards(first_page))))
+    return _rate(_with_answer(responses).select(*_CAPTURE_COLUMNS, _verdict(shows_cards(first_page))).distinct())
 
 
 class ParsedCaptures:
@@ -62,8 +62,8 @@ class ParsedCaptures:
         )
 
     def attempts(self) -> DataFrame:
-        """The attempts, rated as by ``triage``."""
-        return _rate(self._entries.select(*_CAPTURE_COLUMNS, "verdict"))
+        """The attempts, rated as by ``triage``. The first entry of each capture stands for it."""
+        return _rate(self._entries.where("index IS NULL OR index = 0").select(*_CAPTURE_COLUMNS, "verdict"))
 
     def posts(self, attempts: DataFrame, max_limit: int) -> DataFrame:
         """The posts of those ``attempts`` that are ``ok``, with their task and their ``lake_day``.
@@ -120,14 +120,10 @@ def _verdict(has_cards: Column) -> Column:
 
 def _rate(captures: DataFrame) -> DataFrame:
     opening = "struct(job_id, source, keyword, collected_at, verdict)"
-    attempts = (
-        captures.distinct()
-        .groupBy("extraction_name")
-        .agg(
-            F.expr(f"max({opening}) FILTER (WHERE scroll_round = 0) AS opening"),
-            F.expr("min_by(error_message, scroll_round) FILTER (WHERE error_message IS NOT NULL) AS error_message"),
-            F.count("*").alias("rounds"),
-        )
+    attempts = captures.groupBy("extraction_name").agg(
+        F.expr(f"max({opening}) FILTER (WHERE scroll_round = 0) AS opening"),
+        F.expr("min_by(error_message, scroll_round) FILTER (WHERE error_message IS NOT NULL) AS error_message"),
+        F.count("*").alias("rounds"),
     )
     return attempts.where("opening IS NOT NULL").selectExpr(
         "extraction_name",
