@@ -8,6 +8,7 @@ partitions are merged in small groups, and they are the only rows that are shuff
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import batched, count
 from operator import attrgetter
 from typing import NamedTuple
@@ -28,7 +29,8 @@ _WINDOW = pa.schema(
     {"sequence_id": pa.int64(), "n_tokens": pa.int64(), "token_ids": pa.binary(), "pieces": pa.list_(_PIECE)}
 )
 _PARTITION_SHIFT = 32
-_PARTITIONS_PER_MERGE = 4
+# A merge leaves less than one window of room in its group, so the next can take more partitions.
+_PARTITIONS_PER_MERGE = (4, 32)
 _WINDOWS_PER_BATCH = 256
 
 _room = attrgetter("room")
@@ -69,14 +71,17 @@ def pack_sequences(
         return pa.Table.from_pylist([window.to_row() for window in merge_windows(reopened, length, max_gap)], _WINDOW)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    windows = stage(texts.mapInArrow(pack, from_arrow_schema(_WINDOW)))
+    windows, full = texts.mapInArrow(pack, from_arrow_schema(_WINDOW)), []
     is_leftover = F.col("n_tokens") < length - max_gap
-    group = F.expr(f"shiftright(sequence_id, {_PARTITION_SHIFT}) div {_PARTITIONS_PER_MERGE}")
-    merged = windows.where(is_leftover).groupBy(group).applyInArrow(merge, windows.schema)
+    for partitions in _PARTITIONS_PER_MERGE:
+        windows = stage(windows)
+        full.append(windows.where(~is_leftover))
+        group = F.expr(f"shiftright(sequence_id, {_PARTITION_SHIFT}) div {partitions}")
+        windows = windows.where(is_leftover).groupBy(group).applyInArrow(merge, windows.schema)
 
     padded = F.rpad("token_ids", TOKEN.itemsize * length, F.lit(_as_bytes(end_id if pad_id is None else pad_id)))
     token_ids = F.when(F.bit_count("n_tokens") == 1, F.col("token_ids")).otherwise(padded)
-    return windows.where(~is_leftover).unionByName(merged).withColumn("token_ids", token_ids)
+    return reduce(DataFrame.unionByName, [*full, windows]).withColumn("token_ids", token_ids)
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:
