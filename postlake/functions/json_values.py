@@ -11,9 +11,13 @@ from postlake.functions.text import strip
 
 NO_LENGTH_LIMIT = {"maxStringLen": str(2**31 - 1)}
 
-# ``parse_json`` takes no options, and refuses a longer string than this.
-_PARSE_JSON_MAX_CHARS = 20_000_000
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ANY_SIZE = _STRICT_SYNTAX | NO_LENGTH_LIMIT | {"maxNumLen": str(2**31 - 1), "maxNestingDepth": str(2**31 - 1)}
+
+# Variants are built by recursion, and a much deeper one than ``parse_json`` allows would end the executor.
+MAX_DEPTH = 1000
+# A bracket, and all that follows up to the next one outside a string.
+_FROM_BRACKET = r'[\[\]{}](?:[^"\[\]{}]++|"(?:[^"\\]++|\\.)*+")*+'
 
 # The JSON values that count as false, as ``to_json`` writes them.
 _FALSY = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
@@ -37,18 +41,36 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     Spark's parser stops after the first value and overlooks what follows. So the text is parsed as
     the first element of an array whose second element is the text's own hash, which the parser
     reaches only if nothing lies between.
+
+    ``parse_json`` also refuses very long strings and numbers and very deep nesting. Only the rows that it refuses
+    are parsed again, with those limits lifted. No such row is lost; what lies below ``MAX_DEPTH`` reads as null.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = (
-        F.when(~F.regexp_like(text, F.lit(r"\A\s*\{")), None)
-        .when(F.octet_length(text) < _PARSE_JSON_MAX_CHARS, F.try_parse_json(sealed))
-        .otherwise(F.from_json(sealed, "array<variant>", NO_LENGTH_LIMIT | _STRICT_SYNTAX).cast("variant"))
-    )
+    seal, sealed = F.xxhash64(text), f"'[' || {text} || ',' || xxhash64({text}) || ']'"
+    # Skipping a value checks its syntax without recursion.
+    skipped = F.from_json(F.expr(f"""'{{"all":' || {sealed} || ',"valid":true}}'"""), "valid boolean", _ANY_SIZE)
+    retried = F.when(skipped.valid, F.from_json(_without_depths(sealed), "array<variant>", _ANY_SIZE).cast("variant"))
+    parsed = F.when(F.regexp_like(text, F.lit(r"\A\s*\{")), F.coalesce(F.try_parse_json(F.expr(sealed)), retried))
     is_whole = F.try_variant_get(name, "$[1]", "bigint") == seal
     return with_computed_once(rows, name, parsed).withColumn(name, F.when(is_whole, json_value(name, "$[0]")))
 
 
+def _without_depths(json: str) -> Column:
+    """A SQL expression's valid JSON, with null in place of the arrays and objects below ``MAX_DEPTH``.
+
+    The depth of a bracket follows from its place among all brackets and its place among those of its kind.
+    """
+    pieces = f"transform(regexp_extract_all({json}, r'{_FROM_BRACKET}', 0), (text, place) -> struct(place, text))"
+
+    def kept(brackets: str, depth: str, at_edge: str) -> str:
+        text = f"CASE WHEN {depth} <= {MAX_DEPTH} THEN piece.text WHEN {depth} = {MAX_DEPTH + 1} THEN {at_edge} END"
+        of_kind = f"filter({pieces}, piece -> contains('{brackets}', left(piece.text, 1)))"
+        return f"transform({of_kind}, (piece, rank) -> named_struct('place', piece.place, 'text', {text}))"
+
+    opening = kept("[{", "2 * rank + 1 - piece.place", "'null'")
+    closing = kept("]}", "piece.place - 2 * rank", "substr(piece.text, 2)")
+    return F.expr(f"array_join(sort_array({opening} || {closing}).text, '')")
+
+
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column. Unlike a projection, a generator is not copied into the filters above it."""
     return rows.withColumn(name, F.explode(F.array(value)))

@@ -12,7 +12,7 @@ from postlake.functions import json_values, rendering, text, times
 from postlake.functions.engagement import engagement_count
 from postlake.schemas import POST
 from postlake.tables import small_table
-from tests.helpers import at, dicts, post, table
+from tests.helpers import at, dicts, post, table, tuples
 
 few_examples = settings(max_examples=8, deadline=None, database=None)
 texts = st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from(text.WHITE_SPACE)), min_size=20, max_size=40)
@@ -174,6 +174,20 @@ def test_only_one_whole_object_is_a_document(spark):
     assert sorted(row.json for row in parsed.select("json").collect()) == sorted(whole)
 
 
+def test_objects_beyond_the_first_parser_s_limits_are_read_and_broken_ones_are_not(spark):
+    def nested(depth, core):
+        return '[{"]\\"": ' * depth + core + ', "{": 1}, "["]' * depth
+
+    digits = "9" * 1100
+    extremes = [digits, f"-0.{digits}e3", "[" * 1100 + "]" * 1100, nested(499, '[], "b": {}'), nested(60_000, "0")]
+    broken = [nested(600, "oops"), nested(600, "0")[:-1], "[" * 1100 + "}" * 1100, f"{digits}x", f"{digits}}} {{"]
+    texts = [(n, f'{{"before": "[[", "extra": {value}, "after": [{n}]}}') for n, value in enumerate(extremes + broken)]
+    rows = small_table(spark, texts, {"n": "int", "json": "string"}).repartition(2)
+    parsed = json_values.with_json_object(rows, "json", "document").where("document IS NOT NULL")
+    values = (json_values.json_text("document", path) for path in ("$.before", "$.after[0]"))
+    assert tuples(parsed.select("n", *values)) == [(n, "[[", str(n)) for n in range(len(extremes))]
+
+
 def test_engagement_labels(spark):
     expected = {None: 0, "": 0, " 12 ": 12, "1,2 mil": 1200, "1,2\xa0MIL": 1200, "3.4K": 3400, "2 mi": 2_000_000}
     expected |= {"1.5M": 1_500_000, "1 234": 1234, "-2,5k": -2500, "1e3": 1000, ".5k": 500, "5.": 5}
