@@ -22,14 +22,17 @@ _SMOOTHING = 0.75
 
 
 def suggest_keywords(posts: DataFrame, keywords: DataFrame, limit: int = 10) -> DataFrame:
-    """Per keyword in use, the ``limit`` untracked words most like it, with their number of occurrences."""
+    """Per keyword in use, the ``limit`` untracked words most like it, with their number of occurrences.
+
+    A word of any length can be suggested; a bare number cannot.
+    """
     texts = stage(posts.select(title_and_text().alias("content")))
     worded = texts.select(words("content").alias("words"))
     tokens = worded.selectExpr("words", "posexplode_outer(words) AS (index, term)")
     vocabulary = stage(tokens.dropna(subset="term").groupBy("term").count())
 
     tracked = keywords.select(F.explode(words("keyword")).alias("term"))
-    untracked = vocabulary.where(F.col("term").rlike(r"\p{L}{3}")).join(tracked, "term", "left_anti")
+    untracked = vocabulary.where(F.col("term").rlike(r"\p{L}")).join(tracked, "term", "left_anti")
     word_uses = tokens.selectExpr("term", f"{words_around('words', 'index', '1', WINDOW)} AS around")
     keyword_uses = find_phrases(texts, "content", keywords, "keyword", around=WINDOW)
     wanted = _profiles(keyword_uses.withColumnRenamed("keyword", "term"), vocabulary)

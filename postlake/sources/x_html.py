@@ -35,14 +35,20 @@ _TOKEN = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_REFERENCE = re.compile(r"&(?:#[0-9]{1,20};?|#[xX][0-9a-fA-F]+;?|(?P<name>[A-Za-z0-9]++(?:;|(?!=))))")
+_REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|(?P<name>[A-Za-z0-9]++(?:;|(?!=))))")
+_PADDING = re.compile(r"(?<=&#)0+(?=[0-9])")
+
+
+def _unescaped(text: str) -> str:
+    """Python refuses to read a very long number, even one that is nearly all zeros."""
+    return unescape(_PADDING.sub("", text) if "&#0" in text else text)
 
 
 def _decoded_attribute(value: str) -> str:
     """Unlike in text, a name without its semicolon is no reference before ``=`` or a letter, as in ``&copy=2``."""
 
     def decode(reference: re.Match) -> str:
-        return html5.get(reference["name"], reference[0]) if reference["name"] else unescape(reference[0])
+        return html5.get(reference["name"], reference[0]) if reference["name"] else _unescaped(reference[0])
 
     return _REFERENCE.sub(decode, value) if "&" in value else value
 
@@ -131,7 +137,7 @@ def _scan(page: str) -> Iterator[dict]:
 def _decoded(value: list[str] | str | None) -> str | None:
     if not isinstance(value, list):
         return value
-    lines = "".join(map(unescape, value)).split("\n")
+    lines = "".join(map(_unescaped, value)).split("\n")
     return "\n".join(filter(None, map(str.strip, lines)))
 
 

@@ -319,3 +319,18 @@ def test_conforming_needs_the_required_columns_and_adds_the_others(spark):
 def test_conforming_twice_changes_nothing(spark, any_data_dir):
     once = conform_posts(read_table(spark, any_data_dir, "fetched_posts"))
     assert tuples(conform_posts(once)) == tuples(once)
+
+
+def test_one_extreme_field_costs_an_answer_none_of_its_posts(spark):
+    answer = reddit_answer({"id": "a", "score": "?"}, {"id": "b", "score": 2})
+    extremes = {"long": "9" * 1100, "deep": "[" * 1100 + "]" * 1100}
+    rows = [{"extraction_name": name, "payload": answer.replace('"?"', value)} for name, value in extremes.items()]
+    responses = table(spark, "responses", [row | {"source": "reddit"} for row in rows])
+    assert tuples(triage(responses), "outcome") == [("ok",)] * 2
+    assert tuples(reddit_posts(responses), "post_id", "score") == [("a", None)] * 2 + [("b", 2)] * 2
+
+
+def test_a_reference_may_be_padded_with_any_number_of_zeros():
+    padded = f"&#{'0' * 5000}65;"
+    (card,) = read_cards(x_card(f"1?{padded}", padded))
+    assert {"A", "/ana_ex/status/1?A"} <= set(card)
