@@ -66,3 +66,15 @@ def form_encode(text: Column | str) -> Column:
     """Encode a query-string value, leaving exactly the unreserved characters of RFC 3986 as they are."""
     starless = F.replace(F.url_encode(text), F.lit("*"), F.lit("%2A"))
     return F.replace(starless, F.lit("%7E"), F.lit("~"))
+
+
+def escape_name(name: Column | str) -> Column:
+    """Percent-encode any text into a file name. One too long for a file system goes on in subfolders."""
+    encoded = F.replace(form_encode(name), F.lit("+"), F.lit("%20"))
+    visible = F.regexp_replace(F.regexp_replace(encoded, r"\A_", "%5F"), r"\A\.", "%2E")
+    return F.regexp_replace(visible, "(.{200})(?=.)", "$1/")
+
+
+def unescape(path: Column | str) -> Column:
+    """Undo percent-encoding. Text with a stray ``%`` stays as it is."""
+    return F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)

@@ -1,32 +1,51 @@
 """Checking a lake: its objects by themselves, and its contents against the ledger."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlake.functions.text import has_content
 from postlake.functions.times import utc_day
 from postlake.lake.layout import BULK, DEFAULT_PREFIX, lake_objects
-from postlake.lake.lines import parse_lines, split_lines
+from postlake.lake.lines import every_line, parse_lines, read_lines
 from postlake.operators.joins import lookup
 from postlake.schemas import COMPLETED, EXTRACTION_KEY
-from postlake.storage.workspace import stage
+from postlake.storage.files import LISTED_FIELDS, Entry, FileStore, as_table
 
+CONTENT_FIELDS = LISTED_FIELDS | {
+    "line_count": "bigint",
+    "invalid_lines": "bigint",
+    "unterminated": "boolean",
+    **dict.fromkeys(["least_source", "greatest_source"], "string"),
+    **dict.fromkeys(["first_day", "least_day", "greatest_day"], "date"),
+}
 
-def audit_objects(objects: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Per object: its damaged lines, whether it lies in the right folder, and how many copies it has.
 
-    The last three findings are null for an object whose key has neither of the lake's layouts. A bulk file
-    mixes extractions, so it is in the wrong day only if all its valid lines were collected before that day or
-    more than a day after. Each body is read once.
-    """
-    ended = objects.withColumn("unterminated", F.expr(r"body <> '' AND NOT endswith(body, '\n')"))
+def archived_contents(objects: DataFrame) -> DataFrame:
+    """What each object of a table of ``object_key`` and ``body`` holds."""
+    return _contents(every_line(objects.withColumn("file_size", F.octet_length("body"))))
+
+
+def stored_contents(store: FileStore, files: Sequence[Entry]) -> DataFrame:
+    """What each of some stored files holds. A Parquet file, or one that cannot be unpacked, has no lines."""
+    texts = [file for file in files if not file.object_key.endswith(".parquet")]
+    contents = _contents(read_lines(store, texts, ignoreCorruptFiles=True, ignoreMissingFiles=True))
+    listed = as_table(store.spark, files).join(contents, "object_key", "left")
+    return listed.fillna({"line_count": 0, "invalid_lines": 0, "unterminated": False})
+
+
+def _contents(lines: DataFrame) -> DataFrame:
     valid = "FILTER (WHERE problem IS NULL)"
-    contents = stage(
-        parse_lines(split_lines(ended, keep_empty=True))
+    # Line by line, a missing last line feed shows as one byte too many, less three for a byte order mark.
+    lacks_end = "sum(bytes + 1) - max(file_size) IN (1, -2)"
+    return (
+        parse_lines(lines.withColumns({"filled": has_content("line"), "bytes": F.octet_length("line")}))
         .groupBy("object_key")
         .agg(
-            F.count("pos").alias("line_count"),
-            F.expr("count(pos) FILTER (WHERE problem IS NOT NULL) AS invalid_lines"),
-            F.bool_or("unterminated").alias("unterminated"),
+            F.count_if("filled").alias("line_count"),
+            F.expr("count_if(filled AND problem IS NOT NULL) AS invalid_lines"),
+            F.expr(f"coalesce(bool_or(unterminated), {lacks_end}) AS unterminated"),
             F.expr(f"min(source) {valid} AS least_source"),
             F.expr(f"max(source) {valid} AS greatest_source"),
             utc_day(F.expr(f"min_by(collected_at, pos) {valid}")).alias("first_day"),
@@ -34,6 +53,15 @@ def audit_objects(objects: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame
             utc_day(F.expr(f"max(collected_at) {valid}")).alias("greatest_day"),
         )
     )
+
+
+def audit_objects(contents: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """From the stored contents of all objects: their damaged lines, wrong folders and copies.
+
+    The last three findings are null for an object whose key has neither of the lake's layouts. A bulk file
+    mixes extractions, so it is in the wrong day only if all its valid lines were collected before that day or
+    more than a day after.
+    """
     placed = lake_objects(contents.select("object_key"), prefix)
     same_file = ["folder_source", "file_name", "bulk_key"]
     # One task gives its bulk files the same name in every folder.

@@ -1,23 +1,31 @@
-"""A copy of the lake's lines as a few large Parquet files per folder."""
+"""A copy of the lake's lines as a few large Parquet files per folder, which any Parquet reader can use."""
 
-import uuid
+import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from postlake.lake.layout import DATE_FIELDS, DEFAULT_PREFIX, FOLDER, LINEAGE, date_folders
+from postlake.lake.index import FileIndex
+from postlake.lake.layout import DATE_FIELDS, DEFAULT_PREFIX, FOLDER, FOLDER_FIELDS, LINEAGE, date_folders, lake_objects
 from postlake.lake.lines import lake_lines, parse_lines
+from postlake.lake.raw import RawLake
 from postlake.operators.joins import lookup
 from postlake.schemas import POST, ddl
 from postlake.storage import folders
+from postlake.storage.files import Entry, FileStore, Partitions, as_entries, as_table
+from postlake.storage.named_files import drop_rows, empty_file
 from postlake.storage.stored_table import StoredTable
-from postlake.storage.workspace import checkpoint, scratch_scope, stage
+from postlake.storage.workspace import scratch_scope, stage
 from postlake.tables import empty_table
 
 TARGET_FILE_BYTES = 512 << 20
 
-_FOLDER_FIELDS = {"source": "string", **DATE_FIELDS}
 _LINE_FIELDS = {"layout": "string", "file_name": "string", "line_no": "int", **LINEAGE, "line": "string"}
+_LINE_ORDER = ["extraction_name", "pos"]
+_FIGURES = ["files_before", "empty_files", "line_count", "line_bytes"]
+_DRAFTED_NAME = r"slot=([0-9]+)/[^/]+$"
 
 
 class CompactionError(RuntimeError):
@@ -25,21 +33,27 @@ class CompactionError(RuntimeError):
 
 
 class CompactedLake:
-    """The copy under ``path``, with the lake's own source and day folders.
+    """The copy under ``path``: the lake's own source and day folders, with the files ``lines-N.parquet``.
 
-    Each folder holds one subfolder per ``edition``, and the table ``_editions`` names the current one. An
-    edition becomes current only after it has been read back and found equal to the originals.
+    A folder is written again, over its earlier files, only when one of its originals has come, gone or changed
+    in size or time, and only after the new files have been read back and found equal to the originals. The table
+    ``_folders`` takes note last, so a stop leaves the folder due. A folder whose originals have all gone stays.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        fields = _FOLDER_FIELDS | {"edition": "string", "digest": "bigint"}
-        self.editions = StoredTable(spark, f"{path}/_editions", fields, FOLDER)
+        self._store = FileStore(spark, path)
+        self._index = FileIndex(self._store)
+        fields = FOLDER_FIELDS | dict.fromkeys(["originals", *_FIGURES], "bigint") | {"files": "array<string>"}
+        self._folders = StoredTable(spark, f"{path}/_folders", fields, FOLDER)
 
     def lines(self) -> DataFrame:
         """Each carried ``line`` with its folder, its file and number there, and its lineage."""
-        return self._scan(self.editions.read()).drop("edition", "file")
+        if not folders.exists(self.spark, self.path):
+            return empty_table(self.spark, _LINE_FIELDS | FOLDER_FIELDS)
+        # Spark reads the folder of an empty source name as null.
+        return self.spark.read.schema(ddl(_LINE_FIELDS | FOLDER_FIELDS)).parquet(self.path).fillna({"source": ""})
 
     def posts(self) -> DataFrame:
         """Each carried line with its lineage, whether it is ``valid``, and if so its post columns."""
@@ -47,71 +61,92 @@ class CompactedLake:
         values = (f"if(problem IS NULL, {name}, NULL) AS {name}" for name in POST)
         return parsed.selectExpr("layout", "folder_source", *DATE_FIELDS, *LINEAGE, "problem IS NULL AS valid", *values)
 
-    @scratch_scope()
+    def follow(self, lake: RawLake, files: Sequence[Entry], target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+        """Carry every non-blank line, valid or not, of some whole folders of a lake into the copy.
+
+        The originals are left alone, and those of an unchanged folder are not opened. Returns the files and
+        lines of each folder, as counted in the copy.
+        """
+        listed = lake_objects(as_table(self.spark, files), lake.prefix)
+        return self._update(listed, lambda due: lake.lines(as_entries(due)), target_file_bytes)
+
     def update(
         self, objects: DataFrame, prefix: str = DEFAULT_PREFIX, target_file_bytes: int = TARGET_FILE_BYTES
     ) -> DataFrame:
-        """Carry every non-blank line of the lake files among ``objects``, valid or not, into the copy.
+        """Like ``follow``, for an archive table of ``object_key`` and ``body``."""
 
-        Only folders whose lines have changed are written again, so ``objects`` must hold whole folders. The
-        originals are read once and left alone. Returns the files and lines of each folder, counted in the copy.
-        """
-        lines = stage(
-            lake_lines(objects.withColumn("is_empty", F.col("body") == ""), prefix, keep_empty=True)
-            .withColumnsRenamed({"folder_source": "source", "pos": "line_no"})
-            .select(*FOLDER, "layout", "file_name", "line_no", "origin.*", "line", "is_empty")
-        )
-        originals = _measure_originals(lines)
-        current = self.editions.read().withColumnRenamed("digest", "copied_digest")
-        new_edition = f"e{uuid.uuid4().hex}"
-        edition = F.when(F.col("digest") == F.col("copied_digest"), F.col("edition")).otherwise(new_edition)
-        planned = stage(originals.join(current, FOLDER, "left").withColumn("edition", edition))
-        changed = planned.where(F.col("edition") == new_edition)
-        self._write(lines.dropna(subset="line_no"), changed, target_file_bytes)
-
-        copied = self._scan(planned).groupBy(*FOLDER).agg(
-            F.count("*").alias("line_count"),
-            F.sum(F.octet_length("line")).alias("line_bytes"),
-            F.count_distinct("file").alias("files_after"),
-            _digest().alias("read_digest"),
-        )
-        report = checkpoint(planned.join(copied, FOLDER, "left").fillna(0))
-        if mismatch := report.where("line_count <> lines_before OR digest <> read_digest").first():
-            raise CompactionError(f"The copy differs from the originals: {mismatch}")
-        if not changed.isEmpty():
-            self.editions.upsert(changed)
-        return report.select(*FOLDER, "files_before", "empty_files", "line_count", "line_bytes", "files_after")
-
-    def _scan(self, editions: DataFrame) -> DataFrame:
-        fields = _LINE_FIELDS | _FOLDER_FIELDS | {"edition": "string"}
-        if not folders.exists(self.spark, self.path):
-            return empty_table(self.spark, fields | {"file": "string"})
-        stored = self.spark.read.schema(ddl(fields)).parquet(self.path).withColumn("file", F.col("_metadata.file_name"))
-        # Spark reads the folder of an empty source name as null.
-        return stored.fillna({"source": ""}).join(editions, [*FOLDER, "edition"], "left_semi")
+        def lines_of(due: DataFrame) -> DataFrame:
+            return lake_lines(objects.join(due, "object_key", "left_semi"), prefix)
+
+        listed = stage(objects.selectExpr("object_key", "octet_length(body) AS size", "xxhash64(body) AS modified"))
+        return self._update(lake_objects(listed, prefix), lines_of, target_file_bytes)
+
+    def drop_extractions(self, extractions: DataFrame, erase: bool = False) -> None:
+        """Rewrite the files that hold lines of some extractions without them. No original is needed."""
+        drop_rows(self._store, self._index.files_of(extractions), _LINE_FIELDS, self._placed(extractions), _LINE_ORDER)
+        self._index.forget(extractions, erase)
 
-    def _write(self, lines: DataFrame, changed: DataFrame, target_file_bytes: int) -> None:
+    def _placed(self, extractions: DataFrame) -> DataFrame:
+        return self._index.table.matching(extractions).selectExpr("object_key AS file_key", "layout", "extraction_name")
+
+    def _update(self, listed: DataFrame, lines_of: Callable[[DataFrame], DataFrame], file_bytes: int) -> DataFrame:
+        wanted = listed.withColumnRenamed("folder_source", "source").groupBy(*FOLDER).agg(
+            F.expr("bit_xor(xxhash64(object_key, size, modified)) AS originals"),
+            F.count("*").alias("files_before"),
+            F.expr("count_if(size = 0) AS empty_files"),
+            F.expr(f"least(count(*), sum(size) DIV {file_bytes} + 1) AS slots"),
+        )
+        with scratch_scope():
+            copied = self._folders.read().selectExpr(*FOLDER, "originals AS copied", "files AS old_files")
+            due = stage(wanted.join(copied, FOLDER, "left").where("NOT originals <=> copied"))
+            if not due.isEmpty():
+                files = listed.withColumnRenamed("folder_source", "source").join(due, FOLDER, "left_semi")
+                lines = lines_of(files).withColumnsRenamed({"folder_source": "source", "pos": "line_no"})
+                self._copy(lines.select(*FOLDER, "layout", "file_name", "line_no", "origin.*", "line"), due)
+        report = self._folders.read().join(wanted, FOLDER, "left_semi")
+        return report.selectExpr(*FOLDER, *_FIGURES, "bigint(size(files)) AS files_after")
+
+    def _copy(self, lines: DataFrame, due: DataFrame) -> None:
+        with self._store.draft() as draft:
+            files = self._write(lines, due, draft)
+            key = F.regexp_replace("file_key", _DRAFTED_NAME, "lines-$1.parquet")
+            rows = draft.scan(files, "parquet", _LINE_FIELDS, Partitions("", FOLDER_FIELDS))
+            read_back = rows.fillna({"source": ""}).withColumn("object_key", key)
+            checked = _compare(lines, read_back, due)
+            self._index.add(read_back)
+
+            drafts = {re.sub(_DRAFTED_NAME, r"lines-\1.parquet", file.object_key): draft.path(file) for file in files}
+            surplus = checked.selectExpr("explode(array_except(old_files, files))").collect()
+            drafts |= {key: empty_file(draft, StructType.fromDDL(ddl(_LINE_FIELDS))) for (key,) in surplus}
+            self._store.place_all(drafts)
+        self._folders.upsert(checked)
+
+    def _write(self, lines: DataFrame, due: DataFrame, draft: FileStore) -> list[Entry]:
         """Write each folder from as many tasks as its size calls for, but never more than it had files."""
-        wanted = f"least(files_before, bytes_before DIV {target_file_bytes} + 1) AS slots"
-        slotted = lookup(lines, changed.selectExpr(*FOLDER, "edition", wanted), FOLDER)
-        # Only a file with very many lines is cut; the others stay in one piece.
-        slot = F.expr("pmod(xxhash64(file_name, line_no >> 16), slots)")
-        place = [*FOLDER, "edition"]
-        arranged = slotted.withColumns(date_folders(*DATE_FIELDS)).repartition(*FOLDER, slot)
-        arranged = arranged.select(*place, *_LINE_FIELDS).sortWithinPartitions(*place, "file_name", "line_no")
-        arranged.write.mode("append").partitionBy(*place).parquet(self.path)
+        slot = F.expr("pmod(xxhash64(file_name, extraction_name, pos >> 16), slots)")
+        slotted = lookup(lines, due.select(*FOLDER, "slots"), FOLDER).withColumn("slot", slot)
+        place = [*FOLDER, "slot"]
+        arranged = slotted.withColumns(date_folders(*DATE_FIELDS)).select(*place, *_LINE_FIELDS).repartition(*place)
+        in_order = arranged.sortWithinPartitions(*place, *_LINE_ORDER)
+        return draft.save(in_order.write.partitionBy(*place).format("parquet").option("maxRecordsPerFile", 0))
+
+
+def _compare(originals: DataFrame, read_back: DataFrame, due: DataFrame) -> DataFrame:
+    """The due folders with the figures of their new files. Raises unless those hold the same lines."""
+    before = originals.groupBy(*FOLDER).agg(_digest().alias("digest_before"))
+    after = read_back.groupBy(*FOLDER).agg(
+        _digest().alias("digest_after"),
+        F.count("*").alias("line_count"),
+        F.sum(F.octet_length("line")).alias("line_bytes"),
+        F.collect_set("object_key").alias("files"),
+    )
+    compared = due.join(before, FOLDER, "left").join(after, FOLDER, "left").fillna(0)
+    checked = stage(compared.withColumn("files", F.coalesce("files", F.array())))
+    if mismatch := checked.where("digest_before <> digest_after").select(*FOLDER).first():
+        raise CompactionError(f"The copy differs from the originals in {mismatch}.")
+    return checked
 
 
 def _digest() -> Column:
     """An aggregate that changes with any line's text or place, in whatever order the lines come."""
-    return F.expr("bit_xor(if(line_no IS NULL, 0, xxhash64(layout, file_name, line_no, line)))")
-
-
-def _measure_originals(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*FOLDER).agg(
-        F.count_distinct("layout", "file_name").alias("files_before"),
-        F.count_if("is_empty").alias("empty_files"),
-        F.sum(F.octet_length("line")).alias("bytes_before"),
-        F.count("line_no").alias("lines_before"),
-        _digest().alias("digest"),
-    )
+    return F.expr("sum(CAST(xxhash64(layout, file_name, line_no, line) AS decimal(20)))")

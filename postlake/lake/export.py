@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions.rendering import json_line, text_block
+from postlake.functions.text import escape_name
 from postlake.sources.x_search import search_posts
-from postlake.storage import folders
-from postlake.storage.object_writer import write_objects
-from postlake.storage.objects import escape_name, file_text
+from postlake.storage.files import FileStore
+from postlake.storage.named_files import write_lines
 from postlake.storage.versions import Versions
 from postlake.storage.workspace import stage
 
@@ -31,17 +31,18 @@ def export_x_searches(cards: DataFrame, limit: int, output: str) -> DataFrame:
         .join(arrays, "extraction_name", "left")
         .select(
             "extraction_name",
-            escape_name(F.concat("extraction_name", F.lit(".json"))).alias("object_key"),
+            F.concat(escape_name("extraction_name"), F.lit(".json")).alias("object_key"),
             F.concat(F.lit("["), F.concat_ws(",\n", "posts.line"), F.lit("]")).alias("text"),
             F.concat_ws("\n\n", "posts.block").alias("preview"),
         )
     )
-    versions = Versions(cards.sparkSession, folders.qualified(cards.sparkSession, output))
-    folder = versions.next_path("export")
-    write_objects(exports, folder, [])
-    versions.publish(folder)
+    versions = Versions(cards.sparkSession, output)
+    store = FileStore(cards.sparkSession, versions.next_path("export"))
+    write_lines(store, exports.select("object_key", "text"), [], F.col("text"))
+    versions.publish(store.root)
+    written = store.scan(store.entries(), "text", {"body": "string"}, wholetext=True)
     return (
-        exports.withColumn("body", file_text(F.concat(F.lit(f"{folder}/"), "object_key")))
+        exports.join(written.selectExpr("file_key AS object_key", r"btrim(body, '\n') AS body"), "object_key")
         .withColumn("ids", F.expr("from_json(body, 'array<struct<post_id: string>>').post_id"))
         .selectExpr(
             "extraction_name",

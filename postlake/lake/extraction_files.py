@@ -2,21 +2,21 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from postlake.functions.rendering import json_line
 from postlake.functions.times import utc_day
 from postlake.lake import layout
-from postlake.lake.layout import DEFAULT_PREFIX
 from postlake.lake.lineage import WRITE_ORDER
+from postlake.lake.raw import RawLake
 from postlake.operators.joins import lookup
 from postlake.schemas import COMPLETED, EXTRACTION_KEY, POST, TASK_KEY
 from postlake.storage.files import FileStore
-from postlake.storage.object_writer import Storage, write_objects
-from postlake.storage.workspace import scratch_folder, stage
+from postlake.storage.named_files import write_lines
+from postlake.storage.workspace import stage
 
-LINES_PER_PART = 10_000
+LINES_PER_PART = 100_000
 
 logger = logging.getLogger(__name__)
 
@@ -24,30 +24,32 @@ logger = logging.getLogger(__name__)
 def write_extraction_files(
     tasks: DataFrame,
     posts: DataFrame,
-    root: str,
-    prefix: str = DEFAULT_PREFIX,
+    lake: RawLake,
     lines_per_part: int = LINES_PER_PART,
-    storage: Storage = FileStore,
+    index: bool = False,
     isolate_errors: bool = False,
 ) -> DataFrame:
     """Write the file of each completed task, and return per task what its ``object_key`` then holds.
 
     A task without posts gets a zero-byte file under the day it started. Where tasks share a key, the file is
     that of the one that started last, and the others are marked ``replaced``. Writing again replaces the
-    files. With ``isolate_errors``, a file that ``storage`` refuses gives its tasks a ``write_error`` and stops
-    no other. One file per task means very many small files; ``RawLake`` is the form for large volumes.
+    files. With ``index``, the lake's index learns each task's file first. With ``isolate_errors``, a file that the
+    store refuses gives its tasks a ``write_error`` and stops no other. One file per task means very many small
+    files; ``RawLake.append`` is the form for large volumes.
     """
     line = F.struct("pos", "post_id")
     extents = posts.groupBy(*EXTRACTION_KEY).agg(
-        layout.first_post_day(), F.min(line).alias("first"), F.max(line).alias("last")
+        layout.first_post_day(), F.min(line).alias("first"), F.max(line).alias("last"), F.count("*").alias("lines")
     )
     completed = tasks.where(f"status = '{COMPLETED}' AND extraction_name IS NOT NULL")
-    write = F.struct(*WRITE_ORDER, *EXTRACTION_KEY, "first", "last")
+    write = F.struct(*WRITE_ORDER, *EXTRACTION_KEY, "first", "last", "lines")
     addressed = stage(
         lookup(completed, extents, EXTRACTION_KEY, "left")
         .withColumn("lake_day", F.coalesce("lake_day", utc_day("started_at")))
-        .select(layout.object_key(prefix).alias("object_key"), write.alias("own"))
+        .select(layout.object_key(lake.prefix).alias("object_key"), write.alias("own"))
     )
+    if index:
+        lake.index.add(layout.as_stored(addressed.select("object_key", "own.*")).where(F.col("layout") == layout.NAMED))
     seen = Observation()
     files = addressed.groupBy("object_key").agg(F.max("own").alias("final"), F.count("*").alias("writers"))
     files = stage(files.observe(seen, F.expr("max(final.last.pos) AS longest"), F.expr("sum(writers - 1) AS replaced")))
@@ -55,17 +57,16 @@ def write_extraction_files(
         logger.warning("The files of %d task(s) are replaced by later ones of the same key.", seen.get["replaced"])
 
     targets = files.select("object_key", "final.source", "final.extraction_name")
-    pieces, parts_root = lookup(posts, targets, EXTRACTION_KEY).select("object_key", "pos", *POST), None
-    if (seen.get["longest"] or 0) >= lines_per_part:
-        parts_root = scratch_folder(posts.sparkSession, "parts")
-        pieces = _with_parts(pieces, parts_root, lines_per_part)
-    pieces = pieces.unionByName(targets.select("object_key"), allowMissingColumns=True)
-    written = write_objects(pieces, root, ["pos"], _line(), parts_root, storage, isolate_errors)
+    rows = lookup(posts, targets, EXTRACTION_KEY).select("object_key", "pos", *POST)
+    rows = rows.unionByName(targets.select("object_key"), allowMissingColumns=True)
+    part = F.expr(f"pos DIV {lines_per_part}") if (seen.get["longest"] or 0) >= lines_per_part else None
+    text = F.when(F.isnotnull("source"), json_line())
+    errors = write_lines(lake.store, rows, ["pos"], text, part, isolate_errors)
 
-    return lookup(addressed, files.join(written, "object_key"), ["object_key"]).selectExpr(
+    return lookup(addressed, files.join(errors, "object_key", "left"), ["object_key"]).selectExpr(
         *(f"own.{name}" for name in TASK_KEY),
         "object_key",
-        "line_count",
+        "nvl2(write_error, NULL, zeroifnull(final.lines)) AS line_count",
         "final.first.post_id AS first_post_id",
         "final.last.post_id AS last_post_id",
         "own <> final AS replaced",
@@ -73,23 +74,7 @@ def write_extraction_files(
     )
 
 
-def _line() -> Column:
-    """Null for a row that stands for a file or a part, and not for a post."""
-    return F.when(F.isnotnull("source"), F.concat(json_line(), F.lit("\n")))
-
-
-def _with_parts(lines: DataFrame, parts_root: str, lines_per_part: int) -> DataFrame:
-    """One task must write a whole file, so it gets only the start of a long one as rows.
-
-    The rest is put in order by other tasks, as parts whose bytes that task merely appends.
-    """
-    rest = lines.where(f"pos >= {lines_per_part}").withColumn("start", F.expr(f"pos - pos % {lines_per_part}"))
-    rest = rest.withColumn("part", F.sha2(F.concat_ws(" ", "start", "object_key"), 256))
-    write_objects(rest.withColumn("object_key", F.col("part")), parts_root, ["pos"], _line())
-    parts = rest.selectExpr("object_key", "start AS pos", "part").distinct()
-    return lines.where(f"pos < {lines_per_part}").unionByName(parts, allowMissingColumns=True)
-
-
 def restore_objects(objects: DataFrame, root: str) -> None:
-    """Lay the rows of an archive table (``object_key``, ``body``) out as files under ``root``."""
-    write_objects(objects.selectExpr("object_key", "body AS text"), root, [])
+    """Lay an archive table of ``object_key`` and ``body`` out as files. A cut last line gets its line feed."""
+    lines = F.expr(r"CASE WHEN endswith(body, '\n') THEN left(body, length(body) - 1) WHEN body <> '' THEN body END")
+    write_lines(FileStore(objects.sparkSession, root), objects.select("object_key", "body"), [], lines)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.rendering import json_line, text_block
 from postlake.functions.times import iso_text
-from postlake.lake import audit, compaction, export, extraction_files, lineage, lines, merge, purge, upkeep
+from postlake.lake import audit, export, extraction_files, lineage, lines, merge, purge, upkeep
 from postlake.lake.layout import DEFAULT_PREFIX, has_layout
 from postlake.lake.raw import RawLake
 from postlake.schemas import POST_KEY, TASK_KEY
@@ -19,21 +19,24 @@ from postlake.session import apply_defaults
 from postlake.sources.conform import distinct_rows
 from postlake.sources.x_search import DEFAULT_LIMIT
 from postlake.storage import folders
-from postlake.storage.objects import read_objects
+from postlake.storage.files import Entry, FileStore
 from postlake.storage.stored_table import StoredTable
-from postlake.storage.workspace import output_folder
+from postlake.storage.workspace import output_folder, stage
 from postlake.tables import read_table
 
 logger = logging.getLogger(__name__)
 
 
-def _lake_files(spark: SparkSession, data_dir: str, lake: str | None, prefix: str, period: str | None) -> DataFrame:
-    if lake:
-        return lines.read_lake_blocks(apply_defaults(spark), lake, prefix, [period] if period else None)
+def _archived(spark: SparkSession, data_dir: str, prefix: str, period: str | None) -> DataFrame:
     archived = read_table(spark, data_dir, "lake_files").where(has_layout(prefix))
     return archived.where(F.col("object_key").contains(f"/{period.strip('/')}/")) if period else archived
 
 
+def _listed(spark: SparkSession, root: str, prefix: str, period: str | None) -> tuple[RawLake, list[Entry]]:
+    lake = RawLake(apply_defaults(spark), root, prefix)
+    return lake, lake.files([period] if period else None)
+
+
 def post_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored post in the lake's JSON line format, with its two times as written there."""
     return read_table(spark, data_dir, "lake_posts").select(
@@ -63,9 +66,8 @@ def lake_write_extraction_files(
 ) -> DataFrame:
     """Write one named JSON-lines file per completed task, and report each file."""
     tasks, posts = (read_table(spark, data_dir, name) for name in ("extraction_job_tasks", "lake_posts"))
-    return extraction_files.write_extraction_files(tasks, posts, output_folder(spark, output), prefix).drop(
-        "replaced", "write_error"
-    )
+    lake = RawLake(spark, output_folder(spark, output), prefix)
+    return extraction_files.write_extraction_files(tasks, posts, lake).drop("replaced", "write_error")
 
 
 def lake_read_files(
@@ -82,9 +84,9 @@ def lake_read_files(
     """
     folder = output_folder(apply_defaults(spark), output)
     if not lake:
-        extraction_files.restore_objects(_lake_files(spark, data_dir, None, prefix, period), folder)
-    files = _lake_files(spark, data_dir, lake or folder, prefix, period)
-    return lines.load_posts(files, lines.quarantine_table(spark, f"{folder}/quarantine"), prefix)
+        extraction_files.restore_objects(_archived(spark, data_dir, prefix, period), folder)
+    stored, files = _listed(spark, lake or folder, prefix, period)
+    return lines.load_posts(stored.lines(files), lines.quarantine_table(spark, f"{folder}/quarantine"))
 
 
 def lake_insert_new_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -118,37 +120,53 @@ def lake_compaction(
     period: str | None = None,
 ) -> DataFrame:
     """Copy the lake's lines into few large files per folder, and report each folder."""
-    files = _lake_files(spark, data_dir, lake, prefix, period)
-    return compaction.CompactedLake(spark, f"{output_folder(spark, output)}/compacted").update(files, prefix)
+    copy = upkeep.compacted_copy(spark, output_folder(spark, output))
+    if lake:
+        return copy.follow(*_listed(spark, lake, prefix, period))
+    return copy.update(_archived(spark, data_dir, prefix, period), prefix)
 
 
 def lake_file_audit(
     spark: SparkSession, data_dir: str, lake: str | None = None, prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
     """Check every object of the lake, inside its prefix or not, for a wrong path, damaged lines and copies."""
-    objects = read_objects(apply_defaults(spark), lake) if lake else read_table(spark, data_dir, "lake_files")
-    return audit.audit_objects(objects, prefix)
+    if lake:
+        store = FileStore(apply_defaults(spark), lake)
+        contents = audit.stored_contents(store, store.entries())
+    else:
+        contents = audit.archived_contents(read_table(spark, data_dir, "lake_files"))
+    return audit.audit_objects(stage(contents), prefix)
 
 
 def lake_invalid_lines(
     spark: SparkSession, data_dir: str, lake: str | None = None, prefix: str = DEFAULT_PREFIX, period: str | None = None
 ) -> DataFrame:
     """The lines that loading the lake would quarantine, each with the first thing that is wrong with it."""
-    parsed = lines.parse_lines(lines.split_lines(_lake_files(spark, data_dir, lake, prefix, period)))
-    return parsed.dropna(subset="problem").select(*lines.QUARANTINE_FIELDS)
+    if lake:
+        stored, files = _listed(spark, lake, prefix, period)
+        found = stored.lines(files)
+    else:
+        found = lines.split_lines(_archived(spark, data_dir, prefix, period))
+    return lines.parse_lines(found).dropna(subset="problem").select(*lines.QUARANTINE_FIELDS)
 
 
 def lake_upkeep(
     spark: SparkSession, data_dir: str, lake: str, output: str | None = None, prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
     """Audit a lake folder, bring its compacted copy up to date, and read that copy."""
-    return upkeep.keep_up(apply_defaults(spark), lake, output_folder(spark, output), prefix).posts()
+    return upkeep.keep_up(RawLake(apply_defaults(spark), lake, prefix), output_folder(spark, output)).posts()
 
 
-def lake_purge_posts(spark: SparkSession, data_dir: str, lake: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Take the posts of the jobs to be purged out of a lake folder, and report each of its folders."""
+def lake_purge_posts(
+    spark: SparkSession, data_dir: str, lake: str, upkeep_output: str | None = None, prefix: str = DEFAULT_PREFIX
+) -> DataFrame:
+    """Take the posts of the jobs to be purged out of a lake folder, and report each of its folders.
+
+    With an ``upkeep_output``, they leave the compacted copy there as well.
+    """
     tasks, requests = (read_table(spark, data_dir, name) for name in ("extraction_job_tasks", "purge_requests"))
-    return purge.purge_posts(lake, tasks, requests, prefix)
+    stored, copy = RawLake(spark, lake, prefix), upkeep.compacted_copy(spark, upkeep_output) if upkeep_output else None
+    return purge.purge_report(stored, purge.purge_posts(stored, tasks, requests, copy))
 
 
 def lake_ledger_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,30 +8,27 @@ passes midnight stays in one folder, and the age of a post plays no part.
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlake.functions.text import strip
+from postlake.functions.text import strip, unescape
 from postlake.functions.times import utc_day
 from postlake.operators.joins import lookup
-from postlake.storage import folders
-from postlake.storage.objects import unescape
 
 DEFAULT_PREFIX = "raw"
 FOLDER = ["source", "year", "month", "day"]
 DATE_FIELDS = {"year": "int", "month": "int", "day": "int"}
+FOLDER_FIELDS = {"source": "string", **DATE_FIELDS}
 
 NAMED, BULK = "named", "bulk"
 STORED_KEY = ["layout", "source", "extraction_name"]
 LINEAGE = {"job_id": "string", "keyword": "string", "extraction_name": "string", "pos": "int"}
 
-_BELOW_PREFIX = (
-    r"/source=([^/]+)/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})"
-    r"/([^/]+(?=\.jsonl\z)|part-[0-9]+-[0-9a-f-]{36}\.c[0-9]+(?=\.txt\z))"
-)
+_BULK_NAME = r"part-[0-9]+-[0-9a-f-]{36}\.c[0-9]+"
+_DAY_FOLDER = "/source=([^/]+)/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})"
 # The folder name that Spark's writer gives an empty value.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -40,14 +37,6 @@ def clean_prefix(prefix: str) -> str:
     return prefix.strip("/") or DEFAULT_PREFIX
 
 
-def period_folders(spark: SparkSession, root: str, prefix: str, periods: Iterable[str]) -> list[str]:
-    """The keys of the folders that any source has for periods such as ``year=2026/month=01``."""
-    prefix = clean_prefix(prefix)
-    sources = [name for name in folders.child_names(spark, f"{root}/{prefix}") if name.startswith("source=")]
-    keys = (f"{prefix}/{source}/{period}" for period in periods for source in sources)
-    return [key for key in keys if folders.exists(spark, f"{root}/{key}")]
-
-
 def day_period(day: date) -> str:
     return f"year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
 
@@ -94,23 +83,40 @@ def object_key(prefix: str = DEFAULT_PREFIX) -> Column:
 
 
 def _key_pattern(prefix: str) -> str:
-    return rf"\A{re.escape(clean_prefix(prefix))}{_BELOW_PREFIX}"
+    return rf"{re.escape(clean_prefix(prefix))}{_DAY_FOLDER}/(?:[^/]+\.jsonl|{_BULK_NAME}\.txt)"
+
+
+def is_lake_file(key: str, prefix: str = DEFAULT_PREFIX) -> bool:
+    """Whether a key names a lake file of either layout."""
+    return bool(re.fullmatch(_key_pattern(prefix), key))
+
+
+def is_bulk(key: str) -> bool:
+    return bool(re.search(rf"/{_BULK_NAME}\.txt\Z", key))
+
+
+def looks_encoded(key: str) -> bool:
+    """Whether Spark would read the source folder of a key as anything but its name."""
+    return bool(re.search(f"/source=(?:[^/]*%|{_EMPTY_VALUE}/)", key))
 
 
 def has_layout(prefix: str = DEFAULT_PREFIX) -> Column:
-    """Whether a row's ``object_key`` names a lake file of either layout."""
-    return F.regexp_like("object_key", F.lit(_key_pattern(prefix)))
+    """``is_lake_file`` for a row's ``object_key``."""
+    return F.regexp_like("object_key", F.lit(rf"\A{_key_pattern(prefix)}\z"))
 
 
-def lake_objects(objects: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Keep the rows whose ``object_key`` names a lake file, and add its ``layout``, folder and ``file_name``."""
-    source, *dates, name = (F.regexp_extract("object_key", _key_pattern(prefix), group) for group in range(1, 6))
+def key_columns(prefix: str = DEFAULT_PREFIX) -> dict[str, Column]:
+    """What the ``object_key`` of a lake file says: its ``layout``, its folder and its ``file_name``."""
+    source, *dates = (F.regexp_extract("object_key", _key_pattern(prefix), group) for group in range(1, 5))
     is_named = F.col("object_key").endswith(".jsonl")
-    return objects.where(has_layout(prefix)).withColumns(
-        {
-            "layout": F.when(is_named, NAMED).otherwise(BULK),
-            "folder_source": F.when(is_named, source).when(source == _EMPTY_VALUE, "").otherwise(unescape(source)),
-            **{field: value.try_cast("int") for field, value in zip(DATE_FIELDS, dates)},
-            "file_name": name,
-        }
-    )
+    return {
+        "layout": F.when(is_named, NAMED).otherwise(BULK),
+        "folder_source": F.when(is_named, source).when(source == _EMPTY_VALUE, "").otherwise(unescape(source)),
+        **{field: value.try_cast("int") for field, value in zip(DATE_FIELDS, dates)},
+        "file_name": F.regexp_replace(F.substring_index("object_key", "/", -1), r"\.[a-z]+\z", ""),
+    }
+
+
+def lake_objects(objects: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Keep the rows whose ``object_key`` names a lake file, and add its ``key_columns``."""
+    return objects.where(has_layout(prefix)).withColumns(key_columns(prefix))

@@ -1,19 +1,22 @@
 """The lines of lake files: reading, checking against the post record, and quarantine."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlake.functions.json_values import NO_LENGTH_LIMIT, with_computed_once, with_json_object
 from postlake.functions.text import has_content
 from postlake.functions.times import parse_iso_time
 from postlake.lake import layout
-from postlake.lake.layout import BULK, DATE_FIELDS, DEFAULT_PREFIX, LINEAGE
+from postlake.lake.layout import BULK, DATE_FIELDS, DEFAULT_PREFIX, FOLDER_FIELDS, LINEAGE
 from postlake.schemas import POST, REQUIRED_POST_FIELDS, ddl
-from postlake.storage.objects import SPLIT_BYTES, list_objects, read_blocks
+from postlake.storage.files import Entry, FileStore, Partitions
 from postlake.storage.stored_table import StoredTable
-from postlake.storage.workspace import stage
+
+# Up to this size a file is read as one value, which numbers its lines without a shuffle.
+WHOLE_BYTES = 16 << 20
 
 QUARANTINE_FIELDS = {"object_key": "string", "pos": "int", "problem": "string", "line": "string"}
 
@@ -21,47 +24,74 @@ QUARANTINE_FIELDS = {"object_key": "string", "pos": "int", "problem": "string",
 _WRITTEN_AS = {"string": "STRING", "timestamp": "STRING", "bigint": "BIGINT", "boolean": "BOOLEAN"}
 
 
-def read_lake_blocks(
-    spark: SparkSession,
-    root: str,
-    prefix: str = DEFAULT_PREFIX,
-    periods: Sequence[str] | None = None,
-    split_bytes: int = SPLIT_BYTES,
-) -> DataFrame:
-    """The text of the lake files under ``root``. With ``periods``, other folders are not even listed."""
-    inside = [layout.clean_prefix(prefix)] if periods is None else layout.period_folders(spark, root, prefix, periods)
-    return read_blocks(list_objects(spark, root, inside).where(layout.has_layout(prefix)), root, split_bytes)
+def every_line(objects: DataFrame) -> DataFrame:
+    """One row per ``line`` of each ``body``, blank or not, with its number ``pos``. Only a line feed ends a line."""
+    ended = objects.withColumn("unterminated", F.expr(r"body <> '' AND NOT endswith(body, '\n')"))
+    lines = ended.select("*", F.posexplode(F.split("body", "\n")).alias("pos", "line"))
+    return lines.withColumn("pos", F.col("pos") + 1).drop("body")
 
 
-def split_lines(objects: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per non-blank ``line`` of each ``body``, with its number ``pos``. Only a line feed ends a line.
+def split_lines(objects: DataFrame) -> DataFrame:
+    """``every_line`` but the blank ones."""
+    return every_line(objects).where(has_content("line"))
 
-    A body is a whole file, unless it comes with the number of ``lines_before`` it. With ``keep_empty``, a
-    blank first line gives a row with a null ``pos``, so that every file has one.
-    """
-    before = F.col("lines_before") if "lines_before" in objects.columns else F.lit(0)
-    lines = objects.select("*", F.posexplode(F.split("body", "\n")).alias("pos", "line"))
-    wanted, pos = has_content("line"), (before + F.col("pos") + 1).cast("int")
-    if keep_empty:
-        wanted, pos = wanted | (F.col("pos") == 0), F.when(wanted, pos)
-    return lines.where(wanted).withColumn("pos", pos).drop("body", "lines_before")
 
+def read_lines(
+    store: FileStore, files: Sequence[Entry], base: str | None = None, whole_bytes: int = WHOLE_BYTES, **options
+) -> DataFrame:
+    """``every_line`` of some stored files, by Spark's text scan. Those of a bulk file have no order, and no ``pos``.
 
-def lake_lines(objects: DataFrame, prefix: str = DEFAULT_PREFIX, keep_empty: bool = False) -> DataFrame:
-    """The lines of the lake files among ``objects``, each with what its path says and its ``origin``.
-
-    The origin is a struct of the ``LINEAGE`` fields: those in a bulk line, or else its file's name and its number.
+    With a ``base`` key, the source and day folders below it are partition columns.
     """
-    lines = split_lines(layout.lake_objects(objects, prefix), keep_empty)
+    partitions = Partitions(base, FOLDER_FIELDS) if base else None
+
+    def scan(chosen: list[Entry], value: str, **how) -> DataFrame:
+        rows = store.scan(chosen, "text", {value: "string"}, partitions, **how, **options)
+        return rows.withColumnRenamed("file_key", "object_key")
+
+    bulk, small, large = [], [], []
+    for file in files:
+        (bulk if layout.is_bulk(file.object_key) else small if file.size <= whole_bytes else large).append(file)
+    scans = [every_line(scan(small, "body", wholetext=True))]
+    if bulk:
+        scans.append(scan(bulk, "line", lineSep="\n"))
+    if large:
+        scans.append(_numbered(scan(large, "line", lineSep="\n")))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Each split of a file numbers its own lines, starting from the count of the splits before it."""
+    split, file = ["object_key", "split_start"], Window.partitionBy("object_key")
+    counts = lines.groupBy(*split, "file_size").agg(
+        F.count("*").alias("lines"), F.sum(F.octet_length("line") + 1).alias("bytes")
+    )
+    before = F.sum("lines").over(file.orderBy("split_start")) - F.col("lines")
+    # The scan drops a byte order mark, which shows in the bytes that no line accounts for.
+    had_mark = F.col("file_size") > F.sum("bytes").over(file)
+    starts = counts.select(*split, before.alias("before"), had_mark.alias("had_mark"))
+    rows = lines.withColumn("arrival", F.monotonically_increasing_id()).join(starts, split)
+    pos = F.col("before") + F.row_number().over(Window.partitionBy(*split).orderBy("arrival"))
+    line = F.concat(F.when(F.expr("had_mark AND pos = 1"), "\ufeff").otherwise(""), F.make_valid_utf8("line"))
+    return rows.withColumn("pos", pos.cast("int")).withColumn("line", line).drop("arrival", "before", "had_mark")
+
+
+def lake_lines(objects: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """The lines of the lake files in a table of ``object_key`` and ``body``, as ``RawLake.lines`` gives a folder's."""
+    return with_origin(split_lines(layout.lake_objects(objects, prefix)))
+
+
+def with_origin(lines: DataFrame) -> DataFrame:
+    """Add a struct of the ``LINEAGE`` fields: those in a bulk line, or else its file's name and its number."""
     by_name = F.expr(f"CAST(struct(NULL, NULL, file_name, pos) AS struct<{ddl(LINEAGE)}>)")
     own = F.from_json("line", ddl(LINEAGE), NO_LENGTH_LIMIT)
     return lines.withColumn("origin", F.when(F.col("layout") == BULK, own).otherwise(by_name))
 
 
-def load_posts(objects: DataFrame, quarantine: StoredTable, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def load_posts(lines: DataFrame, quarantine: StoredTable) -> DataFrame:
     """The valid lines of a lake as typed posts. Invalid lines go to ``quarantine`` and stop nothing."""
-    parsed = stage(parse_lines(lake_lines(objects, prefix)).drop("layout", "file_name"))
-    quarantine.upsert(parsed.where("problem IS NOT NULL"))
+    parsed = parse_lines(lines)
+    quarantine.upsert(parsed.where("problem IS NOT NULL").select(*QUARANTINE_FIELDS).distinct())
     place = ["object_key", "origin.pos", "origin.extraction_name", "folder_source", *DATE_FIELDS]
     return parsed.where("problem IS NULL").selectExpr(*place, *POST)
 
@@ -95,5 +125,5 @@ def _is_wrong(name: str) -> str:
 
 
 def quarantine_table(spark: SparkSession, path: str) -> StoredTable:
-    """Invalid lines by file and line number, so reading a file again adds nothing."""
-    return StoredTable(spark, path, QUARANTINE_FIELDS, ["object_key", "pos"])
+    """Invalid lines by file, line number and text, so reading a file again adds nothing."""
+    return StoredTable(spark, path, QUARANTINE_FIELDS, ["object_key", "pos", "line"])

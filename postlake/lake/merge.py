@@ -1,32 +1,45 @@
 """Merging batches of fetched posts into stored tables by post, so that reruns are harmless."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.functions.text import has_content
+from postlake.lake.post_keys import PostKeys
 from postlake.operators.groups import first_per_key, last_per_key
-from postlake.schemas import POST, POST_KEY, SIGHTING_ORDER, TABLES, TASK_KEY, ddl
-from postlake.storage import folders
+from postlake.schemas import POST, POST_KEY, SIGHTING_ORDER, TABLES, TASK_KEY
+from postlake.storage.files import Entry, FileStore
 from postlake.storage.stored_table import StoredTable
 from postlake.storage.workspace import stage
 
 
+def new_posts(batch: DataFrame, keys: PostKeys) -> DataFrame:
+    """The first row of each of the batch's posts that the lake of ``keys`` does not hold."""
+    return stage(first_per_key(batch, POST_KEY, SIGHTING_ORDER).join(keys.stored(batch), POST_KEY, "left_anti"))
+
+
+def table_keys(lake: FileStore) -> PostKeys:
+    """The keys of a ``lake_posts`` Parquet folder, kept in its subfolder ``_keys``."""
+
+    def read_keys(files: Sequence[Entry]) -> DataFrame:
+        rows = lake.scan(files, "parquet", dict.fromkeys(POST_KEY, "string"))
+        return rows.selectExpr(*POST_KEY, "file_key AS object_key")
+
+    return PostKeys(lake.spark, f"{lake.root}/_keys", lake.data_files(), read_keys)
+
+
 def insert_new_posts(batch: DataFrame, lake_path: str) -> DataFrame:
     """Append to a ``lake_posts`` Parquet folder the first row of each post that it does not hold yet.
 
     Rows without an id are left out. Returns the fetched, inserted and duplicate counts of each
-    extraction. Of the stored rows only the two key columns are read, and none is rewritten.
+    extraction. Of the stored files only those are opened that came since the last merge, and none is rewritten.
     """
-    spark = batch.sparkSession
+    lake = FileStore(batch.sparkSession, lake_path)
     identified = batch.where(has_content("post_id"))
-    new = first_per_key(identified, POST_KEY, SIGHTING_ORDER)
-    if folders.exists(spark, lake_path):
-        stored = spark.read.schema(ddl(TABLES["lake_posts"])).parquet(lake_path)
-        # Spark moves the semi join below the distinct if the batch is small, and so spares the lake a shuffle.
-        known = stored.select(*POST_KEY).distinct().join(identified.select(*POST_KEY).distinct(), POST_KEY, "left_semi")
-        new = new.join(known, POST_KEY, "left_anti")
-    new = stage(new)
-    new.selectExpr(*TABLES["lake_posts"]).write.mode("append").parquet(lake_path)
+    new = new_posts(identified, table_keys(lake))
+    if not new.isEmpty():
+        lake.append(new.selectExpr(*TABLES["lake_posts"]).write.format("parquet"))
 
     extraction = [*TASK_KEY, "extraction_name"]
     fetched = identified.groupBy(*extraction).agg(F.count_distinct("pos").alias("fetched_count"))
@@ -36,7 +49,7 @@ def insert_new_posts(batch: DataFrame, lake_path: str) -> DataFrame:
 
 
 def current_posts_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, POST, POST_KEY)
+    return StoredTable(spark, path, POST, POST_KEY, find_by=["post_id"])
 
 
 def latest_posts(sightings: DataFrame) -> DataFrame:

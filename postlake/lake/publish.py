@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from postlake.lake.layout import DEFAULT_PREFIX
-from postlake.lake.lines import load_posts, quarantine_table, read_lake_blocks
+from postlake.lake.lines import load_posts, quarantine_table
+from postlake.lake.raw import RawLake
 from postlake.ledger.store import Ledger
 from postlake.schemas import TABLES
 
@@ -18,7 +19,7 @@ def publish_tables(
     quarantine = quarantine_table(spark, f"{data_dir}/quarantine")
     ledger = Ledger(spark, f"{output}/ledger")
     tables = {
-        "lake_posts": load_posts(read_lake_blocks(spark, output, prefix), quarantine, prefix),
+        "lake_posts": load_posts(RawLake(spark, output, prefix).lines(), quarantine),
         "extraction_jobs": ledger.jobs(),
         "extraction_job_tasks": ledger.tasks(),
         "keyword_lines": keyword_lines,

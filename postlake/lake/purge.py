@@ -1,39 +1,71 @@
-"""Taking the posts of purged jobs out of the lake."""
+"""Taking the posts of purged jobs out of the lake and its compacted copy, at a cost that follows those posts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions.json_values import NO_LENGTH_LIMIT
-from postlake.lake.layout import DEFAULT_PREFIX, FOLDER, STORED_KEY, as_stored
+from postlake.lake.compaction import CompactedLake
+from postlake.lake.layout import BULK, FOLDER, STORED_KEY, as_stored, lake_objects
 from postlake.lake.lineage import last_writers
-from postlake.lake.lines import lake_lines, read_lake_blocks
+from postlake.lake.raw import RawLake
 from postlake.operators.joins import lookup
-from postlake.storage.object_writer import drop_lines, line_digest
+from postlake.storage.files import Entry, as_entries, as_table
 from postlake.storage.workspace import stage
 
 
-def purge_posts(root: str, tasks: DataFrame, requests: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Delete the lines, in either layout, that the tasks of the requested ``job_id``s stored.
+def purge_posts(
+    lake: RawLake, tasks: DataFrame, requests: DataFrame, copy: CompactedLake | None = None, erase: bool = False
+) -> DataFrame:
+    """Delete the lines, in either layout, that the requested ``job_id``s stored, and count them by job and folder.
 
-    Run it before the ledger is purged, since only ``tasks`` links a line to its job. Only the files that hold
-    such lines are rewritten, each in one step, so a stop midway loses nothing and a second run finishes the
-    work. Returns per folder its rows before and the deleted ones, and what is read back afterwards.
+    Run it before the ledger is purged, since only ``tasks`` links a named file to its job. Only the files that
+    hold such lines are opened, and each is replaced in one step, so a stop midway loses nothing and a second run
+    finishes the work. With ``erase``, not even an old file of the indexes names the extractions afterwards.
     """
+    listed = lake_objects(as_table(lake.spark, [file for file in lake.files() if file.size]), lake.prefix)
+    _index_strangers(lake, listed.where(F.col("layout") == BULK))
+    owned = stage(_extractions_of(requests.select("job_id").distinct(), tasks, lake))
+    doomed = owned.select(*STORED_KEY)
+    files = _holding(lake, listed, doomed)
+    lines = lookup(lake.traced_lines(files).drop("job_id"), owned, STORED_KEY)
+    deleted = stage(lines.groupBy("job_id", *FOLDER).agg(F.count("*").alias("rows_deleted")))
+    lake.drop_lines(files, doomed)
+    if copy:
+        copy.drop_extractions(doomed, erase)
+    lake.index.forget(doomed, erase)
+    return deleted
 
-    def stored() -> DataFrame:
-        lines = lake_lines(read_lake_blocks(tasks.sparkSession, root, prefix), prefix)
-        return lines.withColumnRenamed("folder_source", "source").select("*", "origin.extraction_name")
 
-    writers = last_writers(as_stored(tasks), STORED_KEY)
-    purged = lookup(writers, requests.select("job_id").distinct(), ["job_id"], "left_semi")
-    lines = stored().select(*FOLDER, "layout", "extraction_name", "object_key", "pos", line_digest())
-    judged = stage(lookup(lines, purged.selectExpr(*STORED_KEY, "true AS purged"), STORED_KEY, "left"))
-    drop_lines(judged.where("purged"), root)
-
-    before = judged.groupBy(*FOLDER).agg(F.count("*").alias("rows_before"), F.count("purged").alias("rows_deleted"))
-    after = stored().groupBy(*FOLDER).agg(
+def purge_report(lake: RawLake, deleted: DataFrame) -> DataFrame:
+    """Per folder, what a purge deleted beside what is left. Unlike the purge, this reads the whole lake."""
+    after = lake.traced_lines(lake.files()).groupBy(*FOLDER).agg(
         F.count("*").alias("rows_after"),
         F.count_distinct("extraction_name").alias("extractions_after"),
         F.count_distinct(F.from_json("line", "post_id string", NO_LENGTH_LIMIT).post_id).alias("posts_after"),
     )
-    return before.join(after, FOLDER, "left").fillna(0)
+    counts = ["rows_deleted", "rows_after", "extractions_after", "posts_after"]
+    gone = deleted.groupBy(*FOLDER).agg(F.sum("rows_deleted").alias("rows_deleted"))
+    both = gone.join(after, FOLDER, "full").fillna(0)
+    return both.selectExpr(*FOLDER, "rows_deleted + rows_after AS rows_before", *counts)
+
+
+def _index_strangers(lake: RawLake, bulk_files: DataFrame) -> None:
+    """A bulk file that was copied in, or is older than the index, is read once and known from then on."""
+    if strangers := as_entries(bulk_files.join(lake.index.table.read(), "object_key", "left_anti")):
+        lake.index.add(lake.traced_lines(strangers))
+
+
+def _extractions_of(job_ids: DataFrame, tasks: DataFrame, lake: RawLake) -> DataFrame:
+    """Those that a job's task was the last to name, and its superseded attempts, which only the index remembers."""
+    writers, owned = as_stored(tasks.dropna(subset="extraction_name")), [*STORED_KEY, "job_id"]
+    indexed = lake.index.table.matching(job_ids).select(*owned)
+    candidates = lookup(writers, job_ids, ["job_id"], "left_semi").select(*owned).union(indexed)
+    rivals = lookup(writers, candidates, STORED_KEY, "left_semi").unionByName(indexed, allowMissingColumns=True)
+    return lookup(last_writers(rivals, STORED_KEY), job_ids, ["job_id"], "left_semi").select(*owned)
+
+
+def _holding(lake: RawLake, listed: DataFrame, extractions: DataFrame) -> list[Entry]:
+    """A named file tells its extraction by its name, whoever wrote it."""
+    named = listed.withColumnsRenamed({"folder_source": "source", "file_name": "extraction_name"})
+    by_name = lookup(named, extractions, STORED_KEY, "left_semi")
+    return sorted({*as_entries(by_name), *lake.files_of(extractions)})

@@ -1,89 +1,157 @@
-"""The lake in bulk form: few large files per folder, whose lines name their own task."""
+"""The lake folder: appending posts in bulk, finding the files of a task, and reading lines of either layout."""
 
+from collections.abc import Sequence
+from contextlib import suppress
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.functions.json_values import NO_LENGTH_LIMIT
 from postlake.functions.rendering import json_line
+from postlake.functions.text import has_content
 from postlake.lake import layout
-from postlake.lake.layout import DATE_FIELDS, DEFAULT_PREFIX, FOLDER, LINEAGE, STORED_KEY
-from postlake.lake.lines import lake_lines, read_lake_blocks
+from postlake.lake.index import FileIndex
+from postlake.lake.layout import DATE_FIELDS, DEFAULT_PREFIX, FOLDER, FOLDER_FIELDS, LINEAGE
+from postlake.lake.lines import WHOLE_BYTES, read_lines, with_origin
 from postlake.operators.joins import lookup
-from postlake.schemas import POST, ddl
+from postlake.schemas import EXTRACTION_KEY, POST, TASK_KEY
 from postlake.storage import folders
-from postlake.storage.object_writer import drop_lines, line_digest
+from postlake.storage.files import Entry, FileStore, Partitions
+from postlake.storage.named_files import rewrite
 from postlake.storage.workspace import scratch_scope, stage
-from postlake.tables import empty_table
 
 STORED_FIELDS = LINEAGE | POST | DATE_FIELDS
 
 
 class RawLake:
-    """JSON lines under ``root/prefix``, partitioned by source and collection day."""
+    """JSON lines under ``root/prefix``, partitioned by source and collection day, and written through ``storage``.
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX):
+    Any number of writers may append at once. ``index`` tells which files hold the lines of an extraction.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, prefix: str = DEFAULT_PREFIX, storage: type[FileStore] = FileStore
+    ):
         self.spark = spark
-        self.root = root
-        self.prefix = prefix
-        self.path = f"{root}/{layout.clean_prefix(prefix)}"
+        self.prefix = layout.clean_prefix(prefix)
+        self.store = storage(spark, root)
+        self.index = FileIndex(self.store)
 
     def append(self, posts: DataFrame, stored: DataFrame | None = None) -> int:
-        """Add posts that have the ``LINEAGE`` columns, and return how many were written. No lake file is read.
+        """Add posts that have the ``LINEAGE`` columns as few large files, and return how many were written.
 
-        Lines that are among the ``stored`` ones, as ``stored_lines`` finds them, are left out.
-        Lines are written as text because the JSON writer would leave ``source`` out of them.
-        Rebalancing splits a heavy folder over many tasks and lets light folders share one.
+        Lines that are among the ``stored`` ones, as ``stored_lines`` finds them, are left out. No earlier file is
+        read. The new ones are indexed before they get their keys, so a stop leaves none that cannot be found.
         """
         posts = layout.with_lake_day(posts).withColumns(layout.lake_day_folders())
         if stored is not None:
-            posts = _as_lines(posts).select("*", line_digest()).join(stored, "digest", "left_anti")
-        written = Observation()
+            posts = _as_lines(posts).select("*", _digest()).join(stored, "digest", "left_anti")
+        # Rebalancing splits a heavy folder over many tasks. The JSON writer would leave ``source`` out of the lines.
         balanced = _as_lines(posts.select(*STORED_FIELDS).hint("rebalance", *FOLDER)).select(*FOLDER, "line")
-        counted = balanced.observe(written, F.count("*").alias("rows"))
-        counted.write.mode("append").partitionBy(*FOLDER).text(self.path)
+        written = Observation()
+        writer = balanced.observe(written, F.count("*").alias("rows")).write.partitionBy(*FOLDER).format("text")
+        with self.store.draft() as draft:
+            files = draft.save(writer.option("compression", "none"), self.prefix)
+            if files:
+                self.index.add(RawLake(self.spark, draft.root, self.prefix).traced_lines(files))
+                self._commit(draft, files)
         return written.get["rows"]
 
+    def _commit(self, draft: FileStore, files: list[Entry]) -> None:
+        """A store that fails halfway gets back the files that it has taken, if it still can."""
+        try:
+            self.store.place_all({file.object_key: draft.path(file) for file in files})
+        except Exception:
+            with suppress(Exception):
+                placed = self.store.entries([file.object_key for file in files])
+                draft.place_all({file.object_key: self.store.path(file) for file in placed})
+            raise
+
     @scratch_scope()
     def append_missing(self, posts: DataFrame) -> int:
         """Like ``append``, for posts of which an interrupted write may already have stored some."""
-        posts = layout.with_lake_day(posts)
-        return self.append(posts, self.stored_lines(posts))
+        extractions = posts.select(*EXTRACTION_KEY).distinct()
+        return self.append(posts, self.stored_lines(self.files_of(extractions), extractions))
+
+    def files(self, periods: Sequence[str] | None = None) -> list[Entry]:
+        """The lake files. With ``periods`` such as ``year=2026/month=01``, other folders are not even listed."""
+        names = folders.child_names(self.spark, f"{self.store.root}/{self.prefix}")
+        sources = [f"{self.prefix}/{name}" for name in names if name.startswith("source=")]
+        inside = sources if periods is None else [f"{source}/{period}" for source in sources for period in periods]
+        return self.among(self.store.entries(inside))
+
+    def among(self, files: Sequence[Entry]) -> list[Entry]:
+        """Those of some files under the root that are lake files."""
+        return [file for file in files if layout.is_lake_file(file.object_key, self.prefix)]
 
-    def stored_lines(self, extractions: DataFrame) -> DataFrame:
-        """The file, number and digest of each line of some extractions. Only their ``lake_day`` is searched."""
-        days = [layout.day_period(day) for (day,) in extractions.select("lake_day").distinct().collect()]
-        lines = lake_lines(read_lake_blocks(self.spark, self.root, self.prefix, days), self.prefix)
-        source = F.col("folder_source").alias("source")
-        found = lines.select("object_key", "layout", "pos", line_digest(), source, "origin.extraction_name")
-        return stage(lookup(found, layout.as_stored(extractions).select(*STORED_KEY), STORED_KEY, "left_semi"))
+    def files_of(self, writers: DataFrame) -> list[Entry]:
+        """The files that some tasks or extractions are known to have written. No folder is listed."""
+        return self.among(self.index.files_of(writers))
 
-    def withdraw(self, stored: DataFrame, keeping: DataFrame, in_layout: str) -> DataFrame:
-        """Take ``stored`` lines out of their files, except those of the posts in ``keeping`` that lie ``in_layout``.
+    def lines(self, files: Sequence[Entry] | None = None, whole_bytes: int = WHOLE_BYTES) -> DataFrame:
+        """The non-blank lines of some lake files or of all, each with what its key says and its ``origin``.
 
-        Returns the lines that stay.
+        The folder columns are partition columns of the scan, so a filter on them leaves other folders unread.
         """
-        wanted = _as_lines(keeping).select(line_digest(), F.lit(in_layout).alias("layout"))
-        drop_lines(stored.join(wanted, wanted.columns, "left_anti"), self.root)
-        return stored.join(wanted, wanted.columns, "left_semi")
-
-    def read(self, days: list[date] | None = None) -> DataFrame:
-        """The stored posts, of all days or of some, with their lineage and their folder's date."""
-        paths = self._folders_of(days)
-        if not paths:
-            return empty_table(self.spark, STORED_FIELDS)
-        reader = self.spark.read.schema(ddl(STORED_FIELDS)).options(basePath=self.path, **NO_LENGTH_LIMIT)
-        stored = reader.json(paths, pathGlobFilter="part-*.txt")
+        files = self.files() if files is None else files
+        columns = layout.key_columns(self.prefix)
+        partitions = {name: F.col(name) for name in DATE_FIELDS}
+        # Spark decodes a folder's name, but the key of a named file means what it says.
+        if all(layout.is_bulk(file.object_key) or not layout.looks_encoded(file.object_key) for file in files):
+            partitions["folder_source"] = F.coalesce("source", F.lit(""))
+        columns |= {name: F.when(F.col("in_place"), own).otherwise(columns[name]) for name, own in partitions.items()}
+        lines = read_lines(self.store, files, self.prefix, whole_bytes).where(has_content("line"))
+        return with_origin(lines.withColumns(columns).select("object_key", "pos", "line", *columns))
+
+    def traced_lines(self, files: Sequence[Entry]) -> DataFrame:
+        """Each ``line`` with its ``object_key``, ``layout``, folder, task and extraction."""
+        origin = ["origin.job_id", "origin.keyword", "origin.extraction_name"]
+        lines = self.lines(files).withColumnRenamed("folder_source", "source")
+        return lines.select("object_key", "layout", *FOLDER, *origin, "line")
+
+    def stored_lines(self, files: Sequence[Entry], writers: DataFrame) -> DataFrame:
+        """The ``object_key`` and ``digest`` of each line that some tasks or extractions have in some bulk files."""
+        lines = self.traced_lines([file for file in files if layout.is_bulk(file.object_key)])
+        return stage(lookup(lines, writers, writers.columns, "left_semi").select("object_key", _digest()))
+
+    def withdraw(self, tasks: DataFrame, keeping: DataFrame) -> DataFrame | None:
+        """Take out what earlier tries at some tasks stored, except the bulk lines of the posts in ``keeping``.
+
+        Returns the ``stored_lines`` from before, or None if the tasks have never written.
+        """
+        tasks = tasks.select(*TASK_KEY)
+        if not (files := self.files_of(tasks)):
+            return None
+        stored = self.stored_lines(files, tasks)
+        unwanted = stored.join(_as_lines(keeping).select(_digest()), "digest", "left_anti")
+        holding = {key for (key,) in unwanted.select("object_key").distinct().collect()}
+        stale = [file for file in files if file.object_key in holding or not layout.is_bulk(file.object_key)]
+        self.drop_lines(stale, unwanted.select("digest"))
+        return stored.join(unwanted, "digest", "left_anti")
+
+    def drop_lines(self, files: Sequence[Entry], unwanted: DataFrame) -> None:
+        """Empty the named ones of some files, and rewrite the bulk ones without some lines.
+
+        A line goes if it agrees with an ``unwanted`` row, whose columns are among those of ``traced_lines``
+        and ``stored_lines``.
+        """
+        lines = self.traced_lines([file for file in files if layout.is_bulk(file.object_key)]).select("*", _digest())
+        kept = lookup(lines, unwanted, unwanted.columns, "left_anti").selectExpr("object_key AS file_key", "line")
+        rewrite(self.store, [file for file in files if file.size], kept, "text", compression="none")
+
+    def post_keys(self, files: Sequence[Entry]) -> DataFrame:
+        """The ``source``, ``post_id`` and ``object_key`` of every line of some files."""
+        key = F.from_json("line", "source string, post_id string", NO_LENGTH_LIMIT)
+        return self.lines(files).select("object_key", key.alias("post")).select("post.*", "object_key")
+
+    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The posts in bulk files, of all days or of some, with their lineage and their folder's date."""
+        periods = None if days is None else sorted({*map(layout.day_period, days)})
+        files = [file for file in self.files(periods) if layout.is_bulk(file.object_key)]
+        rows = self.store.scan(files, "json", LINEAGE | POST, Partitions(self.prefix, FOLDER_FIELDS), **NO_LENGTH_LIMIT)
         # Spark reads the folder of an empty source name as null.
-        return stored.fillna({"source": ""}).selectExpr(*STORED_FIELDS)
-
-    def _folders_of(self, days: list[date] | None) -> list[str]:
-        """Naming the days spares Spark the listing of all the others."""
-        if days is None:
-            return [self.path] if folders.exists(self.spark, self.path) else []
-        keys = layout.period_folders(self.spark, self.root, self.prefix, sorted({*map(layout.day_period, days)}))
-        return [f"{self.root}/{key}" for key in keys]
+        return rows.fillna({"source": ""}).selectExpr(*STORED_FIELDS)
 
     def folder_summary(self) -> DataFrame:
         """What each folder holds."""
@@ -101,3 +169,7 @@ class RawLake:
 
 def _as_lines(posts: DataFrame) -> DataFrame:
     return posts.withColumn("line", json_line(*LINEAGE))
+
+
+def _digest() -> Column:
+    return F.sha2("line", 256).alias("digest")

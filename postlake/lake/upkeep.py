@@ -1,11 +1,12 @@
-"""The routine care of a growing lake: an audit and a compaction from one reading of its files."""
+"""The routine care of a growing lake: an audit and a compaction that open only what has changed."""
 
 from pyspark.sql import SparkSession
 
-from postlake.lake.audit import audit_objects
+from postlake.lake.audit import CONTENT_FIELDS, audit_objects, stored_contents
 from postlake.lake.compaction import CompactedLake
-from postlake.lake.layout import DEFAULT_PREFIX
-from postlake.storage.objects import read_objects
+from postlake.lake.raw import RawLake
+from postlake.storage import folders
+from postlake.storage.files import LISTED_FIELDS, as_entries, as_table
 from postlake.storage.stored_table import StoredTable
 from postlake.storage.workspace import scratch_scope, stage
 
@@ -19,18 +20,37 @@ _AUDIT_FIELDS = {
     "wrong_day": "boolean",
     "copies": "bigint",
 }
+_OWN_FOLDERS = _AUDIT, _CONTENTS, _COPY = "audit", "contents", "compacted"
 
 
 def audit_table(spark: SparkSession, output: str) -> StoredTable:
     """The findings of the last upkeep, one row per object."""
-    return StoredTable(spark, f"{output}/audit", _AUDIT_FIELDS, ["object_key"])
+    return StoredTable(spark, f"{output}/{_AUDIT}", _AUDIT_FIELDS, ["object_key"])
+
+
+def compacted_copy(spark: SparkSession, output: str) -> CompactedLake:
+    return CompactedLake(spark, f"{output}/{_COPY}")
 
 
 @scratch_scope()
-def keep_up(spark: SparkSession, lake: str, output: str, prefix: str = DEFAULT_PREFIX) -> CompactedLake:
-    """Store in ``output`` an audit of every object under ``lake``, and bring the compacted copy there up to date."""
-    objects = stage(read_objects(spark, lake))
-    audit_table(spark, output).replace(audit_objects(objects, prefix))
-    compacted = CompactedLake(spark, f"{output}/compacted")
-    compacted.update(objects, prefix)
-    return compacted
+def keep_up(lake: RawLake, output: str) -> CompactedLake:
+    """Store in ``output`` an audit of every object under the lake's root, and update the compacted copy there.
+
+    What each object holds is remembered with its size and time, so an upkeep without a change opens no file.
+    """
+    spark, store = lake.spark, lake.store
+    own = tuple(f"{folders.qualified(spark, output)}/{name}/" for name in _OWN_FOLDERS)
+    files = [file for file in store.entries() if not store.path(file).startswith(own)]
+    listed = as_table(spark, files)
+
+    contents = StoredTable(spark, f"{output}/{_CONTENTS}", CONTENT_FIELDS, ["object_key"])
+    known, audit = contents.read(), audit_table(spark, output)
+    changed = as_entries(listed.join(known, list(LISTED_FIELDS), "left_anti"))
+    if changed or audit.read().count() != len(files):
+        fresh = stage(stored_contents(store, changed))
+        audit.replace(audit_objects(known.join(listed, list(LISTED_FIELDS)).unionByName(fresh), lake.prefix))
+        contents.upsert(fresh)
+
+    copy = compacted_copy(spark, output)
+    copy.follow(lake, lake.among(files))
+    return copy

@@ -54,7 +54,7 @@ def ledger_close_open_jobs(spark: SparkSession, data_dir: str, output: str | Non
 def ledger_purge_jobs(spark: SparkSession, data_dir: str, output: str | None = None, erase: bool = False) -> DataFrame:
     """Delete the requested jobs with their tasks, and report what remains of every other job.
 
-    With ``erase``, no earlier version of the tables keeps their rows either.
+    With ``erase``, no earlier file of the tables keeps their rows either.
     """
     ledger = _open_ledger(spark, data_dir, output, _JOBS, _TASKS)
     ledger.purge(read_table(spark, data_dir, "purge_requests"), erase)

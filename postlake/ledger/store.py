@@ -1,4 +1,4 @@
-"""The stored ledger. Every operation takes and writes whole tables of jobs or tasks."""
+"""The stored ledger. Every operation takes whole tables of jobs or tasks, and appends the rows that it changes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +13,14 @@ TASK_FIELDS = TABLES["extraction_job_tasks"] | {"last_seq": "bigint", "starts":
 
 
 class Ledger:
-    """The job and task tables in one folder, and the events that they refused."""
+    """The job and task tables in one folder, and the events that they refused.
+
+    Any number of collectors may write at once, each for its own jobs. A reader sees every finished write.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.job_table = StoredTable(spark, f"{root}/extraction_jobs", JOB_FIELDS, ["job_id"])
-        self.task_table = StoredTable(
-            spark, f"{root}/extraction_job_tasks", TASK_FIELDS, TASK_KEY, bucket_by=["job_id"]
-        )
+        self.job_table = StoredTable(spark, f"{root}/extraction_jobs", JOB_FIELDS, ["job_id"], find_by=["job_id"])
+        self.task_table = StoredTable(spark, f"{root}/extraction_job_tasks", TASK_FIELDS, TASK_KEY, find_by=["job_id"])
         self.rejected_table = StoredTable(spark, f"{root}/rejected_events", TABLES["ledger_events"], ["seq"])
 
     def setup(self) -> None:
@@ -101,7 +102,7 @@ class Ledger:
     def purge(self, requests: DataFrame, erase: bool = False) -> None:
         """Delete the requested ``job_id``s. Tasks go first, so a stop midway leaves none without its job.
 
-        With ``erase`` their rows also leave the tables' earlier versions, which no query may still be reading.
+        With ``erase`` their rows also leave the tables' earlier files, which no query may still be reading.
         """
         job_ids = requests.select("job_id").distinct()
         for table in filter(StoredTable.exists, (self.rejected_table, self.task_table, self.job_table)):

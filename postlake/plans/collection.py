@@ -4,13 +4,13 @@ import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlake.functions.times import utc_day
 from postlake.lake.extraction_files import write_extraction_files
-from postlake.lake.layout import BULK, DEFAULT_PREFIX, NAMED, object_key
-from postlake.lake.lines import read_lake_blocks
+from postlake.lake.layout import BULK, DEFAULT_PREFIX, NAMED, as_stored
+from postlake.lake.merge import new_posts
+from postlake.lake.post_keys import PostKeys
 from postlake.lake.raw import RawLake
 from postlake.ledger.store import Ledger
 from postlake.operators.groups import last_per_key
@@ -22,14 +22,14 @@ from postlake.schemas import COMPLETED, FAILED, SOURCES, TASK_KEY
 from postlake.session import apply_defaults
 from postlake.sources.attempts import ParsedCaptures, attempt_results
 from postlake.sources.plugins import Fetcher, call_fetcher, fetch_outcomes, fetched_posts
-from postlake.storage.files import FileStore
-from postlake.storage.object_writer import Storage
-from postlake.storage.stored_table import StoredTable
+from postlake.storage.files import FileStore, as_table
+from postlake.storage.named_files import error_text
 from postlake.storage.workspace import scratch_scope, stage
 
 logger = logging.getLogger(__name__)
 
-_WRITE_FIELDS = dict.fromkeys([*TASK_KEY, "extraction_name"], "string") | {"lake_day": "date"}
+# The parts of an output folder, beside the lake's prefix.
+LEDGER, CAPTURES, FETCHER_CALLS = "ledger", "responses.parquet", "fetcher_calls"
 
 
 class Collection:
@@ -38,10 +38,15 @@ class Collection:
     Settings and keyword lists are validated on construction, before anything is written. Jobs and
     tasks are recorded as running before their work, and posts are stored before their task is
     closed. After a stop at any point, running the steps again finishes the work: completed tasks
-    are skipped and the others restart. Each task notes where it will write before it does, so that a
-    restart can keep the lines that are still right and take out those of a superseded attempt.
+    are skipped and the others restart. The lake's index tells a restart what its tasks had stored, so that it
+    can keep the lines that are still right and take out those of a superseded attempt.
 
-    The ``layout`` is ``bulk``, or ``named`` for one file per task, which goes through ``storage``.
+    Other collectors, in this process or others, may run other jobs into the same folder at the same time.
+    Every write adds files under names of its own, so they need no lock.
+
+    The ``layout`` is ``bulk``, or ``named`` for one file per task; both go through ``storage``. With
+    ``only_new``, a post that the lake or an earlier task already has is counted as a duplicate and not stored.
+    Collectors that overlap in time may then each store a post that is new to both.
     """
 
     def __init__(
@@ -51,7 +56,8 @@ class Collection:
         output: str,
         prefix: str = DEFAULT_PREFIX,
         layout: str = BULK,
-        storage: Storage = FileStore,
+        storage: type[FileStore] = FileStore,
+        only_new: bool = False,
     ):
         if layout not in (BULK, NAMED):
             raise ValueError(f"The layout must be {BULK!r} or {NAMED!r}, not {layout!r}.")
@@ -61,10 +67,9 @@ class Collection:
         self.rejected_runs = checked.where("NOT accepted").select("job_id", "keywords_path", "problem")
         self.keyword_lines = keyword_lines
         self.output = output
-        self.ledger = Ledger(spark, f"{output}/ledger")
-        self.lake = RawLake(spark, output, prefix)
-        self.writes = StoredTable(spark, f"{output}/ledger/lake_writes", _WRITE_FIELDS, TASK_KEY, bucket_by=["job_id"])
-        self._layout, self._storage = layout, storage
+        self.ledger = Ledger(spark, f"{output}/{LEDGER}")
+        self.lake = RawLake(spark, output, prefix, storage)
+        self._layout, self._only_new = layout, only_new
 
     def ingest(self, responses: DataFrame, sources: Sequence[str] = SOURCES) -> None:
         """Run all steps over the captures of Reddit, Bluesky and X, or of some of them."""
@@ -74,7 +79,7 @@ class Collection:
         """Run all steps for a plugged-in source, calling its ``fetcher`` once per task."""
 
         def call_and_store(started: DataFrame) -> DataFrame:
-            calls = call_fetcher(started, fetcher, f"{self.output}/fetcher_calls")
+            calls = call_fetcher(started, fetcher, f"{self.output}/{FETCHER_CALLS}")
             attempts = started.join(fetch_outcomes(calls), [*TASK_KEY, "extraction_name"])
             return self._store_posts(attempts, fetched_posts(calls))
 
@@ -83,11 +88,21 @@ class Collection:
 
     @scratch_scope()
     def _run(self, tasks: DataFrame, store: Callable[[DataFrame], DataFrame], tasks_per_keyword: int) -> None:
+        """Whatever goes wrong with the work, its tasks and jobs are closed before the error is passed on."""
+
+        def close(results: DataFrame) -> None:
+            finished = self.ledger.finish_tasks(results, running)
+            all_tasks = finished.unionByName(earlier.join(finished, TASK_KEY, "left_anti"))
+            self.ledger.close_open_jobs(self.runs, tasks_per_keyword, all_tasks)
+
         earlier = self.ledger.task_table.around(self.runs)
         started, running = self.start(tasks)
-        finished = self.ledger.finish_tasks(store(started), running)
-        all_tasks = finished.unionByName(earlier.join(finished, TASK_KEY, "left_anti"))
-        self.ledger.close_open_jobs(self.runs, tasks_per_keyword, all_tasks)
+        try:
+            results = store(started)
+        except BaseException as error:
+            close(running.withColumns({"status": F.lit(FAILED), "error_message": F.lit(error_text(error))}))
+            raise
+        close(results)
 
     def captured_tasks(self, responses: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
         """The planned tasks, each with the ``extraction_name`` of its last attempt, or null without one."""
@@ -116,30 +131,30 @@ class Collection:
         return self._store_posts(attempts, parsed.posts(attempts, MAX_LIMIT))
 
     def _store_posts(self, attempts: DataFrame, posts: DataFrame) -> DataFrame:
-        day = F.coalesce("lake_day", utc_day("requested_at"))
-        results = stage(attempt_results(attempts, posts).withColumn("lake_day", day))
-        earlier, stored = self.writes.matching(results), None
-        if not earlier.isEmpty():
-            stored = self.lake.withdraw(self.lake.stored_lines(earlier), posts, self._layout)
-        self.writes.upsert(results.where(f"status = '{COMPLETED}'"))
-        if self._layout == NAMED:
-            return self._write_files(results, posts)
-        logger.info("Stored %d posts.", self.lake.append(posts, stored))
-        return results
+        """A storage error fails the tasks whose posts it kept out, and leaves the others their own outcome."""
+        results = attempt_results(attempts, posts)
+        try:
+            keeps_lines = self._layout == BULK and not self._only_new
+            stored = self.lake.withdraw(attempts, posts if keeps_lines else posts.limit(0))
+            if self._only_new:
+                posts = new_posts(posts, self._post_keys())
+                results = _with_duplicates(results, posts)
+            if self._layout == NAMED:
+                return self._write_files(stage(results), posts)
+            logger.info("Stored %d posts.", self.lake.append(posts, stored))
+            return results
+        except Exception as error:
+            logger.exception("The posts could not be stored.")
+            return _failed_by(results, F.when(F.col("status") == COMPLETED, error_text(error)))
+
+    def _post_keys(self) -> PostKeys:
+        path = f"{self.output}/_post_keys/{self.lake.prefix}"
+        return PostKeys(self.lake.spark, path, self.lake.files(), self.lake.post_keys)
 
     def _write_files(self, results: DataFrame, posts: DataFrame) -> DataFrame:
-        """A file that cannot be stored fails its own task, which keeps the count of what it fetched."""
         dated = results.selectExpr(*TASK_KEY, "extraction_name", "status", "requested_at AS started_at")
-        files = write_extraction_files(
-            dated, posts, self.output, self.lake.prefix, storage=self._storage, isolate_errors=True
-        )
-        return results.join(files.select(*TASK_KEY, "write_error"), TASK_KEY, "left").withColumns(
-            {
-                "status": F.expr(f"nvl2(write_error, '{FAILED}', status)"),
-                "inserted_count": F.expr("nvl2(write_error, 0, inserted_count)"),
-                "error_message": F.coalesce("write_error", "error_message"),
-            }
-        )
+        files = write_extraction_files(dated, posts, self.lake, index=True, isolate_errors=True)
+        return _failed_by(results.join(files.select(*TASK_KEY, "write_error"), TASK_KEY, "left"), F.col("write_error"))
 
     def tasks(self) -> DataFrame:
         """The ledger's rows for the tasks of the accepted runs."""
@@ -147,20 +162,33 @@ class Collection:
 
     def task_files(self) -> DataFrame:
         """Per task of a run in the named layout: its outcome, its file as read back, and its job's outcome."""
-        keys = self.writes.matching(self.runs).select(*TASK_KEY, object_key(self.lake.prefix).alias("object_key"))
-        blocks = read_lake_blocks(self.lake.spark, self.output, self.lake.prefix)
-        files = blocks.groupBy("object_key").agg(F.sum(F.regexp_count("body", F.lit("\n"))).alias("line_count"))
-        own_files = lookup(keys, files, ["object_key"]).withColumn("status", F.lit(COMPLETED))
-        tasks = self.tasks().select(*TASK_KEY, "status", "fetched_count", "inserted_count", "error_message")
+        tasks = stage(self.tasks())
+        writers = as_stored(tasks.where(F.col("status") == COMPLETED)).select(*TASK_KEY, "extraction_name", "layout")
+        writers = writers.where(F.col("layout") == NAMED)
+        files = self.lake.files_of(writers)
+        counts = self.lake.lines(files).groupBy("object_key").agg(F.count("*").alias("line_count"))
+        found = as_table(self.lake.spark, files).join(counts, "object_key", "left").fillna(0)
+        # A restart may have emptied an earlier file of the same attempt.
+        own = last_per_key(self.lake.index.table.matching(writers).join(found, "object_key"), TASK_KEY, ["modified"])
+        outcomes = tasks.select(*TASK_KEY, "status", "fetched_count", "inserted_count", "error_message")
         jobs = self._jobs().selectExpr("job_id", "status AS job_status", "total_fetched AS job_fetched")
-        return lookup(tasks.join(own_files, [*TASK_KEY, "status"], "left"), jobs, ["job_id"])
+        with_files = outcomes.join(own.select(*TASK_KEY, "object_key", "line_count"), TASK_KEY, "left")
+        return lookup(with_files, jobs, ["job_id"])
+
+    def task_report(self) -> DataFrame:
+        """Per task: its ledger row, how often it was started, its ``lake_rows``, and its job's status and total.
+
+        Only the lake files of these runs are read.
+        """
+        lines = self.lake.traced_lines(self.lake.files_of(self.runs.select("job_id")))
+        stored = lines.groupBy(*TASK_KEY).agg(F.count("*").alias("lake_rows"))
+        tasks = self.ledger.task_table.matching(self.runs).join(stored, TASK_KEY, "left").fillna({"lake_rows": 0})
+        jobs = self._jobs().selectExpr("job_id", "status AS job_status", "total_inserted AS job_inserted")
+        return lookup(tasks, jobs, ["job_id"])
 
     def task_history(self) -> DataFrame:
-        """Per task: its outcome, how often it was started, its lines in the lake, and its job's status."""
-        tasks = self.ledger.task_table.read().select(*TASK_KEY, "status", "inserted_count", "starts")
-        stored = self.lake.read().groupBy(*TASK_KEY).agg(F.count("*").alias("lake_rows"))
-        jobs = self._jobs().selectExpr("job_id", "status AS job_status")
-        return lookup(tasks.join(stored, TASK_KEY, "left").fillna({"lake_rows": 0}), jobs, ["job_id"])
+        """The columns of ``task_report`` that show whether restarts lost or repeated anything."""
+        return self.task_report().select(*TASK_KEY, "status", "inserted_count", "starts", "lake_rows", "job_status")
 
     def jobs(self) -> DataFrame:
         """The ledger's rows for the accepted runs, with ``task_count``, ``failed_tasks`` and ``exit_code``."""
@@ -183,6 +211,18 @@ class Collection:
         return int(bool(rejections) or not self._jobs().where(f"status <> '{COMPLETED}'").isEmpty())
 
 
+def _failed_by(results: DataFrame, error: Column) -> DataFrame:
+    """Fail the tasks that have an ``error`` with it. They keep the count of what they fetched."""
+    changes = {"status": F.lit(FAILED), "inserted_count": F.lit(0), "duplicate_count": F.lit(0), "error_message": error}
+    return results.withColumns({name: F.nvl2(error, value, name) for name, value in changes.items()})
+
+
+def _with_duplicates(results: DataFrame, inserted: DataFrame) -> DataFrame:
+    counted = results.join(inserted.groupBy(*TASK_KEY).count(), TASK_KEY, "left").fillna({"count": 0})
+    counts = {"inserted_count": F.col("count"), "duplicate_count": F.expr("fetched_count - count")}
+    return counted.withColumns(counts).drop("count")
+
+
 def run_collection(
     settings: DataFrame,
     keyword_lines: DataFrame,
@@ -191,13 +231,14 @@ def run_collection(
     prefix: str = DEFAULT_PREFIX,
     sources: Sequence[str] = SOURCES,
     layout: str = BULK,
+    only_new: bool = False,
     **overrides: str | int | None,
 ) -> int:
     """Ingest the captures of every requested run into ``output``, or resume doing so; returns the exit code.
 
     ``keywords_path``, ``per_keyword_limit`` and ``max_workers`` given here override the settings.
     """
-    collection = Collection(override(settings, **overrides), keyword_lines, output, prefix, layout)
+    collection = Collection(override(settings, **overrides), keyword_lines, output, prefix, layout, only_new=only_new)
     collection.ingest(responses, sources)
     collection.summarize()
     return collection.exit_code()

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from postlake.lake.layout import BULK, DEFAULT_PREFIX, NAMED
-from postlake.plans.collection import Collection
+from postlake.plans.collection import CAPTURES, Collection
 from postlake.plans.keywords import keyword_lists, read_keyword_files, unusable_lists
+from postlake.plans.purge import purge_jobs
 from postlake.plans.settings import accepted_runs, check_runs
 from postlake.plans.summary import MAX_LOGGED_LINES
 from postlake.plans.tasks import plan_tasks, with_requests
@@ -15,7 +16,6 @@ from postlake.schemas import SOURCES, TASK_KEY, TOTAL_OF_COUNT
 from postlake.sources.http import API_SOURCES, Transport, fetch_searches, http_get
 from postlake.sources.plugins import Fetcher
 from postlake.storage.files import FileStore
-from postlake.storage.object_writer import Storage
 from postlake.storage.workspace import output_folder
 from postlake.tables import read_table
 
@@ -53,7 +53,7 @@ def live_search_fetch(
     connections: int | None = None,
 ) -> DataFrame:
     """Send the planned Reddit and Bluesky searches, and store answers and errors as a ``responses`` table."""
-    captures_path = f"{output_folder(spark, output)}/responses.parquet"
+    captures_path = f"{output_folder(spark, output)}/{CAPTURES}"
     return fetch_searches(_requests(spark, data_dir, API_SOURCES), captures_path, transport, connections)
 
 
@@ -80,6 +80,12 @@ def extraction_run_tasks(spark: SparkSession, data_dir: str, output: str | None
     return tasks.select(*TASK_KEY, "extraction_name", "status", *TOTAL_OF_COUNT, "error_message")
 
 
+def extraction_run_new_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run every requested collection, storing each post only once, and report each task's three counts."""
+    tasks = _collect(spark, data_dir, output, only_new=True).tasks()
+    return tasks.select(*TASK_KEY, "status", *TOTAL_OF_COUNT)
+
+
 def extraction_run_lake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run every requested collection, and read the written lake back."""
     return _collect(spark, data_dir, output).lake.read()
@@ -90,7 +96,7 @@ def extraction_run_files(
     data_dir: str,
     output: str | None = None,
     prefix: str = DEFAULT_PREFIX,
-    storage: Storage = FileStore,
+    storage: type[FileStore] = FileStore,
 ) -> DataFrame:
     """Run every requested collection into one named file per task, and report each task with its file."""
     collection = _collect(spark, data_dir, output, prefix=prefix, layout=NAMED, storage=storage)
@@ -103,6 +109,18 @@ def extraction_run_resume(spark: SparkSession, data_dir: str, output: str) -> Da
     return _collect(spark, data_dir, output).task_history()
 
 
+def purge_cascade(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    upkeep_output: str | None = None,
+    prefix: str = DEFAULT_PREFIX,
+    erase: bool = False,
+) -> DataFrame:
+    """Delete the jobs to be purged from all parts of an output folder, and report what went with each."""
+    return purge_jobs(read_table(spark, data_dir, "purge_requests"), output, upkeep_output, prefix, erase)
+
+
 def plugged_source_run(
     spark: SparkSession, data_dir: str, source: str, fetcher: Fetcher, output: str | None = None
 ) -> DataFrame:

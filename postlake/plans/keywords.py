@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from postlake.functions.text import has_content, strip
 from postlake.operators.joins import lookup
 from postlake.operators.ordered import with_running
+from postlake.schemas import TABLES
 from postlake.storage import folders
-from postlake.storage.objects import file_text
+from postlake.storage.files import FileStore
 from postlake.storage.workspace import stage
 from postlake.tables import small_table
 
@@ -20,10 +21,14 @@ def read_keyword_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     Every file that exists gets a blank line 0, which tells a zero-byte file from a missing one.
     """
     present = [path for path in dict.fromkeys(paths) if folders.exists(spark, path)]
-    located = [(path, folders.qualified(spark, path)) for path in present]
-    files = small_table(spark, located, {"keywords_path": "string", "location": "string"})
-    lines = F.split(F.concat(F.lit("\n"), file_text("location")), r"\r\n?|\n")
-    return stage(files.select("keywords_path", F.posexplode(lines).alias("line_no", "line_text")))
+    lines = small_table(spark, [(path, 0, "") for path in present], TABLES["keyword_lines"])
+    for path in present:
+        folder, _, name = folders.qualified(spark, path).rpartition("/")
+        store = FileStore(spark, f"{folder}/")
+        file = store.scan(store.entries([name]), "text", {"body": "string"}, wholetext=True)
+        numbered = file.select(F.posexplode(F.split("body", r"\r\n?|\n")))
+        lines = lines.union(numbered.select(F.lit(path), F.col("pos") + 1, "col"))
+    return stage(lines)
 
 
 def unusable_lists(lines: DataFrame, expected_paths: Sequence[str] = ()) -> DataFrame:

@@ -19,6 +19,8 @@ SQL_DEFAULTS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
     # Unlike the INT96 default, this type carries the statistics that let time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Up to this many wanted keys, Parquet skips single pages as well as row groups.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "128",
     # A day of post ids does not fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -86,12 +86,12 @@ class ParsedCaptures:
 
 
 def attempt_results(attempts: DataFrame, posts: DataFrame) -> DataFrame:
-    """Add to each attempt the status, counts and message that close its task, and its posts' ``lake_day``.
+    """Add to each attempt the status, counts and message that close its task.
 
     A null ``outcome`` stands for a task without an attempt. Posts are not compared across tasks
     here, so every fetched post counts as inserted.
     """
-    sizes = posts.groupBy("extraction_name").agg(F.count("*").alias("count"), F.min("lake_day").alias("lake_day"))
+    sizes = posts.groupBy("extraction_name").count()
     counted = lookup(attempts, sizes, ["extraction_name"], "left")
     result = {
         "status": F.expr(f"if(outcome = 'ok', '{COMPLETED}', '{FAILED}')"),

@@ -17,6 +17,7 @@ from postlake.schemas import TABLES, TASK_KEY, ddl
 from postlake.sources.captures import read_captures
 from postlake.sources.lanes import in_lanes
 from postlake.storage import folders
+from postlake.storage.files import FileStore
 
 API_SOURCES = ("reddit", "bluesky")
 TIMEOUT_SECONDS = 20
@@ -55,7 +56,7 @@ def fetch_searches(
     schema = StructType.fromDDL(ddl(TABLES["responses"]))
     send = partial(_send_all, transport, timeout, to_arrow_schema(schema))
     captures = in_lanes(requests, max_connections).select(*TASK_KEY, "request_url").mapInArrow(send, schema)
-    captures.write.mode("append").partitionBy("source").parquet(captures_path)
+    FileStore(spark, captures_path).append(captures.write.partitionBy("source").format("parquet"))
     return read_captures(spark, captures_path).select(*schema.names)
 
 

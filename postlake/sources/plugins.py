@@ -6,7 +6,7 @@ from itertools import batched
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,13 +26,17 @@ _CALL_FIELDS = dict.fromkeys([*TASK_KEY, "extraction_name"], "string") | {
 }
 
 
+def calls_table(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, _CALL_FIELDS, ["job_id", "extraction_name"], find_by=["job_id"])
+
+
 def call_fetcher(tasks: DataFrame, fetcher: Fetcher, calls_path: str, max_connections: int | None = None) -> DataFrame:
     """Call ``fetcher`` for each task, giving its ``posts`` or, if the call fails, its ``error_message``.
 
     Results are kept at ``calls_path``, as captures are for the built-in sources. A restarted task
     reuses a call that succeeded, since a second one might not return the posts already stored.
     """
-    calls = StoredTable(tasks.sparkSession, calls_path, _CALL_FIELDS, ["extraction_name"])
+    calls = calls_table(tasks.sparkSession, calls_path)
     succeeded = calls.matching(tasks).where("error_message IS NULL")
     due = in_lanes(tasks.join(succeeded, "extraction_name", "left_anti"), max_connections)
     schema = StructType.fromDDL(ddl(_CALL_FIELDS))

@@ -1,74 +1,183 @@
-"""Reading and writing single files inside a task, through Arrow's file systems."""
+"""Files by their keys, on any store that Spark is configured for.
 
+Spark's readers and writers move all contents; only names are handled here. A write goes through Spark's
+committer into a draft folder of its own, and a commit step then gives each file its key. Writers therefore
+never share a working folder, and a reader never sees a file that is half written.
+"""
+
+import hashlib
+import os
 import posixpath
-import uuid
-import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+
+from postlake.functions.text import unescape
+from postlake.schemas import Fields, ddl
+from postlake.storage import folders
+from postlake.storage.workspace import OwnFolder
+from postlake.tables import empty_table, small_table
+
+LISTED_FIELDS = {"object_key": "string", "size": "bigint", "modified": "bigint"}
+
+# On a mounted folder Hadoop would put a checksum file beside each file, and refuse names with a colon.
+PLAIN_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+_FILE_FIELDS = {"file_key": "string", "file_size": "bigint", "split_start": "bigint", "in_place": "boolean"}
+_EXACT_PATHS = {"__globPaths__": "false"}
+
+
+class Entry(NamedTuple):
+    object_key: str
+    size: int
+    modified: int
 
-import pyarrow as pa
-import pyarrow.fs as pafs
 
-BUFFER_BYTES = 1 << 18
+class Partitions(NamedTuple):
+    """The columns that the folders ``below`` a key stand for."""
 
-_BYTES_PER_CHECKSUM = 512
+    below: str
+    fields: Fields
+
+
+def as_table(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
+    return small_table(spark, files, LISTED_FIELDS)
+
+
+def as_entries(listed: DataFrame) -> list[Entry]:
+    return [Entry(*row) for row in listed.select(*LISTED_FIELDS).collect()]
 
 
 class FileStore:
-    """The files under one folder, by their keys. ``root`` is a path with a scheme, as ``folders.qualified`` gives."""
+    """The files under ``root``."""
 
-    def __init__(self, root: str):
-        scheme, _, rest = root.partition(":")
-        if scheme == "file":
-            self._files, self._base = pafs.LocalFileSystem(), "/" + rest.lstrip("/")
-        else:
-            self._files, self._base = pafs.FileSystem.from_uri(f"s3:{rest}" if scheme in ("s3a", "s3n") else root)
-        self._last_folder = None
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = folders.qualified(spark, root).rstrip("/")
+        # The same folder as the operating system knows it, if it is a mounted one.
+        self.mount = self.root.removeprefix("file:") if self.root.startswith("file:") else None
 
-    def _path(self, key: str) -> str:
+    @staticmethod
+    def admit(key: str) -> None:
+        """Raise for a key that cannot be stored."""
         if key.startswith("/") or ".." in key.split("/"):
             raise ValueError(f"The object key {key!r} leads out of its folder.")
-        return posixpath.join(self._base, key)
-
-    def entries(self, folder: str) -> list[pafs.FileInfo]:
-        """What lies directly inside a folder; nothing if it is missing."""
-        return self._files.get_file_info(pafs.FileSelector(self._path(folder), allow_not_found=True))
-
-    def open(self, key: str) -> pa.NativeFile:
-        return self._files.open_input_file(self._path(key))
-
-    def write(self, key: str, chunks: Iterable[bytes | pa.Buffer]) -> None:
-        """Write a file that takes the place of an earlier one only when it is complete."""
-        path = self._path(key)
-        folder = posixpath.dirname(path)
-        if folder != self._last_folder:
-            self._files.create_dir(folder)
-            self._last_folder = folder
-        draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
-        stream = self._files.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES)
+
+    def entries(self, inside: Sequence[str] = ("",)) -> list[Entry]:
+        """Every file under the root, or at or ``inside`` some keys. Spark's listing omits empty and hidden ones."""
+        found, pending = [], [f"{self.root}/{key}" for key in inside]
+        while pending:
+            level = folders.children(self.spark, pending, "isDirectory", "getPath", "getLen", "getModificationTime")
+            pending = [path for is_folder, path, *_ in level if is_folder == "true"]
+            files = (values for is_folder, *values in level if is_folder == "false")
+            found += (Entry(path[len(self.root) + 1 :], int(size), int(time)) for path, size, time in files)
+        return sorted(found)
+
+    def scan(
+        self, files: Sequence[Entry], file_format: str, fields: Fields, partitions: Partitions | None = None, **options
+    ) -> DataFrame:
+        """Spark's scan of exactly these files, with each row's ``file_key``, ``file_size`` and ``split_start``.
+
+        The columns of ``partitions`` are null where ``in_place`` is false. That is for a name that begins with
+        ``_`` or ``.``: Spark ignores those, so it is shown the file under an alias.
+        """
+        columns = fields | (partitions.fields if partitions else {})
+
+        def load(paths: list[str], key: Column, in_place: bool, settings: dict[str, str]) -> DataFrame:
+            schema = columns if in_place else fields
+            reader = self.spark.read.schema(ddl(schema)).options(**PLAIN_FILES, **_EXACT_PATHS, **settings, **options)
+            values = (name if name in schema else F.lit(None).cast(kind) for name, kind in columns.items())
+            of_file = [key, "_metadata.file_size", "_metadata.file_block_start", F.lit(in_place)]
+            return reader.load(paths, file_format).select(*values, *of_file).toDF(*columns, *_FILE_FIELDS)
+
+        keys, scans = [file.object_key for file in files if file.size], []
+        if paths := [f"{self.root}/{key}" for key in keys if not _is_hidden(key)]:
+            own_key = F.substr(unescape("_metadata.file_path"), F.lit(len(self.root) + 2))
+            base = {"basePath": f"{self.root}/{partitions.below}"} if partitions else {}
+            scans.append(load(paths, own_key, True, base))
+        if hidden := [*filter(_is_hidden, keys)]:
+            view = f"v{hashlib.sha1(repr([self.root, hidden]).encode()).hexdigest()}"
+            targets = (folders.resolve(self.spark, f"{self.root}/{key}")[1].toUri().toString() for key in hidden)
+            links = {f"fs.viewfs.mounttable.{view}.link./{number}": uri for number, uri in enumerate(targets)}
+            aliased_key = F.lit(hidden)[F.col("_metadata.file_name").cast("int")]
+            scans.append(load([f"viewfs://{view}/{number}" for number in range(len(links))], aliased_key, False, links))
+        return reduce(DataFrame.union, scans) if scans else empty_table(self.spark, columns | _FILE_FIELDS)
+
+    @contextmanager
+    def draft(self) -> Iterator["FileStore"]:
+        """A private folder on the same store, which readers of the root pass over."""
+        folder = OwnFolder(self.spark, self.root, "_draft", until_exit=False)
         try:
-            with stream:
-                for chunk in chunks:
-                    stream.write(chunk)
-            self._files.move(draft, path)
-        except Exception:
-            self._files.delete_file(draft)
+            yield FileStore(self.spark, folder.path)
+        except StrandedDraft:
+            raise
+        except BaseException:
+            folder.remove()
             raise
+        folder.remove()
 
-    def rewrite(self, key: str, chunks: Iterable[bytes | pa.Buffer]) -> None:
-        """Like ``write``, for a file that Spark may have written with a checksum file beside it.
+    def save(self, writer: DataFrameWriter, folder: str = "") -> list[Entry]:
+        """Run a writer into this draft, or a ``folder`` of it, and return the files that it made."""
+        writer.options(**PLAIN_FILES).mode("append").save(f"{self.root}/{folder}")
+        return self.data_files(folder)
 
-        Hadoop ignores an empty checksum file, so the data stays readable wherever this stops.
-        """
-        folder, name = posixpath.split(key)
-        checksums = posixpath.join(folder, f".{name}.crc")
-        if not self._files.get_file_info(self._path(checksums)).is_file:
-            return self.write(key, chunks)
-        self.write(checksums, [])
-        self.write(key, chunks)
-        self.write(checksums, self._checksums(key))
-
-    def _checksums(self, key: str) -> Iterator[bytes]:
-        yield b"crc\0" + _BYTES_PER_CHECKSUM.to_bytes(4)
-        with pa.BufferedInputStream(self.open(key), BUFFER_BYTES) as stream:
-            while block := stream.read(_BYTES_PER_CHECKSUM):
-                yield zlib.crc32(block).to_bytes(4)
+    def data_files(self, folder: str = "") -> list[Entry]:
+        """The files that a Spark reader of the root, or of a ``folder``, would see."""
+        below = ((file, file.object_key[len(folder) :].split("/")) for file in self.entries([folder]))
+        return [file for file, names in below if not any(map(_is_hidden, names))]
+
+    def path(self, file: Entry) -> str:
+        return f"{self.root}/{file.object_key}"
+
+    def append(self, writer: DataFrameWriter) -> None:
+        """Add a writer's files. Unlike Spark's append mode, this is safe beside other writers."""
+        with self.draft() as draft:
+            self.place_all({file.object_key: draft.path(file) for file in draft.save(writer)})
+
+    def place_all(self, drafts: dict[str, str]) -> None:
+        """Give each key the drafted file at its path."""
+        for key in drafts:
+            self.admit(key)
+        self.each(lambda key: self.place(key, drafts[key]), list(drafts))
+
+    def each(self, request: Callable, items: Sequence) -> list:
+        return folders.each(request, items, self.mount is None)
+
+    def place(self, key: str, drafted: str) -> None:
+        """Move a drafted file to its key, where it takes the place of an earlier one."""
+        self.admit(key)
+        folder, name = posixpath.split(f"{self.mount}/{key}")
+        # Only Hadoop keeps a file and its checksums together.
+        if self.mount is not None and not os.path.exists(f"{folder}/.{name}.crc"):
+            os.makedirs(folder, exist_ok=True)
+            return os.replace(drafted.removeprefix("file:"), f"{folder}/{name}")
+        file_system, target = folders.resolve(self.spark, f"{self.root}/{key}")
+        source = folders.resolve(self.spark, drafted)[1]
+        if file_system.exists(target):
+            return self._overwrite(file_system, source, target)
+        if not (file_system.mkdirs(target.getParent()) and file_system.rename(source, target)):
+            raise OSError(f"The file {key} could not be stored.")
+
+    def _overwrite(self, file_system, source, target) -> None:
+        choice = folders.java_class(self.spark, "org.apache.hadoop.fs.Options$Rename")
+        overwriting = self.spark.sparkContext._gateway.new_array(choice, 1)
+        overwriting[0] = choice.OVERWRITE
+        contexts = folders.java_class(self.spark, "org.apache.hadoop.fs.FileContext")
+        try:
+            contexts.getFileContext(target.toUri(), file_system.getConf()).rename(source, target, overwriting)
+        except BaseException as error:
+            if file_system.exists(target):
+                raise
+            raise StrandedDraft(f"Move {source} to {target}; the store stopped halfway through that.") from error
+
+
+class StrandedDraft(OSError):
+    """A store without atomic renames has given up a file but not taken its successor, whose draft is kept."""
+
+
+def _is_hidden(key: str) -> bool:
+    return posixpath.basename(key).startswith(("_", ".")) or key.endswith("._COPYING_")

@@ -1,13 +1,23 @@
 """Looking at folders through Spark's own file systems, so any path that Spark can read works."""
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_REQUESTS_AT_ONCE = 32
+_COLLECTIONS = "org.apache.commons.collections4"
+
+
+def java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
 
 def resolve(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system and path objects for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -16,24 +26,52 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names directly inside a folder; none if the folder is missing."""
-    file_system, location = resolve(spark, path)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme. One without a scheme is on the cluster's default file system."""
     file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes of all files under a path."""
-    file_system, location = resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def each(request: Callable, items: Sequence, remote: bool) -> list:
+    """The answers to one request per item. Those to a remote store wait side by side."""
+    if not remote or len(items) < 2:
+        return [*map(request, items)]
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        return [*pool.map(request, items)]
+
+
+def children(spark: SparkSession, paths: Sequence[str], *getters: str) -> list[tuple[str, ...]]:
+    """What some getters of ``FileStatus`` say of each entry of some folders. A missing folder has none."""
+    file_system, _ = resolve(spark, paths[0])
+    path_of, statuses = java_class(spark, "org.apache.hadoop.fs.Path"), java_class(spark, "java.util.Vector")()
+    add_all = java_class(spark, f"{_COLLECTIONS}.CollectionUtils").addAll
+    iterate = java_class(spark, f"{_COLLECTIONS}.IteratorUtils").getIterator
+
+    def list_one(path: str) -> None:
+        try:
+            add_all(statuses, iterate(file_system.listStatus(path_of(path))))
+        except Py4JJavaError as error:
+            was_missing = error.java_exception.getClass().getSimpleName() == "FileNotFoundException"
+            if not was_missing and file_system.exists(path_of(path)):
+                raise
+
+    each(list_one, paths, file_system.getUri().getScheme() != "file")
+    return [*zip(*(_column(spark, statuses, getter) for getter in getters))] if statuses else []
+
+
+def _column(spark: SparkSession, statuses, getter: str) -> list[str]:
+    """All values cross from the JVM as one string; asking entry by entry takes many times as long."""
+    method = java_class(spark, "org.apache.hadoop.fs.FileStatus")().getClass().getMethod(getter, None)
+    handle = java_class(spark, "java.lang.invoke.MethodHandles").publicLookup().unreflect(method)
+    interface = java_class(spark, "java.lang.Class").forName(f"{_COLLECTIONS}.Transformer")
+    function = java_class(spark, "java.lang.invoke.MethodHandleProxies").asInterfaceInstance(interface, handle)
+    values = java_class(spark, f"{_COLLECTIONS}.CollectionUtils").collect(statuses, function)
+    return java_class(spark, "org.apache.hadoop.util.StringUtils").join("\0", values).split("\0")
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names directly inside a folder; none if the folder is missing."""
+    return sorted(child.rpartition("/")[2] for (child,) in children(spark, [path], "getPath"))
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:
@@ -45,10 +83,10 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         return bytes(stream.readAllBytes()).decode()
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
+def write_note(spark: SparkSession, path: str, content: str | bytes) -> None:
     file_system, location = resolve(spark, path)
     with closing(file_system.create(location, True)) as stream:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
 
 
 def touch(spark: SparkSession, path: str) -> None:

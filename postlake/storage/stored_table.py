@@ -1,11 +1,9 @@
-"""A keyed Parquet table that takes upserts, for clusters without a table format such as Delta."""
+"""A keyed table kept as appended Parquet files, which are folded into one row per key when they are read."""
 
-import itertools
-from collections.abc import Callable, Collection, Iterator
+import re
+import zlib
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,26 +11,23 @@ from postlake.operators.groups import last_per_key
 from postlake.operators.joins import lookup
 from postlake.schemas import Fields, ddl
 from postlake.storage import folders
-from postlake.storage.object_writer import rewrite_objects
-from postlake.storage.table_state import TableState
+from postlake.storage.files import PLAIN_FILES, FileStore
+from postlake.storage.named_files import drop_rows
+from postlake.storage.skipping import among_values, searchable_by
 from postlake.storage.versions import Versions
-from postlake.storage.workspace import scratch_scope, stage
 from postlake.tables import empty_table, to_schema
 
-BUCKET_BYTES = 128 << 20
-MAX_BUCKETS = 4096
+_STAMP = {"_written": "string", "_deleted": "boolean"}
 
 
 class StoredTable:
-    """A base that is cut into buckets by key, plus the change sets written after it.
+    """Every write adds a folder with a name of its own, so writers need no lock and lose nothing of each other's.
 
-    An upsert writes only the changed rows, and a batch reads only the buckets of its keys. After
-    ``compact_after`` change sets, the buckets that they touch are rewritten; all are rewritten only when the
-    table has grown enough to double their number. ``bucket_by`` names the key columns that batches look
-    rows up by. Every write goes to a new folder, so a stop during one leaves the earlier table readable.
+    Rows are stamped with that name, and the newest row of a key wins. For a table with one writer, ``merge``
+    replaces that rule with a function that reduces any rows to one per key, such as a sum of counters.
 
-    By default the newest row of a key wins. ``merge`` replaces that rule with a function that
-    reduces any rows of the table to one per key, such as a sum of counters.
+    Files are in ``sort_by`` order and have Bloom filters on the string key columns in ``find_by``, so a lookup
+    reads little. Every ``gather_after`` folders are copied into one, which readers then take in their place.
     """
 
     def __init__(
@@ -42,171 +37,142 @@ class StoredTable:
         fields: Fields,
         key: list[str],
         merge: Callable[[DataFrame], DataFrame] | None = None,
-        bucket_by: list[str] | None = None,
-        compact_after: int = 64,
-        bucket_bytes: int = BUCKET_BYTES,
+        find_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        gather_after: int = 16,
     ):
         self.spark = spark
         self.path = path
         self.fields = fields
         self.key = key
         self._merge = merge
-        self._bucket_by = bucket_by or key
-        self._compact_after = compact_after
-        self._bucket_bytes = bucket_bytes
+        self._find_by = find_by
+        self._order = list(sort_by or find_by)
+        self._gather_after = gather_after
+        self._versions = Versions(spark, path)
 
     def exists(self) -> bool:
-        return self._state().last_number > 0
+        return any(map(self._versions.is_published, self._versions.names()))
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the result. A missing table is empty."""
-        return self._read(self._state())
+        return self._rows(self._folders()[0], F.lit(True))
 
-    def matching(self, batch: DataFrame) -> DataFrame:
-        """The stored rows that agree with some row of ``batch`` in the key columns that it has.
+    def around(self, batch: DataFrame, within: Column | None = None) -> DataFrame:
+        """The rows that share a ``find_by`` value with ``batch``, and perhaps others.
 
-        An outer join from the batch would shuffle the whole table. This semi join lets Spark
-        broadcast the keys of a batch that it finds small, and filter the table where it is read.
+        ``within`` narrows the search further, by columns whose values never change for a key.
         """
-        shared = [name for name in self.key if name in batch.columns]
-        return lookup(self.around(batch), batch.select(*shared), shared, "left_semi")
+        live, _ = self._folders()
+        column = next((name for name in self._find_by if name in batch.columns), None)
+        wanted = among_values(batch, column) if live and column else F.lit(True)
+        return self._rows(live, wanted if within is None else wanted & within)
 
-    def around(self, batch: DataFrame) -> DataFrame:
-        """The rows of the buckets in which those of ``batch`` would lie."""
-        state = self._state()
-        return self._read(state, self._buckets_of(batch, len(state.bases)))
+    def matching(self, batch: DataFrame, within: Column | None = None) -> DataFrame:
+        """The stored rows that agree with some row of ``batch`` in the key columns that it has."""
+        shared = [name for name in self.key if name in batch.columns]
+        return lookup(self.around(batch, within), batch.select(*shared), shared, "left_semi")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(self._state(), rows, "snapshot")
+        return self._append(rows, "snapshot")
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Insert or update ``rows``, at most one per key, and return them as stored.
 
-        Batch ids must rise. One that the table has already taken is not applied again, which makes a
-        streaming replay harmless.
+        A ``batch_id`` that the table has already taken is not applied again, which makes a streaming replay harmless.
         """
-        state = self._state()
-        if batch_id is not None and batch_id <= state.last_batch_id:
-            return self._scan([state.last_batch] if batch_id == state.last_batch_id else [])
-        stored = self._write(state, rows, "changes" if batch_id is None else f"batch-{batch_id}")
-        if len(state.changes) > self._compact_after:
-            self._compact(state)
+        tag = "changes" if batch_id is None else f"batch-{batch_id}"
+        if batch_id is not None and any(name.endswith(tag) for names in self._folders() for name in names):
+            return self.matching(rows)
+        stored = self._append(rows, tag)
+        self._gather()
         return stored
 
     def delete(self, keys: DataFrame) -> None:
-        """Take out the rows that agree with one of ``keys``. Earlier versions hold them until ``erase``."""
-        self._compact(self._state(), keys)
+        """Mark the rows that agree with one of ``keys`` as deleted. Earlier files hold them until ``erase``."""
+        if self._merge:
+            raise ValueError("Rows that are merged can only be erased.")
+        doomed = lookup(self.around(keys), keys, keys.columns, "left_semi")
+        self._append(doomed.select(*{*self.key, *self._order}), "deletions")
 
-    @scratch_scope()
     def erase(self, keys: DataFrame) -> int:
-        """Rewrite the superseded files that still hold a value of the one column of ``keys``, without those rows.
+        """Rewrite every file that holds a row agreeing with one of ``keys``, and return how often that was needed.
 
-        A query that was started on an earlier version must have ended. Returns the number of such files.
+        No query may be reading the table. Deletion marks go last, so a stop midway brings no row back.
         """
-        (column,), superseded = keys.columns, self.superseded_paths()
-        if not superseded:
-            return 0
-        file = F.regexp_extract("_metadata.file_path", r"[0-9]{10}-[^/]+(/bucket=[0-9]+)?/[^/]+\z", 0)
-        stored = self.spark.read.schema(keys.schema).parquet(*superseded).select(column, file.alias("object_key"))
-
-        def without(file: pa.NativeFile, unwanted: Iterator[pa.RecordBatch]) -> Iterator[pa.Buffer]:
-            values = pa.chunked_array(rows[column] for rows in unwanted).combine_chunks()
-            source, sink = pq.ParquetFile(file, coerce_int96_timestamp_unit="us"), pa.BufferOutputStream()
-            with pq.ParquetWriter(sink, source.schema_arrow) as writer:
-                for rows in source.iter_batches():
-                    writer.write_batch(rows.filter(pc.invert(pc.is_in(rows[column], values))))
-            yield sink.getvalue()
-
-        return rewrite_objects(stage(lookup(stored, keys, [column], "left_semi").distinct()), self.path, [], without)
+        store, rewrites = FileStore(self.spark, self.path), 0
+        for marks in (False, True):
+            unwanted, options = keys.withColumn("_deleted", F.lit(marks)), searchable_by(self._find_by)
+            rewrites += drop_rows(store, store.data_files(), self.fields | _STAMP, unwanted, self._order, **options)
+        return rewrites
 
     def ensure_schema(self) -> None:
         """Create the table if it is missing, and declare the columns that it lacks; older rows read as null there."""
-        state = self._state()
-        if not set(self.fields) <= set(state.columns):
-            self._write(state, empty_table(self.spark, self.fields), "schema")
+        tag = f"{zlib.crc32(ddl(self.fields).encode())}-schema"
+        if not any(self._versions.is_published(name) for name in self._versions.names() if name.endswith(tag)):
+            self._append(empty_table(self.spark, self.fields), tag)
 
     def superseded_paths(self) -> list[str]:
         """The folders that a retention job may remove once no running query reads them."""
-        state, superseded = self._state(), []
-        for path in Versions(self.spark, self.path).published():
-            inside = folders.child_names(self.spark, path) if path.endswith("-buckets") else []
-            superseded += [f"{path}/{name}" for name in inside if name.startswith("bucket=")] or [path]
-        return sorted(set(superseded) - {f"{self.path}/{name}" for name in [*state.bases, *state.changes]})
-
-    def _state(self) -> TableState:
-        return TableState.load(self.spark, self.path)
-
-    def _bucket(self, count: int) -> Column:
-        typed = (F.col(name).cast(self.fields[name]) for name in self._bucket_by)
-        return F.pmod(F.xxhash64(*typed), F.lit(count)).alias("bucket")
-
-    def _buckets_of(self, rows: DataFrame, count: int) -> set[int]:
-        if count == 1 or not set(self._bucket_by) <= set(rows.columns):
-            return set(range(count))
-        return {bucket for (bucket,) in rows.select(self._bucket(count)).distinct().collect()}
-
-    def _read(self, state: TableState, buckets: Collection[int] | None = None) -> DataFrame:
-        count = len(state.bases)
-        buckets = range(count) if buckets is None else buckets
-        bases, later = [state.bases[bucket] for bucket in buckets if state.bases[bucket]], state.changes
-        if not bases:
-            bases, later = later[:1], later[1:]
-        rows = self._apply(self._scan(bases), later) if later else self._scan(bases)
-        return rows if len(buckets) == count else rows.where(self._bucket(count).isin(list(buckets)))
-
-    def _apply(self, base: DataFrame, versions: list[str]) -> DataFrame:
-        changes = self._scan(versions)
-        changed_keys = changes.select(*self.key)
-        if self._merge:
-            changes = self._merge(base.join(changed_keys, self.key, "left_semi").unionByName(changes))
-        elif len(versions) > 1:
-            dated = changes.selectExpr("*", "_metadata.file_path AS _version")
-            changes = last_per_key(dated, self.key, ["_version"]).drop("_version")
-        return base.join(changed_keys, self.key, "left_anti").unionByName(changes).selectExpr(*self.fields)
-
-    def _compact(self, state: TableState, deleted: DataFrame | None = None) -> None:
-        count = len(state.bases)
-        touched = self._buckets_of(self._scan(state.changes), count)
-        if deleted is not None:
-            touched |= self._buckets_of(deleted, count)
-        involved = filter(None, [*(state.bases[bucket] for bucket in touched), *state.changes])
-        mean_bytes = sum(folders.size(self.spark, f"{self.path}/{name}") for name in involved) // max(len(touched), 1)
-        new_count = min(count << (mean_bytes // self._bucket_bytes).bit_length(), MAX_BUCKETS)
-
-        rows = self._read(state, touched if new_count == count else None)
-        if deleted is not None:
-            rows = lookup(rows, deleted, deleted.columns, "left_anti")
-        version = self._next_version(state, "buckets")
-        bucketed = rows.select("*", self._bucket(new_count)).hint("rebalance", "bucket")
-        bucketed.write.partitionBy("bucket").parquet(f"{self.path}/{version}")
-
-        if new_count > count:
-            state.bases, touched = [None] * new_count, range(new_count)
-        written = set(folders.child_names(self.spark, f"{self.path}/{version}"))
-        for bucket in touched:
-            state.bases[bucket] = f"{version}/bucket={bucket}" if f"bucket={bucket}" in written else None
-        state.changes = []
-        self._commit(state, version)
-
-    def _scan(self, versions: list[str]) -> DataFrame:
-        if not versions:
-            return empty_table(self.spark, self.fields)
-        return self.spark.read.schema(ddl(self.fields)).parquet(*(f"{self.path}/{name}" for name in versions))
-
-    def _next_version(self, state: TableState, tag: str) -> str:
-        """A write that stopped may have left its folder behind."""
-        names = (f"{number:010d}-{tag}" for number in itertools.count(state.last_number + 1))
-        return next(name for name in names if not folders.exists(self.spark, f"{self.path}/{name}"))
-
-    def _write(self, state: TableState, rows: DataFrame, tag: str) -> DataFrame:
-        version = self._next_version(state, tag)
-        to_schema(rows, self.fields).write.parquet(f"{self.path}/{version}")
-        self._commit(state, version)
-        return self._scan([version])
-
-    def _commit(self, state: TableState, version: str) -> None:
-        Versions(self.spark, self.path).publish(f"{self.path}/{version}")
-        state.add(version)
-        state.columns = list(self.fields)
-        state.save(self.spark, self.path)
+        return sorted(f"{self.path}/{name}" for name in self._folders()[1].intersection(self._versions.names()))
+
+    def _folders(self) -> tuple[list[str], set[str]]:
+        """The folders to read, newest first, and those that they have superseded."""
+        live, superseded, names = [], set(), self._versions.names()
+        for name in names:
+            if name in superseded or name.endswith("-schema") or not self._versions.is_published(name):
+                continue
+            live.append(name)
+            if _level(name):
+                superseded.update((folders.read_note(self.spark, f"{self.path}/{name}/_GATHERED") or "").split())
+            elif name.endswith("-snapshot"):
+                superseded.update(older for older in names if older < name)
+        return live, superseded
+
+    def _rows(self, live: list[str], wanted: Column) -> DataFrame:
+        if len(live) > 1 and live[-1].endswith("-snapshot") and not self._merge:
+            # A large snapshot is filtered by the keys of its few changes, and not shuffled with them.
+            changes = self._fold(live[:-1], wanted & (F.col("_written") > live[-1]))
+            base = lookup(self._fold(live[-1:], wanted), changes.select(*self.key), self.key, "left_anti")
+            rows = base.unionByName(changes)
+        else:
+            rows = self._fold(live, wanted)
+        return rows.where("_deleted IS NOT TRUE").select(*self.fields)
+
+    def _fold(self, names: list[str], wanted: Column) -> DataFrame:
+        fields = self.fields | _STAMP
+        if not names:
+            return empty_table(self.spark, fields)
+        rows = self.spark.read.schema(ddl(fields)).parquet(*(f"{self.path}/{name}" for name in names)).where(wanted)
+        if len(names) == 1:
+            return rows
+        return to_schema(self._merge(rows), fields) if self._merge else last_per_key(rows, self.key, ["_written"])
+
+    def _append(self, rows: DataFrame, tag: str) -> DataFrame:
+        path = self._versions.next_path(tag)
+        stamp = {"_written": F.lit(path.rpartition("/")[2]), "_deleted": F.lit(tag == "deletions")}
+        stamped = to_schema(rows, self.fields).withColumns(stamp)
+        self._save(stamped.sortWithinPartitions(*self._order) if self._order else stamped, path)
+        return self.spark.read.schema(ddl(self.fields)).parquet(path)
+
+    def _gather(self, level: int = 0) -> None:
+        """Rows keep their stamps, so a slow writer's older folder, or a second copy, folds in correctly later."""
+        live, superseded = self._folders()
+        alike = [name for name in live if _level(name) == level and not name.endswith("-snapshot")]
+        if len(alike) >= self._gather_after:
+            path = self._versions.next_path(f"gathered-{level + 1}")
+            replaced = superseded.intersection(self._versions.names()).union(alike)
+            folders.write_note(self.spark, f"{path}/_GATHERED", "\n".join(sorted(replaced)))
+            self._save(self._fold(alike, F.lit(True)).orderBy(*self._order, *self.key), path)
+            self._gather(level + 1)
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        rows.write.options(**PLAIN_FILES, **searchable_by(self._find_by)).mode("append").parquet(path)
+        self._versions.publish(path)
+
+
+def _level(name: str) -> int:
+    """How many times the rows of a folder have been gathered."""
+    gathered = re.search(r"-gathered-(\d+)\Z", name)
+    return int(gathered[1]) if gathered else 0

@@ -1,44 +1,41 @@
-"""Numbered subfolders, so that a new result never overwrites the one that readers are using."""
+"""Subfolders in the order of their writing, so that no write overwrites what another has stored or is reading."""
 
 import re
-from collections.abc import Iterator
+import uuid
 
 from pyspark.sql import SparkSession
 
 from postlake.storage import folders
 
-_VERSION_NAME = re.compile(r"(\d{10})-.+")
+_VERSION_NAME = re.compile(r"\d{10}-.+")
 
 
 class Versions:
-    """The subfolders ``NNNNNNNNNN-tag`` of one folder, written by one writer at a time.
+    """The subfolders ``NUMBER-RANDOM-tag`` of one folder, which any number of writers may add at once.
 
-    A version counts once it holds a ``_SUCCESS`` marker, so a write that stops halfway stays unseen.
+    A name sorts after all that existed when it was chosen, whatever the writers' clocks say. A version counts
+    once it holds a ``_SUCCESS`` marker, so a write that stops halfway stays unseen.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def _names(self) -> list[str]:
-        return list(filter(_VERSION_NAME.fullmatch, folders.child_names(self.spark, self.path)))
+    def names(self) -> list[str]:
+        """All versions, complete or not, newest first."""
+        return [*filter(_VERSION_NAME.fullmatch, reversed(folders.child_names(self.spark, self.path)))]
 
     def next_path(self, tag: str) -> str:
-        names = self._names()
-        number = int(names[-1].partition("-")[0]) + 1 if names else 1
-        return f"{self.path}/{number:010d}-{tag}"
+        number = max((int(name[:10]) for name in self.names()), default=0) + 1
+        return f"{self.path}/{number:010d}-{uuid.uuid4().hex[:12]}-{tag}"
 
     def publish(self, version_path: str) -> None:
         folders.touch(self.spark, f"{version_path}/_SUCCESS")
 
-    def published(self) -> Iterator[str]:
-        """The paths of the complete versions, newest first."""
-        for name in reversed(self._names()):
-            path = f"{self.path}/{name}"
-            if folders.exists(self.spark, f"{path}/_SUCCESS"):
-                yield path
+    def is_published(self, name: str) -> bool:
+        return folders.exists(self.spark, f"{self.path}/{name}/_SUCCESS")
 
     def newest(self) -> str:
-        for path in self.published():
-            return path
+        for name in filter(self.is_published, self.names()):
+            return f"{self.path}/{name}"
         raise FileNotFoundError(f"Nothing has been stored in {self.path}.")

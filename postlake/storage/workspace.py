@@ -13,21 +13,22 @@ from postlake.storage import folders
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-class _OwnFolder:
+class OwnFolder:
     """A folder made here under a new random name, and the only kind that the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str, label: str):
+    def __init__(self, spark: SparkSession, parent: str, label: str, until_exit: bool = True):
         self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
         folders.create_new(spark, self.path)
         self._file_system, self._location = folders.resolve(spark, self.path)
-        self._file_system.deleteOnExit(self._location)
+        if until_exit:
+            self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
         self._file_system.cancelDeleteOnExit(self._location)
 
 
-_made_in_scope: ContextVar[list[_OwnFolder]] = ContextVar("made_in_scope")
+_made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,13 +41,13 @@ def shared_folder(spark: SparkSession) -> str:
         configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
         if not configured and not context.master.startswith("local"):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-        context.setCheckpointDir(configured or _OwnFolder(spark, f"file:{tempfile.gettempdir()}", "postlake").path)
+        context.setCheckpointDir(configured or OwnFolder(spark, f"file:{tempfile.gettempdir()}", "postlake").path)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str = "scratch") -> str:
     """A new shared folder that lasts until the enclosing ``scratch_scope``, or else the application, ends."""
-    folder = _OwnFolder(spark, shared_folder(spark), label)
+    folder = OwnFolder(spark, shared_folder(spark), label)
     _made_in_scope.get([]).append(folder)
     return folder.path
 

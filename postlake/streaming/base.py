@@ -1,8 +1,10 @@
 """What all streams share: their folder, their inputs, and replaying a stored table through them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -68,6 +70,21 @@ def arriving_rows(spark: SparkSession, path: str, fields: Fields, **options: str
     return spark.readStream.schema(ddl(fields)).options(**_NO_FILE_IS_TOO_OLD | options).parquet(path)
 
 
+def thinned(rows: DataFrame, key: list[str], greatest: str | None = None) -> DataFrame:
+    """Keep one row per key within each Arrow batch: the first, or the one that is ``greatest`` in a column.
+
+    A stateful step has nothing before its shuffle, so every row of a hot key would otherwise go to one task.
+    """
+
+    def thin(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            ordered = chunk.sort_by([(greatest, "descending")]) if greatest else chunk
+            numbered = pa.table(ordered.select(key)).append_column("row", pa.array(np.arange(len(chunk))))
+            yield ordered.take(numbered.group_by(key).aggregate([("row", "min")])["row_min"].combine_chunks())
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def batches_by_key(rows: DataFrame, *keys: str, count: int = REPLAY_BATCHES) -> list[DataFrame]:
     """Cut all rows into batches of similar size, in no particular order, keeping equal keys together."""
     batch = F.pmod(F.xxhash64(*keys), F.lit(count))

@@ -10,6 +10,7 @@ from postlake.sources.attempts import ParsedCaptures, attempt_results
 from postlake.sources.x_cards import CARD_KEY, as_posts, with_identity
 from postlake.sources.x_search import DEFAULT_LIMIT, leading_sightings
 from postlake.storage import folders
+from postlake.storage.skipping import near_times
 from postlake.storage.stored_table import StoredTable
 from postlake.storage.workspace import scratch_scope, stage
 from postlake.streaming.base import Stream
@@ -22,15 +23,18 @@ class CaptureIngest(Stream):
     captures of a recorded attempt are repeats and are skipped. An attempt is recorded after its
     posts are stored, and a batch replayed in between writes only the lines that the lake lacks.
     No other batch reads the lake.
+
+    A repeat is a copy, with the time of the original. The ledger's files are sorted by that time and have Bloom
+    filters on the names, so a batch reads of all history only a little from the times of its own captures.
     """
 
     def __init__(self, spark: SparkSession, root: str, x_limit: int = 20):
         super().__init__(spark, root)
         self.x_limit = x_limit
         self.lake = RawLake(spark, root)
-        self.attempts = StoredTable(
-            spark, f"{root}/ledger/attempts", TABLES["extraction_job_tasks"], ["extraction_name"]
-        )
+        fields, key = TABLES["extraction_job_tasks"], ["extraction_name"]
+        path = f"{root}/ledger/attempts"
+        self.attempts = StoredTable(spark, path, fields, key, find_by=key, sort_by=["started_at", *key])
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.foreachBatch(self.take_batch)
@@ -38,8 +42,7 @@ class CaptureIngest(Stream):
     @scratch_scope()
     def take_batch(self, responses: DataFrame, batch_id: int) -> None:
         parsed = ParsedCaptures(responses)
-        recorded = self.attempts.matching(responses.select("extraction_name").distinct())
-        unseen = parsed.attempts().join(recorded, "extraction_name", "left_anti")
+        unseen = parsed.attempts().join(self.recorded(responses), "extraction_name", "left_anti")
         attempts = stage(unseen.withColumn("effective_limit", F.lit(self.x_limit)))
         posts = parsed.posts(attempts, self.x_limit)
         append = self.lake.append if self._begins_now(batch_id) else self.lake.append_missing
@@ -47,6 +50,11 @@ class CaptureIngest(Stream):
         times = {"started_at": F.col("collected_at"), "finished_at": F.current_timestamp()}
         self.attempts.upsert(attempt_results(attempts, posts).withColumns(times), batch_id)
 
+    def recorded(self, responses: DataFrame) -> DataFrame:
+        """The ``extraction_name`` of those attempts among some captures that have been ingested."""
+        openings = responses.where("scroll_round = 0").selectExpr("extraction_name", "collected_at AS started_at")
+        return self.attempts.matching(openings, near_times(openings.select("started_at"))).select("extraction_name")
+
     def _begins_now(self, batch_id: int) -> bool:
         """Note that a batch is about to write, and tell whether that is surely for the first time."""
         note = f"{self.root}/ledger/_last_begun_batch"
@@ -79,7 +87,7 @@ class ScrollCollector(Stream):
         origin = {name: TABLES["x_cards"][name] for name in [*CARD_KEY, "keyword"]}
         fields = origin | POST | {"pos": "int", "after_stall": "boolean"}
         self.posts = StoredTable(
-            spark, f"{root}/search_posts", fields, ["extraction_name", "pos"], bucket_by=["extraction_name"]
+            spark, f"{root}/search_posts", fields, ["extraction_name", "pos"], find_by=["extraction_name"]
         )
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:

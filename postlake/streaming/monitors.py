@@ -1,18 +1,30 @@
 """Watching running jobs through their ledger events, which may come twice, late or out of order."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from postlake.functions.times import MINUTE, shifted
 from postlake.ledger.events import TASK_KINDS, usable_events
-from postlake.ledger.outcomes import task_tallies
-from postlake.operators.groups import last_per_key
 from postlake.operators.ordered import with_running
-from postlake.schemas import TABLES, TASK_KEY, TOTAL_OF_COUNT, Fields
+from postlake.schemas import COMPLETED, TABLES, TASK_KEY, TOTAL_OF_COUNT, Fields, ddl
 from postlake.storage.stored_table import StoredTable
 from postlake.storage.workspace import scratch_scope, stage
-from postlake.streaming.base import Stream
+from postlake.streaming.base import Stream, thinned
+
+# What the last finish of a task adds to each tally of its job.
+_TALLIES = {
+    "finished_tasks": "1L",
+    "failed_tasks": f"if(status = '{COMPLETED}', 0L, 1L)",
+    **{total: f"if(status = '{COMPLETED}', {count}, 0L)" for count, total in TOTAL_OF_COUNT.items()},
+}
+_FINISH_FIELDS = dict.fromkeys(["seq", *_TALLIES], "bigint")
+_PROGRESS_FIELDS = {"job_id": "string"} | dict.fromkeys(_TALLIES, "bigint")
 
 
 def _event_fields(*names: str) -> Fields:
@@ -20,43 +32,50 @@ def _event_fields(*names: str) -> Fields:
 
 
 def _table_by_job(spark: SparkSession, path: str, fields: Fields, key: list[str]) -> StoredTable:
-    return StoredTable(spark, path, fields, key, bucket_by=["job_id"])
+    return StoredTable(spark, path, fields, key, find_by=["job_id"])
 
 
 class JobProgress(Stream):
     """Keeps running totals and an error flag per job.
 
-    Only the last finish of a task counts, so a retry takes the place of the earlier result. A
-    batch recomputes just the jobs that it touches.
+    Only the last finish of a task counts. Spark's state store holds it, as six numbers per task, and a later
+    one passes on just the difference that it makes. The table adds those up, so a batch reads nothing that was
+    stored before it, and no job's tasks ever meet in one place.
     """
 
-    FIELDS = {
-        "job_id": "string",
-        "finished_tasks": "bigint",
-        "failed_tasks": "bigint",
-        "had_errors": "boolean",
-        **dict.fromkeys(TOTAL_OF_COUNT.values(), "bigint"),
-    }
-
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        finish_fields = _event_fields("status", *TOTAL_OF_COUNT)
-        self.finishes = _table_by_job(spark, f"{root}/last_finishes", finish_fields, TASK_KEY)
-        self.progress = StoredTable(spark, f"{root}/job_progress", self.FIELDS, ["job_id"])
+        self.progress = StoredTable(spark, f"{root}/job_progress", _PROGRESS_FIELDS, ["job_id"], merge=_add_up)
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        finishes = usable_events(rows, "task_finish").select(*self.finishes.fields)
-        return finishes.writeStream.foreachBatch(self.take_batch)
+        shares = (f"{share} AS {tally}" for tally, share in _TALLIES.items())
+        finishes = thinned(usable_events(rows, "task_finish").selectExpr(*TASK_KEY, "seq", *shares), TASK_KEY, "seq")
+        differences = finishes.groupBy(*TASK_KEY).applyInPandasWithState(
+            _difference, ddl(_PROGRESS_FIELDS), ddl(_FINISH_FIELDS), "update", GroupStateTimeout.NoTimeout
+        )
+        return differences.writeStream.outputMode("update").foreachBatch(self.take_batch)
 
-    def take_batch(self, finishes: DataFrame, batch_id: int) -> None:
-        earlier = self.finishes.matching(finishes.select("job_id").distinct())
-        current = self.finishes.upsert(last_per_key(finishes.unionByName(earlier), TASK_KEY, ["seq"]), batch_id)
-        tallies = current.groupBy("job_id").agg(*task_tallies()).withColumnRenamed("other_tasks", "failed_tasks")
-        derived = ["completed_tasks + failed_tasks AS finished_tasks", "failed_tasks > 0 AS had_errors"]
-        self.progress.upsert(tallies.selectExpr("*", *derived), batch_id)
+    @scratch_scope()
+    def take_batch(self, differences: DataFrame, batch_id: int) -> None:
+        # The state moves on only as the batch is computed, so that must happen even if the table has it already.
+        self.progress.upsert(stage(_add_up(differences)), batch_id)
 
     def result(self) -> DataFrame:
-        return self.progress.read()
+        counts = ["finished_tasks", "failed_tasks", "failed_tasks > 0 AS had_errors", *TOTAL_OF_COUNT.values()]
+        return self.progress.read().selectExpr("job_id", *counts)
+
+
+def _difference(task: tuple[str, ...], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    seq, *shares = max(tuple(row) for chunk in chunks for row in chunk.to_numpy()[:, len(TASK_KEY) :])
+    if state.exists and seq <= state.get[0]:
+        return
+    change = np.subtract(shares, state.get[1:] if state.exists else 0)
+    state.update((seq, *shares))
+    yield pd.DataFrame([(task[0], *change)], columns=list(_PROGRESS_FIELDS))
+
+
+def _add_up(differences: DataFrame) -> DataFrame:
+    return differences.groupBy("job_id").agg(*(F.sum(tally).alias(tally) for tally in _TALLIES))
 
 
 class TaskTimeouts(Stream):

@@ -1,25 +1,24 @@
 """Following the posts that reach the lake."""
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from postlake.functions.times import HOUR, floor_to
 from postlake.lake.extraction_files import restore_objects
-from postlake.lake.layout import DEFAULT_PREFIX, clean_prefix, has_layout
+from postlake.lake.layout import DEFAULT_PREFIX, has_layout
 from postlake.lake.lineage import with_keywords
-from postlake.lake.lines import parse_lines, quarantine_table, split_lines
+from postlake.lake.lines import parse_lines, quarantine_table
+from postlake.lake.raw import RawLake
 from postlake.operators.joins import lookup
 from postlake.schemas import EXTRACTION_KEY, POST, POST_KEY, TABLES, Fields, ddl
 from postlake.storage import folders
-from postlake.storage.objects import LISTED_FIELDS, list_objects, read_blocks
+from postlake.storage.files import LISTED_FIELDS, as_entries, as_table
 from postlake.storage.stored_table import StoredTable
 from postlake.storage.workspace import scratch_scope, stage
-from postlake.streaming.base import Stream, arriving_rows
+from postlake.streaming.base import Stream, arriving_rows, thinned
 
 
 class PostDeduplicator(Stream):
@@ -35,25 +34,13 @@ class PostDeduplicator(Stream):
         self.path = f"{root}/first_sightings"
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        thinned = rows.mapInArrow(_once_per_chunk, rows.schema)
-        firsts = thinned.withWatermark("collected_at", self.horizon).dropDuplicatesWithinWatermark(POST_KEY)
-        return firsts.writeStream.format("parquet").option("path", self.path)
+        timed = thinned(rows, POST_KEY).withWatermark("collected_at", self.horizon)
+        return timed.dropDuplicatesWithinWatermark(POST_KEY).writeStream.format("parquet").option("path", self.path)
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(ddl(TABLES["lake_posts"])).parquet(self.path)
 
 
-def _once_per_chunk(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop repeats within each Arrow batch.
-
-    Streaming de-duplication has no step before its shuffle, so every sighting of a viral post would
-    otherwise go to one task.
-    """
-    for chunk in chunks:
-        numbered = pa.table(chunk.select(POST_KEY)).append_column("row", pa.array(np.arange(len(chunk))))
-        yield chunk.take(numbered.group_by(POST_KEY).aggregate([("row", "min")])["row_min"].combine_chunks())
-
-
 class KeywordHours(Stream):
     """Counts sightings per collection hour, source and keyword.
 
@@ -120,13 +107,14 @@ class CurrentPosts(Stream):
         super().__init__(spark, root)
         self.lake = lake or f"{root}/lake"
         self.prefix = prefix
+        self._files = RawLake(spark, self.lake, prefix)
         self.posts = StoredTable(spark, f"{root}/current_posts", self.FIELDS, POST_KEY, merge=self._summarize)
         self.quarantine = quarantine_table(spark, f"{root}/quarantine")
 
     @scratch_scope()
-    def announce(self) -> None:
-        """Add a notice to the inbox for each lake file that has none yet."""
-        files = list_objects(self.spark, self.lake, [clean_prefix(self.prefix)]).where(has_layout(self.prefix))
+    def announce(self, periods: Sequence[str] | None = None) -> None:
+        """Add a notice to the inbox for each file of the lake, or of some ``periods``, that has none yet."""
+        files = as_table(self.spark, self._files.files(periods))
         if folders.exists(self.spark, self.inbox):
             announced = self.spark.read.schema(ddl(LISTED_FIELDS)).parquet(self.inbox)
             files = stage(files.join(announced, "object_key", "left_anti"))
@@ -149,7 +137,7 @@ class CurrentPosts(Stream):
 
     @scratch_scope()
     def take_batch(self, files: DataFrame, batch_id: int) -> None:
-        lines = stage(parse_lines(split_lines(read_blocks(files, self.lake))))
+        lines = stage(parse_lines(self._files.lines(as_entries(files)).select("object_key", "pos", "line")))
         self.quarantine.upsert(lines.where("problem IS NOT NULL"), batch_id)
         valid = lines.where("problem IS NULL").selectExpr("*", "1L AS sightings", "collected_at AS first_collected_at")
         self.posts.upsert(self._summarize(valid), batch_id)

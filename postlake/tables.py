@@ -1,5 +1,7 @@
 """Input tables, read with their declared schemas."""
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,7 +21,7 @@ def empty_table(spark: SparkSession, fields: Fields) -> DataFrame:
     return to_schema(spark.range(1).limit(0), fields)
 
 
-def small_table(spark: SparkSession, rows: list[tuple], fields: Fields) -> DataFrame:
+def small_table(spark: SparkSession, rows: Sequence[tuple], fields: Fields) -> DataFrame:
     """A few local rows as a table. Going through Arrow spares every later scan a Python worker."""
     schema = StructType.fromDDL(ddl(fields))
     records = [dict(zip(fields, row)) for row in rows]

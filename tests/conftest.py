@@ -1,4 +1,5 @@
 import os
+import uuid
 
 import pytest
 
@@ -58,3 +59,16 @@ def any_data_dir(request, data_root, tmp_path_factory):
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path)
+
+
+@pytest.fixture
+def remote(spark, tmp_path):
+    """``folder`` under a name that only Hadoop can open, as it would a cloud store."""
+    view = f"store{uuid.uuid4().hex}"
+    spark.sparkContext._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{view}.link./data", tmp_path.as_uri())
+    return f"viewfs://{view}/data"
+
+
+@pytest.fixture(params=["folder", "remote"])
+def any_store(request):
+    return request.getfixturevalue(request.param)

@@ -1,6 +1,7 @@
 """Building small tables and comparing results. All posts, accounts and keywords in the tests are made up."""
 
 import math
+import os
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -117,6 +118,37 @@ def sql_settings(spark, settings):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def files_under(folder):
+    """The bytes of each file by its key, without the checksum files that Hadoop keeps for itself."""
+    paths = (path for path in Path(folder).rglob("*") if path.is_file() and path.suffix != ".crc")
+    return {str(path.relative_to(folder)): path.read_bytes() for path in paths}
+
+
+def create_files(folder, bodies):
+    for path, body in bodies.items():
+        Path(folder, path).parent.mkdir(parents=True, exist_ok=True)
+        Path(folder, path).write_bytes(body if isinstance(body, bytes) else body.encode())
+
+
+@contextmanager
+def watching(folder):
+    """A set that gets the keys of the existing files that are opened or replaced in the block, by access times."""
+    paths, opened = [path for path in Path(folder).rglob("*") if path.is_file()], set()
+    for path in paths:
+        os.utime(path, ns=(0, path.stat().st_mtime_ns))
+    yield opened
+    opened.update(str(path.relative_to(folder)) for path in paths if path.stat().st_atime_ns)
+
+
+def bytes_read(spark, action):
+    """How many bytes of local files Spark reads during an action."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+    with sql_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        before = statistics.getLong("bytesRead")
+        action()
+        return statistics.getLong("bytesRead") - before
+
+
 def final_plan(frame):
     """The physical plan as it was executed."""
     frame.collect()

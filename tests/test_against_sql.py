@@ -52,8 +52,9 @@ def rows_from_empty_tables(request, spark, tmp_path_factory):
     def collect(name):
         parameters = signature(JOBS[name]).parameters
         options = {"output": f"{folder}/{name}"} if "output" in parameters else {}
-        if "lake" in parameters and parameters["lake"].default is not None:
-            options["lake"] = f"{folder}/lake"
+        for needed in ("lake", "captures"):
+            if needed in parameters and parameters[needed].default is not None:
+                options[needed] = f"{folder}/{name}-{needed}"
         return JOBS[name](spark, str(folder), **options).collect()
 
     return side_by_side(request, collect)

@@ -27,9 +27,10 @@ def test_collect_then_publish_for_the_reports(spark, tmp_path, transport):
     assert main(["collect", *files, *live, "--output", str(tmp_path)], transport) == 0
     jobs = Ledger(spark, f"{tmp_path}/ledger").jobs()
     assert tuples(jobs, "status", "total_keywords", "per_keyword_limit", "total_inserted") == [("completed", 2, 100, 6)]
-    assert RawLake(spark, str(tmp_path)).read().count() == 6
+    lake = RawLake(spark, str(tmp_path))
+    assert lake.read().count() == 6
 
-    write_extraction_files(table(spark, "extraction_job_tasks", [{}]), table(spark, "lake_posts", [{}]), str(tmp_path))
+    write_extraction_files(table(spark, "extraction_job_tasks", [{}]), table(spark, "lake_posts", [{}]), lake)
     assert main(["publish", "--output", str(tmp_path), "--data", f"{tmp_path}/tables"]) == 0
     origins = post_lineage(spark, f"{tmp_path}/tables").groupBy("keyword").count()
     assert tuples(origins) == [(None, 1), ("dois", 3), ("um", 3)]

@@ -149,15 +149,15 @@ def test_newer_attempts_between_two_passes_leave_no_superseded_lines(spark, fold
     assert tuples(stored, "extraction_name", "pos", "post_id") == [("x2", 1, "7"), ("x2", 2, "8")]
 
 
-def test_a_refused_file_fails_only_its_task_and_the_summary_tells(spark, folder, caplog):
+def test_a_refused_file_fails_only_its_task_and_the_summary_tells(spark, any_store, caplog):
     class Full(FileStore):
-        def write(self, key, chunks):
+        @staticmethod
+        def admit(key):
             if key.endswith("/r.jsonl"):
                 raise OSError("no space")
-            super().write(key, chunks)
 
     run = one_run(spark, requested_at=at(days=9))
-    collection = Collection(run, keyword_lines(spark, "k"), folder, "p", "named", Full)
+    collection = Collection(run, keyword_lines(spark, "k"), any_store, "p", "named", Full)
     collection.ingest(table(spark, "responses", SOUND_CAPTURES))
     assert tuples(collection.task_files().drop("job_id", "keyword")) == [
         ("bluesky", "completed", 0, 0, None, "p/source=bluesky/year=2026/month=01/day=14/b.jsonl", 0, "failed", 3),

@@ -15,16 +15,30 @@ from postlake.lake.compaction import CompactedLake, CompactionError
 from postlake.lake.export import export_x_searches
 from postlake.lake.extraction_files import write_extraction_files
 from postlake.lake.lineage import with_lineage
-from postlake.lake.lines import lake_lines, load_posts, parse_lines, quarantine_table, read_lake_blocks, split_lines
+from postlake.lake.lines import load_posts, parse_lines, quarantine_table, split_lines
 from postlake.lake.merge import current_posts_table, insert_new_posts, upsert_current_posts
-from postlake.lake.purge import purge_posts
+from postlake.lake.purge import purge_posts, purge_report
 from postlake.lake.raw import RawLake
-from postlake.lake.sql import LAKE_FILE_AUDIT
+from postlake.lake.sql import LAKE_FILE_AUDIT, LAKE_READ_FILES
 from postlake.lake.upkeep import audit_table
 from postlake.schemas import POST, TABLES
 from postlake.sources.sql import X_SEARCH_POSTS
 from postlake.storage.versions import Versions
-from tests.helpers import assert_matches_sql, at, dicts, post, run_sql, sql_settings, stored_rows, table, tuples
+from tests.helpers import (
+    assert_matches_sql,
+    at,
+    create_files,
+    dicts,
+    files_under,
+    final_plan,
+    post,
+    run_sql,
+    sql_settings,
+    stored_rows,
+    table,
+    tuples,
+    watching,
+)
 
 ODD_POSTS = [
     post(text='"ç"\r\n\\ 🔥\x00', title="", created_at=datetime(1, 1, 1, tzinfo=UTC), score=2**63 - 1, nsfw=False),
@@ -44,18 +58,8 @@ def lake_files(spark, bodies):
     return table(spark, "lake_files", [{"object_key": path, "body": body} for path, body in bodies.items()])
 
 
-def files_under(folder):
-    return {str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
-
-
-def create_files(folder, bodies):
-    for path, body in bodies.items():
-        Path(folder, path).parent.mkdir(parents=True, exist_ok=True)
-        Path(folder, path).write_bytes(body if isinstance(body, bytes) else body.encode())
-
-
 def read_lines(spark, folder, **options):
-    return lake_lines(read_lake_blocks(spark, folder, **options))
+    return RawLake(spark, folder).lines(**options)
 
 
 def as_written(row):
@@ -89,7 +93,7 @@ def test_bulk_appends_keep_or_skip_what_is_stored(spark, folder):
     assert tuples(lake.read([date(2026, 1, 6), date(2030, 1, 1)]), "extraction_name") == [("e1",)]
 
 
-def test_extraction_files_have_the_exact_layout(spark, folder):
+def test_extraction_files_have_the_exact_layout(spark, any_store, folder):
     tasks = [
         {"keyword": "posts"},
         {"keyword": "none", "extraction_name": " a b/ç.1 ", "started_at": at(days=30)},
@@ -97,8 +101,9 @@ def test_extraction_files_have_the_exact_layout(spark, folder):
         {"keyword": "old", "extraction_name": None},
     ]
     posts = table(spark, "lake_posts", [*ODD_POSTS, post(post_id="last"), post(extraction_name="f")])
+    lake = RawLake(spark, any_store, "/landing/zone/")
     for _ in range(2):
-        report = write_extraction_files(table(spark, "extraction_job_tasks", tasks), posts, folder, "/landing/zone/")
+        report = write_extraction_files(table(spark, "extraction_job_tasks", tasks), posts, lake)
     filled = "landing/zone/source=x/year=2026/month=01/day=05/e.jsonl"
     empty = "landing/zone/source=x/year=2026/month=02/day=04/a_b_.1.jsonl"
     assert tuples(report.drop("job_id", "source", "replaced", "write_error")) == [
@@ -109,7 +114,7 @@ def test_extraction_files_have_the_exact_layout(spark, folder):
     assert files.keys() == {filled, empty} and files[empty] == b"" and files[filled].endswith(b"}\n")
 
     quarantine = quarantine_table(spark, f"{folder}/quarantine")
-    loaded = load_posts(read_lake_blocks(spark, folder, "landing/zone"), quarantine, "landing/zone")
+    loaded = load_posts(lake.lines(), quarantine)
     assert tuples(loaded, *TABLES["lake_posts"]) == tuples(posts.where("extraction_name = 'e'"))
 
 
@@ -117,7 +122,7 @@ def test_of_tasks_with_one_key_the_last_started_keeps_its_file(spark, folder, ca
     tasks = [{"keyword": "z", "extraction_name": "a b"}, {"extraction_name": "a/b", "started_at": at(hours=1)}]
     posts = [{"extraction_name": "a b"}, {"extraction_name": "a b"}, {"extraction_name": "a/b", "post_id": "later"}]
     report = write_extraction_files(
-        table(spark, "extraction_job_tasks", tasks), table(spark, "lake_posts", posts), folder
+        table(spark, "extraction_job_tasks", tasks), table(spark, "lake_posts", posts), RawLake(spark, folder)
     )
     assert tuples(report, "keyword", "line_count", "first_post_id", "replaced") == [
         ("k", 1, "later", False),
@@ -126,10 +131,11 @@ def test_of_tasks_with_one_key_the_last_started_keeps_its_file(spark, folder, ca
     assert json.loads(files_under(folder)[key("a_b")])["post_id"] == "later" and "1 task(s) are replaced" in caplog.text
 
 
-def test_a_long_file_is_assembled_from_parts(spark, folder):
+def test_a_long_file_is_assembled_from_parts(spark, any_store, folder):
     positions = [*range(1, 30), 95, 200]
     posts = table(spark, "lake_posts", [{"pos": pos, "post_id": str(pos)} for pos in reversed(positions)])
-    report = write_extraction_files(table(spark, "extraction_job_tasks", [{}]), posts, folder, lines_per_part=10)
+    tasks = table(spark, "extraction_job_tasks", [{}])
+    report = write_extraction_files(tasks, posts, RawLake(spark, any_store), lines_per_part=10)
     assert tuples(report, "line_count", "first_post_id", "last_post_id") == [(31, "1", "200")]
     (body,) = files_under(folder).values()
     assert [int(json.loads(text)["post_id"]) for text in body.splitlines()] == positions
@@ -188,7 +194,8 @@ def test_large_files_are_numbered_across_splits(spark, folder):
     lines = ["" if number % 7 == 0 else f"é {number}\r" for number in range(1, 3000)]
     lines[0], lines[500] = "\ufeffmarked", "longer than a split" * 300
     create_files(folder, {key("a"): "\n".join(lines), key("b"): "\n".join(lines) + "\n", key("c"): "1"})
-    numbered = tuples(read_lines(spark, folder, split_bytes=2000), "file_name", "pos", "line")
+    with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        numbered = tuples(read_lines(spark, folder, whole_bytes=2000), "file_name", "pos", "line")
     assert numbered == tuples(read_lines(spark, folder), "file_name", "pos", "line")
     assert numbered == [
         *((name, pos, text) for name in "ab" for pos, text in enumerate(lines, 1) if text),
@@ -196,6 +203,27 @@ def test_large_files_are_numbered_across_splits(spark, folder):
     ]
 
 
+def test_a_filter_on_source_or_day_leaves_other_folders_unread(spark, folder):
+    create_files(folder, dict.fromkeys([key("a"), key("_b"), key("c", "reddit"), key("d", day="06")], line()))
+    posts = [{"extraction_name": f"bulk {days}", "collected_at": at(days=days)} for days in (0, 1)]
+    RawLake(spark, folder).append(table(spark, "fetched_posts", posts))
+    chosen = jobs.lake_read_files(spark, folder, lake=folder).where("folder_source = 'x' AND day = 5")
+    with watching(f"{folder}/raw") as opened:
+        plan = final_plan(chosen)
+    assert tuples(chosen, "extraction_name") == [("_b",), ("a",), ("bulk 0",)] and len(opened) == 3
+    assert len(re.findall(r"FileScan text .* PartitionFilters: \[[^]]*day#\d+ = 5", plan)) == 2
+    assert not re.search("Python|Arrow|Exchange", plan)
+
+
+def test_a_source_folder_of_named_files_is_not_decoded(spark, folder):
+    create_files(folder, {key("a", "%41"): "1", key("b", "007"): "2"})
+    assert tuples(read_lines(spark, folder), "folder_source") == [("%41",), ("007",)]
+
+
+def test_the_archive_is_restored_and_read_on_a_remote_store(spark, data_dir, remote):
+    assert_matches_sql(jobs.lake_read_files(spark, data_dir, remote), data_dir, LAKE_READ_FILES)
+
+
 def test_reading_one_period(spark, folder):
     bodies = {key("a"): "1", key("b", "reddit"): "2", key("c", day="06"): "3", key("d", "bluesky", "06"): "4"}
     create_files(folder, bodies)
@@ -222,7 +250,9 @@ def test_upkeep_follows_a_growing_lake_of_both_layouts(spark, tmp_path):
     ]
     assert keep_up() == expected
     copied = files_under(f"{output}/compacted")
-    assert keep_up() == expected and files_under(f"{output}/compacted") == copied
+    with watching(lake) as opened:
+        assert keep_up() == expected
+    assert not opened and files_under(f"{output}/compacted") == copied
 
     audited = audit_table(spark, output).read()
     assert {path for (path,) in tuples(audited, "object_key")} == files_under(lake).keys()
@@ -230,10 +260,24 @@ def test_upkeep_follows_a_growing_lake_of_both_layouts(spark, tmp_path):
     assert findings == [(0, False, False, 1), (0, False, False, 1), (1, False, False, 1)]
 
 
-def test_purging_rewrites_only_the_files_with_purged_posts(spark, folder):
+def test_upkeep_opens_only_changed_folders_and_leaves_no_old_lines_for_plain_readers(spark, any_store, folder):
+    def keep_up():
+        with watching(f"{folder}/raw") as opened:
+            jobs.lake_upkeep(spark, folder, any_store, any_store)
+        return {Path(path).stem for path in opened}, tuples(spark.read.parquet(f"{folder}/compacted"), "line")
+
+    create_files(folder, {key("a"): "a", key("b"): "b", key("c", day="06"): "c", key("d", day="07"): "d"})
+    keep_up()
+    create_files(folder, {key("b"): "new b", key("d", day="07"): "", "notes.gz": "not compressed"})
+    assert keep_up() == ({"a", "b"}, [("a",), ("c",), ("new b",)])
+    audited = tuples(audit_table(spark, folder).read(), "object_key", "line_count")
+    assert [count for _, count in audited] == [0, 1, 1, 1, 0]
+
+
+def test_purging_rewrites_only_the_files_with_purged_posts(spark, any_store, folder):
     posts = [{"extraction_name": name} for name in ("gone", "kept", "gone", "unrecorded", "taken over")]
     posts += [{"extraction_name": f"day {days}", "collected_at": at(days=days)} for days in (1, 2)]
-    lake = RawLake(spark, folder)
+    lake = RawLake(spark, any_store)
     lake.append(table(spark, "fetched_posts", posts))
     create_files(folder, {key("na_med"): f"{line()}\r\n{line()}\r\n\xff".encode("latin-1")})
     tasks = [{"job_id": "purged", "extraction_name": name} for name in ("gone", "na/med", "day 1", "taken over")]
@@ -242,7 +286,7 @@ def test_purging_rewrites_only_the_files_with_purged_posts(spark, folder):
     (untouched,) = Path(folder).rglob("day=07/part-*")
     written_at = untouched.stat().st_mtime_ns
 
-    assert tuples(purge_posts(folder, *inputs).drop("source", "year", "month")) == [
+    assert tuples(purge_report(lake, purge_posts(lake, *inputs)).drop("source", "year", "month")) == [
         (5, 8, 5, 3, 3, 1),
         (6, 1, 1, 0, 0, 0),
         (7, 1, 0, 1, 1, 1),
@@ -250,7 +294,7 @@ def test_purging_rewrites_only_the_files_with_purged_posts(spark, folder):
     assert tuples(lake.read(), "extraction_name") == [("day 2",), ("kept",), ("taken over",), ("unrecorded",)]
     purged = files_under(folder)
     assert purged[key("na_med")] == b"" and untouched.stat().st_mtime_ns == written_at
-    purge_posts(folder, *inputs)
+    purge_posts(lake, *inputs)
     assert files_under(folder) == purged
 
 
@@ -395,11 +439,11 @@ def test_json_lines_of_the_sample_lake_parse_back(spark, any_data_dir):
     assert all(json.loads(row["json_line"])["created_at"] == row["created_at_text"] for row in written)
 
 
-def test_exporting_again_replaces_the_whole_export(spark, folder):
+def test_exporting_again_replaces_the_whole_export(spark, any_store, folder):
     cards = [{"href": f"/status/{number}"} for number in range(12)]
     cards.append({"extraction_name": "_no/posts", "text_raw": None})
-    export_x_searches(table(spark, "x_cards", [*cards, {"extraction_name": "gone"}]), 11, folder)
-    exported = export_x_searches(table(spark, "x_cards", cards), 6, folder)
+    export_x_searches(table(spark, "x_cards", [*cards, {"extraction_name": "gone"}]), 11, any_store)
+    exported = export_x_searches(table(spark, "x_cards", cards), 6, any_store)
     assert tuples(exported.drop("document", "preview")) == [("_no/posts", 0, None, None), ("e", 6, "0", "5")]
     assert [preview.count("fonte=x") for (preview,) in tuples(exported, "preview")] == [0, 5]
     current = files_under(Versions(spark, folder).newest())

@@ -11,7 +11,7 @@ from postlake.operators.joins import lookup
 from postlake.operators.ordered import with_running
 from postlake.schemas import TABLES
 from postlake.streaming.base import arriving_rows
-from postlake.streaming.monitors import JobProgress
+from postlake.streaming.monitors import TaskTimeouts
 from postlake.streaming.posts import PostDeduplicator
 from postlake.tables import to_schema
 from tests.helpers import final_plan, sql_settings, table
@@ -67,7 +67,7 @@ def test_a_heavy_folder_is_written_by_several_tasks(spark, skewed, folder):
 def test_streaming_batches_are_planned_adaptively(spark, folder):
     adaptive = []
 
-    class Watched(JobProgress):
+    class Watched(TaskTimeouts):
         def take_batch(self, finishes, batch_id):
             adaptive.append("AdaptiveSparkPlan" in final_plan(finishes.groupBy("job_id").count()))
 

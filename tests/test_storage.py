@@ -1,5 +1,7 @@
 """Stored tables, the shared folder and named files."""
 
+import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,11 +9,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from postlake.storage import folders, objects, workspace
-from postlake.storage.object_writer import write_objects
+from postlake.storage import folders, workspace
+from postlake.storage.files import FileStore
+from postlake.storage.named_files import rewrite, write_lines
+from postlake.storage.skipping import MAX_KEYS, MAX_RANGES, near_times
 from postlake.storage.stored_table import StoredTable
 from postlake.tables import small_table
-from tests.helpers import sql_settings, tuples
+from tests.helpers import bytes_read, create_files, files_under, sql_settings, tuples
 
 FIELDS = {"name": "string", "amount": "bigint"}
 PIECE_FIELDS = {"object_key": "string", "pos": "int", "text": "string"}
@@ -27,8 +31,8 @@ def test_a_missing_table_is_empty_and_typed(spark, folder):
     assert dict(stored.read().dtypes) == FIELDS and stored.read().isEmpty()
 
 
-def test_the_newest_row_wins_across_compactions(spark, folder):
-    stored = StoredTable(spark, folder, FIELDS, ["name"], compact_after=3)
+def test_the_newest_row_wins_across_gatherings(spark, folder):
+    stored = StoredTable(spark, folder, FIELDS, ["name"], gather_after=4)
     expected = {}
     for changes in ({"a": 1, "b": 1}, {"b": 2, "c": 2}, {"b": None}, {"a": 4}, {"d": 5}):
         stored.upsert(amounts(spark, **changes))
@@ -37,54 +41,95 @@ def test_the_newest_row_wins_across_compactions(spark, folder):
     assert len(stored.superseded_paths()) == 4
 
 
-def test_a_replayed_batch_is_merged_once_even_after_compaction(spark, folder):
+def test_a_replayed_batch_is_merged_once_even_after_gathering(spark, folder):
     def add_up(rows):
         return rows.groupBy("name").agg(F.sum("amount").alias("amount"))
 
-    stored = StoredTable(spark, folder, FIELDS, ["name"], merge=add_up, compact_after=2)
+    stored = StoredTable(spark, folder, FIELDS, ["name"], merge=add_up, gather_after=2)
     for batch_id in (0, 1, 1, 2, 2, 3):
         stored.upsert(amounts(spark, a=1, **{f"only_{batch_id}": 1}), batch_id)
     assert dict(tuples(stored.read())) == {"a": 4, "only_0": 1, "only_1": 1, "only_2": 1, "only_3": 1}
 
 
-def test_a_batch_lists_no_history_and_reads_and_rewrites_only_its_buckets(spark, folder, monkeypatch):
-    stored = StoredTable(spark, folder, FIELDS, ["name"], compact_after=1, bucket_bytes=30_000)
-    stored.replace(spark.range(5000).selectExpr("md5(string(id)) AS name", "id AS amount"))
-    for amount in (1, 2):
-        stored.upsert(amounts(spark, a=amount))
-    before = set(stored.read().inputFiles())
-    assert len(before) >= 4 and len(stored.matching(amounts(spark, a=0)).inputFiles()) == 1
+def test_writers_at_once_lose_nothing(spark, folder):
+    def write(writer):
+        stored = StoredTable(spark, folder, FIELDS, ["name"], gather_after=3)
+        for amount in range(4):
+            stored.upsert(amounts(spark, **{writer: amount, f"{writer} {amount}": amount}))
+            assert dict(tuples(stored.read()))[writer] == amount
 
-    with monkeypatch.context() as patched:
-        patched.delattr(folders, "child_names")
-        stored.upsert(amounts(spark, a=3), batch_id=0)
-        assert tuples(stored.matching(amounts(spark, a=0))) == [("a", 3)]
-    stored.upsert(amounts(spark, a=4), batch_id=1)
-    assert len(before - set(stored.read().inputFiles())) == 1
-    assert stored.read().selectExpr("count(*)", "sum(amount)").first() == (5001, sum(range(5000)) + 4)
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(write, "abcd"))
+    expected = dict.fromkeys("abcd", 3) | {f"{writer} {amount}": amount for writer in "abcd" for amount in range(4)}
+    assert tuples(StoredTable(spark, folder, FIELDS, ["name"]).read()) == sorted(expected.items())
 
 
-def test_erased_rows_are_in_no_file_and_a_replay_does_not_bring_them_back(spark, folder):
-    stored = StoredTable(spark, folder, FIELDS, ["name"], compact_after=2)
+def test_a_slow_write_that_others_overtake_is_kept_and_reverts_nothing(spark, folder, monkeypatch):
+    slow, fast = (StoredTable(spark, folder, FIELDS, ["name"], gather_after=2) for _ in range(2))
+    save = slow._save
+
+    def save_late(rows, path):
+        monkeypatch.undo()
+        for amount in (1, 2, 3):
+            fast.upsert(amounts(spark, both=amount))
+        save(rows, path)
+
+    monkeypatch.setattr(slow, "_save", save_late)
+    slow.upsert(amounts(spark, both=0, slow=0))
+    assert tuples(fast.read()) == [("both", 3), ("slow", 0)]
+
+
+def test_a_lookup_reads_about_as_much_of_a_table_ten_times_the_size(spark, folder):
+    def cost(size):
+        stored = StoredTable(spark, f"{folder}/{size}", FIELDS, ["name"], find_by=["name"])
+        rows = spark.range(0, size, 1, 1).selectExpr("md5(string(id)) AS name", "id AS amount")
+        stored.replace(rows)
+        found = stored.matching(rows.where("amount = 7"))
+        assert tuples(found, "amount") == [(7,)]
+        return bytes_read(spark, found.collect)
+
+    assert 0 < cost(500_000) < 1.3 * cost(50_000)
+
+
+def test_lookups_find_odd_keys_and_any_number_of_them(spark, folder):
+    stored = StoredTable(spark, folder, FIELDS, ["name"], find_by=["name"])
+    odd = amounts(spark, **dict.fromkeys(["", "it's", "a\\", "${env:HOME}", "é🔥\n"], 0))
+    many = spark.range(MAX_KEYS + 1).selectExpr("string(id) AS name", "id AS amount")
+    null = small_table(spark, [(None, 0)], FIELDS)
+    stored.replace(odd.union(many).union(null))
+    for batch in (odd, many, null, odd.limit(0)):
+        assert tuples(stored.matching(batch)) == tuples(batch)
+
+
+def test_time_ranges_cover_a_batch_but_not_the_long_gaps_in_it(spark):
+    hours = spark.range(20_000).selectExpr("id", "timestamp_seconds(id * 3600) AS at")
+    batch = hours.where(f"id IN (5, 9000) OR (id >= {20_000 - 4 * MAX_RANGES} AND id % 2 = 0)")
+    near = hours.where(near_times(batch.select("at")))
+    assert batch.exceptAll(near).isEmpty() and near.count() < 4 * MAX_RANGES
+
+
+def test_erased_rows_are_in_no_file_and_a_replay_does_not_bring_them_back(spark, any_store):
+    stored = StoredTable(spark, any_store, FIELDS, ["name"], gather_after=3)
     for batch_id in range(4):
         stored.upsert(amounts(spark, gone=batch_id, kept=batch_id), batch_id)
     gone = amounts(spark, gone=0).select("name")
     stored.delete(gone)
-    assert stored.erase(gone) == 5 and stored.erase(gone) == 0
+    assert stored.erase(gone) == 6 and stored.erase(gone) == 0
     assert tuples(stored.upsert(amounts(spark, gone=3, kept=3), 3)) == tuples(stored.read()) == [("kept", 3)]
-    assert set(tuples(spark.read.parquet(folder, recursiveFileLookup=True), "name")) == {("kept",)}
+    assert set(tuples(spark.read.parquet(any_store, recursiveFileLookup=True), "name")) == {("kept",)}
 
 
-def test_a_table_outlives_a_cut_note_and_is_found_without_any(spark, tmp_path):
-    amounts(spark, a=1, b=1).write.parquet(f"{tmp_path}/0000000001-snapshot")
-    amounts(spark, b=2).write.parquet(f"{tmp_path}/0000000002-batch-7")
-    stored = StoredTable(spark, str(tmp_path), FIELDS, ["name"])
-    for batch_id in (7, 8, 9):
-        stored.upsert(amounts(spark, **{f"batch {batch_id}": 1}), batch_id)
-    folders.write_note(spark, f"{tmp_path}/_state-0.json", '{"bases": [')
-    assert dict(tuples(stored.read())) == {"a": 1, "b": 2, "batch 8": 1}
-    stored.upsert(amounts(spark, again=1), 9)
-    assert stored.read().count() == 4
+def test_deleted_rows_stay_away_in_a_copy_without_notes_and_after_retention(spark, tmp_path):
+    stored = StoredTable(spark, f"{tmp_path}/table", FIELDS, ["name"], gather_after=2)
+    stored.replace(amounts(spark, gone=0, back=0, kept=0))
+    stored.delete(amounts(spark, gone=0, back=0).select("name"))
+    for amount in (1, 2, 3, 4):
+        stored.upsert(amounts(spark, back=amount))
+    retired = [Path(path).name for path in stored.superseded_paths()]
+    for copy, left_out in {"without notes": ["*_GATHERED*"], "after retention": retired}.items():
+        shutil.copytree(stored.path, tmp_path / copy, ignore=shutil.ignore_patterns(*left_out))
+        assert tuples(StoredTable(spark, f"{tmp_path}/{copy}", FIELDS, ["name"]).read()) == [("back", 4), ("kept", 0)]
+    assert len(retired) == 6
 
 
 def test_a_failed_write_leaves_the_earlier_table(spark, folder):
@@ -118,31 +163,45 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_folder(cluster)
 
 
-def test_objects_round_trip_with_empty_and_hidden_files(spark, folder):
-    root = f"{folder}/with space"
-    pieces = [("a/b/long.txt", pos, f"é{pos}\n") for pos in reversed(range(50))]
-    pieces += [("a/.hidden", 0, "h"), ("_empty", 0, None), ("plain.gz", 0, "not compressed")]
+def test_named_files_round_trip_with_empty_and_hidden_ones(spark, any_store, folder):
+    store = FileStore(spark, f"{any_store}/with space")
+    lines = [("a/b/long.txt", pos, f"é{pos}") for pos in reversed(range(50))]
+    lines += [("a/.hidden", 0, "h"), ("_empty", 0, None), ("_a%41/_b", 0, "")]
     with sql_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        written = write_objects(small_table(spark, pieces, PIECE_FIELDS), root, ["pos"])
-    line_counts = tuples(written, "object_key", "line_count")
-    assert line_counts == [("_empty", 0), ("a/.hidden", 0), ("a/b/long.txt", 50), ("plain.gz", 0)]
-    assert dict(tuples(objects.read_objects(spark, root), "object_key", "body")) == {
-        "_empty": "",
-        "a/.hidden": "h",
-        "a/b/long.txt": "".join(f"é{pos}\n" for pos in range(50)),
-        "plain.gz": "not compressed",
-    }
-
-
-def test_a_tree_too_large_for_one_task_is_listed_whole(spark, tmp_path):
+        for rows in ([("_empty", 0, "replaced")], lines):
+            assert write_lines(store, small_table(spark, rows, PIECE_FIELDS), ["pos"], F.col("text")).isEmpty()
+    filled = {"a/.hidden": "h\n", "a/b/long.txt": "".join(f"é{pos}\n" for pos in range(50)), "_a%41/_b": "\n"}
+    assert files_under(f"{folder}/with space") == {"_empty": b""} | {key: filled[key].encode() for key in filled}
+    scanned = store.scan(store.entries(), "text", {"body": "string"}, wholetext=True)
+    assert dict(tuples(scanned, "file_key", "body")) == filled
+
+
+def test_a_file_that_cannot_be_stored_stops_no_other(spark, any_store, folder):
+    create_files(folder, {"taken": "by a file"})
+    rows = small_table(spark, [("taken/a", 0, "a"), ("free/b", 0, "b")], PIECE_FIELDS)
+    errors = write_lines(FileStore(spark, any_store), rows, [], F.col("text"), isolate_errors=True)
+    assert tuples(errors.where("write_error <> ''"), "object_key") == [("taken/a",)]
+    assert files_under(folder) == {"taken": b"by a file", "free/b": b"b\n"}
+
+
+def test_a_rewrite_spares_a_file_that_another_writer_has_changed(spark, folder):
+    create_files(folder, {"a": "first\nsecond\n"})
+    store = FileStore(spark, folder)
+    listed = store.entries()
+    create_files(folder, {"a": "second\n"})
+    with pytest.raises(OSError, match="Another writer"):
+        rewrite(store, listed, spark.sql("SELECT 'a' AS file_key, 'first' AS line"), "text")
+    assert files_under(folder) == {"a": b"second\n"}
+
+
+def test_a_wide_tree_is_listed_whole(spark, folder):
     keys = sorted(f"{outer}/{inner}/file" for outer in range(30) for inner in range(40))
-    for key in keys:
-        (tmp_path / key).parent.mkdir(parents=True)
-        (tmp_path / key).write_text("ab")
-    assert tuples(objects.list_objects(spark, str(tmp_path))) == [(key, 2) for key in keys]
+    create_files(folder, dict.fromkeys(keys, "ab"))
+    assert [file[:2] for file in FileStore(spark, folder).entries()] == [(key, 2) for key in keys]
 
 
-def test_an_object_key_cannot_leave_its_folder(spark, folder):
-    with pytest.raises(PySparkException, match="leads out of its folder"):
-        write_objects(small_table(spark, [("../outside", 0, "")], PIECE_FIELDS), f"{folder}/root", [])
-    assert not Path(folder, "outside").exists()
+def test_an_object_key_cannot_leave_its_folder(spark, any_store, folder):
+    rows = small_table(spark, [("../outside", 0, "")], PIECE_FIELDS)
+    with pytest.raises((PySparkException, ValueError), match="leads out of its folder"):
+        write_lines(FileStore(spark, f"{any_store}/root"), rows, [], F.col("text"))
+    assert not files_under(folder)

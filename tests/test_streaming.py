@@ -20,8 +20,9 @@ from postlake.streaming.base import arriving_rows
 from postlake.streaming.ingest import CaptureIngest, ScrollCollector
 from postlake.streaming.monitors import JobProgress, TaskTimeouts
 from postlake.streaming.posts import CurrentPosts, KeywordHours, PostDeduplicator
+from postlake.tables import to_schema
 from tests.captures import reddit_answer, x_page
-from tests.helpers import at, dicts, post, stored_rows, table, tuples
+from tests.helpers import at, bytes_read, dicts, post, stored_rows, table, tuples, watching
 
 
 def deliver(stream, name, *rows):
@@ -66,6 +67,22 @@ def test_captures_are_ingested_once_despite_a_stop_and_repeats(spark, folder, mo
     ]
 
 
+def test_a_batch_reads_no_more_after_ten_times_the_history_and_repeats_still_count_once(spark, folder):
+    old = {"extraction_name": "old", "payload": x_page(1), "collected_at": at(minutes=-9000)}
+    new = [{"extraction_name": f"{n}", "payload": x_page(n), "collected_at": at(seconds=n)} for n in range(-5, 15)]
+
+    def cost(history):
+        stream = CaptureIngest(spark, f"{folder}/{history}")
+        minute = f"timestamp_seconds({at().timestamp()} - 60 * id) AS started_at"
+        stream.attempts.upsert(spark.range(0, history, 1, 2).selectExpr("md5(string(id)) AS extraction_name", minute))
+        deliver(stream, "responses", old)
+        read = bytes_read(spark, lambda: deliver(stream, "responses", old, *new))
+        assert stream.lake.read().count() == 1 + len(new)
+        return read
+
+    assert 0 < cost(1_000_000) < 1.25 * cost(100_000)
+
+
 def test_ingesting_captures_in_batches_equals_the_separate_steps(spark, any_data_dir):
     posts = source_jobs.reddit_search_posts(spark, any_data_dir)
     posts = posts.union(source_jobs.bluesky_search_posts(spark, any_data_dir))
@@ -138,11 +155,29 @@ def test_only_the_last_finish_of_a_task_counts(spark, folder, monkeypatch):
     deliver(stream, "ledger_events", finish(5, "a", "completed", 10), finish(6, "b", "failed", 3))
     assert tuples(stream.result()) == [("j", 2, 1, True, 10, 0, 0)]
     later = [finish(1, "a", "failed", 0), finish(7, "b", "completed", 4), finish(8, "b", "failed", None)]
-    stop_after(monkeypatch, stream.finishes, "upsert", lambda: deliver(stream, "ledger_events", *later))
+    stop_after(monkeypatch, stream.progress, "upsert", lambda: deliver(stream, "ledger_events", *later))
     deliver(stream, "ledger_events")
     assert tuples(stream.result()) == [("j", 2, 0, False, 14, 0, 0)]
 
 
+def test_progress_keeps_finishes_in_the_state_store_and_reads_no_earlier_batch(spark, folder):
+    stream = JobProgress(spark, folder)
+    finish = ["'task_finish' AS kind", "'j' AS job_id", "'x' AS source", "'completed' AS status", "id AS seq"]
+    counts = ["id AS fetched_count", "1 AS inserted_count", "0 AS duplicate_count"]
+    retried = spark.range(30_000).selectExpr(*finish, *counts, "if(id < 99, string(id), 'k') AS keyword")
+    stream.replay([to_schema(retried, TABLES["ledger_events"])])
+    assert tuples(stream.result()) == [("j", 100, 0, False, sum(range(99)) + 29_999, 100, 0)]
+
+    failure = {"kind": "task_finish", "seq": 2**62 + 1, "status": "failed"}
+    table(spark, "ledger_events", [failure]).write.mode("append").parquet(stream.inbox)
+    with watching(stream.progress.path) as opened:
+        query = stream.start(arriving_rows(spark, stream.inbox, TABLES["ledger_events"]))
+        query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert not opened and (state.numRowsTotal, state.numRowsUpdated) == (100, 1)
+    assert tuples(stream.result()) == [("j", 100, 1, True, sum(range(99)), 99, 0)]
+
+
 def test_alerts_follow_the_event_clock_and_late_finishes_withdraw_them(spark, folder):
     def event(seq, kind, keyword, minutes):
         return {"seq": seq, "kind": kind, "keyword": keyword, "event_at": at(minutes=minutes)}
