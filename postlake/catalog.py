@@ -23,5 +23,5 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
     required = {name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty}
-    takes_folders = required <= {"spark", "data_dir", "output", "lake"}
+    takes_folders = required <= {"spark", "data_dir", "output", "lake", "captures"}
     return takes_folders and signature.return_annotation is DataFrame and not function.__name__.startswith("_")

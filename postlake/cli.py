@@ -20,6 +20,7 @@ from postlake.schemas import FAILED, SOURCES, TABLES, TASK_KEY
 from postlake.session import apply_defaults, build_session
 from postlake.sources.attempts import triage
 from postlake.sources.bluesky import bluesky_posts
+from postlake.sources.capture_files import load_capture_files
 from postlake.sources.captures import read_captures
 from postlake.sources.http import API_SOURCES, Transport, fetch_searches, http_get
 from postlake.sources.reddit import reddit_posts
@@ -28,8 +29,7 @@ from postlake.tables import empty_table, small_table
 
 logger = logging.getLogger("postlake")
 
-_JOB_OPTIONS = ("output", "limit", "lake", "prefix", "period", "connections", "erase")
-_JOBS_WITH_STATUS = ("extraction_run", "extraction_run_tasks", "extraction_run_files", "extraction_run_resume")
+_JOB_OPTIONS = ("output", "limit", "lake", "captures", "upkeep_output", "prefix", "period", "connections", "erase")
 
 
 def main(argv: Sequence[str] | None = None, transport: Transport = http_get) -> int:
@@ -62,6 +62,8 @@ def _parser() -> argparse.ArgumentParser:
     collect.add_argument("--layout", choices=(BULK, NAMED), default=BULK, help="few large files, or one per task")
     collect.add_argument("--sources", nargs="+", choices=SOURCES, default=SOURCES)
     collect.add_argument("--captures", help="Parquet file or folder of saved captures")
+    collect.add_argument("--capture-files", help="folder of saved pages and answers, one file each, with a listing")
+    collect.add_argument("--only-new", action="store_true", help="count posts that the lake has as duplicates")
     collect.add_argument("--fetch", action="store_true", help="send the Reddit and Bluesky searches first")
     collect.add_argument("--job-id", help="the job that saved captures belong to, or a job to resume")
     collect.add_argument("--prefix", default=DEFAULT_PREFIX, help="the lake's folder inside the output")
@@ -82,10 +84,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job")
     run.add_argument("--data", default=".", help="folder of the input tables")
     run.add_argument("--lake", help="the folder that holds a lake's prefix, for the jobs on lake files")
-    run.add_argument("--prefix", help=f"the lake's folder inside it (default {DEFAULT_PREFIX})")
+    run.add_argument("--captures", help="folder of saved pages and answers")
+    run.add_argument("--upkeep-output", help="the output of lake_upkeep, whose compacted copy a purge must reach")
+    run.add_argument("--prefix", help=f"the lake's own folder (default {DEFAULT_PREFIX})")
     run.add_argument("--period", help="only these folders of the lake, such as year=2026/month=01")
     run.add_argument("--connections", type=int, help="simultaneous requests of all jobs together")
-    run.add_argument("--erase", action="store_true", default=None, help="purge from earlier table versions as well")
+    run.add_argument("--erase", action="store_true", default=None, help="purge from the tables' earlier files as well")
     run.add_argument("--output", help="folder for the files, tables and models that the job keeps")
     run.add_argument("--limit", type=int, help="for the jobs that take one")
     run.add_argument("--save", help="write the result to this new Parquet folder instead of showing its start")
@@ -110,12 +114,15 @@ def _collect(arguments: argparse.Namespace) -> int:
     captures = empty_table(spark, TABLES["responses"])
     if arguments.captures:
         captures = captures.unionByName(read_captures(spark, arguments.captures))
+    if arguments.capture_files:
+        captures = captures.union(load_capture_files(spark, arguments.capture_files).select(*captures.columns))
     if arguments.fetch:
         live_sources = [source for source in arguments.sources if source in API_SOURCES]
         requests = with_requests(plan_tasks(accepted_runs(run, lines), lines, live_sources))
         path = f"{arguments.output}/responses.parquet"
         captures = captures.unionByName(fetch_searches(requests, path, arguments.transport, retry_errors=True))
-    return run_collection(run, lines, captures, arguments.output, arguments.prefix, arguments.sources, arguments.layout)
+    options = {name: getattr(arguments, name) for name in ("prefix", "sources", "layout", "only_new")}
+    return run_collection(run, lines, captures, arguments.output, **options)
 
 
 def _search(arguments: argparse.Namespace) -> int:
@@ -158,7 +165,8 @@ def _run(arguments: argparse.Namespace) -> int:
         result.write.parquet(arguments.save)
     else:
         result.show(truncate=60)
-    return int(arguments.job in _JOBS_WITH_STATUS and not result.where(result.status == FAILED).isEmpty())
+    collects = arguments.job.startswith("extraction_run") and "status" in result.columns
+    return int(collects and not result.where(result.status == FAILED).isEmpty())
 
 
 def _list_jobs(arguments: argparse.Namespace) -> int:

@@ -1,12 +1,20 @@
 """Jobs that turn the captures in a data folder into cards and posts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlake.functions.rendering import numbered_block
 from postlake.sources import attempts, bluesky, conform, drift, reddit, x_cards, x_search
+from postlake.sources.capture_files import load_capture_files
 from postlake.tables import read_table
 
 
+def capture_files_load(spark: SparkSession, data_dir: str, captures: str) -> DataFrame:
+    """Load a folder of saved pages and answers as captures, with each file's size and number of cards."""
+    cards = F.size(x_cards.cards_on(F.expr("if(file_type = 'html', payload, NULL)"))).cast("bigint")
+    return load_capture_files(spark, captures).withColumn("card_count", F.when(F.expr("file_type = 'html'"), cards))
+
+
 def response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for every captured attempt whether it can be ingested, and why not."""
     return attempts.triage(read_table(spark, data_dir, "responses")).drop("collected_at")
