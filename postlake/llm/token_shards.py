@@ -1,9 +1,10 @@
 """A corpus as token ids in shard files that can be searched as well as read.
 
 Documents are range-partitioned by id, and each task cuts its range into shards. A shard is one
-Zstandard-compressed Arrow file with the bit planes of a wavelet matrix, its alphabet, and the ids and
-lengths of its documents. The ``manifest`` table is written last and lists every shard with its place in
-the corpus, so readers never see a half-written corpus and skip the shards that they do not need.
+Zstandard-compressed Arrow record with the bit planes of a wavelet matrix, its alphabet, and the ids and
+lengths of its documents. Spark stores each as the single row of a Parquet file, so any of its file systems will do.
+The ``manifest`` table is written last and lists every shard with its place in the corpus, so readers never see a
+half-written corpus and skip the shards that they do not need.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.llm.arrays import Ragged, offsets_of, to_objects
@@ -23,12 +24,12 @@ from postlake.llm.tokenizing import TOKEN, ShippedTokenizer, encoded_documents
 from postlake.llm.wavelet import BitPlane, WaveletMatrix
 from postlake.operators.ordered import with_running
 from postlake.storage import folders
-from postlake.storage.files import FileStore
-from postlake.storage.workspace import scratch_scope, stage
+from postlake.storage.files import PLAIN_FILES
 
-_SHARD_FIELDS = "file string, n_docs bigint, n_tokens bigint, first_id bigint, last_id bigint"
+# A ``part`` is the shards of one task, and ``offset`` the number of tokens before a shard in its part.
+_SHARD_FIELDS = "n_docs bigint, n_tokens bigint, first_id bigint, last_id bigint, part bigint, offset bigint"
 _DOCUMENT_FIELDS = "doc_id bigint, start bigint, token_ids binary"
-_SHARDS_PER_TASK = 8
+_ONE_ROW_PER_FILE = {"maxRecordsPerFile": 1, "compression": "none", "parquet.enable.dictionary": "false"}
 
 
 class Shard(NamedTuple):
@@ -58,6 +59,10 @@ class Shard(NamedTuple):
         return cls(WaveletMatrix(record["alphabet"].values.to_numpy(), planes), record["doc_ids"].values, offsets)
 
 
+# From a shard and the start of its tokens, to batches of result columns.
+_Answer = Callable[[Shard, int], Iterable[dict]]
+
+
 class TokenShards:
     """The token shards under ``root``, a folder that all executors can reach."""
 
@@ -72,33 +77,36 @@ class TokenShards:
 
         A shard ends with the document that brings it to ``shard_tokens``. A null or empty text is its end id
         alone. Null ids come first, and rows that share an id are all stored, in a repeatable order. A folder
-        that already holds a corpus is refused.
+        that already holds a corpus, or a part of one, is refused.
         """
-        if folders.exists(self._spark, f"{self._root}/manifest"):
+        if folders.exists(self._spark, f"{self._root}/shards"):
             raise FileExistsError(f"{self._root} already holds token shards.")
         texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         order = ["doc_id", F.xxhash64("text")]
         ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
         tokenizer = ShippedTokenizer(self._spark, tokenizer_path)
-        write = partial(_write_shards, self._root, tokenizer, end_id, shard_tokens)
-        with scratch_scope():
-            files = stage(ordered.mapInArrow(write, f"{_SHARD_FIELDS}, part bigint"))
-            tokens_before = {"start": (F.sum, F.col("n_tokens"))}
-            placed = with_running(files, [], ["file"], before=tokens_before, block=F.col("part"))
-            placed.drop("part").fillna({"start": 0}).hint("rebalance").write.parquet(f"{self._root}/manifest")
+        cut = partial(_shard_rows, tokenizer, end_id, shard_tokens)
+        shards = ordered.mapInArrow(cut, f"{_SHARD_FIELDS}, shard binary")
+        shards.write.options(**PLAIN_FILES, **_ONE_ROW_PER_FILE).parquet(f"{self._root}/shards")
+
+        listed = self._read(["shards"]).selectExpr("'shards/' || _metadata.file_name AS file", "* EXCEPT (shard)")
+        totals = listed.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
+        parts = with_running(totals, [], ["part"], {"before": (F.sum, F.col("tokens"))}, block=F.expr("part >> 12"))
+        placed = listed.join(parts, "part").withColumn("start", F.expr("zeroifnull(before) + offset"))
+        placed.drop("tokens", "before").hint("rebalance").write.parquet(f"{self._root}/manifest")
 
     def manifest(self) -> DataFrame:
         """Per shard: ``file``, ``n_docs``, ``n_tokens``, ``first_id``, ``last_id`` and the ``start`` of its tokens."""
-        return self._spark.read.schema(f"{_SHARD_FIELDS}, start bigint").parquet(f"{self._root}/manifest")
+        return self._spark.read.schema(f"file string, {_SHARD_FIELDS}, start bigint").parquet(f"{self._root}/manifest")
 
     def documents(self) -> DataFrame:
         """Per document: ``doc_id``, ``start``, the number of tokens before it, and its ``token_ids``."""
-        return self._scan(self.manifest(), _decode, _DOCUMENT_FIELDS)
+        return self._scan(_decode, _DOCUMENT_FIELDS)
 
     def documents_between(self, first_id: int, last_id: int) -> DataFrame:
         """The ``documents`` with these ids or one between them. Only the shards that hold them are opened."""
-        touched = self.manifest().where((F.col("first_id") <= last_id) & (F.col("last_id") >= first_id))
-        return self._scan(touched, _decode, _DOCUMENT_FIELDS).where(F.col("doc_id").between(first_id, last_id))
+        touched = (F.col("first_id") <= last_id) & (F.col("last_id") >= first_id)
+        return self._scan(_decode, _DOCUMENT_FIELDS, touched).where(F.col("doc_id").between(first_id, last_id))
 
     def tokens_between(self, first: int, end: int) -> DataFrame:
         """The ``token_id`` at each ``position`` of the corpus from ``first`` up to ``end``."""
@@ -108,8 +116,8 @@ class TokenShards:
             for positions in np.array_split(wanted, len(wanted) // (1 << 16) + 1):
                 yield {"position": start + positions, "token_id": shard.tokens.access(positions).astype(np.int64)}
 
-        touched = self.manifest().where((F.col("start") < end) & (F.col("start") + F.col("n_tokens") > first))
-        return self._scan(touched, access, "position bigint, token_id bigint")
+        touched = (F.col("start") < end) & (F.col("start") + F.col("n_tokens") > first)
+        return self._scan(access, "position bigint, token_id bigint", touched)
 
     def counts(self, token_ids: Sequence[int]) -> DataFrame:
         """The number of ``occurrences`` of each given ``token_id``."""
@@ -118,7 +126,7 @@ class TokenShards:
         def count(shard: Shard, _: int) -> Iterator[dict]:
             yield {"token_id": wanted, "occurrences": np.fromiter(map(shard.tokens.count, wanted), np.int64)}
 
-        per_shard = self._scan(self.manifest(), count, "token_id bigint, occurrences bigint")
+        per_shard = self._scan(count, "token_id bigint, occurrences bigint")
         return per_shard.groupBy("token_id").agg(F.sum("occurrences").alias("occurrences"))
 
     def occurrences(self, token_id: int) -> DataFrame:
@@ -138,22 +146,25 @@ class TokenShards:
             offset = found - shard.doc_offsets[doc]
             yield {"position": start + found, "doc_id": shard.doc_ids.take(doc), "offset": offset}
 
-        return self._scan(self.manifest(), locate, "position bigint, doc_id bigint, offset bigint")
+        return self._scan(locate, "position bigint, doc_id bigint, offset bigint")
+
+    def _read(self, keys: list[str]) -> DataFrame:
+        paths = (f"{self._root}/{key}" for key in keys)
+        return self._spark.read.schema(f"{_SHARD_FIELDS}, shard binary").parquet(*paths)
 
-    def _scan(self, listed: DataFrame, answer: Callable[[Shard, int], Iterable[dict]], schema: str) -> DataFrame:
-        root = self._root
+    def _scan(self, answer: _Answer, schema: str, wanted: Column | None = None) -> DataFrame:
+        """Answer from every shard, or from those ``wanted``. A number per writing task places them without a join."""
+        listed = self.manifest() if wanted is None else self.manifest().where(wanted)
+        part_starts = dict(listed.selectExpr("part", "start - offset").distinct().collect())
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            store = FileStore(root)
             for batch in batches:
-                for entry in batch.to_pylist():
-                    with store.open(entry["file"]) as file:
-                        shard = Shard.read(file)
-                    yield from map(pa.record_batch, answer(shard, entry["start"]))
+                for part, offset, shard in zip(*batch.columns):
+                    start = part_starts[part.as_py()] + offset.as_py()
+                    yield from map(pa.record_batch, answer(Shard.read(pa.BufferReader(shard.as_buffer())), start))
 
-        # A manifest row is tiny next to its shard, so the size of the rows must not decide the parallelism.
-        tasks = max(self._spark.sparkContext.defaultParallelism, listed.count() // _SHARDS_PER_TASK)
-        return listed.select("file", "start").repartition(tasks).mapInArrow(read, schema)
+        keys = ["shards"] if wanted is None else [file for (file,) in listed.select("file").collect()]
+        return self._read(keys).select("part", "offset", "shard").mapInArrow(read, schema)
 
 
 def _decode(shard: Shard, start: int) -> Iterator[dict]:
@@ -175,14 +186,12 @@ def _cut_shards(documents: Iterator[tuple[int | None, np.ndarray]], shard_tokens
         yield Shard(WaveletMatrix.build(np.frombuffer(ids, TOKEN)), pa.array(doc_ids, pa.int64()), offsets_of(lengths))
 
 
-def _write_shards(
-    root: str, tokenizer: ShippedTokenizer, end_id: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]
+def _shard_rows(
+    tokenizer: ShippedTokenizer, end_id: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A task that is run again writes the same bytes under the same names."""
-    store, part = FileStore(root), TaskContext.get().partitionId()
-    for number, shard in enumerate(_cut_shards(encoded_documents(tokenizer, end_id, batches), shard_tokens)):
-        file = f"shards/{part:07d}-{number:05d}.arrow"
-        store.write(file, [shard.to_bytes()])
+    part, offset = TaskContext.get().partitionId(), 0
+    for shard in _cut_shards(encoded_documents(tokenizer, end_id, batches), shard_tokens):
         sizes = {"n_docs": [len(shard.doc_ids)], "n_tokens": [shard.tokens.size]}
         ids = {"first_id": pa.repeat(pc.min(shard.doc_ids), 1), "last_id": shard.doc_ids[-1:]}
-        yield pa.record_batch({"file": [file], **sizes, **ids, "part": [part]})
+        yield pa.record_batch(sizes | ids | {"part": [part], "offset": [offset], "shard": [bytes(shard.to_bytes())]})
+        offset += shard.tokens.size
