@@ -51,6 +51,7 @@ _SPACE = r"\x20\x09-\x0D"
 _WORD_START, _WORD_END = f"(?<![^{_SPACE}])", f"(?![^{_SPACE}])"
 _OPENER, _CLOSER = r"[(\x22\p{Pi}¿¡]?", r"[)\x22\p{Pf}]?"
 _PLAIN_WORD = rf"{_WORD_START}{_OPENER}\pL[\pL\pM\x27’-]*+{_CLOSER}[.,;:?!]?{_CLOSER}{_WORD_END}"
+_ENDS_SENTENCE = r"right(trim(TRAILING ' \t\013\014\r' FROM line), 2) RLIKE r'[.!?…。][\x22\p{Pf})]?\z'"
 
 # The optimizer would compute an outer expression anew for each element, so a lambda that needs its whole
 # array gets it as an argument, through a ``transform`` over a list of one.
@@ -70,7 +71,7 @@ SIGNALS = {
     "n_dup_lines": "size(lines) - size(array_distinct(lines))",
     "n_repeat_words": _REPEAT_WORDS,
     "n_lines": "size(lines)",
-    "n_sentence_lines": r"size(filter(lines, line -> right(line, 8) RLIKE r'[.!?…。][\x22\p{Pf})]?\s*\z'))",
+    "n_sentence_lines": f"size(filter(lines, line -> {_ENDS_SENTENCE}))",
     "n_non_letters": "length(non_letters)",
     "n_exclamations": "regexp_count(non_letters, '!')",
     "n_capitals": r"regexp_count(text, r'\p{Lu}')",
