@@ -67,9 +67,11 @@ _TERM = re.compile(
     | (?P<bare>[^\s"'`=:,;&<>()\[\]{{}}]++ ={{0,2}}+) (?![(\[\w])""",
     re.VERBOSE,
 )
-_JOINER = re.compile(r"[ \t]*+(?:\+|\.\.?|\|\|)\s*+|[ \t]*+(?=[\"'])|(?=\$)")
+_JOINER = re.compile(r"[ \t]*+(?:\+|\.\.?|\|\|)\s*+|[ \t]*+(?<!\\)(?=[\"'])|(?=\$)")
 _INTERPOLATION = re.compile(rf"[$#]?\{{\{{? ?({_NAME}) ?\}}\}}?|\$([A-Za-z_]\w*)")
 _COMMA = re.compile(rf",{_GAP}")
+_LIST_START, _LIST_GAP = re.compile(r"\[\s*+"), re.compile(r"\s*+,\s*+")
+_INDENT = re.compile(r"[ \t]*+(?:- )?(?P<comment>#(?!define)|//|/?\*|--[ ]|;)?")
 _BLOCK_START = re.compile(r"[|>][+-]?\r?\n(?P<indent> ++)")
 _BLOCK = re.compile(r"(?P<indent> ++)(?P<lines>[^\r\n]*+(?:\r?\n(?P=indent)[^\r\n]*+)*+)")
 
@@ -77,14 +79,20 @@ _BLOCK = re.compile(r"(?P<indent> ++)(?P<lines>[^\r\n]*+(?:\r?\n(?P=indent)[^\r\
 _NO_WORD = re.compile(r"(?!)")
 _MIXED_WORD = re.compile(r"(?!(?:[^\W\d]|[.-])++[!?]*+\Z)")
 _ANY_WORD = re.compile("")
+# A line of nothing but a name and this is a setting. A capital would rather begin the name of a type.
+_LAST_WORD = re.compile(r"[a-z]\w*+[ \t\r]*+$", re.MULTILINE)
 
 
 @dataclass(eq=False)
 class Constant:
-    """A value as its own literals and the constants that it takes in. Its text is never built, only described."""
+    """A value as its literals, the constants that it takes in, and the ``rest`` of its expression.
+
+    Its text is never built, only described.
+    """
 
     literals: list[tuple[int, int]] = field(default_factory=list)
     parts: list["Constant"] = field(default_factory=list)
+    rest: "Constant | None" = None
     chars: int = 0
     spaces: int = 0
     classes: int = 0
@@ -101,22 +109,36 @@ class Constant:
             self.parts.append(part)
             self._grow(part.chars, part.spaces, part.classes)
 
+    def add_rest(self, rest: "Constant | None") -> None:
+        if rest:
+            self.rest = rest
+            self._grow(rest.chars, rest.spaces, rest.classes)
+
     def _grow(self, chars: int, spaces: int, classes: int) -> None:
         self.chars, self.spaces = min(self.chars + chars, 1 << 30), min(self.spaces + spaces, 1 << 30)
         self.classes |= classes
 
 
 class Lexer:
-    """One pass over a text, which remembers the last value of each name."""
+    """One pass over a text, which remembers the last value of each name.
+
+    Assignments are also looked for inside strings, so several expressions may run into the same terms. What
+    follows a position is therefore remembered too, and the time stays in proportion to the text.
+    """
 
     def __init__(self, text: str):
         self._text = text
         self._known: dict[str, Constant] = {}
+        self._rests: dict[int, tuple[Constant, int]] = {}
+        self._indent, self._seen, self._lists_end = _INDENT.match(text), 0, 0
 
     def assignments(self) -> Iterator[tuple[str, Constant]]:
         """Each assigned name with its value, in reading order. In ``a = b = value`` both names get it."""
         chain, chain_end = [], None
         for target in _TARGET.finditer(self._text):
+            if (line_break := self._text.rfind("\n", self._seen, target.start())) >= 0:
+                self._indent = _INDENT.match(self._text, line_break + 1)
+            self._seen = target.start()
             pairs = self._pairs(target)
             name, value = pairs[0]
             if target.start() != chain_end or target["operator"] != " = ":
@@ -126,7 +148,7 @@ class Lexer:
             elif target["operator"] == " = ":
                 chain.append(name)
                 chain_end = target.end()
-            self._known.update(pairs)
+            self._known.update(pair for pair in pairs if not (self._indent["comment"] and pair[0] in self._known))
             yield from pairs
 
     def _pairs(self, target: re.Match) -> list[tuple[str, Constant]]:
@@ -137,7 +159,8 @@ class Lexer:
             case "several":
                 return self._unpacked(_COMMA.split(target[form]), start)
             case "operator":
-                return [(target["name"], self._block(target) or self._assigned(target))]
+                values = self._listed(start) or [self._block(target) or self._assigned(target)]
+                return [(target["name"], value) for value in values]
         unquoted = {"variable": _ANY_WORD, "entry": _MIXED_WORD, "option": _MIXED_WORD}.get(form, _NO_WORD)
         value = Constant()
         self._read_expression(start, unquoted, value)
@@ -147,9 +170,21 @@ class Lexer:
         name, operator, value = target["name"], target["operator"], Constant()
         if operator.strip() in ("+=", ".="):
             value.add_part(self._known.get(name))
-        self._read_expression(target.end(), _ANY_WORD if operator == "=" and name.isupper() else _MIXED_WORD, value)
+        begins_line = operator in ("=", ": ") and target.start() == self._indent.end()
+        is_variable = operator == "=" and name.isupper()
+        is_setting = is_variable or (begins_line and _LAST_WORD.match(self._text, target.end()))
+        self._read_expression(target.end(), _ANY_WORD if is_setting else _MIXED_WORD, value)
         return value
 
+    def _listed(self, position: int) -> list[Constant]:
+        """The elements of a list, unless it lies inside a string of the list before."""
+        values, gap = [], position >= self._lists_end and _LIST_START.match(self._text, position)
+        while gap:
+            values.append(Constant())
+            self._lists_end = self._read_expression(gap.end(), _NO_WORD, values[-1])
+            gap = _LIST_GAP.match(self._text, self._lists_end)
+        return values
+
     def _unpacked(self, names: list[str], position: int) -> list[tuple[str, Constant]]:
         """A single value goes to the last name, because the line is then a list of arguments."""
         values = [Constant() for _ in names]
@@ -170,23 +205,36 @@ class Lexer:
 
     def _read_expression(self, position: int, unquoted: re.Pattern, value: Constant) -> int:
         """Add the joined terms at ``position`` to ``value``, and tell where they end."""
+        position, end = self._read_term(_LEAD_IN.match(self._text, position).end(), unquoted, value)
+        later, rest = {}, None
+        while position is not None and position not in self._rests:
+            later[position] = Constant()
+            position, end = self._read_term(position, _NO_WORD, later[position])
+        if position is not None:
+            rest, end = self._rests[position]
+        for start, term in reversed(later.items()):
+            term.add_rest(rest)
+            rest, self._rests[start] = term, (term, end)
+        value.add_rest(rest)
+        return end
+
+    def _read_term(self, position: int, unquoted: re.Pattern, value: Constant) -> tuple[int | None, int]:
+        """Add one term to ``value``. Returns where a term joined to it would start, if any, and where it ends."""
         text, known = self._text, self._known
-        first = position = _LEAD_IN.match(text, position).end()
-        while term := _TERM.match(text, position):
-            if term["quote"]:
-                self._string(*term.span("quoted"), value)
-            elif term["variable"]:
-                value.add_part(known.get(term["variable"]))
-            elif all(map(known.get, names := term["bare"].split("+"))):
-                for name in names:
-                    value.add_part(known[name])
-            elif position == first and unquoted.match(term["bare"]):
-                value.add_literal(text, term.start(), term.start() + len(term["bare"].rstrip(".")))
-                return term.end()
-            if not (joiner := _JOINER.match(text, term.end())):
-                return term.end()
-            position = joiner.end()
-        return position
+        if not (term := _TERM.match(text, position)):
+            return None, position
+        if term["quote"]:
+            self._string(*term.span("quoted"), value)
+        elif term["variable"]:
+            value.add_part(known.get(term["variable"]))
+        elif all(map(known.get, names := term["bare"].split("+"))):
+            for name in names:
+                value.add_part(known[name])
+        elif unquoted.match(term["bare"]):
+            value.add_literal(text, position, position + len(term["bare"].rstrip(".")))
+            return None, term.end()
+        joiner = _JOINER.match(text, term.end())
+        return joiner and joiner.end(), term.end()
 
     def _string(self, start: int, end: int, value: Constant) -> Constant:
         """Add the literal parts of a string to ``value``, and the constants that are interpolated between them."""

@@ -5,6 +5,7 @@ A literal is judged by every such name, together with the literals that it is jo
 
 import re
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 from postlake.llm.assignments import Constant, Lexer
@@ -37,12 +38,14 @@ class Finding(NamedTuple):
     score: float = 1.0
 
 
-def plausibility(value: Constant) -> float:
-    """From 0 to 1: long values of mixed characters look like secrets, and sentences do not."""
+def plausibility(value: Constant, name: str) -> float:
+    """From 0 to 1: long values of mixed characters look like secrets, and sentences only as a passphrase."""
     if value.chars < _MIN_SECRET_CHARS:
         return 0.0
-    score = min(1.0, 0.4 + 0.15 * value.classes.bit_count() + 0.2 * (value.chars >= 16))
-    return score * 0.45 if value.spaces > max(1, value.chars // _MAX_CHARS_PER_SPACE_IN_PROSE) else score
+    is_long = value.chars >= 16
+    score = min(1.0, 0.4 + 0.15 * value.classes.bit_count() + 0.2 * is_long)
+    is_prose = value.spaces > max(1, value.chars // _MAX_CHARS_PER_SPACE_IN_PROSE)
+    return score * 0.45 if is_prose and not (is_long and name[-6:].lower() == "phrase") else score
 
 
 def sensitivity(name: str) -> float:
@@ -59,12 +62,13 @@ def sensitivity(name: str) -> float:
 def sensitive_literals(text: str, min_score: float) -> Iterator[Finding]:
     """The literals of every value that scores at least ``min_score``: its own, and those ``propagated`` to it."""
     reported: set[Constant] = set()
+    sensitivity_of = cache(sensitivity)
     for name, value in Lexer(text).assignments():
-        score = plausibility(value) and plausibility(value) * sensitivity(name)
-        pending = [value] if score and score >= min_score else []
+        score = value.chars and plausibility(value, name) * sensitivity_of(name)
+        pending = [(value, "literal")] if score and score >= min_score else []
         while pending:
-            if (part := pending.pop()) not in reported:
+            part, kind = pending.pop()
+            if part and part not in reported:
                 reported.add(part)
-                pending += part.parts
-                kind = "literal" if part is value else "propagated"
+                pending += [*((taken, "propagated") for taken in part.parts), (part.rest, kind)]
                 yield from (Finding(kind, start, end, name, score) for start, end in part.literals)

@@ -1,8 +1,10 @@
 """Finding and masking secrets. Every credential here is made up for the tests and opens nothing."""
 
 import hashlib
+import random
 import re
 import time
+import timeit
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +48,11 @@ CASES = {
     'fields = ("password", "madeUp42")\npwd = ask("Login", "madeUp42")': [],
     'credentials:\n  "madeUp42": 1\nUse --password instead of --pwd --level=42': [],
     '<add key="Greeting-Text-Number_1!" value="madeUp42"/>': [],
+    "db:\n  pwd: madeupword\r\n  old_pwd: TextField\nThe pwd: patience": [("literal", "madeupword")],
+    'passphrase = "made up words to remember"': [("literal", "made up words to remember")],
+    'pwds = ["madeUp42",\n  "madeUp43"]\nusers = ["ana12345"]': [("literal", "madeUp42"), ("literal", "madeUp43")],
+    'v = "madeUp42"\n  # v = read()\n// v = ""\npwd = v': [("propagated", "madeUp42")],
+    'pwd = "mad" + "eUp" "42"': [("literal", "mad"), ("literal", "eUp"), ("literal", "42")],
 }
 CASES |= {
     form.replace("VALUE", "madeUp42"): [("literal", "madeUp42")]
@@ -94,7 +101,8 @@ def test_every_slice_of_a_large_batch_is_scanned_as_it_is(spark):
 @pytest.mark.parametrize(
     "unit",
     ["a=", "key:", 'a="', "a = a + a\n", 'key += "x"\n', "<a>", "://a:", "a.", "k=${"]
-    + ["b = ", "a, ", 'a="""\n', " key: |\n", "key: a ", "get", "setA(", "--a ", " ", "a=env.", "ENV "],
+    + ["b = ", "a, ", 'a="""\n', " key: |\n", "key: a ", "get", "setA(", "--a ", " ", "a=env.", "ENV "]
+    + [".a='", 'setA(x\\"', "a=[',", '"a=[",'],
 )
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
@@ -102,6 +110,17 @@ def test_hostile_texts_take_linear_time(unit):
     assert time.process_time() - started < 5
 
 
+def test_random_repeated_units_take_time_in_proportion_to_their_length():
+    def seconds(unit, length):
+        return min(timeit.repeat(lambda: scan(f"pwd {unit * (length // len(unit))}", 0.5), number=1, repeat=3))
+
+    generator = random.Random(1)
+    signs = [*"a.='\"`:,+ \n\\$(){}[]<>|#-", "a=", " = ", "get", "setA(", '"""', "key:", "value:", "${", "://", "--a "]
+    units = {"".join(generator.choices(signs, k=generator.randint(1, 6))) for _ in range(600)}
+    for unit in sorted(units, key=lambda unit: seconds(unit, 1500))[-5:]:
+        assert seconds(unit, 64_000) < 9 * seconds(unit, 16_000), unit
+
+
 def test_the_sample_has_the_spans_of_the_plain_patterns(spark, data_dir):
     patterns = [
         ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
