@@ -20,12 +20,15 @@ from postlake.storage.workspace import stage
 CHUNK_MEMBERS = 512
 _CHUNK_SHINGLES = 1 << 18
 _COLUMNS_PER_PRODUCT = 2048
-_MEMBER = ["block", "node", "digest", "size", "copies"]
+_MEMBER = ["block", "node", "digest", "size", "copies", "passive"]
 _OUTCOME = "block bigint, node bigint, root bigint, settled boolean, n_links bigint"
 
 
 def place_members(members: DataFrame, chunk_members: int) -> DataFrame:
-    """Deal each ``block`` into chunks. A member is a ``node`` with its set's ``digest``, ``size`` and ``copies``."""
+    """Deal each ``block`` into chunks. A member is a ``node`` with its set's ``digest``, ``size`` and ``copies``.
+
+    A block with only ``passive`` members is left out.
+    """
     return stage(_in_chunks(members.withColumn("settled", F.lit(False)), chunk_members))
 
 
@@ -37,7 +40,7 @@ def spanning_links(placed: DataFrame, sets: DataFrame, threshold: Fraction, chun
     The strays that remain are then compared with everyone.
     """
     first_pass = stage(_compare(placed.withColumn("open_chunks", F.lit(1)), sets, threshold))
-    crowded = placed.where("chunks > 2").select(*_MEMBER)
+    crowded = placed.where("chunks > 2 AND open_chunks > 1").select(*_MEMBER)
     if crowded.isEmpty():
         return first_pass.select("node", "root")
     settled = first_pass.groupBy("block", "node").agg(F.bool_or("settled").alias("settled"))
@@ -51,17 +54,28 @@ def counted_links(placed: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
 
 
 def _in_chunks(members: DataFrame, chunk_members: int) -> DataFrame:
-    """Deal the members of each block into ``chunks``, of which the first ``open_chunks`` take those not settled."""
+    """Deal the members of each block into ``chunks``, so that every pair still to compare has one in an open chunk.
+
+    The first ``open_chunks`` take those who are not settled or those who are not passive, whichever are fewer.
+    """
     load = f"greatest(1d / {chunk_members}, least(1d, size / {_CHUNK_SHINGLES}d))"
-    blocks = members.groupBy("block").agg(
-        F.expr(f"ceil(sum(if(settled, 0, {load}))) AS open_chunks"),
-        F.expr(f"ceil(sum(if(settled, {load}, 0))) AS settled_chunks"),
+    loads = members.groupBy("block").agg(
+        F.expr(f"sum({load}) AS total"),
+        F.expr(f"sum(if(settled, 0, {load})) AS unsettled"),
+        F.expr(f"sum(if(passive, 0, {load})) AS active"),
+    )
+    blocks = loads.where("least(unsettled, active) > 0").selectExpr(
+        "block",
+        "active < unsettled AS by_activity",
+        "ceil(least(unsettled, active)) AS open_chunks",
+        "if(total <= 1, 0, ceil(total - least(unsettled, active))) AS closed_chunks",
     )
+    is_closed = "closed_chunks > 0 AND if(by_activity, passive, settled)"
     return lookup(members, blocks, ["block"]).selectExpr(
         *_MEMBER,
-        "if(settled, open_chunks + pmod(xxhash64(node), settled_chunks), pmod(xxhash64(node), open_chunks)) AS chunk",
+        f"if({is_closed}, open_chunks + pmod(xxhash64(node), closed_chunks), pmod(xxhash64(node), open_chunks)) chunk",
         "open_chunks",
-        "open_chunks + settled_chunks AS chunks",
+        "open_chunks + closed_chunks AS chunks",
     )
 
 
@@ -69,7 +83,7 @@ def _compare(placed: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     """Compare every open chunk with every chunk of its block."""
     place = F.struct("block", "chunk", F.expr("if(chunk < open_chunks, chunks, open_chunks) AS partners"))
     key = ["node", "digest"]
-    places = placed.where("open_chunks > 0").groupBy(*key).agg(
+    places = placed.groupBy(*key).agg(
         F.max("copies").alias("copies"), F.collect_set(place).alias("places")
     )
     tiles = (

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from postlake.llm.arrays import Ragged, map_slices, slices
 from postlake.llm.block_compare import CHUNK_MEMBERS, counted_links, place_members, spanning_links
-from postlake.llm.bloom import BloomFilter, member_filter, repeat_filter
+from postlake.llm.bloom import MAX_FILTER_BYTES, BloomFilter, member_filter, repeat_filter
 from postlake.llm.frames import packed_row, whole_text
 from postlake.llm.overlap_join import candidate_blocks
 from postlake.llm.shingles import frequency_sketch, prefixes, set_digests, shingle_sets, slack_share
@@ -41,6 +41,7 @@ def jaccard_components(
     count_links: bool = False,
     boundary: int | None = None,
     chunk_members: int = CHUNK_MEMBERS,
+    max_filter_bytes: int = MAX_FILTER_BYTES,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that it reaches through links.
 
@@ -51,7 +52,8 @@ def jaccard_components(
 
     ``count_links`` adds ``n_links``, the number of rows that link with each. That takes a comparison of every
     two candidates, which the components alone do not. ``boundary`` overrides the size from which a set counts
-    as large, and ``chunk_members`` bounds what one task compares; neither changes the result.
+    as large, ``chunk_members`` bounds what one task compares, and ``max_filter_bytes`` each broadcast Bloom filter;
+    none of them changes the result.
     """
     ratio = Fraction(threshold).limit_denominator(10_000)
     if width < 1 or not 0 < ratio <= 1:
@@ -64,10 +66,13 @@ def jaccard_components(
     summary = map_slices(F.col("text"), lambda: summarize, "struct<size:bigint, digest:binary, prefix:binary>")
     summaries = stage(texts.select("doc_id", summary.alias("set")).select("doc_id", "set.*"))
 
-    nodes = stage(_nodes(summaries.where("doc_id IS NOT NULL AND size > 0"), ratio, overlap))
+    nodes = stage(_nodes(summaries.where("doc_id IS NOT NULL AND size > 0"), ratio, overlap, max_filter_bytes))
     blocks = candidate_blocks(nodes.where(F.size("elements") >= overlap), overlap, ratio, boundary)
-    placed = place_members(stage(blocks.join(nodes.drop("elements"), "node")), chunk_members)
-    sets = _whole_sets(texts, placed, width)
+    if count_links:
+        # A pair is counted in the least block that it shares, so it must be compared in each.
+        blocks = blocks.withColumn("passive", F.lit(False))
+    placed = place_members(stage(blocks.join(nodes.drop("elements", "positions"), "node")), chunk_members)
+    sets = _whole_sets(texts, placed, width, max_filter_bytes)
     links = counted_links(placed, sets, ratio) if count_links else spanning_links(placed, sets, ratio, chunk_members)
 
     components = connected_components(links.selectExpr("node AS src", "root AS dst"), [])
@@ -80,16 +85,19 @@ def jaccard_components(
     return lookup(summaries.drop("prefix"), classes, ["digest"], "left").selectExpr(*columns)
 
 
-def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, max_filter_bytes: int = MAX_FILTER_BYTES
+) -> DataFrame:
     """Keep one row of each of the ``jaccard_components``, that of its least id, with its own columns.
 
     Rows without words or without an id all stay. Of rows that share an id, at most one does.
     """
-    placed = jaccard_components(docs, width, threshold).where("doc_id IS NOT NULL")
+    placed = jaccard_components(docs, width, threshold, max_filter_bytes=max_filter_bytes).where("doc_id IS NOT NULL")
     per_id = placed.groupBy("doc_id").agg(F.expr("bool_or(component_id = doc_id) AS leads"), F.count("*").alias("rows"))
     contested = stage(per_id.where("NOT leads OR rows > 1").drop("rows"))
     doc_id = F.col("doc_id").cast("bigint")
-    may_go = member_filter(contested.select(F.xxhash64("doc_id"))).might_hold(F.xxhash64(doc_id)) & doc_id.isNotNull()
+    doubted = member_filter(contested.select(F.xxhash64("doc_id")), max_filter_bytes)
+    may_go = doubted.might_hold(F.xxhash64(doc_id)) & doc_id.isNotNull()
     examined = lookup(docs.where(may_go).select(packed_row(), doc_id), contested, ["doc_id"], "left")
     staying = first_per_key(examined.where("leads IS NOT FALSE"), ["doc_id"], ["row.text"])
     return docs.where(~may_go).unionByName(staying.select("row.*"))
@@ -101,20 +109,21 @@ def _summaries(width: int, sketch: Broadcast, threshold: Fraction, overlap: int,
     return pa.StructArray.from_arrays(parts, ["size", "digest", "prefix"])
 
 
-def _nodes(summaries: DataFrame, threshold: Fraction, overlap: int) -> DataFrame:
+def _nodes(summaries: DataFrame, threshold: Fraction, overlap: int, max_filter_bytes: int) -> DataFrame:
     """One row per distinct set that has copies or may have a partner, with its prefix ``elements`` that repeat.
 
-    Its ``slack`` is that of the smallest set that it could be similar to.
+    Their ``positions`` count from the rarest shingle. Its ``slack`` is that of the smallest set similar to it.
     """
-    repeats = repeat_filter(summaries.select("prefix"), _prefix_hashes)
-    elements = map_slices(F.col("prefix"), lambda: partial(_repeated_elements, repeats), "array<bigint>")
+    repeats = repeat_filter(summaries.select("prefix"), _prefix_hashes, max_filter_bytes)
+    fields = "elements array<bigint>, positions array<int>"
+    repeated = map_slices(F.col("prefix"), lambda: partial(_repeated_elements, repeats), fields)
     share = threshold * slack_share(threshold)
     slack = F.expr(f"size * {share.numerator} div {share.denominator}")
-    shared = summaries.withColumn("elements", elements).where(F.size("elements") >= F.least("size", overlap + slack))
-    nodes = shared.groupBy("digest", "size").agg(
-        F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("elements").alias("elements")
+    may_share = F.size("repeated.elements") >= F.least("size", overlap + slack)
+    nodes = summaries.withColumn("repeated", repeated).where(may_share).groupBy("digest", "size").agg(
+        F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("repeated").alias("repeated")
     )
-    return nodes.withColumn("slack", slack)
+    return nodes.select("digest", "size", "node", "copies", "repeated.*", slack.alias("slack"))
 
 
 def _prefix_hashes(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -123,15 +132,17 @@ def _prefix_hashes(batch: pa.RecordBatch) -> list[np.ndarray]:
 
 def _repeated_elements(repeats: BloomFilter, packed: pa.Array) -> pa.Array:
     prefix = Ragged.from_binary(packed, np.int64)
-    return prefix.where(repeats.holds(prefix.values)).to_lists()
+    repeated, positions = repeats.holds(prefix.values), prefix._replace(values=prefix.positions().astype(np.int32))
+    columns = [rows.where(repeated).to_lists() for rows in (prefix, positions)]
+    return pa.StructArray.from_arrays(columns, ["elements", "positions"])
 
 
-def _whole_sets(texts: DataFrame, members: DataFrame, width: int) -> DataFrame:
+def _whole_sets(texts: DataFrame, members: DataFrame, width: int, max_filter_bytes: int) -> DataFrame:
     """Shingling the few candidates again is cheaper than storing the shingles of all documents.
 
     One function both picks and shingles them, because two would each take a Python worker per task.
     """
-    wanted = member_filter(members.select(F.xxhash64("node")))
+    wanted = member_filter(members.select(F.xxhash64("node")), max_filter_bytes)
 
     def reshingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,13 +7,17 @@ other set. The boundary is the size at which the two estimated costs add up to t
 Only light lists are turned into pairs. The members of a heavy one are passed on together as a *block*,
 named by its least member, so the many lists of one crowd of near copies collapse into a few blocks.
 A set that is in only a few heavy lists stays out of them, because its light ones must find its partners.
+
+Where in a set an element comes bounds what it can still share from there on (Xiao, Wang, Lin and Yu, WWW 2008).
+A member with too little left to match a set of its own size is *passive*: it can only be the larger of a pair, so
+passive members are never compared with each other. That is what keeps the pages of one template apart.
 """
 
 import math
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.operators.joins import lookup
@@ -23,67 +27,103 @@ LIGHT_LIST = 16
 
 # Costs are counted in steps along a list. A scanned entry is shuffled once, and a subset twice.
 _SHUFFLE_COST = 8
+_COMPARISON_COST = 1 / 8
 _SIZE_CLASSES_PER_DOUBLING = 4
 
 
-def candidate_blocks(sets: DataFrame, overlap: int, min_size_ratio: Fraction, boundary: int | None = None) -> DataFrame:
-    """Rows of ``block`` and ``node`` such that every two candidates share a block.
+def candidate_blocks(sets: DataFrame, overlap: int, threshold: Fraction, boundary: int | None = None) -> DataFrame:
+    """Rows of ``block``, ``node`` and ``passive`` such that every two similar sets share a block, one actively.
 
-    ``sets`` has a ``node``, its ``size``, its ``slack`` and ``elements``, the array that is compared. Two sets are
-    candidates if their sizes are within ``min_size_ratio`` and they share ``overlap`` elements more than either's
-    slack. Sets of at least ``boundary`` in size are large; any boundary finds every candidate.
+    ``sets`` has a ``node``, its ``size``, its ``slack`` and ``elements``, the array that is compared, with their
+    ``positions`` in an order that all sets follow. Two sets of a Jaccard similarity of ``threshold`` must share
+    ``overlap`` elements more than either's slack. Sets of at least ``boundary`` in size are large; any boundary
+    finds every pair.
     """
-    postings = stage(_with_list_sizes(sets.select(F.explode("elements").alias("key"), "node", "size", "slack")))
+    entry = "inline(arrays_zip(elements, positions)) AS (key, position)"
+    postings = stage(_with_list_sizes(sets.selectExpr(entry, "node", "size", "slack")))
     if boundary is None:
         boundary = cheapest_boundary(sets, postings, overlap)
     # Large sets must also find the small ones that are near enough in size.
-    scanned = postings.where(F.col("size") >= math.ceil(boundary * min_size_ratio))
+    scanned = postings.where(F.col("size") >= math.ceil(boundary * threshold))
     scanned = scanned.withColumns({"shared": F.lit(1), "seeks": F.col("size") >= boundary})
     enumerated = stage(_with_list_sizes(_subsets(sets.where(F.col("size") < boundary), overlap)))
     enumerated = enumerated.withColumns({"shared": F.lit(overlap), "seeks": F.lit(True), "slack": F.lit(0)})
     entries, is_light = scanned.unionByName(enumerated), F.col("members") <= LIGHT_LIST
 
-    heavy = entries.where(~is_light).groupBy("node").agg(
-        F.collect_set("block").alias("blocks"), F.expr("count(*) > min(slack) AS needed")
-    )
-    in_blocks = heavy.where("needed").selectExpr("explode(blocks) AS block", "node")
-    pairs = _pairs(entries.where(is_light), overlap, min_size_ratio)
-    return in_blocks.unionByName(pairs.selectExpr("block", "explode(array(a, b)) AS node")).distinct()
+    pairs = _pairs(entries.where(is_light), overlap, threshold)
+    paired = pairs.selectExpr("block", "explode(array(a, b)) AS node", "false AS passive")
+    members = _in_heavy_lists(entries, overlap, threshold).unionByName(paired)
+    return members.groupBy("block", "node").agg(F.bool_and("passive").alias("passive"))
 
 
 def cheapest_boundary(sets: DataFrame, postings: DataFrame, overlap: int) -> int:
-    """Weigh, per class of sizes, the subsets that its sets have against the list entries that they would scan."""
+    """Weigh, per class of sizes, the subsets that its sets have against the list entries that they would scan.
+
+    A heavy list costs a comparison with each of its members. Subsets save those, unless a set meets the same
+    block through ``overlap`` of its lists, since it would then meet that block through a subset as well.
+    """
     size_class = F.floor(F.log2("size") * _SIZE_CLASSES_PER_DOUBLING).alias("size_class")
     subsets = math.prod((F.size("elements") - taken) / (taken + 1) for taken in range(overlap))
     as_small = sets.select(size_class, "size", (2 * _SHUFFLE_COST * subsets).alias("extra_cost"))
     as_large = postings.select(size_class, "size", -(_SHUFFLE_COST + F.least("members", F.lit(LIGHT_LIST))))
-    by_class = as_small.union(as_large).groupBy("size_class").agg(F.max("size"), F.sum("extra_cost"))
+    heavy = postings.where(F.col("members") > LIGHT_LIST).groupBy("node", "size")
+    meetings = heavy.agg(F.expr("count(*) - size(collect_set(block)) AS repeats"), F.sum("members").alias("met"))
+    saved = meetings.where(F.col("repeats") < overlap - 1).select(size_class, "size", -_COMPARISON_COST * F.col("met"))
+    by_class = as_small.union(as_large).union(saved).groupBy("size_class").agg(F.max("size"), F.sum("extra_cost"))
     classes = sorted(by_class.drop("size_class").collect())
     costs = accumulate((extra_cost for _, extra_cost in classes), initial=0)
     return min(zip(costs, [0, *(largest + 1 for largest, _ in classes)]))[1]
 
 
 def _with_list_sizes(entries: DataFrame) -> DataFrame:
-    """Tell each entry how many ``members`` its list has and which ``block`` it makes; drop lists of one."""
-    lists = entries.groupBy("key").agg(F.count("*").alias("members"), F.min("node").alias("block"))
+    """Tell each entry its list's number of ``members``, their ``least_size`` and its ``block``; drop lists of one."""
+    lists = entries.groupBy("key").agg(
+        F.count("*").alias("members"), F.min("size").alias("least_size"), F.min("node").alias("block")
+    )
     return lookup(entries, lists.where("members > 1"), ["key"])
 
 
+def _in_heavy_lists(entries: DataFrame, overlap: int, threshold: Fraction) -> DataFrame:
+    """The blocks in which a set may have a partner that the light lists miss.
+
+    Such a pair shares fewer than ``overlap`` light elements before its first heavy one. So it shares at most those
+    and what is left from there on, and similar sets of sizes n and m share t / (1 + t) * (n + m).
+    """
+    per_set = entries.groupBy("node", "size").agg(
+        F.expr(f"collect_list(struct(block, position, least_size)) FILTER (WHERE members > {LIGHT_LIST}) AS lists"),
+        F.expr(f"min(position) FILTER (WHERE members <= {LIGHT_LIST}) AS first_light"),
+        F.min("slack").alias("slack"),
+    )
+    listed = per_set.where("size(lists) > slack").selectExpr("node", "size", "first_light", "inline(lists)")
+    left = F.expr(f"size - position + if(first_light < position, {overlap - 1}, 0)")
+
+    def can_match(other_size: str) -> Column:
+        return left * sum(threshold.as_integer_ratio()) >= threshold.numerator * (F.col("size") + F.col(other_size))
+
+    return listed.where(can_match("least_size")).select("block", "node", (~can_match("size")).alias("passive"))
+
+
 def _subsets(sets: DataFrame, subset_size: int) -> DataFrame:
-    subsets = sets.select("node", "size", F.sort_array("elements").alias("rest"), F.lit(0).alias("key"))
+    """Each subset as a ``key``, with the ``position`` of its first element."""
+    subsets = sets.selectExpr("*", "elements AS rest", "0 AS key", "int(NULL) AS position")
     for _ in range(subset_size):
         subsets = subsets.select("*", F.posexplode("rest")).selectExpr(
-            "node", "size", "slice(rest, pos + 2, size(rest)) AS rest", "xxhash64(key, col) AS key"
+            "node",
+            "size",
+            "positions",
+            "slice(rest, pos + 2, size(rest)) AS rest",
+            "xxhash64(key, col) AS key",
+            "coalesce(position, positions[pos]) AS position",
         )
-    return subsets.select("key", "node", "size")
+    return subsets.select("key", "position", "node", "size")
 
 
-def _pairs(light: DataFrame, overlap: int, min_size_ratio: Fraction) -> DataFrame:
+def _pairs(light: DataFrame, overlap: int, threshold: Fraction) -> DataFrame:
     lists = light.groupBy("key", "block", "shared").agg(
         F.sort_array(F.collect_list(F.struct("node", "size", "seeks"))).alias("list")
     )
     near_in_size = (
-        f"least(x.size, y.size) * {min_size_ratio.denominator} >= greatest(x.size, y.size) * {min_size_ratio.numerator}"
+        f"least(x.size, y.size) * {threshold.denominator} >= greatest(x.size, y.size) * {threshold.numerator}"
     )
     meetings = lists.selectExpr(
         "block",

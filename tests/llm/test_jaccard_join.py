@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from postlake.llm import jobs, sql
+from postlake.llm import jaccard_join, jobs, overlap_join, sql
 from postlake.llm.jaccard_join import drop_near_copies, jaccard_components
 from postlake.llm.overlap_join import candidate_blocks, cheapest_boundary
 from postlake.tables import small_table
@@ -99,14 +99,38 @@ def test_an_empty_table_has_no_components(spark):
 
 @pytest.mark.parametrize(("slack", "blocks"), [(2, [(0, 20_000)]), (4, [])])
 def test_a_crowd_yields_one_block_unless_its_slack_covers_what_it_shares(spark, slack, blocks):
-    elements = "array(1L, 2L, 3L, 4L) AS elements"
-    crowd = spark.range(20_000).selectExpr("id AS node", "50L AS size", f"{slack} AS slack", elements)
+    elements = ["array(1L, 2L, 3L, 4L) AS elements", "array(0, 1, 2, 3) AS positions"]
+    crowd = spark.range(20_000).selectExpr("id AS node", "50L AS size", f"{slack} AS slack", *elements)
     assert tuples(candidate_blocks(crowd, 2, Fraction(9, 10), boundary=0).groupBy("block").count()) == blocks
 
 
 def test_the_boundary_falls_where_subsets_start_to_cost_more_than_scans(spark):
     fields = {"size": "bigint", "elements": "array<bigint>"}
     sets = small_table(spark, [(size, list(range(size // 10))) for size in (20, 30, 80, 1000)], fields)
-    postings = sets.select("size", F.explode("elements"))
+    postings = sets.selectExpr("size", "size AS node", "explode(elements) AS block")
     assert cheapest_boundary(sets, postings.withColumn("members", F.lit(2)), 2) == 21
     assert cheapest_boundary(sets, postings.withColumn("members", F.lit(16)), 2) == 31
+
+
+def spy_on(monkeypatch, module, name):
+    results, function = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *arguments: results.append(function(*arguments)) or results[-1])
+    return results
+
+
+def test_the_pages_of_a_template_are_compared_only_with_the_few_that_they_can_link_with(spark, monkeypatch):
+    generator, placements = random.Random(2), spy_on(monkeypatch, jaccard_join, "place_members")
+    alone, with_bare = invented_words(generator, 94), invented_words(generator, 94)
+    pages = [template + invented_words(generator, 8) for template in [with_bare] * 4000 + [alone] * 4000]
+    components = jaccard_components(documents(spark, enumerate(map(" ".join, [with_bare, *pages]))), 3, 0.9)
+    assert tuples(components, "doc_id", "component_id") == [(page, page * (page > 4000)) for page in range(8001)]
+    assert placements[0].selectExpr("count(*)", "max(node)", "max(open_chunks)").first() == (4001, 4000, 1)
+
+
+def test_short_texts_of_common_words_enumerate_subsets_while_long_ones_scan_lists(spark, monkeypatch):
+    generator, boundaries = random.Random(3), spy_on(monkeypatch, overlap_join, "cheapest_boundary")
+    common, long_texts = invented_words(generator, 40), [invented_words(generator, 300) for _ in range(10)]
+    texts = [generator.sample(common, 7) for _ in range(1200)] + long_texts + [words[9:] for words in long_texts]
+    rows = list(enumerate(map(" ".join, texts)))
+    assert tuples(jaccard_components(documents(spark, rows), 1, 0.75)) == [row[:3] for row in all_pairs(rows, 1, 0.75)]
+    assert boundaries == [8]
