@@ -1,11 +1,11 @@
 """Stripping the markup from a page, which leaves one line of text per block.
 
-Scripts, styles, controls and hidden elements are markup. So is the page furniture that says what it is,
-by its tag, role, class or id. Broken pages are read as far as they go.
+Scripts, styles, controls and hidden elements are markup. All other text stays, menus and comments too, and each
+line notes what its tags, roles, classes and ids have said about it. Broken pages are read as far as they go.
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -15,27 +15,33 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _LAYOUT = frozenset("article aside body div footer form header main nav section td".split())
 _BLOCKS = _LAYOUT | HEADINGS | frozenset(
-    "address blockquote br caption center dd details dl dt fieldset figcaption figure hr li ol p pre summary table "
-    "th tr ul".split()
+    "address blockquote br caption center dd details dialog dl dt fieldset figcaption figure hr li menu ol p pre "
+    "summary table th tr ul".split()
 )
 # Elements that need no end tag before the next of their kind.
 _SELF_ENDING = frozenset("dd dt li td th".split())
 
-_NOT_CONTENT = frozenset(
-    "aside audio button canvas dialog footer iframe label menu nav noscript object script select style svg template "
-    "textarea title video".split()
+_NOT_TEXT = frozenset(
+    "audio button canvas iframe label noscript object script select style svg template textarea title video".split()
 )
-# Words of a class, id or role that set an element aside, unless it turns out to hold the headline or the main element.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle adv advert advertisement advertising adverts alert alertdialog aside breadcrumb breadcrumbs "
-    "comment commentlist comments complementary consent contentinfo cookie cookies copyright crumbs dialog disclaimer "
-    "discussion disqus feedback foot footer gdpr header legal login menu modal nav navigation newsletter notice "
-    "notification pager pagination popup promo rail recommended related replies reply respond responses search share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar widget widgets".split()
+_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
+# Words of a class, id or role that name adverts, reader comments and consent notices, in several languages.
+_UNWANTED_WORDS = frozenset(
+    "ad ads adsbygoogle adv advert advertisement advertising adverts anzeige comentario comentarios comment "
+    "commentaire commentaires commenti commentlist comments consent cookie cookies disqus gdpr kommentar kommentare "
+    "publicidad publicidade publicite reacties replies reply respond werbung".split()
+)
+# Words that mostly name furniture, but may as well describe an article or the layout around it.
+_DOUBTFUL_WORDS = frozenset(
+    "alert alertdialog aside breadcrumb breadcrumbs complementary contentinfo copyright crumbs dialog disclaimer "
+    "discussion feedback foot footer header legal login menu modal nav navigation newsletter notice notification "
+    "pager pagination popup promo rail recommended related responses search share sharing side sidebar signup "
+    "social sponsor sponsored subscribe toolbar widget widgets".split()
 )
 # The top of a page may have a headline too, but that is the name of the site.
 _PAGE_HEADER_WORDS = frozenset("banner header logo masthead navbar topbar".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_LABEL = re.compile(r"(?:(?:article|entry|post|story|main|content|body|text)[-_]*)+", re.IGNORECASE)
 # On these, a class such as ``header`` or ``comment`` names a part of the text, not of the page.
 _TEXT_HEADS = HEADINGS - {"h1"} | {"th", "thead", "tr"}
 _CODE = frozenset(["code", "pre"])
@@ -44,13 +50,12 @@ _COMMENTS_HEADING = re.compile(
     r"(?:\d+|no|reader|user) (?:comments?|responses|replies)|comments \(\d+\)|leave a (?:comment|reply)", re.IGNORECASE
 )
 _ADVERT_LABEL = re.compile("advert(?:isement)?|sponsored(?: content)?", re.IGNORECASE)
-_DESCRIPTIVE_CLASS = re.compile(r"(?:^|[-_])(?:has|with|no|is|tag|category)[-_]", re.IGNORECASE)
+_DESCRIPTIVE_CLASS = re.compile(r"(?:^|[-_])(?:has|with|no|is|tag|category)[-_]|[-_](?:open|closed|enabled)$", re.I)
 _GENERATED_NAME = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]*+(?:[0-9]++[A-Za-z]|[0-9]{3})[A-Za-z0-9]*")
 _CLASS_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
-_MAX_INLINE_DEPTH = 64
-# Python refuses to read a very long number, and no character has one.
-_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+# Python refuses to read a very long number. Eight digits without leading zeros are already beyond all characters.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -58,9 +63,9 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Element:
     """``box`` is the nearest layout element around this one, or else the whole article that it is part of.
 
-    The text of ``furniture`` is dropped as it is read, and so is that of the ``masthead`` up to any article in it.
-    That of an element set ``aside`` is dropped at the end, unless the element ``holds_content`` or its ``anchor``
-    only spells out its heading. Elements with the same ``style_path`` are laid out alike.
+    An element is ``furniture`` by its tag, or as the ``masthead`` up to any article in it. Its labels can make it
+    ``unwanted`` or ``doubtful``, unless it ``holds_content`` or its ``anchor`` only spells out its heading.
+    Elements with the same ``style_path`` are laid out alike, and ``doubt`` is that of the nearest doubtful one.
     """
 
     tag: str
@@ -74,10 +79,14 @@ class Element:
     end_line: int = 1 << 62
     labelled: bool = False
     anchor: str = ""
+    stripped: bool = False
     furniture: bool = False
     masthead: bool = False
-    aside: bool = False
+    unwanted: bool = False
+    doubtful: bool = False
+    doubt: int | None = None
     holds_content: bool = False
+    leaves_site: bool = False
     in_main: bool = False
     in_code: bool = False
     named_article: bool = False
@@ -94,31 +103,35 @@ class Element:
 
 
 class Line(NamedTuple):
+    """Every block tag begins a line, so gaps in the ``number``s tell how much markup was stripped."""
+
     number: int
     text: str
-    links: int
+    site_links: int
     link_chars: int
     block: Element
+    unwanted: bool
+    doubt: int | None
 
 
 def page_lines(html: str) -> list[Line]:
-    """The visible, non-empty lines of a page outside its furniture."""
+    """The visible, non-empty lines of a page."""
     reader = _LineReader()
-    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
-    return list(_without_announced_furniture(reader.content_lines()))
+    return list(_with_announced_furniture(reader.content_lines()))
 
 
-def _without_announced_furniture(lines: list[Line]) -> Iterator[Line]:
+def _with_announced_furniture(lines: list[Line]) -> Iterator[Line]:
     """A discussion reaches from its heading to the end of the element around that, or to a headline."""
-    discussion_end = 0
+    discussion_end, first = 0, next((line for line in lines if not (line.unwanted or line.doubt)), None)
     for line in lines:
         if line.block.tag == "h1":
             discussion_end = 0
-        elif line.block.tag in HEADINGS and line is not lines[0] and _COMMENTS_HEADING.fullmatch(line.text):
+        elif line.block.tag in HEADINGS and line is not first and _COMMENTS_HEADING.fullmatch(line.text):
             discussion_end = max(discussion_end, line.block.parent.end_line)
-        if line.number >= discussion_end and not (line.block.tag == "div" and _ADVERT_LABEL.fullmatch(line.text)):
-            yield line
+        announced = line.number < discussion_end or (line.block.tag == "div" and _ADVERT_LABEL.fullmatch(line.text))
+        yield line._replace(unwanted=True) if announced else line
 
 
 class _LineReader(HTMLParser):
@@ -126,20 +139,15 @@ class _LineReader(HTMLParser):
         super().__init__()
         root = Element("")
         root.box = root.block = root
-        self._open, self._elements, self._open_tags = [root], [], Counter()
+        self._open, self._elements, self._depths = [root], [], defaultdict(list)
         self._lines: list[list[tuple[str, Element]]] = [[]]
 
     def content_lines(self) -> list[Line]:
         for element in self._elements:
-            element.aside = element.parent.aside or (element.aside and not element.holds_content)
-        lines = []
-        for number, parts in enumerate(self._lines):
-            shown = [(text, element) for text, element in parts if not element.aside]
-            if words := "".join(text for text, _ in shown).split():
-                links = {element.link for _, element in shown} - {None}
-                link_chars = sum(len(" ".join(text.split())) for text, element in shown if element.link)
-                lines.append(Line(number, " ".join(words), len(links), link_chars, shown[0][1].block))
-        return lines
+            element.unwanted = element.parent.unwanted or (element.unwanted and not element.holds_content)
+            is_doubted = element.doubtful and not element.holds_content
+            element.doubt = element.style_path if is_doubted else element.parent.doubt
+        return [line for number, parts in enumerate(self._lines) if parts and (line := _line(number, parts))]
 
     def close(self) -> None:
         """A page that is cut off inside a tag or comment ends before it."""
@@ -153,13 +161,13 @@ class _LineReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
-        if element.furniture or element.masthead:
+        if element.stripped:
             return
         self._lines[-1].append((data, element))
         if element.block.tag in HEADINGS:
             for named in (element.block, element.block.parent):
                 if named.anchor and _words(named.anchor) == _words(data):
-                    named.aside = False
+                    named.unwanted = named.doubtful = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -171,31 +179,29 @@ class _LineReader(HTMLParser):
         element.depth, element.first_line = len(self._open), len(self._lines) - 1
         self._open.append(element)
         self._elements.append(element)
-        self._open_tags[tag] += 1
+        self._depths[tag].append(element.depth)
         if element.furniture or element.masthead:
             return
         if tag in ("main", "h1"):
             while element and not element.holds_content:
                 element.holds_content, element = True, element.parent
         elif tag in HEADINGS and element.parent.tag == "header":
-            element.parent.aside = False
+            element.parent.doubtful = False
         elif tag == "a" and element.block.tag == "p" and self._is_inside_sentence():
-            element.aside = False
+            element.unwanted = element.doubtful = False
 
     def _is_inside_sentence(self) -> bool:
         return bool(self._lines[-1]) and self._lines[-1][-1][0].rstrip()[-1:].isalpha()
 
     def handle_endtag(self, tag: str) -> None:
         """An inline end tag cannot close the blocks that have started since, and a stray one does nothing."""
-        if not self._open_tags[tag] or tag in ("body", "html"):
+        if not self._depths[tag] or tag in ("body", "html"):
             if tag in ("p", "br"):
                 self._break_line()
             return
-        inline_floor = max(self._open[-1].block.depth, len(self._open) - _MAX_INLINE_DEPTH)
-        floor = 0 if tag in _BLOCKS or tag in _NOT_CONTENT else inline_floor
-        for depth in range(len(self._open) - 1, floor, -1):
-            if self._open[depth].tag == tag:
-                return self._close_from(depth)
+        depth = self._depths[tag][-1]
+        if tag in _BLOCKS or tag in _NOT_TEXT or depth > self._open[-1].block.depth:
+            self._close_from(depth)
 
     def _end_implied(self, tag: str) -> None:
         if tag != "br" and self._open[-1].block.tag == "p":
@@ -209,16 +215,31 @@ class _LineReader(HTMLParser):
         closed = self._open[depth:]
         del self._open[depth:]
         for element in closed:
-            self._open_tags[element.tag] -= 1
+            self._depths[element.tag].pop()
             element.end_line = len(self._lines)
         if closed[-1].block is not self._open[-1].block:
             self._break_line()
 
     def _break_line(self) -> None:
-        if not self._open[-1].furniture:
+        if not self._open[-1].stripped:
             self._lines.append([])
 
 
+def _line(number: int, parts: list[tuple[str, Element]]) -> Line | None:
+    """The most trusted parts of a line make it, so an advert or a share link inside a paragraph is markup."""
+
+    def distrust(element: Element) -> tuple[bool, bool]:
+        return element.furniture or element.masthead or element.unwanted, element.doubt != element.block.doubt
+
+    if not (best := min((element for text, element in parts if text.strip()), key=distrust, default=None)):
+        return None
+    shown = [(text, element) for text, element in parts if distrust(element) <= distrust(best)]
+    text, links = " ".join("".join(text for text, _ in shown).split()), {element.link for _, element in shown} - {None}
+    link_chars = sum(len(" ".join(text.split())) for text, element in shown if element.link)
+    site_links = sum(not link.leaves_site for link in links)
+    return Line(number, text, site_links, link_chars, best.block, distrust(best)[0], best.doubt)
+
+
 def _child(parent: Element, tag: str, attrs: dict[str, str | None]) -> Element:
     words = _label_words(attrs) if attrs and tag not in ("html", "body", "main") and not parent.in_code else set()
     if tag in _TEXT_HEADS:
@@ -228,23 +249,27 @@ def _child(parent: Element, tag: str, attrs: dict[str, str | None]) -> Element:
     named_article = not words.isdisjoint(_ARTICLE_WORDS)
     is_page_header = is_header and not (parent.in_main or parent.named_article or named_article)
     box = parent if parent.tag in _LAYOUT and parent.box.tag != "article" else parent.box
-    # By the HTML standard, an article inside another is a comment on it.
-    is_inner_article = tag == box.tag == "article"
+    # By the HTML standard, an article inside another may be a comment on it.
+    is_inner_article = tag == box.tag == "article" and not named_article
+    is_stripped = bool(parent.stripped or tag in _NOT_TEXT or hidden)
     element = Element(
         tag,
         parent,
         box,
         style_path=hash((parent.style_path, tag, attrs.get("class"), (attrs.get("id") or "").rstrip("0123456789"))),
         labelled="class" in attrs or "id" in attrs,
-        furniture=bool(parent.furniture or tag in _NOT_CONTENT or hidden),
+        stripped=is_stripped,
+        furniture=is_stripped or parent.furniture or tag in _FURNITURE_TAGS,
         masthead=is_page_header or (parent.masthead and tag not in ("article", "main")),
-        aside=tag in ("form", "header") or is_page_header or is_inner_article or not words.isdisjoint(_FURNITURE_WORDS),
+        unwanted=tag == "form" or not words.isdisjoint(_UNWANTED_WORDS),
+        doubtful=tag == "header" or is_page_header or is_inner_article or not words.isdisjoint(_DOUBTFUL_WORDS),
+        leaves_site="//" in (attrs.get("href") or ""),
         in_main=parent.in_main or tag in ("article", "main") or attrs.get("role") == "main",
         in_code=parent.in_code or tag in _CODE,
         named_article=named_article,
     )
     is_article_part = box.tag == "article" and (tag == "section" or tag in HEADINGS)
-    if is_article_part and attrs.keys().isdisjoint(("class", "role")) and words - _FURNITURE_WORDS:
+    if is_article_part and attrs.keys().isdisjoint(("class", "role")) and words - _UNWANTED_WORDS - _DOUBTFUL_WORDS:
         element.anchor = attrs["id"]
     element.block = element if tag in _BLOCKS else parent.block
     element.link = element if tag == "a" and "href" in attrs else parent.link
@@ -252,10 +277,15 @@ def _child(parent: Element, tag: str, attrs: dict[str, str | None]) -> Element:
 
 
 def _label_words(attrs: dict[str, str | None]) -> set[str]:
-    """The words by which an element says what it is; a class such as ``has-sidebar`` says something else."""
+    """The words by which an element says what it is; a class such as ``has-sidebar`` says something else.
+
+    So does a doubtful word beside a class that names content, as in ``post legal``.
+    """
     labels = " ".join(attrs.get(name) or "" for name in ("class", "id", "role")).split()
     naming = " ".join(label for label in labels if not _DESCRIPTIVE_CLASS.search(label))
-    return _words(_GENERATED_NAME.sub("", naming))
+    words = _words(_GENERATED_NAME.sub("", naming))
+    names_content = not words.isdisjoint(_DOUBTFUL_WORDS) and any(map(_CONTENT_LABEL.fullmatch, labels))
+    return words - _DOUBTFUL_WORDS if names_content else words
 
 
 def _words(text: str) -> set[str]:

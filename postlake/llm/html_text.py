@@ -1,12 +1,15 @@
 """The main text of web pages by line-block distribution.
 
-Without its markup a page is a column of lines, with blank ones wherever the layout changes or a menu
-was. Text lengths are summed over a sliding window of lines. The sum surges where a stretch of running
-text begins and dives to zero where it ends. The strongest stretch is the article, which goes on through
-the further stretches that are laid out like it.
+Without its markup a page is a column of lines, with blank ones where the markup was. Text lengths are summed over
+a sliding window of lines. The sum *surges* past a high threshold in running text, and *dives* to a low one among
+blank lines, links and scattered words. The dives cut the column into stretches. The strongest surge and those that are
+laid out like it are the article, which runs from the dive before the first of them to the dive after the last.
+
+Tags and labels act on the lengths. Furniture that says what it is weighs nothing, and headings and sentences weigh
+enough not to dive. A merely doubtful label yields to a surge where the article has no other.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple
@@ -21,15 +24,21 @@ from postlake.llm.html_lines import HEADINGS, Element, Line, page_lines
 # How many times its length a stretch counts for if it has the headline, and again if it lies in the main element.
 _HINT_WEIGHT = 4
 _LINK_SHARE = 0.6
-_MAX_TITLE_LINES = 3
+_DOUBT_WEIGHT = 1 / 8
+_DIVE_SHARE = 1 / 4
+_MENU_LINKS = 3
+# The tags that open or close a box count for this many blank lines more than other tags.
+_BOX_EDGE_LINES = 3
+_TEXT_BLOCKS = HEADINGS | frozenset("blockquote caption dd dt figcaption li pre td th".split())
+_SENTENCE_ENDS, _CLOSERS = tuple(".!?:…。"), "\"')]”’»"
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge_chars: int = 80) -> DataFrame:
     """Add ``text``: the blocks of the article in ``html``, each on one line with single spaces.
 
-    A stretch surges once ``window`` lines hold ``surge_chars`` characters outside links, or as many as any
-    do on a shorter page. A null page, or one with nothing but furniture, gives the empty text. Rows are
-    independent of each other and nothing is shuffled.
+    The sum surges once ``window`` lines hold ``surge_chars`` characters outside links, or as many as any do on a
+    shorter page, and dives at a quarter of that. Pages are read whole, however long or deeply nested. A null page,
+    or one with nothing but furniture, gives the empty text. Rows are independent and nothing is shuffled.
     """
     if window < 1:
         raise ValueError("The window must hold at least one line.")
@@ -42,11 +51,16 @@ def _extract_all(window: int, surge_chars: int, pages: pa.Array) -> pa.Array:
 
 
 class Stretch(NamedTuple):
-    """The lines from a rise of the window sums to their next dive."""
+    """The lines between two dives, the sum of their weights and the highest window sum among them."""
 
     lines: list[Line]
+    weight: int
     peak: int
 
+    @property
+    def doubt(self) -> int | None:
+        return self.lines[0].doubt
+
     @property
     def box(self) -> Element:
         return _box(self.lines[0])
@@ -61,33 +75,80 @@ class Stretch(NamedTuple):
 
 
 def main_text(html: str, window: int = 3, surge_chars: int = 80) -> str:
-    stretches = list(_stretches(_column(page_lines(html), window), window))
-    if not stretches:
+    lines = _with_menus(page_lines(html))
+    column, weights = zip(*_column(lines, window, vouched=int(surge_chars * _DIVE_SHARE) + 1))
+    trusted_weights = [weight * (not line or line.doubt is None) for line, weight in zip(column, weights)]
+    surge = min(surge_chars, max(window_sums(trusted_weights, window))) or surge_chars
+    stretches = _stretches(column, weights, window, dive=surge * _DIVE_SHARE)
+    if not (candidates := [stretch for stretch in stretches if stretch.doubt is None or stretch.peak >= surge_chars]):
         return ""
-    surge = min(surge_chars, max(stretch.peak for stretch in stretches))
-    follows_title = [False, *(_is_title_of(before, after) for before, after in pairwise(stretches)), False]
 
-    def strength(index: int) -> tuple[bool, bool, int]:
+    undoubted = [stretch for stretch in candidates if stretch.doubt is None]
+    article = undoubted and _article(undoubted, surge, surge_chars)
+    if not any(_has_body(stretch, surge_chars) for stretch in article):
+        article = _article(candidates, surge, surge_chars)
+    trusted = {None, *(stretch.doubt for stretch in article)}
+    between = (line for line in lines if article[0].lines[0].number <= line.number <= article[-1].lines[-1].number)
+    return "\n".join(line.text for line in between if not line.unwanted and line.doubt in trusted)
+
+
+def window_sums(weights: Sequence[int], window: int) -> list[int]:
+    """The sum of every ``window`` weights in a row."""
+    totals = list(accumulate(weights, initial=0))
+    return [after - before for before, after in zip(totals, totals[window:])]
+
+
+def _stretches(column: Sequence[Line | None], weights: Sequence[int], window: int, dive: float) -> Iterator[Stretch]:
+    """The column begins and ends with a blank window, so every line lies after one dive and before another."""
+    sums = window_sums(weights, window)
+    for before, after in pairwise(start for start, total in enumerate(sums) if total <= dive):
+        if after > before + window and any(weights[before + window : after]):
+            lines = [line for line in column[before + window : after] if line]
+            yield Stretch(lines, sum(weights[before + window : after]), max(sums[before:after]))
+
+
+def _article(stretches: list[Stretch], surge: int, surge_chars: int) -> list[Stretch]:
+    """The strongest stretch, those that continue it and those of its title, in page order."""
+    follows_title = [False, *(_is_title_of(before, after, surge_chars) for before, after in pairwise(stretches)), False]
+
+    def strength(index: int) -> tuple[bool, bool, float]:
         stretch = stretches[index]
-        if follows_title[index + 1] and (len(stretch.lines) == 1 or stretch.in_main):
+        headed, is_doubted = stretch.has_headline or follows_title[index], stretch.doubt is not None
+        if follows_title[index + 1]:
             return False, False, 0
-        headed = stretch.has_headline or follows_title[index]
-        length = sum(map(_length, stretch.lines)) * _HINT_WEIGHT ** (headed + stretch.in_main)
-        return headed and stretch.in_main, headed or stretch.in_main or stretch.peak >= surge, length
+        weight = stretch.weight * _HINT_WEIGHT ** (headed + stretch.in_main) * _DOUBT_WEIGHT**is_doubted
+        return headed and stretch.in_main, headed or stretch.in_main or stretch.peak >= surge, weight
 
     lead = stretches[max(range(len(stretches)), key=strength)]
-    article = [index for index, other in enumerate(stretches) if other is lead or _continues(lead, other, surge)]
-    if follows_title[article[0]]:
-        title = stretches[article[0] - 1]
-        article += [index for index, other in enumerate(stretches) if other is title or _shares_box(title, other)]
-    return "\n".join(line.text for stretch in stretches[min(article) : max(article) + 1] for line in stretch.lines)
+    chosen = {index for index, other in enumerate(stretches) if other is lead or _continues(lead, other, surge)}
+    if follows_title[min(chosen)]:
+        title = stretches[min(chosen) - 1]
+        chosen |= {index for index, other in enumerate(stretches) if other is title or _shares_box(title, other)}
+    return [stretches[index] for index in sorted(chosen)]
 
 
-def _is_title_of(title: Stretch, body: Stretch) -> bool:
-    """A headline in a box of its own belongs to the text after it; with a byline, only within a common box."""
-    if not title.has_headline or body.has_headline or title.box.tag == "article":
+def _is_title_of(title: Stretch, body: Stretch, surge_chars: int) -> bool:
+    """A box with the headline belongs to the text after it; with a lead paragraph, only within a common box."""
+    has_own_title = body.has_headline or (body.box.tag == "article" and body.lines[0].block.tag in HEADINGS)
+    if not title.has_headline or has_own_title or title.box.tag == "article":
         return False
-    return len(title.lines) == 1 or (len(title.lines) <= _MAX_TITLE_LINES and title.box.box.encloses(body.lines[0]))
+    paragraphs = _running_text(title, surge_chars)
+    is_slight = sum(paragraphs) - max(paragraphs, default=0) <= body.weight * _DOUBT_WEIGHT
+    if title.box.box.encloses(body.lines[0]):
+        return is_slight and (body.weight > title.weight or not _has_body(title, surge_chars))
+    return not _has_body(title, surge_chars) and (len(title.lines) == 1 or body.peak >= surge_chars)
+
+
+def _has_body(stretch: Stretch, surge_chars: int) -> bool:
+    """Running text; or where markup says that the article is, a single sentence."""
+    sentences = (_ends_sentence(line) for line in stretch.lines if line.block.tag not in HEADINGS)
+    return bool(_running_text(stretch, surge_chars)) or ((stretch.has_headline or stretch.in_main) and any(sentences))
+
+
+def _running_text(stretch: Stretch, surge_chars: int) -> list[int]:
+    """The lengths of the lines that would surge all by themselves, headings apart."""
+    lengths = (len(line.text) for line in stretch.lines if line.block.tag not in HEADINGS)
+    return [length for length in lengths if length >= surge_chars]
 
 
 def _shares_box(one: Stretch, other: Stretch) -> bool:
@@ -116,29 +177,31 @@ def _is_link(line: Line) -> bool:
     return line.link_chars > _LINK_SHARE * len(line.text) and not is_prose
 
 
-def _length(line: Line | None) -> int:
-    return max(1, len(line.text) - line.link_chars) if line else 0
-
-
-def _column(lines: list[Line], window: int) -> list[Line | None]:
-    """The lines, with a blank window after each box and in place of each menu: links in a row, and their heading."""
-    column: list[Line | None] = []
-    for _, boxed in groupby(lines, _box):
-        for are_links, run in groupby(boxed, _is_link):
-            run = list(run)
-            if are_links and sum(line.links for line in run) > 1:
-                if column and column[-1] and column[-1].block.tag in HEADINGS - {"h1"}:
-                    column.pop()
-                run = [None] * window
-            column += run
-        column += [None] * window
-    return column
-
-
-def _stretches(column: list[Line | None], window: int) -> Iterator[Stretch]:
-    totals = list(accumulate(map(_length, column), initial=0))
-    sums = [after - before for before, after in zip(totals, totals[window:])]
-    for risen, run in groupby(zip(sums, column), lambda entry: entry[0] > 0):
-        if risen:
-            heights, lines = zip(*run)
-            yield Stretch([line for line in lines if line], max(heights))
+def _ends_sentence(line: Line) -> bool:
+    return line.text.rstrip(_CLOSERS).endswith(_SENTENCE_ENDS)
+
+
+def _with_menus(lines: list[Line]) -> list[Line]:
+    """Mark links in a row, and their heading, as unwanted. In an article, a few or outward ones are its sources."""
+    marked = []
+    for (box, are_links, _), run in groupby(lines, lambda line: (_box(line), _is_link(line), line.unwanted)):
+        run = list(run)
+        site_links = sum(line.site_links for line in run)
+        if are_links and (site_links >= _MENU_LINKS if box.tag == "article" else max(site_links, len(run)) > 1):
+            is_headed = marked and marked[-1].block.tag in HEADINGS - {"h1"} and _box(marked[-1]) is box
+            heading = [marked.pop()] if is_headed and not run[0].unwanted else []
+            run = [line._replace(unwanted=True) for line in heading + run]
+        marked += run
+    return marked
+
+
+def _column(lines: list[Line], window: int, vouched: int) -> Iterator[tuple[Line | None, int]]:
+    """Each line with its weight. Of the block tags between two lines, all but an end and a start leave a blank one."""
+    blank = [(None, 0)]
+    yield from blank * window
+    for before, line in pairwise(lines[:1] + lines):
+        is_edge = _box(before) is not _box(line) or before.doubt != line.doubt
+        yield from blank * (max(line.number - before.number - 2, 0) + _BOX_EDGE_LINES * is_edge)
+        is_text = line.block.tag in _TEXT_BLOCKS or _box(line).tag == "article" or _ends_sentence(line)
+        yield line, 0 if line.unwanted else max(len(line.text) - line.link_chars, vouched * is_text)
+    yield from blank * window

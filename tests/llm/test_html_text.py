@@ -1,15 +1,17 @@
 """Main-text extraction on pages of several layouts. All pages are made up."""
 
 import html
+import random
 import re
 
 import pytest
 
 from postlake.llm import jobs
+from postlake.llm.html_lines import page_lines
 from postlake.llm.html_text import extract_main_text, main_text
 from postlake.tables import small_table
 from tests.helpers import stored_rows, tuples
-from tests.llm.corpora import keeps_clashing_columns, prose, with_clashing_columns
+from tests.llm.corpora import invented_words, keeps_clashing_columns, prose, with_clashing_columns
 
 BLOCKS = ["The headline", prose(1, 30), "Short.", prose(2, 36), "End."]
 HEADLINE = f"<h1>{BLOCKS[0]}</h1>"
@@ -18,6 +20,7 @@ MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8))
 LINK_ROW = " | ".join(f'<a href="/{n}">Section {n}</a>' for n in range(8))
 NOISE = f"<p>{prose(3, 20)}</p>"
 LONG_NOISE = NOISE * 12
+SUBHEADING = f"<h2>{BLOCKS[0]}</h2>"
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{MENU}</header><main><article>{HEADLINE}{BODY}</article>"
@@ -50,6 +53,14 @@ LAYOUTS = {
     "wrapped in a form": f'<form><div class="sidebar-layout"><div id="m">{HEADLINE}{BODY}</div></div></form>',
     "one div per block": f"{MENU}<div id='c'>{HEADLINE}{BODY.replace('p>', 'div>')}</div>{NOISE}",
     "labelled blocks": f"{MENU}<div id='c'>{HEADLINE}{BODY.replace('<p>', '<div class=p>').replace('</p>', '</div>')}",
+    "nothing but paragraphs": f"<p>Home<p>News<p>Sport<p>Login{HEADLINE}{BODY}<p>Print<p>Top<p>(c) 2026",
+    "layout class": f'<div class="content right-sidebar"><article>{SUBHEADING}{BODY}</article></div>',
+    "doubtful wrapper": f"<div class=right-sidebar><article>{SUBHEADING}{BODY}<p class=share>Share</article></div>",
+    "state class": f'<article>{HEADLINE}<div class="entry-content comments-open">{BODY}</div></article>',
+    "subject class": f'<h1>Site</h1><article class="post legal">{SUBHEADING}{BODY}</article>',
+    "doubtful body": f"<div>{HEADLINE}<div class=legal>{BODY}</div><div class=comments>{LONG_NOISE}</div></div>",
+    "live blog": f"<article>{HEADLINE}{BODY.replace('<p>', '<article><p>').replace('</p>', '</article>')}</article>",
+    "comments in Portuguese": f"<article>{HEADLINE}{BODY}<div class=comentarios>{LONG_NOISE}</div></article>",
 }
 
 
@@ -59,6 +70,39 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body><!-- <p>note</p> -->{LAYOUTS[layout]}") == "\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize("wrapper", ["<main>", "<div>", ""])
+@pytest.mark.parametrize("count", [2, 3, 30])
+def test_a_headline_with_any_number_of_bylines_stays_with_its_body(wrapper, count):
+    bylines = [f"Byline {number}" for number in range(count)]
+    page = f"{MENU}{wrapper}<div class=a>{HEADLINE}<p>{'<p>'.join(bylines)}</div><div class=b>{BODY}</div>"
+    assert main_text(page) == "\n".join([BLOCKS[0], *bylines, *BLOCKS[1:]])
+
+
+def plain_line_blocks(lines, window, surge):
+    """All lines from the dive before the first surge to the dive after the last."""
+    lengths = [0] * window + [*map(len, lines)] + [0] * window
+    runs = [[]]
+    for place in range(window, window + len(lines)):
+        sums = [sum(lengths[start : start + window]) for start in range(place - window + 1, place + 1)]
+        runs.append([]) if min(sums) <= surge / 4 else runs[-1].append((place - window, max(sums)))
+    surging = [number for run in runs if any(peak >= surge for _, peak in run) for number, _ in run]
+    return "\n".join(lines[surging[0] : surging[-1] + 1])
+
+
+@pytest.mark.parametrize(("window", "surge"), [(1, 60), (3, 80), (3, 120), (5, 200)])
+def test_pages_without_any_hint_are_cut_by_density_alone(window, surge):
+    generator = random.Random(window)
+    for _ in range(200):
+        sizes = generator.choices([1, 3, 40], [12, 1, 2], k=40)
+        lines = [" ".join(invented_words(generator, size)) for size in [*sizes[:20], 40, *sizes[20:]]]
+        assert main_text(f"<p>{'</p><p>'.join(lines)}</p>", window, surge) == plain_line_blocks(lines, window, surge)
+
+
+def test_stripping_the_markup_leaves_the_furniture_to_the_window_sums():
+    assert {"Site", "Section 1", *BLOCKS} < {line.text for line in page_lines(LAYOUTS["semantic"])}
+    assert main_text(LAYOUTS["unlabelled"], window=50) != main_text(LAYOUTS["unlabelled"])
+
+
 def test_blocks_are_decoded_and_squeezed_but_lose_nothing():
     page = """<article><h2> A &amp;amp;\n\t b&nbsp;&#233;&#x1F525; </h2>
         <p>in<b>line</b> <a href=x>link</a> 1 < 2<br>next
@@ -76,6 +120,9 @@ def test_blocks_are_decoded_and_squeezed_but_lose_nothing():
         ('<pre><code>x = 1 <span class="comment"># note</span></code></pre>', "x = 1 # note"),
         ('<table><tr class="header"><th>Name<tr class="ad"><td>Buy<tr><td>Ana</table>', "Name\nAna"),
         ('<p>See <a class="related" href=x>this</a> too. <a class="share" href=y>Share</a></p>', "See this too."),
+        ("<h2>Sources</h2><ul><li><a href=/a>One</a><li><a href=/b>Two</a></ul>", "Sources\nOne\nTwo"),
+        (f"<ol>{'<li><a href=https://example.org>Paper</a>' * 4}</ol>", "\n".join(["Paper"] * 4)),
+        (f"<p>Before <span class=ad>{'<b>' * 200}Buy</span> after &#{'0' * 200}65;</p>", "Before after A"),
     ],
 )
 def test_parts_of_the_article_that_only_sound_like_furniture_stay(part, text):
