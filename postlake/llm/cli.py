@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from postlake.llm import bpe
+from postlake.llm.decontamination import drop_contaminated
 from postlake.llm.exact_dedup import drop_exact_copies
 from postlake.llm.html_text import extract_main_text
 from postlake.llm.jaccard_join import drop_near_copies
@@ -13,8 +14,10 @@ from postlake.llm.line_dedup import drop_repeated_lines
 from postlake.llm.packing import pack_sequences
 from postlake.llm.quality import drop_low_quality
 from postlake.llm.secret_scan import redact_secrets
+from postlake.llm.spelling import spelling_variants
 from postlake.llm.token_shards import TokenShards
 from postlake.llm.url_filter import judge_urls
+from postlake.llm.whitening import whiten
 from postlake.session import apply_defaults, build_session
 from postlake.storage.workspace import scratch_scope
 from postlake.tables import empty_table
@@ -29,6 +32,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if operator is judge_urls:
         unlabelled = empty_table(spark, {"url": "string", "bad": "boolean"})
         options["outcomes"] = spark.read.parquet(options["outcomes"]) if "outcomes" in options else unlabelled
+    if "benchmark" in options:
+        options["benchmark"] = spark.read.parquet(options["benchmark"])
     with scratch_scope():
         if operator is TokenShards:
             TokenShards(spark, output).write(rows, **options)
@@ -58,6 +63,10 @@ def _parser() -> argparse.ArgumentParser:
     add("dedup-exact", drop_exact_copies, "Keep one of each text.", max_filter_bytes=int)
     add("dedup-near", drop_near_copies, "Keep one of each group of near copies.", width=int, threshold=float)
     add("dedup-lines", drop_repeated_lines, "Keep a line in one document only.", min_chars=int, max_filter_bytes=int)
+    clean = add("decontaminate", drop_contaminated, "Drop texts with benchmark passages.", window=int, max_share=float)
+    clean.add_argument("--benchmark", required=True, help="Parquet with the item_id and text of each test item")
+    add("spelling", spelling_variants, "List each word's usual form.", min_length=int, min_count=int, ratio=float)
+    add("whiten", whiten, "Add each embedding's whitened components.", column=str, components=int, scale=int)
     add("mask-secrets", redact_secrets, "Mask credentials.", mask=str, min_score=float)
     add("encode", bpe.encode, "Add the token ids of each text.", tokenizer_path=str)
     add("decode", bpe.decode, "Add the text of each row's token ids.", tokenizer_path=str)

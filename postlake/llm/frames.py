@@ -7,7 +7,7 @@ from postlake.session import apply_defaults
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read ``documents``, ``pages`` or ``labels`` from a data folder."""
+    """Read ``documents``, or another table of the corpus, from a data folder."""
     return apply_defaults(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 

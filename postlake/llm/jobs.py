@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.llm import bpe
+from postlake.llm.decontamination import find_contamination
 from postlake.llm.exact_dedup import mark_exact_copies
 from postlake.llm.frames import read_corpus
 from postlake.llm.html_text import extract_main_text
@@ -18,6 +19,7 @@ from postlake.llm.secret_scan import PATTERN_KINDS, find_secrets
 from postlake.llm.token_shards import TokenShards
 from postlake.llm.tokenizing import TOKEN
 from postlake.llm.url_filter import judge_urls, url_path
+from postlake.llm.whitening import Whitening
 from postlake.operators.joins import lookup
 from postlake.storage import folders
 from postlake.storage.workspace import output_folder
@@ -114,3 +116,26 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     extracted = extract_main_text(read_corpus(spark, data_dir, "pages"))
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's value on each of the four leading whitened components, with the figures of the fit."""
+    vectors = read_corpus(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    fitted = Whitening.fit(vectors)
+    values = fitted.transform(vectors).select("vec_id", "deviation", F.posexplode("whitened"))
+    return values.select(
+        "vec_id",
+        F.expr("pos + 1 AS component"),
+        F.lit(fitted.n).cast("bigint").alias("n"),
+        F.expr("try_cast(deviation AS bigint) AS deviation"),
+        F.col("col").alias("whitened"),
+        F.get(F.lit(fitted.explained).cast("array<double>"), "pos").alias("explained"),
+        F.lit(fitted.identity_error()).alias("identity_error"),
+    )
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many of its words lie in passages of the benchmark, and a digest of those items' ids."""
+    found = find_contamination(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
+    digest = "sha2(array_join(sort_array(CAST(items AS array<string>)), ','), 256) AS items_sha256"
+    return found.selectExpr("doc_id", "n_words", "n_hit", "bigint(size(items)) AS n_items", digest, "contaminated")

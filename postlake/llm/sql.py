@@ -57,3 +57,61 @@ SELECT page_id, host, path, parent || start AS rule, verdict
 FROM addressed LEFT JOIN rules ON ends_with('.' || host, '.' || parent) AND starts_with(path, start)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
+
+_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+WORD_OCCURRENCES = rf"SELECT doc_id, unnest(regexp_extract_all({_LOWERED}, '[a-z\xC0-\xFF]+')) AS word FROM documents"
+
+# Reads a table ``occurrences``. Near words have a gap in common: one with a letter blanked out or a blank put in.
+VARIANTS_OF_OCCURRENCES = """
+WITH RECURSIVE words AS MATERIALIZED (
+    SELECT word, count(*) AS n FROM occurrences WHERE length(word) >= 5 GROUP BY word HAVING n >= 3
+),
+places AS (SELECT *, unnest(range(length(word) + 1)) AS place FROM words),
+blanked AS (SELECT word, n, left(word, place) || '_' || substr(word, place + 2) AS gap FROM places),
+widened AS (SELECT word, n, left(word, place) || '_' || substr(word, place + 1) AS gap FROM places),
+gaps AS (FROM blanked UNION FROM widened),
+near AS (SELECT DISTINCT a.word, b.word AS other, b.n FROM gaps a JOIN gaps b USING (gap) WHERE a.word <> b.word),
+best AS (
+    SELECT word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS other, max(n) AS other_n
+    FROM near GROUP BY word
+),
+formed AS MATERIALIZED (
+    SELECT word, n, coalesce(n_near, 0) AS n_near,
+           if(other_n >= 2 * n, other, NULL) AS form, if(other_n >= 2 * n, other_n, NULL) AS form_n
+    FROM words LEFT JOIN best USING (word)
+),
+chains AS (
+    SELECT word, word AS root, form AS next FROM formed
+    UNION ALL
+    SELECT chains.word, formed.word, formed.form FROM chains JOIN formed ON formed.word = chains.next
+)
+SELECT word, form, root, n, n_near, form_n FROM formed JOIN chains USING (word) WHERE next IS NULL
+"""
+
+SPELLING_VARIANTS = f"WITH occurrences AS ({WORD_OCCURRENCES}) FROM ({VARIANTS_OF_OCCURRENCES})"
+
+_ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+BENCHMARK_DECONTAMINATION = f"""
+WITH docs AS MATERIALIZED (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
+items AS (SELECT item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 10) AS width FROM benchmark),
+item_windows AS MATERIALIZED (
+    SELECT item_id, width, array_to_string(words[place + 1 : place + width], ' ') AS passage
+    FROM (SELECT *, unnest(range(len(words) - width + 1)) AS place FROM items WHERE width > 0)
+),
+doc_windows AS (
+    SELECT doc_id, width, unnest(places) AS place,
+           unnest(list_transform(places, lambda i: array_to_string(words[i + 1 : i + width], ' '))) AS passage
+    FROM (SELECT *, range(len(words) - width + 1) AS places FROM docs, (SELECT DISTINCT width FROM item_windows))
+),
+hits AS (
+    SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS ids
+    FROM (SELECT doc_id, item_id, unnest(range(place, place + width)) AS word
+          FROM doc_windows JOIN item_windows USING (width, passage))
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
+       sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256, ids IS NOT NULL AS contaminated
+FROM docs LEFT JOIN hits USING (doc_id)
+"""
