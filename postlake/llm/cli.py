@@ -61,7 +61,8 @@ def _parser() -> argparse.ArgumentParser:
     add("extract-html", extract_main_text, "Add the main text of each page.", window=int, surge_chars=int)
     add("filter-quality", drop_low_quality, "Keep the documents that are probably good.", min_quality=float)
     add("dedup-exact", drop_exact_copies, "Keep one of each text.", max_filter_bytes=int)
-    add("dedup-near", drop_near_copies, "Keep one of each group of near copies.", width=int, threshold=float)
+    near = add("dedup-near", drop_near_copies, "Keep one of each group of near copies.", width=int, threshold=float)
+    near.add_argument("--max-filter-bytes", type=int)
     add("dedup-lines", drop_repeated_lines, "Keep a line in one document only.", min_chars=int, max_filter_bytes=int)
     clean = add("decontaminate", drop_contaminated, "Drop texts with benchmark passages.", window=int, max_share=float)
     clean.add_argument("--benchmark", required=True, help="Parquet with the item_id and text of each test item")

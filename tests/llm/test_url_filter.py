@@ -98,3 +98,9 @@ def test_each_tenant_of_a_public_suffix_is_a_domain_of_its_own(spark):
 
 def test_no_pages_give_no_verdicts(spark):
     assert judge_urls(pages(spark, []), outcomes(spark, {}).limit(0)).isEmpty()
+
+
+def test_of_equally_long_rules_a_block_wins_in_either_order(spark):
+    rules = [("allow", "a.test/x/"), ("block", "test/x/y/"), ("block", "a.demo/x/"), ("allow", "demo/x/y/")]
+    judged = judge_urls(pages(spark, ["http://a.test/x/y/", "http://a.demo/x/y/"]), outcomes(spark, {}), rules)
+    assert tuples(judged, "rule", "verdict") == [("a.demo/x/", "block"), ("test/x/y/", "block")]
