@@ -9,6 +9,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlake.llm.bloom import MAX_FILTER_BYTES
 from postlake.llm.exact_dedup import drop_exact_copies
 from postlake.llm.frames import read_corpus
 from postlake.llm.jaccard_join import drop_near_copies
@@ -19,6 +20,13 @@ from postlake.llm.secret_scan import redact_secrets
 from postlake.session import apply_defaults, build_session
 from postlake.storage.workspace import scratch_folder, scratch_scope
 
+# The most bytes of each broadcast Bloom filter. It decides how much is shuffled, never what is kept.
+FILTER_BYTES_SETTING = "spark.postlake.maxFilterBytes"
+
+
+def _filter_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(FILTER_BYTES_SETTING, None) or MAX_FILTER_BYTES)
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality rules, taken together, find good."""
@@ -29,13 +37,13 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of identical texts, keep the one with the largest id."""
     apply_defaults(spark)
-    return drop_exact_copies(docs)
+    return drop_exact_copies(docs, max_filter_bytes=_filter_bytes(spark))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by sharing four fifths of their five-word shingles, keep the one with the least id."""
     apply_defaults(spark)
-    return drop_near_copies(docs, width=5, threshold=0.8)
+    return drop_near_copies(docs, width=5, threshold=0.8, max_filter_bytes=_filter_bytes(spark))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
