@@ -45,6 +45,7 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     defaults = SQL_DEFAULTS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
     if spark.sparkContext.master.startswith("local"):
         defaults["spark.sql.shuffle.partitions"] = cores
+        defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = 1000
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

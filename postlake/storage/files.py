@@ -71,10 +71,9 @@ class FileStore:
         """Every file under the root, or at or ``inside`` some keys. Spark's listing omits empty and hidden ones."""
         found, pending = [], [f"{self.root}/{key}" for key in inside]
         while pending:
-            level = folders.children(self.spark, pending, "isDirectory", "getPath", "getLen", "getModificationTime")
-            pending = [path for is_folder, path, *_ in level if is_folder == "true"]
-            files = (values for is_folder, *values in level if is_folder == "false")
-            found += (Entry(path[len(self.root) + 1 :], int(size), int(time)) for path, size, time in files)
+            level, start = folders.children(self.spark, pending), len(self.root) + 1
+            pending = [child.path for child in level if child.is_folder]
+            found += (Entry(child.path[start:], child.size, child.modified) for child in level if not child.is_folder)
         return sorted(found)
 
     def scan(

@@ -1,8 +1,11 @@
 """Looking at folders through Spark's own file systems, so any path that Spark can read works."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
+from contextlib import closing, suppress
+from pathlib import Path
+from stat import S_ISDIR
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -11,6 +14,13 @@ _REQUESTS_AT_ONCE = 32
 _COLLECTIONS = "org.apache.commons.collections4"
 
 
+class Child(NamedTuple):
+    path: str
+    is_folder: bool
+    size: int
+    modified: int
+
+
 def java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)
 
@@ -40,8 +50,10 @@ def each(request: Callable, items: Sequence, remote: bool) -> list:
         return [*pool.map(request, items)]
 
 
-def children(spark: SparkSession, paths: Sequence[str], *getters: str) -> list[tuple[str, ...]]:
-    """What some getters of ``FileStatus`` say of each entry of some folders. A missing folder has none."""
+def children(spark: SparkSession, paths: Sequence[str]) -> list[Child]:
+    """What lies directly in some qualified folders. A file stands for itself, and a missing path for nothing."""
+    if paths[0].startswith("file:"):
+        return [child for path in paths for child in _mounted_children(Path(path.removeprefix("file:")))]
     file_system, _ = resolve(spark, paths[0])
     path_of, statuses = java_class(spark, "org.apache.hadoop.fs.Path"), java_class(spark, "java.util.Vector")()
     add_all = java_class(spark, f"{_COLLECTIONS}.CollectionUtils").addAll
@@ -51,12 +63,23 @@ def children(spark: SparkSession, paths: Sequence[str], *getters: str) -> list[t
         try:
             add_all(statuses, iterate(file_system.listStatus(path_of(path))))
         except Py4JJavaError as error:
-            was_missing = error.java_exception.getClass().getSimpleName() == "FileNotFoundException"
-            if not was_missing and file_system.exists(path_of(path)):
+            if error.java_exception.getClass().getSimpleName() != "FileNotFoundException":
                 raise
 
-    each(list_one, paths, file_system.getUri().getScheme() != "file")
-    return [*zip(*(_column(spark, statuses, getter) for getter in getters))] if statuses else []
+    each(list_one, paths, remote=True)
+    columns = (_column(spark, statuses, name) for name in ("getPath", "isDirectory", "getLen", "getModificationTime"))
+    return [Child(path, kind == "true", int(size), int(time)) for path, kind, size, time in zip(*columns) if path]
+
+
+def _mounted_children(path: Path) -> Iterator[Child]:
+    """Like Hadoop, this passes over checksum files. Another writer's draft may vanish at any moment."""
+    with suppress(FileNotFoundError):
+        for child in path.iterdir() if path.is_dir() else [path]:
+            if child.name.startswith(".") and child.suffix == ".crc":
+                continue
+            with suppress(FileNotFoundError, NotADirectoryError):
+                status = child.stat()
+                yield Child(f"file:{child}", S_ISDIR(status.st_mode), status.st_size, status.st_mtime_ns // 10**6)
 
 
 def _column(spark: SparkSession, statuses, getter: str) -> list[str]:
@@ -71,7 +94,7 @@ def _column(spark: SparkSession, statuses, getter: str) -> list[str]:
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is missing."""
-    return sorted(child.rpartition("/")[2] for (child,) in children(spark, [path], "getPath"))
+    return sorted(child.path.rpartition("/")[2] for child in children(spark, [qualified(spark, path)]))
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:

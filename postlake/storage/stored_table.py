@@ -18,6 +18,8 @@ from postlake.storage.versions import Versions
 from postlake.tables import empty_table, to_schema
 
 _STAMP = {"_written": "string", "_deleted": "boolean"}
+# Reading less than this takes no longer than finding out what could be skipped.
+_WORTH_SKIPPING_BYTES = 1 << 20
 
 
 class StoredTable:
@@ -65,7 +67,7 @@ class StoredTable:
         """
         live, _ = self._folders()
         column = next((name for name in self._find_by if name in batch.columns), None)
-        wanted = among_values(batch, column) if live and column else F.lit(True)
+        wanted = among_values(batch, column) if live and column and self._is_large(live) else F.lit(True)
         return self._rows(live, wanted if within is None else wanted & within)
 
     def matching(self, batch: DataFrame, within: Column | None = None) -> DataFrame:
@@ -82,13 +84,15 @@ class StoredTable:
 
         A ``batch_id`` that the table has already taken is not applied again, which makes a streaming replay harmless.
         """
-        tag = "changes" if batch_id is None else f"batch-{batch_id}"
-        if batch_id is not None and any(name.endswith(tag) for names in self._folders() for name in names):
+        if batch_id is not None and self.has_batch(batch_id):
             return self.matching(rows)
-        stored = self._append(rows, tag)
+        stored = self._append(rows, "changes" if batch_id is None else f"batch-{batch_id}")
         self._gather()
         return stored
 
+    def has_batch(self, batch_id: int) -> bool:
+        return any(name.endswith(f"-batch-{batch_id}") for names in self._folders() for name in names)
+
     def delete(self, keys: DataFrame) -> None:
         """Mark the rows that agree with one of ``keys`` as deleted. Earlier files hold them until ``erase``."""
         if self._merge:
@@ -130,6 +134,9 @@ class StoredTable:
                 superseded.update(older for older in names if older < name)
         return live, superseded
 
+    def _is_large(self, live: list[str]) -> bool:
+        return sum(file.size for file in FileStore(self.spark, self.path).entries(live)) > _WORTH_SKIPPING_BYTES
+
     def _rows(self, live: list[str], wanted: Column) -> DataFrame:
         if len(live) > 1 and live[-1].endswith("-snapshot") and not self._merge:
             # A large snapshot is filtered by the keys of its few changes, and not shuffled with them.

@@ -55,10 +55,12 @@ class JobProgress(Stream):
         )
         return differences.writeStream.outputMode("update").foreachBatch(self.take_batch)
 
-    @scratch_scope()
     def take_batch(self, differences: DataFrame, batch_id: int) -> None:
-        # The state moves on only as the batch is computed, so that must happen even if the table has it already.
-        self.progress.upsert(stage(_add_up(differences)), batch_id)
+        if self.progress.has_batch(batch_id):
+            # The state moves on only as the batch is computed.
+            differences.write.format("noop").mode("append").save()
+        else:
+            self.progress.upsert(_add_up(differences), batch_id)
 
     def result(self) -> DataFrame:
         counts = ["finished_tasks", "failed_tasks", "failed_tasks > 0 AS had_errors", *TOTAL_OF_COUNT.values()]

@@ -1,6 +1,7 @@
 """Following the posts that reach the lake."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from postlake.functions.times import HOUR, floor_to
 from postlake.lake.extraction_files import restore_objects
-from postlake.lake.layout import DEFAULT_PREFIX, has_layout
+from postlake.lake.layout import DEFAULT_PREFIX, day_period, has_layout
 from postlake.lake.lineage import with_keywords
 from postlake.lake.lines import parse_lines, quarantine_table
 from postlake.lake.raw import RawLake
@@ -125,11 +126,19 @@ class CurrentPosts(Stream):
     def notices(self, **options: str | int) -> DataFrame:
         return arriving_rows(self.spark, self.inbox, LISTED_FIELDS, **options)
 
-    def follow(self, every: str) -> tuple[StreamingQuery, StreamingQuery]:
-        """Keep announcing new files and taking them in, once ``every`` interval. Returns both running queries."""
+    def follow(self, every: str, recent_days: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+        """Keep announcing new files and taking them in, once ``every`` interval. Returns both running queries.
+
+        With ``recent_days``, the whole lake is listed only now, and from then on the folders of so many days.
+        """
+
+        def look(*_) -> None:
+            days = (datetime.now(UTC).date() - timedelta(age) for age in range(recent_days or 0))
+            self.announce([*map(day_period, days)] or None)
+
         self.announce()
         ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        watcher = ticks.writeStream.foreachBatch(lambda *_: self.announce()).trigger(processingTime=every)
+        watcher = ticks.writeStream.foreachBatch(look).trigger(processingTime=every)
         return watcher.start(checkpointLocation=f"{self.root}/watcher"), self.start(self.notices(), every)
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:

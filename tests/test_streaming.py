@@ -4,7 +4,7 @@ import json
 import os
 import time
 from collections import defaultdict
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from itertools import pairwise
 from pathlib import Path
 
@@ -228,11 +228,12 @@ def test_a_late_file_counts_once_and_overwrites_nothing(spark, folder, monkeypat
     assert tuples(stream.quarantine.read(), "pos", "line") == [(2, "cut line")] * 2
 
 
-def test_a_followed_lake_brings_in_files_that_land_later(spark, tmp_path):
+@pytest.mark.parametrize("recent_days", [None, 2])
+def test_a_followed_lake_brings_in_files_that_land_later(spark, tmp_path, recent_days):
     stream = CurrentPosts(spark, str(tmp_path))
-    queries = stream.follow("200 milliseconds")
+    queries = stream.follow("200 milliseconds", recent_days)
     try:
-        RawLake(spark, stream.lake).append(table(spark, "fetched_posts", [{}]))
+        RawLake(spark, stream.lake).append(table(spark, "fetched_posts", [{"collected_at": datetime.now(UTC)}]))
         deadline = time.monotonic() + 120
         while stream.result().isEmpty() and time.monotonic() < deadline and all(query.isActive for query in queries):
             time.sleep(0.3)
