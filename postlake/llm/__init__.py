@@ -1,7 +1,7 @@
 """Preparing text corpora for language-model training.
 
 Operators take a DataFrame with an integer ``doc_id`` and a string ``text`` (or, for web pages, ``url``
-and ``html``). Unless an operator says otherwise:
+and ``html``, and for vectors, ``embedding``). Unless an operator says otherwise:
 
 - a null text counts as empty, and texts are processed whole, however long;
 - an empty table gives an empty result with the usual columns;

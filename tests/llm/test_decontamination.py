@@ -41,7 +41,8 @@ def brute_force(docs, items, window):
 
 
 def assert_equals_brute_force(spark, docs, items, window=10, **options):
-    inputs = (with_clashing_columns(rows, "found", "seeds") for rows in (documents(spark, docs), benchmark(spark, items)))
+    tables = documents(spark, docs), benchmark(spark, items)
+    inputs = (with_clashing_columns(rows, "found", "seeds") for rows in tables)
     rows = find_contamination(*inputs, window, **options).drop("text_hash").collect()
     found = [(*row[:3], tuple(map(tuple, row.spans)), frozenset(row.items), row.contaminated) for row in rows]
     assert_same_rows(found, brute_force(docs, items, window))
