@@ -75,6 +75,10 @@ class StoredTable:
         shared = [name for name in self.key if name in batch.columns]
         return lookup(self.around(batch, within), batch.select(*shared), shared, "left_semi")
 
+    def written_values(self, column: str) -> DataFrame:
+        """A column's distinct values, perhaps with those of deleted rows. This spares the table its folding."""
+        return self._scan(self._folders()[0]).select(column).distinct()
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         return self._append(rows, "snapshot")
@@ -147,14 +151,17 @@ class StoredTable:
             rows = self._fold(live, wanted)
         return rows.where("_deleted IS NOT TRUE").select(*self.fields)
 
+    def _scan(self, names: list[str]) -> DataFrame:
+        fields, paths = self.fields | _STAMP, [f"{self.path}/{name}" for name in names]
+        return self.spark.read.schema(ddl(fields)).parquet(*paths) if paths else empty_table(self.spark, fields)
+
     def _fold(self, names: list[str], wanted: Column) -> DataFrame:
-        fields = self.fields | _STAMP
-        if not names:
-            return empty_table(self.spark, fields)
-        rows = self.spark.read.schema(ddl(fields)).parquet(*(f"{self.path}/{name}" for name in names)).where(wanted)
-        if len(names) == 1:
+        rows = self._scan(names).where(wanted)
+        if len(names) < 2:
             return rows
-        return to_schema(self._merge(rows), fields) if self._merge else last_per_key(rows, self.key, ["_written"])
+        if self._merge:
+            return to_schema(self._merge(rows), self.fields | _STAMP)
+        return last_per_key(rows, self.key, ["_written"])
 
     def _append(self, rows: DataFrame, tag: str) -> DataFrame:
         path = self._versions.next_path(tag)

@@ -20,7 +20,8 @@ def test_a_folder_filled_by_hand(spark, any_store, folder, caplog):
     timed = {"collected_at": "2026-01-04T21:00:00.000001-03:00"}
     entries = [("page", timed), ("page", timed | {"scroll_round": 3, "error_message": ""})]
     entries += [("_a b", timed | {"source": "reddit"}), ("failed", timed | {"error_message": "no\nanswer"})]
-    payloads = {"page.0.html": x_page(1, 2), "pa/ge.1.html": "", "page.2.html": b"\xff", "_a%20b.0.json": "﻿{\r\n"}
+    payloads = {"page.0.html": x_page(1, 2), "pa/ge.1.html": "", "page.2.html": b"\xff"}
+    payloads["_a%20b.0.json"] = "\ufeff{\r\n"
     misfits = {"page.00.html": "", "page.0.json": "", "other.0.html": "", "page.html": "", f"page.{2**31}.html": ""}
     create_files(f"{folder}/payloads", payloads | misfits)
     damaged = "cut {\n" + listing(("bad time", {"collected_at": "ontem"}), ("no job", {"job_id": None}))
@@ -29,11 +30,11 @@ def test_a_folder_filled_by_hand(spark, any_store, folder, caplog):
         os.utime(f"{folder}/payloads/{name}", (0, at(hours=1).timestamp()))
 
     assert tuples(jobs.capture_files_load(spark, folder, any_store).drop("job_id", "keyword")) == [
-        ("_a b", 0, "reddit", at(microseconds=1), "﻿{\r\n", None, "json", 6, None),
+        ("_a b", 0, "reddit", at(microseconds=1), "\ufeff{\r\n", None, "json", 6, None),
         ("failed", 0, "x", at(microseconds=1), None, "no\nanswer", None, None, None),
         ("page", 0, "x", at(microseconds=1), x_page(1, 2), None, "html", len(x_page(1, 2).encode()), 2),
         ("page", 1, "x", at(hours=1), "", None, "html", 0, 0),
-        ("page", 2, "x", at(hours=1), "�", None, "html", 1, 0),
+        ("page", 2, "x", at(hours=1), "\ufffd", None, "html", 1, 0),
         ("page", 3, "x", at(microseconds=1), None, "", None, None, None),
     ]
     assert dict(tuples(CaptureFolder(spark, any_store).problems())) == {

@@ -105,7 +105,8 @@ def test_a_purge_that_stops_midway_loses_nothing_and_the_next_one_finishes(spark
 def test_a_job_leaves_every_table_and_lake_file_of_an_output_folder(spark, tmp_path):
     answer, output = reddit_answer({"id": "a"}, {"id": "b"}), f"{tmp_path}/output"
     (tmp_path / "keywords.txt").write_text("um\ndois")
-    collect = ["collect", "--keywords", f"{tmp_path}/keywords.txt", "--fetch", "--sources", "reddit", "--output", output]
+    collect = ["collect", "--keywords", f"{tmp_path}/keywords.txt", "--fetch", "--sources", "reddit"]
+    collect += ["--output", output]
     for job_id, layout in {"gone": "bulk", "gone too": "named", "kept": "bulk"}.items():
         assert main([*collect, "--job-id", job_id, "--layout", layout], lambda url, timeout: answer) == 0
     lake = RawLake(spark, output)

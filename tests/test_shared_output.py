@@ -107,7 +107,8 @@ def test_known_posts_are_counted_as_duplicates_even_by_a_resumed_run(spark, fold
     responses = captures(spark, "b", cards=(2, 3, 4), collected_at=at(days=1))
     later.store(later.start(later.captured_tasks(responses))[0], responses)
     later.ingest(responses)
-    assert tuples(later.tasks(), "source", *TOTAL_OF_COUNT) == [("bluesky", 0, 0, 0), ("reddit", 2, 0, 2), ("x", 3, 2, 1)]
+    counts = tuples(later.tasks(), "source", *TOTAL_OF_COUNT)
+    assert counts == [("bluesky", 0, 0, 0), ("reddit", 2, 0, 2), ("x", 3, 2, 1)]
     assert tuples(later.jobs(), *TOTAL_OF_COUNT.values()) == [(5, 2, 3)]
     assert [key for (key,) in tuples(later.lake.post_keys(later.lake.files()), "post_id")] == [*"1234aa"]
 
