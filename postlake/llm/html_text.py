@@ -9,7 +9,7 @@ Tags and labels act on the lengths. Furniture that says what it is weighs nothin
 enough not to dive. A merely doubtful label yields to a surge where the article has no other.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple
@@ -109,34 +109,50 @@ def _stretches(column: Sequence[Line | None], weights: Sequence[int], window: in
 
 def _article(stretches: list[Stretch], surge: int, surge_chars: int) -> list[Stretch]:
     """The strongest stretch, those that continue it and those of its title, in page order."""
-    follows_title = [False, *(_is_title_of(before, after, surge_chars) for before, after in pairwise(stretches)), False]
+    bodies = _titled_bodies(stretches, surge_chars)
+    titles = {body: title for title, body in bodies.items()}
 
     def strength(index: int) -> tuple[bool, bool, float]:
         stretch = stretches[index]
-        headed, is_doubted = stretch.has_headline or follows_title[index], stretch.doubt is not None
-        if follows_title[index + 1]:
+        headed, is_doubted = stretch.has_headline or index in titles, stretch.doubt is not None
+        if index in bodies:
             return False, False, 0
         weight = stretch.weight * _HINT_WEIGHT ** (headed + stretch.in_main) * _DOUBT_WEIGHT**is_doubted
         return headed and stretch.in_main, headed or stretch.in_main or stretch.peak >= surge, weight
 
     lead = stretches[max(range(len(stretches)), key=strength)]
     chosen = {index for index, other in enumerate(stretches) if other is lead or _continues(lead, other, surge)}
-    if follows_title[min(chosen)]:
-        title = stretches[min(chosen) - 1]
+    if min(chosen) in titles:
+        title = stretches[titles[min(chosen)]]
         chosen |= {index for index, other in enumerate(stretches) if other is title or _shares_box(title, other)}
     return [stretches[index] for index in sorted(chosen)]
 
 
-def _is_title_of(title: Stretch, body: Stretch, surge_chars: int) -> bool:
-    """A box with the headline belongs to the text after it; with a lead paragraph, only within a common box."""
-    has_own_title = body.has_headline or (body.box.tag == "article" and body.lines[0].block.tag in HEADINGS)
-    if not title.has_headline or has_own_title or title.box.tag == "article":
-        return False
-    paragraphs = _running_text(title, surge_chars)
-    is_slight = sum(paragraphs) - max(paragraphs, default=0) <= body.weight * _DOUBT_WEIGHT
-    if title.box.box.encloses(body.lines[0]):
-        return is_slight and (body.weight > title.weight or not _has_body(title, surge_chars))
-    return not _has_body(title, surge_chars) and (len(title.lines) == 1 or body.peak >= surge_chars)
+def _titled_bodies(stretches: list[Stretch], surge_chars: int) -> dict[int, int]:
+    """For a headline in a box of its own, the heaviest stretch that it may head, up to the next running text."""
+    bodies, headlines = {}, [index for index, stretch in enumerate(stretches) if stretch.has_headline]
+    for title, end in pairwise([*headlines, len(stretches)]):
+        last = next((index for index in range(title + 1, end) if _running_text(stretches[index], surge_chars)), end - 1)
+        may_head = _title_test(stretches[title], surge_chars)
+        if headed := [index for index in range(title + 1, last + 1) if may_head(stretches[index])]:
+            bodies[title] = max(headed, key=lambda index: stretches[index].weight)
+    return bodies
+
+
+def _title_test(title: Stretch, surge_chars: int) -> Callable[[Stretch], bool]:
+    """A box with the headline belongs to the text after it; with a lead paragraph, only to a heavier one."""
+    paragraphs, has_lead = _running_text(title, surge_chars), _has_body(title, surge_chars)
+    beyond_lead = sum(paragraphs) - max(paragraphs, default=0)
+
+    def may_head(body: Stretch) -> bool:
+        if title.box.tag == "article" or (body.box.tag == "article" and body.lines[0].block.tag in HEADINGS):
+            return False
+        in_common_box = title.box.box.encloses(body.lines[0])
+        if not has_lead:
+            return in_common_box or len(title.lines) == 1 or body.peak >= surge_chars
+        return beyond_lead <= body.weight * _DOUBT_WEIGHT and body.weight > title.weight * (1 if in_common_box else 2)
+
+    return may_head
 
 
 def _has_body(stretch: Stretch, surge_chars: int) -> bool:

@@ -3,6 +3,7 @@
 import html
 import random
 import re
+import time
 
 import pytest
 
@@ -78,6 +79,20 @@ def test_a_headline_with_any_number_of_bylines_stays_with_its_body(wrapper, coun
     assert main_text(page) == "\n".join([BLOCKS[0], *bylines, *BLOCKS[1:]])
 
 
+@pytest.mark.parametrize("wrapper", ["<main>", "<div>", ""])
+@pytest.mark.parametrize("gap", ["<p>", "</div><div class=by><p>"], ids=["one box", "a box each"])
+def test_a_subtitle_and_a_byline_never_take_the_place_of_the_body(wrapper, gap):
+    between = ["A subtitle that is a whole sentence.", "By Ana Exemplo", "5 January 2026"]
+    page = f"{wrapper}<div class=a>{gap.join([HEADLINE, *between])}</div><div class=b>{BODY}</div>{MENU}"
+    assert main_text(page) == "\n".join([BLOCKS[0], *between, *BLOCKS[1:]])
+
+
+def test_a_long_title_before_very_many_boxes_takes_linear_time():
+    started = time.process_time()
+    main_text(f"<div class=a>{HEADLINE}{'<p>A line of some length' * 4000}</div>{'<div class=b>Short.</div>' * 4000}")
+    assert time.process_time() - started < 5
+
+
 def plain_line_blocks(lines, window, surge):
     """All lines from the dive before the first surge to the dive after the last."""
     lengths = [0] * window + [*map(len, lines)] + [0] * window
