@@ -80,7 +80,7 @@ class StoredTable:
         return self._scan(self._folders()[0]).select(column).distinct()
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
+        """Make ``rows`` the whole table, as a plain Parquet folder, and return them as stored."""
         return self._append(rows, "snapshot")
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
@@ -111,7 +111,7 @@ class StoredTable:
         """
         store, rewrites = FileStore(self.spark, self.path), 0
         for marks in (False, True):
-            unwanted, options = keys.withColumn("_deleted", F.lit(marks)), searchable_by(self._find_by)
+            unwanted, options = keys.withColumn("_deleted", _mark(marks)), searchable_by(self._find_by)
             rewrites += drop_rows(store, store.data_files(), self.fields | _STAMP, unwanted, self._order, **options)
         return rewrites
 
@@ -165,8 +165,8 @@ class StoredTable:
 
     def _append(self, rows: DataFrame, tag: str) -> DataFrame:
         path = self._versions.next_path(tag)
-        stamp = {"_written": F.lit(path.rpartition("/")[2]), "_deleted": F.lit(tag == "deletions")}
-        stamped = to_schema(rows, self.fields).withColumns(stamp)
+        stamp = {"_written": F.lit(path.rpartition("/")[2]), "_deleted": _mark(tag == "deletions")}
+        stamped = to_schema(rows, self.fields).withColumns({} if tag == "snapshot" else stamp)
         self._save(stamped.sortWithinPartitions(*self._order) if self._order else stamped, path)
         return self.spark.read.schema(ddl(self.fields)).parquet(path)
 
@@ -186,6 +186,11 @@ class StoredTable:
         self._versions.publish(path)
 
 
+def _mark(deleted: bool) -> Column:
+    """Null for an ordinary row, as it is in a snapshot, which has no stamps."""
+    return F.lit(deleted or None).cast("boolean")
+
+
 def _level(name: str) -> int:
     """How many times the rows of a folder have been gathered."""
     gathered = re.search(r"-gathered-(\d+)\Z", name)
