@@ -22,6 +22,7 @@ from postlake.llm.winnowing import Fingerprints, Words
 from postlake.operators.joins import lookup
 from postlake.storage.workspace import stage
 
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _DOCUMENT = ["doc_id", "text_hash"]
 _SEED = ["fingerprint", "start", "width", "stretch"]
 _WINNOWED = "n_words bigint, seeds array<struct<fingerprint bigint, start bigint, width bigint, stretch string>>"
@@ -83,6 +84,41 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, max_share: float =
     return lookup(rows, stage(leaked.select(*_DOCUMENT).distinct()), _DOCUMENT, "left_anti").select("row.*")
 
 
+def mask_contamination(docs: DataFrame, benchmark: DataFrame, mask: str = "[removed]", **options) -> DataFrame:
+    """Keep every row, with ``mask`` in the place of each span that ``find_contamination`` finds in its ``text``.
+
+    A long document that quotes one test item need not be lost that way. A span runs from its first word to its
+    last, and all around it stays as it was; so do clean and null texts and all other columns. A mask without a word
+    lets the words on its two sides meet, and those may happen to form a window.
+    """
+    leaked = find_contamination(docs, benchmark, **options).where("contaminated")
+    rows = docs.select("doc_id", _text_hash(), packed_row())
+    marked = lookup(rows, stage(leaked.select(*_DOCUMENT, "spans", "n_words").distinct()), _DOCUMENT, "left")
+    text = F.when(F.isnull("spans"), F.col("row.text")).otherwise(F.array_join(_between_spans("row.text"), mask))
+    return marked.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+
+def _between_spans(column: str) -> Column:
+    """The parts of a text before, between and after its ``spans``."""
+    text = whole_text(column)
+    gaps_and_words = F.flatten(F.zip_with(F.split(text, _WORD), F.regexp_extract_all(text, F.lit(_WORD), 0), _pair))
+    bounds = F.zip_with(F.expr("array_prepend(spans.end, 0L)"), F.expr("array_append(spans.start, n_words)"), _pair)
+
+    def parts(pieces: Column) -> Column:
+        def part(words: Column) -> Column:
+            first, count = words[0].cast("int"), (words[1] - words[0]).cast("int")
+            return F.array_join(F.slice(pieces, 2 * first + 1, 2 * count + 1), "")
+
+        return F.transform(bounds, part)
+
+    # As a lambda's argument the text is split once, not once for each span.
+    return F.transform(F.array(gaps_and_words), parts)[0]
+
+
+def _pair(one: Column, other: Column) -> Column:
+    return F.array(one, other)
+
+
 def _text_hash() -> Column:
     """Tells apart the rows that share an id."""
     return F.xxhash64("text").alias("text_hash")

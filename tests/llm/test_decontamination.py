@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from postlake.llm import jobs, sql
-from postlake.llm.decontamination import drop_contaminated, find_contamination
+from postlake.llm.decontamination import drop_contaminated, find_contamination, mask_contamination
 from postlake.llm.winnowing import Words
 from postlake.tables import small_table
 from tests.helpers import assert_matches_sql, assert_same_rows, tuples
@@ -84,6 +84,26 @@ def test_only_rows_with_too_many_hits_are_dropped(spark):
     assert tuples(kept, "doc_id") == [(None,), (1,), (2,)] and keeps_clashing_columns(kept)
 
 
+def test_masking_replaces_exactly_the_passages_and_keeps_every_row(spark):
+    item, other = prose(8, 24), prose(9, 12)
+    items = [(0, item), (1, other), (2, "日本語のテキスト 🔥👩‍👩‍👧")]
+    texts = [item, item.upper()[:-1], f"é🔥 ({item}) {prose(10)}\r\n{other} end", f"{other} own " * 5000, *ODD_TEXTS]
+    docs = [*enumerate(texts), (0, item), (0, "clean"), (None, other)]
+
+    def masked(text, spans):
+        words = [*re.finditer(r"[0-9A-Za-z\x80-\U0010FFFF]+", text)]
+        cuts = [0, *(at for start, end in spans for at in (words[start].start(), words[end - 1].end())), len(text)]
+        return "[removed]".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
+
+    found = brute_force(docs, items, 10)
+    expected = [(doc_id, text and masked(text, row[3])) for (doc_id, text), row in zip(docs, found)]
+    rows = with_clashing_columns(documents(spark, docs), "spans", "n_words")
+    result = mask_contamination(rows, benchmark(spark, items))
+    assert_same_rows(tuples(result, "doc_id", "text"), expected)
+    assert (1, "[removed]") in expected and keeps_clashing_columns(result, "spans", "n_words")
+    assert not any(row[-1] for row in brute_force(expected, items, 10))
+
+
 def test_the_sample_documents_match_the_statement(spark, data_dir):
     found = jobs.benchmark_decontamination(spark, data_dir)
     assert_matches_sql(found, data_dir, sql.BENCHMARK_DECONTAMINATION)
