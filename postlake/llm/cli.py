@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from postlake.llm import bpe
-from postlake.llm.decontamination import drop_contaminated
+from postlake.llm.decontamination import drop_contaminated, mask_contamination
 from postlake.llm.exact_dedup import drop_exact_copies
 from postlake.llm.html_text import extract_main_text
 from postlake.llm.jaccard_join import drop_near_copies
@@ -65,9 +65,12 @@ def _parser() -> argparse.ArgumentParser:
     near.add_argument("--max-filter-bytes", type=int)
     add("dedup-lines", drop_repeated_lines, "Keep a line in one document only.", min_chars=int, max_filter_bytes=int)
     clean = add("decontaminate", drop_contaminated, "Drop texts with benchmark passages.", window=int, max_share=float)
-    clean.add_argument("--benchmark", required=True, help="Parquet with the item_id and text of each test item")
+    masked = add("mask-benchmark", mask_contamination, "Mask benchmark passages.", window=int, mask=str)
+    for command in (clean, masked):
+        command.add_argument("--benchmark", required=True, help="Parquet with the item_id and text of each test item")
     add("spelling", spelling_variants, "List each word's usual form.", min_length=int, min_count=int, ratio=float)
-    add("whiten", whiten, "Add each embedding's whitened components.", column=str, components=int, scale=int)
+    white = add("whiten", whiten, "Add each embedding's whitened components.", column=str, components=int, scale=int)
+    white.add_argument("--model", help="a new folder to store the fit in, or one whose fit is to be applied")
     add("mask-secrets", redact_secrets, "Mask credentials.", mask=str, min_score=float)
     add("encode", bpe.encode, "Add the token ids of each text.", tokenizer_path=str)
     add("decode", bpe.decode, "Add the text of each row's token ids.", tokenizer_path=str)

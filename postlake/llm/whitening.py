@@ -21,15 +21,38 @@ from pyspark.sql import functions as F
 
 from postlake.llm import exact_eigen
 from postlake.llm.arrays import Ragged
+from postlake.schemas import ddl
+from postlake.storage import folders
+from postlake.tables import small_table
 
 # Products of two such limbs, summed over this many rows, are still exact as doubles.
 _LIMB_BITS = 16
 _EXACT_ROWS = 1 << 20
-
-
-def whiten(rows: DataFrame, column: str = "embedding", components: int = 4, scale: int = 256) -> DataFrame:
-    """Fit a ``Whitening`` to the rows and apply it to them."""
-    return Whitening.fit(rows, column, components, scale).transform(rows, column)
+# Sums and scatter are stored as decimal text, because they may outgrow every numeric type.
+_STORED_FIELDS = {
+    "scale": "bigint",
+    "n": "bigint",
+    "sums": "array<string>",
+    "scatter": "array<string>",
+    "variances": "array<double>",
+    "axes": "array<double>",
+}
+
+
+def whiten(
+    rows: DataFrame, column: str = "embedding", components: int = 4, scale: int = 256, model: str | None = None
+) -> DataFrame:
+    """Fit a ``Whitening`` to the rows and apply it to them.
+
+    The first call with a ``model`` folder stores the fit there. Later ones apply that fit, with its own components
+    and scale, so that new batches and search queries land in the same space as the corpus.
+    """
+    if model and folders.exists(rows.sparkSession, model):
+        return Whitening.load(rows.sparkSession, model).transform(rows, column)
+    fitted = Whitening.fit(rows, column, components, scale)
+    if model:
+        fitted.save(rows.sparkSession, model)
+    return fitted.transform(rows, column)
 
 
 @dataclass(frozen=True)
@@ -63,6 +86,22 @@ class Whitening:
         roots, axes = _principal_axes(rows.sparkSession, scatter, components)
         return cls(scale, n, sums, scatter, roots / max(n, 1) ** 2, axes)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """The fit that ``save`` has stored, to the last digit."""
+        stored = spark.read.schema(ddl(_STORED_FIELDS)).parquet(path).dropna().first()
+        if stored is None:
+            raise FileNotFoundError(f"{path} holds no complete whitening.")
+        sums, scatter = (np.array([*map(int, digits)], object) for digits in (stored.sums, stored.scatter))
+        scatter, axes = (np.reshape(matrix, (-1, len(sums))) for matrix in (scatter, stored.axes))
+        return cls(stored.scale, stored.n, sums, scatter, np.array(stored.variances), axes)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the fit as one Parquet row in a new folder."""
+        exact = ([*map(str, numbers.flat)] for numbers in (self.sums, self.scatter))
+        row = (self.scale, self.n, *exact, self.variances.tolist(), self.axes.ravel().tolist())
+        small_table(spark, [row], _STORED_FIELDS).write.parquet(path)
+
     @property
     def explained(self) -> list[float]:
         """Each component's share of the total variance."""

@@ -92,6 +92,19 @@ def test_there_are_only_as_many_components_as_the_vectors_span(spark, vectors, c
     assert [[round(abs(value), 12) for value in values] for (values,) in result] == [[1] * components] * len(vectors)
 
 
+@pytest.mark.parametrize("count", [0, 20])
+def test_a_stored_fit_puts_a_later_batch_into_the_same_space(spark, remote, count):
+    rows = embeddings(spark, (np.random.default_rng(4).normal(size=(count, 3)) * [1, 2.0**52, 9]).tolist())
+    first = tuples(whiten(rows, components=2, model=f"{remote}/fit"))
+    assert tuples(whiten(rows.where("vec_id < 2"), model=f"{remote}/fit")) == first[:2]
+    assert Whitening.load(spark, f"{remote}/fit").identity_error() < 1e-12
+
+
+def test_a_folder_without_a_fit_is_refused(spark, folder):
+    with pytest.raises(FileNotFoundError):
+        whiten(embeddings(spark, [[1.0]]), model=folder)
+
+
 def test_huge_entries_are_summed_exactly_however_the_rows_lie(spark):
     x = np.random.default_rng(3).integers(-999, 999, (60, 3)).astype(object) * [1, 2**50, 1] + [2**52, 0, -(2**40)]
     rows = embeddings(spark, [[float(Fraction(entry, 256)) for entry in row] for row in x])
