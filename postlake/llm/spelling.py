@@ -50,17 +50,19 @@ def count_words(occurrences: DataFrame, min_length: int = 5, min_count: int = 3)
 
 
 def group_variants(vocabulary: DataFrame, ratio: float = 2, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
-    """For each row of distinct ``word``s and their positive counts ``n``: its ``form`` and ``root``.
+    """For each ``word`` with a positive count ``n``: its ``form`` and ``root``.
 
     Two words are near if one code point inserted, deleted or replaced makes one of the other; ``n_near`` counts
     them. A word's ``form`` is its most frequent near word, the least in code-point order among equals, if its count
     ``form_n`` is at least ``ratio`` times the word's own; otherwise both are null. The ``root`` is the last of the
     forms that follow from the word, or the word itself. Null words and further columns are left out, and an empty
-    vocabulary gives an empty result.
+    vocabulary gives an empty result. The counts of a repeated word add up, so the vocabularies of several corpora,
+    or of an earlier crawl and a new one, can be grouped together without reading their texts again.
     """
     if ratio <= 1:
         raise ValueError("A form must be more frequent than its variant, or forms could lead in a circle.")
-    words = stage(vocabulary.select("word", F.col("n").cast("bigint")).where("word IS NOT NULL AND n > 0"))
+    counts = vocabulary.select("word", F.col("n").cast("bigint")).where("word IS NOT NULL AND n > 0")
+    words = stage(counts.groupBy("word").agg(F.sum("n").alias("n")))
     both_ways = "inline(array(struct(word, -other_n AS rank, other), struct(other AS word, -n AS rank, word AS other)))"
     neighbours = near_pairs(words, max_filter_bytes).selectExpr(both_ways).groupBy("word")
     best = neighbours.agg(F.count("*").alias("n_near"), F.min(F.struct("rank", "other")).alias("best"))

@@ -47,6 +47,11 @@ def test_a_long_chain_of_forms_is_followed_to_its_end(spark):
     assert tuples(group_variants(vocabulary(spark, counts | {None: 5}))) == brute_force(counts)
 
 
+def test_the_vocabularies_of_two_corpora_are_grouped_by_their_summed_counts(spark):
+    both = vocabulary(spark, {"color": 6, "colour": 3}).union(vocabulary(spark, {"colour": 9, "colours": 1}))
+    assert tuples(group_variants(both)) == brute_force({"color": 6, "colour": 12, "colours": 1})
+
+
 def test_hardly_any_edit_that_is_no_word_is_shuffled(spark, monkeypatch):
     generator, parts, positives = random.Random(1), [], spelling._positives
     long_words = ["".join(invented_words(generator, 9000))[:50_000] for _ in range(2)]
