@@ -6,11 +6,12 @@ never share a working folder, and a reader never sees a file that is half writte
 """
 
 import hashlib
-import os
 import posixpath
+import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import reduce
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -149,11 +150,8 @@ class FileStore:
     def place(self, key: str, drafted: str) -> None:
         """Move a drafted file to its key, where it takes the place of an earlier one."""
         self.admit(key)
-        folder, name = posixpath.split(f"{self.mount}/{key}")
-        # Only Hadoop keeps a file and its checksums together.
-        if self.mount is not None and not os.path.exists(f"{folder}/.{name}.crc"):
-            os.makedirs(folder, exist_ok=True)
-            return os.replace(drafted.removeprefix("file:"), f"{folder}/{name}")
+        if self.mount is not None:
+            return self._place_mounted(Path(drafted.removeprefix("file:")), Path(f"{self.mount}/{key}"))
         file_system, target = folders.resolve(self.spark, f"{self.root}/{key}")
         source = folders.resolve(self.spark, drafted)[1]
         if file_system.exists(target):
@@ -161,6 +159,19 @@ class FileStore:
         if not (file_system.mkdirs(target.getParent()) and file_system.rename(source, target)):
             raise OSError(f"The file {key} could not be stored.")
 
+    def _place_mounted(self, drafted: Path, target: Path) -> None:
+        """Where Hadoop keeps checksums for the earlier file, it is made to work out those of the new one."""
+        target.parent.mkdir(parents=True, exist_ok=True)
+        if _checksums(target).exists():
+            file_system, source = folders.resolve(self.spark, f"file:{drafted}")
+            drafted = drafted.with_name(uuid.uuid4().hex)
+            file_system.copyFromLocalFile(False, source, folders.resolve(self.spark, f"file:{drafted}")[1])
+            # Readers ignore empty checksums, so the file stays readable between the two moves.
+            _checksums(target).write_bytes(b"")
+        drafted.replace(target)
+        with suppress(FileNotFoundError):
+            _checksums(drafted).replace(_checksums(target))
+
     def _overwrite(self, file_system, source, target) -> None:
         choice = folders.java_class(self.spark, "org.apache.hadoop.fs.Options$Rename")
         overwriting = self.spark.sparkContext._gateway.new_array(choice, 1)
@@ -178,5 +189,9 @@ class StrandedDraft(OSError):
     """A store without atomic renames has given up a file but not taken its successor, whose draft is kept."""
 
 
+def _checksums(file: Path) -> Path:
+    return file.with_name(f".{file.name}.crc")
+
+
 def _is_hidden(key: str) -> bool:
     return posixpath.basename(key).startswith(("_", ".")) or key.endswith("._COPYING_")

@@ -73,12 +73,14 @@ def rewrite(
 ) -> None:
     """Make each of the files hold just those ``rows`` that have it as ``file_key``. They may be read from it.
 
-    No file is replaced before all are drafted, and none that another writer has changed since it was listed.
+    A text file takes the column ``line``, and any other file all columns. No file is replaced before all are
+    drafted, and none that another writer has changed since it was listed.
     """
     if not files:
         return
+    values = ["line"] if file_format == "text" else rows.drop("file_key").columns
     with store.draft() as draft:
-        drafted = _draft_files(draft, rows, order, rows.drop("file_key").columns, file_format, **options)
+        drafted = _draft_files(draft, rows, order, values, file_format, **options)
         keys = [file.object_key for file in files]
         paths = store.each(drafted, keys)
         if changed := set(files) - set(store.entries(keys)):
@@ -135,14 +137,14 @@ def _draft_files(
     **options,
 ) -> Callable[[str], str]:
     """Let Spark write each key's rows to a folder of their own. Returns a function from any key to its file."""
-    place = {"file": F.sha2("file_key", 256), "part": F.lit(0) if part is None else part}
+    place = {"key_digest": F.sha2("file_key", 256), "key_part": F.lit(0) if part is None else part}
     arranged = rows.withColumns(place).repartition(*place).sortWithinPartitions(*place, *order)
-    by = ["file"] if part is None else list(place)
+    by = ["key_digest"] if part is None else list(place)
     writer = arranged.select(*by, *values).write.partitionBy(*by).format(file_format)
     parts = defaultdict(dict)
     for file in draft.save(writer.options(maxRecordsPerFile=0, **options)):
         named = dict(folder.split("=") for folder in file.object_key.split("/")[:-1])
-        parts[named["file"]][int(named.get("part", 0))] = draft.path(file)
+        parts[named["key_digest"]][int(named.get("key_part", 0))] = draft.path(file)
 
     def drafted(key: str) -> str:
         paths = [path for _, path in sorted(parts[hashlib.sha256(key.encode()).hexdigest()].items())]

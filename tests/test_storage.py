@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from postlake.storage import folders, workspace
 from postlake.storage.files import FileStore
-from postlake.storage.named_files import rewrite, write_lines
+from postlake.storage.named_files import drop_rows, rewrite, write_lines
 from postlake.storage.skipping import MAX_KEYS, MAX_RANGES, near_times
 from postlake.storage.stored_table import StoredTable
 from postlake.tables import small_table
@@ -205,3 +205,10 @@ def test_an_object_key_cannot_leave_its_folder(spark, any_store, folder):
     with pytest.raises((PySparkException, ValueError), match="leads out of its folder"):
         write_lines(FileStore(spark, f"{any_store}/root"), rows, [], F.col("text"))
     assert not files_under(folder)
+
+
+def test_a_rewritten_file_that_has_checksums_stays_readable_for_plain_spark(spark, any_store):
+    spark.range(0, 3, 1, 1).write.parquet(f"{any_store}/rows")
+    store = FileStore(spark, f"{any_store}/rows")
+    assert drop_rows(store, store.data_files(), {"id": "bigint"}, spark.range(1)) == 1
+    assert tuples(spark.read.parquet(f"{any_store}/rows")) == [(1,), (2,)]
