@@ -15,6 +15,7 @@ from postlake.lake.publish import publish_tables
 from postlake.plans.collection import run_collection
 from postlake.plans.keywords import read_keyword_files
 from postlake.plans.settings import DEFAULT_SETTINGS, MAX_LIMIT, accepted_runs, read_settings_file, requested_run
+from postlake.plans.settlement import settle_jobs
 from postlake.plans.tasks import plan_tasks, with_requests
 from postlake.schemas import FAILED, SOURCES, TABLES, TASK_KEY
 from postlake.session import apply_defaults, build_session
@@ -29,7 +30,12 @@ from postlake.tables import empty_table, small_table
 
 logger = logging.getLogger("postlake")
 
-_JOB_OPTIONS = ("output", "limit", "lake", "captures", "upkeep_output", "prefix", "period", "connections", "erase")
+_JOB_OPTIONS = ("output", "limit", "lake", "captures", "upkeep_output", "prefix", "period", "connections")
+_JOB_SWITCHES = {
+    "erase": "purge from the summaries, the post keys and the tables' earlier files as well",
+    "indexed_only": "purge without listing the lake, if only collectors write to it",
+    "only_new": "settle runs that were to store each post only once",
+}
 
 
 def main(argv: Sequence[str] | None = None, transport: Transport = http_get) -> int:
@@ -68,6 +74,12 @@ def _parser() -> argparse.ArgumentParser:
     collect.add_argument("--job-id", help="the job that saved captures belong to, or a job to resume")
     collect.add_argument("--prefix", default=DEFAULT_PREFIX, help="the lake's folder inside the output")
 
+    settle = add("settle", _settle)
+    settle.add_argument("job_ids", nargs="+", metavar="JOB")
+    settle.add_argument("--output", required=True, help="folder of the lake and the ledger")
+    settle.add_argument("--only-new", action="store_true", help=_JOB_SWITCHES["only_new"])
+    settle.add_argument("--prefix", default=DEFAULT_PREFIX, help="the lake's folder inside the output")
+
     search = add("search", _search)
     search.add_argument("source", choices=API_SOURCES)
     search.add_argument("keyword")
@@ -89,7 +101,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--prefix", help=f"the lake's own folder (default {DEFAULT_PREFIX})")
     run.add_argument("--period", help="only these folders of the lake, such as year=2026/month=01")
     run.add_argument("--connections", type=int, help="simultaneous requests of all jobs together")
-    run.add_argument("--erase", action="store_true", default=None, help="purge from the tables' earlier files as well")
+    for name, purpose in _JOB_SWITCHES.items():
+        run.add_argument(f"--{name.replace('_', '-')}", action="store_true", default=None, help=purpose)
     run.add_argument("--output", help="folder for the files, tables and models that the job keeps")
     run.add_argument("--limit", type=int, help="for the jobs that take one")
     run.add_argument("--save", help="write the result to this new Parquet folder instead of showing its start")
@@ -125,6 +138,19 @@ def _collect(arguments: argparse.Namespace) -> int:
     return run_collection(run, lines, captures, arguments.output, **options)
 
 
+def _settle(arguments: argparse.Namespace) -> int:
+    """Take out what overlapping collectors of some jobs stored twice."""
+    job_ids = small_table(_session(), [(job_id,) for job_id in arguments.job_ids], {"job_id": "string"})
+    report = settle_jobs(job_ids, arguments.output, arguments.prefix, arguments.only_new)
+    removed = dict(report.groupBy("job_id").sum("rows_removed").collect())
+    for job_id in arguments.job_ids:
+        if job_id in removed:
+            logger.info("Job %s: %d line(s) removed.", job_id, removed[job_id])
+        else:
+            logger.error("Job %s is unknown or still running.", job_id)
+    return int(not removed.keys() >= set(arguments.job_ids))
+
+
 def _search(arguments: argparse.Namespace) -> int:
     """Send one search and print its posts; nothing is kept."""
     spark = _session()
@@ -155,7 +181,8 @@ def _run(arguments: argparse.Namespace) -> int:
     job = all_jobs().get(arguments.job)
     if job is None:
         raise ValueError(f"There is no job {arguments.job!r}; the command 'jobs' lists them.")
-    options = {name: value for name in _JOB_OPTIONS if (value := getattr(arguments, name)) is not None}
+    known = (*_JOB_OPTIONS, *_JOB_SWITCHES)
+    options = {name: value for name in known if (value := getattr(arguments, name)) is not None}
     try:
         inspect.signature(job).bind(None, arguments.data, **options)
     except TypeError as error:

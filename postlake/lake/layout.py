@@ -25,6 +25,7 @@ FOLDER_FIELDS = {"source": "string", **DATE_FIELDS}
 
 NAMED, BULK = "named", "bulk"
 STORED_KEY = ["layout", "source", "extraction_name"]
+PLACE = ["object_key", "extraction_name", "pos"]
 LINEAGE = {"job_id": "string", "keyword": "string", "extraction_name": "string", "pos": "int"}
 
 _BULK_NAME = r"part-[0-9]+-[0-9a-f-]{36}\.c[0-9]+"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.text import has_content
 from postlake.lake.post_keys import PostKeys
+from postlake.lake.raw import RawLake
 from postlake.operators.groups import first_per_key, last_per_key
 from postlake.schemas import POST, POST_KEY, SIGHTING_ORDER, TABLES, TASK_KEY
 from postlake.storage.files import Entry, FileStore
@@ -19,6 +20,11 @@ def new_posts(batch: DataFrame, keys: PostKeys) -> DataFrame:
     return stage(first_per_key(batch, POST_KEY, SIGHTING_ORDER).join(keys.stored(batch), POST_KEY, "left_anti"))
 
 
+def lake_keys(lake: RawLake) -> PostKeys:
+    """The keys of a JSON-lines lake."""
+    return PostKeys(lake.spark, lake.keys_path, lake.files(), lake.post_keys)
+
+
 def table_keys(lake: FileStore) -> PostKeys:
     """The keys of a ``lake_posts`` Parquet folder, kept in its subfolder ``_keys``."""
 

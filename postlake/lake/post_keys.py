@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from postlake.operators.joins import lookup
 from postlake.schemas import POST_KEY, ddl
 from postlake.storage.files import PLAIN_FILES, Entry, FileStore, as_entries, as_table
+from postlake.storage.named_files import drop_rows
 from postlake.storage.skipping import among_values, searchable_by
 from postlake.storage.stored_table import StoredTable
 from postlake.storage.versions import Versions
+from postlake.storage.workspace import stage
 from postlake.tables import empty_table
 
 LAKE_BYTES_PER_BUCKET = 2 << 30
@@ -46,7 +48,7 @@ class PostKeys:
     ):
         self._spark = spark
         self._versions = Versions(spark, path)
-        self._listed = as_table(spark, files).withColumn("file", F.xxhash64("*"))
+        self._listed = _identified(spark, files)
         self._buckets_wanted = max(MIN_BUCKETS, sum(file.size for file in files) // LAKE_BYTES_PER_BUCKET)
         self._read_keys = read_keys
         self._files_per_bucket = files_per_bucket
@@ -55,6 +57,10 @@ class PostKeys:
         """The ``source`` and ``post_id`` of the batch's posts that the lake holds, once for each file with them."""
         return lookup(self.sightings(batch), self._listed.select("file"), ["file"], "left_semi").select(*POST_KEY)
 
+    def files_with(self, batch: DataFrame) -> list[Entry]:
+        """The lake files that hold a post of the batch."""
+        return as_entries(self._listed.join(self.sightings(batch).select("file").distinct(), "file"))
+
     def sightings(self, batch: DataFrame) -> DataFrame:
         """The table's rows for the batch's posts. Only the batch is shuffled, and a small one skips row groups."""
         wanted = batch.selectExpr(*POST_KEY, _POST)
@@ -67,7 +73,7 @@ class PostKeys:
         if not buckets or 4 * buckets.count < self._buckets_wanted or buckets.depth() > self._files_per_bucket:
             buckets = self._rebuilt(buckets)
         if unseen := as_entries(self._listed.join(buckets.covered.read(), "file", "left_anti")):
-            listed = as_table(self._spark, unseen).select("object_key", F.xxhash64("*").alias("file"))
+            listed = _identified(self._spark, unseen).select("object_key", "file")
             keys = self._read_keys(unseen).selectExpr(_POST, "object_key").dropna().distinct()
             buckets.add(lookup(keys, listed, ["object_key"]), listed)
         return buckets
@@ -82,6 +88,22 @@ class PostKeys:
         return buckets
 
 
+def erase_stale_keys(store: FileStore, list_lake: Callable[[], Sequence[Entry]]) -> None:
+    """Rewrite the files of keys in ``store``, those of earlier folders too, without the keys that no longer count.
+
+    The lake is listed after them, so the keys of a lake file that has just come cannot seem stale.
+    """
+    if files := store.data_files():
+        origins = store.scan(files, "parquet", _KEY_FIELDS).select("file").distinct()
+        stale = stage(origins.join(_identified(store.spark, list_lake()), "file", "left_anti"))
+        drop_rows(store, files, _KEY_FIELDS, stale, ["post"], **searchable_by(["post"]))
+
+
+def _identified(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
+    """Each file with a number that changes with its size or time."""
+    return as_table(spark, files).withColumn("file", F.xxhash64("*"))
+
+
 class _Buckets:
     """One bucketed folder of keys, named for its number of buckets, and the lake files that are ``covered`` there."""
 

@@ -7,22 +7,32 @@ from postlake.functions.json_values import NO_LENGTH_LIMIT
 from postlake.lake.compaction import CompactedLake
 from postlake.lake.layout import BULK, FOLDER, STORED_KEY, as_stored, lake_objects
 from postlake.lake.lineage import last_writers
+from postlake.lake.post_keys import erase_stale_keys
 from postlake.lake.raw import RawLake
 from postlake.operators.joins import lookup
-from postlake.storage.files import Entry, as_entries, as_table
+from postlake.storage.files import Entry, FileStore, as_entries, as_table
 from postlake.storage.workspace import stage
 
 
 def purge_posts(
-    lake: RawLake, tasks: DataFrame, requests: DataFrame, copy: CompactedLake | None = None, erase: bool = False
+    lake: RawLake,
+    tasks: DataFrame,
+    requests: DataFrame,
+    copy: CompactedLake | None = None,
+    erase: bool = False,
+    indexed_only: bool = False,
 ) -> DataFrame:
     """Delete the lines, in either layout, that the requested ``job_id``s stored, and count them by job and folder.
 
     Run it before the ledger is purged, since only ``tasks`` links a named file to its job. Only the files that
     hold such lines are opened, and each is replaced in one step, so a stop midway loses nothing and a second run
-    finishes the work. With ``erase``, not even an old file of the indexes names the extractions afterwards.
+    finishes the work. With ``erase``, not even an old file of the indexes names the extractions or their posts.
+
+    The lake is listed to find files that came from elsewhere. ``indexed_only`` spares that, for a lake that only
+    collectors write to.
     """
-    listed = lake_objects(as_table(lake.spark, [file for file in lake.files() if file.size]), lake.prefix)
+    present = [] if indexed_only else [file for file in lake.files() if file.size]
+    listed = lake_objects(as_table(lake.spark, present), lake.prefix)
     _index_strangers(lake, listed.where(F.col("layout") == BULK))
     owned = stage(_extractions_of(requests.select("job_id").distinct(), tasks, lake))
     doomed = owned.select(*STORED_KEY)
@@ -33,6 +43,8 @@ def purge_posts(
     if copy:
         copy.drop_extractions(doomed, erase)
     lake.index.forget(doomed, erase)
+    if erase:
+        erase_stale_keys(FileStore(lake.spark, lake.keys_path), lake.files)
     return deleted
 
 

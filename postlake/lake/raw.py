@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from postlake.functions.json_values import NO_LENGTH_LIMIT
 from postlake.functions.rendering import json_line
 from postlake.functions.text import has_content
+from postlake.functions.times import parse_iso_time
 from postlake.lake import layout
 from postlake.lake.index import FileIndex
-from postlake.lake.layout import DATE_FIELDS, DEFAULT_PREFIX, FOLDER, FOLDER_FIELDS, LINEAGE
+from postlake.lake.layout import DATE_FIELDS, DEFAULT_PREFIX, FOLDER, FOLDER_FIELDS, LINEAGE, PLACE
 from postlake.lake.lines import WHOLE_BYTES, read_lines, with_origin
 from postlake.operators.joins import lookup
-from postlake.schemas import EXTRACTION_KEY, POST, TASK_KEY
+from postlake.schemas import EXTRACTION_KEY, POST, POST_KEY, TASK_KEY
 from postlake.storage import folders
 from postlake.storage.files import Entry, FileStore, Partitions
 from postlake.storage.named_files import rewrite
@@ -37,6 +38,7 @@ class RawLake:
         self.prefix = layout.clean_prefix(prefix)
         self.store = storage(spark, root)
         self.index = FileIndex(self.store)
+        self.keys_path = f"{root}/_post_keys/{self.prefix}"
 
     def append(self, posts: DataFrame, stored: DataFrame | None = None) -> int:
         """Add posts that have the ``LINEAGE`` columns as few large files, and return how many were written.
@@ -140,6 +142,22 @@ class RawLake:
         kept = lookup(lines, unwanted, unwanted.columns, "left_anti").selectExpr("object_key AS file_key", "line")
         rewrite(self.store, [file for file in files if file.size], kept, "text", compression="none")
 
+    def drop_places(self, files: Sequence[Entry], places: DataFrame) -> None:
+        """Rewrite those of some files, of either layout, that have a line at a ``PLACE``. The rest keep their order."""
+        keys = {key for (key,) in places.select("object_key").distinct().collect()}
+        holding = [file for file in files if file.object_key in keys]
+        lines = self.lines(holding).select("object_key", "origin.extraction_name", "origin.pos", "line")
+        kept = lookup(lines, places, PLACE, "left_anti").withColumnRenamed("object_key", "file_key")
+        rewrite(self.store, holding, kept, "text", ["extraction_name", "pos"], compression="none")
+
+    def sightings(self, files: Sequence[Entry]) -> DataFrame:
+        """The ``PLACE``, ``layout``, post and ``collected_at`` of each line of some files that tells them."""
+        post = F.from_json("line", "source string, post_id string, collected_at string", NO_LENGTH_LIMIT)
+        lines = self.lines(files).withColumn("post", post)
+        told = lines.select("object_key", "layout", "origin.extraction_name", "origin.pos", "post.*")
+        timed = told.withColumn("collected_at", parse_iso_time(told.collected_at))
+        return timed.dropna(subset=[*POST_KEY, "collected_at"])
+
     def post_keys(self, files: Sequence[Entry]) -> DataFrame:
         """The ``source``, ``post_id`` and ``object_key`` of every line of some files."""
         key = F.from_json("line", "source string, post_id string", NO_LENGTH_LIMIT)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.ledger.events import JOB_KINDS, TASK_KINDS, job_changes, rejected_events, task_changes
-from postlake.ledger.outcomes import closed_jobs
+from postlake.ledger.outcomes import closed_jobs, task_tallies
 from postlake.schemas import COMPLETED, RUNNING, SOURCES, TABLES, TASK_KEY, TOTAL_OF_COUNT
 from postlake.storage.stored_table import StoredTable
 
@@ -89,6 +89,14 @@ class Ledger:
         self.job_table.upsert(closed)
         return closed.drop("last_seq")
 
+    def recount(self, stored: DataFrame) -> None:
+        """Set some tasks' ``inserted_count``, count their other posts as duplicates, and total their jobs again."""
+        counts, job_ids = stored.select(*TASK_KEY, "inserted_count"), stored.select("job_id").distinct()
+        tasks = self.task_table.around(counts).drop("inserted_count").join(counts, TASK_KEY)
+        self.task_table.upsert(tasks.withColumn("duplicate_count", F.expr("fetched_count - inserted_count")))
+        totals = self.task_table.matching(job_ids).groupBy("job_id").agg(*task_tallies())
+        self.job_table.upsert(self.job_table.around(job_ids).drop(*TOTAL_OF_COUNT.values()).join(totals, "job_id"))
+
     def merge_task_events(self, events: DataFrame) -> DataFrame:
         """Apply task starts and finishes. Returns the rejected events, which are stored as well."""
         self.task_table.upsert(task_changes(self.task_table.around(events), events))

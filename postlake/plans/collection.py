@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from postlake.lake.extraction_files import write_extraction_files
 from postlake.lake.layout import BULK, DEFAULT_PREFIX, NAMED, as_stored
-from postlake.lake.merge import new_posts
-from postlake.lake.post_keys import PostKeys
+from postlake.lake.merge import lake_keys, new_posts
 from postlake.lake.raw import RawLake
 from postlake.ledger.store import Ledger
 from postlake.operators.groups import last_per_key
 from postlake.operators.joins import lookup
+from postlake.plans.output import FETCHER_CALLS, LEDGER, SUMMARIES
+from postlake.plans.purge import PurgeNotices
 from postlake.plans.settings import MAX_LIMIT, check_runs, override
 from postlake.plans.summary import summarize
 from postlake.plans.tasks import plan_tasks
@@ -28,9 +29,6 @@ from postlake.storage.workspace import scratch_scope, stage
 
 logger = logging.getLogger(__name__)
 
-# The parts of an output folder, beside the lake's prefix.
-LEDGER, CAPTURES, FETCHER_CALLS = "ledger", "responses.parquet", "fetcher_calls"
-
 
 class Collection:
     """The steps that take requested runs into one output folder, in the order in which they must happen.
@@ -42,11 +40,11 @@ class Collection:
     can keep the lines that are still right and take out those of a superseded attempt.
 
     Other collectors, in this process or others, may run other jobs into the same folder at the same time.
-    Every write adds files under names of its own, so they need no lock.
+    Every write adds files under names of its own, so they need no lock. A job that is purged meanwhile stays gone.
 
     The ``layout`` is ``bulk``, or ``named`` for one file per task; both go through ``storage``. With
     ``only_new``, a post that the lake or an earlier task already has is counted as a duplicate and not stored.
-    Collectors that overlap in time may then each store a post that is new to both.
+    Collectors that overlap in time may then each store a post that is new to both, until ``settle_jobs`` has run.
     """
 
     def __init__(
@@ -94,7 +92,9 @@ class Collection:
             finished = self.ledger.finish_tasks(results, running)
             all_tasks = finished.unionByName(earlier.join(finished, TASK_KEY, "left_anti"))
             self.ledger.close_open_jobs(self.runs, tasks_per_keyword, all_tasks)
+            notices.heed(self.runs, self.lake)
 
+        notices = PurgeNotices(self.lake.spark, self.output)
         earlier = self.ledger.task_table.around(self.runs)
         started, running = self.start(tasks)
         try:
@@ -137,7 +137,7 @@ class Collection:
             keeps_lines = self._layout == BULK and not self._only_new
             stored = self.lake.withdraw(attempts, posts if keeps_lines else posts.limit(0))
             if self._only_new:
-                posts = new_posts(posts, self._post_keys())
+                posts = new_posts(posts, lake_keys(self.lake))
                 results = _with_duplicates(results, posts)
             if self._layout == NAMED:
                 return self._write_files(stage(results), posts)
@@ -147,10 +147,6 @@ class Collection:
             logger.exception("The posts could not be stored.")
             return _failed_by(results, F.when(F.col("status") == COMPLETED, error_text(error)))
 
-    def _post_keys(self) -> PostKeys:
-        path = f"{self.output}/_post_keys/{self.lake.prefix}"
-        return PostKeys(self.lake.spark, path, self.lake.files(), self.lake.post_keys)
-
     def _write_files(self, results: DataFrame, posts: DataFrame) -> DataFrame:
         dated = results.selectExpr(*TASK_KEY, "extraction_name", "status", "requested_at AS started_at")
         files = write_extraction_files(dated, posts, self.lake, index=True, isolate_errors=True)
@@ -201,7 +197,7 @@ class Collection:
 
     def summarize(self) -> DataFrame:
         """Report each failed task and then each job's status and totals, in the log and under ``summaries``."""
-        return summarize(self._jobs(), self.tasks(), f"{self.output}/summaries")
+        return summarize(self._jobs(), self.tasks(), f"{self.output}/{SUMMARIES}")
 
     def exit_code(self) -> int:
         """0 if every requested run was accepted and completed, otherwise 1."""

@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from postlake.lake.layout import BULK, DEFAULT_PREFIX, NAMED
-from postlake.plans.collection import CAPTURES, Collection
+from postlake.plans.collection import Collection
 from postlake.plans.keywords import keyword_lists, read_keyword_files, unusable_lists
+from postlake.plans.output import CAPTURES
 from postlake.plans.purge import purge_jobs
 from postlake.plans.settings import accepted_runs, check_runs
+from postlake.plans.settlement import settle_jobs
 from postlake.plans.summary import MAX_LOGGED_LINES
 from postlake.plans.tasks import plan_tasks, with_requests
 from postlake.schemas import SOURCES, TASK_KEY, TOTAL_OF_COUNT
@@ -109,6 +111,13 @@ def extraction_run_resume(spark: SparkSession, data_dir: str, output: str) -> Da
     return _collect(spark, data_dir, output).task_history()
 
 
+def overlap_settlement(
+    spark: SparkSession, data_dir: str, output: str, prefix: str = DEFAULT_PREFIX, only_new: bool = False
+) -> DataFrame:
+    """Take out what overlapping collectors of the requested runs stored twice, and report each task's counts."""
+    return settle_jobs(read_table(spark, data_dir, "run_settings"), output, prefix, only_new)
+
+
 def purge_cascade(
     spark: SparkSession,
     data_dir: str,
@@ -116,9 +125,11 @@ def purge_cascade(
     upkeep_output: str | None = None,
     prefix: str = DEFAULT_PREFIX,
     erase: bool = False,
+    indexed_only: bool = False,
 ) -> DataFrame:
     """Delete the jobs to be purged from all parts of an output folder, and report what went with each."""
-    return purge_jobs(read_table(spark, data_dir, "purge_requests"), output, upkeep_output, prefix, erase)
+    requests = read_table(spark, data_dir, "purge_requests")
+    return purge_jobs(requests, output, upkeep_output, prefix, erase, indexed_only)
 
 
 def plugged_source_run(

@@ -1,20 +1,27 @@
 """Deleting jobs from a collection's output folder, with all that they brought in."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlake.lake.compaction import CompactedLake
 from postlake.lake.layout import DEFAULT_PREFIX
 from postlake.lake.purge import purge_posts
 from postlake.lake.raw import RawLake
 from postlake.lake.upkeep import compacted_copy
 from postlake.ledger.store import Ledger
-from postlake.plans.collection import CAPTURES, FETCHER_CALLS, LEDGER
+from postlake.plans.output import CAPTURES, FETCHER_CALLS, LEDGER, PURGE_NOTICES, SUMMARIES
+from postlake.plans.summary import erase_summaries
 from postlake.schemas import TABLES
 from postlake.sources.plugins import calls_table
 from postlake.storage.files import FileStore
 from postlake.storage.named_files import drop_rows
+from postlake.storage.versions import Versions
 from postlake.storage.workspace import stage
 
+logger = logging.getLogger(__name__)
+
 
 def purge_jobs(
     requests: DataFrame,
@@ -22,18 +29,63 @@ def purge_jobs(
     upkeep_output: str | None = None,
     prefix: str = DEFAULT_PREFIX,
     erase: bool = False,
+    indexed_only: bool = False,
 ) -> DataFrame:
     """Delete the requested ``job_id``s from the lake, its compacted copy, the fetched answers and the ledger.
 
     They go in that order, each part before the one that leads to it, so after a stop a second run finds what is
-    left. With ``erase``, the earlier files of the tables lose their rows too, and no query may be reading those.
+    left. A collector that is still running one of the jobs takes out what it adds. With ``erase``, the summaries,
+    the post keys and the earlier files of the tables lose their rows too, and no query may be reading those.
+    With ``indexed_only``, for a lake that only collectors write to, the lake is not even listed.
+
     Returns per requested job whether it was ``known``, and how many tasks and lake lines went with it.
     """
     spark = requests.sparkSession
     job_ids = stage(requests.select("job_id").distinct())
-    ledger = Ledger(spark, f"{output}/{LEDGER}")
+    PurgeNotices(spark, output).announce(job_ids)
     copy = compacted_copy(spark, upkeep_output) if upkeep_output else None
-    deleted = purge_posts(RawLake(spark, output, prefix), ledger.tasks(), job_ids, copy, erase)
+    return _cascade(job_ids, output, RawLake(spark, output, prefix), copy, erase, indexed_only)
+
+
+class PurgeNotices:
+    """Lets a purge and a collector of the same job overlap, without a lock.
+
+    A purge announces itself before it deletes, and a collector looks for notices after its last write. So either
+    the purge finds all that the collector wrote, or the collector finds the notice and deletes its job once more.
+    Only notices that are newer than this object count, so a purged job may be run again. They hold digests, not ids.
+    """
+
+    def __init__(self, spark: SparkSession, output: str):
+        self._output = output
+        self._versions = Versions(spark, f"{output}/{PURGE_NOTICES}")
+        self._earlier = set(self._versions.names())
+
+    def announce(self, job_ids: DataFrame) -> None:
+        path = self._versions.next_path("notice")
+        job_ids.select(_digest()).write.text(path)
+        self._versions.publish(path)
+
+    def heed(self, jobs: DataFrame, lake: RawLake) -> None:
+        """Delete those of some jobs that have been announced since. Without a new notice, no Spark job runs."""
+        new = filter(self._versions.is_published, set(self._versions.names()) - self._earlier)
+        if paths := [f"{self._versions.path}/{name}" for name in new]:
+            announced = lake.spark.read.text(paths).toDF("digest")
+            job_ids = stage(jobs.select("job_id", _digest()).join(announced, "digest", "left_semi").select("job_id"))
+            if count := job_ids.count():
+                logger.warning("%d job(s) were purged while they ran; nothing of them is kept.", count)
+                _cascade(job_ids, self._output, lake, copy=None, erase=False, indexed_only=True)
+
+
+def _digest() -> Column:
+    return F.sha2("job_id", 256).alias("digest")
+
+
+def _cascade(
+    job_ids: DataFrame, output: str, lake: RawLake, copy: CompactedLake | None, erase: bool, indexed_only: bool
+) -> DataFrame:
+    spark = lake.spark
+    ledger = Ledger(spark, f"{output}/{LEDGER}")
+    deleted = purge_posts(lake, ledger.tasks(), job_ids, copy, erase, indexed_only)
 
     captures = FileStore(spark, f"{output}/{CAPTURES}")
     in_files = {name: kind for name, kind in TABLES["responses"].items() if name != "source"}
@@ -41,6 +93,8 @@ def purge_jobs(
     calls = calls_table(spark, f"{output}/{FETCHER_CALLS}")
     if calls.exists():
         calls.erase(job_ids)
+    if erase:
+        erase_summaries(job_ids, f"{output}/{SUMMARIES}")
 
     jobs = ledger.job_table.matching(job_ids).selectExpr("job_id", "true AS known")
     tasks = ledger.task_table.matching(job_ids).groupBy("job_id").agg(F.count("*").alias("tasks_deleted"))

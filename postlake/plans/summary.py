@@ -2,15 +2,21 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlake.lake.lines import read_lines
+from postlake.operators.joins import lookup
 from postlake.schemas import FAILED, TOTAL_OF_COUNT
+from postlake.storage.files import Entry, FileStore
+from postlake.storage.named_files import rewrite
 from postlake.storage.versions import Versions
 from postlake.storage.workspace import scratch_scope, stage
 
 MAX_LOGGED_LINES = 200
 
+_JOB_OF_LINE = r"\AJob (.*?)(?:: [^,:]*, '| [a-z]+: [0-9]+ fetched, )"
+
 logger = logging.getLogger(__name__)
 
 
@@ -25,7 +31,7 @@ def summarize(jobs: DataFrame, tasks: DataFrame, path: str) -> DataFrame:
     ending = F.format_string(totals, "job_id", "status", *TOTAL_OF_COUNT.values())
     failures = tasks.where(F.col("status") == FAILED).select(F.lit(logging.ERROR).alias("level"), failure.alias("line"))
     lines = stage(failures.union(jobs.select(F.lit(logging.INFO), ending)))
-    in_order = lines.withColumn("line", F.regexp_replace("line", r"\R", " ")).orderBy(F.desc("level"), "line")
+    in_order = lines.withColumn("line", _on_one_line("line")).orderBy(F.desc("level"), "line")
 
     folder = Versions(jobs.sparkSession, path).next_path("summary")
     in_order.select("line").write.text(folder)
@@ -33,3 +39,21 @@ def summarize(jobs: DataFrame, tasks: DataFrame, path: str) -> DataFrame:
         logger.log(level, "%s", line)
     logger.info("The whole summary is in %s.", folder)
     return jobs.sparkSession.read.text(folder)
+
+
+def erase_summaries(job_ids: DataFrame, path: str) -> None:
+    """Rewrite the summaries under ``path`` that speak of some jobs, without those lines."""
+    store, unwanted = FileStore(job_ids.sparkSession, path), job_ids.select(_on_one_line("job_id").alias("job_id"))
+
+    def matched(files: list[Entry], how: str) -> DataFrame:
+        lines = read_lines(store, files).where("line <> ''").selectExpr("object_key AS file_key", "pos", "line")
+        return lookup(lines.withColumn("job_id", F.regexp_extract("line", _JOB_OF_LINE, 1)), unwanted, ["job_id"], how)
+
+    summaries = store.data_files()
+    keys = {key for (key,) in matched(summaries, "left_semi").select("file_key").distinct().collect()}
+    holding = [file for file in summaries if file.object_key in keys]
+    rewrite(store, holding, matched(holding, "left_anti"), "text", ["pos"], compression="none")
+
+
+def _on_one_line(column: str) -> Column:
+    return F.regexp_replace(column, r"\R", " ")

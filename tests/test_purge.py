@@ -6,11 +6,14 @@ from pathlib import Path
 import pytest
 
 from postlake.cli import main
+from postlake.lake.merge import lake_keys
 from postlake.lake.purge import purge_posts
 from postlake.lake.raw import RawLake
 from postlake.lake.upkeep import compacted_copy
 from postlake.ledger.store import Ledger
 from postlake.plans.purge import purge_jobs
+from postlake.plans.summary import erase_summaries, summarize
+from postlake.storage import folders
 from postlake.storage.files import FileStore
 from tests.captures import reddit_answer
 from tests.helpers import at, create_files, table, tuples, watching
@@ -55,6 +58,29 @@ def test_purging_a_job_opens_only_its_files_in_the_lake_and_in_the_copy(spark, f
         copy.follow(lake, lake.files())
 
 
+def test_a_purge_that_trusts_the_index_lists_no_folder_of_the_lake(spark, folder, monkeypatch):
+    lake, asked, children = RawLake(spark, folder), [], folders.children
+    holding = append(lake, "a1", "b1")
+    append(lake, "b2", days=1)
+    monkeypatch.setattr(folders, "children", lambda spark, paths: asked.extend(paths) or children(spark, paths))
+    purge(lake, "a", "a1", indexed_only=True)
+    keys = {path.removeprefix(f"{lake.store.root}/") for path in asked}
+    assert {key for key in keys if key.startswith("raw")} == holding
+    assert names_in(lake.lines()) == ["b1", "b1", "b2", "b2"]
+
+
+def test_erasing_reaches_the_post_keys_and_leaves_them_usable(spark, folder):
+    lake = RawLake(spark, folder)
+    rows = [{"extraction_name": f"{job}1", "job_id": job, "post_id": job} for job in "abc"]
+    posts = table(spark, "fetched_posts", rows)
+    lake.append(posts.where("job_id < 'c'"))
+    lake.append(posts.where("job_id = 'c'"))
+    assert lake_keys(lake).stored(posts).count() == 3
+    purge(lake, "a", "a1", erase=True)
+    assert tuples(spark.read.parquet(lake.keys_path, recursiveFileLookup=True), "post") == [("1:xc",)]
+    assert tuples(lake_keys(lake).stored(posts), "post_id") == [("b",), ("c",)]
+
+
 def test_the_copy_is_purged_after_its_originals_have_gone(spark, folder):
     lake, copy = RawLake(spark, f"{folder}/lake"), compacted_copy(spark, folder)
     append(lake, "a1")
@@ -119,3 +145,17 @@ def test_a_job_leaves_every_table_and_lake_file_of_an_output_folder(spark, tmp_p
     assert tuples(Ledger(spark, f"{output}/ledger").tasks(), "job_id", "status") == [("kept", "completed")] * 2
     tables = [str(path) for path in Path(output).rglob("*.parquet") if path.is_file() and "_folders" not in path.parts]
     assert set(tuples(spark.read.schema("job_id string").parquet(*tables, recursiveFileLookup=True))) == {("kept",)}
+    notices = spark.read.text(f"{output}/_purges", recursiveFileLookup=True)
+    assert tuples(notices) == tuples(requests.selectExpr("sha2(job_id, 256)").distinct())
+    summaries = spark.read.text(f"{output}/summaries", recursiveFileLookup=True)
+    assert tuples(summaries) == [("Job kept completed: 4 fetched, 4 inserted, 0 duplicates.",)]
+
+
+def test_a_shared_summary_loses_only_the_lines_of_the_erased_jobs(spark, any_store):
+    rows = [{"job_id": job_id, "status": "failed", "error_message": "a: x, 'k'"} for job_id in ("a", "a: b", "c\nd")]
+    summarize(table(spark, "extraction_jobs", rows), table(spark, "extraction_job_tasks", rows), any_store)
+    erase_summaries(table(spark, "purge_requests", rows[::2]), any_store)
+    assert [line for (line,) in spark.read.text(any_store, recursiveFileLookup=True).collect()] == [
+        "Job a: b: x, 'k' failed: a: x, 'k'",
+        "Job a: b failed: 0 fetched, 0 inserted, 0 duplicates.",
+    ]
