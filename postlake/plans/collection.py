@@ -86,23 +86,24 @@ class Collection:
 
     @scratch_scope()
     def _run(self, tasks: DataFrame, store: Callable[[DataFrame], DataFrame], tasks_per_keyword: int) -> None:
-        """Whatever goes wrong with the work, its tasks and jobs are closed before the error is passed on."""
-
-        def close(results: DataFrame) -> None:
-            finished = self.ledger.finish_tasks(results, running)
-            all_tasks = finished.unionByName(earlier.join(finished, TASK_KEY, "left_anti"))
-            self.ledger.close_open_jobs(self.runs, tasks_per_keyword, all_tasks)
+        """Whatever goes wrong, even with the task table, the jobs are closed before the error is passed on."""
+        notices, recorded = PurgeNotices(self.lake.spark, self.output), None
+        try:
+            recorded = self._work(tasks, store)
+        finally:
+            self.ledger.close_open_jobs(self.runs, tasks_per_keyword, recorded)
             notices.heed(self.runs, self.lake)
 
-        notices = PurgeNotices(self.lake.spark, self.output)
+    def _work(self, tasks: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Start, do and finish the tasks that are left. Returns their ledger rows and those of the earlier ones."""
         earlier = self.ledger.task_table.around(self.runs)
         started, running = self.start(tasks)
         try:
-            results = store(started)
+            finished = self.ledger.finish_tasks(store(started), running)
         except BaseException as error:
-            close(running.withColumns({"status": F.lit(FAILED), "error_message": F.lit(error_text(error))}))
+            self.ledger.finish_tasks(_failed_by(running, F.lit(error_text(error))), running)
             raise
-        close(results)
+        return finished.unionByName(earlier.join(finished, TASK_KEY, "left_anti"))
 
     def captured_tasks(self, responses: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
         """The planned tasks, each with the ``extraction_name`` of its last attempt, or null without one."""

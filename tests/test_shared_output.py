@@ -1,6 +1,7 @@
 """Several collectors on one output folder, storage that fails, and runs that store only new posts."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -100,6 +101,29 @@ def test_any_other_error_closes_the_job_before_it_is_raised(spark, folder, monke
     assert report == [("failed", "failed", "KeyboardInterrupt")] * 3
 
 
+@pytest.mark.parametrize(
+    ("refused", "tasks"),
+    [({1}, []), ({2}, [("failed", "disk full")] * 3), ({2, 3}, [("running", None)] * 3)],
+    ids=["the start", "one finish", "every finish"],
+)
+def test_a_task_table_that_refuses_a_write_leaves_no_job_running(spark, folder, monkeypatch, refused, tasks):
+    collection, writes = Collection(*inputs(spark, "a"), folder), count(1)
+    upsert = collection.ledger.task_table.upsert
+
+    def upsert_some(rows):
+        if next(writes) in refused:
+            raise OSError("disk full")
+        return upsert(rows)
+
+    monkeypatch.setattr(collection.ledger.task_table, "upsert", upsert_some)
+    with pytest.raises(OSError, match="disk full"):
+        collection.ingest(captures(spark, "a"))
+    assert tuples(collection.ledger.jobs(), "status") == [("failed",)]
+    assert tuples(collection.tasks(), "status", "error_message") == tasks
+    collection.ingest(captures(spark, "a"))
+    assert_all_stored(spark, folder, "a")
+
+
 @pytest.mark.parametrize("layout", ["bulk", "named"])
 def test_known_posts_are_counted_as_duplicates_even_by_a_resumed_run(spark, folder, layout):
     Collection(*inputs(spark, "a"), folder, layout=layout).ingest(captures(spark, "a"))
