@@ -63,7 +63,7 @@ def purge_report(lake: RawLake, deleted: DataFrame) -> DataFrame:
 
 def _index_strangers(lake: RawLake, bulk_files: DataFrame) -> None:
     """A bulk file that was copied in, or is older than the index, is read once and known from then on."""
-    indexed = lake.index.table.written_values("object_key")
+    indexed = lake.index.table.written().select("object_key").distinct()
     if strangers := as_entries(bulk_files.join(indexed, "object_key", "left_anti")):
         lake.index.add(lake.traced_lines(strangers))
 

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.lake.compaction import CompactedLake
-from postlake.lake.layout import DEFAULT_PREFIX
+from postlake.lake.layout import DEFAULT_PREFIX, STORED_KEY, as_stored
 from postlake.lake.purge import purge_posts
 from postlake.lake.raw import RawLake
 from postlake.lake.upkeep import compacted_copy
 from postlake.ledger.store import Ledger
+from postlake.operators.joins import lookup
 from postlake.plans.output import CAPTURES, FETCHER_CALLS, LEDGER, PURGE_NOTICES, SUMMARIES
 from postlake.plans.summary import erase_summaries
 from postlake.schemas import TABLES
@@ -76,6 +77,18 @@ class PurgeNotices:
                 _cascade(job_ids, self._output, lake, copy=None, erase=False, indexed_only=True)
 
 
+def concerned_tasks(job_ids: DataFrame, ledger: Ledger, lake: RawLake) -> DataFrame:
+    """The tasks of all jobs that have named an extraction of some jobs. The rest of the ledger is only scanned."""
+
+    def named(tasks: DataFrame) -> DataFrame:
+        return as_stored(tasks.dropna(subset="extraction_name"))
+
+    own = named(ledger.task_table.matching(job_ids)).select(*STORED_KEY)
+    extractions = stage(own.union(lake.index.table.matching(job_ids).select(*STORED_KEY)))
+    naming = lookup(named(ledger.task_table.written()), extractions, STORED_KEY, "left_semi")
+    return ledger.task_table.matching(stage(naming.select("job_id").distinct()))
+
+
 def _digest() -> Column:
     return F.sha2("job_id", 256).alias("digest")
 
@@ -85,7 +98,7 @@ def _cascade(
 ) -> DataFrame:
     spark = lake.spark
     ledger = Ledger(spark, f"{output}/{LEDGER}")
-    deleted = purge_posts(lake, ledger.tasks(), job_ids, copy, erase, indexed_only)
+    deleted = purge_posts(lake, concerned_tasks(job_ids, ledger, lake), job_ids, copy, erase, indexed_only)
 
     captures = FileStore(spark, f"{output}/{CAPTURES}")
     in_files = {name: kind for name, kind in TABLES["responses"].items() if name != "source"}

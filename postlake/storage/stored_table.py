@@ -75,9 +75,9 @@ class StoredTable:
         shared = [name for name in self.key if name in batch.columns]
         return lookup(self.around(batch, within), batch.select(*shared), shared, "left_semi")
 
-    def written_values(self, column: str) -> DataFrame:
-        """A column's distinct values, perhaps with those of deleted rows. This spares the table its folding."""
-        return self._scan(self._folders()[0]).select(column).distinct()
+    def written(self) -> DataFrame:
+        """The rows, perhaps with replaced and deleted ones. This spares the table the shuffle of its folding."""
+        return self._scan(self._folders()[0]).select(*self.fields)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, as a plain Parquet folder, and return them as stored."""

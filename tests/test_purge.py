@@ -11,12 +11,12 @@ from postlake.lake.purge import purge_posts
 from postlake.lake.raw import RawLake
 from postlake.lake.upkeep import compacted_copy
 from postlake.ledger.store import Ledger
-from postlake.plans.purge import purge_jobs
+from postlake.plans.purge import concerned_tasks, purge_jobs
 from postlake.plans.summary import erase_summaries, summarize
 from postlake.storage import folders
 from postlake.storage.files import FileStore
 from tests.captures import reddit_answer
-from tests.helpers import at, create_files, table, tuples, watching
+from tests.helpers import at, create_files, final_plan, table, tuples, watching
 
 DAY = "raw/source=x/year=2026/month=01/day=05"
 
@@ -151,6 +151,22 @@ def test_a_job_leaves_every_table_and_lake_file_of_an_output_folder(spark, tmp_p
     assert tuples(summaries) == [("Job kept completed: 4 fetched, 4 inserted, 0 duplicates.",)]
 
 
+def test_a_purge_folds_only_the_tasks_that_name_its_files_and_spares_those_of_a_later_writer(spark, folder):
+    lake, ledger = RawLake(spark, folder), Ledger(spark, f"{folder}/ledger")
+    history = ["md5(string(id)) AS job_id", "sha(string(id)) AS extraction_name", "'x' AS source", "'k' AS keyword"]
+    ledger.task_table.upsert(spark.range(50_000).selectExpr(*history))
+    tasks = [{"job_id": "a", "keyword": name, "extraction_name": name} for name in ("own", "shared")]
+    tasks.append({"job_id": "b", "extraction_name": " shared ", "started_at": at(hours=1)})
+    ledger.task_table.upsert(table(spark, "extraction_job_tasks", tasks))
+    create_files(folder, {f"{DAY}/own.jsonl": "a\n", f"{DAY}/shared.jsonl": "b\n"})
+
+    job_ids = table(spark, "purge_requests", [{"job_id": "a"}]).select("job_id")
+    concerned = concerned_tasks(job_ids, ledger, lake)
+    assert names_in(concerned, "job_id") == [*"aab"] and "In(job_id, [a,b])" in final_plan(concerned)
+    assert tuples(purge_jobs(job_ids, folder)) == [("a", False, 2, 1)]
+    assert names_in(lake.lines()) == ["shared"]
+
+
 def test_a_shared_summary_loses_only_the_lines_of_the_erased_jobs(spark, any_store):
     rows = [{"job_id": job_id, "status": "failed", "error_message": "a: x, 'k'"} for job_id in ("a", "a: b", "c\nd")]
     summarize(table(spark, "extraction_jobs", rows), table(spark, "extraction_job_tasks", rows), any_store)
