@@ -23,8 +23,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": f"{tmp_path_factory.getbasetemp()}/shared",
+        "spark.sql.warehouse.dir": f"{tmp_path_factory.getbasetemp()}/warehouse",
         # A zone far from UTC, with daylight saving, exposes any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
