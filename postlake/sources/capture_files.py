@@ -15,6 +15,7 @@ time of its own takes that of its file.
 
 import logging
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,14 +28,13 @@ from postlake.operators.joins import lookup
 from postlake.schemas import TABLES, TASK_KEY
 from postlake.session import apply_defaults
 from postlake.sources.captures import CAPTURE_KEY
-from postlake.storage.files import Entry, FileStore, as_entries, as_table
+from postlake.storage.files import BINARY_FIELDS, Entry, FileStore, as_entries, as_table
 from postlake.storage.workspace import stage
 
 LISTING_FIELDS = [name for name in TABLES["responses"] if name != "payload"]
 
-_LISTING_KEY = re.compile(r"listing\.jsonl\Z|listing/")
-_PAYLOAD_KEY = r"(?s)\Apayloads/(.*)\.(-?[0-9]+)\.(html|json)\z"
-_BINARY_FIELDS = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+_LISTING_KEY = r"listing(\.jsonl\Z|/)"
+_PAYLOAD_KEY = r"payloads/(.*)\.(-?[0-9]+)\.(html|json)\z"
 _FILE_TYPE = "if(source = 'x', 'html', 'json')"
 
 logger = logging.getLogger(__name__)
@@ -55,13 +55,17 @@ def payload_key() -> Column:
 
 
 class CaptureFolder:
-    """A folder in this layout, as it was when it was opened. Files that do not fit are reported and stop nothing."""
+    """A folder in this layout, as it was when it was opened. Files that do not fit are reported and stop nothing.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``deliveries``, the subfolders of those names each have the layout and are read as one. No other is listed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, deliveries: Sequence[str] | None = None):
         self._store = FileStore(apply_defaults(spark), root)
+        self._key_start = r"(?s)\A" if deliveries is None else r"(?s)\A[^/]+/"
         listings, others = [], []
-        for file in self._store.entries():
-            (listings if _LISTING_KEY.match(file.object_key) else others).append(file)
+        for file in self._store.entries([""] if deliveries is None else deliveries):
+            (listings if re.match(self._key_start + _LISTING_KEY, file.object_key) else others).append(file)
         self._lines = stage(self._listing_lines(listings))
         order = ["object_key", "collected_at", *TASK_KEY, "error_message"]
         self._listed = first_per_key(self._lines.where("usable"), CAPTURE_KEY, order)
@@ -71,15 +75,16 @@ class CaptureFolder:
         """The ``responses`` columns of each capture, and its ``file_type`` and ``byte_count``.
 
         A file is read whole and as it is; an empty one gives the empty payload. A round that is only listed has
-        null for all three.
+        null for all three. Where Spark finds the listing small enough to broadcast, no payload is shuffled.
         """
         files = self._files.where("problem IS NULL")
-        contents = self._store.scan(as_entries(files), "binaryFile", _BINARY_FIELDS)
+        contents = self._store.scan(as_entries(files), "binaryFile", BINARY_FIELDS)
         found = files.select(*CAPTURE_KEY, F.struct(*TASK_KEY).alias("task"), "file")
         time = F.coalesce("collected_at", F.timestamp_millis(F.coalesce("file.modified", "modified")))
         implied = {name: F.coalesce(name, f"task.{name}") for name in TASK_KEY} | {"collected_at": time}
-        described = self._listed.join(found, CAPTURE_KEY, "full").withColumns(implied)
-        joined = contents.join(described, F.col("file_key") == F.col("file.object_key"), "right")
+        described = stage(self._listed.join(found, CAPTURE_KEY, "full").withColumns(implied))
+        read = contents.join(described, F.col("file_key") == F.col("file.object_key"))
+        joined = read.unionByName(described.where("zeroifnull(file.size) = 0"), allowMissingColumns=True)
         payload = F.when(F.col("file.size") == 0, "").otherwise(F.make_valid_utf8(F.col("content").cast("string")))
         return joined.withColumn("payload", payload).selectExpr(
             *TABLES["responses"], "file.type AS file_type", "file.size AS byte_count"
@@ -101,7 +106,8 @@ class CaptureFolder:
         return dated.withColumns({"scroll_round": scroll_round, "collected_at": time, "usable": usable})
 
     def _judged(self, files: DataFrame) -> DataFrame:
-        name, scroll_round, file_type = (F.regexp_extract("object_key", _PAYLOAD_KEY, group) for group in (1, 2, 3))
+        pattern = self._key_start + _PAYLOAD_KEY
+        name, scroll_round, file_type = (F.regexp_extract("object_key", pattern, group) for group in (1, 2, 3))
         attempt = F.when(file_type != "", unescape(F.replace(name, F.lit("/")))).otherwise(F.col("object_key"))
         named = files.withColumns(
             {

@@ -24,6 +24,8 @@ from postlake.storage.workspace import OwnFolder
 from postlake.tables import empty_table, small_table
 
 LISTED_FIELDS = {"object_key": "string", "size": "bigint", "modified": "bigint"}
+# The columns of Spark's ``binaryFile`` source.
+BINARY_FIELDS = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 
 # On a mounted folder Hadoop would put a checksum file beside each file, and refuse names with a colon.
 PLAIN_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}

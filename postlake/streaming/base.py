@@ -1,5 +1,6 @@
 """What all streams share: their folder, their inputs, and replaying a stored table through them."""
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
 
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from postlake.schemas import Fields, ddl
 from postlake.session import apply_defaults
 from postlake.storage import folders
+from postlake.storage.files import BINARY_FIELDS
 
 REPLAY_BATCHES = 3
 
@@ -70,6 +72,15 @@ def arriving_rows(spark: SparkSession, path: str, fields: Fields, **options: str
     return spark.readStream.schema(ddl(fields)).options(**_NO_FILE_IS_TOO_OLD | options).parquet(path)
 
 
+def arriving_folders(spark: SparkSession, path: str, last_file: str, **options: str | int) -> DataFrame:
+    """The name of each ``folder`` in a folder, once it holds a ``last_file`` that is not empty. No file is opened."""
+    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folders.qualified(spark, path))
+    reader = spark.readStream.schema(ddl(BINARY_FIELDS)).options(**_NO_FILE_IS_TOO_OLD | options)
+    # Without the recursive lookup, a bracket in the path makes Spark give n rows for each of a batch's n files.
+    files = reader.load(f"{literal}/*/{last_file}", "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("split_part(path, '/', -2) AS folder")
+
+
 def thinned(rows: DataFrame, key: list[str], greatest: str | None = None) -> DataFrame:
     """Keep one row per key within each Arrow batch: the first, or the one that is ``greatest`` in a column.
 

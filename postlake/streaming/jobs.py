@@ -1,4 +1,4 @@
-"""Jobs that replay a table of a data folder through a stream, restarting it for every batch."""
+"""Jobs that run a stream until it has caught up. Those that replay a table restart it for every batch."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +9,7 @@ from postlake.streaming.base import batches_by_key, batches_by_time
 from postlake.streaming.ingest import CaptureIngest, ScrollCollector
 from postlake.streaming.monitors import JobProgress, TaskTimeouts
 from postlake.streaming.posts import CurrentPosts, KeywordHours, PostDeduplicator
+from postlake.streaming.saved_files import SavedFileIngest
 from postlake.tables import read_table
 
 
@@ -18,6 +19,13 @@ def stream_ingest_responses(spark: SparkSession, data_dir: str, output: str | No
     return CaptureIngest(spark, output_folder(spark, output)).replay(batches)
 
 
+def stream_capture_files(spark: SparkSession, data_dir: str, captures: str, output: str | None = None) -> DataFrame:
+    """Ingest the folders of saved pages and answers delivered since the last run, and report each attempt."""
+    stream = SavedFileIngest(spark, output_folder(spark, output), captures)
+    stream.catch_up(stream.deliveries())
+    return stream.result()
+
+
 def stream_x_scroll(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Collect the X searches from cards that arrive scattered over batches."""
     batches = batches_by_key(read_table(spark, data_dir, "x_cards"), *CARD_KEY)

@@ -7,8 +7,10 @@ from postlake.cli import main
 from postlake.lake.raw import RawLake
 from postlake.sources import jobs
 from postlake.sources.capture_files import CaptureFolder, payload_key
+from postlake.streaming.saved_files import SavedFileIngest
 from tests.captures import reddit_answer, x_page
-from tests.helpers import at, create_files, table, tuples
+from tests.helpers import at, create_files, final_plan, sql_settings, table, tuples, watching
+from tests.test_streaming import stop_after
 
 
 def listing(*entries):
@@ -58,6 +60,38 @@ def test_any_name_finds_its_way_back_from_its_path(spark, folder):
     assert tuples(loaded, "extraction_name", "payload") == [(name, f"<{name}>") for name in names]
 
 
+def test_payloads_are_not_shuffled_to_meet_a_small_listing(spark, folder):
+    pages = {f"payloads/page.{number}.html": "<p>" * 100_000 for number in range(4)}
+    create_files(folder, pages | {"listing.jsonl": listing(("page", {}), ("only listed", {}))})
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        captures = CaptureFolder(spark, folder).captures()
+        assert "Exchange hashpartitioning" not in final_plan(captures) and captures.count() == 5
+
+
+def test_deliveries_are_ingested_once_despite_a_stop_and_a_later_copy(spark, any_store, folder, monkeypatch):
+    stream, inbox = SavedFileIngest(spark, f"{folder}/posts", f"{any_store}/in [1]"), f"{folder}/in [1]"
+    search = {"listing.jsonl": listing(("search", {})), "payloads/search.0.html": x_page(1, 2)}
+    create_files(f"{inbox}/_first 100%", search | {"payloads/search.1.html": x_page(2, 3), "notes.txt": "?"})
+    os.utime(f"{inbox}/_first 100%/payloads/search.0.html", (0, at().timestamp()))
+    create_files(f"{inbox}/day=2", {"payloads/answer.0.json": reddit_answer({"id": "a"}), "payloads/blank.0.html": ""})
+    stop_after(monkeypatch, stream.lake, "append", lambda: stream.catch_up(stream.deliveries()))
+    stream.catch_up(stream.deliveries())
+    outcome = ["extraction_name", "status", "fetched_count", "lake_rows"]
+    assert tuples(stream.result(), *outcome) == [("search", "completed", 3, 3)]
+
+    create_files(f"{inbox}/day=2", {"listing.jsonl": listing(("answer", {"source": "reddit"}), ("blank", {}))})
+    create_files(f"{inbox}/copy", search)
+    with watching(f"{inbox}/_first 100%") as opened:
+        stream.catch_up(stream.deliveries())
+    assert not opened
+    assert tuples(stream.result(), *outcome) == [
+        ("answer", "completed", 1, 1),
+        ("blank", "failed", 0, 0),
+        ("search", "completed", 3, 3),
+    ]
+    assert tuples(stream.problems.read()) == [("_first 100%/notes.txt", "bad_path")]
+
+
 def test_saved_pages_are_collected_from_the_command_line(spark, folder):
     saved = {"listing.jsonl": listing(("search", {}), ("answer", {"source": "reddit"}))}
     saved |= {"payloads/search.0.html": x_page(1, 2), "payloads/search.1.html": x_page(2, 3)}
