@@ -36,6 +36,11 @@ class Finding(NamedTuple):
     end: int
     name: str | None = None
     score: float = 1.0
+    value_offset: int = 0
+
+    def value_span(self) -> tuple[int, int]:
+        """The secret itself, without the name that may lead up to it."""
+        return self.start + self.value_offset, self.end
 
 
 def plausibility(value: Constant, name: str) -> float:

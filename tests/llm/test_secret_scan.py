@@ -20,7 +20,7 @@ ARMOURED = f"-----BEGIN MADE UP KEY-----{'madeUp42' * 20}-----END MADE UP KEY---
 CASES = {
     f"x{ACCESS_ID}y {ACCESS_ID[:-1]}": [("access", ACCESS_ID)],
     f"{'a' * 23} G{'0f' * 12}": [("hex", "0f" * 12)],
-    f'🔥 ToKeN" : "{"ab" * 12}"': [("assign", "ab" * 12), ("hex", "ab" * 12)],
+    f'🔥 ToKeN" : "{"ab" * 12}"': [("assign", 'ToKeN" : "' + "ab" * 12), ("hex", "ab" * 12)],
     "secret=token:abcdef": [],
     "ſecret = abcdefgh": [],
     'password = "made!up#Value9"': [("literal", "made!up#Value9")],
@@ -130,7 +130,7 @@ def test_the_sample_has_the_spans_of_the_plain_patterns(spark, data_dir):
     expected = []
     for row in stored_rows(data_dir, "documents"):
         spans = sorted(
-            (match.start(1), order, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, shortest) in enumerate(patterns)
             for match in re.finditer(pattern, row["text"])
             if len(match[1]) >= shortest
@@ -141,6 +141,14 @@ def test_the_sample_has_the_spans_of_the_plain_patterns(spark, data_dir):
     assert tuples(jobs.secret_scan(spark, data_dir)) == sorted(expected)
 
 
+def test_an_assignment_is_reported_from_its_name_and_masked_from_its_value(spark, folder):
+    docs = documents(spark, [(1, f"🔥 my_Api_Key = '{ACCESS_ID}' token:short")])
+    docs.write.parquet(f"{folder}/documents.parquet")
+    spans = "assign:5:36,access:16:36"
+    assert tuples(jobs.secret_scan(spark, folder)) == [(1, 1, 1, 0, hashlib.sha256(spans.encode()).hexdigest(), spans)]
+    assert tuples(redact_secrets(docs, mask="[X]"), "text") == [("🔥 my_Api_Key = '[X]' token:short",)]
+
+
 def test_masking_changes_only_the_secrets(spark):
     long_text = prose(1, 200_000)
     rows = [(1, None), (2, ""), (3, "a key to nothing"), (4, f"{long_text} {ACCESS_ID}")]
