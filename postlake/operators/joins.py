@@ -15,3 +15,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner
     packed = F.struct(*keys)
     packed_table = table.withColumn("_key", packed).drop(*keys)
     return rows.withColumn("_key", packed).join(packed_table, "_key", how).drop("_key")
+
+
+def shuffled(table: DataFrame) -> DataFrame:
+    """Mark one side of a join whose sides both grow with the input, so that neither is gathered on the driver.
+
+    Spark judges a Parquet table by its size on disk. Names and keys compress so well there that it would broadcast
+    hundreds of thousands of rows, and anew for every join. A hot key is still split.
+    """
+    return table.hint("merge")

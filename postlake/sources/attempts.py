@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postlake.functions.json_values import with_json_object
 from postlake.functions.times import utc_day
-from postlake.operators.joins import lookup
+from postlake.operators.joins import lookup, shuffled
 from postlake.schemas import COMPLETED, EXTRACTION_KEY, FAILED, TASK_KEY
 from postlake.sources import bluesky, reddit
 from postlake.sources.captures import CAPTURE_KEY
@@ -71,7 +71,7 @@ class ParsedCaptures:
         Each attempt has an ``effective_limit`` of at most ``max_limit``. It cuts only X searches;
         the APIs have applied it themselves.
         """
-        usable = attempts.where("outcome = 'ok'").select("extraction_name", *TASK_KEY, "effective_limit")
+        usable = shuffled(attempts.where("outcome = 'ok'").select("extraction_name", *TASK_KEY, "effective_limit"))
         entries = lookup(self._entries.dropna(subset="index").drop("job_id", "keyword"), usable, EXTRACTION_KEY)
 
         cards = entries.where("source = 'x'").withColumnRenamed("index", "card_pos")
@@ -92,7 +92,7 @@ def attempt_results(attempts: DataFrame, posts: DataFrame) -> DataFrame:
     here, so every fetched post counts as inserted.
     """
     sizes = posts.groupBy("extraction_name").count()
-    counted = lookup(attempts, sizes, ["extraction_name"], "left")
+    counted = lookup(attempts, shuffled(sizes), ["extraction_name"], "left")
     result = {
         "status": F.expr(f"if(outcome = 'ok', '{COMPLETED}', '{FAILED}')"),
         "fetched_count": F.zeroifnull("count"),

@@ -14,7 +14,6 @@ time of its own takes that of its file.
 """
 
 import logging
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,16 +23,17 @@ from postlake.functions.json_values import json_text, with_json_object
 from postlake.functions.text import escape_name, has_content, unescape
 from postlake.functions.times import parse_iso_time
 from postlake.operators.groups import first_per_key
-from postlake.operators.joins import lookup
+from postlake.operators.joins import lookup, shuffled
 from postlake.schemas import TABLES, TASK_KEY
 from postlake.session import apply_defaults
 from postlake.sources.captures import CAPTURE_KEY
-from postlake.storage.files import BINARY_FIELDS, Entry, FileStore, as_entries, as_table
+from postlake.storage.file_tables import list_files, with_contents
+from postlake.storage.files import Entry, FileStore, as_entries, as_table
 from postlake.storage.workspace import stage
 
 LISTING_FIELDS = [name for name in TABLES["responses"] if name != "payload"]
 
-_LISTING_KEY = r"listing(\.jsonl\Z|/)"
+_LISTING_KEY = r"listing(\.jsonl\z|/)"
 _PAYLOAD_KEY = r"payloads/(.*)\.(-?[0-9]+)\.(html|json)\z"
 _FILE_TYPE = "if(source = 'x', 'html', 'json')"
 
@@ -63,31 +63,28 @@ class CaptureFolder:
     def __init__(self, spark: SparkSession, root: str, deliveries: Sequence[str] | None = None):
         self._store = FileStore(apply_defaults(spark), root)
         self._key_start = r"(?s)\A" if deliveries is None else r"(?s)\A[^/]+/"
-        listings, others = [], []
-        for file in self._store.entries([""] if deliveries is None else deliveries):
-            (listings if re.match(self._key_start + _LISTING_KEY, file.object_key) else others).append(file)
-        self._lines = stage(self._listing_lines(listings))
+        files = list_files(self._store, [""] if deliveries is None else deliveries)
+        is_listing = F.col("object_key").rlike(self._key_start + _LISTING_KEY)
+        self._lines = stage(self._listing_lines(as_entries(files.where(is_listing))))
         order = ["object_key", "collected_at", *TASK_KEY, "error_message"]
         self._listed = first_per_key(self._lines.where("usable"), CAPTURE_KEY, order)
-        self._files = stage(self._judged(as_table(spark, others)))
+        self._files = stage(self._judged(files.where(~is_listing)))
 
     def captures(self) -> DataFrame:
         """The ``responses`` columns of each capture, and its ``file_type`` and ``byte_count``.
 
         A file is read whole and as it is; an empty one gives the empty payload. A round that is only listed has
-        null for all three. Where Spark finds the listing small enough to broadcast, no payload is shuffled.
+        null for all three. Files meet the listing by name, so on a mounted folder no payload is shuffled.
         """
         files = self._files.where("problem IS NULL")
-        contents = self._store.scan(as_entries(files), "binaryFile", BINARY_FIELDS)
         found = files.select(*CAPTURE_KEY, F.struct(*TASK_KEY).alias("task"), "file")
         time = F.coalesce("collected_at", F.timestamp_millis(F.coalesce("file.modified", "modified")))
         implied = {name: F.coalesce(name, f"task.{name}") for name in TASK_KEY} | {"collected_at": time}
         described = stage(self._listed.join(found, CAPTURE_KEY, "full").withColumns(implied))
-        read = contents.join(described, F.col("file_key") == F.col("file.object_key"))
-        joined = read.unionByName(described.where("zeroifnull(file.size) = 0"), allowMissingColumns=True)
-        payload = F.when(F.col("file.size") == 0, "").otherwise(F.make_valid_utf8(F.col("content").cast("string")))
-        return joined.withColumn("payload", payload).selectExpr(
-            *TABLES["responses"], "file.type AS file_type", "file.size AS byte_count"
+        read = with_contents(self._store, described.select(*LISTING_FIELDS, "file.*"))
+        payload = F.when(F.col("size") == 0, "").otherwise(F.make_valid_utf8(F.col("content").cast("string")))
+        return read.withColumn("payload", payload).selectExpr(
+            *TABLES["responses"], "type AS file_type", "size AS byte_count"
         )
 
     def problems(self) -> DataFrame:
@@ -99,7 +96,7 @@ class CaptureFolder:
         lines = self._store.scan(files, "text", {"line": "string"}, lineSep="\n").where(has_content("line"))
         values = (json_text("entry", f"$.{name}").alias(name) for name in LISTING_FIELDS)
         texts = with_json_object(lines, "line", "entry").select(F.col("file_key").alias("object_key"), *values)
-        dated = texts.join(as_table(self._store.spark, files), "object_key")
+        dated = texts.join(F.broadcast(as_table(self._store.spark, files)), "object_key")
         scroll_round, time = F.expr("try_cast(coalesce(scroll_round, '0') AS int)"), parse_iso_time("collected_at")
         is_named = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ["extraction_name", *TASK_KEY]))
         usable = is_named & scroll_round.isNotNull() & (time.isNotNull() | F.isnull("collected_at"))
@@ -125,4 +122,4 @@ class CaptureFolder:
             .when(wrong_type, "wrong_type")
             .when(place > 1, "second_file")
         )
-        return lookup(named, tasks, ["extraction_name"], "left").withColumn("problem", problem)
+        return lookup(named, shuffled(tasks), ["extraction_name"], "left").withColumn("problem", problem)

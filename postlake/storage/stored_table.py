@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.operators.groups import last_per_key
-from postlake.operators.joins import lookup
+from postlake.operators.joins import lookup, shuffled
 from postlake.schemas import Fields, ddl
 from postlake.storage import folders
 from postlake.storage.files import PLAIN_FILES, FileStore
@@ -73,7 +73,7 @@ class StoredTable:
     def matching(self, batch: DataFrame, within: Column | None = None) -> DataFrame:
         """The stored rows that agree with some row of ``batch`` in the key columns that it has."""
         shared = [name for name in self.key if name in batch.columns]
-        return lookup(self.around(batch, within), batch.select(*shared), shared, "left_semi")
+        return lookup(self.around(batch, within), shuffled(batch.select(*shared)), shared, "left_semi")
 
     def written(self) -> DataFrame:
         """The rows, perhaps with replaced and deleted ones. This spares the table the shuffle of its folding."""

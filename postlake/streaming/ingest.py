@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from postlake.lake.raw import RawLake
+from postlake.operators.joins import shuffled
 from postlake.schemas import POST, TABLES, TASK_KEY
 from postlake.sources.attempts import ParsedCaptures, attempt_results
 from postlake.sources.x_cards import CARD_KEY, as_posts, with_identity
@@ -42,7 +43,7 @@ class CaptureIngest(Stream):
     @scratch_scope()
     def take_batch(self, responses: DataFrame, batch_id: int) -> None:
         parsed = ParsedCaptures(responses)
-        unseen = parsed.attempts().join(self.recorded(responses), "extraction_name", "left_anti")
+        unseen = parsed.attempts().join(shuffled(self.recorded(responses)), "extraction_name", "left_anti")
         attempts = stage(unseen.withColumn("effective_limit", F.lit(self.x_limit)))
         posts = parsed.posts(attempts, self.x_limit)
         append = self.lake.append if self._begins_now(batch_id) else self.lake.append_missing
@@ -70,7 +71,7 @@ class CaptureIngest(Stream):
             .agg(F.count("*").alias("lake_rows"), F.min(F.make_date("year", "month", "day")).alias("lake_day"))
         )
         attempts = self.attempts.read().select("extraction_name", *TASK_KEY, "status", "fetched_count")
-        return attempts.join(stored, "extraction_name", "left").fillna({"lake_rows": 0})
+        return attempts.join(shuffled(stored), "extraction_name", "left").fillna({"lake_rows": 0})
 
 
 class ScrollCollector(Stream):

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -9,8 +10,10 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from postlake.schemas import POST, TABLES
+from postlake.storage.files import FileStore
 from postlake.tables import small_table
 
 START = datetime(2026, 1, 5, tzinfo=UTC)
@@ -153,3 +156,29 @@ def final_plan(frame):
     """The physical plan as it was executed."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def broadcast_columns(monkeypatch):
+    """A set that gets the columns of whatever the Parquet writes from now on plan to broadcast."""
+    columns, write = set(), DataFrameWriter.parquet
+
+    def watched(writer, *arguments, **options):
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        columns.update(re.findall(r"(\w+)#", " ".join(re.findall(r"BroadcastExchange .*\n(.*)", plan))))
+        return write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return columns
+
+
+def keys_on_the_driver(monkeypatch):
+    """A set that gets the keys of the files that the driver lists, or gives to a scan, from now on."""
+    keys, entries, scan = set(), FileStore.entries, FileStore.scan
+
+    def noted(files):
+        keys.update(file.object_key for file in files)
+        return files
+
+    monkeypatch.setattr(FileStore, "entries", lambda *arguments: noted(entries(*arguments)))
+    monkeypatch.setattr(FileStore, "scan", lambda store, files, *rest, **how: scan(store, noted(files), *rest, **how))
+    return keys

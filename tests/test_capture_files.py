@@ -9,7 +9,17 @@ from postlake.sources import jobs
 from postlake.sources.capture_files import CaptureFolder, payload_key
 from postlake.streaming.saved_files import SavedFileIngest
 from tests.captures import reddit_answer, x_page
-from tests.helpers import at, create_files, final_plan, sql_settings, table, tuples, watching
+from tests.helpers import (
+    at,
+    broadcast_columns,
+    create_files,
+    final_plan,
+    keys_on_the_driver,
+    sql_settings,
+    table,
+    tuples,
+    watching,
+)
 from tests.test_streaming import stop_after
 
 
@@ -92,6 +102,16 @@ def test_deliveries_are_ingested_once_despite_a_stop_and_a_later_copy(spark, any
     assert tuples(stream.problems.read()) == [("_first 100%/notes.txt", "bad_path")]
 
 
+def test_a_delivery_sends_the_driver_neither_its_payload_files_nor_its_attempts(spark, folder, monkeypatch):
+    pages = {f"payloads/se/arch.{number}.html": x_page(number + 1) for number in range(3)}
+    create_files(f"{folder}/inbox/first", pages | {"listing.jsonl": listing(("search", {}))})
+    keys, broadcast = keys_on_the_driver(monkeypatch), broadcast_columns(monkeypatch)
+    stream = SavedFileIngest(spark, f"{folder}/posts", f"{folder}/inbox")
+    stream.catch_up(stream.deliveries())
+    assert tuples(stream.result(), "status", "lake_rows") == [("completed", 3)]
+    assert not [key for key in keys if "payloads/" in key] and "extraction_name" not in broadcast
+
+
 def test_saved_pages_are_collected_from_the_command_line(spark, folder):
     saved = {"listing.jsonl": listing(("search", {}), ("answer", {"source": "reddit"}))}
     saved |= {"payloads/search.0.html": x_page(1, 2), "payloads/search.1.html": x_page(2, 3)}
