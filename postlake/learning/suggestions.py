@@ -5,17 +5,20 @@ pointwise mutual information (Levy, Goldberg and Dagan, 2015). Profiles are comp
 Unlike training word vectors, this is all counting, so no machine has to hold the vocabulary.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.functions.text import words
 from postlake.learning.common import title_and_text
 from postlake.operators.groups import top_per_key
-from postlake.operators.joins import lookup
+from postlake.operators.joins import lookup, shuffled
 from postlake.operators.phrases import find_phrases, words_around
+from postlake.session import shuffle_partitions
 from postlake.storage.workspace import stage
 
 WINDOW = 4
+# About the most sums that a task holds, whether of a word and a context or of a word and a keyword.
+PAIRS_PER_TASK = 2_000_000
 
 # Raising context counts to this power keeps rare contexts from dominating a profile.
 _SMOOTHING = 0.75
@@ -26,26 +29,57 @@ def suggest_keywords(posts: DataFrame, keywords: DataFrame, limit: int = 10) ->
 
     A word of any length can be suggested; a bare number cannot.
     """
+    spark = posts.sparkSession
     texts = stage(posts.select(title_and_text().alias("content")))
+    vocabulary = stage(_tokens(texts).dropna(subset="term").groupBy("term").count())
+    terms, occurrences = vocabulary.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    tasks = _tasks_for(spark, occurrences * 2 * WINDOW)
+
+    with shuffle_partitions(spark, at_least=tasks):
+        texts = texts.repartition(tasks)
+        tracked = keywords.select(F.explode(words("keyword")).alias("term"))
+        untracked = vocabulary.where(F.col("term").rlike(r"\p{L}")).join(tracked, "term", "left_anti")
+        word_uses = _tokens(texts).selectExpr("term", f"{words_around('words', 'index', '1', WINDOW)} AS around")
+        keyword_uses = find_phrases(texts, "content", keywords, "keyword", around=WINDOW)
+        wanted = _profiles(keyword_uses.withColumnRenamed("keyword", "term"), vocabulary)
+        offered = lookup(_profiles(word_uses, vocabulary), untracked, ["term"])
+
+        scored = _similarities(wanted, offered, _tasks_for(spark, terms * wanted.select("term").distinct().count()))
+        best = top_per_key(scored, ["keyword"], [F.desc("similarity"), "suggestion"], limit)
+        return stage(best.select("keyword", "place", "suggestion", "similarity", "occurrences"))
+
+
+def _tokens(texts: DataFrame) -> DataFrame:
     worded = texts.select(words("content").alias("words"))
-    tokens = worded.selectExpr("words", "posexplode_outer(words) AS (index, term)")
-    vocabulary = stage(tokens.dropna(subset="term").groupBy("term").count())
-
-    tracked = keywords.select(F.explode(words("keyword")).alias("term"))
-    untracked = vocabulary.where(F.col("term").rlike(r"\p{L}")).join(tracked, "term", "left_anti")
-    word_uses = tokens.selectExpr("term", f"{words_around('words', 'index', '1', WINDOW)} AS around")
-    keyword_uses = find_phrases(texts, "content", keywords, "keyword", around=WINDOW)
-    wanted = _profiles(keyword_uses.withColumnRenamed("keyword", "term"), vocabulary)
-    offered = lookup(_profiles(word_uses, vocabulary), untracked, ["term"])
-
-    # A keyword and a word meet only in the contexts that they share, and a common context is split over tasks.
-    shared = lookup(offered, wanted.selectExpr("term AS keyword", "context", "weight AS keyword_weight"), ["context"])
-    scored = shared.groupBy("keyword", F.expr("term AS suggestion"), F.expr("count AS occurrences")).agg(
+    return worded.selectExpr("words", "posexplode_outer(words) AS (index, term)")
+
+
+def _tasks_for(spark: SparkSession, pairs: int) -> int:
+    return max(pairs // PAIRS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+
+
+def _similarities(wanted: DataFrame, offered: DataFrame, blocks: int) -> DataFrame:
+    """The cosine of every keyword and word that share a context.
+
+    The words are dealt into ``blocks``, each of which gets the keywords' weights in the contexts that it has. A task
+    then completes all sums of one block and holds no others. A common context is spread over all blocks.
+    """
+    keyword_weights = wanted.groupBy("context").agg(
+        F.expr("collect_list(struct(term AS keyword, weight AS keyword_weight)) AS keywords")
+    )
+    word_weights = offered.groupBy(F.expr(f"int(pmod(xxhash64(term), {blocks})) AS block"), "context").agg(
+        F.expr("collect_list(struct(term AS suggestion, count AS occurrences, weight)) AS words")
+    )
+    return (
+        lookup(word_weights, shuffled(keyword_weights), ["context"])
+        .repartitionById(blocks, "block")
+        .selectExpr("block", "keywords", "inline(words)")
+        .selectExpr("block", "suggestion", "occurrences", "weight", "inline(keywords)")
+        .groupBy("block", "keyword", "suggestion", "occurrences")
         # Rounding makes the ranking independent of the order of the sum.
-        F.expr("round(sum(weight * keyword_weight), 9) AS similarity")
+        .agg(F.expr("round(sum(weight * keyword_weight), 9) AS similarity"))
+        .drop("block")
     )
-    best = top_per_key(scored, ["keyword"], [F.desc("similarity"), "suggestion"], limit)
-    return best.select("keyword", "place", "suggestion", "similarity", "occurrences")
 
 
 def _profiles(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Spark settings that the library is tuned for."""
 
 import warnings
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 SQL_DEFAULTS = {
     # A JSON object that repeats a key is still readable; the last value wins.
@@ -54,6 +57,24 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def shuffle_partitions(spark: SparkSession, at_least: int) -> Iterator[None]:
+    """Let the shuffles that run inside the block begin with ``at_least`` so many partitions.
+
+    Unlike after ``repartition``, Spark still combines rows before a shuffle, merges small partitions and splits
+    those of hot keys.
+    """
+    earlier = spark.conf.get(_INITIAL_PARTITIONS, None)
+    spark.conf.set(_INITIAL_PARTITIONS, max(at_least, int(earlier or spark.conf.get("spark.sql.shuffle.partitions"))))
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(_INITIAL_PARTITIONS)
+        else:
+            spark.conf.set(_INITIAL_PARTITIONS, earlier)
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("postlake").config(map=APPLICATION_DEFAULTS | (settings or {}))

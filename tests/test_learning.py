@@ -16,7 +16,7 @@ from postlake.learning import forecast, jobs, nsfw, suggestions, topics
 from postlake.learning.common import load_model, with_words
 from postlake.plans.keywords import distinct_keywords
 from postlake.tables import read_table, small_table
-from tests.helpers import assert_same_rows, at, dicts, records, run_sql, table, tuples
+from tests.helpers import assert_same_rows, at, dicts, final_plan, records, run_sql, table, tuples
 from tests.tangled_tables import write_tables
 
 
@@ -181,6 +181,23 @@ def test_the_rarest_words_and_contexts_count(spark):
     assert tuples(suggested) == [("Bolo", 1, "torta", 1.0, 1)]
 
 
+def test_more_pairs_of_words_and_keywords_are_summed_by_more_tasks(spark, monkeypatch):
+    generator, terms = random.Random(5), [f"termo{number}" for number in range(400)]
+    texts = [*terms, *(" ".join(generator.choices(terms, k=6)) for _ in range(200))]
+    posts = table(spark, "lake_posts", [{"text": text} for text in texts])
+    keywords = small_table(spark, [*zip(terms[:60])], {"keyword": "string"})
+    expected, settings = tuples(suggestions.suggest_keywords(posts, keywords)), spark.conf.getAll
+
+    scores, top_per_key = [], suggestions.top_per_key
+    monkeypatch.setattr(suggestions, "top_per_key", lambda rows, *rest: scores.append(rows) or top_per_key(rows, *rest))
+    monkeypatch.setattr(suggestions, "PAIRS_PER_TASK", 1000)
+    assert tuples(suggestions.suggest_keywords(posts, keywords)) == expected and spark.conf.getAll == settings
+    per_task = Counter(tuples(scores[0], F.spark_partition_id()))
+    assert len(per_task) > 400 * 60 / 1000 and max(per_task.values()) <= 1000
+    # The sums are complete where they are begun, so no task holds parts of other tasks' sums.
+    assert "Exchange" not in final_plan(scores[0]).partition("partial_sum")[0]
+
+
 def test_held_out_keywords_are_suggested_far_more_often_than_other_words(spark, large_dir):
     keywords = [keyword for (keyword,) in tuples(distinct_keywords(read_table(spark, large_dir, "keyword_lines")))]
     in_phrases = {word for keyword in keywords if not keyword.isalpha() for word in re.findall(r"\w+", keyword.lower())}
