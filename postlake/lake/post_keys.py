@@ -7,7 +7,7 @@ from contextlib import contextmanager, suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.operators.joins import lookup
+from postlake.operators.joins import lookup, shuffled
 from postlake.schemas import POST_KEY, ddl
 from postlake.storage.files import PLAIN_FILES, Entry, FileStore, as_entries, as_table
 from postlake.storage.named_files import drop_rows
@@ -64,7 +64,7 @@ class PostKeys:
     def sightings(self, batch: DataFrame) -> DataFrame:
         """The table's rows for the batch's posts. Only the batch is shuffled, and a small one skips row groups."""
         wanted = batch.selectExpr(*POST_KEY, _POST)
-        return self._caught_up().read().where(among_values(wanted, "post")).join(wanted.distinct(), "post")
+        return self._caught_up().read().where(among_values(wanted, "post")).join(shuffled(wanted.distinct()), "post")
 
     def _caught_up(self) -> "_Buckets":
         buckets = None

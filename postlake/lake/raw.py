@@ -15,7 +15,7 @@ from postlake.lake import layout
 from postlake.lake.index import FileIndex
 from postlake.lake.layout import DATE_FIELDS, DEFAULT_PREFIX, FOLDER, FOLDER_FIELDS, LINEAGE, PLACE
 from postlake.lake.lines import WHOLE_BYTES, read_lines, with_origin
-from postlake.operators.joins import lookup
+from postlake.operators.joins import lookup, shuffled
 from postlake.schemas import EXTRACTION_KEY, POST, POST_KEY, TASK_KEY
 from postlake.storage import folders
 from postlake.storage.files import Entry, FileStore, Partitions
@@ -147,7 +147,7 @@ class RawLake:
         keys = {key for (key,) in places.select("object_key").distinct().collect()}
         holding = [file for file in files if file.object_key in keys]
         lines = self.lines(holding).select("object_key", "origin.extraction_name", "origin.pos", "line")
-        kept = lookup(lines, places, PLACE, "left_anti").withColumnRenamed("object_key", "file_key")
+        kept = lookup(lines, shuffled(places), PLACE, "left_anti").withColumnRenamed("object_key", "file_key")
         rewrite(self.store, holding, kept, "text", ["extraction_name", "pos"], compression="none")
 
     def sightings(self, files: Sequence[Entry]) -> DataFrame:

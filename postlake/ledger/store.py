@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from postlake.ledger.events import JOB_KINDS, TASK_KINDS, job_changes, rejected_events, task_changes
 from postlake.ledger.outcomes import closed_jobs, task_tallies
+from postlake.operators.joins import shuffled
 from postlake.schemas import COMPLETED, RUNNING, SOURCES, TABLES, TASK_KEY, TOTAL_OF_COUNT
 from postlake.storage.stored_table import StoredTable
 
@@ -37,7 +38,8 @@ class Ledger:
 
     def unfinished(self, tasks: DataFrame) -> DataFrame:
         """Those of the given tasks that the ledger does not show as completed."""
-        return tasks.join(self.task_table.matching(tasks).where(f"status = '{COMPLETED}'"), TASK_KEY, "left_anti")
+        completed = self.task_table.matching(tasks).where(f"status = '{COMPLETED}'")
+        return tasks.join(shuffled(completed), TASK_KEY, "left_anti")
 
     def start_jobs(self, jobs: DataFrame) -> None:
         """Record jobs, given with their two settings, as running. A reopened job keeps its start time."""
@@ -57,7 +59,7 @@ class Ledger:
         A restart clears the counts, end time and error, and adds one to the task's ``starts``.
         """
         earlier = self.task_table.matching(tasks).selectExpr(*TASK_KEY, "last_seq", "coalesce(starts, 1) AS starts")
-        opened = tasks.select(*TASK_KEY, "extraction_name").join(earlier, TASK_KEY, "left")
+        opened = tasks.select(*TASK_KEY, "extraction_name").join(shuffled(earlier), TASK_KEY, "left")
         fresh = {
             "status": F.lit(RUNNING),
             "started_at": F.current_timestamp(),
@@ -73,7 +75,7 @@ class Ledger:
         """
         outcome = ["status", *TOTAL_OF_COUNT, "error_message"]
         running = self.task_table.around(results) if running is None else running
-        closed = running.drop(*outcome).join(results.select(*TASK_KEY, *outcome), TASK_KEY)
+        closed = running.drop(*outcome).join(shuffled(results.select(*TASK_KEY, *outcome)), TASK_KEY)
         return self.task_table.upsert(closed.withColumn("finished_at", F.current_timestamp()))
 
     def close_open_jobs(
@@ -92,7 +94,7 @@ class Ledger:
     def recount(self, stored: DataFrame) -> None:
         """Set some tasks' ``inserted_count``, count their other posts as duplicates, and total their jobs again."""
         counts, job_ids = stored.select(*TASK_KEY, "inserted_count"), stored.select("job_id").distinct()
-        tasks = self.task_table.around(counts).drop("inserted_count").join(counts, TASK_KEY)
+        tasks = self.task_table.around(counts).drop("inserted_count").join(shuffled(counts), TASK_KEY)
         self.task_table.upsert(tasks.withColumn("duplicate_count", F.expr("fetched_count - inserted_count")))
         totals = self.task_table.matching(job_ids).groupBy("job_id").agg(*task_tallies())
         self.job_table.upsert(self.job_table.around(job_ids).drop(*TOTAL_OF_COUNT.values()).join(totals, "job_id"))

@@ -13,7 +13,7 @@ from postlake.lake.merge import lake_keys, new_posts
 from postlake.lake.raw import RawLake
 from postlake.ledger.store import Ledger
 from postlake.operators.groups import last_per_key
-from postlake.operators.joins import lookup
+from postlake.operators.joins import lookup, shuffled
 from postlake.plans.output import FETCHER_CALLS, LEDGER, SUMMARIES
 from postlake.plans.purge import PurgeNotices
 from postlake.plans.settings import MAX_LIMIT, check_runs, override
@@ -103,14 +103,14 @@ class Collection:
         except BaseException as error:
             self.ledger.finish_tasks(_failed_by(running, F.lit(error_text(error))), running)
             raise
-        return finished.unionByName(earlier.join(finished, TASK_KEY, "left_anti"))
+        return finished.unionByName(earlier.join(shuffled(finished), TASK_KEY, "left_anti"))
 
     def captured_tasks(self, responses: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
         """The planned tasks, each with the ``extraction_name`` of its last attempt, or null without one."""
         order = ["collected_at", "extraction_name"]
         last_attempts = last_per_key(responses.where("scroll_round = 0"), TASK_KEY, order)
         tasks = plan_tasks(self.runs, self.keyword_lines, sources)
-        return tasks.join(last_attempts.select(*TASK_KEY, "extraction_name"), TASK_KEY, "left")
+        return tasks.join(shuffled(last_attempts.select(*TASK_KEY, "extraction_name")), TASK_KEY, "left")
 
     def start(self, tasks: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Record the tasks that are not yet completed, and their jobs, as running, in tables made if missing.
@@ -126,9 +126,9 @@ class Collection:
         """Write the posts of the started tasks' usable attempts to the lake. Returns each task's result."""
         names = started.select("extraction_name").dropna()
         # Joined on the plain name, the payloads lie as the removal of repeats needs them: one shuffle serves both.
-        parsed = ParsedCaptures(responses.join(names, "extraction_name", "left_semi"))
+        parsed = ParsedCaptures(responses.join(shuffled(names), "extraction_name", "left_semi"))
         outcomes = parsed.attempts().select("extraction_name", "outcome", "error_message")
-        attempts = stage(lookup(started, outcomes, ["extraction_name"], "left"))
+        attempts = stage(lookup(started, shuffled(outcomes), ["extraction_name"], "left"))
         return self._store_posts(attempts, parsed.posts(attempts, MAX_LIMIT))
 
     def _store_posts(self, attempts: DataFrame, posts: DataFrame) -> DataFrame:
@@ -215,7 +215,7 @@ def _failed_by(results: DataFrame, error: Column) -> DataFrame:
 
 
 def _with_duplicates(results: DataFrame, inserted: DataFrame) -> DataFrame:
-    counted = results.join(inserted.groupBy(*TASK_KEY).count(), TASK_KEY, "left").fillna({"count": 0})
+    counted = results.join(shuffled(inserted.groupBy(*TASK_KEY).count()), TASK_KEY, "left").fillna({"count": 0})
     counts = {"inserted_count": F.col("count"), "duplicate_count": F.expr("fetched_count - count")}
     return counted.withColumns(counts).drop("count")
 

@@ -14,7 +14,7 @@ from postlake.lake.merge import lake_keys
 from postlake.lake.raw import RawLake
 from postlake.ledger.store import Ledger
 from postlake.operators.groups import first_per_key
-from postlake.operators.joins import lookup
+from postlake.operators.joins import lookup, shuffled
 from postlake.plans.output import LEDGER
 from postlake.schemas import COMPLETED, POST_KEY, RUNNING, SIGHTING_ORDER, TASK_KEY, TOTAL_OF_COUNT
 from postlake.storage.workspace import stage
@@ -41,21 +41,23 @@ def settle_jobs(requests: DataFrame, output: str, prefix: str = DEFAULT_PREFIX,
 
     files = lake.files_of(completed.select(*TASK_KEY))
     writers = lake.index.table.matching(completed.select(*TASK_KEY))
-    lines = stage(lookup(lake.sightings(files), writers, ["object_key", *STORED_KEY]))
-    named = lookup(lines, as_stored(completed), _ATTEMPT, "left_semi")
-    found = completed.join(_per_task(named.select(*TASK_KEY, "pos").distinct(), "found"), TASK_KEY, "left")
+    lines = stage(lookup(lake.sightings(files), shuffled(writers), ["object_key", *STORED_KEY]))
+    named = lookup(lines, shuffled(as_stored(completed)), _ATTEMPT, "left_semi")
+    found = completed.join(shuffled(_per_task(named.select(*TASK_KEY, "pos").distinct(), "found")), TASK_KEY, "left")
     whole = stage(found.where("zeroifnull(found) >= inserted_count").select(*TASK_KEY))
 
-    current = lookup(named, whole, TASK_KEY, "left_semi")
+    current = lookup(named, shuffled(whole), TASK_KEY, "left_semi")
     staying = stage(_first_sightings(current, lake, ledger) if only_new else _one_copy(current))
-    surplus = stage(lookup(lookup(lines, whole, TASK_KEY, "left_semi"), staying, PLACE, "left_anti"))
+    judged = lookup(lines, shuffled(whole), TASK_KEY, "left_semi")
+    surplus = stage(lookup(judged, shuffled(staying), PLACE, "left_anti"))
     removed = _per_task(surplus, "rows_removed")
     if only_new and not surplus.isEmpty():
-        ledger.recount(removed.join(_per_task(staying, "inserted_count"), TASK_KEY, "left").fillna(0))
+        ledger.recount(removed.join(shuffled(_per_task(staying, "inserted_count")), TASK_KEY, "left").fillna(0))
     lake.drop_places(files, surplus)
 
     tasks = ledger.task_table.matching(closed).select(*TASK_KEY, "status", *TOTAL_OF_COUNT)
-    report = tasks.join(removed, TASK_KEY, "left").join(whole.withColumn("settled", F.lit(True)), TASK_KEY, "left")
+    settled = whole.withColumn("settled", F.lit(True))
+    report = tasks.join(shuffled(removed), TASK_KEY, "left").join(shuffled(settled), TASK_KEY, "left")
     return report.fillna({"rows_removed": 0, "settled": False})
 
 
@@ -70,15 +72,17 @@ def _one_copy(lines: DataFrame) -> DataFrame:
 def _first_sightings(lines: DataFrame, lake: RawLake, ledger: Ledger) -> DataFrame:
     """Those of some lines that no other in the lake precedes. The bucketed keys tell which files to look into."""
     posts = lines.select(*POST_KEY).distinct()
-    rivals = stage(lookup(lake.sightings(lake_keys(lake).files_with(posts)), posts, POST_KEY, "left_semi"))
-    lasting = lookup(rivals, _provisional(rivals.select(*STORED_KEY).distinct(), lake, ledger), STORED_KEY, "left_anti")
+    rivals = stage(lookup(lake.sightings(lake_keys(lake).files_with(posts)), shuffled(posts), POST_KEY, "left_semi"))
+    provisional = _provisional(rivals.select(*STORED_KEY).distinct(), lake, ledger)
+    lasting = lookup(rivals, shuffled(provisional), STORED_KEY, "left_anti")
     contenders = lasting.unionByName(lines.select(*rivals.columns))
-    return lookup(lines, first_per_key(contenders, POST_KEY, [*SIGHTING_ORDER, "object_key"]), PLACE, "left_semi")
+    firsts = first_per_key(contenders, POST_KEY, [*SIGHTING_ORDER, "object_key"])
+    return lookup(lines, shuffled(firsts), PLACE, "left_semi")
 
 
 def _provisional(extractions: DataFrame, lake: RawLake, ledger: Ledger) -> DataFrame:
     """The extractions that a restart may still withdraw, and that therefore cannot stand in for any line."""
     writers = stage(lake.index.table.matching(extractions).select(*_ATTEMPT).distinct())
     tasks = as_stored(ledger.task_table.matching(writers))
-    recorded = lookup(writers, tasks, TASK_KEY, "left_semi")
-    return lookup(recorded, tasks.where(F.col("status") == COMPLETED), _ATTEMPT, "left_anti")
+    recorded = lookup(writers, shuffled(tasks), TASK_KEY, "left_semi")
+    return lookup(recorded, shuffled(tasks.where(F.col("status") == COMPLETED)), _ATTEMPT, "left_anti")

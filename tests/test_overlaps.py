@@ -9,7 +9,7 @@ from postlake.plans.collection import Collection
 from postlake.plans.purge import purge_jobs
 from postlake.plans.settlement import settle_jobs
 from postlake.schemas import TOTAL_OF_COUNT
-from tests.helpers import at, files_under, table, tuples, watching
+from tests.helpers import at, broadcast_columns, files_under, table, tuples, watching
 from tests.test_shared_output import assert_all_stored, captures, inputs
 
 
@@ -106,3 +106,13 @@ def test_a_job_that_is_purged_while_it_runs_stays_gone_until_it_is_run_again(spa
     assert_all_stored(spark, any_store, "b")
     collect(spark, any_store, "a")
     assert_all_stored(spark, any_store, "ab")
+
+
+def test_collecting_and_settling_broadcast_no_tasks_and_no_lines(spark, folder, monkeypatch):
+    broadcast = broadcast_columns(monkeypatch)
+    slow = Collection(*inputs(spark, "b"), folder, only_new=True)
+    before_its_write(slow, lambda: collect(spark, folder, "a", only_new=True))
+    slow.ingest(captures(spark, "b", (2, 3), collected_at=at(days=1)))
+    report = settle_jobs(requests(spark, ["a", "b"]), folder, only_new=True)
+    assert sum(removed for (removed,) in tuples(report, "rows_removed")) == 2
+    assert not broadcast & {"source", "extraction_name", "post_id", "post", "pos"}
