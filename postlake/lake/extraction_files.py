@@ -10,7 +10,7 @@ from postlake.functions.times import utc_day
 from postlake.lake import layout
 from postlake.lake.lineage import WRITE_ORDER
 from postlake.lake.raw import RawLake
-from postlake.operators.joins import lookup
+from postlake.operators.joins import lookup, shuffled
 from postlake.schemas import COMPLETED, EXTRACTION_KEY, POST, TASK_KEY
 from postlake.storage.files import FileStore
 from postlake.storage.named_files import write_lines
@@ -44,7 +44,7 @@ def write_extraction_files(
     completed = tasks.where(f"status = '{COMPLETED}' AND extraction_name IS NOT NULL")
     write = F.struct(*WRITE_ORDER, *EXTRACTION_KEY, "first", "last", "lines")
     addressed = stage(
-        lookup(completed, extents, EXTRACTION_KEY, "left")
+        lookup(completed, shuffled(extents), EXTRACTION_KEY, "left")
         .withColumn("lake_day", F.coalesce("lake_day", utc_day("started_at")))
         .select(layout.object_key(lake.prefix).alias("object_key"), write.alias("own"))
     )
@@ -57,13 +57,14 @@ def write_extraction_files(
         logger.warning("The files of %d task(s) are replaced by later ones of the same key.", seen.get["replaced"])
 
     targets = files.select("object_key", "final.source", "final.extraction_name")
-    rows = lookup(posts, targets, EXTRACTION_KEY).select("object_key", "pos", *POST)
+    rows = lookup(posts, shuffled(targets), EXTRACTION_KEY).select("object_key", "pos", *POST)
     rows = rows.unionByName(targets.select("object_key"), allowMissingColumns=True)
     part = F.expr(f"pos DIV {lines_per_part}") if (seen.get["longest"] or 0) >= lines_per_part else None
     text = F.when(F.isnotnull("source"), json_line())
     errors = write_lines(lake.store, rows, ["pos"], text, part, isolate_errors)
 
-    return lookup(addressed, files.join(errors, "object_key", "left"), ["object_key"]).selectExpr(
+    outcomes = files.join(shuffled(errors), "object_key", "left")
+    return lookup(addressed, shuffled(outcomes), ["object_key"]).selectExpr(
         *(f"own.{name}" for name in TASK_KEY),
         "object_key",
         "nvl2(write_error, NULL, zeroifnull(final.lines)) AS line_count",

@@ -12,11 +12,14 @@ from postlake.functions.times import parse_iso_time
 from postlake.lake import layout
 from postlake.lake.layout import BULK, DATE_FIELDS, DEFAULT_PREFIX, FOLDER_FIELDS, LINEAGE
 from postlake.schemas import POST, REQUIRED_POST_FIELDS, ddl
-from postlake.storage.files import Entry, FileStore, Partitions
+from postlake.storage.file_tables import with_contents
+from postlake.storage.files import Entry, FileStore, Partitions, as_table
 from postlake.storage.stored_table import StoredTable
 
 # Up to this size a file is read as one value, which numbers its lines without a shuffle.
 WHOLE_BYTES = 16 << 20
+# The text scan tells the driver about each of its files, so it gets no more small ones than this.
+MAX_SCANNED_FILES = 10_000
 
 QUARANTINE_FIELDS = {"object_key": "string", "pos": "int", "problem": "string", "line": "string"}
 
@@ -36,12 +39,18 @@ def split_lines(objects: DataFrame) -> DataFrame:
     return every_line(objects).where(has_content("line"))
 
 
+def with_bodies(store: FileStore, files: DataFrame) -> DataFrame:
+    """Add its ``body`` to each file of a table. An empty file has none."""
+    return with_contents(store, files).withColumn("body", F.col("content").cast("string")).drop("content")
+
+
 def read_lines(
     store: FileStore, files: Sequence[Entry], base: str | None = None, whole_bytes: int = WHOLE_BYTES, **options
 ) -> DataFrame:
     """``every_line`` of some stored files, by Spark's text scan. Those of a bulk file have no order, and no ``pos``.
 
-    With a ``base`` key, the source and day folders below it are partition columns.
+    With a ``base`` key, the source and day folders below it are partition columns. Very many small files of a mounted
+    folder are read by key instead, unless there are ``options`` for the scan; those are not ``in_place``.
     """
     partitions = Partitions(base, FOLDER_FIELDS) if base else None
 
@@ -52,7 +61,13 @@ def read_lines(
     bulk, small, large = [], [], []
     for file in files:
         (bulk if layout.is_bulk(file.object_key) else small if file.size <= whole_bytes else large).append(file)
-    scans = [every_line(scan(small, "body", wholetext=True))]
+    by_key = len(small) > MAX_SCANNED_FILES and store.mount is not None and not options
+    bodies = scan([] if by_key else small, "body", wholetext=True)
+    if by_key:
+        read = with_bodies(store, as_table(store.spark, small))
+        read = read.selectExpr("body", "object_key", "size AS file_size", "0L AS split_start", "false AS in_place")
+        bodies = bodies.unionByName(read, allowMissingColumns=True)
+    scans = [every_line(bodies)]
     if bulk:
         scans.append(scan(bulk, "line", lineSep="\n"))
     if large:

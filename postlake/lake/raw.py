@@ -14,11 +14,12 @@ from postlake.functions.times import parse_iso_time
 from postlake.lake import layout
 from postlake.lake.index import FileIndex
 from postlake.lake.layout import DATE_FIELDS, DEFAULT_PREFIX, FOLDER, FOLDER_FIELDS, LINEAGE, PLACE
-from postlake.lake.lines import WHOLE_BYTES, read_lines, with_origin
+from postlake.lake.lines import WHOLE_BYTES, read_lines, split_lines, with_bodies, with_origin
 from postlake.operators.joins import lookup, shuffled
 from postlake.schemas import EXTRACTION_KEY, POST, POST_KEY, TASK_KEY
 from postlake.storage import folders
-from postlake.storage.files import Entry, FileStore, Partitions
+from postlake.storage.file_tables import find_files
+from postlake.storage.files import Entry, FileStore, Partitions, as_entries
 from postlake.storage.named_files import rewrite
 from postlake.storage.workspace import scratch_scope, stage
 
@@ -106,6 +107,18 @@ class RawLake:
         lines = read_lines(self.store, files, self.prefix, whole_bytes).where(has_content("line"))
         return with_origin(lines.withColumns(columns).select("object_key", "pos", "line", *columns))
 
+    def line_counts(self, keys: DataFrame, whole_bytes: int = WHOLE_BYTES) -> DataFrame:
+        """The ``size``, ``modified`` and ``line_count`` of each lake file that exists under some ``object_key``s.
+
+        Every file is read, and blank lines do not count. Only the large ones, which are few, need Spark's text scan.
+        """
+        files = find_files(self.store, keys.where(layout.has_layout(self.prefix)))
+        is_small = F.col("size") <= whole_bytes
+        small = split_lines(with_bodies(self.store, files.where(is_small))).select("object_key")
+        large = self.lines(as_entries(files.where(~is_small)), whole_bytes).select("object_key")
+        counts = small.union(large).groupBy("object_key").agg(F.count("*").alias("line_count"))
+        return files.join(shuffled(counts), "object_key", "left").fillna({"line_count": 0})
+
     def traced_lines(self, files: Sequence[Entry]) -> DataFrame:
         """Each ``line`` with its ``object_key``, ``layout``, folder, task and extraction."""
         origin = ["origin.job_id", "origin.keyword", "origin.extraction_name"]

@@ -23,7 +23,7 @@ from postlake.schemas import COMPLETED, FAILED, SOURCES, TASK_KEY
 from postlake.session import apply_defaults
 from postlake.sources.attempts import ParsedCaptures, attempt_results
 from postlake.sources.plugins import Fetcher, call_fetcher, fetch_outcomes, fetched_posts
-from postlake.storage.files import FileStore, as_table
+from postlake.storage.files import FileStore
 from postlake.storage.named_files import error_text
 from postlake.storage.workspace import scratch_scope, stage
 
@@ -151,7 +151,8 @@ class Collection:
     def _write_files(self, results: DataFrame, posts: DataFrame) -> DataFrame:
         dated = results.selectExpr(*TASK_KEY, "extraction_name", "status", "requested_at AS started_at")
         files = write_extraction_files(dated, posts, self.lake, index=True, isolate_errors=True)
-        return _failed_by(results.join(files.select(*TASK_KEY, "write_error"), TASK_KEY, "left"), F.col("write_error"))
+        errors = files.select(*TASK_KEY, "write_error")
+        return _failed_by(results.join(shuffled(errors), TASK_KEY, "left"), F.col("write_error"))
 
     def tasks(self) -> DataFrame:
         """The ledger's rows for the tasks of the accepted runs."""
@@ -162,14 +163,13 @@ class Collection:
         tasks = stage(self.tasks())
         writers = as_stored(tasks.where(F.col("status") == COMPLETED)).select(*TASK_KEY, "extraction_name", "layout")
         writers = writers.where(F.col("layout") == NAMED)
-        files = self.lake.files_of(writers)
-        counts = self.lake.lines(files).groupBy("object_key").agg(F.count("*").alias("line_count"))
-        found = as_table(self.lake.spark, files).join(counts, "object_key", "left").fillna(0)
+        indexed = stage(self.lake.index.table.matching(writers))
+        found = self.lake.line_counts(indexed)
         # A restart may have emptied an earlier file of the same attempt.
-        own = last_per_key(self.lake.index.table.matching(writers).join(found, "object_key"), TASK_KEY, ["modified"])
+        own = last_per_key(indexed.join(shuffled(found), "object_key"), TASK_KEY, ["modified"])
         outcomes = tasks.select(*TASK_KEY, "status", "fetched_count", "inserted_count", "error_message")
         jobs = self._jobs().selectExpr("job_id", "status AS job_status", "total_fetched AS job_fetched")
-        with_files = outcomes.join(own.select(*TASK_KEY, "object_key", "line_count"), TASK_KEY, "left")
+        with_files = outcomes.join(shuffled(own.select(*TASK_KEY, "object_key", "line_count")), TASK_KEY, "left")
         return lookup(with_files, jobs, ["job_id"])
 
     def task_report(self) -> DataFrame:

@@ -26,8 +26,10 @@ from tests.captures import bluesky_answer, reddit_answer, x_page
 from tests.helpers import (
     assert_same_rows,
     at,
+    broadcast_columns,
     dicts,
     final_plan,
+    keys_on_the_driver,
     post,
     run_sql,
     sql_settings,
@@ -170,6 +172,16 @@ def test_a_refused_file_fails_only_its_task_and_the_summary_tells(spark, any_sto
     assert caplog.messages[-3:-1] == summary and collection.exit_code() == 1
 
 
+def test_named_files_are_written_and_read_back_without_passing_the_driver(spark, folder, monkeypatch):
+    keys, broadcast = keys_on_the_driver(monkeypatch), broadcast_columns(monkeypatch)
+    collection = Collection(one_run(spark), keyword_lines(spark, "k"), folder, layout="named")
+    collection.ingest(table(spark, "responses", SOUND_CAPTURES))
+    # A made-up later change to a file shows that its lines are counted as stored.
+    next(Path(folder).rglob("x.jsonl")).write_text("{}\n \n{}")
+    assert tuples(collection.task_files(), "source", "line_count") == [("bluesky", 0), ("reddit", 3), ("x", 2)]
+    assert not [key for key in keys if key.endswith(".jsonl")] and not broadcast & {"extraction_name", "object_key"}
+
+
 def test_an_undisturbed_run_shuffles_payloads_once_and_reads_no_lake_file(spark, folder, monkeypatch):
     plans, stage = [], attempts.stage
     monkeypatch.setattr(attempts, "stage", lambda rows: plans.append(final_plan(rows)) or stage(rows))

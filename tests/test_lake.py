@@ -466,3 +466,18 @@ def test_export_of_the_sample_searches(spark, any_data_dir):
         SELECT extraction_name, string_agg({TEXT_BLOCK}, chr(10) || chr(10) ORDER BY pos) AS preview
         FROM ({X_SEARCH_POSTS}) WHERE pos <= 5 GROUP BY ALL"""
     assert_matches_sql(exported.where("post_count > 0").select("extraction_name", "preview"), any_data_dir, previews)
+
+
+def test_very_many_small_files_give_the_same_lines_without_a_scan(spark, folder, monkeypatch):
+    bodies = ["\ufeffa\r\n\n \nb", "", "c\n", b"\xff\n", "é\n" * 50]
+    create_files(folder, {f"raw/source=x/year=2026/month=01/day=0{n}/f.jsonl": b for n, b in enumerate(bodies, 1)})
+    lake = RawLake(spark, folder)
+    scanned = lake.lines()
+    monkeypatch.setattr("postlake.lake.lines.MAX_SCANNED_FILES", 2)
+    by_key = lake.lines()
+    assert by_key.dtypes == scanned.dtypes and not by_key.inputFiles()
+    assert Counter(by_key.collect()) == Counter(scanned.collect())
+    with watching(f"{folder}/raw") as opened:
+        assert tuples(by_key.where("day = 3"), "line") == [("c",)]
+    assert opened == {"source=x/year=2026/month=01/day=03/f.jsonl"}
+    assert tuples(lake.line_counts(scanned, whole_bytes=100), "line_count") == [(1,), (1,), (2,), (50,)]
